@@ -1,0 +1,76 @@
+"""Accounting for fetches: which pages came, what they cost, and what a reader would have missed."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from bronzegate.functions.raw_json import raw_text
+from bronzegate.operators.joins import attach
+from bronzegate.operators.reconcile import total
+from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
+
+
+def _count(condition: Column, weight: Column | str) -> Column:
+    return total(F.when(condition, F.col(weight) if isinstance(weight, str) else weight))
+
+
+def audit_pages(log: PageLog) -> DataFrame:
+    """Per fetch, over all its pages: which promised pages lack an answer, and whether the total moved."""
+    totals = log.pages.groupBy(*FETCH).agg(F.min("total_pages").alias("min_total"), F.max("total_pages").alias("max_total"))
+    answered, page, promised = F.col("state") != "missing", F.col("page"), F.col("max_total")
+    pages = attach(log.pages, totals, FETCH, "inner").groupBy(*FETCH, "min_total", "max_total").agg(
+        F.count_if(F.col("state").isin("more", "last")).alias("good_pages"),
+        F.count_if(F.col("state") == "malformed").alias("malformed_pages"),
+        F.count_if(answered & page.between(1, promised)).alias("arrived"),
+        F.count_if(answered & (page > promised)).alias("beyond"),
+    )
+    responses = log.responses.groupBy(*FETCH).agg(F.count_distinct("response_id").alias("responses"))
+    return pages.join(responses, FETCH).select(
+        *FETCH,
+        "responses",
+        "good_pages",
+        "malformed_pages",
+        "min_total",
+        "max_total",
+        F.when(promised.isNotNull(), F.greatest(promised, F.lit(0)) - F.col("arrived")).alias("missing_pages"),
+        F.when(promised.isNotNull(), F.col("beyond")).alias("surplus_pages"),
+        (~F.col("min_total").eqNullSafe(promised)).alias("total_moved"),
+    )
+
+
+def account_requests(log: PageLog) -> DataFrame:
+    """Per fetch of ``fetch_all``: its outcome, and the requests and token renewals up to its end."""
+    per_page = log.responses.groupBy(*PAGE).agg(F.count("*").alias("requests"), F.bool_or("after_renewal").alias("renewed"))
+    on_the_way = log.pages.where(F.col("page") <= F.col("end_page")).join(per_page, PAGE)
+    outcome = F.when(F.col("outcome") == "waiting", "unanswered").otherwise(F.col("outcome"))
+    return on_the_way.groupBy(*FETCH, outcome.alias("outcome")).agg(
+        F.count_if("was_read").alias("pages"),
+        _count(F.col("was_read"), "records").alias("records"),
+        F.sum("requests").alias("requests"),
+        F.count_if("renewed").alias("renewals"),
+    )
+
+
+def summarise_open_routes(log: PageLog) -> DataFrame:
+    """Per run and route of open fetches: what was read, and what lay behind the first empty page."""
+    complete, page, end = F.col("outcome") == "complete", F.col("page"), F.col("end_page")
+    read = complete & F.col("was_read") & (page < end)
+    return log.pages.groupBy(*DELIVERY).agg(
+        F.count_if(page == end).alias("fetches"),
+        F.count_if((page == end) & ~complete).alias("failed_fetches"),
+        F.count_if(read).alias("pages"),
+        _count(read, "records").alias("records"),
+        _count(complete & (page > end), "records").alias("ignored_records"),
+    )
+
+
+def find_overlaps(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys, as raw text, that one fetch returned on more than one page."""
+    texts = [raw_text(F.col("record")[name]).alias(name) for name in key]
+    spans = records.groupBy(*FETCH, *texts).agg(
+        F.min("page").alias("first_page"), F.max("page").alias("last_page"), F.count("*").alias("records")
+    )
+    return spans.where(F.col("first_page") < F.col("last_page"))

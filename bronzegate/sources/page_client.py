@@ -1,0 +1,93 @@
+"""One page from the report service, with retries and token renewal. This runs inside tasks."""
+
+from __future__ import annotations
+
+import json
+import time
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import UTC, datetime
+from typing import Any, NamedTuple
+
+TIMEOUT_STATUS = 0
+REFUSED_STATUSES = (401, 403)
+
+
+@dataclass(frozen=True)
+class PageRequest:
+    """What to ask the service. ``context`` holds the fetch's own columns, such as its account."""
+
+    route: str
+    parameters: dict[str, Any]
+    token: str = field(repr=False)
+    attempt: int
+    context: Mapping[str, Any]
+
+
+class Exchange(NamedTuple):
+    attempt: int
+    status: int
+    requested_at: datetime
+    received_at: datetime
+    body: str
+    after_renewal: bool
+
+
+def _is_json(body: str) -> bool:
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    try:
+        json.loads(body, parse_constant=refuse, parse_int=str)
+    except ValueError:
+        return False
+    return True
+
+
+@dataclass
+class PageClient:
+    """Asks for pages through two functions of the caller, and so knows no address and no secret.
+
+    ``request`` returns the HTTP status and the body; an ``OSError`` from it counts as a timeout.
+    ``credentials`` returns a fresh token. A page gets one try more than there are ``waits``. If the
+    last of them is refused, the token is renewed once and the page gets as many tries again.
+    """
+
+    request: Callable[[PageRequest], tuple[int, str]]
+    credentials: Callable[[], str]
+    waits: Sequence[float] = (2, 4)
+    token_lifetime: float = 3300
+    _token: str = field(default="", init=False, repr=False)
+    _token_expires: float = field(default=0, init=False, repr=False)
+
+    @property
+    def most_tries(self) -> int:
+        return 2 * (len(self.waits) + 1)
+
+    def exchanges(self, wanted: Mapping[str, Any]) -> Iterator[Exchange]:
+        """Every request made for one page, up to the first good answer or the last try."""
+        parameters = {"page": wanted["page"]}
+        if wanted.get("dt_start") and wanted.get("dt_end"):
+            parameters |= {"dtStart": wanted["dt_start"].isoformat(), "dtEnd": wanted["dt_end"].isoformat()}
+        attempt = 0
+        for renewed in (False, True):
+            token = self._current_token(renew=renewed)
+            for wait in (0, *self.waits):
+                time.sleep(wait)
+                attempt += 1
+                requested_at = datetime.now(UTC)
+                try:
+                    status, body = self.request(PageRequest(wanted["route"], parameters, token, attempt, wanted))
+                except OSError:
+                    status, body = TIMEOUT_STATUS, ""
+                yield Exchange(attempt, status, requested_at, datetime.now(UTC), body, renewed)
+                if status == 200 and _is_json(body):
+                    return
+            if status not in REFUSED_STATUSES:
+                return
+
+    def _current_token(self, renew: bool) -> str:
+        if renew or time.time() >= self._token_expires:
+            self._token = self.credentials()
+            self._token_expires = time.time() + self.token_lifetime
+        return self._token

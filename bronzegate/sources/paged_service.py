@@ -1,0 +1,99 @@
+"""Fetching a paged service from the executors.
+
+Only page 1 tells how many pages there are, so fetches advance in waves: each wave requests its
+pages in parallel and lands every response, and the answers decide the next wave. What is landed
+has the shape that ``sources.pages`` reads, so the service is asked once and all later work can be
+repeated from storage.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from bronzegate.operators.joins import attach, union_all
+from bronzegate.sources import page_client
+from bronzegate.sources.page_client import PageClient
+from bronzegate.sources.pages import FETCH, PAGE, PageLog, describe_responses, find_fetch_ends, index_pages
+from bronzegate.storage.scratch import materialize, materialize_counting
+
+# The client travels with the task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(page_client)
+
+# A wave goes at most this far beyond the pages already read, so that an absurd total costs a bounded
+# number of wasted requests. Open fetches have no total, and double their reach instead.
+COUNTED_FIRST_REACH = 256
+COUNTED_GROWTH = 8
+
+_PAGES_PER_BATCH = 64
+
+_EXCHANGE_SCHEMA = (
+    "run_id bigint, route string, paging string, fetch_id bigint, page int, attempt int, status int, "
+    "requested_at timestamp, received_at timestamp, body string, after_renewal boolean"
+)
+
+
+def request_pages(wanted: DataFrame, client: PageClient, connections: int | None = None) -> DataFrame:
+    """Request the wanted pages, at most ``connections`` at a time; one row per request made."""
+    schema = StructType.fromDDL(_EXCHANGE_SCHEMA)
+    arrow_schema, page_columns, pages_per_batch = to_arrow_schema(schema), list(PAGE), _PAGES_PER_BATCH
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, pages_per_batch):
+                rows = [
+                    {name: page[name] for name in page_columns} | exchange._asdict()
+                    for page in batch.slice(start, pages_per_batch).to_pylist()
+                    for exchange in client.exchanges(page)
+                ]
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    tasks = connections or wanted.sparkSession.sparkContext.defaultParallelism
+    exchanges = wanted.repartition(tasks, *PAGE).mapInArrow(fetch, schema)
+    # A page has at most one good answer here, so ids need only be distinct, not ordered.
+    return exchanges.select(F.xxhash64(*PAGE, "attempt").alias("response_id"), "*")
+
+
+def _pages_between(spans: DataFrame) -> DataFrame:
+    """One row per page from ``first`` to ``last``, expanded in blocks so that no array gets long."""
+    block = 4096
+    blocks = spans.withColumn("first", F.explode(F.sequence("first", "last", F.lit(block))))
+    pages = F.explode(F.sequence("first", F.least(F.col("first") + block - 1, "last")))
+    return blocks.withColumn("page", pages).withColumn("page", F.col("page").cast("int")).drop("first", "last")
+
+
+def _next_spans(index: DataFrame) -> DataFrame:
+    """The pages to request next, for fetches that stopped only because nobody has asked for more yet."""
+    latest_total = F.max_by("total_pages", F.when(F.col("response_id").isNotNull(), F.col("page")))
+    frontiers = index.groupBy(*FETCH).agg(F.max("page").alias("first"), latest_total.alias("total"))
+    first, total = F.col("first"), F.col("total")
+    unfinished = find_fetch_ends(index).join(frontiers, FETCH).where(F.col("end_page") == first)
+    reach = F.greatest(first * COUNTED_GROWTH, F.lit(COUNTED_FIRST_REACH))
+    last = F.when(total >= first, F.least(total, reach)).otherwise(2 * (first - 1))
+    return unfinished.select(*FETCH, "first", last.alias("last"))
+
+
+def fetch_all(fetches: DataFrame, request: Callable[[DataFrame], DataFrame]) -> PageLog:
+    """Read every fetch to its end or its first failure, and return the landed responses.
+
+    ``fetches`` has one row per ``run_id``, ``route``, ``paging`` and ``fetch_id``, with ``dt_start``,
+    ``dt_end`` and whatever else a request needs. ``request`` turns wanted pages into responses,
+    normally through ``request_pages``. Pages requested beyond a fetch's end are landed too, and
+    ignored by every reader.
+    """
+    waves, described = [], []
+    wanted = fetches.withColumn("page", F.lit(1))
+    while True:
+        waves.append(materialize(request(wanted), "responses"))
+        described.append(describe_responses(waves[-1]))
+        index = materialize(index_pages(union_all(described)), "page-index")
+        spans, unfinished = materialize_counting(_next_spans(index), "page-spans")
+        if not unfinished:
+            return PageLog(union_all(waves), index)
+        wanted = _pages_between(attach(fetches, spans, FETCH, "inner"))
