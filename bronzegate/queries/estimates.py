@@ -9,7 +9,6 @@ from bronzegate.functions.text import day_date
 from bronzegate.operators import sketches
 from bronzegate.operators.reconcile import from_source
 from bronzegate.queries.inputs import Inputs
-from bronzegate.queries.reconciliation import sales_reconciliation
 from bronzegate.trade import SALES
 
 # Reporting from 0.75% on leaves the sketch room to list every value with 1% and none below 0.5%.
@@ -24,7 +23,7 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of line amounts per buyer on each side, where unit and scale errors stand out."""
-    sides = sales_reconciliation(spark, data_dir).sides.withColumn("side", F.when(from_source(), "source").otherwise("target"))
+    sides = Inputs(spark, data_dir).sales_sides().sides.withColumn("side", F.when(from_source(), "source").otherwise("target"))
     spread = sketches.decimal_quantiles(sides, ["side", "buyerid"], "sum", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
     return spread.select(
         "side", "buyerid", "value_count", F.col("least").alias("min_sum"), "p05", "p50", "p95", F.col("greatest").alias("max_sum")
@@ -39,4 +38,4 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per buyer, roughly how many sales keys both sides share and how many only one has."""
-    return sketches.key_overlap(sales_reconciliation(spark, data_dir).sides, ["buyerid"], SALES.key)
+    return sketches.key_overlap(Inputs(spark, data_dir).sales_sides().sides, ["buyerid"], SALES.key)

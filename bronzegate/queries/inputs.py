@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
+from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.runs import Run, read_runs
 from bronzegate.sources.pages import PageLog
-from bronzegate.trade import OUTLETS
+from bronzegate.trade import OUTLETS, SALES
 
 
 class Inputs:
@@ -35,6 +36,9 @@ class Inputs:
     def source_sales(self) -> DataFrame:
         return self.table("source_sales")
 
+    def sales_sides(self) -> Reconciliation:
+        return Reconciliation(self.source_sales(), self.stored(SALES), SALES.key)
+
     def report_pages(self) -> DataFrame:
         return self._for_parsing("report_pages", "response_id")
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.plans.day_repair import repair_days
 from bronzegate.plans.provisioning import import_rows
 from bronzegate.queries.inputs import Inputs
@@ -13,61 +12,56 @@ from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import SALES, SALES_TOTALS
 
 
-def sales_reconciliation(spark: SparkSession, data_dir: str) -> Reconciliation:
-    inputs = Inputs(spark, data_dir)
-    return Reconciliation(inputs.source_sales(), inputs.stored(SALES), SALES.key)
-
-
 def recon_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that says whether the stored sales match the source, with the counts behind it."""
-    return sales_reconciliation(spark, data_dir).require_same_columns().verdict()
+    return Inputs(spark, data_dir).sales_sides().require_same_columns().verdict()
 
 
 def recon_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales keys that only the source or only the lakehouse has."""
-    return sales_reconciliation(spark, data_dir).orphan_keys()
+    return Inputs(spark, data_dir).sales_sides().orphan_keys()
 
 
 def recon_orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole rows behind one-sided sales keys, ready to inspect or reload."""
-    return sales_reconciliation(spark, data_dir).orphan_rows()
+    return Inputs(spark, data_dir).sales_sides().orphan_rows()
 
 
 def recon_common_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales keys on both sides, with how often each side has them."""
-    return sales_reconciliation(spark, data_dir).common_keys()
+    return Inputs(spark, data_dir).sales_sides().common_keys()
 
 
 def recon_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day, quantity or amount that differs for a sales key with one row on each side."""
-    return sales_reconciliation(spark, data_dir).cells()
+    return Inputs(spark, data_dir).sales_sides().cells()
 
 
 def recon_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column, how many sales keys differ in it and which, in key order."""
-    return sales_reconciliation(spark, data_dir).keys_by_column()
+    return Inputs(spark, data_dir).sales_sides().keys_by_column()
 
 
 def recon_row_multiset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole sales rows that one side holds more often than the other; no key is trusted."""
-    return sales_reconciliation(spark, data_dir).bag_differences()
+    return Inputs(spark, data_dir).sales_sides().bag_differences()
 
 
 def recon_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which day partitions differ between the sides, with control totals for each."""
-    return sales_reconciliation(spark, data_dir).partition_totals("day", SALES_TOTALS)
+    return Inputs(spark, data_dir).sales_sides().partition_totals("day", SALES_TOTALS)
 
 
 def classify_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why sales are one-sided, per buyer: a padded key, or a missing day, document or single line."""
     wholes = {"day_missing": "day", "document_missing": "docref"}
-    orphans = sales_reconciliation(spark, data_dir).orphan_causes(wholes, "line_missing")
+    orphans = Inputs(spark, data_dir).sales_sides().orphan_causes(wholes, "line_missing")
     return orphans.groupBy("side", "cause", "buyerid").agg(F.count("*").alias("row_count"), F.sum("sum").alias("amount"))
 
 
 def recon_sampled_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of mismatching sales keys, estimated from the same tenth of the keys on both sides."""
-    return sales_reconciliation(spark, data_dir).sampled_mismatch_rate(one_in=10)
+    return Inputs(spark, data_dir).sales_sides().sampled_mismatch_rate(one_in=10)
 
 
 def repair_mismatched_days(spark: SparkSession, data_dir: str) -> DataFrame:
