@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from bronzegate.functions.raw_json import bare_text, scalar_text
 from bronzegate.functions.text import ISO_DATE
 
-_ISO_TIMESTAMP = ISO_DATE + r"T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
+_ISO_TIMESTAMP = ISO_DATE + r"T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _NUMERAL = r"-?[0-9]+(?:\.[0-9]+)?"
 
 
@@ -39,6 +39,9 @@ def fit_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.StringType):
         return text
     castable = F.regexp_extract(text, rf"\A{_exact_form(data_type)}\z", 1)
+    if isinstance(data_type, T.TimestampType):
+        # Spark reads an offset only after seconds.
+        castable = F.regexp_replace(castable, "(T[0-9]{2}:[0-9]{2})(?!:)", "$1:00")
     return F.when(castable != "", castable.try_cast(data_type.simpleString()))
 
 

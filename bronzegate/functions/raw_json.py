@@ -32,10 +32,11 @@ _PUNCTUATION_NULLS_AND_KEYS = rf'(?:[^"\-0-9tf]++|"{_STRING_CONTENT}"(?=\s*+:))*
 def is_json(text: Column | str) -> Column:
     """Whether the text is one JSON value with nothing after it.
 
-    The text is nested in an object whose last member is reached only if all of the text parses.
+    Spark's parsers stop at the end of the first value. Nested in an object, the text must parse to
+    its end for the next member to be reached; nested in an array, it must be one element.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"parsed":true}'))
-    return F.from_json(wrapped, "parsed boolean", STRICT)["parsed"].isNotNull()
+    in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"parsed":true}')), "parsed boolean", STRICT)
+    return in_object["parsed"].isNotNull() & F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
 
 
 def tag_scalars(json: Column | str) -> Column:

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from time import sleep, time
 from typing import Any, NamedTuple
 
 TIMEOUT_STATUS = 0
@@ -73,7 +73,8 @@ class PageClient:
         for renewed in (False, True):
             token = self._current_token(renew=renewed)
             for wait in (0, *self.waits):
-                time.sleep(wait)
+                if wait:
+                    sleep(wait)
                 attempt += 1
                 requested_at = datetime.now(UTC)
                 try:
@@ -87,7 +88,7 @@ class PageClient:
                 return
 
     def _current_token(self, renew: bool) -> str:
-        if renew or time.time() >= self._token_expires:
+        if renew or time() >= self._token_expires:
             self._token = self.credentials()
-            self._token_expires = time.time() + self.token_lifetime
+            self._token_expires = time() + self.token_lifetime
         return self._token

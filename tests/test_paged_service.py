@@ -1,0 +1,86 @@
+"""The page client and the wave-by-wave fetch, against services that are plain functions."""
+
+import json
+from collections import Counter
+from datetime import date
+from itertools import count
+
+import pytest
+from pyspark.sql import functions as F
+
+from bronzegate.sources import page_client, paged_service
+from bronzegate.sources.page_client import PageClient
+from bronzegate.sources.paged_service import fetch_all, request_pages
+from tests.helpers import bag, frame
+
+WANTED = {"route": "sales", "page": 4}
+
+
+class Service:
+    """Answers with the given statuses in turn. The tokens are made up for the test."""
+
+    def __init__(self, *answers):
+        self.answers, self.requests, self.tokens = list(answers), [], count(1)
+        self.client = PageClient(self.request, lambda: f"token-{next(self.tokens)}")
+
+    def request(self, request):
+        self.requests.append(request)
+        answer = self.answers.pop(0)
+        if isinstance(answer, Exception):
+            raise answer
+        return answer if isinstance(answer, tuple) else (answer, "{}")
+
+
+@pytest.fixture(autouse=True)
+def waits(monkeypatch):
+    slept = []
+    monkeypatch.setattr(page_client, "sleep", slept.append)
+    return slept
+
+
+def test_a_page_gets_three_tries_two_and_four_seconds_apart(waits):
+    service = Service(TimeoutError(), (200, "NaN"), 500)
+    assert [exchange.status for exchange in service.client.exchanges(WANTED)] == [0, 200, 500]
+    assert waits == [2, 4]
+
+
+def test_a_refused_third_try_renews_the_token_once():
+    service = Service(401, 500, 403, 401, 401, 401, 200)
+    assert [exchange.after_renewal for exchange in service.client.exchanges(WANTED)] == [False] * 3 + [True] * 3
+    list(service.client.exchanges(WANTED))
+    assert [request.token for request in service.requests] == ["token-1"] * 3 + ["token-2"] * 4
+
+
+def test_an_expired_token_is_renewed_before_it_is_refused():
+    service = Service(200, 200)
+    service.client.token_lifetime = 0
+    for _ in range(2):
+        list(service.client.exchanges(WANTED))
+    assert [request.token for request in service.requests] == ["token-1", "token-2"]
+
+
+def test_the_window_is_sent_only_with_both_bounds():
+    service = Service(200, 200)
+    for end in (None, date(2025, 4, 5)):
+        list(service.client.exchanges(WANTED | {"dt_start": date(2025, 4, 1), "dt_end": end}))
+    assert [request.parameters for request in service.requests] == [{"page": 4}, {"page": 4, "dtStart": "2025-04-01", "dtEnd": "2025-04-05"}]
+
+
+def test_fetches_are_read_to_their_ends_in_parallel_waves(spark, monkeypatch):
+    monkeypatch.undo()
+    monkeypatch.setattr(paged_service, "COUNTED_FIRST_REACH", 4)
+
+    def request(asked):
+        page, account = asked.parameters["page"], asked.context["account"]
+        if account == "open":
+            return 200, json.dumps([{"id": page}] if page <= 5 else [])
+        total = {"long": 40, "growing": min(page + 2, 6), "absurd": 10**12}[account]
+        return (500, "") if account == "absurd" and page > 2 else (200, json.dumps({"data": [{"id": page}], "currentPage": page, "totalPages": total}))
+
+    accounts = [(1, "counted", "long"), (2, "counted", "growing"), (3, "counted", "absurd"), (4, "open", "open")]
+    fetches = frame(spark, [(1, "sales", *row) for row in accounts], "run_id bigint, route string, fetch_id bigint, paging string, account string")
+    client = PageClient(request, lambda: "", waits=(0, 0))
+    log = fetch_all(fetches, lambda wanted: request_pages(wanted, client))
+    assert bag(log.fetches(), "fetch_id", "outcome", "records") == Counter([(1, "complete", 40), (2, "complete", 6), (3, "waiting", 2), (4, "complete", 5)])
+    assert log.responses.where(F.col("fetch_id") == 1).count() == 40
+    assert log.responses.where(F.col("fetch_id") == 3).agg(F.max("page")).first()[0] <= 16
