@@ -5,24 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_QUOTED_CONTENT = r'(?:[^"]++|"")*+'
-
 
 def _unquote(field: Column) -> Column:
-    parts = rf'(?s)\A"({_QUOTED_CONTENT})"(.*)'
-    content = F.replace(F.regexp_extract(field, parts, 1), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.concat(content, F.regexp_extract(field, parts, 2))).otherwise(field)
+    unescaped = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
+    return F.when(field.startswith('"'), unescaped).otherwise(field)
 
 
 def split_fields(line: Column, separator: Column) -> Column:
-    """The unquoted fields of a line, or null if a quote isn't closed.
+    """The unquoted fields of a line, or null if a quote isn't closed. The separator is one character.
 
     Only a quote at the start of a field opens one; inside it, quotes are doubled.
     """
-    literal = F.concat(F.lit(r"\Q"), separator, F.lit(r"\E"))
-    field = F.concat(F.lit(rf'((?:"{_QUOTED_CONTENT}"|(?!"))[^'), literal, F.lit("]*+)"), literal)
+    # Java splits without compiling a pattern if it is a single character, escaped or not.
+    literal = F.when(separator.isin(*".$|()[]{}^?*+\\"), F.concat(F.lit("\\"), separator)).otherwise(separator)
+    field = F.concat(F.lit('((?:"(?:[^"]++|"")*+"|(?!"))[^'), literal, F.lit("]*+)"), literal)
     terminated = F.concat(line, separator)
     all_closed = F.rlike(terminated, F.concat(F.lit(r"\A(?:"), field, F.lit(r")++\z")))
-    return F.when(~line.contains('"'), F.split(line, literal)).when(
-        all_closed, F.transform(F.regexp_extract_all(terminated, field), _unquote)
-    )
+    quoted_fields = F.transform(F.regexp_extract_all(terminated, field), _unquote)
+    return F.when(~line.contains('"'), F.split(line, literal)).when(all_closed, quoted_fields)

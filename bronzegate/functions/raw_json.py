@@ -2,16 +2,17 @@
 
 ``from_json`` passes numbers through a double on their way into a string field, and then no longer
 tells ``7`` from ``"7"``. Both matter here: amounts have twenty digits, and a quarantined value must
-be shown as it came. So ``tag_scalars`` first turns every scalar into a string that records its kind:
-
-======================  =====================
-JSON                    tagged value
-======================  =====================
-``"abc"``               ``|abc``
-``12.50``, ``true``     ``12.50|``, ``true|``
-``null``                null
-object or array         its tagged JSON text
-======================  =====================
+be shown as it came. So ``tag_scalars`` first rewrites the text, and ``from_json`` then gives:
+
+===========================================  ==========================
+JSON value                                   tagged value
+===========================================  ==========================
+``12.50``, ``true``                          ``|12.50|``, ``|true|``
+object or array                              its tagged JSON text
+string that might be taken for one of those  its content after ``||``
+any other string                             its content
+``null``                                     null
+===========================================  ==========================
 
 The other functions of this module take such tagged values.
 """
@@ -24,9 +25,12 @@ from pyspark.sql import functions as F
 # Spark accepts single quotes and NaN by default; JSON doesn't.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_TAG = "|"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_PUNCTUATION_NULLS_AND_KEYS = rf'(?:[^"\-0-9tf]++|"{_STRING_CONTENT}"(?=\s*+:))*+'
+_CONTENT = r'(?:[^"\\]++|\\.)*+'
+
+
+def _skip_to(first_characters: str) -> str:
+    """A pattern that moves on to the next number, boolean, or string value starting with one of the characters."""
+    return rf'\G((?:[^"\-0-9tf]++|"(?![{first_characters}]){_CONTENT}"|"{_CONTENT}"(?=\s*+:))*+)'
 
 
 def is_json(text: Column | str) -> Column:
@@ -36,32 +40,32 @@ def is_json(text: Column | str) -> Column:
     its end for the next member to be reached; nested in an array, it must be one element.
     """
     in_object = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"parsed":true}')), "parsed boolean", STRICT)
-    return in_object["parsed"].isNotNull() & F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return in_object["parsed"].isNotNull() & elements.eqNullSafe(1)
 
 
 def tag_scalars(json: Column | str) -> Column:
-    """Valid JSON text with every scalar value replaced by its tagged string."""
-    next_scalar = rf'\G({_PUNCTUATION_NULLS_AND_KEYS})(?:"({_STRING_CONTENT})"|([-+.\w]++))'
-    return F.regexp_replace(json, next_scalar, f'$1"$3{_TAG}$2"')
-
-
-def is_string(tagged: Column) -> Column:
-    return tagged.startswith(_TAG)
+    """Valid JSON text with its numbers, booleans and look-alike strings replaced by tagged strings."""
+    # A leading escape could stand for any character, so it counts as a look-alike too.
+    next_scalar = _skip_to(r"|{\[\\") + rf'(?:"({_CONTENT})"|([-+.\w]++))'
+    return F.regexp_replace(json, next_scalar, '$1"|$3|$2"')
 
 
 def bare_text(tagged: Column) -> Column:
     """A number or boolean as written; null for any other value."""
-    return F.when(~is_string(tagged) & tagged.endswith(_TAG), F.substring_index(tagged, _TAG, 1))
+    return F.when(tagged.startswith("|") & ~tagged.startswith("||"), F.replace(tagged, F.lit("|")))
 
 
 def scalar_text(tagged: Column) -> Column:
     """A string's content, or a number or boolean as written; null for objects and arrays."""
-    return F.when(is_string(tagged), F.substr(tagged, F.lit(2))).when(
-        tagged.endswith(_TAG), F.substring_index(tagged, _TAG, 1)
+    return (
+        F.when(~tagged.substr(1, 1).isin("|", "{", "["), tagged)
+        .when(tagged.startswith("||"), F.substr(tagged, F.lit(3)))
+        .when(tagged.startswith("|"), F.replace(tagged, F.lit("|")))
     )
 
 
 def raw_text(tagged: Column) -> Column:
     """Like ``scalar_text``, but objects and arrays come back as JSON text."""
-    next_scalar = rf'\G({_PUNCTUATION_NULLS_AND_KEYS})(?:(")\{_TAG}({_STRING_CONTENT}")|"([^"]*)\{_TAG}")'
-    return F.coalesce(scalar_text(tagged), F.regexp_replace(tagged, next_scalar, "$1$2$3$4"))
+    next_tagged = _skip_to("|") + rf'(?:(")\|\|({_CONTENT}")|"\|([^"]*)\|")'
+    return F.coalesce(scalar_text(tagged), F.regexp_replace(tagged, next_tagged, "$1$2$3$4"))

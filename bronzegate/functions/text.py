@@ -24,7 +24,10 @@ def quoted(name: str) -> str:
 
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text, spaces, one = F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE), F.lit(1)
+    # Most values aren't padded, and a look at their ends is half the work of trimming them.
+    is_padded = spaces.contains(F.left(text, one)) | spaces.contains(F.right(text, one))
+    return F.when(is_padded, F.btrim(text, spaces)).otherwise(text)
 
 
 def is_blank(text: Column | str) -> Column:

@@ -28,7 +28,9 @@ def _norms(name: str) -> Column:
         quartiles = F.percentile_approx(column, [0.25, 0.5, 0.75], _ACCURACY)
         return F.struct(quartiles[1].alias("centre"), (quartiles[2] - quartiles[0]).alias("spread")).alias(column)
 
-    return F.struct(F.count("log_price").alias("lines"), centre_and_spread("log_price"), centre_and_spread("log_qty")).alias(name)
+    return F.struct(
+        F.count("log_price").alias("lines"), centre_and_spread("log_price"), centre_and_spread("log_qty")
+    ).alias(name)
 
 
 def _excess(column: str, min_factor: float) -> tuple[Column, Column]:

@@ -43,12 +43,21 @@ def _candidates(spelled: DataFrame) -> DataFrame:
     shops = spelled.where(F.col("shop").isNotNull()).groupBy("spelling", "shop").agg(
         F.count("*").alias("listings"), F.min(F.struct("id", "shop", "traits")).alias("known")
     )
-    known = shops.groupBy(F.col("spelling").alias("other")).agg(F.max_by("known", F.struct("listings", "shop")).alias("known"))
+    known = shops.groupBy(F.col("spelling").alias("other")).agg(
+        F.max_by("known", F.struct("listings", "shop")).alias("known")
+    )
     similar = similar_spellings(spelled, CANDIDATE_SIMILARITY)
-    both_ways = F.array(*[F.struct(F.col(a).alias("spelling"), F.col(b).alias("other")) for a, b in (("left", "right"), ("right", "left"))])
+    both_ways = F.array(
+        *[
+            F.struct(F.col(a).alias("spelling"), F.col(b).alias("other"))
+            for a, b in (("left", "right"), ("right", "left"))
+        ]
+    )
     neighbours = attach(similar.select(F.inline(both_ways), "similarity"), known, ["other"], "inner")
     own = known.withColumns({"spelling": F.col("other"), "similarity": F.lit(1.0)})
-    pairs = attach(spelled.select("id", "spelling", "shop", "traits"), neighbours.unionByName(own), ["spelling"], "inner")
+    pairs = attach(
+        spelled.select("id", "spelling", "shop", "traits"), neighbours.unionByName(own), ["spelling"], "inner"
+    )
     return pairs.where(F.col("id") != F.col("known.id"))
 
 
@@ -62,13 +71,21 @@ def propose_shops(outlets: DataFrame) -> DataFrame:
     spelled = group_spellings(_listings(outlets).select("id", "block", "tokens", "shop", traits.alias("traits")))
     agreement = F.zip_with("traits", "known.traits", lambda ours, theirs: ours == theirs)
     pattern = F.struct(F.floor(F.col("similarity") * 10).alias("tenths"), agreement.alias("agreement"))
-    described = _candidates(spelled).select("id", "shop", F.col("known.shop").alias("proposed"), "similarity", pattern.alias("pattern"))
+    described = _candidates(spelled).select(
+        "id", "shop", F.col("known.shop").alias("proposed"), "similarity", pattern.alias("pattern")
+    )
     candidates = materialize(described, "shop-candidates")
     rates = candidates.where(F.col("shop").isNotNull()).groupBy("pattern").agg(
         F.count("*").alias("pairs"), F.count_if(F.col("shop") == F.col("proposed")).alias("matches")
     )
     # There are at most 11 * 3^4 patterns.
-    scored = candidates.where(F.col("shop").isNull()).join(F.broadcast(rates), "pattern", "left").fillna(0, ["pairs", "matches"])
+    scored = (
+        candidates.where(F.col("shop").isNull())
+        .join(F.broadcast(rates), "pattern", "left")
+        .fillna(0, ["pairs", "matches"])
+    )
     rate = (F.col("matches") + PRIOR_PAIRS * F.col("similarity")) / (F.col("pairs") + PRIOR_PAIRS)
     likely = scored.withColumn("rate", rate).where(F.col("rate") >= MIN_MATCH_RATE)
-    return likely.groupBy(F.col("id").alias("outletref")).agg(F.max(F.struct("rate", "similarity", "proposed"))["proposed"].alias("proposed"))
+    return likely.groupBy(F.col("id").alias("outletref")).agg(
+        F.max(F.struct("rate", "similarity", "proposed"))["proposed"].alias("proposed")
+    )

@@ -13,7 +13,9 @@ from bronzegate.runs import DateWindow
 SUSPICIOUS_SHARE = 0.5
 
 
-def forecast_daily_rows(source: DataFrame, stored: DataFrame, day: str, learn: DateWindow, check: DateWindow) -> DataFrame:
+def forecast_daily_rows(
+    source: DataFrame, stored: DataFrame, day: str, learn: DateWindow, check: DateWindow
+) -> DataFrame:
     """Per date of ``check``: the rows expected from the source, the rows on each side, and a flag.
 
     Trade follows the week, so the forecast is the median of the same weekday in ``learn``. A median
@@ -25,7 +27,12 @@ def forecast_daily_rows(source: DataFrame, stored: DataFrame, day: str, learn: D
         F.date_add(F.lit(first), F.col("id").cast("int")).alias("date")
     )
     date = F.col("date")
-    daily = sides.where(date.between(first, last)).unionByName(calendar, allowMissingColumns=True).groupBy("date").agg(*side_counts())
+    daily = (
+        sides.where(date.between(first, last))
+        .unionByName(calendar, allowMissingColumns=True)
+        .groupBy("date")
+        .agg(*side_counts())
+    )
     usual = F.median(F.when(learn.contains(date), F.col("source_rows"))).over(Window.partitionBy(F.dayofweek(date)))
     return (
         daily.withColumn("expected_rows", F.coalesce(usual, F.lit(0.0)))

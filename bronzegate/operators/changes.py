@@ -113,10 +113,14 @@ class ChangeSet:
     def rejected(self, snapshot: DataFrame) -> DataFrame:
         """The snapshot rows that can't be merged, with the ``reason``."""
         unusable = self.keys.where(F.col("change").isin(NULL_KEY, CONFLICT))
-        return attach(snapshot, unusable.select(*map(quoted, self.key), F.col("change").alias("reason")), self.key, "inner")
+        return attach(
+            snapshot, unusable.select(*map(quoted, self.key), F.col("change").alias("reason")), self.key, "inner"
+        )
 
 
-def _as_history(rows: DataFrame, run_id: Column, lineage: Sequence[Column], operation: Column, columns: Sequence[str]) -> DataFrame:
+def _as_history(
+    rows: DataFrame, run_id: Column, lineage: Sequence[Column], operation: Column, columns: Sequence[str]
+) -> DataFrame:
     return rows.select(
         run_id.cast("bigint").alias("run_id"),
         *lineage,

@@ -19,7 +19,9 @@ def _count(condition: Column, weight: Column | str) -> Column:
 
 def audit_pages(log: PageLog) -> DataFrame:
     """Per fetch, over all its pages: which promised pages lack an answer, and whether the total moved."""
-    totals = log.pages.groupBy(*FETCH).agg(F.min("total_pages").alias("min_total"), F.max("total_pages").alias("max_total"))
+    totals = log.pages.groupBy(*FETCH).agg(
+        F.min("total_pages").alias("min_total"), F.max("total_pages").alias("max_total")
+    )
     answered, page, promised = F.col("state") != "missing", F.col("page"), F.col("max_total")
     pages = attach(log.pages, totals, FETCH, "inner").groupBy(*FETCH, "min_total", "max_total").agg(
         F.count_if(F.col("state").isin("more", "last")).alias("good_pages"),
@@ -43,7 +45,9 @@ def audit_pages(log: PageLog) -> DataFrame:
 
 def account_requests(log: PageLog) -> DataFrame:
     """Per fetch of ``fetch_all``: its outcome, and the requests and token renewals up to its end."""
-    per_page = log.responses.groupBy(*PAGE).agg(F.count("*").alias("requests"), F.bool_or("after_renewal").alias("renewed"))
+    per_page = log.responses.groupBy(*PAGE).agg(
+        F.count("*").alias("requests"), F.bool_or("after_renewal").alias("renewed")
+    )
     on_the_way = log.pages.where(F.col("page") <= F.col("end_page")).join(per_page, PAGE)
     outcome = F.when(F.col("outcome") == "waiting", "unanswered").otherwise(F.col("outcome"))
     return on_the_way.groupBy(*FETCH, outcome.alias("outcome")).agg(

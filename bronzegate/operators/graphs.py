@@ -15,7 +15,9 @@ def follow_chains(links: DataFrame) -> DataFrame:
     chain runs into a cycle. Every pass replaces a node's target by its target's target, so the reach
     doubles; a pass in which no chain ends shows that only cycles are left.
     """
-    reach = links.select("node", F.col("next").alias("target"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended"))
+    reach = links.select(
+        "node", F.col("next").alias("target"), F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("ended")
+    )
     still_open = None
     while True:
         onward = reach.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward"))
@@ -35,7 +37,11 @@ def follow_chains(links: DataFrame) -> DataFrame:
 
 
 def _ordered_edges(edges: DataFrame, one: Column, other: Column) -> DataFrame:
-    return edges.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+    return (
+        edges.where(one != other)
+        .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+        .distinct()
+    )
 
 
 def _relabelled(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
@@ -61,7 +67,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = remaining.select(F.col("high").alias("node"), F.col("low").alias("root"))
     for passes, roots in enumerate(reversed(contractions)):
         if passes:
-            components, _ = materialize_counting(_relabelled(roots, "root", components).unionByName(components), "components")
+            components, _ = materialize_counting(
+                _relabelled(roots, "root", components).unionByName(components), "components"
+            )
         else:
             components = roots
     return components

@@ -36,14 +36,24 @@ def reporting_lines(staff: DataFrame, key: str, name: str, supervisor: str) -> D
 
     A line ends at the ``top``, at an ``unknown`` name or at an ``ambiguous`` one, or is a ``cycle``.
     """
-    persons = staff.groupBy(F.col(key).alias("node")).agg(F.min(name).alias("name"), F.min(unless_blank(supervisor)).alias("boss"))
-    bearers = persons.groupBy(F.col("name").alias("boss")).agg(F.count("*").alias("bearers"), F.min("node").alias("bearer"))
+    persons = staff.groupBy(F.col(key).alias("node")).agg(
+        F.min(name).alias("name"), F.min(unless_blank(supervisor)).alias("boss")
+    )
+    bearers = persons.groupBy(F.col("name").alias("boss")).agg(
+        F.count("*").alias("bearers"), F.min("node").alias("bearer")
+    )
     stop = (
-        F.when(F.col("boss").isNull(), "top").when(F.col("bearers").isNull(), "unknown").when(F.col("bearers") > 1, "ambiguous")
+        F.when(F.col("boss").isNull(), "top")
+        .when(F.col("bearers").isNull(), "unknown")
+        .when(F.col("bearers") > 1, "ambiguous")
+    )
+    steps = materialize(
+        attach(persons, bearers, ["boss"]).select("node", F.col("bearer").alias("next"), stop.alias("stop")), "staff"
     )
-    steps = materialize(attach(persons, bearers, ["boss"]).select("node", F.col("bearer").alias("next"), stop.alias("stop")), "staff")
     ends = steps.where(F.col("stop").isNotNull()).select(F.col("node").alias("end"), F.col("stop").alias("outcome"))
     chains = follow_chains(steps.where(F.col("stop").isNull()).select("node", "next"))
     at_end = ends.select(F.col("end").alias("node"), "end", F.lit(0).alias("hops"), "outcome")
     lines = attach(chains, ends, ["end"]).fillna({"outcome": "cycle"}).unionByName(at_end)
-    return lines.select(F.col("node").alias(key), "outcome", F.col("end").alias("last"), F.col("hops").cast("int").alias("depth"))
+    return lines.select(
+        F.col("node").alias(key), "outcome", F.col("end").alias("last"), F.col("hops").cast("int").alias("depth")
+    )

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from bronzegate.functions.fitting import is_bigint, is_numeral
 from bronzegate.functions.raw_json import bare_text
 
+# Each value sets one bit, so a group's mix of types is a plain integer aggregate.
+_BIGINT, _DOUBLE, _BOOLEAN, _STRING = 1, 2, 4, 8
 
-def _narrowest_type(kind: str) -> Column:
-    """An aggregate for the type that holds all values, given each value's own type in ``kind``."""
-    kinds = F.collect_set(kind)
+
+def _narrowest_type(kind: Column) -> Column:
+    """An aggregate for the type that holds all values, given each value's bit."""
+    kinds = F.bit_or(kind)
     return (
-        F.when(F.size(kinds) == 0, "void")
-        .when(F.size(kinds) == 1, F.get(kinds, 0))
-        .when(F.array_sort(kinds) == F.lit(["bigint", "double"]), "double")
+        F.when(kinds.isNull(), "void")
+        .when(kinds == _BIGINT, "bigint")
+        .when(kinds.isin(_DOUBLE, _DOUBLE | _BIGINT), "double")
+        .when(kinds == _BOOLEAN, "boolean")
         .otherwise("string")
     )
 
@@ -27,19 +31,18 @@ def infer_json_types(records: DataFrame, group: Sequence[str]) -> DataFrame:
 
     Only unquoted numbers count as numbers, and a gap doesn't turn integers into doubles.
     """
-    fields = records.select(*group, F.explode("record").alias("field", "value"))
-    bare = F.col("bare")
+    value, bare = F.col("value"), F.col("bare")
+    fields = records.select(*group, F.explode("record").alias("field", "value")).withColumn("bare", bare_text(value))
     kind = (
-        F.when(bare.isin("true", "false"), "boolean")
-        .when(is_bigint(bare), "bigint")
-        .when(bare.isNotNull(), "double")
-        .when(F.col("value").isNotNull(), "string")
+        F.when(bare.isNull(), F.when(value.isNotNull(), _STRING))
+        .when(bare.isin("true", "false"), _BOOLEAN)
+        .when(is_bigint(bare), _BIGINT)
+        .otherwise(_DOUBLE)
     )
-    kinds = fields.withColumn("bare", bare_text(F.col("value"))).withColumn("kind", kind)
-    return kinds.groupBy(*group, "field").agg(
-        _narrowest_type("kind").alias("inferred_type"),
+    return fields.groupBy(*group, "field").agg(
+        _narrowest_type(kind).alias("inferred_type"),
         F.count("*").alias("records"),
-        F.count_if(F.col("value").isNull()).alias("nulls"),
+        F.count_if(value.isNull()).alias("nulls"),
     )
 
 
@@ -47,13 +50,12 @@ def infer_text_types(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     """Per group of the cells of ``read_cells``: its type, and how many values are filled and null."""
     value = F.col("value")
     kind = (
-        F.when(is_bigint(value), "bigint")
-        .when(is_numeral(value), "double")
-        .when(value.rlike(r"(?i)\A(?:true|false)\z"), "boolean")
-        .when(value.isNotNull(), "string")
+        F.when(is_numeral(value), F.when(is_bigint(value), _BIGINT).otherwise(_DOUBLE))
+        .when(value.rlike(r"(?i)\A(?:true|false)\z"), _BOOLEAN)
+        .when(value.isNotNull(), _STRING)
     )
-    return cells.withColumn("kind", kind).groupBy(*group).agg(
-        _narrowest_type("kind").alias("inferred_type"),
-        F.count("value").alias("filled"),
+    return cells.groupBy(*group).agg(
+        _narrowest_type(kind).alias("inferred_type"),
+        F.count(value).alias("filled"),
         F.count_if(F.col("is_value") & value.isNull()).alias("nulls"),
     )

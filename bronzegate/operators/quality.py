@@ -41,7 +41,9 @@ def dangling_values(facts: DataFrame, day: str, dimensions: dict[str, DataFrame]
     values = texts.unpivot("date", list(dimensions), "column_name", "missing_value").withColumn("known", F.lit(False))
     for name, dimension in dimensions.items():
         known = dimension.select(
-            F.lit(name).alias("column_name"), F.col(name).cast("string").alias("missing_value"), F.lit(True).alias("known")
+            F.lit(name).alias("column_name"),
+            F.col(name).cast("string").alias("missing_value"),
+            F.lit(True).alias("known"),
         )
         values = values.unionByName(known, allowMissingColumns=True)
     per_value = values.where(F.col("missing_value").isNotNull()).groupBy("column_name", "missing_value").agg(
@@ -64,7 +66,11 @@ def lines_against_headers(lines: DataFrame, headers: DataFrame, key: str, column
     sums = [F.sum(name).alias(name) for name in counts]
     values = cells.groupBy(key, "column_name", "value").agg(*sums)
     one_sided = (F.col("source_rows") == 0) | (F.col("target_rows") == 0)
-    differing = values.withColumn("one_sided", one_sided).groupBy(key, "column_name").agg(*sums, F.bool_or("one_sided").alias("differs"))
+    differing = (
+        values.withColumn("one_sided", one_sided)
+        .groupBy(key, "column_name")
+        .agg(*sums, F.bool_or("one_sided").alias("differs"))
+    )
     # A document that one side lacks differs in every column; the first stands for them all.
     reported = differing.where(F.col("differs") & (~one_sided | (F.col("column_name") == columns[0])))
     problem = F.when(F.col("target_rows") == 0, "no_header").when(F.col("source_rows") == 0, "no_lines")
@@ -135,7 +141,12 @@ def profile_columns(rows: DataFrame, group: Sequence[str], columns: Sequence[str
     cells = texts.unpivot(list(group), list(columns), "column_name", "value")
     values = cells.groupBy(*group, "column_name", "value").count().withColumn("stripped", strip("value"))
     value, stripped = F.col("value"), F.col("stripped")
-    tests = {"nulls": value.isNull(), "empties": stripped == "", "placeholders": stripped == PLACEHOLDER, "padded": stripped != value}
+    tests = {
+        "nulls": value.isNull(),
+        "empties": stripped == "",
+        "placeholders": stripped == PLACEHOLDER,
+        "padded": stripped != value,
+    }
     return values.groupBy(*group, "column_name").agg(
         F.sum("count").alias("row_count"),
         *[total(F.when(test, F.col("count"))).alias(name) for name, test in tests.items()],

@@ -126,7 +126,9 @@ class Reconciliation:
 
     def column_differences(self) -> DataFrame:
         """The column names that only one side has."""
-        names = [(name, SOURCE_ONLY) for name in self.source.columns] + [(name, TARGET_ONLY) for name in self.target.columns]
+        names = [(name, SOURCE_ONLY) for name in self.source.columns] + [
+            (name, TARGET_ONLY) for name in self.target.columns
+        ]
         lone = [(name, side) for name, side in names if name not in self.shared]
         return small_frame(self.source.sparkSession, lone, "column_name string, side string")
 
@@ -135,8 +137,21 @@ class Reconciliation:
         return self.paired.select(lone_side().alias("side"), *self._key).where(F.col("side").isNotNull())
 
     def orphan_rows(self) -> DataFrame:
-        """Every row behind those keys."""
-        return attach(self.sides, self.orphan_keys(), self.key, "inner").select("side", *map(quoted, self.shared))
+        """Every row behind those keys.
+
+        A key with one row brings it along from the aggregate. Only the few keys with more are joined
+        back to the sides, and they are stored first so that their size can spare the sides a shuffle.
+        """
+        columns = [quoted(name) for name in self.shared]
+        paired = pair_sides(self.sides, self.key, F.struct(*map(quoted, self.compared)))
+        is_single = (F.col("source_rows") + F.col("target_rows") == 1).alias("is_single")
+        lone = paired.select(
+            lone_side().alias("side"), *self._key, is_single, F.coalesce("source", "target").alias("row")
+        )
+        lone = materialize(lone.where(F.col("side").isNotNull()), "orphans")
+        singles = lone.where("is_single").select("side", *self._key, "row.*")
+        repeated = materialize(lone.where(~F.col("is_single")).select("side", *self._key), "repeated-orphans")
+        return attach(self.sides, repeated, self.key, "inner").select("side", *columns).unionByName(singles)
 
     def common_keys(self) -> DataFrame:
         """The keys on both sides, with their row counts and whether their cells are ``comparable``."""
@@ -226,7 +241,9 @@ class Reconciliation:
         orphans = self.orphan_rows().withColumn("_stripped", stripped)
         tests = {"padded_key": "_stripped", **wholes}
         for cause, column in tests.items():
-            presence = sides.groupBy(column).agg((F.bool_or(from_source()) & F.bool_or(~from_source())).alias(f"_{cause}"))
+            presence = sides.groupBy(column).agg(
+                (F.bool_or(from_source()) & F.bool_or(~from_source())).alias(f"_{cause}")
+            )
             orphans = attach(orphans, presence, [column], "inner")
         cause = F.when(F.col("_padded_key"), "padded_key")
         for name in wholes:

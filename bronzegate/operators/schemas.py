@@ -93,7 +93,16 @@ def flag_outside_window(typed: DataFrame, day_column: str, in_window: Column) ->
     day = F.col(day_column)
     problem = _problem(F.lit(day_column), F.lit("outside_window"), day)
     outside = day.isNotNull() & ~in_window
-    return typed.withColumn("problems", F.when(outside, F.array_append("problems", problem)).otherwise(F.col("problems")))
+    return typed.withColumn(
+        "problems", F.when(outside, F.array_append("problems", problem)).otherwise(F.col("problems"))
+    )
+
+
+def each_problem(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per entry of ``problems``, after the given columns."""
+    # Before a plain explode Spark adds a test for emptiness, which would work out every list twice.
+    listed = rows.select(*columns, F.explode_outer("problems").alias("_problem"))
+    return listed.where(F.col("_problem").isNotNull()).select("*", "_problem.*").drop("_problem")
 
 
 def is_loadable() -> Column:

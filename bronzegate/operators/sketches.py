@@ -40,9 +40,12 @@ def distinct_counts_by_period(rows: DataFrame, date: Column, counted: dict[str,
         *[F.hll_sketch_agg(hashed(columns), HLL_PRECISION).alias(name) for name, columns in counted.items()],
     )
     periods = F.create_map(F.lit("day"), "day", F.lit("month"), F.substring("day", 1, 7), F.lit("all"), F.lit("all"))
-    expanded = days.where(F.col("day").isNotNull()).select(F.explode(periods).alias("grain", "period"), "row_count", *counted)
+    expanded = days.where(F.col("day").isNotNull()).select(
+        F.explode(periods).alias("grain", "period"), "row_count", *counted
+    )
     return expanded.groupBy("grain", "period").agg(
-        F.sum("row_count").alias("row_count"), *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
+        F.sum("row_count").alias("row_count"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted],
     )
 
 
@@ -56,12 +59,17 @@ def decimal_quantiles(rows: DataFrame, group: Sequence[str], column: str, quanti
     filled = rows.where(value.isNotNull())
     estimates = F.percentile_approx(value.cast("double"), list(quantiles.values()), QUANTILE_ACCURACY)
     summary = filled.groupBy(*group).agg(
-        F.count("*").alias("value_count"), F.min(value).alias("least"), F.max(value).alias("greatest"), estimates.alias("estimates")
+        F.count("*").alias("value_count"),
+        F.min(value).alias("least"),
+        F.max(value).alias("greatest"),
+        estimates.alias("estimates"),
     )
     exact_below = 10 ** (_DOUBLE_DIGITS - decimal.scale)
     long_values = filled.where((value >= exact_below) | (value <= -exact_below))
     originals = long_values.groupBy(*group, value.cast("double").alias("estimate")).agg(F.min(value).alias("original"))
-    places = summary.select(*group, "value_count", "least", "greatest", F.posexplode("estimates").alias("place", "estimate"))
+    places = summary.select(
+        *group, "value_count", "least", "greatest", F.posexplode("estimates").alias("place", "estimate")
+    )
     restored = F.coalesce("original", F.col("estimate").try_cast(decimal))
     return attach(places, originals, [*group, "estimate"]).groupBy(*group, "value_count", "least", "greatest").agg(
         *[F.max(F.when(F.col("place") == place, restored)).alias(name) for place, name in enumerate(quantiles)]
@@ -71,7 +79,10 @@ def decimal_quantiles(rows: DataFrame, group: Sequence[str], column: str, quanti
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values, null included, that are estimated to fill at least ``min_share`` of a column."""
     most = int(1 / min_share) + 1
-    tops = [F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(TRACKED_VALUES)) for name in columns]
+    tops = [
+        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(TRACKED_VALUES))
+        for name in columns
+    ]
     sketches = rows.agg(F.count("*").alias("total_rows"), *[top.alias(name) for top, name in zip(tops, columns)])
     values = sketches.unpivot("total_rows", list(columns), "column_name", "top").select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"

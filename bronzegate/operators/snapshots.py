@@ -69,7 +69,9 @@ class SnapshotSeries:
         and ``old_conflict`` and ``new_conflict`` where it has differing non-null images.
         """
         roles = [(run, later, earlier) for earlier, later in pairwise(self.run_ids) for run in (earlier, later)]
-        rows = self.rows.where(~has_null(self.key)).select(F.col("run_id").alias("taken_in"), *self.key, image.alias("image"))
+        rows = self.rows.where(~has_null(self.key)).select(
+            F.col("run_id").alias("taken_in"), *self.key, image.alias("image")
+        )
         paired = rows.join(self._broadcast(roles, "taken_in bigint, run_id bigint, previous_run_id bigint"), "taken_in")
         aggregates = []
         for name, run in (("old", "previous_run_id"), ("new", "run_id")):
@@ -90,7 +92,9 @@ class SnapshotSeries:
             .when(~F.col("in_new"), DELETE)
             .when(F.col("old") != F.col("new"), UPDATE)
         )
-        changes = self.pairs(self.fingerprint()).select("run_id", "previous_run_id", *self.key, change.alias("change_type"))
+        changes = self.pairs(self.fingerprint()).select(
+            "run_id", "previous_run_id", *self.key, change.alias("change_type")
+        )
         return changes.where(F.col("change_type").isNotNull())
 
     def edits(self) -> DataFrame:
@@ -233,7 +237,13 @@ class SnapshotSeries:
     def sync_counts(self) -> DataFrame:
         """The counts that a sync of each snapshot reports, and the table's size afterwards."""
         change = F.col("change")
-        counted = {"conflict_keys": CONFLICT, "inserted": INSERT, "updated": UPDATE, "unchanged": UNCHANGED, "deleted": DELETE}
+        counted = {
+            "conflict_keys": CONFLICT,
+            "inserted": INSERT,
+            "updated": UPDATE,
+            "unchanged": UNCHANGED,
+            "deleted": DELETE,
+        }
         per_run = self.replay(self.fingerprint()).groupBy("run_id").agg(
             F.sum("rows").alias("staged_rows"),
             F.sum(F.when(change == NULL_KEY, F.col("rows")).otherwise(0)).alias("null_key_rows"),
@@ -243,14 +253,19 @@ class SnapshotSeries:
         size = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("run_id"))
         return per_run.withColumn("current_rows", size)
 
-    def spans(self, columns: Sequence[str]) -> DataFrame:
-        """The values that a synced table would hold for each key, from ``from_run_id`` until ``to_run_id``."""
-        steps = self.replay(F.struct(self.fingerprint().alias("_fingerprint"), *columns))
-        writes = steps.where(F.col("change").isin(INSERT, UPDATE, DELETE))
-        until = F.lead("run_id").over(Window.partitionBy(*self.key).orderBy("run_id"))
-        return writes.withColumn("to_run_id", until).where(F.col("change") != DELETE).select(
-            *self.key, F.col("run_id").alias("from_run_id"), "to_run_id", *[f"image.{name}" for name in columns]
-        )
+    def spans(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """Each version that a synced table would hold, with all columns or just the key and those given.
+
+        It is written in ``from_run_id`` and ends in ``to_run_id``, where ``ended_by`` tells how.
+        """
+        others = [name for name in self.columns if name not in self.key]
+        image = F.struct(*others) if columns is None else F.struct(self.fingerprint().alias("_row"), *columns)
+        writes = self.replay(image).where(F.col("change").isin(INSERT, UPDATE, DELETE))
+        by_run = Window.partitionBy(*self.key).orderBy("run_id")
+        ends = {"to_run_id": F.lead("run_id").over(by_run), "ended_by": F.lead("change").over(by_run)}
+        versions = writes.withColumns(ends).where(F.col("change") != DELETE)
+        values = [f"image.{name}" for name in (others if columns is None else columns)]
+        return versions.select(F.col("run_id").alias("from_run_id"), *ends, *self.key, *values)
 
     def as_of(self, facts: DataFrame, date: Column, runs: Sequence[Run], columns: Sequence[str]) -> DataFrame:
         """Add to each fact the columns that its key had on its date, and whether the key was ``matched``.
@@ -259,7 +274,9 @@ class SnapshotSeries:
         snapshot for older facts. A key has one span per run at most, which bounds the join.
         """
         taken = [run for run in runs if run.run_id in self.run_ids]
-        in_force = F.greatest(*[F.when(date >= run.business_time.date(), run.run_id) for run in taken], F.lit(self.run_ids[0]))
+        in_force = F.greatest(
+            *[F.when(date >= run.business_time.date(), run.run_id) for run in taken], F.lit(self.run_ids[0])
+        )
         spans = self.spans(columns).withColumnsRenamed({name: f"_span_{name}" for name in self.key})
         covers = (F.col("_run") >= F.col("from_run_id")) & F.coalesce(F.col("_run") < F.col("to_run_id"), F.lit(True))
         for name in self.key:

@@ -32,7 +32,9 @@ def _entity_object(records: DataFrame) -> Column:
         "targetDataVolumeMB": "volume_mb",
     }
     present = [F.col(column).alias(name) for name, column in fields.items() if column in records.columns]
-    return F.struct(*present, utc_text("start_utc").alias("startDateTimeUTC"), utc_text("end_utc").alias("endDateTimeUTC"))
+    return F.struct(
+        *present, utc_text("start_utc").alias("startDateTimeUTC"), utc_text("end_utc").alias("endDateTimeUTC")
+    )
 
 
 def stats_documents(records: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -48,7 +50,9 @@ def stats_documents(records: DataFrame, runs: Sequence[Run]) -> DataFrame:
 
     by_run = records.repartition("run_id")
     schemas = nest(by_run, ["step", "source_system", "schema_name"], _entity_object(records), "byEntity")
-    systems = nest(schemas, ["step", "source_system"], F.struct(F.col("schema_name").alias("schemaName"), "byEntity"), "bySchema")
+    systems = nest(
+        schemas, ["step", "source_system"], F.struct(F.col("schema_name").alias("schemaName"), "byEntity"), "bySchema"
+    )
     steps = nest(systems, ["step"], F.struct(F.col("source_system").alias("systemName"), "bySchema"), "bySystem")
     documents = nest(steps, [], F.struct("step", "bySystem"), "document")
     return documents.join(runs_frame(records.sparkSession, runs), "run_id").select(

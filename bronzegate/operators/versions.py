@@ -11,6 +11,16 @@ from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE
 from bronzegate.runs import Run, runs_frame
 
 
+def split_spans(spans: DataFrame, columns: Sequence[str], runs: Sequence[Run]) -> tuple[DataFrame, DataFrame]:
+    """The current table and the history that hold the versions of ``SnapshotSeries.spans``."""
+    lineages = runs_frame(spans.sparkSession, runs).select("run_id", *LINEAGE)
+    written = spans.join(lineages.withColumnRenamed("run_id", "from_run_id"), "from_run_id")
+    current = written.where(F.isnull("to_run_id")).select(*LINEAGE, *columns)
+    names = {"to_run_id": "run_id", "ended_by": "techoperationtype", **dict(zip(LINEAGE, ORIGINAL_LINEAGE))}
+    archived = written.withColumnsRenamed(names).join(lineages, "run_id")
+    return current, archived.select("run_id", *LINEAGE, "techoperationtype", *ORIGINAL_LINEAGE, *columns)
+
+
 def all_versions(current: DataFrame, history: DataFrame, runs: Sequence[Run]) -> DataFrame:
     """Every version of every row, with the lineage and the ``written_run_id`` of the run that wrote it.
 

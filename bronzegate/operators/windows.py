@@ -14,10 +14,14 @@ from bronzegate.runs import DateWindow, Run, runs_frame
 
 def read_windows(table: DataFrame, date_column: str, windows: Sequence[DateWindow]) -> DataFrame:
     """The rows dated in any of the windows. The filter is on literals, so other partitions aren't opened."""
-    return table.where(reduce(or_, [window.contains(F.col(date_column)) for window in dict.fromkeys(windows)], F.lit(False)))
+    return table.where(
+        reduce(or_, [window.contains(F.col(date_column)) for window in dict.fromkeys(windows)], F.lit(False))
+    )
 
 
-def totals_per_window_date(table: DataFrame, date_column: str, runs: Sequence[Run], measures: Mapping[str, str]) -> DataFrame:
+def totals_per_window_date(
+    table: DataFrame, date_column: str, runs: Sequence[Run], measures: Mapping[str, str]
+) -> DataFrame:
     """Rows and sums for each run and each date of its window, also for dates without rows.
 
     Overlapping windows share one scan. A run without bounds gets the dates that the table has.

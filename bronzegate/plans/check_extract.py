@@ -32,7 +32,9 @@ def extract_routes(lake: Lakehouse, pages: PageLog, declarations: Sequence[Decla
 
     A route without records gets an empty table.
     """
-    writes = [partial(lake.table(f"{table.name}_extract").recreate, route_texts(pages, table)) for table in declarations]
+    writes = [
+        partial(lake.table(f"{table.name}_extract").recreate, route_texts(pages, table)) for table in declarations
+    ]
     concurrently(lake.spark, writes)
     return summarise_open_routes(pages)
 

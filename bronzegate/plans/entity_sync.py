@@ -147,7 +147,9 @@ class EntitySync:
 
     def _statistics_row(self, run: Run, volumes: dict[EntityFeed, Decimal]) -> DataFrame:
         loads = [
-            entity_loads(feed.responses, feed.verdicts, feed.entity).withColumn("volume_mb", F.lit(volume).cast("decimal(18,6)"))
+            entity_loads(feed.responses, feed.verdicts, feed.entity).withColumn(
+                "volume_mb", F.lit(volume).cast("decimal(18,6)")
+            )
             for feed, volume in volumes.items()
         ]
         named = union_all(loads).withColumns({"step": F.lit("bronzeStg"), "schema_name": F.lit(self.schema_name)})

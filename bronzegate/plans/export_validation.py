@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 from bronzegate.functions.fitting import canonical_numeral
 from bronzegate.functions.text import strip
 from bronzegate.operators.joins import attach
-from bronzegate.operators.reconcile import SOURCE_ONLY, TARGET_ONLY, is_comparable, is_duplicate, lone_side, pair_sides, total
+from bronzegate.operators.reconcile import (
+    SOURCE_ONLY,
+    TARGET_ONLY,
+    is_comparable,
+    is_duplicate,
+    lone_side,
+    pair_sides,
+    total,
+)
 from bronzegate.session import concurrently
 from bronzegate.sources.exports import business_names, field_at, place_in_header, read_data_lines, read_headers
 from bronzegate.storage.scratch import collect_small, materialize
@@ -37,7 +45,12 @@ class Export:
 
 def _per_entity(values: dict[str, Sequence[str]]) -> Column:
     """The list of names that belongs to a row's entity."""
-    return F.coalesce(*[F.when(F.col("entity") == entity, F.lit(list(names)).cast("array<string>")) for entity, names in values.items()])
+    return F.coalesce(
+        *[
+            F.when(F.col("entity") == entity, F.lit(list(names)).cast("array<string>"))
+            for entity, names in values.items()
+        ]
+    )
 
 
 class ExportComparison:
@@ -51,15 +64,23 @@ class ExportComparison:
             if export.separator
         ]
         self.lines = lines.where(F.col("entity").isin(*self.keys)).withColumn("sep", F.coalesce(*overrides, "sep"))
+        self.headers = read_headers(self.lines)
 
     def columns(self) -> DataFrame:
         """Each business column name with its ``presence`` and its position on each side."""
-        names = read_headers(self.lines).select("entity", "side", F.posexplode(business_names("header")).alias("place", "column_name"))
+        names = self.headers.select(
+            "entity", "side", F.posexplode(business_names("header")).alias("place", "column_name")
+        )
         positions = names.groupBy("entity", "column_name").agg(
-            *[F.min(F.when(F.col("side") == side, F.col("place") + 1)).alias(f"{side}_position") for side in ("source", "target")]
+            *[
+                F.min(F.when(F.col("side") == side, F.col("place") + 1)).alias(f"{side}_position")
+                for side in ("source", "target")
+            ]
         )
         presence = F.when(F.isnull("target_position"), SOURCE_ONLY).when(F.isnull("source_position"), TARGET_ONLY)
-        return positions.select("entity", "column_name", presence.otherwise("both").alias("presence"), "source_position", "target_position")
+        return positions.select(
+            "entity", "column_name", presence.otherwise("both").alias("presence"), "source_position", "target_position"
+        )
 
     @cached_property
     def _names(self) -> dict[str, dict[str, Sequence[str]]]:
@@ -77,7 +98,7 @@ class ExportComparison:
             "key_places": F.transform(_per_entity(self.keys), place_in_header),
             "cell_places": F.transform(_per_entity(self._names["both"]), place_in_header),
         }
-        data = read_data_lines(self.lines, read_headers(self.lines).withColumns(places))
+        data = read_data_lines(self.lines, self.headers.withColumns(places))
         whole = F.col("fields").isNotNull()
         cells = F.transform("cell_places", lambda place: F.nullif(strip(F.get("fields", place)), F.lit("")))
         rows = data.select(
@@ -134,7 +155,7 @@ class ExportComparison:
     def verdicts(self) -> DataFrame:
         """One row of counts per entity that has files. Row counts play no part in ``matches``."""
         whole = F.col("key").isNotNull()
-        with_files = self.lines.where(F.col("line_no") == 1).select("entity")
+        with_files = self.headers.select("entity")
         counts = self._paired.unionByName(with_files, allowMissingColumns=True).groupBy("entity").agg(
             total(F.when(whole, F.col("source_rows"))).alias("source_rows"),
             total(F.when(whole, F.col("target_rows"))).alias("target_rows"),
@@ -160,5 +181,7 @@ def validate_exports(lake: Lakehouse, lines: DataFrame, exports: Export | Sequen
         "cells": comparison.cells(),
         "verdicts": comparison.verdicts(),
     }
-    concurrently(lake.spark, [partial(lake.table(f"validation_{name}").recreate, rows) for name, rows in findings.items()])
+    concurrently(
+        lake.spark, [partial(lake.table(f"validation_{name}").recreate, rows) for name, rows in findings.items()]
+    )
     return lake.table("validation_verdicts").read()

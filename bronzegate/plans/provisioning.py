@@ -24,7 +24,10 @@ def provision(lake: Lakehouse, declarations: Iterable[Declaration]) -> list[Tabl
 def import_rows(lake: Lakehouse, contents: Mapping[Declaration, DataFrame]) -> list[Table]:
     """Provision the tables and replace their rows by existing ones, which keep their lineage."""
     tables = provision(lake, contents)
-    writes = [partial(table.replace, align_schema(rows, table.layout.schema)) for table, rows in zip(tables, contents.values())]
+    writes = [
+        partial(table.replace, align_schema(rows, table.layout.schema))
+        for table, rows in zip(tables, contents.values())
+    ]
     concurrently(lake.spark, writes)
     return tables
 
@@ -45,6 +48,10 @@ def describe_columns(tables: Iterable[Table]) -> DataFrame:
             )
             for position, field in enumerate(layout.schema, start=1)
         ]
-        return table.read().agg(F.array(*columns).alias("columns")).select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+        return (
+            table.read()
+            .agg(F.array(*columns).alias("columns"))
+            .select(F.lit(table.name).alias("table_name"), F.inline("columns"))
+        )
 
     return union_all([described(table) for table in tables])

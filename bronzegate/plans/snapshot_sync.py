@@ -23,10 +23,12 @@ from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage, strip_lineage, written_by
 from bronzegate.operators.reconcile import total
 from bronzegate.operators.schemas import pad_columns
+from bronzegate.operators.snapshots import SnapshotSeries
+from bronzegate.operators.versions import split_spans
 from bronzegate.plans.table_writes import partitions_of, replace_run_rows, replace_stage, widened_to
 from bronzegate.runs import Run
 from bronzegate.session import concurrently
-from bronzegate.storage.scratch import observed
+from bronzegate.storage.scratch import materialize, observed
 from bronzegate.storage.tables import Lakehouse
 
 # A slice of the current table: a condition on its rows, or a frame of the column values that it covers.
@@ -174,6 +176,19 @@ class SnapshotSync:
         else:
             self.current.replace(merged)
 
+    def backfill(self, snapshots: DataFrame, runs: Sequence[Run]) -> None:
+        """Build new current and history tables from a backlog of snapshots, told apart by ``run_id``.
+
+        They equal those of syncing run after run, but take two shuffles however many runs there are.
+        Nothing is staged or quarantined, and neither tracking nor a guard can apply.
+        """
+        if self.tracking or self.guard or (self.current.exists() and not self.current.read().isEmpty()):
+            raise ValueError(f"{self.current.name}: a backfill needs a new table that compares whole rows")
+        series = SnapshotSeries(snapshots, self.key)
+        current, history = split_spans(materialize(series.spans(), "versions"), series.columns, runs)
+        self.history.replace_partitions(widened_to(self.history, history, ["run_id"]))
+        self.current.replace(widened_to(self.current, current))
+
     def read_history(self) -> DataFrame:
         """The history table, or no rows in its shape if nothing was ever archived."""
         return self.history.read() if self.history.exists() else empty_history(self.current.read())

@@ -25,7 +25,20 @@ from bronzegate.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (loading, fetching, crm, syncing, changes, tables, exports, reconciliation, quality, streams, estimates, learning)
+_MODULES = (
+    loading,
+    fetching,
+    crm,
+    syncing,
+    changes,
+    tables,
+    exports,
+    reconciliation,
+    quality,
+    streams,
+    estimates,
+    learning,
+)
 
 
 def all_queries() -> dict[str, Query]:

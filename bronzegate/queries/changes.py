@@ -16,7 +16,10 @@ from bronzegate.trade import OUTLETS
 def hash_outlet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot row as its key and two fingerprints: the established one, and an unambiguous one."""
     return Inputs(spark, data_dir).outlet_snapshots().rows.select(
-        "run_id", "outletref", concat_hash(OUTLETS.columns).alias("row_hash"), safe_hash(OUTLETS.columns).alias("safe_hash")
+        "run_id",
+        "outletref",
+        concat_hash(OUTLETS.columns).alias("row_hash"),
+        safe_hash(OUTLETS.columns).alias("safe_hash"),
     )
 
 
@@ -61,7 +64,11 @@ def guard_mass_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekeyed_outlet_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlets that a distributor deleted and listed again under a new key, followed to their last key."""
     identified = ~is_blank("outletuniqueref") & F.col("buyerid").isNotNull()
-    return Inputs(spark, data_dir).outlet_snapshots().successions(F.when(identified, F.struct("outletuniqueref", "buyerid")))
+    return (
+        Inputs(spark, data_dir)
+        .outlet_snapshots()
+        .successions(F.when(identified, F.struct("outletuniqueref", "buyerid")))
+    )
 
 
 def sales_with_outlet_version(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from bronzegate.declarations import Entity
 from bronzegate.operators.joins import union_all
+from bronzegate.operators.schemas import each_problem
 from bronzegate.plans.entity_sync import EntityFeed, EntitySync
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.queries.inputs import Inputs
-from bronzegate.sources.entity_responses import failed_attempts, read_elements
+from bronzegate.sources.entity_responses import SNAPSHOT, failed_attempts, read_elements
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import CONTACT, ENTITIES, SALES_PLAN
 
@@ -56,7 +57,7 @@ def check_record_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra, missing, null and misfit fields over every record of every snapshot, not just the first."""
     responses = Inputs(spark, data_dir).crm_responses()
     problems = [
-        read_elements(responses, entity).select("run_id", "tenant_id", F.lit(entity.name).alias("entity"), F.inline("problems"))
+        each_problem(read_elements(responses, entity), *SNAPSHOT, F.lit(entity.name).alias("entity"))
         for entity in ENTITIES
     ]
     return (

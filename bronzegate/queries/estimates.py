@@ -23,10 +23,21 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of line amounts per buyer on each side, where unit and scale errors stand out."""
-    sides = Inputs(spark, data_dir).sales_sides().sides.withColumn("side", F.when(from_source(), "source").otherwise("target"))
+    sides = (
+        Inputs(spark, data_dir)
+        .sales_sides()
+        .sides.withColumn("side", F.when(from_source(), "source").otherwise("target"))
+    )
     spread = sketches.decimal_quantiles(sides, ["side", "buyerid"], "sum", {"p05": 0.05, "p50": 0.5, "p95": 0.95})
     return spread.select(
-        "side", "buyerid", "value_count", F.col("least").alias("min_sum"), "p05", "p50", "p95", F.col("greatest").alias("max_sum")
+        "side",
+        "buyerid",
+        "value_count",
+        F.col("least").alias("min_sum"),
+        "p05",
+        "p50",
+        "p95",
+        F.col("greatest").alias("max_sum"),
     )
 
 

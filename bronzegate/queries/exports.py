@@ -49,4 +49,6 @@ def roundtrip_csv_outlets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All outlet snapshots with their lineage, exported as tab-separated CSV, checked and read back."""
     inputs = Inputs(spark, data_dir)
     stamped = inputs.outlet_snapshots().rows.join(runs_frame(spark, inputs.runs()), "run_id")
-    return export_verified(stamped.select("run_id", *LINEAGE, *OUTLETS.columns), Lakehouse.scratch(spark).folder("outlets"), "\t")
+    return export_verified(
+        stamped.select("run_id", *LINEAGE, *OUTLETS.columns), Lakehouse.scratch(spark).folder("outlets"), "\t"
+    )

@@ -43,7 +43,10 @@ def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page's answer as JSON, and prove from the files that each body is intact."""
     archived = archive_answers(Inputs(spark, data_dir).page_log(), Lakehouse.scratch(spark).folder("answers"))
     return archived.select(
-        *PAGE, "response_id", F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("body_sha256")
+        *PAGE,
+        "response_id",
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+        F.sha2("body", 256).alias("body_sha256"),
     )
 
 

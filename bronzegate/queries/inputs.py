@@ -17,6 +17,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
+        self._runs: list[Run] | None = None
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.data_dir}/{name}.parquet")
@@ -27,7 +28,9 @@ class Inputs:
         return rows.repartition(cores, *spread_by) if rows.rdd.getNumPartitions() < cores else rows
 
     def runs(self) -> list[Run]:
-        return read_runs(self.table("load_runs"))
+        if self._runs is None:
+            self._runs = read_runs(self.table("load_runs"))
+        return self._runs
 
     def stored(self, declaration: Declaration) -> DataFrame:
         """A table of the lakehouse as it was before the runs."""
@@ -53,7 +56,7 @@ class Inputs:
         return self._for_parsing("crm_responses", "run_id", "tenant_id")
 
     def export_lines(self) -> DataFrame:
-        return self.table("export_lines")
+        return self._for_parsing("export_lines", "file_id", "line_no")
 
     def outlet_snapshots(self) -> SnapshotSeries:
         return SnapshotSeries(self.table("outlet_snapshots"), OUTLETS.key)

@@ -48,7 +48,9 @@ def forecast_day_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_outlet_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A category for each outlet that lacks one, and for the held-out outlets beside their real one."""
     outlets, known = _outlets_by_subset(Inputs(spark, data_dir), "categorytt"), F.col("subset") == "known"
-    predicted = predict_category(outlets.where(known), outlets.where(~known), "actual", ["outletname", "chainname", "custchain"])
+    predicted = predict_category(
+        outlets.where(known), outlets.where(~known), "actual", ["outletname", "chainname", "custchain"]
+    )
     return predicted.select("outletref", "subset", "actual", "predicted")
 
 
@@ -56,7 +58,9 @@ def link_outlets_to_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shop id for each listing that lacks one, and for the held-out listings beside their real one."""
     outlets, known = _outlets_by_subset(Inputs(spark, data_dir), "outletuniqueref"), F.col("subset") == "known"
     proposals = propose_shops(outlets.withColumn("shop", F.when(known, F.col("actual"))).drop("actual"))
-    return outlets.where(~known).join(proposals, "outletref", "left").select("outletref", "subset", "actual", "proposed")
+    return (
+        outlets.where(~known).join(proposals, "outletref", "left").select("outletref", "subset", "actual", "proposed")
+    )
 
 
 def flag_unusual_sales(spark: SparkSession, data_dir: str) -> DataFrame:

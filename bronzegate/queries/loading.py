@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from bronzegate.declarations import Declaration
 from bronzegate.operators.joins import union_all
 from bronzegate.operators.reloads import arrival_lags, restatements, stale_days
-from bronzegate.operators.schemas import is_loadable
+from bronzegate.operators.schemas import each_problem, is_loadable
 from bronzegate.operators.statistics import stats_documents
 from bronzegate.plans.entity_sync import entity_loads
 from bronzegate.plans.provisioning import import_rows
@@ -21,7 +21,6 @@ from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.inputs import Inputs
 from bronzegate.runs import MAX_RUNS
 from bronzegate.sources.entity_responses import judge_snapshots, read_elements
-from bronzegate.sources.pages import PAGE
 from bronzegate.storage.scratch import collect_small, materialize, small_frame
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import DOCS, EMP, ENTITIES, PRODUCTS, ROUTES, SALES, STOCKS
@@ -55,8 +54,13 @@ def load_report_routes(spark: SparkSession, data_dir: str) -> DataFrame:
         report = loader.load(run)
         for failure in report.failures:
             log.warning("run %s stopped at %s", run.run_id, failure)
-        steps += [(run.run_id, step.route, step.status, step.records, step.written, step.volume.rows) for step in report.routes]
-    return small_frame(spark, steps, "run_id bigint, route string, status string, records bigint, written bigint, table_rows bigint")
+        steps += [
+            (run.run_id, step.route, step.status, step.records, step.written, step.volume.rows)
+            for step in report.routes
+        ]
+    return small_frame(
+        spark, steps, "run_id bigint, route string, status string, records bigint, written bigint, table_rows bigint"
+    )
 
 
 def load_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +126,9 @@ def report_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw value that keeps a record of a sound delivery out of its table, with its place in the page."""
     inputs = Inputs(spark, data_dir)
     pages, runs = inputs.page_log("counted"), inputs.runs()
-    place = [*(name for name in PAGE if name != "paging"), "position"]
-    problems = union_all([pages.delivered_records(table, runs).select(*place, F.inline("problems")) for table in ROUTES])
+    sound = materialize(pages.sound_pages(ROUTES), "sound-pages")
+    place = ["run_id", "route", "fetch_id", "page", "position"]
+    problems = union_all([each_problem(pages.checked_records(sound, table, runs), *place) for table in ROUTES])
     quarantine = Lakehouse.scratch(spark).table("cast_failures")
     quarantine.replace_partitions(widened_to(quarantine, problems, ["run_id"]))
     return quarantine.read()
@@ -135,7 +140,9 @@ def publish_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = inputs.page_log("counted").deliveries(ROUTES)
     failed_runs = deliveries.where(F.col("status") != "sound").select("run_id")
     loads = delivery_loads(deliveries.join(failed_runs, "run_id", "anti")).drop("duration_seconds")
-    documents = stats_documents(loads.withColumns({"step": F.lit("bronze"), "schema_name": F.lit("trade")}), inputs.runs())
+    documents = stats_documents(
+        loads.withColumns({"step": F.lit("bronze"), "schema_name": F.lit("trade")}), inputs.runs()
+    )
     table = Lakehouse.scratch(spark).table("load_statistics")
     return table.read() if publish_or_warn(table, documents) else documents
 

@@ -16,31 +16,48 @@ from bronzegate.queries.inputs import Inputs
 from bronzegate.trade import BUYERS, DOCS, EMP, OUTLETS, PRODUCTS, SALES, SALES_TOTALS
 
 
-def _per_table(inputs: Inputs, tables: Iterable[Declaration], check: Callable[[DataFrame, Declaration], DataFrame]) -> DataFrame:
-    return union_all([check(inputs.stored(table), table).select(F.lit(f"stored_{table.name}").alias("table_name"), "*") for table in tables])
+def _per_table(
+    inputs: Inputs, tables: Iterable[Declaration], check: Callable[[DataFrame, Declaration], DataFrame]
+) -> DataFrame:
+    return union_all(
+        [
+            check(inputs.stored(table), table).select(F.lit(f"stored_{table.name}").alias("table_name"), "*")
+            for table in tables
+        ]
+    )
 
 
 def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unique the key of each stored table really is; the loaders only assume so."""
-    return _per_table(Inputs(spark, data_dir), (SALES, DOCS, EMP, BUYERS, PRODUCTS), lambda rows, table: quality.key_health(rows, table.key))
+    return _per_table(
+        Inputs(spark, data_dir),
+        (SALES, DOCS, EMP, BUYERS, PRODUCTS),
+        lambda rows, table: quality.key_health(rows, table.key),
+    )
 
 
 def find_broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that point to a buyer, product, representative, document or outlet that was never loaded."""
     inputs = Inputs(spark, data_dir)
     dimensions = {table.key[0]: inputs.stored(table) for table in (BUYERS, PRODUCTS, EMP, DOCS)}
-    return quality.dangling_values(inputs.stored(SALES), "day", dimensions | {"outletref": inputs.outlet_snapshots().rows})
+    return quality.dangling_values(
+        inputs.stored(SALES), "day", dimensions | {"outletref": inputs.outlet_snapshots().rows}
+    )
 
 
 def check_lines_against_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose separately loaded lines and header disagree, or of which one is missing."""
     inputs = Inputs(spark, data_dir)
-    return quality.lines_against_headers(inputs.stored(SALES), inputs.stored(DOCS), "docref", ["day", "buyerid", "doctypeid"])
+    return quality.lines_against_headers(
+        inputs.stored(SALES), inputs.stored(DOCS), "docref", ["day", "buyerid", "doctypeid"]
+    )
 
 
 def find_docs_in_several_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents stored under more than one day, left behind when a reload moved them."""
-    return _per_table(Inputs(spark, data_dir), (SALES, DOCS), lambda rows, _: quality.keys_in_several_days(rows, "docref", "day"))
+    return _per_table(
+        Inputs(spark, data_dir), (SALES, DOCS), lambda rows, _: quality.keys_in_several_days(rows, "docref", "day")
+    )
 
 
 def find_missing_buyer_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +87,9 @@ def sales_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlet_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest outlets, grouped by being linked through a shop id or a firm number, however indirectly."""
-    return identity_groups(Inputs(spark, data_dir).outlet_snapshots().last(), "outletref", ["outletuniqueref", "edrpou"])
+    return identity_groups(
+        Inputs(spark, data_dir).outlet_snapshots().last(), "outletref", ["outletuniqueref", "edrpou"]
+    )
 
 
 def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,9 @@ def classify_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why sales are one-sided, per buyer: a padded key, or a missing day, document or single line."""
     wholes = {"day_missing": "day", "document_missing": "docref"}
     orphans = Inputs(spark, data_dir).sales_sides().orphan_causes(wholes, "line_missing")
-    return orphans.groupBy("side", "cause", "buyerid").agg(F.count("*").alias("row_count"), F.sum("sum").alias("amount"))
+    return orphans.groupBy("side", "cause", "buyerid").agg(
+        F.count("*").alias("row_count"), F.sum("sum").alias("amount")
+    )
 
 
 def recon_sampled_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:

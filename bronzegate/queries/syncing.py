@@ -41,6 +41,12 @@ def _synced_outlets(inputs: Inputs, lake: Lakehouse) -> SnapshotSync:
     return sync
 
 
+def _backfilled_outlets(inputs: Inputs, lake: Lakehouse) -> SnapshotSync:
+    sync = SnapshotSync(lake, OUTLETS.name, OUTLETS.key)
+    sync.backfill(inputs.outlet_snapshots().rows, inputs.runs())
+    return sync
+
+
 def sync_outlets_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current outlets after all snapshots, each with the lineage of its last change."""
     return _synced_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark)).current.read()
@@ -99,7 +105,7 @@ def sync_sales_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
 def restore_outlets_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outlets as they stood at an earlier business time, rebuilt from current and history alone."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
-    sync, runs = _synced_outlets(inputs, lake), inputs.runs()
+    sync, runs = _backfilled_outlets(inputs, lake), inputs.runs()
     current = sync.current.read()
     earlier = [run.run_id for run in runs if run.business_time < RESTORE_BEFORE]
     restored = lake.table("outlets_restored")
@@ -110,5 +116,7 @@ def restore_outlets_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every outlet, with the business times between which it was valid."""
     inputs = Inputs(spark, data_dir)
-    sync = _synced_outlets(inputs, Lakehouse.scratch(spark))
-    return version_intervals(all_versions(sync.current.read(), sync.read_history(), inputs.runs()), OUTLETS.key, OUTLETS.columns)
+    sync = _backfilled_outlets(inputs, Lakehouse.scratch(spark))
+    return version_intervals(
+        all_versions(sync.current.read(), sync.read_history(), inputs.runs()), OUTLETS.key, OUTLETS.columns
+    )

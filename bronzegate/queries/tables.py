@@ -30,10 +30,18 @@ def measure_table_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     tables = import_rows(Lakehouse.scratch(spark), {table: inputs.stored(table) for table in STORED})
     rows = [
-        (table.name, volume.rows, len(table.partitions()) if table.layout.partition_by else None, volume.size_bytes, volume.megabytes())
+        (
+            table.name,
+            volume.rows,
+            len(table.partitions()) if table.layout.partition_by else None,
+            volume.size_bytes,
+            volume.megabytes(),
+        )
         for table, volume in zip(tables, concurrently(spark, [table.volume for table in tables]))
     ]
-    return small_frame(spark, rows, "table_name string, row_count bigint, day_count bigint, size_bytes bigint, volume_mb decimal(18,2)")
+    return small_frame(
+        spark, rows, "table_name string, row_count bigint, day_count bigint, size_bytes bigint, volume_mb decimal(18,2)"
+    )
 
 
 def read_date_window(spark: SparkSession, data_dir: str) -> DataFrame:

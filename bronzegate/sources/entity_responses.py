@@ -98,18 +98,19 @@ def read_elements(responses: DataFrame, entity: Entity) -> DataFrame:
     snapshots = parsed.groupBy(*SNAPSHOT).agg(
         F.min_by("elements", F.when(F.col("elements").isNotNull(), F.col("turn"))).alias("elements")
     )
+
+    def as_record(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, "map<string, string>", STRICT))
+
+    # Parsed inside the generator, a record is parsed once even if a later filter is pushed down to it.
     exploded = snapshots.select(
-        *SNAPSHOT, F.col("elements").isNotNull().alias("found"), F.posexplode_outer("elements").alias("place", "element")
+        *SNAPSHOT,
+        F.col("elements").isNotNull().alias("found"),
+        F.posexplode_outer(F.transform("elements", as_record)).alias("place", "record"),
     )
-    element = F.col("element")
-    record = F.when(element.startswith("{"), F.from_json(element, "map<string, string>", STRICT))
     values = {field.name.lower(): fit_json(F.col("record")[field.name], field.dataType) for field in entity.fields}
-    return (
-        exploded.select(*SNAPSHOT, "found", F.col("place").isNotNull().alias("is_element"), record.alias("record"))
-        .withColumns(values)
-        .withColumn("problems", _problems(entity))
-        .drop("record")
-    )
+    typed = exploded.withColumn("is_element", F.col("place").isNotNull()).withColumns(values)
+    return typed.withColumn("problems", _problems(entity)).drop("place", "record")
 
 
 def judge_snapshots(elements: DataFrame, entity: Entity) -> DataFrame:

@@ -17,6 +17,7 @@ from bronzegate.functions.csv_text import split_fields
 from bronzegate.functions.fitting import fit_text
 from bronzegate.functions.text import strip
 from bronzegate.operators.ranking import number_rows
+from bronzegate.storage.scratch import materialize
 
 # The lineage that lakehouse exports start with, and the record marker of CRM exports.
 TECHNICAL_COLUMNS = ["TechExecutorRunID", "TechProcessorRunID", "TechProcessingDateTime", "TechBusinessDateTime", "_"]
@@ -41,9 +42,12 @@ def read_export_lines(spark: SparkSession, path: str, entity: str, side: str, se
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with the column names in its ``header``."""
-    header = F.coalesce(split_fields(F.col("line"), F.col("sep")), F.array())
-    return lines.where(F.col("line_no") == 1).select("file_id", "entity", "side", header.alias("header"))
+    """One row per file with the column names in its ``header``.
+
+    The headers are stored, so that Spark knows their size and can broadcast them to the lines.
+    """
+    header = F.coalesce(split_fields(F.col("line"), F.col("sep")), F.array()).alias("header")
+    return materialize(lines.where(F.col("line_no") == 1).select("file_id", "entity", "side", header), "headers")
 
 
 def business_names(header: Column | str) -> Column:
@@ -57,7 +61,9 @@ def read_data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``fields`` is null for a broken line: one with an unclosed quote or the wrong number of fields.
     """
     data = lines.where(F.col("line_no") > 1).join(headers.drop("entity", "side"), "file_id")
-    whole = F.filter(F.array(split_fields(F.col("line"), F.col("sep"))), lambda found: F.size(found) == F.size("header"))
+    whole = F.filter(
+        F.array(split_fields(F.col("line"), F.col("sep"))), lambda found: F.size(found) == F.size("header")
+    )
     # As a generator's output, the split is computed once even when later steps filter on it.
     return data.withColumn("fields", F.explode_outer(whole))
 

@@ -79,7 +79,9 @@ def _answer(envelope: Column, lacks_part: Column, is_last: Column, total_pages:
         F.when(~well_formed, "malformed").when(is_last, "last").otherwise("more").alias("state"),
         F.when(well_formed, total_pages).alias("total_pages"),
         F.when(well_formed, F.size(records)).alias("records"),
-        F.when(well_formed, F.array_sort(F.array_distinct(F.flatten(F.transform(records, F.map_keys))))).alias("fields"),
+        F.when(
+            well_formed, F.array_sort(F.array_distinct(F.flatten(F.transform(records, F.map_keys))))
+        ).alias("fields"),
     )
 
 
@@ -229,12 +231,17 @@ class PageLog:
 
     def typed_records(self, pages: DataFrame, declaration: Declaration) -> DataFrame:
         """The records of the declared table's route, in its types and with their ``problems``."""
-        return type_records(self.records(pages.where(F.col("route") == declaration.name), declaration.columns), declaration)
+        of_route = pages.where(F.col("route") == declaration.name)
+        return type_records(self.records(of_route, declaration.columns), declaration)
 
-    def delivered_records(self, declaration: Declaration, runs: Sequence[Run]) -> DataFrame:
-        """The typed records of all sound deliveries, checked against each run's own window."""
-        typed = self.typed_records(self.sound_pages([declaration]), declaration)
+    def checked_records(self, pages: DataFrame, declaration: Declaration, runs: Sequence[Run]) -> DataFrame:
+        """``typed_records`` with their run's lineage, and checked against that run's own window."""
+        typed = self.typed_records(pages, declaration)
         with_runs = typed.join(runs_frame(typed.sparkSession, runs), "run_id")
         if day := declaration.day_column:
             with_runs = flag_outside_window(with_runs, day, in_run_window(day_date(day)))
         return with_runs.drop("window_start", "window_end")
+
+    def delivered_records(self, declaration: Declaration, runs: Sequence[Run]) -> DataFrame:
+        """The ``checked_records`` of all sound deliveries of a table."""
+        return self.checked_records(self.sound_pages([declaration]), declaration, runs)

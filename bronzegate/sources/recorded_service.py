@@ -20,7 +20,9 @@ def _recordings(responses: DataFrame, most_tries: int) -> DataFrame:
     # Spark applies a limit on row_number inside each task before it shuffles.
     turn = F.row_number().over(Window.partitionBy(*PAGE).orderBy("response_id"))
     earliest = distinct.withColumn("turn", turn).where(F.col("turn") <= most_tries)
-    return earliest.groupBy(*PAGE).agg(F.array_sort(F.collect_list(F.struct("turn", "status", "body"))).alias("recorded"))
+    return earliest.groupBy(*PAGE).agg(
+        F.array_sort(F.collect_list(F.struct("turn", "status", "body"))).alias("recorded")
+    )
 
 
 def replay_fetches(responses: DataFrame, retry_waits: Sequence[float]) -> PageLog:

@@ -92,7 +92,9 @@ class Table:
         required = json.loads(properties.get("required_columns", "[]"))
         order = [name for name in dict.fromkeys([*declared, *stored.names]) if name in stored.names]
         schema = T.StructType([T.StructField(name, stored[name].dataType, name not in required) for name in order])
-        return Layout(schema, stored.names, tuple(details.get("partition_columns", ())), details["location"], properties)
+        return Layout(
+            schema, stored.names, tuple(details.get("partition_columns", ())), details["location"], properties
+        )
 
     def declare(self, schema: T.StructType, partition_by: Sequence[str] | None = None) -> Table:
         """Create the table, or add the columns that it lacks; stored rows show null in those.

@@ -9,7 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from bronzegate.functions.text import in_utc
 from bronzegate.plans.table_writes import partitions_of, upsert_into, widened_to
 from bronzegate.sources.page_client import REFUSED_STATUSES, TIMEOUT_STATUS
-from bronzegate.sources.pages import DELIVERY, RESPONSE_SCHEMA, describe_responses, index_pages, summarise_fetches, walk_pages
+from bronzegate.sources.pages import (
+    DELIVERY,
+    RESPONSE_SCHEMA,
+    describe_responses,
+    index_pages,
+    summarise_fetches,
+    walk_pages,
+)
 from bronzegate.streaming.jobs import StreamJob
 
 
@@ -55,7 +62,9 @@ class ServiceHealth(StreamJob):
     def start(self, responses: DataFrame) -> list[StreamingQuery]:
         status = F.col("status")
         latency = F.unix_micros("received_at") - F.unix_micros("requested_at")
-        once = responses.select("response_id", "route", "attempt", "status", "received_at", latency.alias("micros")).dropDuplicates(["response_id"])
+        once = responses.select(
+            "response_id", "route", "attempt", "status", "received_at", latency.alias("micros")
+        ).dropDuplicates(["response_id"])
         windows = once.groupBy("route", F.window("received_at", "5 minutes")["start"].alias("window_start")).agg(
             F.count("*").alias("responses"),
             F.count_if(status != 200).alias("errors"),
@@ -65,7 +74,9 @@ class ServiceHealth(StreamJob):
             F.sum("micros").alias("total_micros"),
             F.max("micros").alias("max_micros"),
         )
-        return [self._each_batch(windows.withColumn("date", in_utc("window_start").cast("date")), self._apply, "update")]
+        return [
+            self._each_batch(windows.withColumn("date", in_utc("window_start").cast("date")), self._apply, "update")
+        ]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         table = self.lake.table(self.name)

@@ -62,7 +62,9 @@ class SnapshotStream(StreamJob):
             # A repeated batch can bring back part of a snapshot that is synced already.
             synced_through = self.inbox.get_property(_SYNCED_THROUGH)
             if synced_through is None or run_id > int(synced_through):
-                self.sync.run(runs[run_id], self.inbox.read().where(F.col("run_id") == run_id).drop("run_id", "batch_id"))
+                self.sync.run(
+                    runs[run_id], self.inbox.read().where(F.col("run_id") == run_id).drop("run_id", "batch_id")
+                )
                 self.inbox.set_property(_SYNCED_THROUGH, str(run_id))
             self.inbox.drop_partitions(part for part in self.inbox.partitions() if int(part[0]) == run_id)
 
@@ -99,7 +101,9 @@ class LatestVersions(StreamJob):
         keyed = widened_to(self.table, keyed, ["bucket"])
         stored = self.table.read().where(self.table.within(partitions_of(self.table, keyed)))
         # The remaining columns break ties, so that batching can't decide the winner.
-        winners = latest_per_key(stored.unionByName(keyed), self.key, list(dict.fromkeys([*self.order, *batch.columns])))
+        winners = latest_per_key(
+            stored.unionByName(keyed), self.key, list(dict.fromkeys([*self.order, *batch.columns]))
+        )
         concurrently(
             self.lake.spark,
             [

@@ -20,7 +20,9 @@ def assert_same_rows(actual, expected):
     """Compare a DataFrame with a list of dicts as bags, over the DataFrame's columns."""
 
     def counted(rows):
-        return Counter(tuple(round(v, 9) if isinstance(v := row[name], float) else v for name in actual.columns) for row in rows)
+        return Counter(
+            tuple(round(v, 9) if isinstance(v := row[name], float) else v for name in actual.columns) for row in rows
+        )
 
     got, wanted = counted(records(actual)), counted(expected)
     surplus, lacking = list((got - wanted).items()), list((wanted - got).items())

@@ -17,7 +17,16 @@ from bronzegate import trade
 RUN_IDS = (7, 9, 10, 2**40)
 MOMENT = datetime(2025, 4, 1, 23, 57, tzinfo=UTC)
 DAYS = [f"2025-{day}T00:00:00.000Z" for day in ("02-27", "03-19", "03-20", "03-30", "03-31", "04-01", "04-03")]
-ODD_DAYS = ["-", "", "2025-02-30T00:00:00.000Z", "2025-03-31", "2025-03-31 a/b=c%41'${x}", " 2025-03-30", "2019-12-31", "2025-3-1"]
+ODD_DAYS = [
+    "-",
+    "",
+    "2025-02-30T00:00:00.000Z",
+    "2025-03-31",
+    "2025-03-31 a/b=c%41'${x}",
+    " 2025-03-30",
+    "2019-12-31",
+    "2025-3-1",
+]
 TEXTS = ["a", "b", "A", "a ", "\xa0a", "", " ", "-", " - ", "007", "7", "ж,\"ї\"", "x\ty", "x\r\ny\\", "𝒳|", "null"]
 KEYS = ["1", "01", "1 ", "2", "-"]
 AMOUNTS = [Decimal(text) for text in ("0", "-0.5", "12.5", "0.001", "99999999999999999.999")]
@@ -82,8 +91,14 @@ class Generator(random.Random):
         return row | self.row([self.choice(fields)])
 
     def runs(self):
-        windows = [(date(2025, 3, 30), date(2025, 4, 1)), (None, date(2025, 3, 1)), (date(2025, 3, 19), date(2025, 4, 3))]
-        windows.append((date(2025, 3, 31), date(2025, 3, 30)) if self.sometimes(0.3) else (date(2025, 3, 20), date(2025, 3, 31)))
+        windows = [
+            (date(2025, 3, 30), date(2025, 4, 1)),
+            (None, date(2025, 3, 1)),
+            (date(2025, 3, 19), date(2025, 4, 3)),
+        ]
+        windows.append(
+            (date(2025, 3, 31), date(2025, 3, 30)) if self.sometimes(0.3) else (date(2025, 3, 20), date(2025, 3, 31))
+        )
         business = ["2025-03-31", "2025-04-04", "2025-04-01 18:30:00", "2025-04-05"]
         return [
             {
@@ -110,7 +125,8 @@ class Generator(random.Random):
     def staff(self):
         names = [f"name {number}" for number in range(40)]
         rows = [
-            self.row(trade.EMP.schema) | {"empref": f"{number:02}", "salerepname": name, "supervisorname": names[number - 1]}
+            self.row(trade.EMP.schema)
+            | {"empref": f"{number:02}", "salerepname": name, "supervisorname": names[number - 1]}
             for number, name in enumerate(names)
         ]
         for row in self.sample(rows, 7):
@@ -145,7 +161,9 @@ class Generator(random.Random):
             elif field.name == "day":
                 members[field.name] = json.dumps(self.value(field))
             else:
-                members[field.name] = "null" if field.nullable and self.sometimes(0.1) else self.choice(GOOD_JSON[_kind(field)])
+                members[field.name] = "null" if field.nullable and self.sometimes(0.1) else self.choice(
+                    GOOD_JSON[_kind(field)]
+                )
         return {name: text for name, text in (members | fixed).items() if text is not None}
 
     def json_object(self, members):
@@ -181,7 +199,9 @@ class Generator(random.Random):
         if fault == "malformed":
             counters = ['"currentPage":"1","totalPages":9', '"currentPage":1,"totalPages":9.0', '"totalPages":9']
             shapes = ['{"data":{},"currentPage":1,"totalPages":9}', '{"data":[1],"currentPage":1,"totalPages":9}', "7"]
-            shapes += [f'{{"data":[],{pair}}}' for pair in counters] if paging == "counted" else ['{"data":null}', '{"x":1}']
+            shapes += (
+                [f'{{"data":[],{pair}}}' for pair in counters] if paging == "counted" else ['{"data":null}', '{"x":1}']
+            )
             bodies[self.randrange(count)] = self.choice(shapes)
         return bodies
 
@@ -191,16 +211,33 @@ class Generator(random.Random):
         for turn, run_id in enumerate(RUN_IDS):
             for table in trade.ROUTES:
                 shared = self.choice(faults)
-                fetches = [("counted", 1, shared), ("counted", 2**35, shared if shared in ("renamed", "empty") else None)]
+                fetches = [
+                    ("counted", 1, shared),
+                    ("counted", 2**35, shared if shared in ("renamed", "empty") else None),
+                ]
                 if table.name in ("docs", "emp") and turn % 2:
-                    fetches += [("open", number, self.choice([None, None, "gap", "malformed"])) for number in range(1, 5)]
+                    fetches += [
+                        ("open", number, self.choice([None, None, "gap", "malformed"])) for number in range(1, 5)
+                    ]
                 for paging, fetch_id, fault in fetches if self.sometimes(0.9) else []:
                     for page, body in enumerate(self.page_bodies(table, paging, fault), start=1):
-                        failures = [(0, ""), (401, "{}"), (403, "[]"), (500, body or "{}"), (200, self.choice(NOT_JSON))]
+                        failures = [
+                            (0, ""),
+                            (401, "{}"),
+                            (403, "[]"),
+                            (500, body or "{}"),
+                            (200, self.choice(NOT_JSON)),
+                        ]
                         tries = self.choices(failures, k=self.choice([0] * 10 + [1, 2, 3, 3, 6]))
                         tries += [] if body is None else [(200, body)] + [(200, "[]")] * self.sometimes(0.1)
                         for attempt, (status, text) in enumerate(tries, start=1):
-                            place = {"run_id": run_id, "route": table.name, "paging": paging, "fetch_id": fetch_id, "page": page}
+                            place = {
+                                "run_id": run_id,
+                                "route": table.name,
+                                "paging": paging,
+                                "fetch_id": fetch_id,
+                                "page": page,
+                            }
                             rows.append(place | self.exchange(len(rows), turn, attempt, status, text))
         return self.with_repeats(rows)
 
@@ -239,14 +276,22 @@ class Generator(random.Random):
                     bodies += [self.entity_list(entity) for _ in range(self.choice([0, 1, 1, 1, 1, 1, 2]))]
                     name = entity.name if self.sometimes(0.95) else entity.name.lower()
                     for attempt, body in enumerate(bodies, start=1):
-                        exchange = self.exchange(len(rows), turn, attempt - self.sometimes(0.2) or 1, self.choice([200, 500]), body)
+                        exchange = self.exchange(
+                            len(rows), turn, attempt - self.sometimes(0.2) or 1, self.choice([200, 500]), body
+                        )
                         rows.append({"run_id": run_id, "tenant_id": tenant_id, "entity": name} | exchange)
         self.shuffle(rows)
         return rows
 
     def export_lines(self):
         numbers = ["1", "01", "1.0", "-0", "0", "12.50", " 12.5\xa0", "", "1" * 25, "1" * 24 + "2"]
-        pools = [numbers, numbers[:2], ["TRUE", "false", ""], [""], [*numbers, "-", "a", "A", 'q"', "x,y", "x\ty", "1e3"]]
+        pools = [
+            numbers,
+            numbers[:2],
+            ["TRUE", "false", ""],
+            [""],
+            [*numbers, "-", "a", "A", 'q"', "x,y", "x\ty", "1e3"],
+        ]
         rows = []
         for entity, key in [*trade.EXPORT_KEYS.items(), ("ignored", ("id",))]:
             others = ["qty", "sum", "liters", "a.b`c", "Name ", "name"]
@@ -257,7 +302,10 @@ class Generator(random.Random):
             for side, header in list(sides.items())[: 1 if entity == "emp" else 2]:
                 separator = self.choice(",\t")
                 for part in (base[:10], base[10:], []):
-                    table = [[self.choice(pool[name]) if self.sometimes(0.15) else row[name] for name in header] for row in part]
+                    table = [
+                        [self.choice(pool[name]) if self.sometimes(0.15) else row[name] for name in header]
+                        for row in part
+                    ]
                     lines = [self.csv_line(fields, separator) for fields in [header, *table]]
                     lines += self.sample(["", lines[-1] + separator, lines[-1] + separator + '"open'], 2 * bool(part))
                     file = {"file_id": 2**35 + len(rows), "entity": entity, "side": side, "sep": separator}
@@ -327,5 +375,13 @@ def write_odd_tables(folder, seed):
         make.report_pages(),
         "response_id bigint, run_id bigint, route string, paging string, fetch_id bigint, page int, " + EXCHANGE_COLUMNS,
     )
-    write("crm_responses", make.crm_responses(), "response_id bigint, run_id bigint, tenant_id bigint, entity string, " + EXCHANGE_COLUMNS)
-    write("export_lines", make.export_lines(), "file_id bigint, line_no int, entity string, side string, sep string, line string")
+    write(
+        "crm_responses",
+        make.crm_responses(),
+        "response_id bigint, run_id bigint, tenant_id bigint, entity string, " + EXCHANGE_COLUMNS,
+    )
+    write(
+        "export_lines",
+        make.export_lines(),
+        "file_id bigint, line_no int, entity string, side string, sep string, line string",
+    )

@@ -44,11 +44,15 @@ def judge(snapshot, entity):
     """A snapshot's status, and its typed rows by key if it is valid."""
     if snapshot is None:
         return "fetch_failed", None
-    if any(not isinstance(record, dict) or set(record) != {field.name for field in entity.fields} for record in snapshot):
+    if any(
+        not isinstance(record, dict) or set(record) != {field.name for field in entity.fields} for record in snapshot
+    ):
         return "structure_mismatch", None
     if any(problem for record in snapshot for problem in problems_of(record, entity)):
         return "bad_value", None
-    rows = [{field.name.lower(): fit(record[field.name], field.dataType) for field in entity.fields} for record in snapshot]
+    rows = [
+        {field.name.lower(): fit(record[field.name], field.dataType) for field in entity.fields} for record in snapshot
+    ]
     by_key = {tuple(row[name.lower()] for name in entity.key): row for row in rows}
     return ("synced", by_key) if len(by_key) == len(rows) else ("duplicate_key", None)
 
@@ -62,15 +66,30 @@ def synced(tables, entity):
         counts = dict(records=None, inserted=None, updated=None, deleted=None)
         if new is not None:
             old = state.get(tenant_id, {})
-            replaced = {key: "Update" if key in new else "Delete" for key, (_, row) in old.items() if new.get(key) != row}
+            replaced = {
+                key: "Update" if key in new else "Delete" for key, (_, row) in old.items() if new.get(key) != row
+            }
             for key, operation in replaced.items():
                 archived = dict(run_id=run_id, tenant_id=tenant_id, techoperationtype=operation)
-                history.append(archived | tables.lineage(run_id) | tables.lineage(old[key][0], "original") | old[key][1])
-            state[tenant_id] = {key: old[key] if key in old and key not in replaced else (run_id, row) for key, row in new.items()}
+                history.append(
+                    archived | tables.lineage(run_id) | tables.lineage(old[key][0], "original") | old[key][1]
+                )
+            state[tenant_id] = {
+                key: old[key] if key in old and key not in replaced else (run_id, row) for key, row in new.items()
+            }
             deleted = len(old.keys() - new.keys())
-            counts = dict(records=len(new), inserted=len(new.keys() - old.keys()), updated=len(replaced) - deleted, deleted=deleted)
+            counts = dict(
+                records=len(new),
+                inserted=len(new.keys() - old.keys()),
+                updated=len(replaced) - deleted,
+                deleted=deleted,
+            )
         outcomes.append(dict(run_id=run_id, tenant_id=tenant_id, entity=entity.name, status=status) | counts)
-    current = [tables.lineage(run_id) | dict(tenant_id=tenant) | row for tenant, rows in state.items() for run_id, row in rows.values()]
+    current = [
+        tables.lineage(run_id) | dict(tenant_id=tenant) | row
+        for tenant, rows in state.items()
+        for run_id, row in rows.values()
+    ]
     return outcomes, current, history
 
 
@@ -90,7 +109,9 @@ def report_crm_fetch_errors(tables):
     for entity in ENTITIES:
         for failed, snapshot in attempts(tables, entity).values():
             for row in failed:
-                yield row | dict(error="not_json" if parse(row["body"]) is NOT_JSON else "no_array", recovered=snapshot is not None)
+                yield row | dict(
+                    error="not_json" if parse(row["body"]) is NOT_JSON else "no_array", recovered=snapshot is not None
+                )
 
 
 def check_record_contract(tables):

@@ -29,13 +29,17 @@ def read_sides(tables):
         for row in data:
             fields = split(row["line"], row["sep"])
             whole = fields is not None and len(fields) == len(header)
-            rows.append(row | dict(values={name: text or None for name, text in zip(header, fields)} if whole else None))
+            rows.append(
+                row | dict(values={name: text or None for name, text in zip(header, fields)} if whole else None)
+            )
     return sides
 
 
 def _side(tables, entity, side):
     header, rows = read_sides(tables).get((entity, side), ([], []))
-    keyed = [row | dict(key=tuple(row["values"].get(name) for name in EXPORT_KEYS[entity])) for row in rows if row["values"]]
+    keyed = [
+        row | dict(key=tuple(row["values"].get(name) for name in EXPORT_KEYS[entity])) for row in rows if row["values"]
+    ]
     return [name for name in header if name not in TECHNICAL], group(keyed, "key"), len(rows) - len(keyed)
 
 
@@ -53,7 +57,9 @@ def recon_export_cells(tables):
         return Fraction(text) if text and NUMERAL.fullmatch(text) else text
 
     for entity, key_columns in EXPORT_KEYS.items():
-        (source_names, source, _), (target_names, target, _) = (_side(tables, entity, side) for side in ("source", "target"))
+        (source_names, source, _), (target_names, target, _) = (
+            _side(tables, entity, side) for side in ("source", "target")
+        )
         for key, ours in source.items():
             if len(ours) == len(target.get(key, [])) == 1:
                 place = dict(entity=entity, source_file_id=ours[0]["file_id"], source_line_no=ours[0]["line_no"])
@@ -88,11 +94,15 @@ def read_csv_exports(tables):
         for row in read_sides(tables).get(("stocks", side), ([], []))[1]:
             texts = row["values"] or {}
             values = {
-                field.name: texts.get("day") if field.name == "day" else fit(strip(texts.get(field.name)) or None, field.dataType)
+                field.name: texts.get("day")
+                if field.name == "day"
+                else fit(strip(texts.get(field.name)) or None, field.dataType)
                 for field in STOCKS.fields
             }
             status = "broken" if not texts else "misfit" if MISFIT in values.values() else "ok"
-            yield row | dict(status=status) | {name: None if value is MISFIT else value for name, value in values.items()}
+            yield row | dict(status=status) | {
+                name: None if value is MISFIT else value for name, value in values.items()
+            }
 
 
 def infer_csv_types(tables):

@@ -81,7 +81,9 @@ class Fetch:
 def all_fetches(tables):
     distinct = sorted({row["response_id"]: row for row in tables["report_pages"]}.items())
     names = ("run_id", "route", "paging", "fetch_id")
-    return [Fetch(dict(zip(names, key)), rows) for key, rows in sorted(group([row for _, row in distinct], *names).items())]
+    return [
+        Fetch(dict(zip(names, key)), rows) for key, rows in sorted(group([row for _, row in distinct], *names).items())
+    ]
 
 
 def fetches(tables, state=None, **identity):
@@ -134,14 +136,19 @@ def own_window(tables, run_id):
 def loadable(tables, delivery, window=None):
     run_id, table = delivery[0].identity["run_id"], TABLES[delivery[0].identity["route"]]
     return [
-        tables.lineage(run_id) | {column.name: fit(item["record"].get(column.name), column.dataType) for column in table.fields}
+        tables.lineage(run_id)
+        | {column.name: fit(item["record"].get(column.name), column.dataType) for column in table.fields}
         for item in records_of(delivery)
         if not any(problems_of(item["record"], table, window or own_window(tables, run_id)))
     ]
 
 
 def sound(tables, table):
-    return {run_id: found for (run_id, route), found in deliveries(tables).items() if route == table.name and status_of(found) == "sound"}
+    return {
+        run_id: found
+        for (run_id, route), found in deliveries(tables).items()
+        if route == table.name and status_of(found) == "sound"
+    }
 
 
 def apply_delivery(tables, rows, delivery):
@@ -188,7 +195,14 @@ def load_report_routes(tables):
                 if status == "loaded":
                     state[route], written = apply_delivery(tables, state[route], delivery)
                     records = len(records_of(delivery))
-                yield dict(run_id=run_id, route=route, status=status, records=records, written=written, table_rows=len(state[route]))
+                yield dict(
+                    run_id=run_id,
+                    route=route,
+                    status=status,
+                    records=records,
+                    written=written,
+                    table_rows=len(state[route]),
+                )
 
 
 def upsert_docs_by_key(tables):
@@ -204,7 +218,9 @@ def check_schema_contract(tables):
         if status_of(delivery) in ("sound", "schema_mismatch"):
             source, target = field_names(delivery), set(TABLES[route].columns)
             extra, missing = ",".join(sorted(source - target)), ",".join(sorted(target - source))
-            yield dict(run_id=run_id, route=route, extra_columns=extra, missing_columns=missing, passes=source == target)
+            yield dict(
+                run_id=run_id, route=route, extra_columns=extra, missing_columns=missing, passes=source == target
+            )
 
 
 def report_cast_failures(tables):
@@ -226,7 +242,9 @@ def load_times(responses):
 def delivery_statistics(tables):
     for (run_id, route), delivery in deliveries(tables).items():
         if status_of(delivery) == "sound":
-            counts = dict(records_count=len(records_of(delivery)), pages_count=sum(len(fetch.read) for fetch in delivery))
+            counts = dict(
+                records_count=len(records_of(delivery)), pages_count=sum(len(fetch.read) for fetch in delivery)
+            )
             times = load_times([row for fetch in delivery for row in fetch.responses])
             yield dict(run_id=run_id, source_system="reports", entity=route) | counts | times
 
@@ -244,11 +262,22 @@ def publish_load_statistics(tables):
             }
             for load in loads
         ]
-        document = [{"step": "bronze", "bySystem": [{"systemName": "reports", "bySchema": [{"schemaName": "trade", "byEntity": entities}]}]}]
+        document = [
+            {
+                "step": "bronze",
+                "bySystem": [{"systemName": "reports", "bySchema": [{"schemaName": "trade", "byEntity": entities}]}],
+            }
+        ]
         executor, _, _, business = tables.lineage(run_id).values()
         if run_id not in failed:
             stats = json.dumps(document, separators=(",", ":"))
-            yield dict(run_id=run_id, created_by=executor, updated_by=executor, business_datetime=f"{business:%F %T}", stats=stats)
+            yield dict(
+                run_id=run_id,
+                created_by=executor,
+                updated_by=executor,
+                business_datetime=f"{business:%F %T}",
+                stats=stats,
+            )
 
 
 def _delivered_days(tables):
@@ -282,7 +311,9 @@ def find_stale_days(tables):
         arrived = group(loadable(tables, delivery), "day")
         for day, (loaded_by, rows) in held.items():
             if day not in arrived and in_window(day, *own_window(tables, run_id)):
-                yield dict(run_id=run_id, day=day, loaded_run_id=loaded_by, kept_rows=len(rows), kept_amount=total(rows, "sum"))
+                yield dict(
+                    run_id=run_id, day=day, loaded_run_id=loaded_by, kept_rows=len(rows), kept_amount=total(rows, "sum")
+                )
         held |= {day: (run_id, rows) for day, rows in arrived.items()}
 
 
@@ -331,8 +362,12 @@ def read_paged_source(tables):
 
 
 def read_routes_until_empty(tables):
-    for run_id, route in {(fetch.identity["run_id"], fetch.identity["route"]) for fetch in fetches(tables, paging="open")}:
-        every, complete = (fetches(tables, state, run_id=run_id, route=route, paging="open") for state in (None, "complete"))
+    for run_id, route in {
+        (fetch.identity["run_id"], fetch.identity["route"]) for fetch in fetches(tables, paging="open")
+    }:
+        every, complete = (
+            fetches(tables, state, run_id=run_id, route=route, paging="open") for state in (None, "complete")
+        )
         later = [fetch.answer(page) for fetch in complete for page in fetch.answers if page > fetch.at_page]
         yield dict(
             run_id=run_id,
@@ -369,7 +404,14 @@ def infer_route_schemas(tables):
             "boolean": all(isinstance(value, bool) for value in values),
         }
         kind = next((kind for kind, fits in fitting.items() if fits), "string")
-        yield dict(run_id=run_id, route=route, field=name, inferred_type=kind, records=len(found), nulls=len(found) - len(values))
+        yield dict(
+            run_id=run_id,
+            route=route,
+            field=name,
+            inferred_type=kind,
+            records=len(found),
+            nulls=len(found) - len(values),
+        )
 
 
 def audit_fetch_pages(tables):

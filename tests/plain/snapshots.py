@@ -46,7 +46,9 @@ def sync(snapshots, key, differs=lambda run_id, old, new: old != new):
                 current[name] = Version(row, run_id)
                 versions.append(current[name])
         names = ("null_key_rows", "conflict_keys", "inserted", "updated", "unchanged", "deleted")
-        counts.append(dict(run_id=run_id, staged_rows=len(rows), current_rows=len(current)) | {name: seen[name] for name in names})
+        counts.append(
+            dict(run_id=run_id, staged_rows=len(rows), current_rows=len(current)) | {name: seen[name] for name in names}
+        )
     return versions, counts
 
 
@@ -91,11 +93,17 @@ def sync_outlets_history(tables):
 def sync_outlets_restart(tables):
     for v in outlet_versions(tables):
         location = "current" if v.archived is None else "history"
-        yield v.row | dict(location=location, written_run_id=v.written, archived_run_id=v.archived, techoperationtype=v.operation)
+        yield v.row | dict(
+            location=location, written_run_id=v.written, archived_run_id=v.archived, techoperationtype=v.operation
+        )
 
 
 def sync_owners_by_tracking(tables):
-    versions, _ = sync(snapshots_of(tables["owner_snapshots"]), "id", lambda _, old, new: old["systemmodstamp"] != new["systemmodstamp"])
+    versions, _ = sync(
+        snapshots_of(tables["owner_snapshots"]),
+        "id",
+        lambda _, old, new: old["systemmodstamp"] != new["systemmodstamp"],
+    )
     return [tables.lineage(v.written) | v.row for v in versions if v.archived is None]
 
 
@@ -105,7 +113,11 @@ def count_sync_changes(tables):
 
 def restore_outlets_as_of(tables):
     earlier = [run_id for run_id in tables.runs if _business_time(tables, run_id) < datetime(2025, 4, 4, tzinfo=UTC)]
-    return [tables.lineage(v.written) | v.row for v in table_after(outlet_versions(tables), max(earlier))] if earlier else []
+    return (
+        [tables.lineage(v.written) | v.row for v in table_after(outlet_versions(tables), max(earlier))]
+        if earlier
+        else []
+    )
 
 
 def outlet_version_intervals(tables):
@@ -118,14 +130,22 @@ def outlet_version_intervals(tables):
 
 def sales_with_outlet_version(tables):
     states = {
-        run_id: {v.row["outletref"]: v.row for v in table_after(outlet_versions(tables), run_id)} for run_id in outlet_snapshots(tables)
+        run_id: {v.row["outletref"]: v.row for v in table_after(outlet_versions(tables), run_id)}
+        for run_id in outlet_snapshots(tables)
     }
     dates = {run_id: _business_time(tables, run_id).date() for run_id in states}
     placed = []
     for sale in tables["source_sales"]:
         if day := date_of(sale["day"]):
-            outlet = states[max((run_id for run_id in states if dates[run_id] <= day), default=min(states))].get(sale["outletref"], {})
-            placed.append(sale | dict(sale_date=day, matched=bool(outlet), region=outlet.get("region"), chainname=outlet.get("chainname")))
+            outlet = states[
+                max((run_id for run_id in states if dates[run_id] <= day), default=min(states))
+            ].get(sale["outletref"], {})
+            placed.append(
+                sale
+                | dict(
+                    sale_date=day, matched=bool(outlet), region=outlet.get("region"), chainname=outlet.get("chainname")
+                )
+            )
     for rows in group(placed, "sale_date", "matched", "region", "chainname").values():
         yield rows[0] | dict(row_count=len(rows), amount=total(rows, "sum"))
 
@@ -153,7 +173,9 @@ def _movers(here, there):
 
 def rekeyed_outlet_chains(tables):
     steps = []
-    for (_, before), (run_id, after) in pairwise((run_id, group(rows, "outletref")) for run_id, rows in outlet_snapshots(tables).items()):
+    for (_, before), (run_id, after) in pairwise(
+        (run_id, group(rows, "outletref")) for run_id, rows in outlet_snapshots(tables).items()
+    ):
         appeared = _movers(after, before)
         for identity, refs in _movers(before, after).items():
             if len(refs) == len(appeared.get(identity, [])) == 1:

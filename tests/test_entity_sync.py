@@ -26,7 +26,9 @@ REGION = Entity("Region", ("value",), (required("Id"),), ("Id",))
 
 
 def responses(spark, *answers):
-    rows = [(number, *answer[:3], 1, 200, MOMENT, MOMENT, json.dumps(answer[3])) for number, answer in enumerate(answers)]
+    rows = [
+        (number, *answer[:3], 1, 200, MOMENT, MOMENT, json.dumps(answer[3])) for number, answer in enumerate(answers)
+    ]
     schema = (
         "response_id bigint, run_id bigint, tenant_id bigint, entity string, attempt int, status int, "
         "requested_at timestamp, received_at timestamp, body string"

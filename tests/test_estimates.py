@@ -41,7 +41,9 @@ def test_distinct_counts_are_within_five_percent(spark, tables):
 
 
 def test_quantiles_are_values_near_their_place(spark, tables):
-    found = {(row["side"], row["buyerid"]): row for row in records(estimates.approx_amount_quantiles(spark, tables.folder))}
+    found = {
+        (row["side"], row["buyerid"]): row for row in records(estimates.approx_amount_quantiles(spark, tables.folder))
+    }
     groups = {
         (side, buyer): sorted(row["sum"] for row in rows)
         for side, table in (("source", "source_sales"), ("target", "stored_sales"))
@@ -73,12 +75,16 @@ def test_hot_values_are_listed_and_rare_ones_are_not(spark, tables):
     )
     assert len(listed) == len(rows) and {row["total_rows"] for row in rows} == {size}
     assert {value for value, count in truth.items() if count >= 0.01 * size} <= listed.keys()
-    assert all(truth[value] >= 0.005 * size and abs(count - truth[value]) <= 0.005 * size for value, count in listed.items())
+    assert all(
+        truth[value] >= 0.005 * size and abs(count - truth[value]) <= 0.005 * size for value, count in listed.items()
+    )
 
 
 def test_a_hot_value_is_found_among_more_values_than_are_tracked(spark):
     value = F.when(F.col("id") % 100 == 0, -1).when(F.col("id") % 3 != 0, F.col("id"))
-    rows = records(sketches.frequent_values(spark.range(300_000).select(value.alias("value")), ["value"], estimates.HOT_SHARE))
+    rows = records(
+        sketches.frequent_values(spark.range(300_000).select(value.alias("value")), ["value"], estimates.HOT_SHARE)
+    )
     found = {row["key_value"]: row["estimated_rows"] for row in rows}
     assert found.keys() == {"-1", None} and abs(found["-1"] - 3_000) <= 300
 
@@ -91,7 +97,11 @@ def test_key_overlap_is_within_three_percent(spark, tables):
         sides = [side.get(row["buyerid"], []) for side in (source, target)]
         ours, theirs = (group(rows, *SALES.key).keys() for rows in sides)
         assert [row["source_rows"], row["target_rows"]] == list(map(len, sides))
-        for name, truth in {"common_keys": ours & theirs, "source_only_keys": ours - theirs, "target_only_keys": theirs - ours}.items():
+        for name, truth in {
+            "common_keys": ours & theirs,
+            "source_only_keys": ours - theirs,
+            "target_only_keys": theirs - ours,
+        }.items():
             assert close(row[name], len(truth), 0.03 * len(ours | theirs))
 
 

@@ -34,7 +34,10 @@ json_values = st.recursive(
 
 def evaluate(spark, expression, texts):
     """The expression over the column ``text``, for each text in turn."""
-    return [row["result"] for row in records(frame(spark, [(text,) for text in texts], "text string").select(expression.alias("result")))]
+    return [
+        row["result"]
+        for row in records(frame(spark, [(text,) for text in texts], "text string").select(expression.alias("result")))
+    ]
 
 
 def tagged_value():
@@ -47,13 +50,19 @@ def test_tagged_values_come_back_as_written(spark, values, escape):
     texts = [json.dumps(value, ensure_ascii=escape, indent=1 if escape else None) for value in values]
     for text, result in zip(texts, evaluate(spark, raw_text(tagged_value()), texts)):
         value = plain.parse(text)
-        assert json.loads(result) == json.loads(text) if isinstance(value, (list, dict)) else result == plain.as_written(value)
+        assert json.loads(result) == json.loads(text) if isinstance(
+            value, (list, dict)
+        ) else result == plain.as_written(value)
 
 
 @few
 @given(st.lists(st.tuples(json_values, st.integers(0, 12), tricky_text), min_size=30, max_size=40))
 def test_validity_agrees_with_python(spark, cases):
-    texts = [text for value, cut, tail in cases for text in (json.dumps(value), json.dumps(value)[:cut], json.dumps(value) + tail)]
+    texts = [
+        text
+        for value, cut, tail in cases
+        for text in (json.dumps(value), json.dumps(value)[:cut], json.dumps(value) + tail)
+    ]
     texts += ["NaN", "{'a':1}", "01", '{"a":1,"a":2}', "[1,]", "{} {}", '1,"x":2', '{},"parsed":true}', "/**/1", "﻿1"]
     assert evaluate(spark, is_json("text"), texts) == [plain.parse(text) is not plain.NOT_JSON for text in texts]
 
@@ -61,20 +70,33 @@ def test_validity_agrees_with_python(spark, cases):
 def test_a_long_value_doesnt_overflow_the_pattern_stack(spark):
     long_text = 'a\\"b' * 200_000
     assert evaluate(spark, raw_text(tagged_value()), [json.dumps(long_text)]) == [long_text]
-    assert evaluate(spark, split_fields(F.col("text"), F.lit(",")), ['"' + 'a""' * 200_000 + '",x']) == [['a"' * 200_000, "x"]]
+    assert evaluate(
+        spark, split_fields(F.col("text"), F.lit(",")), ['"' + 'a""' * 200_000 + '",x']
+    ) == [['a"' * 200_000, "x"]]
 
 
 @pytest.mark.parametrize(
     "data_type, fitting, misfits",
     [
-        (T.IntegerType(), {"7": 7, '"-07"': -7, "7.00": 7}, ["7.5", "2147483648", "1e1", '" 7"', '"7\\n"', '"-"', '""', "true", "[7]"]),
-        (T.DecimalType(5, 2), {"999.990": Decimal("999.99"), '"100"': Decimal(100)}, ["1000", "0.001", '"1,5"', '"1."', '"+1"']),
+        (
+            T.IntegerType(),
+            {"7": 7, '"-07"': -7, "7.00": 7},
+            ["7.5", "2147483648", "1e1", '" 7"', '"7\\n"', '"-"', '""', "true", "[7]"],
+        ),
+        (
+            T.DecimalType(5, 2),
+            {"999.990": Decimal("999.99"), '"100"': Decimal(100)},
+            ["1000", "0.001", '"1,5"', '"1."', '"+1"'],
+        ),
         (T.DoubleType(), {"1e3": 1000.0, '"0.5"': 0.5}, ['"NaN"', '"1d"']),
         (T.BooleanType(), {"true": True, "false": False}, ['"true"', "1", '"yes"']),
         (T.DateType(), {'"2024-02-29"': date(2024, 2, 29)}, ['"2025-02-29"', '"2025"', '"2025-03-01T00:00:00Z"']),
         (
             T.TimestampType(),
-            {f'"2025-03-01T{time}"': datetime(2025, 3, 1, 10, tzinfo=UTC) for time in ("10:00:00.000+0000", "12:00:00+02:00", "10:00Z")},
+            {
+                f'"2025-03-01T{time}"': datetime(2025, 3, 1, 10, tzinfo=UTC)
+                for time in ("10:00:00.000+0000", "12:00:00+02:00", "10:00Z")
+            },
             ['"2025-03-01T10:00:00"', '"2025-03-01 10:00:00Z"', '"2025-03-01T10:61:00Z"'],
         ),
         (T.StringType(), {"12.50": "12.50", "true": "true", '""': "", '"|x|"': "|x|"}, ["{}", '["a"]']),
@@ -92,7 +114,10 @@ def test_nested_types_have_no_strict_conversion(spark):
 
 
 @few
-@given(st.lists(st.lists(st.text('",\t a\\ж', max_size=4), min_size=2, max_size=4), min_size=20, max_size=30), st.sampled_from(",\t|^"))
+@given(
+    st.lists(st.lists(st.text('",\t a\\ж', max_size=4), min_size=2, max_size=4), min_size=20, max_size=30),
+    st.sampled_from(",\t|^"),
+)
 def test_fields_split_as_the_csv_module_wrote_them(spark, rows, separator):
     out = io.StringIO()
     csv.writer(out, delimiter=separator, lineterminator="\n").writerows(rows)
@@ -101,7 +126,16 @@ def test_fields_split_as_the_csv_module_wrote_them(spark, rows, separator):
 
 
 def test_numerals_have_one_spelling(spark):
-    spellings = {"012.50": "12.5", "-0.00": "0", "100": "100", "100.0": "100", "-00.10": "-0.1", "1e1": "1e1", "-": "-", "1.": "1."}
+    spellings = {
+        "012.50": "12.5",
+        "-0.00": "0",
+        "100": "100",
+        "100.0": "100",
+        "-00.10": "-0.1",
+        "1e1": "1e1",
+        "-": "-",
+        "1.": "1.",
+    }
     assert evaluate(spark, canonical_numeral(F.col("text")), spellings) == list(spellings.values())
 
 
@@ -111,14 +145,25 @@ def test_stripping_removes_exactly_unicode_white_space(spark):
 
 
 def test_only_a_valid_leading_date_counts(spark):
-    texts = ["2025-03-01T00:00:00.000Z", "2025-03-01x", "2025-02-30", "2025-3-01 ", " 2025-03-01", "0000-01-01", "", None]
+    texts = [
+        "2025-03-01T00:00:00.000Z",
+        "2025-03-01x",
+        "2025-02-30",
+        "2025-3-01 ",
+        " 2025-03-01",
+        "0000-01-01",
+        "",
+        None,
+    ]
     assert evaluate(spark, day_date("text"), texts) == list(map(plain.date_of, texts))
 
 
 def test_times_are_printed_in_utc_in_any_session(spark):
     other = spark.newSession()
     other.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
-    assert evaluate(other, utc_text(F.col("text").cast("timestamp")), ["2025-04-05T13:30:00.9Z"]) == ["2025-04-05 13:30:00"]
+    assert evaluate(
+        other, utc_text(F.col("text").cast("timestamp")), ["2025-04-05T13:30:00.9Z"]
+    ) == ["2025-04-05 13:30:00"]
 
 
 def test_the_key_hash_sees_where_a_null_is(spark):

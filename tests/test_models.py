@@ -51,9 +51,14 @@ def test_near_duplicates_are_true_pairs_and_nearly_all(spark, tables):
 
 def test_many_copies_of_a_listing_are_paired_across_tiles(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_TILE", 3)
-    names = ["Corner Shop 𝒳𝒴"] * 9 + ['CORNER "shop" 𝒳𝒴'] * 4 + [f"Corner Shop 𝒳𝒴{tail}" for tail in "abcdefg"] + ["", None]
+    names = ["Corner Shop 𝒳𝒴"] * 9 + ['CORNER "shop" 𝒳𝒴'] * 4 + [
+        f"Corner Shop 𝒳𝒴{tail}" for tail in "abcdefg"
+    ] + ["", None]
     columns = ["outletref", "outletname", "outletaddress", "city"]
-    rows = [(f"{number}", name, "Long Lane 12" if name else "x", "-" if number == 3 else "Town") for number, name in enumerate(names)]
+    rows = [
+        (f"{number}", name, "Long Lane 12" if name else "x", "-" if number == 3 else "Town")
+        for number, name in enumerate(names)
+    ]
     outlets = frame(spark, rows, ", ".join(f"{name} string" for name in columns))
     assert_finds(near_duplicates(outlets), true_pairs([dict(zip(columns, row)) for row in rows]))
 
@@ -87,9 +92,14 @@ def test_categories_beat_the_most_frequent_label(spark, tables):
 
 
 def test_a_row_without_words_gets_the_most_frequent_label(spark):
-    labelled = frame(spark, [("kiosk one", "small"), ("depot two", "large"), ("depot six", "large")], "name string, kind string")
+    labelled = frame(
+        spark, [("kiosk one", "small"), ("depot two", "large"), ("depot six", "large")], "name string, kind string"
+    )
     asked = frame(spark, [(None,), ("Kiosk ten",)], "name string")
-    assert bag(predict_category(labelled, asked, "kind", ["name"]), "name", "predicted") == {(None, "large"): 1, ("Kiosk ten", "small"): 1}
+    assert bag(predict_category(labelled, asked, "kind", ["name"]), "name", "predicted") == {
+        (None, "large"): 1,
+        ("Kiosk ten", "small"): 1,
+    }
     assert bag(predict_category(labelled.limit(0), asked, "kind", ["name"]), "predicted") == {(None,): 2}
 
 
@@ -132,7 +142,9 @@ def test_planted_errors_are_flagged_and_ordinary_lines_are_not(spark):
         ("decimal_shift", 2, 1, Decimal(10_000)),
     ]
     unknowable = [("", 1, 0, Decimal(5)), ("", 1, None, None), ("", None, 1, Decimal(10)), ("", 1, 1, Decimal(0))]
-    sales = frame(spark, ordinary + planted + unknowable, "planted string, productid bigint, qty int, sum decimal(38,3)")
+    sales = frame(
+        spark, ordinary + planted + unknowable, "planted string, productid bigint, qty int, sum decimal(38,3)"
+    )
     products = frame(spark, [(1, "drinks"), (2, "drinks"), (2, None)], "productid bigint, category string")
     assert bag(unusual_lines(sales, products), "planted", "reason") == Counter((row[0], row[0]) for row in planted)
 

@@ -63,7 +63,10 @@ def test_the_window_is_sent_only_with_both_bounds():
     service = Service(200, 200)
     for end in (None, date(2025, 4, 5)):
         list(service.client.exchanges(WANTED | {"dt_start": date(2025, 4, 1), "dt_end": end}))
-    assert [request.parameters for request in service.requests] == [{"page": 4}, {"page": 4, "dtStart": "2025-04-01", "dtEnd": "2025-04-05"}]
+    assert [request.parameters for request in service.requests] == [
+        {"page": 4},
+        {"page": 4, "dtStart": "2025-04-01", "dtEnd": "2025-04-05"},
+    ]
 
 
 def test_fetches_are_read_to_their_ends_in_parallel_waves(spark, monkeypatch):
@@ -75,12 +78,22 @@ def test_fetches_are_read_to_their_ends_in_parallel_waves(spark, monkeypatch):
         if account == "open":
             return 200, json.dumps([{"id": page}] if page <= 5 else [])
         total = {"long": 40, "growing": min(page + 2, 6), "absurd": 10**12}[account]
-        return (500, "") if account == "absurd" and page > 2 else (200, json.dumps({"data": [{"id": page}], "currentPage": page, "totalPages": total}))
+        return (
+            (500, "")
+            if account == "absurd" and page > 2
+            else (200, json.dumps({"data": [{"id": page}], "currentPage": page, "totalPages": total}))
+        )
 
     accounts = [(1, "counted", "long"), (2, "counted", "growing"), (3, "counted", "absurd"), (4, "open", "open")]
-    fetches = frame(spark, [(1, "sales", *row) for row in accounts], "run_id bigint, route string, fetch_id bigint, paging string, account string")
+    fetches = frame(
+        spark,
+        [(1, "sales", *row) for row in accounts],
+        "run_id bigint, route string, fetch_id bigint, paging string, account string",
+    )
     client = PageClient(request, lambda: "", waits=(0, 0))
     log = fetch_all(fetches, lambda wanted: request_pages(wanted, client))
-    assert bag(log.fetches(), "fetch_id", "outcome", "records") == Counter([(1, "complete", 40), (2, "complete", 6), (3, "waiting", 2), (4, "complete", 5)])
+    assert bag(log.fetches(), "fetch_id", "outcome", "records") == Counter(
+        [(1, "complete", 40), (2, "complete", 6), (3, "waiting", 2), (4, "complete", 5)]
+    )
     assert log.responses.where(F.col("fetch_id") == 1).count() == 40
     assert log.responses.where(F.col("fetch_id") == 3).agg(F.max("page")).first()[0] <= 16

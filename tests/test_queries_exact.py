@@ -8,7 +8,12 @@ from tests.plain import crm, exports, reports, snapshots
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
-PLAIN = {name: getattr(module, name) for module in (reports, crm, snapshots, exports) for name in QUERIES if hasattr(module, name)}
+PLAIN = {
+    name: getattr(module, name)
+    for module in (reports, crm, snapshots, exports)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

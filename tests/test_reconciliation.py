@@ -27,7 +27,9 @@ def test_mixed_types_compare_by_value_and_lone_columns_fail_the_verdict(spark):
     target = frame(spark, [("1", Decimal("27415.50"), 7, None)], "id string, amount decimal(9,2), code int, extra int")
     comparison = Reconciliation(source, target, ["id"])
     assert comparison.cells().isEmpty() and comparison.orphan_keys().isEmpty()
-    assert bag(comparison.column_differences(), "column_name", "side") == Counter([("only.here", "source_only"), ("extra", "target_only")])
+    assert bag(comparison.column_differences(), "column_name", "side") == Counter(
+        [("only.here", "source_only"), ("extra", "target_only")]
+    )
     assert not records(comparison.verdict())[0]["matches"]
     with pytest.raises(SchemaMismatch):
         comparison.require_same_columns()
@@ -45,13 +47,19 @@ def test_validating_files_writes_every_kind_of_finding(spark, lake, tmp_path):
     # The fourth source line is broken on purpose.
     (tmp_path / "source.csv").write_text('﻿id,price,note\r\n1,12.50,a\r\n2,3,b\r\n"3,4,c\r\n4,5,d\r\n', "utf-8")
     (tmp_path / "target.csv").write_text("TechExecutorRunID\tprice\tid\n9\t12.5\t1\n9\t30\t2\n", "utf-8")
-    lines = [read_export_lines(spark, str(tmp_path / f"{side}.csv"), "prices", side, ",") for side in ("source", "target")]
-    (verdict,) = records(validate_exports(lake, lines[0].unionByName(lines[1]), Export("prices", ["id"], separator="\t")))
+    lines = [
+        read_export_lines(spark, str(tmp_path / f"{side}.csv"), "prices", side, ",") for side in ("source", "target")
+    ]
+    (verdict,) = records(
+        validate_exports(lake, lines[0].unionByName(lines[1]), Export("prices", ["id"], separator="\t"))
+    )
     assert not verdict["matches"] and (verdict["source_rows"], verdict["target_rows"]) == (3, 2)
     assert bag(lake.table("validation_columns").read(), "column_name", "presence") == {("note", "source_only"): 1}
     assert bag(lake.table("validation_broken_lines").read(), "line_no", "line") == {(4, '"3,4,c'): 1}
     assert bag(lake.table("validation_orphan_rows").read(), "side", "line") == {("source", "4,5,d"): 1}
-    assert bag(lake.table("validation_cells").read(), "key_text", "source_value", "target_value") == {("2", "3", "30"): 1}
+    assert bag(
+        lake.table("validation_cells").read(), "key_text", "source_value", "target_value"
+    ) == {("2", "3", "30"): 1}
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

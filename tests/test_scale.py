@@ -57,10 +57,14 @@ def test_a_hot_partition_is_written_by_several_tasks(strained, lake):
 def test_a_hot_group_is_numbered_in_several_ranges(strained):
     rows = skewed(strained).withColumns({"hot": F.isnull("key"), "order": -F.col("id")})
     numbered = number_rows(rows, ["hot"], ["order"]).where("hot")
-    assert bag(numbered, "id", "position", "group_size") == {(number, 20_000 - number // 3, 20_000): 1 for number in range(0, 60_000, 3)}
+    assert bag(numbered, "id", "position", "group_size") == {
+        (number, 20_000 - number // 3, 20_000): 1 for number in range(0, 60_000, 3)
+    }
 
 
-@pytest.mark.parametrize("name", ["recon_verdict", "recon_orphan_keys", "recon_cells", "recon_row_multiset", "diff_outlet_snapshots"])
+@pytest.mark.parametrize(
+    "name", ["recon_verdict", "recon_orphan_keys", "recon_cells", "recon_row_multiset", "diff_outlet_snapshots"]
+)
 def test_comparisons_shuffle_their_rows_once_and_stay_in_the_jvm(spark, odd, capsys, name):
     plan = plan_of(all_queries()[name](spark, odd.folder), capsys)
     assert plan.count("Exchange hashpartitioning") == 1
@@ -73,7 +77,11 @@ def test_key_comparisons_read_only_the_key(spark, odd, capsys):
 
 def test_windows_and_partition_filters_open_no_other_files(spark, lake):
     table = lake.table("facts")
-    table.append(widened_to(table, spark.range(9).withColumn("date", F.make_date(F.lit(2025), F.lit(4), F.col("id") + 1)), ["date"]))
+    table.append(
+        widened_to(
+            table, spark.range(9).withColumn("date", F.make_date(F.lit(2025), F.lit(4), F.col("id") + 1)), ["date"]
+        )
+    )
     for path in table.read().inputFiles():
         if "2025-04-09" in path:
             # Corrupted on purpose: reading this file would fail.
@@ -97,4 +105,6 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(1).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *[(999, leaf) for leaf in range(100, 140)], (500, 500)]
     roots = bag(graphs.connected_components(frame(spark, edges, "left int, right int")), "node", "root")
-    assert roots == dict.fromkeys([*[(node, 0) for node in range(1, 60)], *[(node, 100) for node in (*range(101, 140), 999)]], 1)
+    assert roots == dict.fromkeys(
+        [*[(node, 0) for node in range(1, 60)], *[(node, 100) for node in (*range(101, 140), 999)]], 1
+    )

@@ -29,12 +29,16 @@ def test_each_kind_of_key_ends_where_it_should(spark, lake):
     assert not sync.history.exists() and not history_of(sync)
 
     second = shops(spark, (1, "same"), (1, "same"), (2, ""), (4, "x"), (4, "y"), (5, "new"), (None, "keyless"))
-    assert sync.run(night(2), second.select("name", "id")) == SyncCounts(7, 1, 1, inserted=1, updated=1, unchanged=1, deleted=1)
+    assert sync.run(night(2), second.select("name", "id")) == SyncCounts(
+        7, 1, 1, inserted=1, updated=1, unchanged=1, deleted=1
+    )
     assert bag(sync.current.read(), "techexecutorrunid", "id", "name") == Counter(
         [("exec-1", 1, "same"), ("exec-2", 2, ""), ("exec-1", 4, "disputed"), ("exec-2", 5, "new")]
     )
     assert history_of(sync) == Counter([(2, "Update", "exec-1", 2, None), (2, "Delete", "exec-1", 3, "gone")])
-    assert bag(sync.quarantine.read(), "reason", "name") == Counter([("Conflict", "x"), ("Conflict", "y"), ("NullKey", "keyless")])
+    assert bag(sync.quarantine.read(), "reason", "name") == Counter(
+        [("Conflict", "x"), ("Conflict", "y"), ("NullKey", "keyless")]
+    )
 
     written = files_of(sync.current), files_of(sync.history)
     sync.run(night(3), shops(spark, (1, "same"), (2, ""), (4, "disputed"), (5, "new")))
@@ -70,7 +74,11 @@ def test_doubtful_snapshots_are_refused_before_anything_is_merged(spark, lake):
     sync = SnapshotSync(lake, "shops", ["id"], guard=DeleteGuard())
     rows = [(number, "a") for number in range(10)]
     sync.run(night(1), shops(spark, *rows))
-    for snapshot, scope, reason in [(rows[:8], None, "lacks 2 of 10"), ([], None, "empty"), (rows, F.col("id") > 0, "outside")]:
+    for snapshot, scope, reason in [
+        (rows[:8], None, "lacks 2 of 10"),
+        ([], None, "empty"),
+        (rows, F.col("id") > 0, "outside"),
+    ]:
         with pytest.raises(SnapshotRefused, match=reason):
             sync.run(night(2), shops(spark, *snapshot), scope)
     assert sync.current.read().count() == 10 and not history_of(sync)
@@ -79,10 +87,16 @@ def test_doubtful_snapshots_are_refused_before_anything_is_merged(spark, lake):
 
 
 def test_a_scoped_merge_rewrites_only_changed_partitions_inside_the_scope(spark, lake):
-    stored = stamp_lineage(shops(spark, (1, "closed"), (2, None), (1, "open 1"), (3, "open 2"), (3, "open 2"), (4, "open 3")), night(1))
+    stored = stamp_lineage(
+        shops(spark, (1, "closed"), (2, None), (1, "open 1"), (3, "open 2"), (3, "open 2"), (4, "open 3")), night(1)
+    )
     table = lake.table("shops").declare(stored.schema, ["name"])
     table.append(stored)
-    untouched = {path for path in files_of(table) if not path.split("name=")[1].startswith(("open%202", "open 2", "open%203", "open 3"))}
+    untouched = {
+        path
+        for path in files_of(table)
+        if not path.split("name=")[1].startswith(("open%202", "open 2", "open%203", "open 3"))
+    }
     sync = SnapshotSync(lake, "shops", ["id"])
     sync.run(night(2), shops(spark, (1, "open 1"), (3, "open 2")), scope=F.col("name").startswith("open"))
     assert bag(table.read(), "techexecutorrunid", "id", "name") == Counter(
@@ -98,7 +112,9 @@ snapshots = st.dictionaries(st.integers(0, 9), st.none() | st.sampled_from(["",
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
 @given(snapshots, snapshots)
 def test_after_a_merge_the_table_is_the_snapshot_and_nothing_is_lost(spark, old, new):
-    current, snapshot = (stamp_lineage(shops(spark, *rows.items()), night(number)) for number, rows in ((1, old), (2, new)))
+    current, snapshot = (
+        stamp_lineage(shops(spark, *rows.items()), night(number)) for number, rows in ((1, old), (2, new))
+    )
     changes = ChangeSet(compare_snapshot(current, snapshot, ["id"]), ["id"])
     assert bag(changes.merged(), "id", "name") == Counter(new.items())
     assert bag(changes.replaced(), "id", "name") == Counter(old.items() - new.items())
