@@ -74,6 +74,7 @@ class Entity:
     """A list that the CRM returns whole: where its records lie in a response, and what they hold.
 
     ``fields``, ``key`` and ``tracking`` use the CRM's spelling; tables store the names in lower case.
+    ``route`` is what the client asks for, if that isn't the name.
     """
 
     name: str
@@ -81,6 +82,7 @@ class Entity:
     fields: tuple[T.StructField, ...]
     key: tuple[str, ...]
     tracking: str | None = None
+    route: str | None = None
     load_type: str = "full"
 
     def __post_init__(self) -> None:
@@ -113,5 +115,6 @@ class Entity:
             fields=tuple(fields),
             key=tuple(config["primary_key"]),
             tracking=config.get("change_tracking_attribute"),
+            route=config.get("api_endpoint_route"),
             load_type=config["load_type"],
         )

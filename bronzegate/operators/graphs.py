@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzegate.operators.joins import attach
 from bronzegate.storage.scratch import materialize_counting
 
 
@@ -22,7 +23,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     while True:
         onward = reach.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("onward"))
         at_end = F.col("onward").isNull()
-        advanced = reach.where(~F.col("ended")).join(onward, "target", "left").select(
+        advanced = attach(reach.where(~F.col("ended")), onward, ["target"]).select(
             "node",
             F.coalesce("onward.target", "target").alias("target"),
             (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),

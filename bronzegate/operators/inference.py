@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.functions.fitting import is_bigint, is_numeral
-from bronzegate.functions.raw_json import bare_text
+from bronzegate.functions.raw_json import bare_text, raw_text
+from bronzegate.storage.scratch import collect_small
+
+# Field names are collected to become columns, so their number is checked.
+MAX_FIELDS = 10_000
 
 # Each value sets one bit, so a group's mix of types is a plain integer aggregate.
 _BIGINT, _DOUBLE, _BOOLEAN, _STRING = 1, 2, 4, 8
@@ -59,3 +64,22 @@ def infer_text_types(cells: DataFrame, group: Sequence[str]) -> DataFrame:
         F.count(value).alias("filled"),
         F.count_if(F.col("is_value") & value.isNull()).alias("nulls"),
     )
+
+
+def read_inferred(records: DataFrame, *columns: str) -> DataFrame:
+    """Tagged ``record`` maps as a table: the given columns, then every field by name, in its inferred type.
+
+    The records are read twice, and must have at least one field. A field whose name is taken, even
+    in another case, gets a numbered suffix.
+    """
+    found = sorted(collect_small(infer_json_types(records, []), MAX_FIELDS, "fields"), key=lambda row: row.field)
+    if not found:
+        raise ValueError("there is no record to infer a schema from")
+    taken, values = {name.lower() for name in columns}, []
+    for row in found:
+        names = chain([row.field], (f"{row.field}_{number}" for number in count(2)))
+        name = next(name for name in names if name.lower() not in taken)
+        taken.add(name.lower())
+        text = raw_text(F.col("record")[row.field])
+        values.append(text.cast("string" if row.inferred_type == "void" else row.inferred_type).alias(name))
+    return records.select(*columns, *values)

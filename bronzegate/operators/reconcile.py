@@ -229,6 +229,34 @@ class Reconciliation:
         status = F.coalesce(lone_side(), F.when(F.col("same"), "match").otherwise("differs"))
         return per_partition.select(partition, status.alias("status"), *per_partition.columns[2:])
 
+    def partition_diagnoses(self, partition: str) -> DataFrame:
+        """Per partition value: what kind of load would explain the difference between its two bags of rows.
+
+        ``missing`` and ``withdrawn`` are one-sided. In a ``doubled`` partition every row is stored at
+        least twice as often as it was sent, a ``partial`` one only lacks rows, a ``surplus`` one only
+        has too many, and a ``restated`` one has both.
+        """
+        source, target = F.col("source_rows"), F.col("target_rows")
+        per_partition = self.row_copies().groupBy(partition).agg(
+            F.sum(source).alias("source_rows"),
+            F.sum(target).alias("target_rows"),
+            F.sum(F.greatest(source - target, F.lit(0))).alias("lacking_rows"),
+            F.sum(F.greatest(target - source, F.lit(0))).alias("surplus_rows"),
+            F.bool_and(target >= 2 * source).alias("doubled"),
+        )
+        lacks, has_surplus = F.col("lacking_rows") > 0, F.col("surplus_rows") > 0
+        diagnosis = (
+            F.when(target == 0, "missing")
+            .when(source == 0, "withdrawn")
+            .when(F.col("doubled"), "doubled")
+            .when(lacks & has_surplus, "restated")
+            .when(lacks, "partial")
+            .when(has_surplus, "surplus")
+            .otherwise("intact")
+        )
+        counts = ["source_rows", "target_rows", "lacking_rows", "surplus_rows"]
+        return per_partition.select(partition, diagnosis.alias("diagnosis"), *counts)
+
     def orphan_causes(self, wholes: dict[str, str], other_cause: str) -> DataFrame:
         """``orphan_rows`` with a likely ``cause`` each.
 

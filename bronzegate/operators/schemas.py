@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import Literal
 
@@ -16,6 +16,9 @@ from bronzegate.functions.fitting import fit_json
 from bronzegate.functions.raw_json import raw_text
 from bronzegate.functions.text import quoted
 
+# Why a record can be kept out of its table.
+REASONS = ("misfit", "required_null", "outside_window")
+
 
 def check_columns(subject: str, source: Iterable[str], target: Iterable[str]) -> None:
     """Raise ``SchemaMismatch`` unless both have exactly the same names, in any order."""
@@ -108,3 +111,14 @@ def each_problem(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def is_loadable() -> Column:
     """Whether a typed record has no problem."""
     return F.size("problems") == 0
+
+
+def problem_rates(typed: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group of typed records: how many have each kind of problem, and the share that have any."""
+    reasons = typed.select(*group, F.col("problems.reason").alias("reasons"))
+    counts = reasons.groupBy(*group).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.size("reasons") > 0).alias("quarantined"),
+        *[F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in REASONS],
+    )
+    return counts.withColumn("quarantined_share", F.col("quarantined") / F.col("records"))

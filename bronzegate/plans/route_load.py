@@ -29,7 +29,7 @@ from bronzegate.runs import MAX_RUNS, DateWindow, Run
 from bronzegate.session import concurrently
 from bronzegate.sources.pages import PageLog
 from bronzegate.storage.scratch import collect_small, materialize, observed, small_frame
-from bronzegate.storage.tables import Lakehouse, Volume
+from bronzegate.storage.tables import Lakehouse, Table, Volume
 
 # How far back the first load of an empty fact table reaches.
 BACKFILL_FROM = date(2020, 1, 1)
@@ -77,6 +77,17 @@ class Staged:
     loadable: int
 
 
+def choose_window(target: Table, run: Run) -> DateWindow:
+    """The dates to fetch and accept for a fact table: the run's own, or all history if it is empty.
+
+    The choice is noted on the table, so a backfill that stopped halfway is still one on retry.
+    """
+    if not target.partitions():
+        target.set_property(_BACKFILL_RUN, str(run.run_id))
+    is_backfill = target.get_property(_BACKFILL_RUN) == str(run.run_id)
+    return DateWindow(BACKFILL_FROM, run.started_at.date()) if is_backfill else run.window
+
+
 class RouteLoader:
     """Loads the counted deliveries in ``responses``, which may cover one run or a backlog of many.
 
@@ -149,24 +160,14 @@ class RouteLoader:
         delivery = self.deliveries.get((run.run_id, route))
         return delivery is not None and delivery.status == "sound"
 
-    def window(self, run: Run, route: str) -> DateWindow:
-        """The dates to fetch and accept for a fact table: the run's own, or all history if it is empty.
-
-        The choice is noted on the table, so a backfill that stopped halfway is still one on retry.
-        """
-        target = self.lake.table(route)
-        if not target.partitions():
-            target.set_property(_BACKFILL_RUN, str(run.run_id))
-        is_backfill = target.get_property(_BACKFILL_RUN) == str(run.run_id)
-        return DateWindow(BACKFILL_FROM, run.started_at.date()) if is_backfill else run.window
-
     def stage(self, run: Run, route: str) -> Staged:
         """Replace the route's stage table, rows and schema, by the run's typed and checked records."""
         declaration = self.declarations[route]
         pages = self.log.complete_pages().where((F.col("run_id") == run.run_id) & (F.col("paging") == "counted"))
         typed = self.log.typed_records(pages, declaration)
         if day := declaration.day_column:
-            typed = flag_outside_window(typed, day, self.window(run, route).contains(day_date(day)))
+            window = choose_window(self.lake.table(route), run)
+            typed = flag_outside_window(typed, day, window.contains(day_date(day)))
         stage = self.lake.table(f"{route}_stage")
         rows = stamp_lineage(typed.select(*declaration.columns, *_PLACE, "problems"), run)
         _, seen = observed(rows, stage.recreate, records=F.count("*"), loadable=F.count_if(is_loadable()))

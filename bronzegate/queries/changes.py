@@ -57,7 +57,9 @@ def guard_mass_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every run, whether its outlet snapshot is whole enough to be merged."""
     inputs = Inputs(spark, data_dir)
     assessments = DeleteGuard().assess(inputs.outlet_snapshots(), [run.run_id for run in inputs.runs()])
-    schema = "run_id bigint, baseline_run_id bigint, key_count bigint, absent_keys bigint, new_keys bigint, accepted boolean"
+    schema = (
+        "run_id bigint, baseline_run_id bigint, key_count bigint, absent_keys bigint, new_keys bigint, accepted boolean"
+    )
     return small_frame(spark, list(assessments), schema)
 
 

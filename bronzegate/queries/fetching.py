@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.text import day_date
 from bronzegate.operators.fetch_audit import account_requests, audit_pages, find_overlaps
-from bronzegate.operators.inference import infer_json_types
+from bronzegate.operators.inference import infer_json_types, read_inferred
 from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.plans.check_extract import archive_answers, export_route, extract_routes
 from bronzegate.queries.inputs import Inputs
 from bronzegate.runs import DateWindow
 from bronzegate.sources.pages import DELIVERY, PAGE
 from bronzegate.sources.recorded_service import replay_fetches
+from bronzegate.storage.scratch import materialize
 from bronzegate.storage.tables import Lakehouse
-from bronzegate.trade import DOCS, ROUTES, SALES
+from bronzegate.trade import DOCS, ROUTES, SALES, STOCKS
 
 # The month that the check extract of documents covers.
 CHECKED_MONTH = DateWindow(date(2025, 3, 1), date(2025, 3, 31))
@@ -56,6 +57,13 @@ def infer_route_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_json_types(pages.records(pages.complete_pages()), DELIVERY)
 
 
+def read_inferred_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stock records as the service sent them, with inferred types, to inspect a drifted delivery."""
+    pages = Inputs(spark, data_dir).page_log("counted", STOCKS.name)
+    records = materialize(pages.records(pages.complete_pages()), "stock-records")
+    return read_inferred(records, "run_id", "fetch_id", "page", "position")
+
+
 def audit_fetch_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every promised page of each counted fetch arrived, and whether its total moved meanwhile."""
     return audit_pages(Inputs(spark, data_dir).page_log("counted")).drop("paging")

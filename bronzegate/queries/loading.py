@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
-from bronzegate.operators.joins import union_all
+from bronzegate.operators.joins import attach, union_all
+from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.operators.reloads import arrival_lags, restatements, stale_days
-from bronzegate.operators.schemas import each_problem, is_loadable
+from bronzegate.operators.schemas import each_problem, is_loadable, problem_rates
 from bronzegate.operators.statistics import stats_documents
 from bronzegate.plans.entity_sync import entity_loads
 from bronzegate.plans.provisioning import import_rows
@@ -21,6 +22,7 @@ from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.inputs import Inputs
 from bronzegate.runs import MAX_RUNS
 from bronzegate.sources.entity_responses import judge_snapshots, read_elements
+from bronzegate.sources.pages import DELIVERY
 from bronzegate.storage.scratch import collect_small, materialize, small_frame
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import DOCS, EMP, ENTITIES, PRODUCTS, ROUTES, SALES, STOCKS
@@ -134,6 +136,26 @@ def report_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def rate_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each sound delivery that is kept out of its table, by reason, to alert on a source that decays."""
+    inputs = Inputs(spark, data_dir)
+    pages, runs = inputs.page_log("counted"), inputs.runs()
+    sound = materialize(pages.sound_pages(ROUTES), "sound-pages")
+    checked = [pages.checked_records(sound, table, runs).select(*DELIVERY, "problems") for table in ROUTES]
+    return problem_rates(union_all(checked), DELIVERY)
+
+
+def recon_loaded_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all runs, then prove the result: each sales day against the source, before and after the loads."""
+    inputs = Inputs(spark, data_dir)
+    loaded = _load_every_run(inputs, _lakehouse_with(inputs, SALES), SALES)
+    before = inputs.sales_sides().partition_diagnoses("day").select("day", F.col("diagnosis").alias("before_loads"))
+    after = Reconciliation(inputs.source_sales(), loaded, SALES.key).partition_diagnoses("day")
+    return attach(after.withColumnRenamed("diagnosis", "after_loads"), before, ["day"]).select(
+        "day", "before_loads", "after_loads", "source_rows", "target_rows", "lacking_rows", "surplus_rows"
+    )
+
+
 def publish_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics table, with a nested document for each run whose deliveries were all sound."""
     inputs = Inputs(spark, data_dir)

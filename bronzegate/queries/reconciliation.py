@@ -52,6 +52,11 @@ def recon_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).sales_sides().partition_totals("day", SALES_TOTALS)
 
 
+def diagnose_day_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What went wrong with each stored sales day: never loaded, half loaded, loaded twice, or restated since."""
+    return Inputs(spark, data_dir).sales_sides().partition_diagnoses("day")
+
+
 def classify_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why sales are one-sided, per buyer: a padded key, or a missing day, document or single line."""
     wholes = {"day_missing": "day", "document_missing": "docref"}

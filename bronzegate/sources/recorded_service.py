@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.operators.joins import attach
-from bronzegate.sources.page_client import PageClient, PageRequest
-from bronzegate.sources.paged_service import fetch_all, request_pages
+from bronzegate.sources.clients import PageClient, Request
+from bronzegate.sources.services import fetch_all, request_pages
 from bronzegate.sources.pages import FETCH, PAGE, PageLog
 from bronzegate.storage.scratch import materialize
 
@@ -28,7 +28,7 @@ def _recordings(responses: DataFrame, most_tries: int) -> DataFrame:
 def replay_fetches(responses: DataFrame, retry_waits: Sequence[float]) -> PageLog:
     """Fetch again, with the n-th request for a page answered by its n-th recorded response."""
 
-    def play(request: PageRequest) -> tuple[int, str]:
+    def play(request: Request) -> tuple[int, str]:
         recorded = request.context["recorded"] or []
         if request.attempt > len(recorded):
             raise TimeoutError("no further response was recorded")

@@ -1,14 +1,15 @@
-"""Fetching a paged service from the executors.
+"""Calling the two services from the executors, and landing every response.
 
-Only page 1 tells how many pages there are, so fetches advance in waves: each wave requests its
-pages in parallel and lands every response, and the answers decide the next wave. What is landed
-has the shape that ``sources.pages`` reads, so the service is asked once and all later work can be
-repeated from storage.
+What is landed has the shape that ``sources.pages`` and ``sources.entity_responses`` read, so a
+service is asked once and all later work can be repeated from storage.
+
+Only page 1 tells how many pages there are, so paged fetches advance in waves: each wave requests
+its pages in parallel, and the answers decide the next wave.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,47 +18,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bronzegate.declarations import Entity
 from bronzegate.operators.joins import attach, union_all
-from bronzegate.sources import page_client
-from bronzegate.sources.page_client import PageClient
+from bronzegate.runs import Run
+from bronzegate.sources import clients
+from bronzegate.sources.clients import EntityClient, PageClient
 from bronzegate.sources.pages import FETCH, PAGE, PageLog, describe_responses, find_fetch_ends, index_pages
 from bronzegate.storage.scratch import materialize, materialize_counting
 
-# The client travels with the task, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(page_client)
+# A client travels with its task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(clients)
 
 # A wave goes at most this far beyond the pages already read, so that an absurd total costs a bounded
 # number of wasted requests. Open fetches have no total, and double their reach instead.
 COUNTED_FIRST_REACH = 256
 COUNTED_GROWTH = 8
 
-_PAGES_PER_BATCH = 64
+# A task hands on its responses once their bodies reach this many characters.
+_BATCH_CHARACTERS = 2**24
 
 _EXCHANGE_SCHEMA = (
-    "run_id bigint, route string, paging string, fetch_id bigint, page int, attempt int, status int, "
-    "requested_at timestamp, received_at timestamp, body string, after_renewal boolean"
+    "attempt int, status int, requested_at timestamp, received_at timestamp, body string, after_renewal boolean"
 )
 
 
-def request_pages(wanted: DataFrame, client: PageClient, connections: int | None = None) -> DataFrame:
-    """Request the wanted pages, at most ``connections`` at a time; one row per request made."""
-    schema = StructType.fromDDL(_EXCHANGE_SCHEMA)
-    arrow_schema, page_columns, pages_per_batch = to_arrow_schema(schema), list(PAGE), _PAGES_PER_BATCH
+def _exchange(
+    wanted: DataFrame, identity: Sequence[str], client: PageClient | EntityClient, connections: int | None
+) -> DataFrame:
+    """Let the client ask for each wanted row, at most ``connections`` at a time; one row per request made."""
+    schema = StructType([*wanted.select(*identity).schema, *StructType.fromDDL(_EXCHANGE_SCHEMA)])
+    arrow_schema, batch_characters = to_arrow_schema(schema), _BATCH_CHARACTERS
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, pages_per_batch):
-                rows = [
-                    {name: page[name] for name in page_columns} | exchange._asdict()
-                    for page in batch.slice(start, pages_per_batch).to_pylist()
-                    for exchange in client.exchanges(page)
-                ]
+        rows, characters = [], 0
+        for asked in (row for batch in batches for row in batch.to_pylist()):
+            for exchange in client.exchanges(asked):
+                rows.append({name: asked[name] for name in identity} | exchange._asdict())
+                characters += len(exchange.body)
+            if characters >= batch_characters:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, characters = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     tasks = connections or wanted.sparkSession.sparkContext.defaultParallelism
-    exchanges = wanted.repartition(tasks, *PAGE).mapInArrow(fetch, schema)
-    # A page has at most one good answer here, so ids need only be distinct, not ordered.
-    return exchanges.select(F.xxhash64(*PAGE, "attempt").alias("response_id"), "*")
+    exchanges = wanted.repartition(tasks, *identity).mapInArrow(fetch, schema)
+    # A client stops at its first good answer, so ids need only be distinct, not ordered.
+    return exchanges.select(F.xxhash64(*identity, "attempt").alias("response_id"), "*")
+
+
+def fetch_entities(
+    tenants: DataFrame, run: Run, entities: Sequence[Entity], client: EntityClient, connections: int | None = None
+) -> DataFrame:
+    """Ask for each entity of each ``tenant_id``, and return the landed responses."""
+    lists = [
+        F.struct(
+            F.lit(entity.name).alias("entity"),
+            F.lit(entity.route or entity.name).alias("route"),
+            F.lit(list(entity.path)).alias("path"),
+        )
+        for entity in entities
+    ]
+    wanted = tenants.select("*", F.lit(run.run_id).cast("bigint").alias("run_id"), F.inline(F.array(*lists)))
+    responses = _exchange(wanted, ["run_id", "tenant_id", "entity"], client, connections)
+    return materialize(responses.drop("after_renewal"), "responses")
+
+
+def request_pages(wanted: DataFrame, client: PageClient, connections: int | None = None) -> DataFrame:
+    """The responses to the wanted pages. Computing them asks the service, so do that once."""
+    return _exchange(wanted, PAGE, client, connections)
 
 
 def _pages_between(spans: DataFrame) -> DataFrame:

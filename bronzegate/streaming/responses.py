@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bronzegate.functions.text import in_utc
 from bronzegate.plans.table_writes import partitions_of, upsert_into, widened_to
-from bronzegate.sources.page_client import REFUSED_STATUSES, TIMEOUT_STATUS
+from bronzegate.sources.clients import REFUSED_STATUSES, TIMEOUT_STATUS
 from bronzegate.sources.pages import (
     DELIVERY,
     RESPONSE_SCHEMA,

@@ -373,7 +373,8 @@ def write_odd_tables(folder, seed):
     write(
         "report_pages",
         make.report_pages(),
-        "response_id bigint, run_id bigint, route string, paging string, fetch_id bigint, page int, " + EXCHANGE_COLUMNS,
+        "response_id bigint, run_id bigint, route string, paging string, fetch_id bigint, page int, "
+        + EXCHANGE_COLUMNS,
     )
     write(
         "crm_responses",

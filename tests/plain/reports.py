@@ -392,26 +392,23 @@ def land_raw_responses(tables):
             yield response | dict(body_bytes=len(body), body_sha256=hashlib.sha256(body).hexdigest())
 
 
+def _inferred_type(values):
+    values = [value for value in values if value is not None]
+    fitting = {
+        "void": not values,
+        "bigint": all(_integer(value) is not None and -(2**63) <= _integer(value) < 2**63 for value in values),
+        "double": all(isinstance(value, Number) for value in values),
+        "boolean": all(isinstance(value, bool) for value in values),
+    }
+    return next((kind for kind, fits in fitting.items() if fits), "string")
+
+
 def infer_route_schemas(tables):
     records = records_of(fetches(tables, "complete", paging="counted"))
     cells = [item | dict(field=name, value=value) for item in records for name, value in item["record"].items()]
-    for (run_id, route, name), found in group(cells, "run_id", "route", "field").items():
-        values = [cell["value"] for cell in found if cell["value"] is not None]
-        fitting = {
-            "void": not values,
-            "bigint": all(_integer(value) is not None and -(2**63) <= _integer(value) < 2**63 for value in values),
-            "double": all(isinstance(value, Number) for value in values),
-            "boolean": all(isinstance(value, bool) for value in values),
-        }
-        kind = next((kind for kind, fits in fitting.items() if fits), "string")
-        yield dict(
-            run_id=run_id,
-            route=route,
-            field=name,
-            inferred_type=kind,
-            records=len(found),
-            nulls=len(found) - len(values),
-        )
+    for found in group(cells, "run_id", "route", "field").values():
+        values = [cell["value"] for cell in found]
+        yield found[0] | dict(inferred_type=_inferred_type(values), records=len(values), nulls=values.count(None))
 
 
 def audit_fetch_pages(tables):
@@ -465,3 +462,58 @@ def recon_docs_extract(tables):
             yield finding | dict(finding="duplicate")
         elif differing := [name for name in DOCS.columns[1:] if cell(ours[0][name]) != cell(theirs[0][name])]:
             yield finding | dict(finding="differs", differing_columns=",".join(differing))
+
+
+def rate_quarantined_records(tables):
+    for table in ROUTES:
+        for run_id, delivery in sound(tables, table).items():
+            window = own_window(tables, run_id)
+            found = [{why for _, why in problems_of(item["record"], table, window)} for item in records_of(delivery)]
+            refused = sum(map(bool, found))
+            counts = {why: sum(why in each for each in found) for why in ("misfit", "required_null", "outside_window")}
+            totals = dict(records=len(found), quarantined=refused, quarantined_share=refused / len(found))
+            yield dict(run_id=run_id, route=table.name) | counts | totals
+
+
+def read_inferred_stocks(tables):
+    items = records_of(fetches(tables, "complete", route="stocks", paging="counted"))
+    rows, taken = [dict(item) for item in items], Counter()
+    for name in sorted({name for item in items for name in item["record"]}):
+        taken[name.lower()] += 1
+        column = name if taken[name.lower()] == 1 else f"{name}_{taken[name.lower()]}"
+        kind = _inferred_type([item["record"].get(name) for item in items])
+        convert = {"bigint": int, "double": float, "boolean": json.loads}.get(kind, str)
+        for row in rows:
+            text = as_written(row["record"].get(name))
+            row[column] = None if text is None else convert(text)
+    return rows
+
+
+def _diagnosed(source_rows, stored_rows):
+    source, target = group(source_rows, "day"), group(stored_rows, "day")
+    for day in source.keys() | target.keys():
+        sent, held = (
+            Counter(tuple(row[name] for name in SALES.columns) for row in side.get(day, []))
+            for side in (source, target)
+        )
+        lacking, surplus = (sent - held).total(), (held - sent).total()
+        fitting = {
+            "missing": not held,
+            "withdrawn": not sent,
+            "doubled": sent + sent <= held,
+            "restated": lacking and surplus,
+            "partial": lacking,
+            "surplus": surplus,
+        }
+        counts = dict(source_rows=sent.total(), target_rows=held.total(), lacking_rows=lacking, surplus_rows=surplus)
+        yield dict(day=day, diagnosis=next((kind for kind, fits in fitting.items() if fits), "intact")) | counts
+
+
+def diagnose_day_loads(tables):
+    return _diagnosed(tables["source_sales"], tables["stored_sales"])
+
+
+def recon_loaded_sales(tables):
+    before = {row["day"]: row["diagnosis"] for row in diagnose_day_loads(tables)}
+    for row in _diagnosed(tables["source_sales"], load_sales_window(tables)):
+        yield row | dict(before_loads=before.get(row["day"]), after_loads=row["diagnosis"])

@@ -1,4 +1,4 @@
-"""The page client and the wave-by-wave fetch, against services that are plain functions."""
+"""The clients and the fetches from executors, against services that are plain functions."""
 
 import json
 from collections import Counter
@@ -8,10 +8,14 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from bronzegate.sources import page_client, paged_service
-from bronzegate.sources.page_client import PageClient
-from bronzegate.sources.paged_service import fetch_all, request_pages
-from tests.helpers import bag, frame
+from bronzegate.plans.entity_sync import EntitySync
+from bronzegate.plans.route_fetch import fetch_and_load
+from bronzegate.sources import clients, services
+from bronzegate.sources.clients import EntityClient, PageClient
+from bronzegate.sources.services import fetch_all, fetch_entities, request_pages
+from bronzegate.trade import TERRITORY
+from tests.helpers import bag, frame, night
+from tests.landed import STAFF, VISITS
 
 WANTED = {"route": "sales", "page": 4}
 
@@ -19,9 +23,9 @@ WANTED = {"route": "sales", "page": 4}
 class Service:
     """Answers with the given statuses in turn. The tokens are made up for the test."""
 
-    def __init__(self, *answers):
+    def __init__(self, *answers, client=PageClient):
         self.answers, self.requests, self.tokens = list(answers), [], count(1)
-        self.client = PageClient(self.request, lambda: f"token-{next(self.tokens)}")
+        self.client = client(self.request, lambda: f"token-{next(self.tokens)}")
 
     def request(self, request):
         self.requests.append(request)
@@ -31,10 +35,10 @@ class Service:
         return answer if isinstance(answer, tuple) else (answer, "{}")
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture
 def waits(monkeypatch):
     slept = []
-    monkeypatch.setattr(page_client, "sleep", slept.append)
+    monkeypatch.setattr(clients, "sleep", slept.append)
     return slept
 
 
@@ -44,7 +48,7 @@ def test_a_page_gets_three_tries_two_and_four_seconds_apart(waits):
     assert waits == [2, 4]
 
 
-def test_a_refused_third_try_renews_the_token_once():
+def test_a_refused_third_try_renews_the_token_once(waits):
     service = Service(401, 500, 403, 401, 401, 401, 200)
     assert [exchange.after_renewal for exchange in service.client.exchanges(WANTED)] == [False] * 3 + [True] * 3
     list(service.client.exchanges(WANTED))
@@ -70,8 +74,7 @@ def test_the_window_is_sent_only_with_both_bounds():
 
 
 def test_fetches_are_read_to_their_ends_in_parallel_waves(spark, monkeypatch):
-    monkeypatch.undo()
-    monkeypatch.setattr(paged_service, "COUNTED_FIRST_REACH", 4)
+    monkeypatch.setattr(services, "COUNTED_FIRST_REACH", 4)
 
     def request(asked):
         page, account = asked.parameters["page"], asked.context["account"]
@@ -97,3 +100,35 @@ def test_fetches_are_read_to_their_ends_in_parallel_waves(spark, monkeypatch):
     )
     assert log.responses.where(F.col("fetch_id") == 1).count() == 40
     assert log.responses.where(F.col("fetch_id") == 3).agg(F.max("page")).first()[0] <= 16
+
+
+def test_a_list_gets_three_tries_ten_seconds_apart_whatever_the_status(waits):
+    service = Service((200, "<html>"), (200, '{"d":{"rows":{}}}'), (500, '{"d":{"rows":[]}}'), client=EntityClient)
+    assert len(list(service.client.exchanges({"route": "prices", "path": ["d", "rows"]}))) == 3
+    assert waits == [10, 10]
+
+
+def test_a_live_run_backfills_an_empty_table_and_then_asks_for_its_own_window(spark, lake):
+    def request(asked):
+        sent = {"day": asked.parameters.get("dtStart"), "id": asked.parameters["page"]}
+        record = sent if asked.route == "visits" else {"id": len(asked.parameters)}
+        return 200, json.dumps({"data": [record], "currentPage": asked.parameters["page"], "totalPages": 2})
+
+    for run in (night(1, 1, 1), night(2, 2, 2)):
+        fetch_and_load(lake, run, [VISITS, STAFF], PageClient(request, lambda: "")).raise_for_failures()
+    assert bag(lake.table("visits").read(), "day") == {("2020-01-01",): 2, ("2025-04-02",): 2}
+    assert bag(lake.table("staff").read(), "id") == {(1,): 2}
+    assert bag(lake.table("report_responses").read(), "run_id") == {(1,): 4, (2,): 4}
+
+
+def test_fetched_entities_can_be_synced(spark, lake):
+    def request(asked):
+        if asked.attempt < asked.context["tenant_id"]:
+            raise TimeoutError
+        return 200, json.dumps({"value": [{"Id": asked.route, "Name": None, "ParentId": None, "IsActive": True}]})
+
+    tenants = frame(spark, [(1,), (3,), (4,)], "tenant_id bigint")
+    responses = fetch_entities(tenants, night(1), [TERRITORY], EntityClient(request, lambda: "", waits=(0, 0)))
+    assert bag(responses, "tenant_id") == {(1,): 1, (3,): 3, (4,): 3}
+    report = EntitySync(lake, responses, [TERRITORY]).run(night(1))
+    assert report.tenants == {"Territory": {"valid": 2, "fetch_failed": 1}}
