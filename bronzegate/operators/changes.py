@@ -44,10 +44,10 @@ def compare_snapshot(
     others = [quoted(name) for name in current.columns if name not in key]
     compared = [quoted(tracking)] if tracking else [name for name in others if name not in map(quoted, LINEAGE)]
     keys = [quoted(name) for name in key]
+    row = F.expr(f"struct({', '.join(others)})")
     forced = F.lit(False) if rewrite is None else rewrite
-    sides = current.select(*keys, F.struct(*others).alias("old"), forced.alias("forced")).unionByName(
-        snapshot.select(*keys, F.struct(*others).alias("new")), allowMissingColumns=True
-    )
+    stored = current.select(*keys, row.alias("old"), forced.alias("forced"))
+    sides = stored.unionByName(snapshot.select(*keys, row.alias("new")), allowMissingColumns=True)
     per_key = sides.groupBy(*keys).agg(
         F.count("old").alias("stored_rows"),
         F.count("new").alias("snapshot_rows"),
@@ -88,7 +88,7 @@ class ChangeSet:
     repeats_in: DataFrame | None = None
 
     def _unpacked(self, keys: DataFrame, image: str) -> DataFrame:
-        return keys.select("change", *map(quoted, self.key), f"{image}.*")
+        return keys.selectExpr("change", *map(quoted, self.key), f"{image}.*")
 
     def _stored(self, *changes: str) -> DataFrame:
         keys = self.keys.where(F.col("change").isin(*changes))

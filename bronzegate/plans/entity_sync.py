@@ -64,6 +64,10 @@ class EntityFeed:
     def _tenants_by_status(self) -> list[Row]:
         return collect_small(self.verdicts.groupBy("run_id", "status").count(), MAX_RUNS * len(STATUSES), "verdicts")
 
+    @cached_property
+    def loads(self) -> DataFrame:
+        return materialize(entity_loads(self.responses, self.verdicts, self.entity), "entity-loads")
+
     def tenants_by_status(self, run: Run) -> dict[str, int]:
         return {row.status: row["count"] for row in self._tenants_by_status if row.run_id == run.run_id}
 
@@ -147,10 +151,7 @@ class EntitySync:
 
     def _statistics_row(self, run: Run, volumes: dict[EntityFeed, Decimal]) -> DataFrame:
         loads = [
-            entity_loads(feed.responses, feed.verdicts, feed.entity).withColumn(
-                "volume_mb", F.lit(volume).cast("decimal(18,6)")
-            )
-            for feed, volume in volumes.items()
+            feed.loads.withColumn("volume_mb", F.lit(volume).cast("decimal(18,6)")) for feed, volume in volumes.items()
         ]
         named = union_all(loads).withColumns({"step": F.lit("bronzeStg"), "schema_name": F.lit(self.schema_name)})
         return stats_documents(named.where(F.col("run_id") == run.run_id).drop("duration_seconds"), [run])

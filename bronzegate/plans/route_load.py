@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cached_property, partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -111,6 +112,7 @@ class RouteLoader:
         self.statistics = lake.table("load_statistics")
         wanted = (F.col("paging") == "counted") & F.col("route").isin(*self.declarations)
         self.log = responses if isinstance(responses, PageLog) else PageLog(responses.where(wanted))
+        self._volumes: dict[str, Volume] = {}
         provision(lake, declarations)
 
     @cached_property
@@ -132,29 +134,22 @@ class RouteLoader:
         """
         if routes is None:
             routes = [route for route in self.declarations if (run.run_id, route) in self.deliveries]
-        outcomes: list[RouteOutcome] = []
-        for route in [routes] if isinstance(routes, str) else routes:
-            stopped = outcomes and outcomes[-1].status != LOADED
-            outcomes.append(RouteOutcome(route, SKIPPED) if stopped else self.load_route(run, route))
-        volumes = concurrently(self.lake.spark, [self.lake.table(outcome.route).volume for outcome in outcomes])
+        routes = [routes] if isinstance(routes, str) else list(routes)
+        accepted = list(takewhile(partial(self.is_sound, run), routes))
+        # Stages are private to their route and can be filled side by side; targets are written in order.
+        stages = concurrently(self.lake.spark, [partial(self.stage, run, route) for route in accepted])
+        outcomes = [self.publish(staged) for staged in stages]
+        if stopped := routes[len(accepted) :]:
+            outcomes += [self._refusal(run, stopped[0]), *(RouteOutcome(route, SKIPPED) for route in stopped[1:])]
+        volumes = concurrently(self.lake.spark, [partial(self._volume, route) for route in routes])
         report = LoadReport(run, [replace(outcome, volume=volume) for outcome, volume in zip(outcomes, volumes)])
-        if outcomes and not report.failures:
+        if accepted and not stopped:
             publish_or_warn(self.statistics, self._statistics_row(report))
         return report
 
     def load_route(self, run: Run, route: str) -> RouteOutcome:
         """Stage and publish one delivery if it is sound, and otherwise leave every table as it is."""
-        delivery = self.deliveries.get((run.run_id, route))
-        if delivery is None:
-            return RouteOutcome(route, "fetch_failed", "(no response)")
-        if delivery.status == "schema_mismatch":
-            mismatch = SchemaMismatch("delivery", delivery.extra_columns, delivery.missing_columns)
-            return RouteOutcome(route, delivery.status, f"({mismatch})")
-        if delivery.status != "sound":
-            return RouteOutcome(route, delivery.status)
-        staged = self.stage(run, route)
-        self.publish(staged)
-        return RouteOutcome(route, LOADED, records=staged.records, written=staged.loadable)
+        return self.publish(self.stage(run, route)) if self.is_sound(run, route) else self._refusal(run, route)
 
     def is_sound(self, run: Run, route: str) -> bool:
         delivery = self.deliveries.get((run.run_id, route))
@@ -173,7 +168,7 @@ class RouteLoader:
         _, seen = observed(rows, stage.recreate, records=F.count("*"), loadable=F.count_if(is_loadable()))
         return Staged(run, declaration, stage.read(), seen["records"], seen["loadable"])
 
-    def publish(self, staged: Staged) -> None:
+    def publish(self, staged: Staged) -> RouteOutcome:
         """Write the loadable records to the target and the others to the quarantine."""
         declaration = staged.declaration
         target = self.lake.table(declaration.name)
@@ -191,7 +186,24 @@ class RouteLoader:
             staged.run,
             known_empty=staged.loadable == staged.records,
         )
+        self._volumes.pop(declaration.name, None)
         concurrently(self.lake.spark, [quarantine, partial(write, aligned)])
+        return RouteOutcome(declaration.name, LOADED, records=staged.records, written=staged.loadable)
+
+    def _refusal(self, run: Run, route: str) -> RouteOutcome:
+        delivery = self.deliveries.get((run.run_id, route))
+        if delivery is None:
+            return RouteOutcome(route, "fetch_failed", "(no response)")
+        if delivery.status == "schema_mismatch":
+            mismatch = SchemaMismatch("delivery", delivery.extra_columns, delivery.missing_columns)
+            return RouteOutcome(route, delivery.status, f"({mismatch})")
+        return RouteOutcome(route, delivery.status)
+
+    def _volume(self, route: str) -> Volume:
+        """The target's size, measured again only after this loader has written to it."""
+        if route not in self._volumes:
+            self._volumes[route] = self.lake.table(route).volume()
+        return self._volumes[route]
 
     def _statistics_row(self, report: LoadReport) -> DataFrame:
         sizes = [(outcome.route, outcome.volume.megabytes()) for outcome in report.routes]

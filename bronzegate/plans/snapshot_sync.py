@@ -22,7 +22,7 @@ from bronzegate.operators.guards import DeleteGuard
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage, strip_lineage, written_by
 from bronzegate.operators.reconcile import total
-from bronzegate.operators.schemas import pad_columns
+from bronzegate.operators.schemas import nullable, pad_columns
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.operators.versions import split_spans
 from bronzegate.plans.table_writes import partitions_of, replace_run_rows, replace_stage, widened_to
@@ -166,10 +166,10 @@ class SnapshotSync:
         if pending.widens:
             self.current.set_property(_WIDENING_RUN, str(pending.run.run_id))
         changes, counts = pending.changes, pending.counts
-        merged = changes.merged().unionByName(pending.out_of_scope).select(*pending.snapshot.columns)
-        merged = widened_to(self.current, merged)
+        self.current.declare(nullable(pending.snapshot.schema))
         if not counts.inserted + counts.updated + counts.deleted:
             return
+        merged = changes.merged().unionByName(pending.out_of_scope)
         if self.current.layout.partition_by:
             touched = partitions_of(self.current, changes.written().unionByName(changes.replaced().drop("change")))
             self.current.replace_partitions(merged.where(self.current.within(touched)), vacate=touched)

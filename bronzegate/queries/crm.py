@@ -49,8 +49,7 @@ def sync_crm_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_crm_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts that brought no record array, and whether a retry recovered."""
-    responses = Inputs(spark, data_dir).crm_responses()
-    return union_all([failed_attempts(responses, entity) for entity in ENTITIES])
+    return failed_attempts(Inputs(spark, data_dir).crm_responses(), ENTITIES)
 
 
 def check_record_contract(spark: SparkSession, data_dir: str) -> DataFrame:

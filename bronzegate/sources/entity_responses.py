@@ -8,6 +8,8 @@ status says nothing: the CRM answers a lost session with a sign-in page and stat
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,7 @@ from bronzegate.functions.fitting import fit_json
 from bronzegate.functions.raw_json import STRICT, is_json, tag_scalars
 from bronzegate.functions.text import quoted
 from bronzegate.operators.joins import attach
+from bronzegate.storage.scratch import materialize
 
 MAX_ATTEMPTS = 3
 
@@ -42,17 +45,21 @@ def _attempt_counts() -> Column:
     return F.col("attempt").between(1, MAX_ATTEMPTS)
 
 
-def failed_attempts(responses: DataFrame, entity: Entity) -> DataFrame:
+def failed_attempts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The attempts before the first good one, with their ``error`` and whether a retry ``recovered``."""
-    error = F.when(~is_json("body"), "not_json").when(_array_at_path(F.col("body"), entity).isNull(), "no_array")
-    attempts = responses.where((F.col("entity") == entity.name) & _attempt_counts()).select(
-        "response_id", *SNAPSHOT, "entity", "attempt", "status", error.alias("error")
-    )
+    error = F.when(~is_json("body"), "not_json")
+    for entity in entities:
+        error = error.when(
+            (F.col("entity") == entity.name) & _array_at_path(F.col("body"), entity).isNull(), "no_array"
+        )
+    counted = responses.where(F.col("entity").isin(*[entity.name for entity in entities]) & _attempt_counts())
+    lists = [*SNAPSHOT, "entity"]
+    attempts = materialize(counted.select("response_id", *lists, "attempt", "status", error.alias("error")), "attempts")
     turn = F.struct("attempt", "response_id")
-    successes = attempts.where(F.col("error").isNull()).groupBy(*SNAPSHOT).agg(F.min(turn).alias("success"))
+    successes = attempts.where(F.col("error").isNull()).groupBy(*lists).agg(F.min(turn).alias("success"))
     recovered = F.col("success").isNotNull()
     return (
-        attach(attempts, successes, SNAPSHOT)
+        attach(attempts, successes, lists)
         .where(~recovered | (turn < F.col("success")))
         .withColumn("recovered", recovered)
         .drop("success")
