@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from bronzegate import trade
-from bronzegate.declarations import Entity
+from bronzegate.declarations import Declaration, Entity
 from bronzegate.errors import RunFailed
 from bronzegate.plans.entity_sync import EntitySync
 from bronzegate.plans.export_validation import Export, validate_exports
@@ -45,8 +45,15 @@ def _run(options: argparse.Namespace) -> Run:
     )
 
 
+def _declarations(options: argparse.Namespace, built_in: Sequence[Declaration]) -> Sequence[Declaration]:
+    if not options.config:
+        return built_in
+    return [Declaration.from_config(table) for table in json.loads(options.config.read_text("utf-8"))["tables"]]
+
+
 def _provision(options: argparse.Namespace) -> int:
-    for table in provision(_lakehouse(options), trade.TABLES):
+    lake = _lakehouse(options)
+    for table in provision(lake, _declarations(options, trade.TABLES)):
         print(f"{table.name}: {len(table.layout.schema)} columns")
     return 0
 
@@ -54,7 +61,7 @@ def _provision(options: argparse.Namespace) -> int:
 def _load_routes(options: argparse.Namespace) -> int:
     lake, run = _lakehouse(options), _run(options)
     responses = lake.spark.read.parquet(options.responses).where(f"run_id = {run.run_id}")
-    report = RouteLoader(lake, responses, trade.ROUTES).load(run, options.routes)
+    report = RouteLoader(lake, responses, _declarations(options, trade.ROUTES)).load(run, options.routes)
     for step in report.routes:
         print(f"{step.route}: {step.status}, {step.written or 0} rows written, {step.volume.rows} in the table")
     report.raise_for_failures()
@@ -118,10 +125,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("provision", parents=[lakehouse], help="create or widen the declared tables")
+    command.add_argument("--config", type=Path, help="a JSON file of tables, in place of the built-in ones")
     command.set_defaults(action=_provision)
 
     command = commands.add_parser("load-routes", parents=[run], help="load one run's report pages")
-    command.add_argument("--routes", nargs="+", choices=[table.name for table in trade.ROUTES])
+    command.add_argument("--config", type=Path, help="a JSON file of tables, in place of the built-in ones")
+    command.add_argument("--routes", nargs="+", help="by default, all that the run fetched")
     command.add_argument("--first-day", type=date.fromisoformat)
     command.add_argument("--last-day", type=date.fromisoformat)
     command.set_defaults(action=_load_routes)

@@ -68,6 +68,23 @@ class Declaration:
     def partition_by(self) -> tuple[str, ...]:
         return (self.day_column,) if self.day_column else ()
 
+    @classmethod
+    def from_config(cls, config: Mapping[str, Any]) -> Declaration:
+        """Build a declaration from its JSON configuration; the README shows the format.
+
+        Types are written as in SQL, so this needs an active session. Lineage columns may be listed.
+        """
+        lineage = {field.name for field in LINEAGE_FIELDS}
+        fields = tuple(
+            T.StructField(column["name"], T.DataType.fromDDL(column["type"]), column.get("nullable", True))
+            for column in config["columns"]
+            if column["name"].lower() not in lineage
+        )
+        partition_by = config.get("partition_by") or [None]
+        if len(partition_by) > 1:
+            raise ValueError(f"{config['name']}: a table is split by one day column at most")
+        return cls(config["name"], fields, tuple(config.get("key", ())), partition_by[0])
+
 
 @dataclass(frozen=True)
 class Entity:

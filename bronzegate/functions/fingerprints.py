@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from bronzegate.functions.text import quoted
-
-
-def _texts(columns: Sequence[str]) -> list[Column]:
-    return [F.col(quoted(name)).cast("string") for name in columns]
+from bronzegate.functions.columns import quoted
 
 
 def joined_text(values: Sequence[Column]) -> Column:
@@ -25,16 +22,21 @@ def concat_hash(columns: Sequence[str]) -> Column:
     This is the fingerprint that downstream tables already hold. It can't tell ``('ab', 'c')`` from
     ``('a', 'bc')``, or null from empty text, so nothing here decides a change by it.
     """
-    return F.sha2(joined_text(_texts(columns)), 256)
+    return F.sha2(joined_text([F.col(quoted(name)) for name in columns]), 256)
 
 
-def safe_hash(columns: Sequence[str]) -> Column:
+def safe_hash(fields: Iterable[T.StructField]) -> Column:
     """SHA-256 of an unambiguous encoding: ``length:text`` per column in name order, ``N`` for null."""
-    encoded = [
-        F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))
-        for text in _texts(sorted(columns))
-    ]
-    return F.sha2(F.concat(*encoded), 256)
+
+    def encoded(field: T.StructField) -> Column:
+        if not isinstance(field.dataType, T.AtomicType):
+            raise TypeError(f"{field.name} is nested, and has no unambiguous text")
+        value = F.col(quoted(field.name))
+        # As text, a timestamp would depend on the session's time zone.
+        text = (F.unix_micros(value) if field.dataType == T.TimestampType() else value).cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))
+
+    return F.sha2(F.concat(*map(encoded, sorted(fields, key=lambda field: field.name))), 256)
 
 
 def key_hash(columns: Sequence[str]) -> Column:

@@ -17,11 +17,6 @@ PLACEHOLDER = "-"
 ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
-def quoted(name: str) -> str:
-    """A column or table name as a SQL identifier, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
     text, spaces, one = F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE), F.lit(1)

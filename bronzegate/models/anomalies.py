@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.operators.joins import attach
 from bronzegate.operators.quality import look_up
+from bronzegate.storage.scratch import materialize
 
 # A product with fewer priced lines than this is judged by its category.
 MIN_LINES = 5
@@ -21,16 +22,27 @@ MIN_QUANTITY_FACTOR = 20.0
 SCALE_TOLERANCE = 1.3
 
 _ACCURACY = 1_000
+_MEASURES = ("log_price", "log_qty")
 
 
-def _norms(name: str) -> Column:
-    def centre_and_spread(column: str) -> Column:
-        quartiles = F.percentile_approx(column, [0.25, 0.5, 0.75], _ACCURACY)
-        return F.struct(quartiles[1].alias("centre"), (quartiles[2] - quartiles[0]).alias("spread")).alias(column)
+def _summary(column: str, inner_spread: Column | float = 0.0) -> Column:
+    quartiles = F.percentile_approx(column, [0.25, 0.5, 0.75], _ACCURACY)
+    return F.struct(quartiles[1].alias("centre"), (quartiles[2] - quartiles[0] + inner_spread).alias("spread"))
 
-    return F.struct(
-        F.count("log_price").alias("lines"), centre_and_spread("log_price"), centre_and_spread("log_qty")
-    ).alias(name)
+
+def _learn_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's ``norm``: its own, or that of its category's products if it has too few lines."""
+    own = lines.where(F.col("productid").isNotNull()).groupBy("productid").agg(
+        (F.count("log_price") >= MIN_LINES).alias("reliable"),
+        F.struct(*[_summary(name).alias(name) for name in _MEASURES]).alias("own"),
+    )
+    own = materialize(look_up(own, products, "productid", "category"), "product-norms")
+    among_products = [
+        _summary(f"own.{name}.centre", F.percentile_approx(f"own.{name}.spread", 0.5)).alias(name) for name in _MEASURES
+    ]
+    shared = own.where("reliable").groupBy("category").agg(F.struct(*among_products).alias("shared"))
+    norm = F.when(F.col("reliable"), F.col("own")).otherwise(F.col("shared"))
+    return attach(own, shared, ["category"]).select("productid", norm.alias("norm"))
 
 
 def _excess(column: str, min_factor: float) -> tuple[Column, Column]:
@@ -48,14 +60,9 @@ def unusual_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
     """
     qty, amount = F.col("qty").cast("double"), F.col("sum").cast("double")
     unit_price = F.try_divide(amount, qty)
-    lines = look_up(sales, products, "productid", "category").withColumns(
+    lines = sales.withColumns(
         {"unit_price": unit_price, "log_price": F.log10(F.abs(unit_price)), "log_qty": F.log10(F.abs(qty))}
     )
-    by_product = lines.where(F.col("productid").isNotNull()).groupBy("productid", "category").agg(_norms("own"))
-    by_category = lines.groupBy("category").agg(_norms("shared"))
-    norms = attach(by_product, by_category, ["category"]).select(
-        "productid", F.when(F.col("own.lines") >= MIN_LINES, F.col("own")).otherwise(F.col("shared")).alias("norm")
-    )
     price_distance, price_unusual = _excess("log_price", MIN_PRICE_FACTOR)
     qty_distance, qty_unusual = _excess("log_qty", MIN_QUANTITY_FACTOR)
     near_power_of_ten = F.abs(price_distance - F.round(price_distance)) < F.log10(F.lit(SCALE_TOLERANCE))
@@ -65,7 +72,7 @@ def unusual_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
         .when(price_unusual, F.when(price_distance > 0, "price_high").otherwise("price_low"))
         .when(qty_unusual & (qty_distance > 0), "quantity_high")
     )
-    flagged = attach(lines, norms, ["productid"]).select(
+    flagged = attach(lines, _learn_norms(lines, products), ["productid"]).select(
         *sales.columns,
         F.round("unit_price", 3).alias("unit_price"),
         F.round(F.pow(10.0, "norm.log_price.centre"), 3).alias("usual_price"),

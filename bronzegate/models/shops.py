@@ -44,33 +44,29 @@ def _candidates(spelled: DataFrame) -> DataFrame:
         F.count("*").alias("listings"), F.min(F.struct("id", "shop", "traits")).alias("known")
     )
     known = shops.groupBy(F.col("spelling").alias("other")).agg(
-        F.max_by("known", F.struct("listings", "shop")).alias("known")
+        F.max_by("known", F.struct("listings", "shop")).alias("known"), (F.count("*") > 2).alias("crowded")
     )
-    similar = similar_spellings(spelled, CANDIDATE_SIMILARITY)
-    both_ways = F.array(
-        *[
-            F.struct(F.col(a).alias("spelling"), F.col(b).alias("other"))
-            for a, b in (("left", "right"), ("right", "left"))
-        ]
+    both_ways = F.expr(
+        "inline(array(struct(left AS spelling, right AS other), struct(right AS spelling, left AS other)))"
     )
-    neighbours = attach(similar.select(F.inline(both_ways), "similarity"), known, ["other"], "inner")
+    similar = similar_spellings(spelled, CANDIDATE_SIMILARITY).select(both_ways, "similarity")
     own = known.withColumns({"spelling": F.col("other"), "similarity": F.lit(1.0)})
-    pairs = attach(
-        spelled.select("id", "spelling", "shop", "traits"), neighbours.unionByName(own), ["spelling"], "inner"
-    )
+    neighbours = attach(similar, known, ["other"], "inner").unionByName(own)
+    pairs = attach(spelled.select("id", "spelling", "shop", "traits"), neighbours, ["spelling"], "inner")
     return pairs.where(F.col("id") != F.col("known.id"))
 
 
 def propose_shops(outlets: DataFrame) -> DataFrame:
     """For outlets with a null ``shop``, the shop that is ``proposed`` from the others, where one is likely.
 
-    Candidates are described by a pattern: their similarity in tenths, and which of name, address,
-    client and firm agree. Pairs in which both shops are known give each pattern its match rate.
+    Candidates are described by a pattern: their similarity in tenths, which of name, address, client
+    and firm agree, and whether many shops share the spelling. Pairs in which both shops are known
+    give each pattern its match rate.
     """
     traits = F.array(*[F.nullif(letters_and_digits(name), F.lit("")) for name in _COMPARED])
     spelled = group_spellings(_listings(outlets).select("id", "block", "tokens", "shop", traits.alias("traits")))
     agreement = F.zip_with("traits", "known.traits", lambda ours, theirs: ours == theirs)
-    pattern = F.struct(F.floor(F.col("similarity") * 10).alias("tenths"), agreement.alias("agreement"))
+    pattern = F.struct(F.floor(F.col("similarity") * 10).alias("tenths"), agreement.alias("agreement"), "crowded")
     described = _candidates(spelled).select(
         "id", "shop", F.col("known.shop").alias("proposed"), "similarity", pattern.alias("pattern")
     )
@@ -78,7 +74,7 @@ def propose_shops(outlets: DataFrame) -> DataFrame:
     rates = candidates.where(F.col("shop").isNotNull()).groupBy("pattern").agg(
         F.count("*").alias("pairs"), F.count_if(F.col("shop") == F.col("proposed")).alias("matches")
     )
-    # There are at most 11 * 3^4 patterns.
+    # There are at most 11 * 3^4 * 2 patterns.
     scored = (
         candidates.where(F.col("shop").isNull())
         .join(F.broadcast(rates), "pattern", "left")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.functions.text import quoted
+from bronzegate.functions.columns import has_null, quoted
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, lineage_values
 from bronzegate.runs import Run
@@ -23,10 +23,6 @@ INSERT, UPDATE, DELETE, UNCHANGED = "Insert", "Update", "Delete", "Unchanged"
 NULL_KEY, CONFLICT = "NullKey", "Conflict"
 
 
-def has_null(key: Sequence[str]) -> Column:
-    return F.array_contains(F.array(*[F.isnull(quoted(name)) for name in key]), True)
-
-
 def compare_snapshot(
     current: DataFrame,
     snapshot: DataFrame,

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import functions as F
 
-from bronzegate.operators.changes import has_null
+from bronzegate.functions.columns import has_null
 from bronzegate.operators.snapshots import SnapshotSeries
 
 

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.functions.text import quoted
+from bronzegate.functions.columns import quoted
 
 ROWS_PER_TILE = 1_000
 

@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bronzegate.functions.columns import has_null, total
 from bronzegate.functions.text import PLACEHOLDER, day_date, in_utc, strip
-from bronzegate.operators.changes import has_null
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import strip_lineage
-from bronzegate.operators.reconcile import side_counts, tag_sides, total
+from bronzegate.operators.reconcile import side_counts, tag_sides
 
 
 def key_health(table: DataFrame, key: Sequence[str]) -> DataFrame:

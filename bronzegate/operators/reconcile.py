@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bronzegate.functions.columns import quoted, total
 from bronzegate.functions.fingerprints import key_hash
-from bronzegate.functions.text import quoted, strip
+from bronzegate.functions.text import strip
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import strip_lineage
 from bronzegate.operators.ranking import number_rows
@@ -64,11 +65,6 @@ def is_duplicate() -> Column:
     return (F.col("source_rows") > 1) | (F.col("target_rows") > 1)
 
 
-def total(value: Column | str) -> Column:
-    """A sum that is 0 rather than null over no rows."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def _comparable_types(one: T.DataType, other: T.DataType) -> bool:
     return one == other or (isinstance(one, T.NumericType) and isinstance(other, T.NumericType))
 

@@ -10,9 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bronzegate.functions.columns import total
 from bronzegate.functions.text import day_date, in_utc
 from bronzegate.operators.joins import attach
-from bronzegate.operators.reconcile import total
 from bronzegate.runs import Run
 
 

@@ -1,23 +1,16 @@
-"""Bringing rows into a declared schema: column names, types and required values."""
+"""Bringing rows into a declared schema: column names, order and types."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import cache
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bronzegate.declarations import Declaration
 from bronzegate.errors import SchemaMismatch
-from bronzegate.functions.fitting import fit_json
-from bronzegate.functions.raw_json import raw_text
-from bronzegate.functions.text import quoted
-
-# Why a record can be kept out of its table.
-REASONS = ("misfit", "required_null", "outside_window")
+from bronzegate.functions.columns import quoted
 
 
 def check_columns(subject: str, source: Iterable[str], target: Iterable[str]) -> None:
@@ -56,69 +49,3 @@ def pad_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
 def nullable(schema: T.StructType) -> T.StructType:
     """The schema with no required column, for tables that take rows as they come."""
     return T.StructType([T.StructField(field.name, field.dataType) for field in schema])
-
-
-def _problem(column_name: Column, reason: Column, raw_value: Column) -> Column:
-    return F.struct(column_name.alias("column_name"), reason.alias("reason"), raw_value.alias("raw_value"))
-
-
-@cache
-def _typing(declaration: Declaration) -> tuple[dict[str, Column], Column]:
-    """The expressions behind ``type_records``. They are wide, so they are built once per table."""
-    values, faults, checks = {}, [], []
-    for field in declaration.fields:
-        raw = F.col(f"record.{quoted(field.name)}")
-        values[field.name] = fit_json(raw, field.dataType)
-        lost = F.col(quoted(field.name)).isNull()
-        faults.append(lost & raw.isNotNull() if field.nullable else lost)
-        checks.append(F.when(faults[-1], F.struct(F.lit(field.name).alias("name"), raw.alias("raw"))))
-
-    def described(fault: Column) -> Column:
-        reason = F.when(fault["raw"].isNull(), "required_null").otherwise("misfit")
-        return _problem(fault["name"], reason, raw_text(fault["raw"]))
-
-    problems = F.transform(F.array_compact(F.array(*checks)), described)
-    return values, F.when(F.array_contains(F.array(*faults), True), problems).otherwise(F.array())
-
-
-def type_records(records: DataFrame, declaration: Declaration) -> DataFrame:
-    """Replace the tagged JSON values in ``record`` by typed columns and a list of ``problems``.
-
-    A value that doesn't fit its type becomes null and is listed as ``misfit`` with its raw text; a
-    null in a required column is listed as ``required_null``.
-    """
-    values, problems = _typing(declaration)
-    return records.withColumns(values).withColumn("problems", problems).drop("record")
-
-
-def flag_outside_window(typed: DataFrame, day_column: str, in_window: Column) -> DataFrame:
-    """Add the problem ``outside_window`` to records that have a day text, but none in the window."""
-    day = F.col(day_column)
-    problem = _problem(F.lit(day_column), F.lit("outside_window"), day)
-    outside = day.isNotNull() & ~in_window
-    return typed.withColumn(
-        "problems", F.when(outside, F.array_append("problems", problem)).otherwise(F.col("problems"))
-    )
-
-
-def each_problem(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per entry of ``problems``, after the given columns."""
-    # Before a plain explode Spark adds a test for emptiness, which would work out every list twice.
-    listed = rows.select(*columns, F.explode_outer("problems").alias("_problem"))
-    return listed.where(F.col("_problem").isNotNull()).select("*", "_problem.*").drop("_problem")
-
-
-def is_loadable() -> Column:
-    """Whether a typed record has no problem."""
-    return F.size("problems") == 0
-
-
-def problem_rates(typed: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group of typed records: how many have each kind of problem, and the share that have any."""
-    reasons = typed.select(*group, F.col("problems.reason").alias("reasons"))
-    counts = reasons.groupBy(*group).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.size("reasons") > 0).alias("quarantined"),
-        *[F.count_if(F.array_contains("reasons", reason)).alias(reason) for reason in REASONS],
-    )
-    return counts.withColumn("quarantined_share", F.col("quarantined") / F.col("records"))

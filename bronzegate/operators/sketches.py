@@ -11,20 +11,27 @@ from bronzegate.functions.fingerprints import key_hash
 from bronzegate.operators.joins import attach
 from bronzegate.operators.reconcile import from_source, side_counts
 
-# 2^14 registers give a standard error of 0.8%, and 2^16 retained hashes one of 0.4%.
+# 2^14 registers give a standard error of 0.8%, and 2^15 retained hashes one of 0.6%.
 HLL_PRECISION = 14
-THETA_PRECISION = 16
+THETA_PRECISION = 15
 
 # A quantile is off by at most one place in this many.
 QUANTILE_ACCURACY = 1_000
 
 # A frequent value's count is off by at most 3.5 rows in this many.
-TRACKED_VALUES = 8_192
+TRACKED_VALUES = 4_096
+
+# Sketches are merged in two steps, so that no task receives one from each of a million others.
+MERGE_LANES = 1_024
 
 # A double holds any decimal of fifteen digits exactly.
 _DOUBLE_DIGITS = 15
 
 
+def _in_lanes(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % MERGE_LANES)
+
+
 def distinct_counts_by_period(rows: DataFrame, date: Column, counted: dict[str, Sequence[str]]) -> DataFrame:
     """Rows and estimated distinct values per ``day``, per ``month`` and for ``all``.
 
@@ -35,7 +42,7 @@ def distinct_counts_by_period(rows: DataFrame, date: Column, counted: dict[str,
     def hashed(columns: Sequence[str]) -> Column:
         return key_hash(columns) if len(columns) > 1 else F.when(F.col(columns[0]).isNotNull(), key_hash(columns))
 
-    days = rows.groupBy(date.cast("string").alias("day")).agg(
+    days = _in_lanes(rows).groupBy(date.cast("string").alias("day"), "lane").agg(
         F.count("*").alias("row_count"),
         *[F.hll_sketch_agg(hashed(columns), HLL_PRECISION).alias(name) for name, columns in counted.items()],
     )
@@ -78,12 +85,19 @@ def decimal_quantiles(rows: DataFrame, group: Sequence[str], column: str, quanti
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values, null included, that are estimated to fill at least ``min_share`` of a column."""
-    most = int(1 / min_share) + 1
-    tops = [
-        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(TRACKED_VALUES))
-        for name in columns
-    ]
-    sketches = rows.agg(F.count("*").alias("total_rows"), *[top.alias(name) for top, name in zip(tops, columns)])
+    most, tracked = F.lit(int(1 / min_share) + 1), F.lit(TRACKED_VALUES)
+    lanes = _in_lanes(rows).groupBy("lane").agg(
+        F.count("*").alias("total_rows"),
+        *[
+            F.call_function("approx_top_k_accumulate", F.col(name).cast("string"), tracked).alias(name)
+            for name in columns
+        ],
+    )
+    merged = {name: F.call_function("approx_top_k_combine", F.col(name), tracked) for name in columns}
+    sketches = lanes.agg(
+        F.sum("total_rows").alias("total_rows"),
+        *[F.call_function("approx_top_k_estimate", sketch, most).alias(name) for name, sketch in merged.items()],
+    )
     values = sketches.unpivot("total_rows", list(columns), "column_name", "top").select(
         "column_name", F.inline("top").alias("key_value", "estimated_rows"), "total_rows"
     )
@@ -92,12 +106,16 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
 
 def key_overlap(sides: DataFrame, group: Sequence[str], key: Sequence[str]) -> DataFrame:
     """Per group of ``tag_sides`` rows: estimated keys on both sides and on each alone."""
-    hashed = sides.select(*group, "is_source", key_hash(key).alias("hash"))
-    sketches = hashed.groupBy(*group).agg(
+    hashed = _in_lanes(sides.select(*group, "is_source", key_hash(key).alias("hash")))
+    lanes = hashed.groupBy(*group, "lane").agg(
         *side_counts(),
         F.theta_sketch_agg(F.when(from_source(), F.col("hash")), THETA_PRECISION).alias("source"),
         F.theta_sketch_agg(F.when(~from_source(), F.col("hash")), THETA_PRECISION).alias("target"),
     )
+    sketches = lanes.groupBy(*group).agg(
+        *[F.sum(name).alias(name) for name in ("source_rows", "target_rows")],
+        *[F.theta_union_agg(name, THETA_PRECISION).alias(name) for name in ("source", "target")],
+    )
     return sketches.select(
         *group,
         "source_rows",

@@ -1,8 +1,4 @@
-"""Questions about a series of full snapshots, answered for all runs in one pass.
-
-A series is a frame of business rows with a ``run_id``. A run without rows has no snapshot. Rows are
-always reduced to one per run and key first, so a window over a key sees one row per run at most.
-"""
+"""A series of full snapshots, and the comparison of each with the one before, for all runs in one pass."""
 
 from __future__ import annotations
 
@@ -11,19 +7,20 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.functions.fingerprints import joined_text, safe_hash
-from bronzegate.operators.changes import CONFLICT, DELETE, INSERT, NULL_KEY, UNCHANGED, UPDATE, has_null
-from bronzegate.operators.graphs import follow_chains
-from bronzegate.operators.joins import attach
-from bronzegate.runs import MAX_RUNS, Run
-from bronzegate.storage.scratch import collect_small, materialize, small_frame
+from bronzegate.functions.columns import has_null
+from bronzegate.functions.fingerprints import safe_hash
+from bronzegate.operators.changes import CONFLICT, DELETE, INSERT, UPDATE
+from bronzegate.runs import MAX_RUNS
+from bronzegate.storage.scratch import collect_small, small_frame
 
 
 @dataclass(frozen=True)
 class SnapshotSeries:
+    """Business rows with a ``run_id``. A snapshot is all rows of one run; a run without rows has none."""
+
     rows: DataFrame
     key: Sequence[str]
 
@@ -50,16 +47,17 @@ class SnapshotSeries:
 
     def fingerprint(self) -> Column:
         """32 bytes that stand for a whole row, so that comparisons shuffle only keys and these."""
-        return F.unhex(safe_hash(self.columns))
+        return F.unhex(safe_hash(self.rows.schema[name] for name in self.columns))
 
     def _broadcast(self, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
         return F.broadcast(small_frame(self.rows.sparkSession, rows, schema))
 
-    def _numbered(self) -> DataFrame:
+    def numbered(self) -> DataFrame:
         """The rows with ``turn``, their snapshot's place in the series from 0."""
         return self.rows.join(self._broadcast(list(enumerate(self.run_ids)), "turn int, run_id bigint"), "run_id")
 
-    def _run_at(self, turn: Column) -> Column:
+    def run_at(self, turn: Column) -> Column:
+        """The run id of the snapshot at a place in the series."""
         return F.get(F.lit(self.run_ids).cast("array<bigint>"), turn)
 
     def pairs(self, image: Column) -> DataFrame:
@@ -96,191 +94,3 @@ class SnapshotSeries:
             "run_id", "previous_run_id", *self.key, change.alias("change_type")
         )
         return changes.where(F.col("change_type").isNotNull())
-
-    def edits(self) -> DataFrame:
-        """The ``old`` and ``new`` row of each key that has one row in consecutive snapshots, and changed."""
-        pairs = self.pairs(F.struct(*self.columns))
-        edited = ~F.col("old_conflict") & ~F.col("new_conflict") & (F.col("old") != F.col("new"))
-        return pairs.where(edited).select("run_id", *self.key, "old", "new")
-
-    def _changed_cells(self) -> Column:
-        cells = [
-            F.when(
-                ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")),
-                F.struct(
-                    F.lit(name).alias("column_name"),
-                    F.col(f"old.{name}").cast("string").alias("old_value"),
-                    F.col(f"new.{name}").cast("string").alias("new_value"),
-                ),
-            )
-            for name in self.columns
-        ]
-        return F.array_compact(F.array(*cells))
-
-    def column_changes(self) -> DataFrame:
-        """One row per changed cell, with both values as text."""
-        return self.edits().select("run_id", *self.key, F.inline(self._changed_cells()))
-
-    def concat_hash_misses(self) -> DataFrame:
-        """Edits that leave the joined text of a row, and so its ``concat_hash``, as it was."""
-        old, new = (joined_text([F.col(f"{side}.{name}") for name in self.columns]) for side in ("old", "new"))
-        changed = F.array_join(self._changed_cells()["column_name"], ",")
-        return self.edits().where(old == new).select("run_id", *self.key, changed.alias("changed_columns"))
-
-    def tracking_findings(self, stamp: str) -> DataFrame:
-        """Edits in which a change-tracking column didn't move forward together with the content."""
-        old, new = F.col(f"old.{stamp}"), F.col(f"new.{stamp}")
-        finding = (
-            F.when(old.eqNullSafe(new), "missed")
-            .when(old.isNull() | new.isNull(), "null_stamp")
-            .when(new < old, "went_back")
-            .when(F.col("old").dropFields(stamp) == F.col("new").dropFields(stamp), "stamp_only")
-        )
-        findings = self.edits().select(
-            "run_id", *self.key, finding.alias("finding"), old.alias("old_stamp"), new.alias("new_stamp")
-        )
-        return findings.where(F.col("finding").isNotNull())
-
-    def returns(self) -> DataFrame:
-        """One row each time a key comes back after missing from snapshots, and whether it changed meanwhile."""
-        rows = self._numbered().where(~has_null(self.key))
-        seen_before = F.lag("turn").over(Window.partitionBy(*self.key).orderBy("turn"))
-        presence = rows.select(*self.key, "turn").distinct().withColumn("left_at", seen_before)
-        gaps = presence.where(F.col("turn") - F.col("left_at") > 1).withColumnRenamed("turn", "back_at")
-        ends = gaps.withColumn("turn", F.explode(F.array("left_at", "back_at")))
-        images = rows.select(*self.key, "turn", self.fingerprint().alias("image"))
-        gap = [*self.key, "left_at", "back_at"]
-        per_image = attach(images, ends, [*self.key, "turn"], "inner").groupBy(*gap, "image")
-        on_both_ends = per_image.agg((F.min("turn") != F.max("turn")).alias("on_both_ends"))
-        return on_both_ends.groupBy(*gap).agg(F.bool_and("on_both_ends").alias("unchanged")).select(
-            *self.key,
-            self._run_at(F.col("left_at")).alias("last_seen_run_id"),
-            self._run_at(F.col("back_at")).alias("back_run_id"),
-            (F.col("back_at") - F.col("left_at") - 1).alias("missed_snapshots"),
-            "unchanged",
-        )
-
-    def successions(self, identity: Column) -> DataFrame:
-        """Keys that vanished while exactly one other key with the same ``identity`` appeared.
-
-        Each succession is followed through later ones to ``final_ref``, over ``hops`` steps. This
-        needs a key of one column; a key with several identities takes no part.
-        """
-        (ref,) = self.key
-        single = ~F.col("old_conflict") & ~F.col("new_conflict")
-        moves = self.pairs(identity).where((F.col("in_old") != F.col("in_new")) & single)
-        moves = moves.withColumn("identity", F.coalesce("old", "new")).where(F.col("identity").isNotNull())
-        per_identity = moves.groupBy("run_id", "identity").agg(
-            F.count_if("in_old").alias("vanished"),
-            F.count_if("in_new").alias("appeared"),
-            F.max(F.when(F.col("in_old"), F.col(ref))).alias("old_ref"),
-            F.max(F.when(F.col("in_new"), F.col(ref))).alias("new_ref"),
-        )
-        one_to_one = per_identity.where((F.col("vanished") == 1) & (F.col("appeared") == 1))
-        steps = materialize(one_to_one.select("run_id", "old_ref", "new_ref"), "successions")
-        step = F.struct("run_id", "old_ref", "new_ref")
-        earlier = steps.select(step.alias("node"))
-        later = steps.select(step.alias("next"))
-        continues = (F.col("node.new_ref") == F.col("next.old_ref")) & (F.col("next.run_id") > F.col("node.run_id"))
-        links = earlier.join(later, continues).groupBy("node").agg(F.min("next").alias("next"))
-        return earlier.join(follow_chains(links), "node", "left").select(
-            "node.*",
-            F.coalesce("end.new_ref", "node.new_ref").alias("final_ref"),
-            (F.coalesce("hops", F.lit(0)) + 1).cast("int").alias("hops"),
-        )
-
-    def replay(self, image: Column) -> DataFrame:
-        """What syncing the snapshots one after another would do to each key, without any table.
-
-        One row per run and key with its ``change``, its number of snapshot ``rows`` and its
-        ``image``, which must differ whenever the rows do.
-        """
-        states = self._numbered().groupBy("turn", *self.key).agg(
-            F.count("*").alias("rows"), F.max(image).alias("image"), (F.min(image) != F.max(image)).alias("conflict")
-        )
-        by_turn = Window.partitionBy(*self.key).orderBy("turn")
-        # A stay is a stretch of consecutive snapshots that have the key; the table forgets it in between.
-        stays = states.withColumns(
-            {
-                "stay": F.col("turn") - F.row_number().over(by_turn),
-                "leaves": ~F.lead("turn").over(by_turn).eqNullSafe(F.col("turn") + 1),
-            }
-        )
-        so_far = Window.partitionBy(*self.key, "stay").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
-        stored = F.last(F.when(~F.col("conflict"), F.col("image")), ignorenulls=True).over(so_far)
-        change = (
-            F.when(has_null(self.key), NULL_KEY)
-            .when(F.col("conflict"), CONFLICT)
-            .when(F.col("stored").isNull(), INSERT)
-            .when(F.col("stored") != F.col("image"), UPDATE)
-            .otherwise(UNCHANGED)
-        )
-        in_table = ~has_null(self.key) & (F.col("stored").isNotNull() | ~F.col("conflict"))
-        is_deleted = in_table & F.col("leaves") & (F.col("turn") < len(self.run_ids) - 1)
-        steps = stays.withColumn("stored", stored).select(
-            *self.key,
-            "turn",
-            "rows",
-            "image",
-            change.alias("change"),
-            F.explode(F.when(is_deleted, F.lit([False, True])).otherwise(F.lit([False]))).alias("gone"),
-        )
-        gone = F.col("gone")
-        return steps.select(
-            self._run_at(F.col("turn") + gone.cast("int")).alias("run_id"),
-            *self.key,
-            F.when(gone, DELETE).otherwise(F.col("change")).alias("change"),
-            F.when(gone, 0).otherwise(F.col("rows")).alias("rows"),
-            F.when(~gone, F.col("image")).alias("image"),
-        )
-
-    def sync_counts(self) -> DataFrame:
-        """The counts that a sync of each snapshot reports, and the table's size afterwards."""
-        change = F.col("change")
-        counted = {
-            "conflict_keys": CONFLICT,
-            "inserted": INSERT,
-            "updated": UPDATE,
-            "unchanged": UNCHANGED,
-            "deleted": DELETE,
-        }
-        per_run = self.replay(self.fingerprint()).groupBy("run_id").agg(
-            F.sum("rows").alias("staged_rows"),
-            F.sum(F.when(change == NULL_KEY, F.col("rows")).otherwise(0)).alias("null_key_rows"),
-            *[F.count_if(change == kind).alias(name) for name, kind in counted.items()],
-        )
-        # The window holds one row per run.
-        size = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("run_id"))
-        return per_run.withColumn("current_rows", size)
-
-    def spans(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """Each version that a synced table would hold, with all columns or just the key and those given.
-
-        It is written in ``from_run_id`` and ends in ``to_run_id``, where ``ended_by`` tells how.
-        """
-        others = [name for name in self.columns if name not in self.key]
-        image = F.struct(*others) if columns is None else F.struct(self.fingerprint().alias("_row"), *columns)
-        writes = self.replay(image).where(F.col("change").isin(INSERT, UPDATE, DELETE))
-        by_run = Window.partitionBy(*self.key).orderBy("run_id")
-        ends = {"to_run_id": F.lead("run_id").over(by_run), "ended_by": F.lead("change").over(by_run)}
-        versions = writes.withColumns(ends).where(F.col("change") != DELETE)
-        values = [f"image.{name}" for name in (others if columns is None else columns)]
-        return versions.select(F.col("run_id").alias("from_run_id"), *ends, *self.key, *values)
-
-    def as_of(self, facts: DataFrame, date: Column, runs: Sequence[Run], columns: Sequence[str]) -> DataFrame:
-        """Add to each fact the columns that its key had on its date, and whether the key was ``matched``.
-
-        That is the table after the last snapshot whose business date isn't later, or after the first
-        snapshot for older facts. A key has one span per run at most, which bounds the join.
-        """
-        taken = [run for run in runs if run.run_id in self.run_ids]
-        in_force = F.greatest(
-            *[F.when(date >= run.business_time.date(), run.run_id) for run in taken], F.lit(self.run_ids[0])
-        )
-        spans = self.spans(columns).withColumnsRenamed({name: f"_span_{name}" for name in self.key})
-        covers = (F.col("_run") >= F.col("from_run_id")) & F.coalesce(F.col("_run") < F.col("to_run_id"), F.lit(True))
-        for name in self.key:
-            covers &= F.col(name).eqNullSafe(F.col(f"_span_{name}"))
-        return facts.withColumn("_run", in_force).join(spans, covers, "left").select(
-            *facts.columns, F.col("from_run_id").isNotNull().alias("matched"), *columns
-        )

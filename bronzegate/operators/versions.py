@@ -12,7 +12,7 @@ from bronzegate.runs import Run, runs_frame
 
 
 def split_spans(spans: DataFrame, columns: Sequence[str], runs: Sequence[Run]) -> tuple[DataFrame, DataFrame]:
-    """The current table and the history that hold the versions of ``SnapshotSeries.spans``."""
+    """The current table and the history that hold the versions of ``timeline.spans``."""
     lineages = runs_frame(spans.sparkSession, runs).select("run_id", *LINEAGE)
     written = spans.join(lineages.withColumnRenamed("run_id", "from_run_id"), "from_run_id")
     current = written.where(F.isnull("to_run_id")).select(*LINEAGE, *columns)

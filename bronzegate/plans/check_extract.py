@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
 from bronzegate.functions.raw_json import raw_text
-from bronzegate.operators.fetch_audit import summarise_open_routes
 from bronzegate.session import concurrently
+from bronzegate.sources.page_audit import summarise_open_routes
 from bronzegate.sources.pages import DELIVERY, PageLog
 from bronzegate.storage.files import read_csv, read_json, write_csv, write_json
 from bronzegate.storage.scratch import observed

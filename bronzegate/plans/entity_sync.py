@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.declarations import Entity
 from bronzegate.errors import RunFailed
-from bronzegate.functions.text import quoted
+from bronzegate.functions.columns import quoted
 from bronzegate.operators.changes import DELETE, INSERT, UPDATE
 from bronzegate.operators.joins import attach, union_all
 from bronzegate.operators.statistics import load_records, stats_documents

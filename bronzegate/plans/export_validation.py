@@ -13,18 +13,11 @@ from functools import cached_property, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzegate.functions.columns import total
 from bronzegate.functions.fitting import canonical_numeral
 from bronzegate.functions.text import strip
 from bronzegate.operators.joins import attach
-from bronzegate.operators.reconcile import (
-    SOURCE_ONLY,
-    TARGET_ONLY,
-    is_comparable,
-    is_duplicate,
-    lone_side,
-    pair_sides,
-    total,
-)
+from bronzegate.operators.reconcile import SOURCE_ONLY, TARGET_ONLY, is_comparable, is_duplicate, lone_side, pair_sides
 from bronzegate.session import concurrently
 from bronzegate.sources.exports import business_names, field_at, place_in_header, read_data_lines, read_headers
 from bronzegate.storage.scratch import collect_small, materialize

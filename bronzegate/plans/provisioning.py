@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
-from bronzegate.functions.text import quoted
+from bronzegate.functions.columns import quoted
 from bronzegate.operators.joins import union_all
 from bronzegate.operators.schemas import align_schema
 from bronzegate.session import concurrently

@@ -21,7 +21,8 @@ from bronzegate.errors import RunFailed, SchemaMismatch
 from bronzegate.functions.text import day_date
 from bronzegate.operators.changes import latest_per_key
 from bronzegate.operators.lineage import LINEAGE, stamp_lineage
-from bronzegate.operators.schemas import align_schema, flag_outside_window, is_loadable
+from bronzegate.operators.records import flag_outside_window, is_loadable
+from bronzegate.operators.schemas import align_schema
 from bronzegate.operators.statistics import load_records, stats_documents
 from bronzegate.plans.provisioning import provision
 from bronzegate.plans.statistics_log import publish_or_warn
@@ -135,6 +136,8 @@ class RouteLoader:
         if routes is None:
             routes = [route for route in self.declarations if (run.run_id, route) in self.deliveries]
         routes = [routes] if isinstance(routes, str) else list(routes)
+        if unknown := [route for route in routes if route not in self.declarations]:
+            raise ValueError(f"no table is declared for the routes {unknown}")
         accepted = list(takewhile(partial(self.is_sound, run), routes))
         # Stages are private to their route and can be filled side by side; targets are written in order.
         stages = concurrently(self.lake.spark, [partial(self.stage, run, route) for route in accepted])

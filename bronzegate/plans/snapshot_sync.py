@@ -16,14 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.errors import SnapshotRefused
-from bronzegate.operators import changes as kinds
-from bronzegate.operators.changes import ChangeSet, compare_snapshot, empty_history, history_rows
+from bronzegate.functions.columns import total
+from bronzegate.operators.changes import (
+    CONFLICT,
+    DELETE,
+    INSERT,
+    NULL_KEY,
+    UNCHANGED,
+    UPDATE,
+    ChangeSet,
+    compare_snapshot,
+    empty_history,
+    history_rows,
+)
 from bronzegate.operators.guards import DeleteGuard
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage, strip_lineage, written_by
-from bronzegate.operators.reconcile import total
 from bronzegate.operators.schemas import nullable, pad_columns
 from bronzegate.operators.snapshots import SnapshotSeries
+from bronzegate.operators.timeline import spans
 from bronzegate.operators.versions import split_spans
 from bronzegate.plans.table_writes import partitions_of, replace_run_rows, replace_stage, widened_to
 from bronzegate.runs import Run
@@ -128,13 +139,13 @@ class SnapshotSync:
         _, seen = observed(
             keys,
             self.changes.recreate,
-            null_key_rows=total(F.when(change == kinds.NULL_KEY, F.col("snapshot_rows"))),
-            conflict_keys=F.count_if(change == kinds.CONFLICT),
-            inserted=F.count_if(change == kinds.INSERT),
-            updated=F.count_if(change == kinds.UPDATE),
-            unchanged=F.count_if(change == kinds.UNCHANGED),
-            deleted=F.count_if(change == kinds.DELETE),
-            stored_keys=F.count_if(is_stored & (change != kinds.NULL_KEY)),
+            null_key_rows=total(F.when(change == NULL_KEY, F.col("snapshot_rows"))),
+            conflict_keys=F.count_if(change == CONFLICT),
+            inserted=F.count_if(change == INSERT),
+            updated=F.count_if(change == UPDATE),
+            unchanged=F.count_if(change == UNCHANGED),
+            deleted=F.count_if(change == DELETE),
+            stored_keys=F.count_if(is_stored & (change != NULL_KEY)),
             repeated_keys=F.count_if(F.col("stored_rows") > 1),
         )
         stored_keys, repeated_keys = seen.pop("stored_keys"), seen.pop("repeated_keys")
@@ -185,7 +196,7 @@ class SnapshotSync:
         if self.tracking or self.guard or (self.current.exists() and not self.current.read().isEmpty()):
             raise ValueError(f"{self.current.name}: a backfill needs a new table that compares whole rows")
         series = SnapshotSeries(snapshots, self.key)
-        current, history = split_spans(materialize(series.spans(), "versions"), series.columns, runs)
+        current, history = split_spans(materialize(spans(series), "versions"), series.columns, runs)
         self.history.replace_partitions(widened_to(self.history, history, ["run_id"]))
         self.current.replace(widened_to(self.current, current))
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.functions.text import quoted
+from bronzegate.functions.columns import quoted
 from bronzegate.operators.changes import upsert
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from bronzegate.functions.fingerprints import concat_hash, safe_hash
 from bronzegate.functions.text import day_date, is_blank
 from bronzegate.operators.guards import DeleteGuard
+from bronzegate.operators.snapshot_audit import (
+    column_changes,
+    concat_hash_misses,
+    returns,
+    successions,
+    tracking_findings,
+)
+from bronzegate.operators.timeline import as_of, sync_counts
 from bronzegate.queries.inputs import Inputs
 from bronzegate.storage.scratch import small_frame
 from bronzegate.trade import OUTLETS
@@ -19,7 +27,7 @@ def hash_outlet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id",
         "outletref",
         concat_hash(OUTLETS.columns).alias("row_hash"),
-        safe_hash(OUTLETS.columns).alias("safe_hash"),
+        safe_hash(OUTLETS.fields).alias("safe_hash"),
     )
 
 
@@ -30,27 +38,27 @@ def diff_outlet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_sync_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per outlet snapshot, the rows and keys that a sync stages, sets aside, writes, deletes and leaves."""
-    return Inputs(spark, data_dir).outlet_snapshots().sync_counts()
+    return sync_counts(Inputs(spark, data_dir).outlet_snapshots())
 
 
 def outlet_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change log of outlets by field: which column went from what to what in which run."""
-    return Inputs(spark, data_dir).outlet_snapshots().column_changes()
+    return column_changes(Inputs(spark, data_dir).outlet_snapshots())
 
 
 def hash_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real edits of outlets that the established fingerprint misses, as it has no separator and skips nulls."""
-    return Inputs(spark, data_dir).outlet_snapshots().concat_hash_misses()
+    return concat_hash_misses(Inputs(spark, data_dir).outlet_snapshots())
 
 
 def audit_tracking_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the owners' modification stamp can be trusted: edits it missed and moves that mean nothing."""
-    return Inputs(spark, data_dir).owner_snapshots().tracking_findings("systemmodstamp")
+    return tracking_findings(Inputs(spark, data_dir).owner_snapshots(), "systemmodstamp")
 
 
 def returning_outlet_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlets that vanished and came back, which is the trace of a snapshot that was cut off."""
-    return Inputs(spark, data_dir).outlet_snapshots().returns()
+    return returns(Inputs(spark, data_dir).outlet_snapshots())
 
 
 def guard_mass_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +74,8 @@ def guard_mass_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rekeyed_outlet_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlets that a distributor deleted and listed again under a new key, followed to their last key."""
     identified = ~is_blank("outletuniqueref") & F.col("buyerid").isNotNull()
-    return (
-        Inputs(spark, data_dir)
-        .outlet_snapshots()
-        .successions(F.when(identified, F.struct("outletuniqueref", "buyerid")))
-    )
+    identity = F.when(identified, F.struct("outletuniqueref", "buyerid"))
+    return successions(Inputs(spark, data_dir).outlet_snapshots(), identity)
 
 
 def sales_with_outlet_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +86,7 @@ def sales_with_outlet_version(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("row_count"), F.sum("sum").alias("amount")
     )
     dated = daily.where(F.col("sale_date").isNotNull())
-    placed = inputs.outlet_snapshots().as_of(dated, F.col("sale_date"), inputs.runs(), ["region", "chainname"])
+    placed = as_of(inputs.outlet_snapshots(), dated, F.col("sale_date"), inputs.runs(), ["region", "chainname"])
     return placed.groupBy("sale_date", "matched", "region", "chainname").agg(
         F.sum("row_count").alias("row_count"), F.sum("amount").alias("amount")
     )

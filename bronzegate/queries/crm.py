@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.declarations import Entity
 from bronzegate.operators.joins import union_all
-from bronzegate.operators.schemas import each_problem
+from bronzegate.operators.records import each_problem
 from bronzegate.plans.entity_sync import EntityFeed, EntitySync
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.queries.inputs import Inputs

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.functions.text import day_date
-from bronzegate.operators.fetch_audit import account_requests, audit_pages, find_overlaps
 from bronzegate.operators.inference import infer_json_types, read_inferred
 from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.plans.check_extract import archive_answers, export_route, extract_routes
 from bronzegate.queries.inputs import Inputs
 from bronzegate.runs import DateWindow
+from bronzegate.sources.page_audit import account_requests, audit_pages, find_overlaps
 from bronzegate.sources.pages import DELIVERY, PAGE
 from bronzegate.sources.recorded_service import replay_fetches
 from bronzegate.storage.scratch import materialize

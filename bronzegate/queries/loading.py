@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from bronzegate.declarations import Declaration
 from bronzegate.operators.joins import attach, union_all
 from bronzegate.operators.reconcile import Reconciliation
+from bronzegate.operators.records import each_problem, is_loadable, problem_rates
 from bronzegate.operators.reloads import arrival_lags, restatements, stale_days
-from bronzegate.operators.schemas import each_problem, is_loadable, problem_rates
 from bronzegate.operators.statistics import stats_documents
 from bronzegate.plans.entity_sync import entity_loads
 from bronzegate.plans.provisioning import import_rows

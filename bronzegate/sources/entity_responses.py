@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzegate.declarations import Entity
+from bronzegate.functions.columns import quoted
 from bronzegate.functions.fitting import fit_json
 from bronzegate.functions.raw_json import STRICT, is_json, tag_scalars
-from bronzegate.functions.text import quoted
 from bronzegate.operators.joins import attach
 from bronzegate.storage.scratch import materialize
 
@@ -27,6 +27,7 @@ SNAPSHOT = ["run_id", "tenant_id"]
 
 STATUSES = ("fetch_failed", "structure_mismatch", "bad_value", "duplicate_key", "valid")
 
+_ELEMENTS_PER_SLICE = 4_096
 _STRUCTURE_PROBLEMS = ("not_object", "extra", "missing")
 
 
@@ -105,16 +106,14 @@ def read_elements(responses: DataFrame, entity: Entity) -> DataFrame:
     snapshots = parsed.groupBy(*SNAPSHOT).agg(
         F.min_by("elements", F.when(F.col("elements").isNotNull(), F.col("turn"))).alias("elements")
     )
-
-    def as_record(element: Column) -> Column:
-        return F.when(element.startswith("{"), F.from_json(element, "map<string, string>", STRICT))
-
-    # Parsed inside the generator, a record is parsed once even if a later filter is pushed down to it.
-    exploded = snapshots.select(
-        *SNAPSHOT,
-        F.col("elements").isNotNull().alias("found"),
-        F.posexplode_outer(F.transform("elements", as_record)).alias("place", "record"),
-    )
+    found = F.col("elements").isNotNull().alias("found")
+    listed = snapshots.select(*SNAPSHOT, found, F.posexplode_outer("elements").alias("place", "element"))
+    # One tenant may hold much of the data. Its list is dealt out before the costly part, which is the typing.
+    dealt = listed.repartition(*SNAPSHOT, F.floor(F.col("place") / _ELEMENTS_PER_SLICE))
+    element = F.col("element")
+    record = F.when(element.startswith("{"), F.from_json(element, "map<string, string>", STRICT))
+    # As a generator's output, a record is parsed once even if a later filter is pushed down to it.
+    exploded = dealt.select(*SNAPSHOT, "found", "place", F.explode(F.array(record)).alias("record"))
     values = {field.name.lower(): fit_json(F.col("record")[field.name], field.dataType) for field in entity.fields}
     typed = exploded.withColumn("is_element", F.col("place").isNotNull()).withColumns(values)
     return typed.withColumn("problems", _problems(entity)).drop("place", "record")

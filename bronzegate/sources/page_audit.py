@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzegate.functions.columns import total
 from bronzegate.functions.raw_json import raw_text
 from bronzegate.operators.joins import attach
-from bronzegate.operators.reconcile import total
 from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
 
 

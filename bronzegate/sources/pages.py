@@ -28,7 +28,7 @@ from bronzegate.declarations import Declaration
 from bronzegate.functions.raw_json import STRICT, is_json, tag_scalars
 from bronzegate.functions.text import day_date
 from bronzegate.operators.joins import attach
-from bronzegate.operators.schemas import flag_outside_window, type_records
+from bronzegate.operators.records import flag_outside_window, type_records
 from bronzegate.runs import Run, in_run_window, runs_frame
 from bronzegate.storage.scratch import materialize
 

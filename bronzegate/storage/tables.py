@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_EVEN, Decimal
-from functools import cached_property
 from typing import Any
 from urllib.parse import unquote
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzegate.errors import IncompatibleChange, SchemaMismatch
-from bronzegate.functions.text import quoted
+from bronzegate.functions.columns import quoted
 from bronzegate.storage.scratch import observed, scratch_path
 
 # Partition values are collected, as the catalog itself does, so their number is checked.
@@ -79,12 +78,19 @@ class Table:
         self.spark = spark
         self.name = name
         self.identifier = f"{quoted(database)}.{quoted(name)}"
+        self._layout: Layout | None = None
 
     def exists(self) -> bool:
-        return "layout" in vars(self) or self.spark.catalog.tableExists(self.identifier)
+        return self._layout is not None or self.spark.catalog.tableExists(self.identifier)
 
-    @cached_property
+    @property
     def layout(self) -> Layout:
+        """Read from the catalog once, and again after this object has altered the table."""
+        if self._layout is None:
+            self._layout = self._describe()
+        return self._layout
+
+    def _describe(self) -> Layout:
         details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.identifier} AS JSON").collect()[0][0])
         properties = details.get("table_properties", {})
         stored = self.spark.table(self.identifier).schema
@@ -214,7 +220,7 @@ class Table:
     def recreate(self, rows: DataFrame) -> None:
         """Replace rows and schema alike. This is for work tables, which a failed run writes anew."""
         rows.write.mode("overwrite").format("parquet").saveAsTable(self.identifier)
-        vars(self).pop("layout", None)
+        self._layout = None
         self._refresh()
 
     def _prepared(self, rows: DataFrame) -> DataFrame:
@@ -237,7 +243,7 @@ class Table:
 
     def _alter(self, change: str) -> None:
         self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
-        vars(self).pop("layout", None)
+        self._layout = None
 
     def _refresh(self) -> None:
         self.spark.catalog.refreshTable(self.identifier)

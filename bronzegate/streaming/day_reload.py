@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +11,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzegate.declarations import Declaration
-from bronzegate.operators.schemas import is_loadable, pad_columns
+from bronzegate.operators.records import is_loadable
+from bronzegate.operators.schemas import pad_columns
 from bronzegate.plans.table_writes import partitions_of, widened_to
 from bronzegate.runs import Run
 from bronzegate.session import concurrently
 from bronzegate.sources.pages import PageLog, describe_responses, index_pages
 from bronzegate.storage.tables import Lakehouse
-from bronzegate.streaming.jobs import UNTIL_CAUGHT_UP, StreamJob
+from bronzegate.streaming.jobs import StreamJob
 
 _SEEDED = "seeded"
 
@@ -38,9 +38,8 @@ class DayReload(StreamJob):
         declaration: Declaration,
         baseline: DataFrame,
         runs: Callable[[], Sequence[Run]],
-        trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
     ):
-        super().__init__(lake, declaration.name, trigger)
+        super().__init__(lake, declaration.name)
         self.declaration = declaration
         self.runs = runs
         schema = T.StructType([*declaration.schema, T.StructField("run_id", T.LongType())])

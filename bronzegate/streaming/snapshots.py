@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bronzegate.functions.columns import has_null
 from bronzegate.functions.fingerprints import key_hash
-from bronzegate.operators.changes import has_null, latest_per_key
+from bronzegate.operators.changes import latest_per_key
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.plans.table_writes import partitions_of, widened_to
 from bronzegate.runs import Run
 from bronzegate.session import concurrently
 from bronzegate.storage.tables import Lakehouse
-from bronzegate.streaming.jobs import UNTIL_CAUGHT_UP, StreamJob
+from bronzegate.streaming.jobs import StreamJob, with_batch_id
 
 _SYNCED_THROUGH = "synced_through_run"
 
@@ -29,14 +29,8 @@ class SnapshotStream(StreamJob):
     one deletes nothing. ``runs`` is called when a snapshot is due and returns the runs known by then.
     """
 
-    def __init__(
-        self,
-        lake: Lakehouse,
-        sync: SnapshotSync,
-        runs: Callable[[], Sequence[Run]],
-        trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
-    ):
-        super().__init__(lake, sync.current.name, trigger)
+    def __init__(self, lake: Lakehouse, sync: SnapshotSync, runs: Callable[[], Sequence[Run]]):
+        super().__init__(lake, sync.current.name)
         self.sync = sync
         self.runs = runs
         self.inbox = lake.table(f"{self.name}_inbox")
@@ -49,7 +43,7 @@ class SnapshotStream(StreamJob):
         self._sync(self._waiting())
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        rows = with_batch_id(batch, batch_id)
         self.inbox.replace_partitions(widened_to(self.inbox, rows, ["run_id", "batch_id"]))
         self._sync(self._waiting()[:-1])
 
@@ -62,9 +56,8 @@ class SnapshotStream(StreamJob):
             # A repeated batch can bring back part of a snapshot that is synced already.
             synced_through = self.inbox.get_property(_SYNCED_THROUGH)
             if synced_through is None or run_id > int(synced_through):
-                self.sync.run(
-                    runs[run_id], self.inbox.read().where(F.col("run_id") == run_id).drop("run_id", "batch_id")
-                )
+                snapshot = self.inbox.read().where(F.col("run_id") == run_id).drop("run_id", "batch_id")
+                self.sync.run(runs[run_id], snapshot)
                 self.inbox.set_property(_SYNCED_THROUGH, str(run_id))
             self.inbox.drop_partitions(part for part in self.inbox.partitions() if int(part[0]) == run_id)
 
@@ -76,16 +69,8 @@ class LatestVersions(StreamJob):
     it touches. Taking a maximum twice changes nothing, so a repeated batch is harmless.
     """
 
-    def __init__(
-        self,
-        lake: Lakehouse,
-        name: str,
-        key: Sequence[str],
-        order: Sequence[str],
-        buckets: int = 16,
-        trigger: Mapping[str, Any] = UNTIL_CAUGHT_UP,
-    ):
-        super().__init__(lake, name, trigger)
+    def __init__(self, lake: Lakehouse, name: str, key: Sequence[str], order: Sequence[str], buckets: int = 16):
+        super().__init__(lake, name)
         self.key = key
         self.order = order
         self.buckets = buckets
@@ -96,14 +81,13 @@ class LatestVersions(StreamJob):
         return [self._each_batch(versions, self._apply)]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.where(has_null(self.key)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        keyless = with_batch_id(batch.where(has_null(self.key)), batch_id)
         keyed = batch.where(~has_null(self.key)).withColumn("bucket", F.pmod(key_hash(self.key), F.lit(self.buckets)))
         keyed = widened_to(self.table, keyed, ["bucket"])
         stored = self.table.read().where(self.table.within(partitions_of(self.table, keyed)))
         # The remaining columns break ties, so that batching can't decide the winner.
-        winners = latest_per_key(
-            stored.unionByName(keyed), self.key, list(dict.fromkeys([*self.order, *batch.columns]))
-        )
+        order = list(dict.fromkeys([*self.order, *batch.columns]))
+        winners = latest_per_key(stored.unionByName(keyed), self.key, order)
         concurrently(
             self.lake.spark,
             [

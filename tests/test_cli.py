@@ -4,7 +4,7 @@ import json
 
 from bronzegate.cli import main
 from bronzegate.queries.catalogue import all_queries
-from tests.landed import landed, page
+from tests.landed import VISITS, landed, page
 
 
 def in_lakehouse(lake, command, *arguments):
@@ -36,3 +36,16 @@ def test_queries_are_listed_with_their_purpose_and_can_be_run(spark, odd, tmp_pa
     assert listed.keys() == all_queries().keys() and "None" not in listed.values()
     assert main(["query", "recon_verdict", odd.folder, "--output", f"{tmp_path}/verdict"]) == 0
     assert spark.read.parquet(f"{tmp_path}/verdict").count() == 1
+
+
+def test_tables_can_be_declared_in_a_file(lake, tmp_path):
+    columns = [
+        {"name": "TechExecutorRunID", "type": "string"},
+        {"name": "day", "type": "string", "nullable": False},
+        {"name": "id", "type": "int"},
+    ]
+    config = tmp_path / "tables.json"
+    config.write_text(json.dumps({"tables": [{"name": "visits", "columns": columns, "partition_by": ["day"]}]}))
+    assert in_lakehouse(lake, "provision", "--config", config) == 0
+    layout = lake.table("visits").layout
+    assert (layout.schema, layout.partition_by) == (VISITS.schema, ("day",))
