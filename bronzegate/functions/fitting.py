@@ -42,7 +42,7 @@ def fit_text(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.TimestampType):
         # Spark reads an offset only after seconds.
         castable = F.regexp_replace(castable, "(T[0-9]{2}:[0-9]{2})(?!:)", "$1:00")
-    return F.when(castable != "", castable.try_cast(data_type.simpleString()))
+    return castable.try_cast(data_type.simpleString())
 
 
 def fit_json(tagged: Column, data_type: T.DataType) -> Column:

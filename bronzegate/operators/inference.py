@@ -69,12 +69,9 @@ def infer_text_types(cells: DataFrame, group: Sequence[str]) -> DataFrame:
 def read_inferred(records: DataFrame, *columns: str) -> DataFrame:
     """Tagged ``record`` maps as a table: the given columns, then every field by name, in its inferred type.
 
-    The records are read twice, and must have at least one field. A field whose name is taken, even
-    in another case, gets a numbered suffix.
+    The records are read twice. A field whose name is taken, even in another case, gets a numbered suffix.
     """
     found = sorted(collect_small(infer_json_types(records, []), MAX_FIELDS, "fields"), key=lambda row: row.field)
-    if not found:
-        raise ValueError("there is no record to infer a schema from")
     taken, values = {name.lower() for name in columns}, []
     for row in found:
         names = chain([row.field], (f"{row.field}_{number}" for number in count(2)))

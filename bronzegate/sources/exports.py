@@ -85,18 +85,15 @@ def read_typed_lines(lines: DataFrame, fields: Sequence[T.StructField]) -> DataF
     """
     places = F.array(*[place_in_header(field.name) for field in fields])
     data = read_data_lines(lines, read_headers(lines).withColumn("places", places))
-    texts = data.withColumn("texts", F.transform("places", field_at))
-    values, misfits = {}, []
+    texts, values, misfits = {}, {}, []
     for index, field in enumerate(fields):
-        text = F.col("texts")[index]
-        if field.dataType != T.StringType():
-            text = F.nullif(strip(text), F.lit(""))
-        values[field.name] = fit_text(text, field.dataType)
-        misfits.append(text.isNotNull() & F.col(field.name).isNull())
+        text, name = F.get("fields", F.col("places")[index]), f"_text_{index}"
+        texts[name] = F.nullif(text if field.dataType == T.StringType() else strip(text), F.lit(""))
+        values[field.name] = fit_text(F.col(name), field.dataType)
+        misfits.append(F.col(name).isNotNull() & F.col(field.name).isNull())
     status = F.when(F.col("fields").isNull(), "broken").when(F.array_contains(F.array(*misfits), True), "misfit")
-    return texts.withColumns(values).select(
-        "file_id", "line_no", "entity", "side", status.otherwise("ok").alias("status"), *values
-    )
+    typed = data.withColumns(texts).withColumns(values)
+    return typed.select("file_id", "line_no", "entity", "side", status.otherwise("ok").alias("status"), *values)
 
 
 def read_cells(lines: DataFrame) -> DataFrame:
