@@ -15,6 +15,9 @@ LINEAGE_FIELDS = (
     T.StructField("techbusinessdatetime", T.TimestampType()),
 )
 
+# The column in which CRM exports mark each record. Like lineage, it is no business column.
+EXPORT_MARKER = "_"
+
 # The types that a configuration file may name, by their class names in pyspark.sql.types.
 CONFIGURABLE_TYPES = {
     kind.__name__: kind

@@ -9,7 +9,7 @@ from bronzegate.operators.joins import attach
 from bronzegate.operators.quality import look_up
 from bronzegate.storage.scratch import materialize
 
-# A product with fewer priced lines than this is judged by its category.
+# A product with fewer priced lines than this is assessed by its category.
 MIN_LINES = 5
 
 # A value is unusual this many interquartile ranges from the median, on a logarithmic scale ...

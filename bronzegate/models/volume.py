@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.text import day_date
-from bronzegate.operators.reconcile import side_counts, tag_sides
+from bronzegate.operators.sides import side_counts, tag_sides
 from bronzegate.runs import DateWindow
 
 # A stored day is suspicious below this share of its forecast.

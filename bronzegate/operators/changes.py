@@ -22,6 +22,15 @@ INSERT, UPDATE, DELETE, UNCHANGED = "Insert", "Update", "Delete", "Unchanged"
 # Keys that can't be merged: their snapshot rows are set aside and their stored rows stay.
 NULL_KEY, CONFLICT = "NullKey", "Conflict"
 
+# The counts of keys that a sync reports, and the change behind each.
+COUNTED_CHANGES = {
+    "conflict_keys": CONFLICT,
+    "inserted": INSERT,
+    "updated": UPDATE,
+    "unchanged": UNCHANGED,
+    "deleted": DELETE,
+}
+
 
 def compare_snapshot(
     current: DataFrame,

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.operators.joins import attach
-from bronzegate.storage.scratch import materialize_counting
+from bronzegate.storage.scratch import materialize, materialize_counting
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
@@ -65,12 +65,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(roots)
         contracted = _relabelled(_relabelled(remaining, "high", roots), "low", roots)
         remaining, count = materialize_counting(_ordered_edges(contracted, F.col("high"), F.col("low")), "edges")
-    components = remaining.select(F.col("high").alias("node"), F.col("low").alias("root"))
-    for passes, roots in enumerate(reversed(contractions)):
-        if passes:
-            components, _ = materialize_counting(
-                _relabelled(roots, "root", components).unionByName(components), "components"
-            )
-        else:
-            components = roots
+    if not contractions:
+        return remaining.toDF("node", "root")
+    components = contractions.pop()
+    for roots in reversed(contractions):
+        components = materialize(_relabelled(roots, "root", components).unionByName(components), "components")
     return components

@@ -32,7 +32,7 @@ class DeleteGuard:
         return key_count > 0 and absent_keys <= self.max_share * known_keys
 
     def assess(self, series: SnapshotSeries, run_ids: Sequence[int]) -> Iterator[Assessment]:
-        """Judge the runs in order, each against the last accepted one, from their keys alone."""
+        """Assess the runs in order, each against the last accepted one, from their keys alone."""
         keys = series.rows.where(~has_null(series.key))
         baseline_run_id, known_keys = None, 0
         for run_id in run_ids:

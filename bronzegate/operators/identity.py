@@ -47,9 +47,8 @@ def reporting_lines(staff: DataFrame, key: str, name: str, supervisor: str) -> D
         .when(F.col("bearers").isNull(), "unknown")
         .when(F.col("bearers") > 1, "ambiguous")
     )
-    steps = materialize(
-        attach(persons, bearers, ["boss"]).select("node", F.col("bearer").alias("next"), stop.alias("stop")), "staff"
-    )
+    steps = attach(persons, bearers, ["boss"]).select("node", F.col("bearer").alias("next"), stop.alias("stop"))
+    steps = materialize(steps, "staff")
     ends = steps.where(F.col("stop").isNotNull()).select(F.col("node").alias("end"), F.col("stop").alias("outcome"))
     chains = follow_chains(steps.where(F.col("stop").isNull()).select("node", "next"))
     at_end = ends.select(F.col("end").alias("node"), "end", F.lit(0).alias("hops"), "outcome")

@@ -1,7 +1,7 @@
 """Checks of stored tables for what the loaders take on trust.
 
-Each check reduces its input by a map-side aggregate before any join or window, so a placeholder
-value on a third of the rows costs no more than any other.
+The checks aggregate on the map side before any window, so a placeholder value on a third of the rows
+costs no more than any other.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from bronzegate.functions.columns import has_null, total
 from bronzegate.functions.text import PLACEHOLDER, day_date, in_utc, strip
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import strip_lineage
-from bronzegate.operators.reconcile import side_counts, tag_sides
+from bronzegate.operators.sides import side_counts, tag_sides
 
 
 def key_health(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -60,9 +60,8 @@ def lines_against_headers(lines: DataFrame, headers: DataFrame, key: str, column
     sides = tag_sides(lines.select(key, *columns), headers.select(key, *columns)).where(F.col(key).isNotNull())
     variants = sides.groupBy(key, *columns).agg(*side_counts())
     counts = ["source_rows", "target_rows"]
-    cells = variants.select(key, *counts, *[F.col(name).cast("string") for name in columns]).unpivot(
-        [key, *counts], list(columns), "column_name", "value"
-    )
+    texts = variants.select(key, *counts, *[F.col(name).cast("string") for name in columns])
+    cells = texts.unpivot([key, *counts], list(columns), "column_name", "value")
     sums = [F.sum(name).alias(name) for name in counts]
     values = cells.groupBy(key, "column_name", "value").agg(*sums)
     one_sided = (F.col("source_rows") == 0) | (F.col("target_rows") == 0)

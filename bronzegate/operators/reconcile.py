@@ -1,8 +1,4 @@
-"""Comparing two copies of a table by columns, keys, cells and whole rows.
-
-The sides are tagged, united and aggregated, never joined row to row. So one shuffle answers most
-questions, null keys match like any other, and repeated keys are counted instead of multiplied.
-"""
+"""Comparing two copies of a table by columns, keys, cells and whole rows."""
 
 from __future__ import annotations
 
@@ -13,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bronzegate.declarations import EXPORT_MARKER
 from bronzegate.functions.columns import quoted, total
 from bronzegate.functions.fingerprints import key_hash
 from bronzegate.functions.text import strip
@@ -20,50 +17,19 @@ from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import strip_lineage
 from bronzegate.operators.ranking import number_rows
 from bronzegate.operators.schemas import check_columns
+from bronzegate.operators.sides import (
+    SOURCE_ONLY,
+    TARGET_ONLY,
+    from_source,
+    is_comparable,
+    is_duplicate,
+    lone_side,
+    pair_sides,
+    side_counts,
+    tag_sides,
+)
 from bronzegate.storage.scratch import materialize, small_frame
 
-SOURCE_ONLY, TARGET_ONLY = "source_only", "target_only"
-
-
-def from_source() -> Column:
-    return F.col("is_source")
-
-
-def tag_sides(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Both sides in one frame, told apart by ``is_source``."""
-    return source.withColumn("is_source", F.lit(True)).unionByName(target.withColumn("is_source", F.lit(False)))
-
-
-def side_counts(weight: Column | None = None) -> list[Column]:
-    """Aggregates for ``source_rows`` and ``target_rows``, optionally with a weight per row."""
-    weight = F.lit(1) if weight is None else weight
-    return [
-        F.coalesce(F.sum(F.when(side, weight)), F.lit(0)).alias(name)
-        for name, side in (("source_rows", from_source()), ("target_rows", ~from_source()))
-    ]
-
-
-def pair_sides(sides: DataFrame, key: Sequence[str], row: Column) -> DataFrame:
-    """One row per key with its row count on each side and a ``source`` and ``target`` row from each."""
-    return sides.groupBy(*map(quoted, key)).agg(
-        *side_counts(),
-        F.max(F.when(from_source(), row)).alias("source"),
-        F.max(F.when(~from_source(), row)).alias("target"),
-    )
-
-
-def lone_side() -> Column:
-    """For paired rows: the only side that has the key, or null if both do."""
-    return F.when(F.col("target_rows") == 0, SOURCE_ONLY).when(F.col("source_rows") == 0, TARGET_ONLY)
-
-
-def is_comparable() -> Column:
-    return (F.col("source_rows") == 1) & (F.col("target_rows") == 1)
-
-
-def is_duplicate() -> Column:
-    return (F.col("source_rows") > 1) | (F.col("target_rows") > 1)
-
 
 def _comparable_types(one: T.DataType, other: T.DataType) -> bool:
     return one == other or (isinstance(one, T.NumericType) and isinstance(other, T.NumericType))
@@ -77,7 +43,7 @@ class Reconciliation:
     """
 
     def __init__(self, source: DataFrame, target: DataFrame, key: Sequence[str]):
-        self.source, self.target = strip_lineage(source), strip_lineage(target)
+        self.source, self.target = (strip_lineage(side).drop(EXPORT_MARKER) for side in (source, target))
         self.key = list(key)
         self.shared = [name for name in self.source.columns if name in self.target.columns]
         self.compared = [name for name in self.shared if name not in self.key]
@@ -93,10 +59,13 @@ class Reconciliation:
         columns = [common(name) for name in self.shared]
         return tag_sides(self.source.selectExpr(*columns), self.target.selectExpr(*columns))
 
+    def _stripped(self, columns: Sequence[str]) -> Column:
+        texts = {field.name for field in self.sides.schema if field.dataType == T.StringType()}
+        return F.struct(*[strip(quoted(name)).alias(name) if name in texts else quoted(name) for name in columns])
+
     def cell_values(self) -> Column:
         """A row's compared cells, in the form in which they are compared."""
-        is_text = {field.name: field.dataType == T.StringType() for field in self.sides.schema}
-        return F.struct(*[strip(quoted(name)).alias(name) if is_text[name] else quoted(name) for name in self.compared])
+        return self._stripped(self.compared)
 
     @cached_property
     def paired(self) -> DataFrame:
@@ -122,10 +91,8 @@ class Reconciliation:
 
     def column_differences(self) -> DataFrame:
         """The column names that only one side has."""
-        names = [(name, SOURCE_ONLY) for name in self.source.columns] + [
-            (name, TARGET_ONLY) for name in self.target.columns
-        ]
-        lone = [(name, side) for name, side in names if name not in self.shared]
+        sides = {SOURCE_ONLY: self.source.columns, TARGET_ONLY: self.target.columns}
+        lone = [(name, side) for side, names in sides.items() for name in names if name not in self.shared]
         return small_frame(self.source.sparkSession, lone, "column_name string, side string")
 
     def orphan_keys(self) -> DataFrame:
@@ -140,11 +107,13 @@ class Reconciliation:
         """
         columns = [quoted(name) for name in self.shared]
         paired = pair_sides(self.sides, self.key, F.struct(*map(quoted, self.compared)))
-        is_single = (F.col("source_rows") + F.col("target_rows") == 1).alias("is_single")
-        lone = paired.select(
-            lone_side().alias("side"), *self._key, is_single, F.coalesce("source", "target").alias("row")
+        lone = paired.where(lone_side().isNotNull()).select(
+            lone_side().alias("side"),
+            *self._key,
+            (F.col("source_rows") + F.col("target_rows") == 1).alias("is_single"),
+            F.coalesce("source", "target").alias("row"),
         )
-        lone = materialize(lone.where(F.col("side").isNotNull()), "orphans")
+        lone = materialize(lone, "orphans")
         singles = lone.where("is_single").select("side", *self._key, "row.*")
         repeated = materialize(lone.where(~F.col("is_single")).select("side", *self._key), "repeated-orphans")
         return attach(self.sides, repeated, self.key, "inner").select("side", *columns).unionByName(singles)
@@ -259,15 +228,11 @@ class Reconciliation:
         That is ``padded_key`` if the other side has the key once text is stripped. Otherwise it is the
         first of ``wholes`` whose column has a value that the other side lacks altogether.
         """
-        is_text = {field.name: field.dataType == T.StringType() for field in self.sides.schema}
-        stripped = F.struct(*[strip(quoted(name)).alias(name) if is_text[name] else quoted(name) for name in self.key])
-        sides = self.sides.withColumn("_stripped", stripped)
-        orphans = self.orphan_rows().withColumn("_stripped", stripped)
-        tests = {"padded_key": "_stripped", **wholes}
-        for cause, column in tests.items():
-            presence = sides.groupBy(column).agg(
-                (F.bool_or(from_source()) & F.bool_or(~from_source())).alias(f"_{cause}")
-            )
+        sides = self.sides.withColumn("_stripped", self._stripped(self.key))
+        orphans = self.orphan_rows().withColumn("_stripped", self._stripped(self.key))
+        on_both_sides = F.bool_or(from_source()) & F.bool_or(~from_source())
+        for cause, column in {"padded_key": "_stripped", **wholes}.items():
+            presence = sides.groupBy(column).agg(on_both_sides.alias(f"_{cause}"))
             orphans = attach(orphans, presence, [column], "inner")
         cause = F.when(F.col("_padded_key"), "padded_key")
         for name in wholes:

@@ -27,9 +27,8 @@ def restatements(delivered: DataFrame, columns: Sequence[str], day: str, amount:
         .dropna(subset="previous_run_id")
     )
     roles = pairs.withColumn("delivered_in", F.explode(F.array("previous_run_id", "run_id")))
-    rows = attach(
-        delivered.select(F.col("run_id").alias("delivered_in"), *columns), roles, [day, "delivered_in"], "inner"
-    )
+    records = delivered.select(F.col("run_id").alias("delivered_in"), *columns)
+    rows = attach(records, roles, [day, "delivered_in"], "inner")
     is_later = F.col("delivered_in") == F.col("run_id")
     copies = rows.groupBy("run_id", "previous_run_id", *columns).agg(
         F.count_if(~is_later).alias("before"), F.count_if(is_later).alias("after")
@@ -47,37 +46,30 @@ def restatements(delivered: DataFrame, columns: Sequence[str], day: str, amount:
 def stale_days(stored: DataFrame, delivered: DataFrame, sound_runs: Sequence[Run], day: str, amount: str) -> DataFrame:
     """Days in a sound run's window for which it delivered nothing, so that older rows stayed."""
     loads = delivered.select(day, amount, F.col("run_id").alias("loaded_run_id"))
-    versions = loads.unionByName(
-        stored.select(day, amount), allowMissingColumns=True
-    ).groupBy(day, "loaded_run_id").agg(
+    rows = loads.unionByName(stored.select(day, amount), allowMissingColumns=True)
+    versions = rows.groupBy(day, "loaded_run_id").agg(
         F.count("*").alias("kept_rows"), F.sum(amount).alias("kept_amount")
     )
     # A day has one row per run in this window, and the stored rows, with no run, come first.
-    held = versions.withColumn(
-        "replaced_by", F.lead("loaded_run_id").over(Window.partitionBy(day).orderBy("loaded_run_id"))
-    )
+    by_run = Window.partitionBy(day).orderBy("loaded_run_id")
+    held = versions.withColumn("replaced_by", F.lead("loaded_run_id").over(by_run))
 
     def outlives(run: Run) -> Column:
         loaded_before = F.coalesce(F.col("loaded_run_id") < run.run_id, F.lit(True))
         replaced_after = F.coalesce(F.col("replaced_by") > run.run_id, F.lit(True))
         return loaded_before & replaced_after & run.window.contains(F.col("_date"))
 
-    stale_in = F.array_compact(
-        F.array(*[F.when(outlives(run), run.run_id) for run in sound_runs]).cast("array<bigint>")
-    )
+    stale_in = F.array(*[F.when(outlives(run), run.run_id) for run in sound_runs]).cast("array<bigint>")
     return held.withColumn("_date", day_date(day)).select(
-        F.explode(stale_in).alias("run_id"), day, "loaded_run_id", "kept_rows", "kept_amount"
+        F.explode(F.array_compact(stale_in)).alias("run_id"), day, "loaded_run_id", "kept_rows", "kept_amount"
     )
 
 
 def arrival_lags(stored: DataFrame, delivered: DataFrame, key: str, day: str) -> DataFrame:
     """How many days after their date the keys that weren't stored yet first arrived, as a distribution."""
-    arrival = F.struct(
-        "run_id", day_date(day).alias("date"), in_utc("techbusinessdatetime").cast("date").alias("arrived")
-    )
-    sightings = delivered.select(key, arrival.alias("arrival")).unionByName(
-        stored.select(key), allowMissingColumns=True
-    )
+    arrived = in_utc("techbusinessdatetime").cast("date").alias("arrived")
+    arrivals = delivered.select(key, F.struct("run_id", day_date(day).alias("date"), arrived).alias("arrival"))
+    sightings = arrivals.unionByName(stored.select(key), allowMissingColumns=True)
     per_key = sightings.groupBy(key).agg(
         F.min("arrival").alias("first"), F.bool_or(F.isnull("arrival")).alias("was_stored")
     )

@@ -51,7 +51,7 @@ def group_spellings(items: DataFrame) -> DataFrame:
 
     Items without tokens are left out. The result is stored, as its readers use it more than once.
     """
-    spelling = F.unhex(F.sha2(F.to_json(F.struct("block", "tokens")), 256))
+    spelling = F.unhex(F.sha2(F.to_json(F.struct("block", "tokens")), 256)).substr(1, 16)
     return materialize(items.withColumn("spelling", spelling), "spellings").where(F.size("tokens") > 0)
 
 
@@ -71,10 +71,8 @@ def similar_spellings(spelled: DataFrame, threshold: float) -> DataFrame:
         pairs = attach(pairs, tokens, [side], "inner")
     common = F.size(F.array_intersect("left_text.tokens", "right_text.tokens"))
     similarity = common / (F.size("left_text.tokens") + F.size("right_text.tokens") - common)
-    checked = pairs.where(F.col("left_text.block") == F.col("right_text.block")).select(
-        "left", "right", similarity.alias("similarity")
-    )
-    return checked.where(F.col("similarity") >= threshold)
+    checked = pairs.where(F.col("left_text.block") == F.col("right_text.block")).withColumn("similarity", similarity)
+    return checked.where(F.col("similarity") >= threshold).select("left", "right", "similarity")
 
 
 def similar_items(items: DataFrame, threshold: float) -> DataFrame:
@@ -89,11 +87,8 @@ def similar_items(items: DataFrame, threshold: float) -> DataFrame:
         F.col("spelling").alias("left"), F.col("spelling").alias("right"), F.lit(1.0).alias("similarity")
     )
     members = spelled.select("spelling", "id")
-    links = (
-        similar_spellings(spelled, threshold)
-        .unionByName(copies)
-        .join(sizes.withColumnRenamed("spelling", "left"), "left")
-    )
+    links = similar_spellings(spelled, threshold).unionByName(copies)
+    links = attach(links, sizes.withColumnRenamed("spelling", "left"), ["left"], "inner")
     with_right = attach(members.toDF("right", "other_id"), links, ["right"], "inner")
     left_members = attach(members, sizes, ["spelling"], "inner").withColumnRenamed("spelling", "left")
     pairs = tiled_join(left_members, with_right, ["left"], "size", F.col("id"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.fingerprints import key_hash
 from bronzegate.operators.joins import attach
-from bronzegate.operators.reconcile import from_source, side_counts
+from bronzegate.operators.sides import from_source, side_counts
 
 # 2^14 registers give a standard error of 0.8%, and 2^15 retained hashes one of 0.6%.
 HLL_PRECISION = 14

@@ -37,24 +37,18 @@ def _entity_object(records: DataFrame) -> Column:
     )
 
 
-def stats_documents(records: DataFrame, runs: Sequence[Run]) -> DataFrame:
+def stats_documents(records: DataFrame, runs: Sequence[Run], step: str, schema_name: str) -> DataFrame:
     """One statistics row per run, with its records nested by step, system and schema as JSON.
 
-    Records have ``run_id``, ``step``, ``source_system``, ``schema_name``, ``entity``, ``start_utc`` and
-    ``end_utc``; whichever counts they also have are included. A run has one record per configured
-    entity, which bounds the lists.
+    Records have ``run_id``, ``source_system``, ``entity``, ``start_utc`` and ``end_utc``; whichever
+    counts they also have are included. A run has one record per configured entity, which bounds the lists.
     """
-
-    def nest(rows: DataFrame, within: Sequence[str], item: Column, name: str) -> DataFrame:
-        return rows.groupBy("run_id", *within).agg(F.array_sort(F.collect_list(item)).alias(name))
-
-    by_run = records.repartition("run_id")
-    schemas = nest(by_run, ["step", "source_system", "schema_name"], _entity_object(records), "byEntity")
-    systems = nest(
-        schemas, ["step", "source_system"], F.struct(F.col("schema_name").alias("schemaName"), "byEntity"), "bySchema"
-    )
-    steps = nest(systems, ["step"], F.struct(F.col("source_system").alias("systemName"), "bySchema"), "bySystem")
-    documents = nest(steps, [], F.struct("step", "bySystem"), "document")
+    entities = F.array_sort(F.collect_list(_entity_object(records)))
+    schemas = F.array(F.struct(F.lit(schema_name).alias("schemaName"), entities.alias("byEntity")))
+    systems = records.groupBy("run_id", F.col("source_system").alias("systemName")).agg(schemas.alias("bySchema"))
+    by_system = F.array_sort(F.collect_list(F.struct("systemName", "bySchema")))
+    steps = F.array(F.struct(F.lit(step).alias("step"), by_system.alias("bySystem")))
+    documents = systems.groupBy("run_id").agg(steps.alias("document"))
     return documents.join(runs_frame(records.sparkSession, runs), "run_id").select(
         "run_id",
         F.col("techexecutorrunid").alias("created_by"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null
-from bronzegate.operators.changes import CONFLICT, DELETE, INSERT, NULL_KEY, UNCHANGED, UPDATE
+from bronzegate.operators.changes import CONFLICT, COUNTED_CHANGES, DELETE, INSERT, NULL_KEY, UNCHANGED, UPDATE
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.runs import Run
 
@@ -66,17 +66,10 @@ def replay(series: SnapshotSeries, image: Column) -> DataFrame:
 def sync_counts(series: SnapshotSeries) -> DataFrame:
     """The counts that a sync of each snapshot reports, and the table's size afterwards."""
     change = F.col("change")
-    counted = {
-        "conflict_keys": CONFLICT,
-        "inserted": INSERT,
-        "updated": UPDATE,
-        "unchanged": UNCHANGED,
-        "deleted": DELETE,
-    }
     per_run = replay(series, series.fingerprint()).groupBy("run_id").agg(
         F.sum("rows").alias("staged_rows"),
         F.sum(F.when(change == NULL_KEY, F.col("rows")).otherwise(0)).alias("null_key_rows"),
-        *[F.count_if(change == kind).alias(name) for name, kind in counted.items()],
+        *[F.count_if(change == kind).alias(name) for name, kind in COUNTED_CHANGES.items()],
     )
     # The window holds one row per run.
     size = F.sum(F.col("inserted") - F.col("deleted")).over(Window.orderBy("run_id"))

@@ -9,14 +9,14 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.runs import DateWindow, Run, runs_frame
+from bronzegate.runs import DateWindow, Run
+from bronzegate.storage.scratch import small_frame
 
 
 def read_windows(table: DataFrame, date_column: str, windows: Sequence[DateWindow]) -> DataFrame:
     """The rows dated in any of the windows. The filter is on literals, so other partitions aren't opened."""
-    return table.where(
-        reduce(or_, [window.contains(F.col(date_column)) for window in dict.fromkeys(windows)], F.lit(False))
-    )
+    in_each = [window.contains(F.col(date_column)) for window in dict.fromkeys(windows)]
+    return table.where(reduce(or_, in_each, F.lit(False)))
 
 
 def totals_per_window_date(
@@ -29,8 +29,10 @@ def totals_per_window_date(
     totals = read_windows(table, date_column, [run.window for run in runs]).groupBy(date_column).agg(
         F.count("*").alias("row_count"), *[F.sum(column).alias(name) for name, column in measures.items()]
     )
-    bounded = runs_frame(table.sparkSession, runs).where(F.col("window_start") <= F.col("window_end"))
-    dates = bounded.select("run_id", F.explode(F.sequence("window_start", "window_end")).alias(date_column))
-    unbounded = F.lit([run.run_id for run in runs if not run.window.bounded]).cast("array<bigint>")
-    in_windows = dates.join(totals, date_column, "left").fillna({"row_count": 0})
-    return totals.select(F.explode(unbounded).alias("run_id"), "*").unionByName(in_windows)
+    spans = [(run.run_id, run.window.start, run.window.end) for run in runs if run.window.bounded]
+    windows = small_frame(table.sparkSession, spans, "run_id bigint, first date, last date").where("first <= last")
+    dates = windows.select("run_id", F.explode(F.sequence("first", "last")).alias(date_column))
+    result = dates.join(totals, date_column, "left").fillna({"row_count": 0}).select("run_id", *totals.columns)
+    if unbounded := [run.run_id for run in runs if not run.window.bounded]:
+        return result.unionByName(totals.withColumn("run_id", F.explode(F.lit(unbounded).cast("array<bigint>"))))
+    return result

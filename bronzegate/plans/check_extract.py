@@ -39,8 +39,8 @@ def extract_routes(lake: Lakehouse, pages: PageLog, declarations: Sequence[Decla
     return summarise_open_routes(pages)
 
 
-def export_route(lake: Lakehouse, pages: PageLog, declaration: Declaration) -> DataFrame:
-    """Export a route as comma-separated CSV, and return the rows as read back from the files.
+def export_route(lake: Lakehouse, pages: PageLog, declaration: Declaration, path: str) -> DataFrame:
+    """Export a route to a new folder of comma-separated CSV, and return the rows as read back from the files.
 
     Fetches that aren't complete contribute nothing; they are listed in ``<route>_incomplete_fetches``.
     """
@@ -49,7 +49,7 @@ def export_route(lake: Lakehouse, pages: PageLog, declaration: Declaration) -> D
     _, seen = observed(incomplete, report.recreate, fetches=F.count("*"))
     if seen["fetches"]:
         log.warning("%s fetches of %s are not complete, see %s", seen["fetches"], declaration.name, report.name)
-    rows, path = route_texts(pages, declaration).drop("run_id"), lake.folder(f"{declaration.name}_csv")
+    rows = route_texts(pages, declaration).drop("run_id")
     write_csv(rows, path)
     return read_csv(lake.spark, path, schema=rows.schema)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzegate.functions.columns import quoted
-from bronzegate.operators.reconcile import side_counts, tag_sides
+from bronzegate.operators.sides import side_counts, tag_sides
 from bronzegate.storage.files import read_csv, write_csv
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from bronzegate.declarations import Declaration
 from bronzegate.functions.text import day_date
 from bronzegate.operators.lineage import stamp_lineage
-from bronzegate.operators.reconcile import SOURCE_ONLY, TARGET_ONLY, Reconciliation
+from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.operators.schemas import align_schema
+from bronzegate.operators.sides import SOURCE_ONLY, TARGET_ONLY
 from bronzegate.plans.table_writes import partitions_of, replace_run_rows
 from bronzegate.runs import Run
 from bronzegate.session import concurrently

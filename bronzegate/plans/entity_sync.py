@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from bronzegate.declarations import Entity
 from bronzegate.errors import RunFailed
 from bronzegate.functions.columns import quoted
-from bronzegate.operators.changes import DELETE, INSERT, UPDATE
+from bronzegate.operators.changes import COUNTED_CHANGES
 from bronzegate.operators.joins import attach, union_all
 from bronzegate.operators.statistics import load_records, stats_documents
 from bronzegate.plans.snapshot_sync import SnapshotSync, SyncCounts
@@ -26,10 +26,13 @@ from bronzegate.plans.statistics_log import publish_statistics
 from bronzegate.plans.table_writes import replace_run_rows
 from bronzegate.runs import MAX_RUNS, Run
 from bronzegate.session import concurrently
-from bronzegate.sources.entity_responses import SNAPSHOT, STATUSES, judge_snapshots, read_elements
+from bronzegate.sources.entity_responses import SNAPSHOT, STATUSES, assess_snapshots, read_elements
 from bronzegate.storage.scratch import collect_small, materialize
 from bronzegate.storage.tables import Lakehouse
 
+# The step of the lakehouse that these syncs report their statistics under.
+STEP = "bronzeStg"
+
 
 def entity_loads(responses: DataFrame, verdicts: DataFrame, entity: Entity) -> DataFrame:
     """The statistics record of each run with a valid snapshot; its times cover failed requests too."""
@@ -58,7 +61,7 @@ class EntityFeed:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return materialize(judge_snapshots(self._elements, self.entity), "snapshot-verdicts")
+        return materialize(assess_snapshots(self._elements, self.entity), "snapshot-verdicts")
 
     @cached_property
     def _tenants_by_status(self) -> list[Row]:
@@ -80,9 +83,9 @@ class EntityFeed:
 
     def log_outcomes(self, run: Run) -> None:
         """Write what the sync just did to each tenant. Counts are null for a tenant that failed."""
-        counted = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
+        counted = ("inserted", "updated", "deleted")
         changes = self.tables.changes.read().groupBy("tenant_id").agg(
-            *[F.count_if(F.col("change") == kind).alias(name) for name, kind in counted.items()]
+            *[F.count_if(F.col("change") == COUNTED_CHANGES[name]).alias(name) for name in counted]
         )
         valid = F.col("status") == "valid"
         outcomes = self.verdicts.where(F.col("run_id") == run.run_id).join(changes, "tenant_id", "left").select(
@@ -153,5 +156,5 @@ class EntitySync:
         loads = [
             feed.loads.withColumn("volume_mb", F.lit(volume).cast("decimal(18,6)")) for feed, volume in volumes.items()
         ]
-        named = union_all(loads).withColumns({"step": F.lit("bronzeStg"), "schema_name": F.lit(self.schema_name)})
-        return stats_documents(named.where(F.col("run_id") == run.run_id).drop("duration_seconds"), [run])
+        of_run = union_all(loads).where(F.col("run_id") == run.run_id)
+        return stats_documents(of_run.drop("duration_seconds"), [run], STEP, self.schema_name)

@@ -17,7 +17,7 @@ from bronzegate.functions.columns import total
 from bronzegate.functions.fitting import canonical_numeral
 from bronzegate.functions.text import strip
 from bronzegate.operators.joins import attach
-from bronzegate.operators.reconcile import SOURCE_ONLY, TARGET_ONLY, is_comparable, is_duplicate, lone_side, pair_sides
+from bronzegate.operators.sides import SOURCE_ONLY, TARGET_ONLY, is_comparable, is_duplicate, lone_side, pair_sides
 from bronzegate.session import concurrently
 from bronzegate.sources.exports import business_names, field_at, place_in_header, read_data_lines, read_headers
 from bronzegate.storage.scratch import collect_small, materialize
@@ -38,12 +38,8 @@ class Export:
 
 def _per_entity(values: dict[str, Sequence[str]]) -> Column:
     """The list of names that belongs to a row's entity."""
-    return F.coalesce(
-        *[
-            F.when(F.col("entity") == entity, F.lit(list(names)).cast("array<string>"))
-            for entity, names in values.items()
-        ]
-    )
+    lists = {entity: F.lit(list(names)).cast("array<string>") for entity, names in values.items()}
+    return F.coalesce(*[F.when(F.col("entity") == entity, names) for entity, names in lists.items()])
 
 
 class ExportComparison:
@@ -61,14 +57,11 @@ class ExportComparison:
 
     def columns(self) -> DataFrame:
         """Each business column name with its ``presence`` and its position on each side."""
-        names = self.headers.select(
-            "entity", "side", F.posexplode(business_names("header")).alias("place", "column_name")
-        )
-        positions = names.groupBy("entity", "column_name").agg(
-            *[
-                F.min(F.when(F.col("side") == side, F.col("place") + 1)).alias(f"{side}_position")
-                for side in ("source", "target")
-            ]
+        places = F.posexplode(business_names("header")).alias("place", "column_name")
+        position, in_source = F.col("place") + 1, F.col("side") == "source"
+        positions = self.headers.select("entity", "side", places).groupBy("entity", "column_name").agg(
+            F.min(F.when(in_source, position)).alias("source_position"),
+            F.min(F.when(~in_source, position)).alias("target_position"),
         )
         presence = F.when(F.isnull("target_position"), SOURCE_ONLY).when(F.isnull("source_position"), TARGET_ONLY)
         return positions.select(
@@ -174,7 +167,6 @@ def validate_exports(lake: Lakehouse, lines: DataFrame, exports: Export | Sequen
         "cells": comparison.cells(),
         "verdicts": comparison.verdicts(),
     }
-    concurrently(
-        lake.spark, [partial(lake.table(f"validation_{name}").recreate, rows) for name, rows in findings.items()]
-    )
+    writes = [partial(lake.table(f"validation_{name}").recreate, rows) for name, rows in findings.items()]
+    concurrently(lake.spark, writes)
     return lake.table("validation_verdicts").read()

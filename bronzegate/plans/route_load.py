@@ -8,7 +8,7 @@ attempt of the same run wrote, so a run that stopped anywhere is simply started
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property, partial
 from itertools import takewhile
@@ -36,6 +36,9 @@ from bronzegate.storage.tables import Lakehouse, Table, Volume
 # How far back the first load of an empty fact table reaches.
 BACKFILL_FROM = date(2020, 1, 1)
 
+# The step of the lakehouse that these loads report their statistics under.
+STEP = "bronze"
+
 LOADED, SKIPPED = "loaded", "skipped"
 
 _PLACE = ["fetch_id", "page", "position"]
@@ -57,11 +60,12 @@ class RouteOutcome:
 @dataclass(frozen=True)
 class LoadReport:
     run: Run
-    routes: list[RouteOutcome] = field(default_factory=list)
+    routes: list[RouteOutcome]
 
     @property
     def failures(self) -> list[str]:
-        return [f"{o.route}: {o.status} {o.detail}".strip() for o in self.routes if o.status not in (LOADED, SKIPPED)]
+        refused = [step for step in self.routes if step.status not in (LOADED, SKIPPED)]
+        return [f"{step.route}: {step.status} {step.detail}".strip() for step in refused]
 
     def raise_for_failures(self) -> None:
         if self.failures:
@@ -117,13 +121,13 @@ class RouteLoader:
         provision(lake, declarations)
 
     @cached_property
-    def _judged(self) -> DataFrame:
-        judged = self.log.deliveries(list(self.declarations.values()))
-        return materialize(judged.where(F.col("status") != "undeclared"), "deliveries")
+    def _assessed(self) -> DataFrame:
+        assessed = self.log.deliveries(list(self.declarations.values()))
+        return materialize(assessed.where(F.col("status") != "undeclared"), "deliveries")
 
     @cached_property
     def deliveries(self) -> dict[tuple[int, str], Row]:
-        verdicts = self._judged.select("run_id", "route", "status", "extra_columns", "missing_columns")
+        verdicts = self._assessed.select("run_id", "route", "status", "extra_columns", "missing_columns")
         rows = collect_small(verdicts, MAX_RUNS * len(self.declarations), "deliveries")
         return {(row.run_id, row.route): row for row in rows}
 
@@ -211,13 +215,12 @@ class RouteLoader:
     def _statistics_row(self, report: LoadReport) -> DataFrame:
         sizes = [(outcome.route, outcome.volume.megabytes()) for outcome in report.routes]
         volumes = small_frame(self.lake.spark, sizes, "entity string, volume_mb decimal(18,2)")
-        loads = delivery_loads(self._judged.where(F.col("run_id") == report.run.run_id)).join(volumes, "entity")
-        named = loads.withColumns({"step": F.lit("bronze"), "schema_name": F.lit(self.schema_name)})
-        return stats_documents(named, [report.run])
+        loads = delivery_loads(self._assessed.where(F.col("run_id") == report.run.run_id)).join(volumes, "entity")
+        return stats_documents(loads, [report.run], STEP, self.schema_name)
 
 
 def delivery_loads(deliveries: DataFrame) -> DataFrame:
-    """The statistics record of each judged delivery."""
+    """The statistics record of each assessed delivery."""
     return load_records(
         deliveries.select(
             "run_id",

@@ -18,12 +18,8 @@ from pyspark.sql import functions as F
 from bronzegate.errors import SnapshotRefused
 from bronzegate.functions.columns import total
 from bronzegate.operators.changes import (
-    CONFLICT,
-    DELETE,
-    INSERT,
+    COUNTED_CHANGES,
     NULL_KEY,
-    UNCHANGED,
-    UPDATE,
     ChangeSet,
     compare_snapshot,
     empty_history,
@@ -45,6 +41,7 @@ from bronzegate.storage.tables import Lakehouse
 # A slice of the current table: a condition on its rows, or a frame of the column values that it covers.
 Scope = Column | DataFrame
 
+_LAST_RUN = "last_synced_run"
 _WIDENING_RUN = "widened_by_run"
 
 
@@ -82,6 +79,16 @@ def _split(rows: DataFrame, scope: Scope | None) -> tuple[DataFrame, DataFrame]:
     return rows.where(scope), rows.where(~F.coalesce(scope, F.lit(False)))
 
 
+def _key_counts() -> dict[str, Column]:
+    change = F.col("change")
+    return {
+        "null_key_rows": total(F.when(change == NULL_KEY, F.col("snapshot_rows"))),
+        **{name: F.count_if(change == kind) for name, kind in COUNTED_CHANGES.items()},
+        "stored_keys": F.count_if((F.col("stored_rows") > 0) & (change != NULL_KEY)),
+        "repeated_keys": F.count_if(F.col("stored_rows") > 1),
+    }
+
+
 class SnapshotSync:
     """Syncs snapshots into the table ``name`` by ``key``, creating it on the first run.
 
@@ -117,14 +124,22 @@ class SnapshotSync:
         self.merge(pending)
         return pending.counts
 
+    @property
+    def last_run_id(self) -> int | None:
+        """The last run whose merge finished."""
+        noted = self.current.get_property(_LAST_RUN) if self.current.exists() else None
+        return None if noted is None else int(noted)
+
     def prepare(self, run: Run, snapshot: DataFrame, scope: Scope | None = None) -> PendingSync:
         """Stage the snapshot, compare it with the current table, and decide whether to go on."""
+        if self.last_run_id is not None and run.run_id < self.last_run_id:
+            raise self._refused(f"is older than that of run {self.last_run_id}, which it would undo")
         staged_rows = replace_stage(self.stage, snapshot, run)
         staged = self.stage.read()
         if not staged_rows and not self.allow_empty:
-            raise SnapshotRefused(f"{self.current.name}: the snapshot is empty")
+            raise self._refused("is empty")
         if scope is not None and not _split(staged, scope)[1].isEmpty():
-            raise SnapshotRefused(f"{self.current.name}: the snapshot has rows outside its scope")
+            raise self._refused("has rows outside its scope")
 
         stored, widens = staged.limit(0), False
         if self.current.exists():
@@ -134,27 +149,18 @@ class SnapshotSync:
         staged = pad_columns(staged, stored.schema)
         inside, outside = _split(stored, scope)
         keys = compare_snapshot(inside, staged, self.key, self.tracking, ~written_by(run) if widens else None)
+        _, seen = observed(keys, self.changes.recreate, **_key_counts())
 
-        change, is_stored = F.col("change"), F.col("stored_rows") > 0
-        _, seen = observed(
-            keys,
-            self.changes.recreate,
-            null_key_rows=total(F.when(change == NULL_KEY, F.col("snapshot_rows"))),
-            conflict_keys=F.count_if(change == CONFLICT),
-            inserted=F.count_if(change == INSERT),
-            updated=F.count_if(change == UPDATE),
-            unchanged=F.count_if(change == UNCHANGED),
-            deleted=F.count_if(change == DELETE),
-            stored_keys=F.count_if(is_stored & (change != NULL_KEY)),
-            repeated_keys=F.count_if(F.col("stored_rows") > 1),
-        )
         stored_keys, repeated_keys = seen.pop("stored_keys"), seen.pop("repeated_keys")
         counts = SyncCounts(staged_rows, **seen)
         if self.guard and not self.guard.accepts(staged_rows - counts.null_key_rows, counts.deleted, stored_keys):
-            raise SnapshotRefused(f"{self.current.name}: the snapshot lacks {counts.deleted} of {stored_keys} keys")
+            raise self._refused(f"lacks {counts.deleted} of {stored_keys} keys")
         changes = ChangeSet(self.changes.read(), self.key, repeats_in=inside if repeated_keys else None)
         return PendingSync(run, staged, changes, outside, widens, counts)
 
+    def _refused(self, reason: str) -> SnapshotRefused:
+        return SnapshotRefused(f"{self.current.name}: the snapshot {reason}")
+
     def set_aside(self, pending: PendingSync) -> None:
         """Quarantine the snapshot rows with a null or conflicting key."""
         none = pending.counts.null_key_rows + pending.counts.conflict_keys == 0
@@ -176,11 +182,13 @@ class SnapshotSync:
         """Write the next state. Of a partitioned table, only partitions with a change are rewritten."""
         if pending.widens:
             self.current.set_property(_WIDENING_RUN, str(pending.run.run_id))
-        changes, counts = pending.changes, pending.counts
         self.current.declare(nullable(pending.snapshot.schema))
-        if not counts.inserted + counts.updated + counts.deleted:
-            return
-        merged = changes.merged().unionByName(pending.out_of_scope)
+        if pending.counts.inserted + pending.counts.updated + pending.counts.deleted:
+            self._write(pending.changes, pending.out_of_scope)
+        self.current.set_property(_LAST_RUN, str(pending.run.run_id))
+
+    def _write(self, changes: ChangeSet, out_of_scope: DataFrame) -> None:
+        merged = changes.merged().unionByName(out_of_scope)
         if self.current.layout.partition_by:
             touched = partitions_of(self.current, changes.written().unionByName(changes.replaced().drop("change")))
             self.current.replace_partitions(merged.where(self.current.within(touched)), vacate=touched)
@@ -199,6 +207,8 @@ class SnapshotSync:
         current, history = split_spans(materialize(spans(series), "versions"), series.columns, runs)
         self.history.replace_partitions(widened_to(self.history, history, ["run_id"]))
         self.current.replace(widened_to(self.current, current))
+        if series.run_ids:
+            self.current.set_property(_LAST_RUN, str(series.run_ids[-1]))
 
     def read_history(self) -> DataFrame:
         """The history table, or no rows in its shape if nothing was ever archived."""

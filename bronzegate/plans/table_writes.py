@@ -56,8 +56,6 @@ def upsert_into(table: Table, rows: DataFrame, key: Sequence[str], keys_move: bo
         table.replace(upsert(current, rows, key))
         return
     moved = attach(current, rows.select(*map(quoted, key)), key, "semi") if keys_move else rows.limit(0)
-    touched = partitions_of(table, rows.unionByName(moved))
-    if touched:
-        table.replace_partitions(
-            upsert(current.where(table.within(touched)), rows, key), vacate=touched if keys_move else ()
-        )
+    if touched := partitions_of(table, rows.unionByName(moved)):
+        merged = upsert(current.where(table.within(touched)), rows, key)
+        table.replace_partitions(merged, vacate=touched if keys_move else ())

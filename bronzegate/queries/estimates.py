@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.text import day_date
 from bronzegate.operators import sketches
-from bronzegate.operators.reconcile import from_source
+from bronzegate.operators.sides import from_source
 from bronzegate.queries.inputs import Inputs
 from bronzegate.trade import SALES
 

@@ -37,7 +37,8 @@ def read_routes_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_docs_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check extract of documents, exported as CSV and read back as text."""
-    return export_route(Lakehouse.scratch(spark), Inputs(spark, data_dir).page_log("open", DOCS.name), DOCS)
+    lake, pages = Lakehouse.scratch(spark), Inputs(spark, data_dir).page_log("open", DOCS.name)
+    return export_route(lake, pages, DOCS, lake.folder("docs"))
 
 
 def land_raw_responses(spark: SparkSession, data_dir: str) -> DataFrame:

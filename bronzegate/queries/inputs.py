@@ -10,10 +10,15 @@ from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.runs import Run, read_runs
 from bronzegate.sources.pages import PageLog
-from bronzegate.trade import OUTLETS, SALES
+from bronzegate.trade import BUYERS, DOCS, EMP, OUTLETS, PRODUCTS, SALES
+
+# The declared tables that have rows from before the runs.
+STORED = (SALES, DOCS, EMP, BUYERS, PRODUCTS)
 
 
 class Inputs:
+    """Readers for one folder. ``README.md`` lists the tables."""
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")

@@ -16,12 +16,12 @@ from bronzegate.operators.reloads import arrival_lags, restatements, stale_days
 from bronzegate.operators.statistics import stats_documents
 from bronzegate.plans.entity_sync import entity_loads
 from bronzegate.plans.provisioning import import_rows
-from bronzegate.plans.route_load import RouteLoader, delivery_loads
+from bronzegate.plans.route_load import STEP, RouteLoader, delivery_loads
 from bronzegate.plans.statistics_log import publish_or_warn, publish_statistics
 from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.inputs import Inputs
 from bronzegate.runs import MAX_RUNS
-from bronzegate.sources.entity_responses import judge_snapshots, read_elements
+from bronzegate.sources.entity_responses import assess_snapshots, read_elements
 from bronzegate.sources.pages import DELIVERY
 from bronzegate.storage.scratch import collect_small, materialize, small_frame
 from bronzegate.storage.tables import Lakehouse
@@ -60,9 +60,8 @@ def load_report_routes(spark: SparkSession, data_dir: str) -> DataFrame:
             (run.run_id, step.route, step.status, step.records, step.written, step.volume.rows)
             for step in report.routes
         ]
-    return small_frame(
-        spark, steps, "run_id bigint, route string, status string, records bigint, written bigint, table_rows bigint"
-    )
+    schema = "run_id bigint, route string, status string, records bigint, written bigint, table_rows bigint"
+    return small_frame(spark, steps, schema)
 
 
 def load_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +100,16 @@ def load_docs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for run in runs[:-1]:
         loader.load_route(run, DOCS.name)
     for run in runs[-1:]:
+        # The first attempt gets no further than the stage.
         loader.stage(run, DOCS.name)
 
+        # The second publishes one day of the delivery.
         loader = started()
         staged = loader.stage(run, DOCS.name)
         first_day = staged.rows.where(is_loadable()).agg(F.min("day")).collect()[0][0]
         loader.publish(replace(staged, rows=staged.rows.where(F.col("day") == first_day)))
 
+        # The third is an ordinary run that knows nothing of the other two.
         started().load_route(run, DOCS.name)
     return lake.reopened().table(DOCS.name).read()
 
@@ -162,9 +164,7 @@ def publish_load_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = inputs.page_log("counted").deliveries(ROUTES)
     failed_runs = deliveries.where(F.col("status") != "sound").select("run_id")
     loads = delivery_loads(deliveries.join(failed_runs, "run_id", "anti")).drop("duration_seconds")
-    documents = stats_documents(
-        loads.withColumns({"step": F.lit("bronze"), "schema_name": F.lit("trade")}), inputs.runs()
-    )
+    documents = stats_documents(loads, inputs.runs(), STEP, "trade")
     table = Lakehouse.scratch(spark).table("load_statistics")
     return table.read() if publish_or_warn(table, documents) else documents
 
@@ -175,7 +175,7 @@ def entity_load_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = delivery_loads(inputs.page_log("counted").deliveries(ROUTES).where(F.col("status") == "sound"))
     responses = inputs.crm_responses()
     for entity in ENTITIES:
-        verdicts = judge_snapshots(read_elements(responses, entity), entity)
+        verdicts = assess_snapshots(read_elements(responses, entity), entity)
         loads = loads.unionByName(entity_loads(responses, verdicts, entity), allowMissingColumns=True)
     table = Lakehouse.scratch(spark).table("entity_statistics")
     publish_statistics(table, loads)

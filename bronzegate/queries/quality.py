@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,52 +10,40 @@ from bronzegate.functions.text import day_date
 from bronzegate.operators import quality
 from bronzegate.operators.identity import identity_groups, reporting_lines
 from bronzegate.operators.joins import union_all
-from bronzegate.queries.inputs import Inputs
+from bronzegate.queries.inputs import STORED, Inputs
 from bronzegate.trade import BUYERS, DOCS, EMP, OUTLETS, PRODUCTS, SALES, SALES_TOTALS
 
 
-def _per_table(
-    inputs: Inputs, tables: Iterable[Declaration], check: Callable[[DataFrame, Declaration], DataFrame]
-) -> DataFrame:
-    return union_all(
-        [
-            check(inputs.stored(table), table).select(F.lit(f"stored_{table.name}").alias("table_name"), "*")
-            for table in tables
-        ]
-    )
+def _by_table(findings: dict[Declaration, DataFrame]) -> DataFrame:
+    named = [rows.select(F.lit(f"stored_{table.name}").alias("table_name"), "*") for table, rows in findings.items()]
+    return union_all(named)
 
 
 def find_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unique the key of each stored table really is; the loaders only assume so."""
-    return _per_table(
-        Inputs(spark, data_dir),
-        (SALES, DOCS, EMP, BUYERS, PRODUCTS),
-        lambda rows, table: quality.key_health(rows, table.key),
-    )
+    inputs = Inputs(spark, data_dir)
+    return _by_table({table: quality.key_health(inputs.stored(table), table.key) for table in STORED})
 
 
 def find_broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that point to a buyer, product, representative, document or outlet that was never loaded."""
     inputs = Inputs(spark, data_dir)
     dimensions = {table.key[0]: inputs.stored(table) for table in (BUYERS, PRODUCTS, EMP, DOCS)}
-    return quality.dangling_values(
-        inputs.stored(SALES), "day", dimensions | {"outletref": inputs.outlet_snapshots().rows}
-    )
+    dimensions["outletref"] = inputs.outlet_snapshots().rows
+    return quality.dangling_values(inputs.stored(SALES), "day", dimensions)
 
 
 def check_lines_against_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents whose separately loaded lines and header disagree, or of which one is missing."""
     inputs = Inputs(spark, data_dir)
-    return quality.lines_against_headers(
-        inputs.stored(SALES), inputs.stored(DOCS), "docref", ["day", "buyerid", "doctypeid"]
-    )
+    lines, headers = inputs.stored(SALES), inputs.stored(DOCS)
+    return quality.lines_against_headers(lines, headers, "docref", ["day", "buyerid", "doctypeid"])
 
 
 def find_docs_in_several_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents stored under more than one day, left behind when a reload moved them."""
-    return _per_table(
-        Inputs(spark, data_dir), (SALES, DOCS), lambda rows, _: quality.keys_in_several_days(rows, "docref", "day")
-    )
+    stored = Inputs(spark, data_dir).stored
+    return _by_table({table: quality.keys_in_several_days(stored(table), "docref", "day") for table in (SALES, DOCS)})
 
 
 def find_missing_buyer_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +54,8 @@ def find_missing_buyer_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which runs wrote each day of sales and documents and when, exposing mixed and unstamped days."""
-    return _per_table(Inputs(spark, data_dir), (SALES, DOCS), lambda rows, _: quality.partition_writers(rows, "day"))
+    stored = Inputs(spark, data_dir).stored
+    return _by_table({table: quality.partition_writers(stored(table), "day") for table in (SALES, DOCS)})
 
 
 def profile_outlet_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +74,8 @@ def sales_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlet_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest outlets, grouped by being linked through a shop id or a firm number, however indirectly."""
-    return identity_groups(
-        Inputs(spark, data_dir).outlet_snapshots().last(), "outletref", ["outletuniqueref", "edrpou"]
-    )
+    outlets = Inputs(spark, data_dir).outlet_snapshots().last()
+    return identity_groups(outlets, "outletref", ["outletuniqueref", "edrpou"])
 
 
 def supervisor_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,13 +8,11 @@ from bronzegate.functions.text import day_date
 from bronzegate.operators.windows import totals_per_window_date
 from bronzegate.plans.provisioning import describe_columns, import_rows, provision
 from bronzegate.plans.table_writes import widened_to
-from bronzegate.queries.inputs import Inputs
+from bronzegate.queries.inputs import STORED, Inputs
 from bronzegate.session import concurrently
 from bronzegate.storage.scratch import small_frame
 from bronzegate.storage.tables import Lakehouse
-from bronzegate.trade import BUYERS, DOCS, EMP, PRODUCTS, SALES, SALES_TOTALS, TABLES
-
-STORED = (SALES, DOCS, EMP, BUYERS, PRODUCTS)
+from bronzegate.trade import SALES_TOTALS, TABLES
 
 
 def provision_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,19 +27,12 @@ def measure_table_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, day partitions and size on storage of each stored table, once written."""
     inputs = Inputs(spark, data_dir)
     tables = import_rows(Lakehouse.scratch(spark), {table: inputs.stored(table) for table in STORED})
-    rows = [
-        (
-            table.name,
-            volume.rows,
-            len(table.partitions()) if table.layout.partition_by else None,
-            volume.size_bytes,
-            volume.megabytes(),
-        )
-        for table, volume in zip(tables, concurrently(spark, [table.volume for table in tables]))
-    ]
-    return small_frame(
-        spark, rows, "table_name string, row_count bigint, day_count bigint, size_bytes bigint, volume_mb decimal(18,2)"
-    )
+    rows = []
+    for table, volume in zip(tables, concurrently(spark, [table.volume for table in tables])):
+        days = len(table.partitions()) if table.layout.partition_by else None
+        rows.append((table.name, volume.rows, days, volume.size_bytes, volume.megabytes()))
+    schema = "table_name string, row_count bigint, day_count bigint, size_bytes bigint, volume_mb decimal(18,2)"
+    return small_frame(spark, rows, schema)
 
 
 def read_date_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def read_elements(responses: DataFrame, entity: Entity) -> DataFrame:
     return typed.withColumn("problems", _problems(entity)).drop("place", "record")
 
 
-def judge_snapshots(elements: DataFrame, entity: Entity) -> DataFrame:
+def assess_snapshots(elements: DataFrame, entity: Entity) -> DataFrame:
     """One row per run and tenant with its number of ``records`` and the first of ``STATUSES`` that applies."""
     misshapen = F.exists("problems", lambda found: found["problem"].isin(*_STRUCTURE_PROBLEMS))
     keys = elements.groupBy(*SNAPSHOT, "found", *[quoted(name.lower()) for name in entity.key]).agg(

@@ -13,14 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bronzegate.declarations import EXPORT_MARKER
 from bronzegate.functions.csv_text import split_fields
 from bronzegate.functions.fitting import fit_text
 from bronzegate.functions.text import strip
 from bronzegate.operators.ranking import number_rows
 from bronzegate.storage.scratch import materialize
 
-# The lineage that lakehouse exports start with, and the record marker of CRM exports.
-TECHNICAL_COLUMNS = ["TechExecutorRunID", "TechProcessorRunID", "TechProcessingDateTime", "TechBusinessDateTime", "_"]
+# Lineage as lakehouse exports spell it, and the record marker of CRM exports.
+TECHNICAL_COLUMNS = [
+    "TechExecutorRunID",
+    "TechProcessorRunID",
+    "TechProcessingDateTime",
+    "TechBusinessDateTime",
+    EXPORT_MARKER,
+]
 
 
 def read_export_lines(spark: SparkSession, path: str, entity: str, side: str, separator: str) -> DataFrame:

@@ -13,8 +13,8 @@ from bronzegate.operators.joins import attach
 from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
 
 
-def _count(condition: Column, weight: Column | str) -> Column:
-    return total(F.when(condition, F.col(weight) if isinstance(weight, str) else weight))
+def _records_where(condition: Column) -> Column:
+    return total(F.when(condition, F.col("records")))
 
 
 def audit_pages(log: PageLog) -> DataFrame:
@@ -52,7 +52,7 @@ def account_requests(log: PageLog) -> DataFrame:
     outcome = F.when(F.col("outcome") == "waiting", "unanswered").otherwise(F.col("outcome"))
     return on_the_way.groupBy(*FETCH, outcome.alias("outcome")).agg(
         F.count_if("was_read").alias("pages"),
-        _count(F.col("was_read"), "records").alias("records"),
+        _records_where(F.col("was_read")).alias("records"),
         F.sum("requests").alias("requests"),
         F.count_if("renewed").alias("renewals"),
     )
@@ -66,8 +66,8 @@ def summarise_open_routes(log: PageLog) -> DataFrame:
         F.count_if(page == end).alias("fetches"),
         F.count_if((page == end) & ~complete).alias("failed_fetches"),
         F.count_if(read).alias("pages"),
-        _count(read, "records").alias("records"),
-        _count(complete & (page > end), "records").alias("ignored_records"),
+        _records_where(read).alias("records"),
+        _records_where(complete & (page > end)).alias("ignored_records"),
     )
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzegate.declarations import Declaration
+from bronzegate.functions.columns import total
 from bronzegate.functions.raw_json import STRICT, is_json, tag_scalars
 from bronzegate.functions.text import day_date
 from bronzegate.operators.joins import attach
@@ -86,8 +87,8 @@ def _answer(envelope: Column, lacks_part: Column, is_last: Column, total_pages:
 
 
 def _counted_answer(envelope: Column) -> Column:
-    current, total = envelope["currentPage"], envelope["totalPages"]
-    return _answer(envelope, current.isNull() | total.isNull(), current >= total, total)
+    current, pages = envelope["currentPage"], envelope["totalPages"]
+    return _answer(envelope, current.isNull() | pages.isNull(), current >= pages, pages)
 
 
 def _open_answer(envelope: Column) -> Column:
@@ -140,7 +141,7 @@ def walk_pages(index: DataFrame) -> DataFrame:
 
 
 def _records_read() -> Column:
-    return F.coalesce(F.sum(F.when(F.col("was_read"), F.col("records"))), F.lit(0))
+    return total(F.when(F.col("was_read"), F.col("records")))
 
 
 def summarise_fetches(walked: DataFrame) -> DataFrame:
@@ -150,7 +151,7 @@ def summarise_fetches(walked: DataFrame) -> DataFrame:
     )
 
 
-def judge_deliveries(walked: DataFrame, declarations: Sequence[Declaration]) -> DataFrame:
+def assess_deliveries(walked: DataFrame, declarations: Sequence[Declaration]) -> DataFrame:
     """One row per delivery with its counts, times, differences in field names and ``status``.
 
     The status is the first that applies of ``undeclared``, ``fetch_failed``, ``empty``,
@@ -201,7 +202,7 @@ class PageLog:
         return summarise_fetches(self.pages)
 
     def deliveries(self, declarations: Sequence[Declaration]) -> DataFrame:
-        return judge_deliveries(self.pages, declarations)
+        return assess_deliveries(self.pages, declarations)
 
     def complete_pages(self) -> DataFrame:
         """The pages read in complete fetches."""

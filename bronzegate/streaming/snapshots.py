@@ -19,8 +19,6 @@ from bronzegate.session import concurrently
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.streaming.jobs import StreamJob, with_batch_id
 
-_SYNCED_THROUGH = "synced_through_run"
-
 
 class SnapshotStream(StreamJob):
     """Syncs snapshots that arrive in run order, each possibly over several batches.
@@ -54,11 +52,9 @@ class SnapshotStream(StreamJob):
         runs = {run.run_id: run for run in self.runs()} if run_ids else {}
         for run_id in run_ids:
             # A repeated batch can bring back part of a snapshot that is synced already.
-            synced_through = self.inbox.get_property(_SYNCED_THROUGH)
-            if synced_through is None or run_id > int(synced_through):
+            if self.sync.last_run_id is None or run_id > self.sync.last_run_id:
                 snapshot = self.inbox.read().where(F.col("run_id") == run_id).drop("run_id", "batch_id")
                 self.sync.run(runs[run_id], snapshot)
-                self.inbox.set_property(_SYNCED_THROUGH, str(run_id))
             self.inbox.drop_partitions(part for part in self.inbox.partitions() if int(part[0]) == run_id)
 
 

@@ -40,7 +40,7 @@ def problems_of(record, entity):
             yield name, "misfit"
 
 
-def judge(snapshot, entity):
+def assess(snapshot, entity):
     """A snapshot's status, and its typed rows by key if it is valid."""
     if snapshot is None:
         return "fetch_failed", None
@@ -62,7 +62,7 @@ def synced(tables, entity):
     """The outcomes, the final current rows and the history of an entity."""
     outcomes, state, history = [], {}, []
     for (run_id, tenant_id), (_, snapshot) in attempts(tables, entity).items():
-        status, new = judge(snapshot, entity)
+        status, new = assess(snapshot, entity)
         counts = dict(records=None, inserted=None, updated=None, deleted=None)
         if new is not None:
             old = state.get(tenant_id, {})

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bronzegate.operators import sketches
-from bronzegate.operators.reconcile import tag_sides
+from bronzegate.operators.sides import tag_sides
 from bronzegate.queries import estimates, reconciliation
 from bronzegate.trade import SALES
 from tests.helpers import frame, records

@@ -12,7 +12,7 @@ from bronzegate.operators.changes import ChangeSet, compare_snapshot
 from bronzegate.operators.guards import DeleteGuard
 from bronzegate.operators.lineage import stamp_lineage
 from bronzegate.plans.snapshot_sync import SnapshotSync, SyncCounts
-from tests.helpers import bag, files_of, frame, night
+from tests.helpers import assert_same_rows, bag, files_of, frame, night, records
 
 
 def shops(spark, *rows):
@@ -83,6 +83,8 @@ def test_doubtful_snapshots_are_refused_before_anything_is_merged(spark, lake):
             sync.run(night(2), shops(spark, *snapshot), scope)
     assert sync.current.read().count() == 10 and not history_of(sync)
     assert sync.run(night(2), shops(spark, *rows[:9])).deleted == 1
+    with pytest.raises(SnapshotRefused, match="older"):
+        sync.run(night(1), shops(spark, *rows))
     assert SnapshotSync(lake, "shops", ["id"], allow_empty=True).run(night(3), shops(spark)).deleted == 9
 
 
@@ -106,6 +108,21 @@ def test_a_scoped_merge_rewrites_only_changed_partitions_inside_the_scope(spark,
     assert history_of(sync) == {(2, "Update", "exec-1", 3, "open 2"): 2, (2, "Delete", "exec-1", 4, "open 3"): 1}
 
 
+def test_a_backfill_equals_nightly_syncs_and_can_be_continued_by_them(spark, lake):
+    nights = {1: [(1, "a"), (2, "b")], 2: [(1, "x"), (1, "y"), (None, "z")], 3: [(1, "c"), (2, "b")], 4: [(2, "d")]}
+    nightly, backfilled = SnapshotSync(lake, "nightly", ["id"]), SnapshotSync(lake, "backfilled", ["id"])
+    for number, rows in nights.items():
+        nightly.run(night(number), shops(spark, *rows))
+    backlog = [(number, *row) for number in (1, 2, 3) for row in nights[number]]
+    backlog = frame(spark, backlog, "run_id bigint, id int, name string")
+    backfilled.backfill(backlog, [night(number) for number in nights])
+    backfilled.run(night(4), shops(spark, *nights[4]))
+    assert_same_rows(backfilled.current.read(), records(nightly.current.read()))
+    assert_same_rows(backfilled.read_history(), records(nightly.read_history()))
+    with pytest.raises(ValueError, match="needs a new table"):
+        backfilled.backfill(backlog, [])
+
+
 snapshots = st.dictionaries(st.integers(0, 9), st.none() | st.sampled_from(["", "a", "a ", "A"]))
 
 

@@ -13,6 +13,7 @@ from bronzegate.errors import IncompatibleChange, SchemaMismatch
 from bronzegate.operators.schemas import align_schema
 from bronzegate.plans.table_writes import replace_stage, upsert_into
 from bronzegate.queries import tables as table_queries
+from bronzegate.queries.inputs import STORED
 from bronzegate.storage.files import read_csv, write_csv
 from bronzegate.storage.scratch import collect_small, scratch_path
 from bronzegate.trade import TABLES
@@ -131,7 +132,7 @@ def test_collecting_bookkeeping_rows_has_a_limit(spark):
 def test_provisioning_describes_the_declarations_and_the_stored_rows(spark, odd):
     expected = []
     for table in TABLES:
-        stored = odd[f"stored_{table.name}"] if table in table_queries.STORED else []
+        stored = odd[f"stored_{table.name}"] if table in STORED else []
         for position, field in enumerate(table.schema, start=1):
             filled = sum(row[field.name] is not None for row in stored)
             described = (field.dataType.simpleString(), not field.nullable, field.name == table.day_column, filled)
@@ -142,7 +143,7 @@ def test_provisioning_describes_the_declarations_and_the_stored_rows(spark, odd)
 
 def test_volumes_count_rows_and_days(spark, odd):
     found = {row["table_name"]: row for row in records(table_queries.measure_table_volume(spark, odd.folder))}
-    for table in table_queries.STORED:
+    for table in STORED:
         stored, row = odd[f"stored_{table.name}"], found.pop(table.name)
         assert row["row_count"] == len(stored)
         assert row["day_count"] == (len({row["day"] for row in stored}) if table.day_column else None)
