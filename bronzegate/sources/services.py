@@ -115,13 +115,13 @@ def fetch_all(fetches: DataFrame, request: Callable[[DataFrame], DataFrame]) ->
     normally through ``request_pages``. Pages requested beyond a fetch's end are landed too, and
     ignored by every reader.
     """
-    waves, described = [], []
+    waves = []
     wanted = fetches.withColumn("page", F.lit(1))
     while True:
-        waves.append(materialize(request(wanted), "responses"))
-        described.append(describe_responses(waves[-1]))
-        index = materialize(index_pages(union_all(described)), "page-index")
+        # Each response is stored with its summary, so later waves don't parse it again.
+        waves.append(materialize(describe_responses(request(wanted)), "responses"))
+        index = materialize(index_pages(union_all(waves)), "page-index")
         spans, unfinished = materialize_counting(_next_spans(index), "page-spans")
         if not unfinished:
-            return PageLog(union_all(waves), index)
+            return PageLog(union_all(waves).drop("answer"), index)
         wanted = _pages_between(attach(fetches, spans, FETCH, "inner"))

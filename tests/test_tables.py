@@ -16,6 +16,7 @@ from bronzegate.queries import tables as table_queries
 from bronzegate.queries.inputs import STORED
 from bronzegate.storage.files import read_csv, write_csv
 from bronzegate.storage.scratch import collect_small, scratch_path
+from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import TABLES
 from tests.helpers import bag, files_of, frame, night, records
 
@@ -66,6 +67,14 @@ def test_a_failed_write_leaves_the_old_rows(spark, lake, partition_by):
     assert bag(lake.reopened().table("facts").read(), "id") == {(4,): 1}
 
 
+def test_a_table_stays_in_its_folder_whatever_the_folder_is_called(spark, tmp_path):
+    table = Lakehouse(spark, "oddly_placed", f"{tmp_path}/a b%20'c").table("facts").declare(FACTS)
+    for number in range(3):
+        table.replace(facts(spark, ("a", number)))
+    assert bag(table.read(), "id") == {(2,): 1}
+    assert [path.name for path in tmp_path.iterdir()] == ["a b%20'c"]
+
+
 def test_columns_are_added_but_types_and_partitioning_stay(spark, lake):
     table = lake.table("facts").declare(FACTS, ["day"])
     table.append(facts(spark, ("a", 1)))
