@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach, attach_measured
 from bronzegate.operators.quality import look_up
 from bronzegate.storage.scratch import materialize
 
@@ -72,7 +72,7 @@ def unusual_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
         .when(price_unusual, F.when(price_distance > 0, "price_high").otherwise("price_low"))
         .when(qty_unusual & (qty_distance > 0), "quantity_high")
     )
-    flagged = attach(lines, _learn_norms(lines, products), ["productid"]).select(
+    flagged = attach_measured(lines, _learn_norms(lines, products), ["productid"]).select(
         *sales.columns,
         F.round("unit_price", 3).alias("unit_price"),
         F.round(F.pow(10.0, "norm.log_price.centre"), 3).alias("usual_price"),

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.functions.columns import has_null, quoted
+from bronzegate.functions.columns import has_null, quoted, total
+from bronzegate.functions.fingerprints import joined_text
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, lineage_values
 from bronzegate.runs import Run
@@ -31,6 +32,11 @@ COUNTED_CHANGES = {
     "deleted": DELETE,
 }
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+# More than Spark needs for a field in a broadcast row, beside its text.
+_BYTES_PER_FIELD = 32
+
 
 def compare_snapshot(
     current: DataFrame,
@@ -80,17 +86,32 @@ def compare_snapshot(
     )
 
 
+def exception_bytes(key: Sequence[str]) -> Column:
+    """An aggregate over ``compare_snapshot``: the size of the keys that ``ChangeSet`` joins back."""
+    is_exception = F.col("change").isin(NULL_KEY, CONFLICT) | (F.col("stored_rows") > 1)
+    size = F.octet_length(joined_text([F.col(quoted(name)) for name in key])) + _BYTES_PER_FIELD * (len(key) + 1)
+    return total(F.when(is_exception, size))
+
+
 @dataclass(frozen=True)
 class ChangeSet:
     """The result of ``compare_snapshot``, read as rows to keep, archive, write and set aside.
 
-    ``keys`` carries one stored row per key. If some key is stored more than once, pass the compared
-    table as ``repeats_in``, and all rows of such keys are taken from there.
+    ``keys`` carries one stored row per key, so only two kinds of key are joined back to their rows:
+    those that can't be merged, and those stored more than once. If there are any of the latter, pass
+    the compared table as ``repeats_in``. Given ``exception_bytes`` as measured by the aggregate of
+    that name, few such keys are broadcast, which spares the rows a second shuffle.
     """
 
     keys: DataFrame
     key: Sequence[str]
     repeats_in: DataFrame | None = None
+    exception_bytes: int | None = None
+
+    def _rows_of(self, exceptions: DataFrame, rows: DataFrame) -> DataFrame:
+        lookup = exceptions.select(*map(quoted, self.key), "change")
+        is_small = self.exception_bytes is not None and self.exception_bytes <= MAX_BROADCAST_BYTES
+        return attach(rows, F.broadcast(lookup) if is_small else lookup, self.key, "inner")
 
     def _unpacked(self, keys: DataFrame, image: str) -> DataFrame:
         return keys.selectExpr("change", *map(quoted, self.key), f"{image}.*")
@@ -100,8 +121,7 @@ class ChangeSet:
         singles = self._unpacked(keys.where(F.col("stored_rows") == 1), "old")
         if self.repeats_in is None:
             return singles
-        repeated = keys.where(F.col("stored_rows") > 1).select(*map(quoted, self.key), "change")
-        return singles.unionByName(attach(self.repeats_in, repeated, self.key, "inner"))
+        return singles.unionByName(self._rows_of(keys.where(F.col("stored_rows") > 1), self.repeats_in))
 
     def replaced(self) -> DataFrame:
         """The stored rows that are updated or deleted, with their ``change``."""
@@ -118,9 +138,7 @@ class ChangeSet:
     def rejected(self, snapshot: DataFrame) -> DataFrame:
         """The snapshot rows that can't be merged, with the ``reason``."""
         unusable = self.keys.where(F.col("change").isin(NULL_KEY, CONFLICT))
-        return attach(
-            snapshot, unusable.select(*map(quoted, self.key), F.col("change").alias("reason")), self.key, "inner"
-        )
+        return self._rows_of(unusable, snapshot).withColumnRenamed("change", "reason")
 
 
 def _as_history(

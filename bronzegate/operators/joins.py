@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import quoted
+from bronzegate.storage.scratch import materialize
 
 ROWS_PER_TILE = 1_000
 
@@ -27,6 +28,15 @@ def attach(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def attach_measured(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """``attach`` for a lookup that is usually far smaller than the data it is computed from.
+
+    It is stored first. Spark then knows its size in advance and, if that allows a broadcast, doesn't
+    shuffle the rows at all.
+    """
+    return attach(rows, materialize(lookup, "lookup"), key, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str], size: str, spread_by: Column) -> DataFrame:
     """An inner join for keys that are frequent on both sides.
 

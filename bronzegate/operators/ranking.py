@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach_measured
 from bronzegate.storage.scratch import materialize
 
 
@@ -31,6 +31,6 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
         (rows_before + 1 - F.col("first")).alias("_offset"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
-    return attach(numbered, materialize(offsets, "range-offsets"), [*group, "_range"], "inner").select(
+    return attach_measured(numbered, offsets, [*group, "_range"], "inner").select(
         *rows.columns, (F.col("_serial") + F.col("_offset")).alias("position"), "group_size"
     )

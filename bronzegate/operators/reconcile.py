@@ -13,7 +13,7 @@ from bronzegate.declarations import EXPORT_MARKER
 from bronzegate.functions.columns import quoted, total
 from bronzegate.functions.fingerprints import key_hash
 from bronzegate.functions.text import strip
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach, attach_measured
 from bronzegate.operators.lineage import strip_lineage
 from bronzegate.operators.ranking import number_rows
 from bronzegate.operators.schemas import check_columns
@@ -103,7 +103,7 @@ class Reconciliation:
         """Every row behind those keys.
 
         A key with one row brings it along from the aggregate. Only the few keys with more are joined
-        back to the sides, and they are stored first so that their size can spare the sides a shuffle.
+        back to the sides.
         """
         columns = [quoted(name) for name in self.shared]
         paired = pair_sides(self.sides, self.key, F.struct(*map(quoted, self.compared)))
@@ -115,8 +115,8 @@ class Reconciliation:
         )
         lone = materialize(lone, "orphans")
         singles = lone.where("is_single").select("side", *self._key, "row.*")
-        repeated = materialize(lone.where(~F.col("is_single")).select("side", *self._key), "repeated-orphans")
-        return attach(self.sides, repeated, self.key, "inner").select("side", *columns).unionByName(singles)
+        repeated = lone.where(~F.col("is_single")).select("side", *self._key)
+        return attach_measured(self.sides, repeated, self.key, "inner").select("side", *columns).unionByName(singles)
 
     def common_keys(self) -> DataFrame:
         """The keys on both sides, with their row counts and whether their cells are ``comparable``."""

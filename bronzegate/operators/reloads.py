@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import total
 from bronzegate.functions.text import day_date, in_utc
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach_measured
 from bronzegate.runs import Run
 
 
@@ -28,7 +28,7 @@ def restatements(delivered: DataFrame, columns: Sequence[str], day: str, amount:
     )
     roles = pairs.withColumn("delivered_in", F.explode(F.array("previous_run_id", "run_id")))
     records = delivered.select(F.col("run_id").alias("delivered_in"), *columns)
-    rows = attach(records, roles, [day, "delivered_in"], "inner")
+    rows = attach_measured(records, roles, [day, "delivered_in"], "inner")
     is_later = F.col("delivered_in") == F.col("run_id")
     copies = rows.groupBy("run_id", "previous_run_id", *columns).agg(
         F.count_if(~is_later).alias("before"), F.count_if(is_later).alias("after")

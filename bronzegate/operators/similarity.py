@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.operators.joins import attach, tiled_join
+from bronzegate.operators.joins import attach, attach_measured, tiled_join
 from bronzegate.storage.scratch import materialize
 
 # A pair with similarity s is proposed with probability 1 - (1 - s^7)^64: 99.6% at 0.7 and 84% at 0.6,
@@ -19,19 +19,27 @@ from bronzegate.storage.scratch import materialize
 BANDS = 64
 HASHES_PER_BAND = 7
 
+# A spelling's outline is a bitmap in these 64-bit words, in which each of its tokens sets one bit.
+_OUTLINE = ("word0", "word1", "word2", "word3")
+
 
 def trigrams(text: Column) -> Column:
     """The sorted set of all three consecutive characters of a text made of letters and digits."""
-    return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=([\p{L}\p{Nd}]{3}))"))))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=([\p{L}\p{Nd}]{3}))"))))
 
 
-def _band_keys(hashes: Column) -> Column:
-    """One key per band from a non-empty list of 64-bit token hashes."""
+def _sketch(hashes: Column) -> Column:
+    """The keys of all ``bands``, and the ``outline``, of a non-empty list of 64-bit token hashes."""
     random = np.random.default_rng(0)
     multipliers = random.integers(0, 2**64, (BANDS, HASHES_PER_BAND), np.uint64) | np.uint64(1)
+    words = len(_OUTLINE)
+
+    def as_lists(columns: np.ndarray) -> pa.Array:
+        width, rows = columns.shape
+        return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, columns.T.ravel().view(np.int64))
 
-    @F.arrow_udf("array<bigint>")
-    def band_keys(lists: pa.Array) -> pa.Array:
+    @F.arrow_udf("bands array<bigint>, outline array<bigint>")
+    def sketch(lists: pa.Array) -> pa.Array:
         tokens = lists.flatten().to_numpy().view(np.uint64)
         offsets = lists.offsets.to_numpy()
         starts = offsets[:-1] - offsets[0]
@@ -40,10 +48,11 @@ def _band_keys(hashes: Column) -> Column:
             for multiplier in band:
                 key += np.minimum.reduceat(tokens * multiplier, starts)
                 key *= multiplier
-        ends = np.arange(len(lists) + 1, dtype=np.int32) * len(multipliers)
-        return pa.ListArray.from_arrays(ends, keys.T.ravel().view(np.int64))
+        bits, places = np.uint64(1) << (tokens % 64), tokens // 64 % words
+        outline = np.array([np.bitwise_or.reduceat(bits * (places == word), starts) for word in range(words)])
+        return pa.StructArray.from_arrays([as_lists(keys), as_lists(outline)], ["bands", "outline"])
 
-    return band_keys(hashes)
+    return sketch(hashes)
 
 
 def group_spellings(items: DataFrame) -> DataFrame:
@@ -55,17 +64,36 @@ def group_spellings(items: DataFrame) -> DataFrame:
     return materialize(items.withColumn("spelling", spelling), "spellings").where(F.size("tokens") > 0)
 
 
-def similar_spellings(spelled: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of different spellings in one block whose Jaccard ``similarity`` reaches the threshold."""
-    spellings = spelled.select("spelling", "block", "tokens").dropDuplicates(["spelling"])
+def _may_reach(threshold: float) -> Column:
+    """False only for pairs that can't be that similar: each bit in which outlines differ takes an unshared token."""
+    unshared = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _OUTLINE)
+    return unshared <= (1 - threshold) / (1 + threshold) * (F.col("left_length") + F.col("right_length")) + 1e-6
+
+
+def _propose(spellings: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of spellings that share a band and whose outlines allow the threshold."""
     # The block seeds every token's hash, so spellings of different blocks share no band.
     hashes = F.transform("tokens", lambda token: F.xxhash64("block", token))
-    bands = materialize(spellings.select("spelling", F.explode(_band_keys(hashes)).alias("band")), "bands")
+    sketches = spellings.select("spelling", F.size("tokens").alias("length"), _sketch(hashes).alias("sketch"))
+    outline = [F.col("sketch.outline")[index].alias(word) for index, word in enumerate(_OUTLINE)]
+    bands = materialize(sketches, "sketches").select(
+        "spelling", "length", *outline, F.explode("sketch.bands").alias("band")
+    )
     shared = bands.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = attach(bands, shared, ["band"], "inner")
-    left, right = (members.withColumnRenamed("spelling", side) for side in ("left", "right"))
-    proposed = tiled_join(left, right, ["band"], "size", F.col("left")).where(F.col("left") < F.col("right"))
-    pairs = proposed.select("left", "right").distinct()
+    members = attach_measured(bands, shared, ["band"], "inner")
+    left, right = (
+        members.withColumnsRenamed({"spelling": side} | {name: f"{side}_{name}" for name in ("length", *_OUTLINE)})
+        for side in ("left", "right")
+    )
+    # A common name brings many texts into one band. Outlines rule most out inside the join, before any shuffle.
+    pairs = tiled_join(left, right, ["band"], "size", F.col("left")).where(_may_reach(threshold))
+    return pairs.where(F.col("left") < F.col("right")).select("left", "right").distinct()
+
+
+def similar_spellings(spelled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of different spellings in one block whose Jaccard ``similarity`` reaches the threshold."""
+    spellings = spelled.select("spelling", "block", "tokens").dropDuplicates(["spelling"])
+    pairs = _propose(spellings, threshold)
     for side in ("left", "right"):
         tokens = spellings.select(F.col("spelling").alias(side), F.struct("block", "tokens").alias(f"{side}_text"))
         pairs = attach(pairs, tokens, [side], "inner")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bronzegate.functions.columns import has_null
 from bronzegate.functions.fingerprints import joined_text
 from bronzegate.operators.graphs import follow_chains
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach_measured
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.storage.scratch import materialize
 
@@ -69,9 +69,9 @@ def returns(series: SnapshotSeries) -> DataFrame:
     presence = rows.select(*series.key, "turn").distinct().withColumn("left_at", seen_before)
     gaps = presence.where(F.col("turn") - F.col("left_at") > 1).withColumnRenamed("turn", "back_at")
     ends = gaps.withColumn("turn", F.explode(F.array("left_at", "back_at")))
-    images = rows.select(*series.key, "turn", series.fingerprint().alias("image"))
     gap = [*series.key, "left_at", "back_at"]
-    per_image = attach(images, ends, [*series.key, "turn"], "inner").groupBy(*gap, "image")
+    at_ends = attach_measured(rows, ends, [*series.key, "turn"], "inner")
+    per_image = at_ends.groupBy(*gap, series.fingerprint().alias("image"))
     on_both_ends = per_image.agg((F.min("turn") != F.max("turn")).alias("on_both_ends"))
     return on_both_ends.groupBy(*gap).agg(F.bool_and("on_both_ends").alias("unchanged")).select(
         *series.key,

@@ -43,10 +43,10 @@ def stats_documents(records: DataFrame, runs: Sequence[Run], step: str, schema_n
     Records have ``run_id``, ``source_system``, ``entity``, ``start_utc`` and ``end_utc``; whichever
     counts they also have are included. A run has one record per configured entity, which bounds the lists.
     """
-    entities = F.array_sort(F.collect_list(_entity_object(records)))
+    entities = F.sort_array(F.collect_list(_entity_object(records)))
     schemas = F.array(F.struct(F.lit(schema_name).alias("schemaName"), entities.alias("byEntity")))
     systems = records.groupBy("run_id", F.col("source_system").alias("systemName")).agg(schemas.alias("bySchema"))
-    by_system = F.array_sort(F.collect_list(F.struct("systemName", "bySchema")))
+    by_system = F.sort_array(F.collect_list(F.struct("systemName", "bySchema")))
     steps = F.array(F.struct(F.lit(step).alias("step"), by_system.alias("bySystem")))
     documents = systems.groupBy("run_id").agg(steps.alias("document"))
     return documents.join(runs_frame(records.sparkSession, runs), "run_id").select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bronzegate.functions.columns import total
 from bronzegate.functions.fitting import canonical_numeral
 from bronzegate.functions.text import strip
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach_measured
 from bronzegate.operators.sides import SOURCE_ONLY, TARGET_ONLY, is_comparable, is_duplicate, lone_side, pair_sides
 from bronzegate.session import concurrently
 from bronzegate.sources.exports import business_names, field_at, place_in_header, read_data_lines, read_headers
@@ -131,7 +131,7 @@ class ExportComparison:
     def orphan_rows(self) -> DataFrame:
         """The whole lines whose key the other side lacks."""
         orphans = self._paired.where(F.col("key").isNotNull() & lone_side().isNotNull()).select("entity", "key")
-        return attach(self.rows.drop("cells"), orphans, ["entity", "key"], "semi")
+        return attach_measured(self.rows.drop("cells"), orphans, ["entity", "key"], "semi")
 
     def cells(self) -> DataFrame:
         """One row per differing cell, with the source line's place and both stripped values."""

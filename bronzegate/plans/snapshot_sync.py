@@ -23,6 +23,7 @@ from bronzegate.operators.changes import (
     ChangeSet,
     compare_snapshot,
     empty_history,
+    exception_bytes,
     history_rows,
 )
 from bronzegate.operators.guards import DeleteGuard
@@ -79,13 +80,14 @@ def _split(rows: DataFrame, scope: Scope | None) -> tuple[DataFrame, DataFrame]:
     return rows.where(scope), rows.where(~F.coalesce(scope, F.lit(False)))
 
 
-def _key_counts() -> dict[str, Column]:
+def _key_counts(key: Sequence[str]) -> dict[str, Column]:
     change = F.col("change")
     return {
         "null_key_rows": total(F.when(change == NULL_KEY, F.col("snapshot_rows"))),
         **{name: F.count_if(change == kind) for name, kind in COUNTED_CHANGES.items()},
         "stored_keys": F.count_if((F.col("stored_rows") > 0) & (change != NULL_KEY)),
         "repeated_keys": F.count_if(F.col("stored_rows") > 1),
+        "exception_bytes": exception_bytes(key),
     }
 
 
@@ -149,13 +151,14 @@ class SnapshotSync:
         staged = pad_columns(staged, stored.schema)
         inside, outside = _split(stored, scope)
         keys = compare_snapshot(inside, staged, self.key, self.tracking, ~written_by(run) if widens else None)
-        _, seen = observed(keys, self.changes.recreate, **_key_counts())
+        _, seen = observed(keys, self.changes.recreate, **_key_counts(self.key))
 
-        stored_keys, repeated_keys = seen.pop("stored_keys"), seen.pop("repeated_keys")
-        counts = SyncCounts(staged_rows, **seen)
-        if self.guard and not self.guard.accepts(staged_rows - counts.null_key_rows, counts.deleted, stored_keys):
+        counts = SyncCounts(staged_rows, seen["null_key_rows"], **{name: seen[name] for name in COUNTED_CHANGES})
+        keyed_rows, stored_keys = staged_rows - counts.null_key_rows, seen["stored_keys"]
+        if self.guard and not self.guard.accepts(keyed_rows, counts.deleted, stored_keys):
             raise self._refused(f"lacks {counts.deleted} of {stored_keys} keys")
-        changes = ChangeSet(self.changes.read(), self.key, repeats_in=inside if repeated_keys else None)
+        repeats_in = inside if seen["repeated_keys"] else None
+        changes = ChangeSet(self.changes.read(), self.key, repeats_in, seen["exception_bytes"])
         return PendingSync(run, staged, changes, outside, widens, counts)
 
     def _refused(self, reason: str) -> SnapshotRefused:

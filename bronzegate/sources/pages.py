@@ -81,7 +81,7 @@ def _answer(envelope: Column, lacks_part: Column, is_last: Column, total_pages:
         F.when(well_formed, total_pages).alias("total_pages"),
         F.when(well_formed, F.size(records)).alias("records"),
         F.when(
-            well_formed, F.array_sort(F.array_distinct(F.flatten(F.transform(records, F.map_keys))))
+            well_formed, F.sort_array(F.array_distinct(F.flatten(F.transform(records, F.map_keys))))
         ).alias("fields"),
     )
 
@@ -179,8 +179,8 @@ def assess_deliveries(walked: DataFrame, declarations: Sequence[Declaration]) ->
         .otherwise("sound")
     )
     differences = {
-        "extra_columns": F.array_sort(F.array_except("fields", declared)),
-        "missing_columns": F.array_sort(F.array_except(declared, "fields")),
+        "extra_columns": F.sort_array(F.array_except("fields", declared)),
+        "missing_columns": F.sort_array(F.array_except(declared, "fields")),
     }
     return deliveries.withColumns(differences).withColumn("status", status).drop("complete", "fields")
 

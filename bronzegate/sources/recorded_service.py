@@ -21,7 +21,7 @@ def _recordings(responses: DataFrame, most_tries: int) -> DataFrame:
     turn = F.row_number().over(Window.partitionBy(*PAGE).orderBy("response_id"))
     earliest = distinct.withColumn("turn", turn).where(F.col("turn") <= most_tries)
     return earliest.groupBy(*PAGE).agg(
-        F.array_sort(F.collect_list(F.struct("turn", "status", "body"))).alias("recorded")
+        F.sort_array(F.collect_list(F.struct("turn", "status", "body"))).alias("recorded")
     )
 
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from bronzegate.operators import graphs
+from bronzegate.operators.changes import MAX_BROADCAST_BYTES, ChangeSet, compare_snapshot, exception_bytes
 from bronzegate.operators.joins import attach
+from bronzegate.operators.lineage import stamp_lineage
 from bronzegate.operators.ranking import number_rows
 from bronzegate.operators.windows import read_windows
 from bronzegate.plans.table_writes import widened_to
@@ -48,6 +50,16 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(strained, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_keys_that_cant_be_merged_are_broadcast_only_below_the_limit(strained, capsys):
+    snapshot = stamp_lineage(skewed(strained), night(1))
+    keys = compare_snapshot(snapshot.limit(0), snapshot, ["key"])
+    measured = keys.agg(exception_bytes(["key"])).first()[0]
+    for size, is_broadcast in ((measured, True), (MAX_BROADCAST_BYTES + 1, False)):
+        rejected = ChangeSet(keys, ["key"], exception_bytes=size).rejected(snapshot)
+        assert len(rejected.collect()) == 20_000
+        assert ("BroadcastHashJoin" in plan_of(rejected, capsys)) == is_broadcast
+
+
 def test_a_hot_partition_is_written_by_several_tasks(strained, lake):
     table = type(lake)(strained, lake.database, lake.location).table("facts")
     table.append(widened_to(table, skewed(strained).withColumn("day", F.isnull("key").cast("string")), ["day"]))
