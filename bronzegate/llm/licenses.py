@@ -133,7 +133,8 @@ class LicenseIndex:
         for template, own_place, place in candidates:
             size = len(template.words)
             diagonal = bisect_right(starts, place) - bisect_right(template.word_starts, own_place)
-            alignment = align(template.words, words, diagonal, band=max(3, size // 4))
+            # The band is narrower than the template, so that it can't reach a repeat next door.
+            alignment = align(template.words, words, diagonal, band=min(max(3, size // 4), size - 1))
             if alignment.matched >= size * (1 if size < NOTICE_WORDS else self.min_coverage):
                 accepted.append((-alignment.score, -alignment.matched / size, template.license, alignment))
         taken, matches = np.zeros(len(words), bool), []

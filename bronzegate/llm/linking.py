@@ -74,7 +74,7 @@ def group_similar(
     if count:
         pairs = _promising_pairs(unsettled.join(contents, "item"), similarity)
         edges = edges.unionByName(_confirmed(pairs, contents, similarity))
-    return connected_components(edges.toDF("left", "right")).toDF("item", "root")
+    return connected_components(edges.toDF("left", "right")).select(F.col("node").alias("item"), "root")
 
 
 def _follow_leaders(crowds: DataFrame) -> DataFrame:
