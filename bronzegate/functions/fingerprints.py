@@ -43,3 +43,15 @@ def key_hash(columns: Sequence[str]) -> Column:
     """A 64-bit hash for sampling and sketching. Unlike plain ``xxhash64``, it sees where the nulls are."""
     values = [F.col(quoted(name)) for name in columns]
     return F.xxhash64(*values, *[value.isNull() for value in values])
+
+
+def digest_halves(fields: Iterable[T.StructField]) -> list[Column]:
+    """128 bits that stand for the fields' values. As two numbers they can be aggregated without sorting."""
+
+    def value(field: T.StructField) -> str:
+        name = quoted(field.name)
+        # Hashing skips the nulls inside an array or struct, and JSON doesn't.
+        return name if isinstance(field.dataType, T.AtomicType) else f"to_json({name})"
+
+    values = "".join(f", {value(field)}, isnull({quoted(field.name)})" for field in fields)
+    return [F.expr(f"xxhash64({seed}{values})") for seed in (1, 2)]

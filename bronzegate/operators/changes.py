@@ -1,7 +1,8 @@
 """What a full snapshot changes in a current table, and the two tables that follow from that.
 
-Both sides are tagged, united and aggregated by key, instead of joined. That takes one shuffle, and
+Both sides are narrowed to keys and digests, united and aggregated by key. That takes one shuffle, and
 a key with a third of the rows, such as the null key of a broken extract, is collapsed before it.
+Whole rows are then fetched only for the keys that changed.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null, quoted, total
-from bronzegate.functions.fingerprints import joined_text
+from bronzegate.functions.fingerprints import digest_halves, joined_text
 from bronzegate.operators.joins import attach
-from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, lineage_values
+from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, WRITER, lineage_values, strip_lineage
 from bronzegate.runs import Run
 
 INSERT, UPDATE, DELETE, UNCHANGED = "Insert", "Update", "Delete", "Unchanged"
@@ -45,100 +46,83 @@ def compare_snapshot(
     tracking: str | None = None,
     rewrite: Column | None = None,
 ) -> DataFrame:
-    """One row per key of either side, with its ``change`` and its ``old`` and ``new`` row.
+    """One row per key of either side, with its ``change``, ``stored_rows`` and ``snapshot_rows``.
 
     Both frames have lineage and the same business columns. Identical snapshot rows count once. A
     stored key is updated if any business column differs, with null equal only to null, or, given a
     ``tracking`` column, only if that one differs. It is also updated if it is stored more than
     once, or if its stored row meets ``rewrite``.
     """
-    others = [quoted(name) for name in current.columns if name not in key]
-    compared = [quoted(tracking)] if tracking else [name for name in others if name not in map(quoted, LINEAGE)]
     keys = [quoted(name) for name in key]
-    row = F.expr(f"struct({', '.join(others)})")
+    values = [field for field in strip_lineage(current).schema if field.name not in key]
+    whole = digest_halves(values)
+    compared = digest_halves([current.schema[tracking]]) if tracking else whole
     forced = F.lit(False) if rewrite is None else rewrite
-    stored = current.select(*keys, row.alias("old"), forced.alias("forced"))
-    sides = stored.unionByName(snapshot.select(*keys, row.alias("new")), allowMissingColumns=True)
-    per_key = sides.groupBy(*keys).agg(
-        F.count("old").alias("stored_rows"),
-        F.count("new").alias("snapshot_rows"),
-        F.max("old").alias("old"),
-        F.max("new").alias("new"),
-        (F.min("new") != F.max("new")).alias("conflict"),
+
+    def named(prefix: str, halves: Sequence[Column]) -> list[Column]:
+        return [half.alias(f"{prefix}{number}") for number, half in enumerate(halves)]
+
+    stored = current.select(*keys, *named("_old", compared), forced.alias("forced"))
+    arrived = snapshot.select(*keys, *named("_new", compared), *(named("_row", whole) if tracking else []))
+    row = "_row" if tracking else "_new"
+    per_key = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*keys).agg(
+        F.count("_old0").alias("stored_rows"),
+        F.count("_new0").alias("snapshot_rows"),
+        F.expr("max(_old0) = max(_new0) AND max(_old1) = max(_new1)").alias("same"),
+        F.expr(f"min({row}0) != max({row}0) OR min({row}1) != max({row}1)").alias("conflict"),
         F.bool_or("forced").alias("forced"),
     )
-    same = F.expr(" AND ".join([f"old.{name} <=> new.{name}" for name in compared] or ["true"]))
     change = (
         F.when(has_null(key), NULL_KEY)
         .when(F.col("conflict"), CONFLICT)
         .when(F.col("stored_rows") == 0, INSERT)
         .when(F.col("snapshot_rows") == 0, DELETE)
-        .when(F.col("forced") | (F.col("stored_rows") > 1) | ~same, UPDATE)
+        .when(F.col("forced") | (F.col("stored_rows") > 1) | ~F.col("same"), UPDATE)
         .otherwise(UNCHANGED)
     )
-    return per_key.withColumn("change", change).select(
-        *keys,
-        "change",
-        "stored_rows",
-        "snapshot_rows",
-        "old",
-        F.when(F.col("change").isin(INSERT, UPDATE), F.col("new")).alias("new"),
-    )
+    return per_key.select(*keys, change.alias("change"), "stored_rows", "snapshot_rows")
 
 
-def exception_bytes(key: Sequence[str]) -> Column:
+def changed_bytes(key: Sequence[str]) -> Column:
     """An aggregate over ``compare_snapshot``: the size of the keys that ``ChangeSet`` joins back."""
-    is_exception = F.col("change").isin(NULL_KEY, CONFLICT) | (F.col("stored_rows") > 1)
     size = F.octet_length(joined_text([F.col(quoted(name)) for name in key])) + _BYTES_PER_FIELD * (len(key) + 1)
-    return total(F.when(is_exception, size))
+    return total(F.when(F.col("change") != UNCHANGED, size))
 
 
 @dataclass(frozen=True)
 class ChangeSet:
-    """The result of ``compare_snapshot``, read as rows to keep, archive, write and set aside.
+    """The ``keys`` of ``compare_snapshot`` and its two sides, read as rows to keep, archive, write and set aside.
 
-    ``keys`` carries one stored row per key, so only two kinds of key are joined back to their rows:
-    those that can't be merged, and those stored more than once. If there are any of the latter, pass
-    the compared table as ``repeats_in``. Given ``exception_bytes`` as measured by the aggregate of
-    that name, few such keys are broadcast, which spares the rows a second shuffle.
+    Unchanged keys may be left out. Given ``changed_bytes`` as measured by the aggregate of that name,
+    a small change is broadcast, and then neither side is shuffled.
     """
 
     keys: DataFrame
     key: Sequence[str]
-    repeats_in: DataFrame | None = None
-    exception_bytes: int | None = None
-
-    def _rows_of(self, exceptions: DataFrame, rows: DataFrame) -> DataFrame:
-        lookup = exceptions.select(*map(quoted, self.key), "change")
-        is_small = self.exception_bytes is not None and self.exception_bytes <= MAX_BROADCAST_BYTES
-        return attach(rows, F.broadcast(lookup) if is_small else lookup, self.key, "inner")
-
-    def _unpacked(self, keys: DataFrame, image: str) -> DataFrame:
-        return keys.selectExpr("change", *map(quoted, self.key), f"{image}.*")
+    current: DataFrame
+    snapshot: DataFrame
+    changed_bytes: int | None = None
 
-    def _stored(self, *changes: str) -> DataFrame:
-        keys = self.keys.where(F.col("change").isin(*changes))
-        singles = self._unpacked(keys.where(F.col("stored_rows") == 1), "old")
-        if self.repeats_in is None:
-            return singles
-        return singles.unionByName(self._rows_of(keys.where(F.col("stored_rows") > 1), self.repeats_in))
+    def _rows_of(self, rows: DataFrame, changes: Sequence[str], how: str) -> DataFrame:
+        lookup = self.keys.where(F.col("change").isin(*changes)).select(*map(quoted, self.key), "change")
+        is_small = self.changed_bytes is not None and self.changed_bytes <= MAX_BROADCAST_BYTES
+        return attach(rows, F.broadcast(lookup) if is_small else lookup, self.key, how)
 
     def replaced(self) -> DataFrame:
         """The stored rows that are updated or deleted, with their ``change``."""
-        return self._stored(UPDATE, DELETE)
+        return self._rows_of(self.current, [UPDATE, DELETE], "inner")
 
     def written(self) -> DataFrame:
         """The snapshot rows that are inserted or replace stored ones."""
-        return self._unpacked(self.keys.where(F.col("change").isin(INSERT, UPDATE)), "new").drop("change")
+        return self._rows_of(self.snapshot, [INSERT, UPDATE], "semi").distinct()
 
     def merged(self) -> DataFrame:
         """The table afterwards. Rows that aren't written keep their old lineage."""
-        return self._stored(UNCHANGED, CONFLICT, NULL_KEY).drop("change").unionByName(self.written())
+        return self._rows_of(self.current, [UPDATE, DELETE], "anti").unionByName(self.written())
 
-    def rejected(self, snapshot: DataFrame) -> DataFrame:
+    def rejected(self) -> DataFrame:
         """The snapshot rows that can't be merged, with the ``reason``."""
-        unusable = self.keys.where(F.col("change").isin(NULL_KEY, CONFLICT))
-        return self._rows_of(unusable, snapshot).withColumnRenamed("change", "reason")
+        return self._rows_of(self.snapshot, [NULL_KEY, CONFLICT], "inner").withColumnRenamed("change", "reason")
 
 
 def _as_history(
@@ -150,6 +134,7 @@ def _as_history(
         operation.cast("string").alias("techoperationtype"),
         *[F.col(name).alias(original) for name, original in zip(LINEAGE, ORIGINAL_LINEAGE)],
         *map(quoted, columns),
+        WRITER,
     )
 
 
@@ -160,7 +145,7 @@ def history_rows(replaced: DataFrame, run: Run, columns: Sequence[str]) -> DataF
 
 def empty_history(current: DataFrame) -> DataFrame:
     """No rows, in the shape of the current table's history."""
-    columns = [name for name in current.columns if name not in LINEAGE]
+    columns = strip_lineage(current).columns
     return _as_history(current.limit(0), F.lit(None), [F.col(name) for name in LINEAGE], F.lit(None), columns)
 
 

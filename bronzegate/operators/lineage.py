@@ -13,6 +13,9 @@ LINEAGE = [field.name for field in LINEAGE_FIELDS]
 # In a history table the plain names belong to the archiving run, and these to the run that wrote the row.
 ORIGINAL_LINEAGE = [f"{name}original" for name in LINEAGE]
 
+# Two runs may share their lineage, so a synced table also keeps the id of the run that wrote each row.
+WRITER = "written_run_id"
+
 
 def lineage_values(run: Run) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in zip(LINEAGE, run.lineage)]
@@ -25,10 +28,9 @@ def stamp_lineage(rows: DataFrame, run: Run) -> DataFrame:
 
 def strip_lineage(rows: DataFrame) -> DataFrame:
     """The rows without whichever lineage columns they have."""
-    return rows.drop(*LINEAGE)
+    return rows.drop(*LINEAGE, WRITER)
 
 
 def written_by(run: Run) -> Column:
-    """Whether a row was stamped by any attempt of this run."""
-    same_executor = F.col("techexecutorrunid").eqNullSafe(run.executor_run_id)
-    return same_executor & F.col("techbusinessdatetime").eqNullSafe(F.lit(run.business_time))
+    """Whether a row of a synced table was written by any attempt of this run."""
+    return F.col(WRITER).eqNullSafe(run.run_id)

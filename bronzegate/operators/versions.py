@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE
+from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, WRITER
 from bronzegate.runs import Run, runs_frame
 
 
@@ -15,33 +15,31 @@ def split_spans(spans: DataFrame, columns: Sequence[str], runs: Sequence[Run]) -
     """The current table and the history that hold the versions of ``timeline.spans``."""
     lineages = runs_frame(spans.sparkSession, runs).select("run_id", *LINEAGE)
     written = spans.join(lineages.withColumnRenamed("run_id", "from_run_id"), "from_run_id")
-    current = written.where(F.isnull("to_run_id")).select(*LINEAGE, *columns)
+    written = written.withColumnRenamed("from_run_id", WRITER)
+    current = written.where(F.isnull("to_run_id")).select(*LINEAGE, *columns, WRITER)
     names = {"to_run_id": "run_id", "ended_by": "techoperationtype", **dict(zip(LINEAGE, ORIGINAL_LINEAGE))}
     archived = written.withColumnsRenamed(names).join(lineages, "run_id")
-    return current, archived.select("run_id", *LINEAGE, "techoperationtype", *ORIGINAL_LINEAGE, *columns)
+    return current, archived.select("run_id", *LINEAGE, "techoperationtype", *ORIGINAL_LINEAGE, *columns, WRITER)
 
 
-def all_versions(current: DataFrame, history: DataFrame, runs: Sequence[Run]) -> DataFrame:
+def all_versions(current: DataFrame, history: DataFrame) -> DataFrame:
     """Every version of every row, with the lineage and the ``written_run_id`` of the run that wrote it.
 
     ``archived_run_id``, ``archived_at`` (a business time) and ``techoperationtype`` tell how a version
-    ended, and are null while it is current. ``written_run_id`` is null for a run that isn't listed.
+    ended, and are null while it is current. ``written_run_id`` is null for rows from before the first sync.
     """
     archived = (
         history.withColumnsRenamed({"run_id": "archived_run_id", "techbusinessdatetime": "archived_at"})
         .drop(*LINEAGE)
         .withColumnsRenamed(dict(zip(ORIGINAL_LINEAGE, LINEAGE)))
     )
-    identity = ["techexecutorrunid", "techbusinessdatetime"]
-    writers = runs_frame(current.sparkSession, runs).select(*identity, F.col("run_id").alias("written_run_id"))
-    versions = current.unionByName(archived, allowMissingColumns=True)
-    return versions.join(writers, identity, "left").select(*versions.columns, "written_run_id")
+    return current.unionByName(archived, allowMissingColumns=True)
 
 
 def version_intervals(versions: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The versions numbered per key, each valid from one business time until another."""
     # A run writes at most one version of a key, which bounds the window.
-    in_order = Window.partitionBy(*key).orderBy("written_run_id")
+    in_order = Window.partitionBy(*key).orderBy(WRITER)
     return versions.select(
         F.row_number().over(in_order).alias("version_no"),
         F.col("techbusinessdatetime").alias("valid_from"),
@@ -51,10 +49,10 @@ def version_intervals(versions: DataFrame, key: Sequence[str], columns: Sequence
     )
 
 
-def restore_as_of(current: DataFrame, history: DataFrame, runs: Sequence[Run], run_id: int) -> DataFrame:
+def restore_as_of(current: DataFrame, history: DataFrame, run_id: int) -> DataFrame:
     """The current table as it stood just after a run.
 
-    Only history archived later is read. Rows from runs that aren't listed count as older than all.
+    Only history archived later is read. Rows from before the first sync count as older than all.
     """
-    versions = all_versions(current, history.where(F.col("run_id") > run_id), runs)
-    return versions.where(F.coalesce(F.col("written_run_id") <= run_id, F.lit(True))).select(*current.columns)
+    versions = all_versions(current, history.where(F.col("run_id") > run_id))
+    return versions.where(F.coalesce(F.col(WRITER) <= run_id, F.lit(True))).select(*current.columns)

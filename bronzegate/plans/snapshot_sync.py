@@ -1,7 +1,7 @@
 """Keeping a current table in step with full snapshots, and a history of what each one replaced.
 
-A table ``<name>`` comes with ``<name>_stage`` (the last snapshot), ``<name>_changes`` (what it did to
-each key), ``<name>_quarantine`` (rows with a null or conflicting key) and ``<name>_history`` (the old
+A table ``<name>`` comes with ``<name>_stage`` (the last snapshot), ``<name>_changes`` (the keys that
+it changed), ``<name>_quarantine`` (rows with a null or conflicting key) and ``<name>_history`` (the old
 image of every updated or deleted row). Old images are archived before the merge, and only if the run
 hasn't archived them yet, so a run that stopped anywhere is simply started again.
 """
@@ -16,25 +16,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.errors import SnapshotRefused
-from bronzegate.functions.columns import total
+from bronzegate.functions.columns import quoted, total
 from bronzegate.operators.changes import (
     COUNTED_CHANGES,
+    DELETE,
+    INSERT,
     NULL_KEY,
+    UNCHANGED,
+    UPDATE,
     ChangeSet,
+    changed_bytes,
     compare_snapshot,
     empty_history,
-    exception_bytes,
     history_rows,
 )
 from bronzegate.operators.guards import DeleteGuard
 from bronzegate.operators.joins import attach
-from bronzegate.operators.lineage import stamp_lineage, strip_lineage, written_by
+from bronzegate.operators.lineage import LINEAGE, WRITER, lineage_values, strip_lineage, written_by
 from bronzegate.operators.schemas import nullable, pad_columns
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.operators.timeline import spans
-from bronzegate.operators.versions import split_spans
+from bronzegate.operators.versions import all_versions, split_spans
 from bronzegate.plans.table_writes import partitions_of, replace_run_rows, replace_stage, widened_to
-from bronzegate.runs import Run
+from bronzegate.runs import Run, runs_frame
 from bronzegate.session import concurrently
 from bronzegate.storage.scratch import materialize, observed
 from bronzegate.storage.tables import Lakehouse
@@ -86,8 +90,7 @@ def _key_counts(key: Sequence[str]) -> dict[str, Column]:
         "null_key_rows": total(F.when(change == NULL_KEY, F.col("snapshot_rows"))),
         **{name: F.count_if(change == kind) for name, kind in COUNTED_CHANGES.items()},
         "stored_keys": F.count_if((F.col("stored_rows") > 0) & (change != NULL_KEY)),
-        "repeated_keys": F.count_if(F.col("stored_rows") > 1),
-        "exception_bytes": exception_bytes(key),
+        "changed_bytes": changed_bytes(key),
     }
 
 
@@ -96,7 +99,8 @@ class SnapshotSync:
 
     With ``tracking``, only that column decides whether a known key changed. An empty snapshot would
     delete everything, so it needs ``allow_empty``; a ``guard`` also refuses one that deletes too much.
-    A snapshot that brings a new column archives and rewrites every row.
+    A snapshot that brings a new column archives and rewrites every row. Of a table that is created
+    with ``partition_by``, a run rewrites only the partitions that it changes.
     """
 
     def __init__(
@@ -108,11 +112,13 @@ class SnapshotSync:
         tracking: str | None = None,
         allow_empty: bool = False,
         guard: DeleteGuard | None = None,
+        partition_by: Sequence[str] | None = None,
     ):
         self.key = list(key)
         self.tracking = tracking
         self.allow_empty = allow_empty
         self.guard = guard
+        self.partition_by = partition_by
         self.current = lake.table(name)
         self.stage = lake.table(f"{name}_stage")
         self.changes = lake.table(f"{name}_changes")
@@ -137,28 +143,31 @@ class SnapshotSync:
         if self.last_run_id is not None and run.run_id < self.last_run_id:
             raise self._refused(f"is older than that of run {self.last_run_id}, which it would undo")
         staged_rows = replace_stage(self.stage, snapshot, run)
-        staged = self.stage.read()
+        # The stage also has the columns of earlier snapshots, which may have been refused.
+        staged = self.stage.read().select(*LINEAGE, *map(quoted, strip_lineage(snapshot).columns))
         if not staged_rows and not self.allow_empty:
             raise self._refused("is empty")
         if scope is not None and not _split(staged, scope)[1].isEmpty():
             raise self._refused("has rows outside its scope")
 
+        staged = staged.withColumn(WRITER, F.lit(run.run_id).cast("bigint"))
         stored, widens = staged.limit(0), False
         if self.current.exists():
             stored = pad_columns(self.current.read(), staged.schema)
             retried = self.current.get_property(_WIDENING_RUN) == str(run.run_id)
-            widens = bool(self.current.missing_fields(staged.schema)) or retried
+            widens = bool(self.current.missing_fields(strip_lineage(staged).schema)) or retried
         staged = pad_columns(staged, stored.schema)
         inside, outside = _split(stored, scope)
         keys = compare_snapshot(inside, staged, self.key, self.tracking, ~written_by(run) if widens else None)
-        _, seen = observed(keys, self.changes.recreate, **_key_counts(self.key))
+        _, seen = observed(
+            keys, lambda rows: self.changes.recreate(rows.where(F.col("change") != UNCHANGED)), **_key_counts(self.key)
+        )
 
         counts = SyncCounts(staged_rows, seen["null_key_rows"], **{name: seen[name] for name in COUNTED_CHANGES})
         keyed_rows, stored_keys = staged_rows - counts.null_key_rows, seen["stored_keys"]
         if self.guard and not self.guard.accepts(keyed_rows, counts.deleted, stored_keys):
             raise self._refused(f"lacks {counts.deleted} of {stored_keys} keys")
-        repeats_in = inside if seen["repeated_keys"] else None
-        changes = ChangeSet(self.changes.read(), self.key, repeats_in, seen["exception_bytes"])
+        changes = ChangeSet(self.changes.read(), self.key, inside, staged, seen["changed_bytes"])
         return PendingSync(run, staged, changes, outside, widens, counts)
 
     def _refused(self, reason: str) -> SnapshotRefused:
@@ -167,7 +176,7 @@ class SnapshotSync:
     def set_aside(self, pending: PendingSync) -> None:
         """Quarantine the snapshot rows with a null or conflicting key."""
         none = pending.counts.null_key_rows + pending.counts.conflict_keys == 0
-        replace_run_rows(self.quarantine, pending.changes.rejected(pending.snapshot), pending.run, known_empty=none)
+        replace_run_rows(self.quarantine, pending.changes.rejected().drop(WRITER), pending.run, known_empty=none)
 
     def archive(self, pending: PendingSync) -> None:
         """Append the old image of every row that the merge will replace or delete."""
@@ -176,24 +185,28 @@ class SnapshotSync:
         run, columns = pending.run, strip_lineage(pending.snapshot).columns
         rows = widened_to(self.history, history_rows(pending.changes.replaced(), run, columns), ["run_id"])
         if (str(run.run_id),) in self.history.partitions():
-            images = strip_lineage(rows)
+            images = rows.drop(*LINEAGE)
             archived = self.history.read().where(F.col("run_id") == run.run_id).select(*images.columns)
-            rows = stamp_lineage(images.exceptAll(archived), run)
+            rows = images.exceptAll(archived).select(*lineage_values(run), "*")
         self.history.append(rows)
 
     def merge(self, pending: PendingSync) -> None:
         """Write the next state. Of a partitioned table, only partitions with a change are rewritten."""
         if pending.widens:
             self.current.set_property(_WIDENING_RUN, str(pending.run.run_id))
-        self.current.declare(nullable(pending.snapshot.schema))
+        self.current.declare(nullable(pending.snapshot.schema), self.partition_by)
         if pending.counts.inserted + pending.counts.updated + pending.counts.deleted:
             self._write(pending.changes, pending.out_of_scope)
         self.current.set_property(_LAST_RUN, str(pending.run.run_id))
 
     def _write(self, changes: ChangeSet, out_of_scope: DataFrame) -> None:
         merged = changes.merged().unionByName(out_of_scope)
-        if self.current.layout.partition_by:
-            touched = partitions_of(self.current, changes.written().unionByName(changes.replaced().drop("change")))
+        if partition_by := self.current.layout.partition_by:
+            if set(partition_by) <= set(self.key):
+                changed = changes.keys.where(F.col("change").isin(INSERT, UPDATE, DELETE))
+            else:
+                changed = changes.written().unionByName(changes.replaced().drop("change"))
+            touched = partitions_of(self.current, changed)
             self.current.replace_partitions(merged.where(self.current.within(touched)), vacate=touched)
         else:
             self.current.replace(merged)
@@ -201,18 +214,31 @@ class SnapshotSync:
     def backfill(self, snapshots: DataFrame, runs: Sequence[Run]) -> None:
         """Build new current and history tables from a backlog of snapshots, told apart by ``run_id``.
 
-        They equal those of syncing run after run, but take two shuffles however many runs there are.
-        Nothing is staged or quarantined, and neither tracking nor a guard can apply.
+        They equal those of syncing run after run, but are written once however many runs there are.
+        Nothing is staged, and neither tracking nor a guard can apply.
         """
         if self.tracking or self.guard or (self.current.exists() and not self.current.read().isEmpty()):
             raise ValueError(f"{self.current.name}: a backfill needs a new table that compares whole rows")
         series = SnapshotSeries(snapshots, self.key)
-        current, history = split_spans(materialize(spans(series), "versions"), series.columns, runs)
-        self.history.replace_partitions(widened_to(self.history, history, ["run_id"]))
-        self.current.replace(widened_to(self.current, current))
+        spark = self.current.spark
+
+        def write_versions() -> None:
+            current, history = split_spans(materialize(spans(series), "versions"), series.columns, runs)
+            self.history.replace_partitions(widened_to(self.history, history, ["run_id"]))
+            self.current.replace(widened_to(self.current, current, self.partition_by))
+
+        def set_aside() -> None:
+            rejected = runs_frame(spark, runs).select("run_id", *LINEAGE).join(series.rejected(), "run_id")
+            self.quarantine.replace_partitions(widened_to(self.quarantine, rejected, ["run_id"]))
+
+        concurrently(spark, [write_versions, set_aside])
         if series.run_ids:
             self.current.set_property(_LAST_RUN, str(series.run_ids[-1]))
 
     def read_history(self) -> DataFrame:
         """The history table, or no rows in its shape if nothing was ever archived."""
         return self.history.read() if self.history.exists() else empty_history(self.current.read())
+
+    def read_versions(self) -> DataFrame:
+        """The current and the archived rows together, as ``all_versions`` gives them."""
+        return all_versions(self.current.read(), self.read_history())

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.functions.text import day_date
-from bronzegate.operators.lineage import LINEAGE
+from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, WRITER
 from bronzegate.operators.snapshots import SnapshotSeries
-from bronzegate.operators.versions import all_versions, restore_as_of, version_intervals
+from bronzegate.operators.versions import restore_as_of, version_intervals
 from bronzegate.plans.provisioning import import_rows
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.queries.inputs import Inputs
@@ -49,12 +49,12 @@ def _backfilled_outlets(inputs: Inputs, lake: Lakehouse) -> SnapshotSync:
 
 def sync_outlets_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current outlets after all snapshots, each with the lineage of its last change."""
-    return _synced_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark)).current.read()
+    return _synced_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark)).current.read().drop(WRITER)
 
 
 def sync_outlets_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every outlet row that a run updated or deleted, as it was before and with both lineages."""
-    return _synced_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark)).read_history()
+    return _synced_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark)).read_history().drop(WRITER)
 
 
 def sync_outlets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def sync_outlets_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         sync = started()
         log.info("restarted: %s", sync.run(*last))
-    return all_versions(sync.current.read(), sync.read_history(), inputs.runs()).select(
+    return sync.read_versions().select(
         F.when(F.isnull("archived_run_id"), "current").otherwise("history").alias("location"),
         "outletref",
         "outletname",
@@ -89,7 +89,7 @@ def sync_owners_by_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     sync = SnapshotSync(Lakehouse.scratch(spark), "owners", series.key, tracking="systemmodstamp")
     for run, snapshot in nightly_snapshots(inputs, series):
         log.info("run %s: %s", run.run_id, sync.run(run, snapshot))
-    return sync.current.read()
+    return sync.current.read().drop(WRITER)
 
 
 def sync_sales_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def sync_sales_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     is_open = day_date("day") >= OPEN_SALES_FROM
     sync = SnapshotSync(lake, SALES.name, SALES.key, allow_empty=True)
     log.info("%s", sync.run(inputs.runs()[-1], inputs.source_sales().where(is_open), scope=is_open))
-    return table.read()
+    return table.read().drop(WRITER)
 
 
 def restore_outlets_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def restore_outlets_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     current = sync.current.read()
     earlier = [run.run_id for run in runs if run.business_time < RESTORE_BEFORE]
     restored = lake.table("outlets_restored")
-    restored.recreate(restore_as_of(current, sync.read_history(), runs, earlier[-1]) if earlier else current.limit(0))
+    restored.recreate(restore_as_of(current, sync.read_history(), earlier[-1]) if earlier else current.limit(0))
     return restored.read().select(*LINEAGE, *OUTLETS.columns)
 
 
@@ -117,6 +117,14 @@ def outlet_version_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every outlet, with the business times between which it was valid."""
     inputs = Inputs(spark, data_dir)
     sync = _backfilled_outlets(inputs, Lakehouse.scratch(spark))
-    return version_intervals(
-        all_versions(sync.current.read(), sync.read_history(), inputs.runs()), OUTLETS.key, OUTLETS.columns
+    return version_intervals(sync.read_versions(), OUTLETS.key, OUTLETS.columns)
+
+
+def backfill_outlet_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and the history table of the outlets, built from the whole backlog of snapshots in one pass."""
+    sync = _backfilled_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark))
+    current = sync.current.read().withColumn("location", F.lit("current"))
+    history = sync.read_history().withColumnRenamed("run_id", "archived_run_id").withColumn("location", F.lit("history"))
+    return current.unionByName(history, allowMissingColumns=True).select(
+        "location", WRITER, "archived_run_id", *LINEAGE, "techoperationtype", *ORIGINAL_LINEAGE, *OUTLETS.columns
     )

@@ -38,8 +38,8 @@ class DateWindow:
 class Run:
     """One execution of a load. Runs take effect in the order of ``run_id``.
 
-    A retry must reuse ``run_id``, ``executor_run_id`` and ``business_time``: that is how the jobs
-    recognise their own earlier writes. Times without a zone are taken as UTC.
+    A retry must reuse ``run_id``: that is how the jobs recognise their own earlier writes. Times without
+    a zone are taken as UTC.
     """
 
     run_id: int

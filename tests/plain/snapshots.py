@@ -98,6 +98,16 @@ def sync_outlets_restart(tables):
         )
 
 
+def backfill_outlet_history(tables):
+    for v in outlet_versions(tables):
+        row = v.row | dict(written_run_id=v.written, archived_run_id=v.archived, techoperationtype=v.operation)
+        original = tables.lineage(v.written, "original")
+        if v.archived is None:
+            yield row | dict(location="current") | tables.lineage(v.written) | dict.fromkeys(original)
+        else:
+            yield row | dict(location="history") | tables.lineage(v.archived) | original
+
+
 def sync_owners_by_tracking(tables):
     versions, _ = sync(
         snapshots_of(tables["owner_snapshots"]),

@@ -88,6 +88,16 @@ def test_doubtful_snapshots_are_refused_before_anything_is_merged(spark, lake):
     assert SnapshotSync(lake, "shops", ["id"], allow_empty=True).run(night(3), shops(spark)).deleted == 9
 
 
+def test_a_refused_snapshot_widens_nothing_and_unchanged_keys_are_not_stored(spark, lake):
+    sync, rows = SnapshotSync(lake, "shops", ["id"], guard=DeleteGuard()), [(number, "a") for number in range(10)]
+    sync.run(night(1), shops(spark, *rows))
+    with pytest.raises(SnapshotRefused):
+        sync.run(night(2), shops(spark, *rows[:2]).withColumn("stray", F.lit(1)))
+    assert sync.run(night(3), shops(spark, *rows, (10, "new"))).updated == 0
+    assert "stray" not in sync.current.read().columns and not history_of(sync)
+    assert records(sync.changes.read()) == [{"id": 10, "change": "Insert", "stored_rows": 0, "snapshot_rows": 1}]
+
+
 def test_a_scoped_merge_rewrites_only_changed_partitions_inside_the_scope(spark, lake):
     stored = stamp_lineage(
         shops(spark, (1, "closed"), (2, None), (1, "open 1"), (3, "open 2"), (3, "open 2"), (4, "open 3")), night(1)
@@ -119,6 +129,7 @@ def test_a_backfill_equals_nightly_syncs_and_can_be_continued_by_them(spark, lak
     backfilled.run(night(4), shops(spark, *nights[4]))
     assert_same_rows(backfilled.current.read(), records(nightly.current.read()))
     assert_same_rows(backfilled.read_history(), records(nightly.read_history()))
+    assert_same_rows(backfilled.quarantine.read(), records(nightly.quarantine.read()))
     with pytest.raises(ValueError, match="needs a new table"):
         backfilled.backfill(backlog, [])
 
@@ -132,7 +143,7 @@ def test_after_a_merge_the_table_is_the_snapshot_and_nothing_is_lost(spark, old,
     current, snapshot = (
         stamp_lineage(shops(spark, *rows.items()), night(number)) for number, rows in ((1, old), (2, new))
     )
-    changes = ChangeSet(compare_snapshot(current, snapshot, ["id"]), ["id"])
+    changes = ChangeSet(compare_snapshot(current, snapshot, ["id"]), ["id"], current, snapshot)
     assert bag(changes.merged(), "id", "name") == Counter(new.items())
     assert bag(changes.replaced(), "id", "name") == Counter(old.items() - new.items())
     assert bag(changes.written(), "id", "name") == Counter(new.items() - old.items())
