@@ -8,20 +8,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bronzegate.errors import SchemaMismatch
 from bronzegate.functions.columns import total
 from bronzegate.functions.fitting import canonical_numeral
 from bronzegate.functions.text import strip
-from bronzegate.operators.joins import attach_measured
-from bronzegate.operators.sides import SOURCE_ONLY, TARGET_ONLY, is_comparable, is_duplicate, lone_side, pair_sides
+from bronzegate.operators.joins import attach_measured, union_all
+from bronzegate.operators.sides import (
+    SOURCE_ONLY,
+    TARGET_ONLY,
+    is_comparable,
+    is_duplicate,
+    lone_side,
+    pair_sides,
+    side_counts,
+)
+from bronzegate.plans.table_writes import widened_to
 from bronzegate.session import concurrently
-from bronzegate.sources.exports import business_names, field_at, place_in_header, read_data_lines, read_headers
+from bronzegate.sources.exports import (
+    business_names,
+    field_at,
+    place_in_header,
+    read_data_lines,
+    read_export_lines,
+    read_headers,
+)
 from bronzegate.storage.scratch import collect_small, materialize
-from bronzegate.storage.tables import Lakehouse
+from bronzegate.storage.tables import Lakehouse, Table
 
 # Column names are collected, so their number is checked.
 MAX_COLUMNS = 100_000
@@ -42,6 +59,10 @@ def _per_entity(values: dict[str, Sequence[str]]) -> Column:
     return F.coalesce(*[F.when(F.col("entity") == entity, names) for entity, names in lists.items()])
 
 
+def _key_text() -> Column:
+    return F.array_join("key", "+", "").alias("key_text")
+
+
 class ExportComparison:
     """The findings of a validation, as frames."""
 
@@ -125,6 +146,18 @@ class ExportComparison:
         )
         return materialize(summary, "export-keys")
 
+    def require_keys(self) -> None:
+        """Raise ``SchemaMismatch`` if some file's header lacks a key column."""
+        lacking = self.headers.select("entity", F.explode(F.array_except(_per_entity(self.keys), "header")).alias("name"))
+        if found := collect_small(lacking.distinct(), MAX_COLUMNS, "columns"):
+            raise SchemaMismatch(f"the key of {found[0].entity}", [], [row.name for row in found])
+
+    def unpaired_keys(self) -> DataFrame:
+        """The keys whose cells can't be compared, with the ``finding`` and each side's number of rows."""
+        keys = self._paired.where(F.col("key").isNotNull() & ~is_comparable())
+        finding = F.coalesce(lone_side(), F.lit("duplicate")).alias("finding")
+        return keys.select("entity", finding, _key_text(), "source_rows", "target_rows")
+
     def broken_lines(self) -> DataFrame:
         return self.rows.where(F.col("key").isNull()).drop("key", "cells")
 
@@ -135,8 +168,7 @@ class ExportComparison:
 
     def cells(self) -> DataFrame:
         """One row per differing cell, with the source line's place and both stripped values."""
-        key_text = F.array_join("key", "+", "").alias("key_text")
-        return self._paired.select("entity", "source_file_id", "source_line_no", key_text, F.inline("differences"))
+        return self._paired.select("entity", "source_file_id", "source_line_no", _key_text(), F.inline("differences"))
 
     def verdicts(self) -> DataFrame:
         """One row of counts per entity that has files. Row counts play no part in ``matches``."""
@@ -157,16 +189,56 @@ class ExportComparison:
         return counts.withColumn("matches", findings == 0)
 
 
-def validate_exports(lake: Lakehouse, lines: DataFrame, exports: Export | Sequence[Export]) -> DataFrame:
-    """Compare the exports, replace the ``validation_*`` tables by the findings, and return the verdicts."""
-    comparison = ExportComparison(lines, [exports] if isinstance(exports, Export) else exports)
+def _publish(lake: Lakehouse, comparison: ExportComparison) -> DataFrame:
     findings = {
         "columns": comparison.columns().where(F.col("presence") != "both"),
         "broken_lines": comparison.broken_lines(),
+        "keys": comparison.unpaired_keys(),
         "orphan_rows": comparison.orphan_rows(),
         "cells": comparison.cells(),
         "verdicts": comparison.verdicts(),
     }
-    writes = [partial(lake.table(f"validation_{name}").recreate, rows) for name, rows in findings.items()]
-    concurrently(lake.spark, writes)
-    return lake.table("validation_verdicts").read()
+
+    def write(table: Table, rows: DataFrame) -> None:
+        earlier = [part for part in table.partitions() if part[0] in comparison.keys] if table.exists() else []
+        table.replace_partitions(widened_to(table, rows, ["entity"]), vacate=earlier)
+
+    concurrently(lake.spark, [partial(write, lake.table(f"validation_{name}"), rows) for name, rows in findings.items()])
+    return lake.table("validation_verdicts").read().where(F.col("entity").isin(*comparison.keys))
+
+
+def validate_exports(lake: Lakehouse, lines: DataFrame, exports: Export | Sequence[Export]) -> DataFrame:
+    """Compare the exports, replace their entities' rows in the ``validation_*`` tables, and return the verdicts."""
+    return _publish(lake, ExportComparison(lines, [exports] if isinstance(exports, Export) else exports))
+
+
+def validate_files(
+    lake: Lakehouse, source: str, target: str, entity: str, key: Sequence[str], separators: Sequence[str] = (",", "\t")
+) -> DataFrame:
+    """``validate_exports`` for two CSV files or folders. A key column that some header lacks is refused."""
+    sides = zip((source, target), ("source", "target"), separators, strict=True)
+    reads = [partial(read_export_lines, lake.spark, path, entity, side, separator) for path, side, separator in sides]
+    lines = materialize(union_all(concurrently(lake.spark, reads)), "csv-records")
+    comparison = ExportComparison(lines, [Export(entity, key)])
+    comparison.require_keys()
+    return _publish(lake, comparison)
+
+
+def read_findings(lake: Lakehouse) -> DataFrame:
+    """All that the validations have found, a row for each ``finding``, with null in the columns that don't apply."""
+
+    def stored(name: str, finding: Column | None = None) -> DataFrame:
+        rows = lake.table(f"validation_{name}").read()
+        return rows if finding is None else rows.withColumn("finding", finding)
+
+    broken = stored("broken_lines", F.lit("broken")).withColumn("is_source", F.col("side") == "source")
+    parts = [
+        stored("columns", F.when(F.col("presence") == SOURCE_ONLY, "missing_column").otherwise("extra_column")),
+        stored("keys"),
+        stored("cells", F.lit("differs")),
+        broken.groupBy("entity", "finding").agg(*side_counts()),
+        stored("verdicts", F.when(F.col("matches"), "match").otherwise("mismatch")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+        "entity", "finding", "key_text", "column_name", "source_value", "target_value", "source_rows", "target_rows"
+    )

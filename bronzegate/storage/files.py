@@ -33,8 +33,9 @@ def read_csv(spark: SparkSession, path: str, separator: str = ",", schema: Struc
     reader = spark.read.options(**_CSV_DIALECT, sep=separator, multiLine="true", mode="FAILFAST", enforceSchema="false")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
-    # The files come from write_csv. Naming their line end keeps a carriage return inside a value intact.
-    return reader.schema(schema).option("lineSep", "\n").csv(path)
+    # Naming the line end, as the first header has it, keeps a carriage return inside a value intact.
+    header = spark.read.text(path, lineSep="\n").first()
+    return reader.schema(schema).option("lineSep", "\r\n" if header and header.value.endswith("\r") else "\n").csv(path)
 
 
 def write_json(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:

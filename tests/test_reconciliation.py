@@ -1,16 +1,20 @@
 """Reconciliation of frames and of CSV files, beyond what the sales queries show."""
 
+import csv
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.types import StructType
 
 from bronzegate.errors import SchemaMismatch
 from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.plans.csv_export import export_verified
-from bronzegate.plans.export_validation import Export, validate_exports
+from bronzegate.plans.export_validation import Export, read_findings, validate_exports, validate_files
 from bronzegate.sources.exports import read_export_lines
+from bronzegate.storage.files import read_csv
 from bronzegate.storage.scratch import scratch_path
+from bronzegate.storage.tables import Lakehouse
 from tests.helpers import bag, frame, records
 
 
@@ -70,6 +74,37 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert bag(lines, "line_no", "line") == {(number, str(number)): 1 for number in range(1, 3001)}
 
 
+def test_real_files_are_read_across_splits_and_entities_are_validated_in_turn(spark, lake, tmp_path):
+    rows = [(number, f'street\n\n"{number}",\r\nfloor' if number % 3 else "plain") for number in range(300)]
+    for name, encoding, end, columns in (("source", "utf-8-sig", "\r\n", slice(None)), ("target", "utf-8", "\n", slice(None, None, -1))):
+        with open(tmp_path / f"{name}.csv", "w", encoding=encoding, newline="") as file:
+            csv.writer(file, lineterminator=end).writerows([[], *[row[columns] for row in [("id", "address"), *rows]], []])
+    (tmp_path / "other.csv").write_text("id,address\n0,elsewhere\n0,plain\n1,plain\n", "utf-8")
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    lake = Lakehouse(splitting, lake.database, lake.location)
+
+    def validate(entity, source, target, key="id"):
+        (verdict,) = records(validate_files(lake, f"{tmp_path}/{source}.csv", f"{tmp_path}/{target}.csv", entity, [key], ",,"))
+        return verdict["matches"], verdict["source_rows"], verdict["target_rows"]
+
+    assert validate("shops", "source", "other") == (False, 300, 3)
+    assert validate("copies", "source", "target") == validate("same", "source", "source") == (True, 300, 300)
+    assert bag(read_findings(lake).where("entity = 'shops'"), "finding") == {
+        ("source_only",): 298,
+        ("duplicate",): 1,
+        ("differs",): 1,
+        ("mismatch",): 1,
+    }
+    with pytest.raises(SchemaMismatch, match="ID"):
+        validate("shops", "source", "target", key="ID")
+
+
+def test_a_schema_can_be_applied_to_files_with_crlf(spark, tmp_path):
+    (tmp_path / "rows.csv").write_bytes(b"name,id\r\na,1\r\n")
+    assert records(read_csv(spark, str(tmp_path), schema=StructType.fromDDL("name string, id int"))) == [{"name": "a", "id": 1}]
+
+
 def test_an_export_that_loses_rows_is_an_error(spark):
     with pytest.raises(ValueError, match="did not survive"):
         export_verified(frame(spark, [("a",), (None,)], "only_column string"), scratch_path(spark, "csv"))
