@@ -157,15 +157,18 @@ def assess_deliveries(walked: DataFrame, declarations: Sequence[Declaration]) ->
     The status is the first that applies of ``undeclared``, ``fetch_failed``, ``empty``,
     ``schema_mismatch`` and ``sound``.
     """
-    layouts = F.collect_set(F.when(F.col("was_read"), F.col("fields")))
+    # A page gets a row per field name, so that only distinct names are gathered; its first row carries the counts.
+    names = F.posexplode_outer(F.when(F.col("was_read"), F.col("fields"))).alias("name_no", "name")
     deliveries = (
         walked.where(_is_counted())
+        .select("*", names)
+        .withColumn("was_read", F.col("was_read") & (F.coalesce("name_no", F.lit(0)) == 0))
         .groupBy(*DELIVERY)
         .agg(
             F.bool_and(F.col("outcome") == "complete").alias("complete"),
             F.count_if("was_read").alias("pages"),
             _records_read().alias("records"),
-            F.array_distinct(F.flatten(layouts)).alias("fields"),
+            F.collect_set("name").alias("fields"),
             F.min("requested_at").alias("first_requested_at"),
             F.max("received_at").alias("last_received_at"),
         )
@@ -185,6 +188,14 @@ def assess_deliveries(walked: DataFrame, declarations: Sequence[Declaration]) ->
     return deliveries.withColumns(differences).withColumn("status", status).drop("complete", "fields")
 
 
+def check_against_runs(typed: DataFrame, declaration: Declaration, runs: Sequence[Run]) -> DataFrame:
+    """Typed records with their run's lineage, and checked against that run's own window."""
+    with_runs = typed.join(runs_frame(typed.sparkSession, runs), "run_id")
+    if day := declaration.day_column:
+        with_runs = flag_outside_window(with_runs, day, in_run_window(day_date(day)))
+    return with_runs.drop("window_start", "window_end")
+
+
 class PageLog:
     """Landed responses, indexed once and then read as fetches, deliveries or records."""
 
@@ -220,14 +231,14 @@ class PageLog:
         answered = self.responses.where(F.col("status") == 200).select("response_id", *PAGE, "body")
         return answered.dropDuplicates(identity).join(pages.select(*identity), identity, "semi")
 
-    def records(self, pages: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
+    def records(self, pages: DataFrame, fields: Sequence[str] | None = None, place: Sequence[str] = PAGE) -> DataFrame:
         """One row per record of these pages, with its ``position`` in the page, from 1.
 
         ``record`` holds tagged JSON values: a struct of the named fields, or else a map of all.
         """
         record = T.StructType([T.StructField(name, T.StringType()) for name in fields]) if fields else _ANY_RECORD
         envelope = F.from_json(tag_scalars(_enveloped_body()), T.StructType().add("data", T.ArrayType(record)), STRICT)
-        exploded = self.answers(pages).select(*PAGE, F.posexplode(envelope["data"]).alias("position", "record"))
+        exploded = self.answers(pages).select(*place, F.posexplode(envelope["data"]).alias("position", "record"))
         return exploded.withColumn("position", F.col("position") + 1)
 
     def typed_records(self, pages: DataFrame, declaration: Declaration) -> DataFrame:
@@ -237,11 +248,7 @@ class PageLog:
 
     def checked_records(self, pages: DataFrame, declaration: Declaration, runs: Sequence[Run]) -> DataFrame:
         """``typed_records`` with their run's lineage, and checked against that run's own window."""
-        typed = self.typed_records(pages, declaration)
-        with_runs = typed.join(runs_frame(typed.sparkSession, runs), "run_id")
-        if day := declaration.day_column:
-            with_runs = flag_outside_window(with_runs, day, in_run_window(day_date(day)))
-        return with_runs.drop("window_start", "window_end")
+        return check_against_runs(self.typed_records(pages, declaration), declaration, runs)
 
     def delivered_records(self, declaration: Declaration, runs: Sequence[Run]) -> DataFrame:
         """The ``checked_records`` of all sound deliveries of a table."""

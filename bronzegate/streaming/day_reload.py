@@ -11,14 +11,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzegate.declarations import Declaration
-from bronzegate.operators.records import is_loadable
+from bronzegate.operators.records import is_loadable, type_records
 from bronzegate.operators.schemas import pad_columns
 from bronzegate.plans.table_writes import partitions_of, widened_to
-from bronzegate.runs import Run
+from bronzegate.runs import MAX_RUNS, Run
 from bronzegate.session import concurrently
-from bronzegate.sources.pages import PageLog, describe_responses, index_pages
+from bronzegate.sources.pages import PAGE, PageLog, check_against_runs, describe_responses, index_pages
+from bronzegate.storage.scratch import collect_small
 from bronzegate.storage.tables import Lakehouse
-from bronzegate.streaming.jobs import StreamJob
+from bronzegate.streaming.jobs import StreamJob, with_batch_id
 
 _SEEDED = "seeded"
 
@@ -30,6 +31,9 @@ class DayReload(StreamJob):
     sound run's days stay in ``<name>_delivered``, and ``baseline`` keeps the rows from before the
     stream. The table holds each day's winner, with its ``run_id``, or null for the baseline.
     ``runs`` is called for every batch and returns the runs known by then.
+
+    A page is parsed once, when it arrives. Later batches choose among the stored records by the pages'
+    summaries, and never see its body again.
     """
 
     def __init__(
@@ -47,6 +51,7 @@ class DayReload(StreamJob):
         self.table = lake.table(self.name).declare(schema, declaration.partition_by)
         self.delivered = lake.table(f"{self.name}_delivered").declare(schema, ["run_id", *declaration.partition_by])
         self.pages = lake.table(f"{self.name}_pages")
+        self.parsed = lake.table(f"{self.name}_parsed")
         self.records = lake.table(f"{self.name}_records")
         self.quarantine = lake.table(f"{self.name}_quarantine")
 
@@ -58,10 +63,19 @@ class DayReload(StreamJob):
         return [self._each_batch(describe_responses(own), self._apply)]
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.pages.append(widened_to(self.pages, batch, ["run_id"]))
-        touched = partitions_of(self.pages, batch)
-        logged = self.pages.read().where(self.pages.within(touched))
-        self.records.recreate(PageLog(logged, index_pages(logged)).delivered_records(self.declaration, self.runs()))
+        summaries = widened_to(self.pages, with_batch_id(batch.drop("body"), batch_id), ["run_id", "batch_id"])
+        touched = [tuple(run) for run in collect_small(batch.select("run_id").distinct(), MAX_RUNS, "runs")]
+        of_touched_runs = F.col("run_id").isin([run_id for (run_id,) in touched])
+        seen = self.pages.read().where(of_touched_runs & (F.col("batch_id") < batch_id))
+        new = batch.where(F.col("answer").isNotNull()).join(seen, "response_id", "anti")
+        typed = type_records(PageLog(batch).records(new, self.declaration.columns, ["response_id", *PAGE]), self.declaration)
+        self.parsed.replace_partitions(widened_to(self.parsed, with_batch_id(typed, batch_id), ["run_id", "batch_id"]))
+        self.pages.replace_partitions(summaries)
+
+        logged = self.pages.read().where(of_touched_runs)
+        sound = PageLog(logged, index_pages(logged)).sound_pages([self.declaration])
+        chosen = self.parsed.read().where(of_touched_runs).join(sound, "response_id", "semi").drop("response_id", "batch_id")
+        self.records.recreate(check_against_runs(chosen, self.declaration, self.runs()))
         records = self.records.read()
         rejected = widened_to(self.quarantine, records.where(~is_loadable()), ["run_id"])
         loadable = records.where(is_loadable()).select(*self.table.layout.schema.names)

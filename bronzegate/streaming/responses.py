@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzegate.functions.text import in_utc
+from bronzegate.operators.joins import attach
 from bronzegate.plans.table_writes import partitions_of, upsert_into, widened_to
 from bronzegate.sources.clients import REFUSED_STATUSES, TIMEOUT_STATUS
 from bronzegate.sources.pages import (
     DELIVERY,
+    FETCH,
     RESPONSE_SCHEMA,
     describe_responses,
     index_pages,
     summarise_fetches,
     walk_pages,
 )
+from bronzegate.storage.scratch import materialize
 from bronzegate.streaming.jobs import StreamJob
 
 
@@ -38,7 +41,7 @@ class FetchTracker(StreamJob):
     """Keeps each fetch's state: ``waiting`` for a page, ``malformed``, or ``complete`` and ready to load.
 
     Responses are logged without their bodies. A page's answer is a minimum over that log, so neither
-    order nor repeats matter, and a batch recomputes only the deliveries that it touches.
+    order nor repeats matter, and a batch recomputes only the fetches that it touches.
     """
 
     def start(self, responses: DataFrame) -> list[StreamingQuery]:
@@ -47,10 +50,10 @@ class FetchTracker(StreamJob):
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         log, states = self.lake.table(f"{self.name}_responses"), self.lake.table(self.name)
         log.append(widened_to(log, batch, DELIVERY))
-        touched = log.read().where(log.within(partitions_of(log, batch)))
+        touched = attach(log.read().where(log.within(partitions_of(log, batch))), batch.select(*FETCH), FETCH, "semi")
         fetches = summarise_fetches(walk_pages(index_pages(touched)))
         latest = fetches.withColumnsRenamed({"outcome": "state", "end_page": "at_page"})
-        states.replace_partitions(widened_to(states, latest, DELIVERY))
+        upsert_into(states, widened_to(states, materialize(latest, "fetch-states"), DELIVERY), FETCH, keys_move=False)
 
     def read(self) -> DataFrame:
         return self.lake.table(self.name).read()

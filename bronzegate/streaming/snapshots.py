@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -10,21 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzegate.functions.columns import has_null
-from bronzegate.functions.fingerprints import key_hash
 from bronzegate.operators.changes import latest_per_key
 from bronzegate.plans.snapshot_sync import SnapshotSync
-from bronzegate.plans.table_writes import partitions_of, widened_to
+from bronzegate.plans.table_writes import widened_to
 from bronzegate.runs import Run
 from bronzegate.session import concurrently
-from bronzegate.storage.tables import Lakehouse
+from bronzegate.storage.tables import Lakehouse, Table
 from bronzegate.streaming.jobs import StreamJob, with_batch_id
 
+log = logging.getLogger(__name__)
+
+_BATCH_START = "batch_and_last_synced_run"
+_COMPACTED = -1
+
 
 class SnapshotStream(StreamJob):
     """Syncs snapshots that arrive in run order, each possibly over several batches.
 
     Rows wait in an inbox table until a later run shows that their snapshot is whole, so a partial
     one deletes nothing. ``runs`` is called when a snapshot is due and returns the runs known by then.
+
+    Rows that come after their run or a later one was synced can't be merged any more. They are kept in
+    ``<name>_late``, with a warning.
     """
 
     def __init__(self, lake: Lakehouse, sync: SnapshotSync, runs: Callable[[], Sequence[Run]]):
@@ -32,6 +41,7 @@ class SnapshotStream(StreamJob):
         self.sync = sync
         self.runs = runs
         self.inbox = lake.table(f"{self.name}_inbox")
+        self.late = lake.table(f"{self.name}_late")
 
     def start(self, snapshots: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(snapshots, self._apply)]
@@ -41,10 +51,23 @@ class SnapshotStream(StreamJob):
         self._sync(self._waiting())
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_batch_id(batch, batch_id)
-        self.inbox.replace_partitions(widened_to(self.inbox, rows, ["run_id", "batch_id"]))
+        rows = widened_to(self.inbox, with_batch_id(batch, batch_id), ["run_id", "batch_id"])
+        if (closed := self._synced_before(batch_id)) is not None:
+            late, rows = rows.where(F.col("run_id") <= closed), rows.where(F.col("run_id") > closed)
+            if not late.isEmpty():
+                self.late.replace_partitions(widened_to(self.late, late, ["batch_id"]))
+                log.warning("%s: rows came after run %s was synced, and are in %s", self.name, closed, self.late.name)
+        self.inbox.replace_partitions(rows)
         self._sync(self._waiting()[:-1])
 
+    def _synced_before(self, batch_id: int) -> int | None:
+        """The last run that was synced when this batch was first tried, whatever that try went on to sync."""
+        noted_batch, run_id = json.loads(self.inbox.get_property(_BATCH_START) or "[null, null]")
+        if noted_batch != batch_id:
+            run_id = self.sync.last_run_id
+            self.inbox.set_property(_BATCH_START, json.dumps([batch_id, run_id]))
+        return run_id
+
     def _waiting(self) -> list[int]:
         return sorted({int(run_id) for run_id, _ in self.inbox.partitions()})
 
@@ -61,36 +84,36 @@ class SnapshotStream(StreamJob):
 class LatestVersions(StreamJob):
     """Keeps each key's greatest row by ``order``, and quarantines rows with a null key.
 
-    The table is its own state. It is split into ``buckets`` by key, and a batch rewrites those that
-    it touches. Taking a maximum twice changes nothing, so a repeated batch is harmless.
+    A batch adds only its own winners to the table, as a partition of their own, and readers take the
+    greatest. Every ``compact_every`` batches the partitions are folded into one. Taking a maximum twice
+    changes nothing, so a repeated batch or compaction is harmless.
     """
 
-    def __init__(self, lake: Lakehouse, name: str, key: Sequence[str], order: Sequence[str], buckets: int = 16):
+    def __init__(self, lake: Lakehouse, name: str, key: Sequence[str], order: Sequence[str], compact_every: int = 32):
         super().__init__(lake, name)
         self.key = key
         self.order = order
-        self.buckets = buckets
+        self.compact_every = compact_every
         self.table = lake.table(name)
         self.quarantine = lake.table(f"{name}_quarantine")
 
     def start(self, versions: DataFrame) -> list[StreamingQuery]:
         return [self._each_batch(versions, self._apply)]
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        keyless = with_batch_id(batch.where(has_null(self.key)), batch_id)
-        keyed = batch.where(~has_null(self.key)).withColumn("bucket", F.pmod(key_hash(self.key), F.lit(self.buckets)))
-        keyed = widened_to(self.table, keyed, ["bucket"])
-        stored = self.table.read().where(self.table.within(partitions_of(self.table, keyed)))
+    def _latest(self, rows: DataFrame) -> DataFrame:
         # The remaining columns break ties, so that batching can't decide the winner.
-        order = list(dict.fromkeys([*self.order, *batch.columns]))
-        winners = latest_per_key(stored.unionByName(keyed), self.key, order)
-        concurrently(
-            self.lake.spark,
-            [
-                partial(self.quarantine.replace_partitions, widened_to(self.quarantine, keyless, ["batch_id"])),
-                partial(self.table.replace_partitions, winners),
-            ],
-        )
+        return latest_per_key(rows, self.key, list(dict.fromkeys([*self.order, *rows.columns])))
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        def add(table: Table, rows: DataFrame) -> None:
+            table.replace_partitions(widened_to(table, with_batch_id(rows, batch_id), ["batch_id"]))
+
+        keyless, winners = batch.where(has_null(self.key)), self._latest(batch.where(~has_null(self.key)))
+        concurrently(self.lake.spark, [partial(add, self.quarantine, keyless), partial(add, self.table, winners)])
+        recent = [part for part in self.table.partitions() if int(part[0]) != _COMPACTED]
+        if len(recent) >= self.compact_every:
+            self.table.replace_partitions(with_batch_id(self.read(), _COMPACTED))
+            self.table.drop_partitions(recent)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self._latest(self.table.read().drop("batch_id"))
