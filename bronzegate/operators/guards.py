@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null
 from bronzegate.operators.snapshots import SnapshotSeries
+from bronzegate.storage.scratch import materialize
 
 
 class Assessment(NamedTuple):
@@ -33,7 +34,9 @@ class DeleteGuard:
 
     def assess(self, series: SnapshotSeries, run_ids: Sequence[int]) -> Iterator[Assessment]:
         """Assess the runs in order, each against the last accepted one, from their keys alone."""
-        keys = series.rows.where(~has_null(series.key))
+        keys = series.rows.where(~has_null(series.key)).select("run_id", *series.key).distinct()
+        # Stored in run order, so that each assessment reads the keys of its two runs and skips the rest.
+        keys = materialize(keys.sortWithinPartitions("run_id"), "snapshot-keys")
         baseline_run_id, known_keys = None, 0
         for run_id in run_ids:
             is_new = F.col("run_id") == run_id

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import total
 from bronzegate.functions.text import day_date, in_utc
 from bronzegate.operators.joins import attach_measured
+from bronzegate.operators.windows import window_dates
 from bronzegate.runs import Run
 
 
@@ -53,15 +54,15 @@ def stale_days(stored: DataFrame, delivered: DataFrame, sound_runs: Sequence[Run
     # A day has one row per run in this window, and the stored rows, with no run, come first.
     by_run = Window.partitionBy(day).orderBy("loaded_run_id")
     held = versions.withColumn("replaced_by", F.lead("loaded_run_id").over(by_run))
-
-    def outlives(run: Run) -> Column:
-        loaded_before = F.coalesce(F.col("loaded_run_id") < run.run_id, F.lit(True))
-        replaced_after = F.coalesce(F.col("replaced_by") > run.run_id, F.lit(True))
-        return loaded_before & replaced_after & run.window.contains(F.col("_date"))
-
-    stale_in = F.array(*[F.when(outlives(run), run.run_id) for run in sound_runs]).cast("array<bigint>")
-    return held.withColumn("_date", day_date(day)).select(
-        F.explode(F.array_compact(stale_in)).alias("run_id"), day, "loaded_run_id", "kept_rows", "kept_amount"
+    held = held.withColumn("_date", day_date(day)).where(F.col("_date").isNotNull())
+    unbounded = F.lit([run.run_id for run in sound_runs if not run.window.bounded]).cast("array<bigint>")
+    in_window = held.join(window_dates(held.sparkSession, sound_runs, "_date"), "_date")
+    loaded_before = F.coalesce(F.col("loaded_run_id") < F.col("run_id"), F.lit(True))
+    replaced_after = F.coalesce(F.col("replaced_by") > F.col("run_id"), F.lit(True))
+    return (
+        in_window.unionByName(held.withColumn("run_id", F.explode(unbounded)))
+        .where(loaded_before & replaced_after)
+        .select("run_id", day, "loaded_run_id", "kept_rows", "kept_amount")
     )
 
 

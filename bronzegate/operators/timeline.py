@@ -6,6 +6,8 @@ Rows are reduced to one per run and key first, so a window over a key sees one r
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from bronzegate.functions.columns import has_null
 from bronzegate.operators.changes import CONFLICT, COUNTED_CHANGES, DELETE, INSERT, NULL_KEY, UNCHANGED, UPDATE
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.runs import Run
+from bronzegate.storage.scratch import small_frame
 
 
 def replay(series: SnapshotSeries, image: Column) -> DataFrame:
@@ -99,14 +102,19 @@ def as_of(
     That is the table after the last snapshot whose business date isn't later, or after the first
     snapshot for older facts. A key has one span per run at most, which bounds the join.
     """
-    taken = [run for run in runs if run.run_id in series.run_ids]
-    in_force = F.greatest(
-        *[F.when(date >= run.business_time.date(), run.run_id) for run in taken], F.lit(series.run_ids[0])
-    )
+    with_snapshot = set(series.run_ids)
+    newest_on = {run.business_time.date(): run.run_id for run in runs if run.run_id in with_snapshot}
+    first, last = min(newest_on), max(newest_on)
+    # One row for each date between the first and the last snapshot, which the calendar bounds.
+    dates = [first + timedelta(days) for days in range((last - first).days + 1)]
+    in_force = accumulate((newest_on.get(day, series.run_ids[0]) for day in dates), max)
+    calendar = F.broadcast(small_frame(facts.sparkSession, list(zip(dates, in_force)), "_date date, _run bigint"))
+    placed = facts.withColumn("_date", F.when(date > last, last).otherwise(date)).join(calendar, "_date", "left")
+    placed = placed.withColumn("_run", F.coalesce("_run", F.lit(series.run_ids[0])))
     versions = spans(series, columns).withColumnsRenamed({name: f"_span_{name}" for name in series.key})
     covers = (F.col("_run") >= F.col("from_run_id")) & F.coalesce(F.col("_run") < F.col("to_run_id"), F.lit(True))
     for name in series.key:
         covers &= F.col(name).eqNullSafe(F.col(f"_span_{name}"))
-    return facts.withColumn("_run", in_force).join(versions, covers, "left").select(
+    return placed.join(versions, covers, "left").select(
         *facts.columns, F.col("from_run_id").isNotNull().alias("matched"), *columns
     )

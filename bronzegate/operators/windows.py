@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.runs import DateWindow, Run
@@ -15,8 +13,36 @@ from bronzegate.storage.scratch import small_frame
 
 def read_windows(table: DataFrame, date_column: str, windows: Sequence[DateWindow]) -> DataFrame:
     """The rows dated in any of the windows. The filter is on literals, so other partitions aren't opened."""
-    in_each = [window.contains(F.col(date_column)) for window in dict.fromkeys(windows)]
-    return table.where(reduce(or_, in_each, F.lit(False)))
+    date = F.col(date_column)
+    if not all(window.bounded for window in windows):
+        return table.where(date.isNotNull())
+    return table.where(_in_any(date, merge_windows(windows)))
+
+
+def merge_windows(windows: Sequence[DateWindow]) -> list[DateWindow]:
+    """The same dates in the fewest bounded windows, in order."""
+    merged: list[DateWindow] = []
+    for start, end in sorted((window.start, window.end) for window in windows if window.start <= window.end):
+        if merged and (start - merged[-1].end).days <= 1:
+            merged[-1] = DateWindow(merged[-1].start, max(end, merged[-1].end))
+        else:
+            merged.append(DateWindow(start, end))
+    return merged
+
+
+def _in_any(date: Column, windows: Sequence[DateWindow]) -> Column:
+    """A balanced tree of alternatives, whose depth is the logarithm of their number."""
+    if len(windows) <= 1:
+        return date.between(windows[0].start, windows[0].end) if windows else F.lit(False)
+    middle = len(windows) // 2
+    return _in_any(date, windows[:middle]) | _in_any(date, windows[middle:])
+
+
+def window_dates(spark: SparkSession, runs: Sequence[Run], date_column: str) -> DataFrame:
+    """A row for each run with a bounded window and each date in it."""
+    spans = [(run.run_id, run.window.start, run.window.end) for run in runs if run.window.bounded]
+    windows = small_frame(spark, spans, "run_id bigint, first date, last date").where("first <= last")
+    return windows.select("run_id", F.explode(F.sequence("first", "last")).alias(date_column))
 
 
 def totals_per_window_date(
@@ -29,9 +55,7 @@ def totals_per_window_date(
     totals = read_windows(table, date_column, [run.window for run in runs]).groupBy(date_column).agg(
         F.count("*").alias("row_count"), *[F.sum(column).alias(name) for name, column in measures.items()]
     )
-    spans = [(run.run_id, run.window.start, run.window.end) for run in runs if run.window.bounded]
-    windows = small_frame(table.sparkSession, spans, "run_id bigint, first date, last date").where("first <= last")
-    dates = windows.select("run_id", F.explode(F.sequence("first", "last")).alias(date_column))
+    dates = window_dates(table.sparkSession, runs, date_column)
     result = dates.join(totals, date_column, "left").fillna({"row_count": 0}).select("run_id", *totals.columns)
     if unbounded := [run.run_id for run in runs if not run.window.bounded]:
         return result.unionByName(totals.withColumn("run_id", F.explode(F.lit(unbounded).cast("array<bigint>"))))

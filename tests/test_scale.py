@@ -3,18 +3,20 @@
 import math
 import random
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from bronzegate.operators import graphs
-from bronzegate.operators.changes import MAX_BROADCAST_BYTES, ChangeSet, compare_snapshot, exception_bytes
+from bronzegate.operators.changes import MAX_BROADCAST_BYTES, ChangeSet, changed_bytes, compare_snapshot
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage
 from bronzegate.operators.ranking import number_rows
 from bronzegate.operators.windows import read_windows
 from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.catalogue import all_queries
+from bronzegate.runs import DateWindow
 from tests.helpers import bag, frame, night, records
 
 
@@ -53,9 +55,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(strained, capsys):
 def test_keys_that_cant_be_merged_are_broadcast_only_below_the_limit(strained, capsys):
     snapshot = stamp_lineage(skewed(strained), night(1))
     keys = compare_snapshot(snapshot.limit(0), snapshot, ["key"])
-    measured = keys.agg(exception_bytes(["key"])).first()[0]
+    measured = keys.agg(changed_bytes(["key"])).first()[0]
     for size, is_broadcast in ((measured, True), (MAX_BROADCAST_BYTES + 1, False)):
-        rejected = ChangeSet(keys, ["key"], exception_bytes=size).rejected(snapshot)
+        rejected = ChangeSet(keys, ["key"], snapshot.limit(0), snapshot, size).rejected()
         assert len(rejected.collect()) == 20_000
         assert ("BroadcastHashJoin" in plan_of(rejected, capsys)) == is_broadcast
 
@@ -120,3 +122,10 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert roots == dict.fromkeys(
         [*[(node, 0) for node in range(1, 60)], *[(node, 100) for node in (*range(101, 140), 999)]], 1
     )
+
+
+def test_thousands_of_windows_make_a_shallow_plan(spark):
+    first = date(2000, 1, 1)
+    windows = [DateWindow(first + timedelta(3 * night), first + timedelta(3 * night + night % 3)) for night in range(2_000)]
+    days = spark.range(6_100).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
+    assert read_windows(days, "day", windows).count() == sum(1 + night % 3 for night in range(2_000))
