@@ -9,7 +9,7 @@ from bronzegate.operators.joins import attach, attach_measured
 from bronzegate.operators.quality import look_up
 from bronzegate.storage.scratch import materialize
 
-# A product with fewer priced lines than this is assessed by its category.
+# A product with fewer priced lines than this is assessed by its category, or failing that by all products.
 MIN_LINES = 5
 
 # A value is unusual this many interquartile ranges from the median, on a logarithmic scale ...
@@ -31,9 +31,9 @@ def _summary(column: str, inner_spread: Column | float = 0.0) -> Column:
 
 
 def _learn_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each product's ``norm``: its own, or that of its category's products if it has too few lines."""
-    own = lines.where(F.col("productid").isNotNull()).groupBy("productid").agg(
-        (F.count("log_price") >= MIN_LINES).alias("reliable"),
+    """Each product's ``norm``: its own, or with too few lines that of its category's or of all products."""
+    own = lines.groupBy("productid").agg(
+        (F.col("productid").isNotNull() & (F.count("log_price") >= MIN_LINES)).alias("reliable"),
         F.struct(*[_summary(name).alias(name) for name in _MEASURES]).alias("own"),
     )
     own = materialize(look_up(own, products, "productid", "category"), "product-norms")
@@ -41,7 +41,8 @@ def _learn_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
         _summary(f"own.{name}.centre", F.percentile_approx(f"own.{name}.spread", 0.5)).alias(name) for name in _MEASURES
     ]
     shared = own.where("reliable").groupBy("category").agg(F.struct(*among_products).alias("shared"))
-    norm = F.when(F.col("reliable"), F.col("own")).otherwise(F.col("shared"))
+    overall = own.agg(F.struct(*among_products)).scalar()
+    norm = F.when(F.col("reliable"), F.col("own")).otherwise(F.coalesce("shared", overall))
     return attach(own, shared, ["category"]).select("productid", norm.alias("norm"))
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are hashed into this many features, which bounds the model whatever the vocabulary is.
-FEATURES = 2**16
+from bronzegate.functions.columns import total
+from bronzegate.operators.joins import attach
+from bronzegate.storage.scratch import materialize
+
+# Every word counts as seen once more with every label, out of a vocabulary of this size.
+SMOOTHED_VOCABULARY = 2**16
 
 
 def _words(name: str) -> Column:
@@ -22,21 +23,23 @@ def _words(name: str) -> Column:
 def predict_category(labelled: DataFrame, unlabelled: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Add ``predicted`` to the unlabelled rows: a label from training, or null if there is no training row.
 
-    The model is naive Bayes. It is fitted from exact counts, so the same rows give the same
-    predictions, and a row without any word gets the most frequent label.
+    The model is naive Bayes, and its counts stay in tables, so the labels may be any free text. Each
+    distinct bag of words is scored against the labels that share a word with it, and against the
+    most frequent label, which a row without any known word gets. The same rows give the same predictions.
     """
-    words = F.concat(*map(_words, features))
-    training = labelled.select(label, words.alias("_words"))
-    if training.isEmpty():
-        return unlabelled.withColumn("predicted", F.lit(None).cast("string"))
-    model = Pipeline(
-        stages=[
-            StringIndexer(inputCol=label, outputCol="_label"),
-            HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True),
-            NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction"),
-        ]
-    ).fit(training)
-    labels, hashing, classifier = model.stages
-    scored = classifier.transform(hashing.transform(unlabelled.withColumn("_words", words)))
-    named = IndexToString(inputCol="_prediction", outputCol="predicted", labels=labels.labelsArray[0]).transform(scored)
-    return named.select(*unlabelled.columns, "predicted")
+    words = F.sort_array(F.array_distinct(F.concat(*map(_words, features))))
+    training = materialize(labelled.select(F.col(label).alias("label"), words.alias("words")), "training")
+    labels = training.groupBy("label").agg(F.count("*").alias("rows"), total(F.size("words")).alias("volume"))
+    counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
+    # The most frequent label is filed under the empty word, which every bag has and which adds nothing.
+    commonest = labels.agg(F.max_by("label", F.struct("rows", "label")).alias("label")).dropna()
+    counts = counts.unionByName(commonest.withColumns({"word": F.lit(""), "count": F.lit(0)}))
+
+    rows = unlabelled.withColumn("_words", words)
+    bags = rows.select("_words").distinct().withColumn("word", F.explode(F.array_append("_words", "")))
+    # Decimals add up to the same sum in any order.
+    evidence = F.sum(F.log1p("count").cast("decimal(18,9)")).alias("evidence")
+    scores = attach(attach(bags, counts, ["word"], "inner").groupBy("_words", "label").agg(evidence), labels, ["label"])
+    score = F.log("rows") + F.col("evidence") - F.size("_words") * F.log(F.col("volume") + SMOOTHED_VOCABULARY)
+    best = scores.groupBy("_words").agg(F.max_by("label", F.struct(score.alias("score"), "label")).alias("predicted"))
+    return attach(rows, best, ["_words"]).drop("_words")

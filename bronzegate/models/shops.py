@@ -23,37 +23,45 @@ _COMPARED = ("outletname", "outletaddress", "clientname", "edrpou")
 
 
 def _listings(outlets: DataFrame) -> DataFrame:
-    """Outlets with a city, blocked by it, with the trigrams of name and address as tokens."""
+    """Outlets blocked by city, with the trigrams of name and address as tokens. A blank city is the null block."""
     text = letters_and_digits(F.concat_ws("", "outletname", "outletaddress"))
-    listings = outlets.withColumns({"id": F.col("outletref"), "block": unless_blank("city"), "tokens": trigrams(text)})
-    return listings.where(F.col("block").isNotNull())
+    return outlets.withColumns({"id": F.col("outletref"), "block": unless_blank("city"), "tokens": trigrams(text)})
 
 
 def near_duplicates(outlets: DataFrame, threshold: float = DUPLICATE_SIMILARITY) -> DataFrame:
     """Pairs of outlets in one city whose name and address have mostly the same trigrams."""
-    pairs = similar_items(_listings(outlets).select("id", "block", "tokens"), threshold)
+    pairs = similar_items(_listings(outlets).dropna(subset="block").select("id", "block", "tokens"), threshold)
     return pairs.withColumnsRenamed({"left_id": "left_ref", "right_id": "right_ref"})
 
 
+def _ties() -> Column:
+    """The ways in which a listing can be tied to others of a spelling: by nothing more, by client, by firm, by both."""
+    client, firm = (F.col("traits")[_COMPARED.index(name)] for name in ("clientname", "edrpou"))
+    ties = [F.lit(""), F.concat(client, F.lit("|")), F.concat(F.lit("|"), firm), F.concat(client, F.lit("|"), firm)]
+    return F.explode(F.array_compact(F.array(*ties)))
+
+
 def _candidates(spelled: DataFrame) -> DataFrame:
-    """Each listing against one ``known`` listing of its own spelling and of each similar spelling.
+    """Each listing against ``known`` listings of its own spelling and of each similar spelling.
 
-    That one stands for the spelling's most frequent shop, so copies of a text never meet pairwise.
+    For each tie, one listing stands for the most frequent shop. So a shop that shares its spelling with
+    others is found by its client or firm, and copies of a text never meet pairwise.
     """
-    shops = spelled.where(F.col("shop").isNotNull()).groupBy("spelling", "shop").agg(
+    tied = spelled.select("id", "spelling", "shop", "traits", _ties().alias("tie"))
+    shops = tied.where(F.col("shop").isNotNull()).groupBy("spelling", "tie", "shop").agg(
         F.count("*").alias("listings"), F.min(F.struct("id", "shop", "traits")).alias("known")
     )
-    known = shops.groupBy(F.col("spelling").alias("other")).agg(
+    known = shops.groupBy(F.col("spelling").alias("other"), "tie").agg(
         F.max_by("known", F.struct("listings", "shop")).alias("known"), (F.count("*") > 2).alias("crowded")
     )
     both_ways = F.expr(
         "inline(array(struct(left AS spelling, right AS other), struct(right AS spelling, left AS other)))"
     )
     similar = similar_spellings(spelled, CANDIDATE_SIMILARITY).select(both_ways, "similarity")
-    own = known.withColumns({"spelling": F.col("other"), "similarity": F.lit(1.0)})
-    neighbours = attach(similar, known, ["other"], "inner").unionByName(own)
-    pairs = attach(spelled.select("id", "spelling", "shop", "traits"), neighbours, ["spelling"], "inner")
-    return pairs.where(F.col("id") != F.col("known.id"))
+    own = tied.withColumns({"other": F.col("spelling"), "similarity": F.lit(1.0)})
+    pairs = attach(attach(tied, similar, ["spelling"], "inner").unionByName(own), known, ["other", "tie"], "inner")
+    pairs = pairs.where(F.col("id") != F.col("known.id"))
+    return pairs.groupBy("id", "shop", "traits", "known", "similarity").agg(F.bool_and("crowded").alias("crowded"))
 
 
 def propose_shops(outlets: DataFrame) -> DataFrame:
@@ -82,6 +90,7 @@ def propose_shops(outlets: DataFrame) -> DataFrame:
     )
     rate = (F.col("matches") + PRIOR_PAIRS * F.col("similarity")) / (F.col("pairs") + PRIOR_PAIRS)
     likely = scored.withColumn("rate", rate).where(F.col("rate") >= MIN_MATCH_RATE)
+    agreeing = F.size(F.filter("pattern.agreement", lambda agrees: agrees))
     return likely.groupBy(F.col("id").alias("outletref")).agg(
-        F.max(F.struct("rate", "similarity", "proposed"))["proposed"].alias("proposed")
+        F.max(F.struct("rate", agreeing.alias("agreeing"), "similarity", "proposed"))["proposed"].alias("proposed")
     )

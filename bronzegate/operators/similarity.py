@@ -1,60 +1,30 @@
 """Finding texts that are spelled alike, without comparing all pairs.
 
-Texts with the same trigrams are collapsed into one *spelling* first. MinHash bands then propose
-pairs of spellings, and each proposal is checked exactly, so no false pair is ever returned.
+Texts with the same trigrams are collapsed into one *spelling* first. Two similar spellings must then
+share one of their rarest trigrams, so only those are joined on, and a name that many texts have pairs
+none of them. Each proposal is checked in full, and the result is exact at any threshold.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.operators.joins import attach, attach_measured, tiled_join
 from bronzegate.storage.scratch import materialize
 
-# A pair with similarity s is proposed with probability 1 - (1 - s^7)^64: 99.6% at 0.7 and 84% at 0.6,
-# but only 0.1% at 0.2, which is what unrelated shop names and addresses reach.
-BANDS = 64
-HASHES_PER_BAND = 7
-
-# A spelling's outline is a bitmap in these 64-bit words, in which each of its tokens sets one bit.
+# A spelling's outline is a bitmap in these 64-bit words, in which each of its tokens flips one bit.
 _OUTLINE = ("word0", "word1", "word2", "word3")
 
+# Rounding must never rule out a pair that is exactly at the threshold.
+_SLACK = 1e-6
+
 
 def trigrams(text: Column) -> Column:
     """The sorted set of all three consecutive characters of a text made of letters and digits."""
     return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?=([\p{L}\p{Nd}]{3}))"))))
 
 
-def _sketch(hashes: Column) -> Column:
-    """The keys of all ``bands``, and the ``outline``, of a non-empty list of 64-bit token hashes."""
-    random = np.random.default_rng(0)
-    multipliers = random.integers(0, 2**64, (BANDS, HASHES_PER_BAND), np.uint64) | np.uint64(1)
-    words = len(_OUTLINE)
-
-    def as_lists(columns: np.ndarray) -> pa.Array:
-        width, rows = columns.shape
-        return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, columns.T.ravel().view(np.int64))
-
-    @F.arrow_udf("bands array<bigint>, outline array<bigint>")
-    def sketch(lists: pa.Array) -> pa.Array:
-        tokens = lists.flatten().to_numpy().view(np.uint64)
-        offsets = lists.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        keys = np.zeros((len(multipliers), len(lists)), np.uint64)
-        for key, band in zip(keys, multipliers):
-            for multiplier in band:
-                key += np.minimum.reduceat(tokens * multiplier, starts)
-                key *= multiplier
-        bits, places = np.uint64(1) << (tokens % 64), tokens // 64 % words
-        outline = np.array([np.bitwise_or.reduceat(bits * (places == word), starts) for word in range(words)])
-        return pa.StructArray.from_arrays([as_lists(keys), as_lists(outline)], ["bands", "outline"])
-
-    return sketch(hashes)
-
-
 def group_spellings(items: DataFrame) -> DataFrame:
     """For items with ``id``, ``block`` and ``tokens``: add the ``spelling`` shared by equal ones.
 
@@ -65,28 +35,45 @@ def group_spellings(items: DataFrame) -> DataFrame:
 
 
 def _may_reach(threshold: float) -> Column:
-    """False only for pairs that can't be that similar: each bit in which outlines differ takes an unshared token."""
-    unshared = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _OUTLINE)
-    return unshared <= (1 - threshold) / (1 + threshold) * (F.col("left_length") + F.col("right_length")) + 1e-6
+    """False only for pairs that can't be that similar, if they met at the first token that they share.
+
+    The tokens before it are unshared, and so is one for each bit in which the outlines differ.
+    """
+    lengths = F.col("left_length") + F.col("right_length")
+    flipped = sum(F.bit_count(F.col(f"left_{word}").bitwiseXOR(F.col(f"right_{word}"))) for word in _OUTLINE)
+    remaining = F.least(*[F.col(f"{side}_length") - F.col(f"{side}_place") for side in ("left", "right")])
+    return F.least(remaining, (lengths - flipped) / 2) >= threshold / (1 + threshold) * lengths - _SLACK
+
+
+def _prefixes(spellings: DataFrame, threshold: float) -> DataFrame:
+    """Each spelling's rarest tokens that others have too, each with its ``place`` in the order of rarity."""
+    # The block seeds every token's hash, so spellings of different blocks share none.
+    held = spellings.select("spelling", "block", F.explode("tokens").alias("token"))
+    held = held.select("spelling", F.xxhash64("block", "token").alias("token"))
+    counted = attach_measured(held, held.groupBy("token").agg(F.count("*").alias("holders")), ["token"], "inner")
+    ordered = counted.groupBy("spelling").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"))
+
+    def outline(word: int) -> Column:
+        flip = f"IF(shiftright(token, 6) & {len(_OUTLINE) - 1} = {word}, shiftleft(1L, CAST(token & 63 AS INT)), 0L)"
+        return F.expr(f"aggregate(tokens.token, 0L, (bits, token) -> bits ^ {flip})").alias(_OUTLINE[word])
+
+    length = F.size("tokens")
+    prefix = F.slice("tokens", 1, (length - F.ceil(length * threshold - _SLACK) + 1).cast("int"))
+    described = ordered.select("spelling", length.alias("length"), *map(outline, range(len(_OUTLINE))), prefix.alias("rare"))
+    entries = materialize(described, "prefixes").select("*", F.posexplode("rare").alias("place", "entry"))
+    return entries.where(F.col("entry.holders") > 1).select("spelling", "length", "place", *_OUTLINE, "entry.token")
 
 
 def _propose(spellings: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of spellings that share a band and whose outlines allow the threshold."""
-    # The block seeds every token's hash, so spellings of different blocks share no band.
-    hashes = F.transform("tokens", lambda token: F.xxhash64("block", token))
-    sketches = spellings.select("spelling", F.size("tokens").alias("length"), _sketch(hashes).alias("sketch"))
-    outline = [F.col("sketch.outline")[index].alias(word) for index, word in enumerate(_OUTLINE)]
-    bands = materialize(sketches, "sketches").select(
-        "spelling", "length", *outline, F.explode("sketch.bands").alias("band")
-    )
-    shared = bands.groupBy("band").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = attach_measured(bands, shared, ["band"], "inner")
+    """Pairs of spellings that include all that are similar."""
+    entries = _prefixes(spellings, threshold)
+    shared = entries.groupBy("token").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    members = attach(entries, shared, ["token"], "inner")
     left, right = (
-        members.withColumnsRenamed({"spelling": side} | {name: f"{side}_{name}" for name in ("length", *_OUTLINE)})
+        members.withColumnsRenamed({"spelling": side} | {name: f"{side}_{name}" for name in ("length", "place", *_OUTLINE)})
         for side in ("left", "right")
     )
-    # A common name brings many texts into one band. Outlines rule most out inside the join, before any shuffle.
-    pairs = tiled_join(left, right, ["band"], "size", F.col("left")).where(_may_reach(threshold))
+    pairs = tiled_join(left, right, ["token"], "size", F.col("left")).where(_may_reach(threshold))
     return pairs.where(F.col("left") < F.col("right")).select("left", "right").distinct()
 
 
@@ -99,7 +86,8 @@ def similar_spellings(spelled: DataFrame, threshold: float) -> DataFrame:
         pairs = attach(pairs, tokens, [side], "inner")
     common = F.size(F.array_intersect("left_text.tokens", "right_text.tokens"))
     similarity = common / (F.size("left_text.tokens") + F.size("right_text.tokens") - common)
-    checked = pairs.where(F.col("left_text.block") == F.col("right_text.block")).withColumn("similarity", similarity)
+    same_block = F.col("left_text.block").eqNullSafe(F.col("right_text.block"))
+    checked = pairs.where(same_block).withColumn("similarity", similarity)
     return checked.where(F.col("similarity") >= threshold).select("left", "right", "similarity")
 
 

@@ -4,12 +4,14 @@ from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
 from itertools import combinations
+from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from bronzegate.models.anomalies import unusual_lines
 from bronzegate.models.categories import predict_category
-from bronzegate.models.shops import near_duplicates
+from bronzegate.models.shops import near_duplicates, propose_shops
 from bronzegate.operators import joins
 from bronzegate.queries import learning
 from tests.helpers import bag, frame, records
@@ -149,6 +151,35 @@ def test_planted_errors_are_flagged_and_ordinary_lines_are_not(spark):
     assert bag(unusual_lines(sales, products), "planted", "reason") == Counter((row[0], row[0]) for row in planted)
 
 
-def test_few_of_the_sample_sales_are_flagged(spark, sample):
-    flagged = records(learning.flag_unusual_sales(spark, sample.folder))
-    assert 0 < len(flagged) < 0.01 * len(sample["stored_sales"])
+def test_a_rare_product_of_a_rare_category_is_checked_too(spark):
+    ordinary = [(product, 1, Decimal(10 + line % 3)) for product in (1, 2, 3) for line in range(9)]
+    sales = frame(spark, [*ordinary, (4, 1, Decimal(11_000))], "productid bigint, qty int, sum decimal(38,3)")
+    products = frame(spark, [(1, "drinks"), (2, "drinks"), (3, "drinks"), (4, "rare")], "productid bigint, category string")
+    assert bag(unusual_lines(sales, products), "productid", "reason") == {(4, "decimal_shift"): 1}
+
+
+def test_the_thousandfold_amounts_of_the_sample_are_flagged_and_little_else(spark, sample):
+    flagged = bag(learning.flag_unusual_sales(spark, sample.folder), "docref", "productid", "sum")
+    priced = [row for row in sample["stored_sales"] if row["qty"] and row["sum"] and row["productid"]]
+    wild = set()
+    for lines in group(priced, "productid").values():
+        usual = median(abs(row["sum"] / row["qty"]) for row in lines)
+        wild |= {(row["docref"], row["productid"], row["sum"]) for row in lines if abs(row["sum"] / row["qty"]) > 300 * usual}
+    assert wild and len(wild & flagged.keys()) >= 0.95 * len(wild)
+    assert len(flagged) < 0.01 * len(sample["stored_sales"])
+
+
+def test_shops_with_one_spelling_are_told_apart_and_a_blank_city_is_linked(spark):
+    listings = [
+        ("1", "A", "Corner shop", "Kyiv", "Anna", "111"),
+        ("2", "B", "Corner shop", "Kyiv", "Boris", "222"),
+        ("3", None, "Corner shop", "Kyiv", "Anna", "111"),
+        ("4", None, "Corner shop", "Kyiv", None, "222"),
+        ("5", "C", "Village store", "-", "Clara", "333"),
+        ("6", None, "Village store", None, "Clara", "333"),
+    ]
+    schema = "outletref string, shop string, outletname string, city string, clientname string, edrpou string"
+    outlets = frame(spark, listings, schema).withColumn("outletaddress", F.lit("Main street 1"))
+    known_apart = outlets.union(outlets.where("shop IS NOT NULL").withColumn("outletref", F.concat("outletref", F.lit("b"))))
+    for table in (outlets, known_apart):
+        assert bag(propose_shops(table), "outletref", "proposed") == Counter([("3", "A"), ("4", "B"), ("6", "C")])
