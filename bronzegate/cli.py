@@ -15,16 +15,15 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from bronzegate import trade
-from bronzegate.declarations import Declaration, Entity
-from bronzegate.errors import RunFailed
+from bronzegate.declarations import Declaration, entities_from_config
+from bronzegate.errors import RunFailed, SchemaMismatch
 from bronzegate.plans.entity_sync import EntitySync
-from bronzegate.plans.export_validation import Export, validate_exports
+from bronzegate.plans.export_validation import validate_files
 from bronzegate.plans.provisioning import provision
 from bronzegate.plans.route_load import RouteLoader
 from bronzegate.queries.catalogue import all_queries
 from bronzegate.runs import DateWindow, Run
 from bronzegate.session import session_builder
-from bronzegate.sources.exports import read_export_lines
 from bronzegate.storage.tables import Lakehouse
 
 
@@ -71,7 +70,7 @@ def _load_routes(options: argparse.Namespace) -> int:
 def _sync_entities(options: argparse.Namespace) -> int:
     entities = trade.ENTITIES
     if options.config:
-        entities = [Entity.from_config(*item) for item in json.loads(options.config.read_text("utf-8")).items()]
+        entities = entities_from_config(json.loads(options.config.read_text("utf-8")))
     lake, run = _lakehouse(options), _run(options)
     responses = lake.spark.read.parquet(options.responses).where(f"run_id = {run.run_id}")
     report = EntitySync(lake, responses, entities).run(run)
@@ -83,9 +82,8 @@ def _sync_entities(options: argparse.Namespace) -> int:
 
 def _validate(options: argparse.Namespace) -> int:
     lake = _lakehouse(options)
-    source = read_export_lines(lake.spark, options.source, options.entity, "source", ",")
-    target = read_export_lines(lake.spark, options.target, options.entity, "target", options.separator)
-    verdict = validate_exports(lake, source.unionByName(target), Export(options.entity, options.key)).first()
+    separators = (options.source_separator, options.separator)
+    verdict = validate_files(lake, options.source, options.target, options.entity, options.key, separators).first()
     if verdict is None:
         print("neither export has a header", file=sys.stderr)
         return 1
@@ -142,7 +140,8 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("validate", parents=[lakehouse], help="compare two CSV exports")
     command.add_argument("--entity", required=True)
     command.add_argument("--key", nargs="+", required=True)
-    command.add_argument("--source", required=True, help="comma-separated files")
+    command.add_argument("--source", required=True, help="a CSV file or a folder of them")
+    command.add_argument("--source-separator", default=",")
     command.add_argument("--target", required=True)
     command.add_argument("--separator", default="\t", help="the separator of the target files; a tab by default")
     command.set_defaults(action=_validate)
@@ -163,6 +162,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.action(options)
-    except RunFailed as failure:
+    except (RunFailed, SchemaMismatch) as failure:
         print(failure, file=sys.stderr)
         return 1

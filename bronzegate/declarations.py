@@ -50,13 +50,19 @@ class Declaration:
     """A lakehouse table: its business columns, its key and, for facts, the day it is split by.
 
     ``day_column`` is text whose first ten characters are the row's date. A table with one is
-    reloaded day by day; a table without one is replaced as a whole.
+    fetched by date window and reloaded day by day. Any table may be ``split_by`` other columns
+    instead, and then has the delivered partitions replaced; one with neither is replaced as a whole.
     """
 
     name: str
     fields: tuple[T.StructField, ...]
     key: tuple[str, ...]
     day_column: str | None = None
+    split_by: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.day_column and self.split_by and self.day_column not in self.split_by:
+            raise ValueError(f"{self.name}: a table that is reloaded by day must be split by its day column")
 
     @property
     def columns(self) -> list[str]:
@@ -69,7 +75,7 @@ class Declaration:
 
     @property
     def partition_by(self) -> tuple[str, ...]:
-        return (self.day_column,) if self.day_column else ()
+        return self.split_by or ((self.day_column,) if self.day_column else ())
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> Declaration:
@@ -83,10 +89,9 @@ class Declaration:
             for column in config["columns"]
             if column["name"].lower() not in lineage
         )
-        partition_by = config.get("partition_by") or [None]
-        if len(partition_by) > 1:
-            raise ValueError(f"{config['name']}: a table is split by one day column at most")
-        return cls(config["name"], fields, tuple(config.get("key", ())), partition_by[0])
+        split_by = tuple(config.get("partition_by") or ())
+        day_column = config.get("day_column", "day" if "day" in split_by else None)
+        return cls(config["name"], fields, tuple(config.get("key", ())), day_column, split_by)
 
 
 @dataclass(frozen=True)
@@ -94,7 +99,8 @@ class Entity:
     """A list that the CRM returns whole: where its records lie in a response, and what they hold.
 
     ``fields``, ``key`` and ``tracking`` use the CRM's spelling; tables store the names in lower case.
-    ``route`` is what the client asks for, if that isn't the name.
+    ``route`` is what the client asks for, and ``landed_as`` what its responses have as ``entity``, where
+    those aren't the name. An entity with a ``schema_name`` keeps its tables under that schema.
     """
 
     name: str
@@ -104,6 +110,8 @@ class Entity:
     tracking: str | None = None
     route: str | None = None
     load_type: str = "full"
+    schema_name: str | None = None
+    landed_as: str | None = None
 
     def __post_init__(self) -> None:
         if self.load_type != "full":
@@ -112,6 +120,14 @@ class Entity:
         if not self.key or not named <= {field.name for field in self.fields}:
             raise ValueError(f"{self.name}: the key and the tracking column must be declared fields")
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.schema_name}.{self.name}" if self.schema_name else self.name
+
+    @property
+    def response_name(self) -> str:
+        return self.landed_as or self.full_name
+
     @property
     def table_name(self) -> str:
         return self.name.lower()
@@ -121,7 +137,7 @@ class Entity:
         return [field.name.lower() for field in self.fields]
 
     @classmethod
-    def from_config(cls, name: str, config: Mapping[str, Any]) -> Entity:
+    def from_config(cls, name: str, config: Mapping[str, Any], schema_name: str | None = None) -> Entity:
         """Build an entity from its JSON configuration; the README shows the format."""
         fields = []
         for field_name, spec in config["spark_schema"].items():
@@ -137,4 +153,17 @@ class Entity:
             tracking=config.get("change_tracking_attribute"),
             route=config.get("api_endpoint_route"),
             load_type=config["load_type"],
+            schema_name=schema_name,
+            landed_as=config.get("landed_as"),
         )
+
+
+def entities_from_config(config: Mapping[str, Any]) -> list[Entity]:
+    """The entities of a configuration, in order. Each member is an entity, or a schema that holds entities."""
+    entities = []
+    for name, member in config.items():
+        if "spark_schema" in member:
+            entities.append(Entity.from_config(name, member))
+        else:
+            entities += [Entity.from_config(*entity, schema_name=name) for entity in member.items()]
+    return entities

@@ -41,11 +41,24 @@ def stats_documents(records: DataFrame, runs: Sequence[Run], step: str, schema_n
     """One statistics row per run, with its records nested by step, system and schema as JSON.
 
     Records have ``run_id``, ``source_system``, ``entity``, ``start_utc`` and ``end_utc``; whichever
-    counts they also have are included. A run has one record per configured entity, which bounds the lists.
+    counts they also have are included. Records without a ``schema_name`` of their own get the given one.
+    Lists follow the records' ``place`` if they have one, and else the names. A run has one record per
+    configured entity, which bounds the lists.
     """
-    entities = F.sort_array(F.collect_list(_entity_object(records)))
-    schemas = F.array(F.struct(F.lit(schema_name).alias("schemaName"), entities.alias("byEntity")))
-    systems = records.groupBy("run_id", F.col("source_system").alias("systemName")).agg(schemas.alias("bySchema"))
+
+    def in_order(item: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("place", item.alias("item"))))["item"]
+
+    defaults = {"schema_name": F.lit(schema_name), "place": F.col("entity")}
+    records = records.withColumns({name: value for name, value in defaults.items() if name not in records.columns})
+    # One shuffle serves all three levels.
+    records = records.repartition("run_id")
+    schemas = records.groupBy("run_id", "source_system", F.col("schema_name").alias("schemaName")).agg(
+        in_order(_entity_object(records)).alias("byEntity"), F.min("place").alias("place")
+    )
+    systems = schemas.groupBy("run_id", F.col("source_system").alias("systemName")).agg(
+        in_order(F.struct("schemaName", "byEntity")).alias("bySchema")
+    )
     by_system = F.sort_array(F.collect_list(F.struct("systemName", "bySchema")))
     steps = F.array(F.struct(F.lit(step).alias("step"), by_system.alias("bySystem")))
     documents = systems.groupBy("run_id").agg(steps.alias("document"))

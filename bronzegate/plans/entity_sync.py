@@ -2,7 +2,8 @@
 
 All tenants of an entity share one table, keyed by ``tenant_id`` and the entity's key. A run syncs
 the tenants with a valid snapshot in one scoped merge, so its number of Spark jobs doesn't grow with
-the tenants, and one tenant's bad list leaves that tenant as it was and stops nobody else.
+the tenants, and one tenant's bad list leaves that tenant as it was and stops nobody else. The table is
+split into buckets of tenants, and a bucket without a change keeps its files.
 """
 
 from __future__ import annotations
@@ -12,18 +13,18 @@ from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bronzegate.declarations import Entity
 from bronzegate.errors import RunFailed
 from bronzegate.functions.columns import quoted
-from bronzegate.operators.changes import COUNTED_CHANGES
+from bronzegate.operators.changes import COUNTED_CHANGES, upsert
 from bronzegate.operators.joins import attach, union_all
 from bronzegate.operators.statistics import load_records, stats_documents
 from bronzegate.plans.snapshot_sync import SnapshotSync, SyncCounts
 from bronzegate.plans.statistics_log import publish_statistics
-from bronzegate.plans.table_writes import replace_run_rows
 from bronzegate.runs import MAX_RUNS, Run
 from bronzegate.session import concurrently
 from bronzegate.sources.entity_responses import SNAPSHOT, STATUSES, assess_snapshots, read_elements
@@ -33,11 +34,19 @@ from bronzegate.storage.tables import Lakehouse
 # The step of the lakehouse that these syncs report their statistics under.
 STEP = "bronzeStg"
 
+BUCKET = "tenant_bucket"
+
+_BUCKETS = "tenant_buckets"
+_OUTCOMES = (
+    "run_id bigint, tenant_id bigint, entity string, status string, "
+    "records bigint, inserted bigint, updated bigint, deleted bigint"
+)
+
 
 def entity_loads(responses: DataFrame, verdicts: DataFrame, entity: Entity) -> DataFrame:
     """The statistics record of each run with a valid snapshot; its times cover failed requests too."""
     valid = verdicts.where(F.col("status") == "valid").groupBy("run_id").agg(F.sum("records").alias("records_count"))
-    times = responses.where(F.col("entity") == entity.name).groupBy("run_id").agg(
+    times = responses.where(F.col("entity") == entity.response_name).groupBy("run_id").agg(
         F.min("requested_at").alias("first_requested_at"), F.max("received_at").alias("last_received_at")
     )
     names = {"source_system": F.lit("crm"), "entity": F.lit(entity.name)}
@@ -47,13 +56,17 @@ def entity_loads(responses: DataFrame, verdicts: DataFrame, entity: Entity) -> D
 class EntityFeed:
     """One entity's responses, validated in full before anything is written, and its tables."""
 
-    def __init__(self, lake: Lakehouse, responses: DataFrame, entity: Entity):
+    def __init__(self, lake: Lakehouse, responses: DataFrame, entity: Entity, buckets: int = 8):
         self.entity = entity
         self.responses = responses
-        key = ["tenant_id", *(name.lower() for name in entity.key)]
+        self.buckets = buckets
+        home = lake.schema(entity.schema_name) if entity.schema_name else lake
+        key = [BUCKET, "tenant_id", *(name.lower() for name in entity.key)]
         tracking = entity.tracking and entity.tracking.lower()
-        self.tables = SnapshotSync(lake, entity.table_name, key, tracking=tracking, allow_empty=True)
-        self.outcomes = lake.table(f"{entity.table_name}_outcomes")
+        self.tables = SnapshotSync(
+            home, entity.table_name, key, tracking=tracking, allow_empty=True, partition_by=[BUCKET]
+        )
+        self.outcomes = home.table(f"{entity.table_name}_outcomes")
 
     @cached_property
     def _elements(self) -> DataFrame:
@@ -79,10 +92,35 @@ class EntityFeed:
         of_run = F.col("run_id") == run.run_id
         tenants = self.verdicts.where(of_run & (F.col("status") == "valid")).select("tenant_id")
         records = attach(self._elements.where(of_run & F.col("is_element")), tenants, ["tenant_id"], "semi")
-        return self.tables.run(run, records.select("tenant_id", *map(quoted, self.entity.columns)), scope=tenants)
+        snapshot = records.select("tenant_id", *map(quoted, self.entity.columns), self._bucket().alias(BUCKET))
+        pending = self.tables.prepare(run, snapshot, scope=tenants)
+        # After the merge a retry would find nothing left to count, so the outcomes are written before it.
+        steps = [self.tables.set_aside, self.tables.archive]
+        concurrently(tenants.sparkSession, [*(partial(step, pending) for step in steps), partial(self._log, run)])
+        self.tables.merge(pending)
+        return pending.counts
+
+    def _bucket(self) -> Column:
+        """A tenant's bucket. Their number is fixed by the table's first run, since tenants must not move."""
+        table = self.outcomes
+        if not table.exists():
+            table.declare(T.StructType.fromDDL(_OUTCOMES), ["run_id"])
+        if not table.get_property(_BUCKETS):
+            table.set_property(_BUCKETS, str(self.buckets))
+        return F.pmod(F.xxhash64("tenant_id"), F.lit(int(table.get_property(_BUCKETS)))).cast("int")
+
+    def tenant_rows(self) -> DataFrame:
+        """Each tenant's ``current_rows`` and ``history_rows``; a tenant with neither has no row."""
+        is_current = F.isnull("archived_run_id")
+        return self.tables.read_versions().groupBy("tenant_id").agg(
+            F.count_if(is_current).alias("current_rows"), F.count_if(~is_current).alias("history_rows")
+        )
 
-    def log_outcomes(self, run: Run) -> None:
-        """Write what the sync just did to each tenant. Counts are null for a tenant that failed."""
+    def _log(self, run: Run) -> None:
+        """Write what the run does to each tenant, with null counts for one that failed.
+
+        A tenant that an earlier attempt of the run synced keeps that attempt's counts.
+        """
         counted = ("inserted", "updated", "deleted")
         changes = self.tables.changes.read().groupBy("tenant_id").agg(
             *[F.count_if(F.col("change") == COUNTED_CHANGES[name]).alias(name) for name in counted]
@@ -90,11 +128,14 @@ class EntityFeed:
         valid = F.col("status") == "valid"
         outcomes = self.verdicts.where(F.col("run_id") == run.run_id).join(changes, "tenant_id", "left").select(
             *SNAPSHOT,
-            F.lit(self.entity.name).alias("entity"),
+            F.lit(self.entity.full_name).alias("entity"),
             F.when(valid, "synced").otherwise(F.col("status")).alias("status"),
             *[F.when(valid, F.coalesce(name, F.lit(0))).alias(name) for name in ("records", *counted)],
         )
-        replace_run_rows(self.outcomes, outcomes, run)
+        if (str(run.run_id),) in self.outcomes.partitions():
+            synced = self.outcomes.read().where((F.col("run_id") == run.run_id) & (F.col("status") == "synced"))
+            outcomes = upsert(outcomes, synced, ["tenant_id"])
+        self.outcomes.replace_partitions(outcomes)
 
 
 @dataclass(frozen=True)
@@ -119,7 +160,10 @@ class SyncReport:
 
 
 class EntitySync:
-    """Syncs the configured entities from ``responses``, which may cover one run or a backlog of many."""
+    """Syncs the configured entities from ``responses``, which may cover one run or a backlog of many.
+
+    In the statistics, entities without a schema of their own stand under ``schema_name``.
+    """
 
     def __init__(self, lake: Lakehouse, responses: DataFrame, entities: Sequence[Entity], schema_name: str = "sales"):
         self.spark = lake.spark
@@ -137,16 +181,15 @@ class EntitySync:
 
         def sync(feed: EntityFeed) -> None:
             feed.sync(run)
-            _, volume = concurrently(self.spark, [partial(feed.log_outcomes, run), feed.tables.stage.volume])
             if feed.tenants_by_status(run).get("valid"):
-                volumes[feed] = volume.megabytes(6)
+                volumes[feed] = feed.tables.stage.volume().megabytes(6)
 
         try:
             concurrently(self.spark, [partial(sync, feed) for feed in self.feeds])
         finally:
             if volumes:
                 publish_statistics(self.statistics, self._statistics_row(run, volumes))
-        return SyncReport(run, {feed.entity.name: feed.tenants_by_status(run) for feed in self.feeds})
+        return SyncReport(run, {feed.entity.full_name: feed.tenants_by_status(run) for feed in self.feeds})
 
     def outcomes(self) -> DataFrame:
         """One row per run, tenant and entity that was ever synced or refused."""
@@ -154,7 +197,15 @@ class EntitySync:
 
     def _statistics_row(self, run: Run, volumes: dict[EntityFeed, Decimal]) -> DataFrame:
         loads = [
-            feed.loads.withColumn("volume_mb", F.lit(volume).cast("decimal(18,6)")) for feed, volume in volumes.items()
+            feed.loads.withColumns(
+                {
+                    "volume_mb": F.lit(volumes[feed]).cast("decimal(18,6)"),
+                    "schema_name": F.lit(feed.entity.schema_name or self.schema_name),
+                    "place": F.lit(place),
+                }
+            )
+            for place, feed in enumerate(self.feeds)
+            if feed in volumes
         ]
         of_run = union_all(loads).where(F.col("run_id") == run.run_id)
         return stats_documents(of_run.drop("duration_seconds"), [run], STEP, self.schema_name)

@@ -1,37 +1,56 @@
-"""A whole nightly run against the live report service: plan the fetches, land the pages, load them."""
+"""A whole nightly run against the live report service: route by route, fetch the pages and load them."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
+from bronzegate.operators.joins import attach, union_all
 from bronzegate.plans.provisioning import provision
-from bronzegate.plans.route_load import LoadReport, RouteLoader, choose_window
-from bronzegate.plans.table_writes import replace_run_rows
+from bronzegate.plans.route_load import (
+    LOADED,
+    SKIPPED,
+    LoadReport,
+    RouteLoader,
+    RouteOutcome,
+    choose_window,
+    report_statistics,
+)
+from bronzegate.plans.table_writes import widened_to
 from bronzegate.runs import DateWindow, Run
+from bronzegate.session import concurrently
 from bronzegate.sources.clients import PageClient
+from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
 from bronzegate.sources.services import fetch_all, request_pages
 from bronzegate.storage.tables import Lakehouse
 
 
-def plan_fetches(lake: Lakehouse, run: Run, declarations: Sequence[Declaration], accounts: DataFrame) -> DataFrame:
-    """One counted fetch per account and route. Facts get their window; a dimension is asked for whole."""
-    routes = []
-    for declaration, target in zip(declarations, provision(lake, declarations)):
-        window = choose_window(target, run) if declaration.day_column else DateWindow()
-        routes.append(
-            F.struct(
-                F.lit(declaration.name).alias("route"),
-                F.lit(window.start).cast("date").alias("dt_start"),
-                F.lit(window.end).cast("date").alias("dt_end"),
-            )
-        )
-    run_id = F.lit(run.run_id).cast("bigint").alias("run_id")
-    return accounts.select("*", run_id, F.lit("counted").alias("paging"), F.inline(F.array(*routes)))
+def plan_fetches(lake: Lakehouse, run: Run, declaration: Declaration, accounts: DataFrame) -> DataFrame:
+    """One counted fetch of the route per account. A fact table gets its window; a dimension is asked for whole."""
+    window = choose_window(lake.table(declaration.name), run) if declaration.day_column else DateWindow()
+    if "route" in accounts.columns:
+        accounts = accounts.where(F.col("route") == declaration.name)
+    return accounts.withColumns(
+        {
+            "run_id": F.lit(run.run_id).cast("bigint"),
+            "route": F.lit(declaration.name),
+            "paging": F.lit("counted"),
+            "dt_start": F.lit(window.start).cast("date"),
+            "dt_end": F.lit(window.end).cast("date"),
+        }
+    )
+
+
+def _count_requests(log: PageLog) -> dict[str, int]:
+    """The requests up to each fetch's end or failure, and those of them that brought no answer."""
+    ends = log.pages.select(*FETCH, "end_page").distinct()
+    needed = attach(log.responses, ends, FETCH).where(F.col("page") <= F.col("end_page"))
+    return needed.agg(F.count("*").alias("requests"), F.count("cause").alias("failed_requests")).first().asDict()
 
 
 def fetch_and_load(
@@ -41,15 +60,40 @@ def fetch_and_load(
     client: PageClient,
     accounts: DataFrame | None = None,
     connections: int | None = None,
+    page_context: DataFrame | None = None,
+    schema_name: str = "trade",
 ) -> LoadReport:
-    """Fetch the routes, keep every response in ``report_responses``, and load the routes in order.
+    """Fetch each route and load it before asking for the next. After a refusal nothing more is requested.
+
+    Every request is kept in ``report_responses``, a failed one with its ``cause`` and ``error``.
 
-    ``accounts`` has a ``fetch_id`` for each account or slice to read, and any columns that the
-    client's request function needs. Without it, each route is read in one fetch.
+    ``accounts`` has a ``fetch_id`` for each account or slice to read, any columns that the client's
+    request function needs, and perhaps the ``route`` that it applies to. Without it, each route is
+    read in one fetch. ``page_context`` adds columns to the requests for single pages.
     """
     if accounts is None:
         accounts = lake.spark.range(1, 2, numPartitions=1).toDF("fetch_id")
-    fetches = plan_fetches(lake, run, declarations, accounts)
-    pages = fetch_all(fetches, partial(request_pages, client=client, connections=connections))
-    replace_run_rows(lake.table("report_responses"), pages.responses, run)
-    return RouteLoader(lake, pages, declarations).load(run, [declaration.name for declaration in declarations])
+    landed = lake.table("report_responses")
+
+    def request(wanted: DataFrame) -> DataFrame:
+        return request_pages(wanted if page_context is None else attach(wanted, page_context, PAGE), client, connections)
+
+    outcomes, deliveries = [], []
+    for declaration, target in zip(declarations, provision(lake, declarations)):
+        outcome = RouteOutcome(declaration.name, SKIPPED)
+        if all(earlier.status == LOADED for earlier in outcomes):
+            log = fetch_all(plan_fetches(lake, run, declaration, accounts), request)
+            loader = RouteLoader(lake, log, [declaration])
+            deliveries.append(loader.assessed)
+            steps = [
+                partial(loader.load_route, run, declaration.name),
+                partial(_count_requests, log),
+                partial(landed.replace_partitions, widened_to(landed, log.responses, DELIVERY)),
+            ]
+            outcome, counts, _ = concurrently(lake.spark, steps)
+            outcome = replace(outcome, **counts)
+        outcomes.append(replace(outcome, volume=target.volume()))
+    report = LoadReport(run, outcomes)
+    if outcomes and not report.failures:
+        report_statistics(lake, report, union_all(deliveries), schema_name)
+    return report

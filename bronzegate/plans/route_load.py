@@ -2,7 +2,8 @@
 
 For each route there is the target ``<route>``, the last delivery in ``<route>_stage``, and the
 records that couldn't be loaded in ``<route>_quarantine``. Every write replaces what an earlier
-attempt of the same run wrote, so a run that stopped anywhere is simply started again.
+attempt of the same run wrote, so a run that stopped anywhere is simply started again. Once a later
+run has loaded a table, an earlier one is refused as ``superseded``, since it would bring old days back.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from bronzegate.declarations import Declaration
 from bronzegate.errors import RunFailed, SchemaMismatch
 from bronzegate.functions.text import day_date
 from bronzegate.operators.changes import latest_per_key
-from bronzegate.operators.lineage import LINEAGE, stamp_lineage
+from bronzegate.operators.lineage import LINEAGE, WRITER, stamp_lineage
 from bronzegate.operators.records import flag_outside_window, is_loadable
 from bronzegate.operators.schemas import align_schema
 from bronzegate.operators.statistics import load_records, stats_documents
 from bronzegate.plans.provisioning import provision
 from bronzegate.plans.statistics_log import publish_or_warn
-from bronzegate.plans.table_writes import replace_run_rows, upsert_into
+from bronzegate.plans.table_writes import partitions_of, replace_run_rows, upsert_into
 from bronzegate.runs import MAX_RUNS, DateWindow, Run
 from bronzegate.session import concurrently
 from bronzegate.sources.pages import PageLog
@@ -43,6 +44,7 @@ LOADED, SKIPPED = "loaded", "skipped"
 
 _PLACE = ["fetch_id", "page", "position"]
 _BACKFILL_RUN = "backfilled_by_run"
+_LAST_RUN = "last_loaded_run"
 
 
 @dataclass(frozen=True)
@@ -55,6 +57,8 @@ class RouteOutcome:
     records: int | None = None
     written: int | None = None
     volume: Volume | None = None
+    requests: int = 0
+    failed_requests: int = 0
 
 
 @dataclass(frozen=True)
@@ -114,20 +118,18 @@ class RouteLoader:
         self.declarations = {table.name: table for table in declarations}
         self.merge_by_key = merge_by_key
         self.schema_name = schema_name
-        self.statistics = lake.table("load_statistics")
         wanted = (F.col("paging") == "counted") & F.col("route").isin(*self.declarations)
         self.log = responses if isinstance(responses, PageLog) else PageLog(responses.where(wanted))
-        self._volumes: dict[str, Volume] = {}
         provision(lake, declarations)
 
     @cached_property
-    def _assessed(self) -> DataFrame:
+    def assessed(self) -> DataFrame:
         assessed = self.log.deliveries(list(self.declarations.values()))
         return materialize(assessed.where(F.col("status") != "undeclared"), "deliveries")
 
     @cached_property
     def deliveries(self) -> dict[tuple[int, str], Row]:
-        verdicts = self._assessed.select("run_id", "route", "status", "extra_columns", "missing_columns")
+        verdicts = self.assessed.select("run_id", "route", "status", "extra_columns", "missing_columns")
         rows = collect_small(verdicts, MAX_RUNS * len(self.declarations), "deliveries")
         return {(row.run_id, row.route): row for row in rows}
 
@@ -142,26 +144,33 @@ class RouteLoader:
         routes = [routes] if isinstance(routes, str) else list(routes)
         if unknown := [route for route in routes if route not in self.declarations]:
             raise ValueError(f"no table is declared for the routes {unknown}")
-        accepted = list(takewhile(partial(self.is_sound, run), routes))
+        accepted = list(takewhile(partial(self._accepts, run), routes))
         # Stages are private to their route and can be filled side by side; targets are written in order.
         stages = concurrently(self.lake.spark, [partial(self.stage, run, route) for route in accepted])
         outcomes = [self.publish(staged) for staged in stages]
         if stopped := routes[len(accepted) :]:
             outcomes += [self._refusal(run, stopped[0]), *(RouteOutcome(route, SKIPPED) for route in stopped[1:])]
-        volumes = concurrently(self.lake.spark, [partial(self._volume, route) for route in routes])
+        volumes = concurrently(self.lake.spark, [self.lake.table(route).volume for route in routes])
         report = LoadReport(run, [replace(outcome, volume=volume) for outcome, volume in zip(outcomes, volumes)])
         if accepted and not stopped:
-            publish_or_warn(self.statistics, self._statistics_row(report))
+            report_statistics(self.lake, report, self.assessed, self.schema_name)
         return report
 
     def load_route(self, run: Run, route: str) -> RouteOutcome:
         """Stage and publish one delivery if it is sound, and otherwise leave every table as it is."""
-        return self.publish(self.stage(run, route)) if self.is_sound(run, route) else self._refusal(run, route)
+        return self.publish(self.stage(run, route)) if self._accepts(run, route) else self._refusal(run, route)
 
     def is_sound(self, run: Run, route: str) -> bool:
         delivery = self.deliveries.get((run.run_id, route))
         return delivery is not None and delivery.status == "sound"
 
+    def _later_run(self, run: Run, route: str) -> str | None:
+        last = self.lake.table(route).get_property(_LAST_RUN)
+        return last if last and int(last) > run.run_id else None
+
+    def _accepts(self, run: Run, route: str) -> bool:
+        return self.is_sound(run, route) and not self._later_run(run, route)
+
     def stage(self, run: Run, route: str) -> Staged:
         """Replace the route's stage table, rows and schema, by the run's typed and checked records."""
         declaration = self.declarations[route]
@@ -182,10 +191,21 @@ class RouteLoader:
         loadable = staged.rows.where(is_loadable())
         if self.merge_by_key:
             loadable = latest_per_key(loadable, declaration.key, _PLACE)
-            write = partial(upsert_into, target, key=declaration.key)
-        else:
-            write = target.replace_partitions if declaration.day_column else target.replace
-        aligned = align_schema(loadable.select(*LINEAGE, *declaration.columns), target.layout.schema)
+        rows = loadable.select(*LINEAGE, *declaration.columns)
+        if WRITER in target.layout.schema.names:
+            rows = rows.withColumn(WRITER, F.lit(staged.run.run_id))
+        aligned = align_schema(rows, target.layout.schema)
+
+        def write() -> None:
+            target.set_property(_LAST_RUN, str(staged.run.run_id))
+            if self.merge_by_key:
+                upsert_into(target, aligned, declaration.key)
+            elif declaration.partition_by:
+                with target.keeping_volume(partial(partitions_of, target, aligned)):
+                    target.replace_partitions(aligned)
+            else:
+                target.replace(aligned)
+
         quarantine = partial(
             replace_run_rows,
             self.lake.table(f"{declaration.name}_quarantine"),
@@ -193,11 +213,12 @@ class RouteLoader:
             staged.run,
             known_empty=staged.loadable == staged.records,
         )
-        self._volumes.pop(declaration.name, None)
-        concurrently(self.lake.spark, [quarantine, partial(write, aligned)])
+        concurrently(self.lake.spark, [quarantine, write])
         return RouteOutcome(declaration.name, LOADED, records=staged.records, written=staged.loadable)
 
     def _refusal(self, run: Run, route: str) -> RouteOutcome:
+        if later := self._later_run(run, route):
+            return RouteOutcome(route, "superseded", f"(by run {later})")
         delivery = self.deliveries.get((run.run_id, route))
         if delivery is None:
             return RouteOutcome(route, "fetch_failed", "(no response)")
@@ -206,17 +227,13 @@ class RouteLoader:
             return RouteOutcome(route, delivery.status, f"({mismatch})")
         return RouteOutcome(route, delivery.status)
 
-    def _volume(self, route: str) -> Volume:
-        """The target's size, measured again only after this loader has written to it."""
-        if route not in self._volumes:
-            self._volumes[route] = self.lake.table(route).volume()
-        return self._volumes[route]
-
-    def _statistics_row(self, report: LoadReport) -> DataFrame:
-        sizes = [(outcome.route, outcome.volume.megabytes()) for outcome in report.routes]
-        volumes = small_frame(self.lake.spark, sizes, "entity string, volume_mb decimal(18,2)")
-        loads = delivery_loads(self._assessed.where(F.col("run_id") == report.run.run_id)).join(volumes, "entity")
-        return stats_documents(loads, [report.run], STEP, self.schema_name)
+
+def report_statistics(lake: Lakehouse, report: LoadReport, deliveries: DataFrame, schema_name: str) -> None:
+    """Add the statistics row of a fully loaded run, given its assessed deliveries."""
+    sizes = [(outcome.route, outcome.volume.megabytes()) for outcome in report.routes]
+    volumes = small_frame(lake.spark, sizes, "entity string, volume_mb decimal(18,2)")
+    loads = delivery_loads(deliveries.where(F.col("run_id") == report.run.run_id)).join(volumes, "entity")
+    publish_or_warn(lake.table("load_statistics"), stats_documents(loads, [report.run], STEP, schema_name))
 
 
 def delivery_loads(deliveries: DataFrame) -> DataFrame:

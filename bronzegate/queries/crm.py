@@ -9,16 +9,34 @@ from pyspark.sql import functions as F
 
 from bronzegate.declarations import Entity
 from bronzegate.operators.joins import union_all
+from bronzegate.operators.lineage import WRITER
 from bronzegate.operators.records import each_problem
-from bronzegate.plans.entity_sync import EntityFeed, EntitySync
+from bronzegate.plans.entity_fetch import RESPONSES, fetch_and_sync
+from bronzegate.plans.entity_sync import BUCKET, EntityFeed, EntitySync, SyncReport
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.queries.inputs import Inputs
+from bronzegate.sources.clients import EntityClient
 from bronzegate.sources.entity_responses import SNAPSHOT, failed_attempts, read_elements
+from bronzegate.sources.recorded_service import list_recordings, playback
+from bronzegate.storage.scratch import materialize
 from bronzegate.storage.tables import Lakehouse
-from bronzegate.trade import CONTACT, ENTITIES, SALES_PLAN
+from bronzegate.trade import CONTACT, ENTITIES, ENTITIES_BY_SCHEMA, SALES_PLAN
 
 log = logging.getLogger(__name__)
 
+_ROW_COUNTS = ["current_rows", "history_rows"]
+
+
+def _warn(report: SyncReport) -> None:
+    if report.failures:
+        log.warning("run %s: %s", report.run.run_id, "; ".join(report.failures))
+
+
+def _table_rows(sync: EntitySync, run_id: int) -> DataFrame:
+    """The rows that each tenant has in each entity's tables right now, labelled with the run."""
+    counts = [feed.tenant_rows().withColumn("entity", F.lit(feed.entity.full_name)) for feed in sync.feeds]
+    return materialize(union_all(counts).withColumn("run_id", F.lit(run_id).cast("bigint")), "table-rows")
+
 
 def _synced(inputs: Inputs, entity: Entity) -> SnapshotSync:
     feed = EntityFeed(Lakehouse.scratch(inputs.spark), inputs.crm_responses(), entity)
@@ -32,19 +50,56 @@ def sync_crm_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     sync = EntitySync(Lakehouse.scratch(spark), inputs.crm_responses(), ENTITIES)
     for run in inputs.runs():
-        if failures := sync.run(run).failures:
-            log.warning("run %s: %s", run.run_id, "; ".join(failures))
+        _warn(sync.run(run))
     return sync.outcomes()
 
 
+def fetch_and_sync_crm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every night from request to table against the recorded CRM, and report each list with its failed tries."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
+    client = EntityClient(playback(), credentials=lambda: "", waits=(0, 0))
+    recordings = materialize(list_recordings(inputs.crm_responses()), "recordings")
+    tables, sizes = EntitySync(lake, recordings, ENTITIES), []
+    for run in inputs.runs():
+        _warn(fetch_and_sync(lake, run, ENTITIES, client, recordings.where(F.col("run_id") == run.run_id)))
+        sizes.append(_table_rows(tables, run.run_id))
+    lists = [*SNAPSHOT, "entity"]
+    causes = F.array_join(F.sort_array(F.collect_list(F.struct("attempt", "cause")))["cause"], ",")
+    requests = lake.table(RESPONSES).read().groupBy(*lists).agg(F.count("*").alias("requests"), causes.alias("causes"))
+    status = F.when(F.col("status").isin("fetch_failed", "synced"), F.col("status")).otherwise("invalid")
+    outcomes = tables.outcomes().select(*lists, status.alias("status"))
+    return outcomes.join(requests, lists).join(union_all(sizes), lists, "left").fillna(0, _ROW_COUNTS)
+
+
+def sync_crm_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync entities that are grouped in schemas, two of them under one name, and give each run's nested statistics."""
+    inputs = Inputs(spark, data_dir)
+    sync, sizes = EntitySync(Lakehouse.scratch(spark), inputs.crm_responses(), ENTITIES_BY_SCHEMA), []
+    for run in inputs.runs():
+        _warn(sync.run(run))
+        sizes.append(_table_rows(sync, run.run_id))
+    totals = union_all(sizes).groupBy("run_id", "entity").agg(*[F.sum(name).alias(name) for name in _ROW_COUNTS])
+    synced = sync.outcomes().where(F.col("status") == "synced").groupBy("run_id", "entity")
+    synced = synced.agg(F.sum("records").alias("records_count")).join(totals, ["run_id", "entity"], "left")
+    published = sync.statistics.read() if sync.statistics.exists() else spark.sql("SELECT 0L run_id, '' stats LIMIT 0")
+    return synced.fillna(0, _ROW_COUNTS).join(published, "run_id").select(
+        "run_id",
+        F.substring_index("entity", ".", 1).alias("schema_name"),
+        F.substring_index("entity", ".", -1).alias("entity_name"),
+        "records_count",
+        *_ROW_COUNTS,
+        "stats",
+    )
+
+
 def sync_crm_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current contacts of all tenants after all runs, each with the lineage of its last change."""
-    return _synced(Inputs(spark, data_dir), CONTACT).current.read()
+    return _synced(Inputs(spark, data_dir), CONTACT).current.read().drop(WRITER, BUCKET)
 
 
 def sync_crm_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales plan row that a run overwrote or removed, as it was before."""
-    return _synced(Inputs(spark, data_dir), SALES_PLAN).read_history()
+    return _synced(Inputs(spark, data_dir), SALES_PLAN).read_history().drop(WRITER, BUCKET)
 
 
 def report_crm_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:

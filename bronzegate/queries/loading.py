@@ -16,13 +16,16 @@ from bronzegate.operators.reloads import arrival_lags, restatements, stale_days
 from bronzegate.operators.statistics import stats_documents
 from bronzegate.plans.entity_sync import entity_loads
 from bronzegate.plans.provisioning import import_rows
-from bronzegate.plans.route_load import STEP, RouteLoader, delivery_loads
+from bronzegate.plans.route_fetch import fetch_and_load
+from bronzegate.plans.route_load import LOADED, SKIPPED, STEP, RouteLoader, delivery_loads
 from bronzegate.plans.statistics_log import publish_or_warn, publish_statistics
 from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.inputs import Inputs
 from bronzegate.runs import MAX_RUNS
+from bronzegate.sources.clients import PageClient
 from bronzegate.sources.entity_responses import assess_snapshots, read_elements
-from bronzegate.sources.pages import DELIVERY
+from bronzegate.sources.pages import DELIVERY, FETCH
+from bronzegate.sources.recorded_service import page_recordings, playback
 from bronzegate.storage.scratch import collect_small, materialize, small_frame
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import DOCS, EMP, ENTITIES, PRODUCTS, ROUTES, SALES, STOCKS
@@ -64,6 +67,31 @@ def load_report_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, steps, schema)
 
 
+def fetch_and_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every night from request to table against the recorded service, and report each route with its requests."""
+    inputs = Inputs(spark, data_dir)
+    lake = _lakehouse_with(inputs, SALES, DOCS, EMP, PRODUCTS)
+    client = PageClient(playback(), credentials=lambda: "", waits=(0, 0))
+    counted = inputs.report_pages().where(F.col("paging") == "counted")
+    counted = counted.where(F.col("route").isin(*[route.name for route in ROUTES]))
+    recordings = materialize(page_recordings(counted, client.most_tries), "recordings")
+    fetches = materialize(recordings.select(*FETCH).distinct(), "fetches")
+    fetched = set(map(tuple, collect_small(fetches.select(*DELIVERY).distinct(), MAX_RUNS * len(ROUTES), "deliveries")))
+    steps = []
+    for run in inputs.runs():
+        of_run, routes = F.col("run_id") == run.run_id, [one for one in ROUTES if (run.run_id, one.name) in fetched]
+        report = fetch_and_load(lake, run, routes, client, fetches.where(of_run), page_context=recordings.where(of_run))
+        for failure in report.failures:
+            log.warning("run %s stopped at %s", run.run_id, failure)
+        steps += [
+            (run.run_id, one.route, one.status if one.status in (LOADED, SKIPPED) else "failed")
+            + (one.requests, one.failed_requests, one.written or 0, one.volume.rows)
+            for one in report.routes
+        ]
+    counts = "requests bigint, failed_requests bigint, written bigint, table_rows bigint"
+    return small_frame(spark, steps, f"run_id bigint, route string, status string, {counts}")
+
+
 def load_sales_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after all runs, each of which replaced only the days that it delivered."""
     inputs = Inputs(spark, data_dir)

@@ -1,12 +1,14 @@
 """Single requests to the two services, with their retry rules. This runs inside tasks.
 
 The clients ask through functions of the caller, and so know no address and no secret. A request
-function returns the HTTP status and the body; an ``OSError`` from it counts as a timeout.
+function returns the HTTP status and the body; any error that it or the credentials function
+raises is a failed try with status 0, and is kept with its type and message.
 """
 
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -17,6 +19,7 @@ TIMEOUT_STATUS = 0
 REFUSED_STATUSES = (401, 403)
 
 _NOT_JSON = object()
+_NO_JSON_FAULT = ("not_json", "the body is not JSON")
 
 
 @dataclass(frozen=True)
@@ -31,12 +34,16 @@ class Request:
 
 
 class Exchange(NamedTuple):
+    """One request. ``cause`` is why it failed: ``raised``, ``bad_status``, ``not_json`` or ``no_array``."""
+
     attempt: int
     status: int
     requested_at: datetime
     received_at: datetime
     body: str
     after_renewal: bool
+    cause: str | None
+    error: str | None
 
 
 def _parse(body: str) -> Any:
@@ -45,12 +52,12 @@ def _parse(body: str) -> Any:
 
     try:
         return json.loads(body, parse_constant=refuse, parse_int=str)
-    except ValueError:
+    except (ValueError, RecursionError):
         return _NOT_JSON
 
 
 @dataclass
-class Client:
+class Client(ABC):
     """``credentials`` returns a fresh token. A request gets one try more than there are ``waits``."""
 
     request: Callable[[Request], tuple[int, str]]
@@ -63,18 +70,28 @@ class Client:
     def _tries(
         self, route: str, parameters: dict[str, Any], context: Mapping[str, Any], renew: bool = False
     ) -> Iterator[Exchange]:
-        """One set of tries, for as long as the caller keeps asking. A set after a renewal counts on."""
-        if renew or time() >= self._token_expires:
-            self._token, self._token_expires = self.credentials(), time() + self.token_lifetime
+        """One set of tries, up to the first that succeeds. A set after a renewal counts on."""
+        if renew:
+            self._token_expires = 0
         for attempt, wait in enumerate((0, *self.waits), start=len(self.waits) + 2 if renew else 1):
             if wait:
                 sleep(wait)
             requested_at = datetime.now(UTC)
             try:
+                if time() >= self._token_expires:
+                    self._token, self._token_expires = self.credentials(), time() + self.token_lifetime
                 status, body = self.request(Request(route, parameters, self._token, attempt, context))
-            except OSError:
-                status, body = TIMEOUT_STATUS, ""
-            yield Exchange(attempt, status, requested_at, datetime.now(UTC), body, renew)
+            except Exception as raised:
+                status, body, cause, error = TIMEOUT_STATUS, "", "raised", f"{type(raised).__name__}: {raised}"
+            else:
+                cause, error = self._fault(status, body, context) or (None, None)
+            yield Exchange(attempt, status, requested_at, datetime.now(UTC), body, renew, cause, error)
+            if cause is None:
+                return
+
+    @abstractmethod
+    def _fault(self, status: int, body: str, context: Mapping[str, Any]) -> tuple[str, str] | None:
+        """Why a response is no answer, as a cause and a message."""
 
 
 @dataclass
@@ -95,11 +112,14 @@ class PageClient(Client):
         for renew in (False, True):
             for exchange in self._tries(wanted["route"], parameters, wanted, renew):
                 yield exchange
-                if exchange.status == 200 and _parse(exchange.body) is not _NOT_JSON:
-                    return
             if exchange.status not in REFUSED_STATUSES:
                 return
 
+    def _fault(self, status: int, body: str, context: Mapping[str, Any]) -> tuple[str, str] | None:
+        if status != 200:
+            return "bad_status", f"HTTP status {status}"
+        return _NO_JSON_FAULT if _parse(body) is _NOT_JSON else None
+
 
 @dataclass
 class EntityClient(Client):
@@ -109,10 +129,12 @@ class EntityClient(Client):
 
     def exchanges(self, wanted: Mapping[str, Any]) -> Iterator[Exchange]:
         """Every request made for one tenant's list, up to the first good answer or the last try."""
-        for exchange in self._tries(wanted["route"], {}, wanted):
-            yield exchange
-            found = _parse(exchange.body)
-            for key in wanted["path"]:
-                found = found.get(key) if isinstance(found, dict) else None
-            if isinstance(found, list):
-                return
+        return self._tries(wanted["route"], {}, wanted)
+
+    def _fault(self, status: int, body: str, context: Mapping[str, Any]) -> tuple[str, str] | None:
+        found = _parse(body)
+        if found is _NOT_JSON:
+            return _NO_JSON_FAULT
+        for key in context["path"]:
+            found = found.get(key) if isinstance(found, dict) else None
+        return None if isinstance(found, list) else ("no_array", f"no array at {'|'.join(context['path'])}")

@@ -51,9 +51,10 @@ def failed_attempts(responses: DataFrame, entities: Sequence[Entity]) -> DataFra
     error = F.when(~is_json("body"), "not_json")
     for entity in entities:
         error = error.when(
-            (F.col("entity") == entity.name) & _array_at_path(F.col("body"), entity).isNull(), "no_array"
+            (F.col("entity") == entity.response_name) & _array_at_path(F.col("body"), entity).isNull(), "no_array"
         )
-    counted = responses.where(F.col("entity").isin(*[entity.name for entity in entities]) & _attempt_counts())
+    is_declared = F.col("entity").isin(*[entity.response_name for entity in entities])
+    counted = responses.where(is_declared & _attempt_counts())
     lists = [*SNAPSHOT, "entity"]
     attempts = materialize(counted.select("response_id", *lists, "attempt", "status", error.alias("error")), "attempts")
     turn = F.struct("attempt", "response_id")
@@ -100,7 +101,7 @@ def read_elements(responses: DataFrame, entity: Entity) -> DataFrame:
     A tenant whose list is empty, or wasn't ``found``, keeps one row with ``is_element`` false.
     """
     elements = F.when(_attempt_counts() & is_json("body"), _array_at_path(tag_scalars("body"), entity))
-    parsed = responses.where(F.col("entity") == entity.name).select(
+    parsed = responses.where(F.col("entity") == entity.response_name).select(
         *SNAPSHOT, F.struct("attempt", "response_id").alias("turn"), elements.alias("elements")
     )
     snapshots = parsed.groupBy(*SNAPSHOT).agg(

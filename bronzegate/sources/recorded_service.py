@@ -1,20 +1,21 @@
-"""Landed responses played back to the page client, to see what a retry policy makes of a real night."""
+"""Landed responses played back to the clients, to see what a retry policy makes of a real night."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.operators.joins import attach
-from bronzegate.sources.clients import PageClient, Request
+from bronzegate.sources.clients import TIMEOUT_STATUS, PageClient, Request
+from bronzegate.sources.entity_responses import MAX_ATTEMPTS
 from bronzegate.sources.pages import FETCH, PAGE, PageLog
 from bronzegate.sources.services import fetch_all, request_pages
 from bronzegate.storage.scratch import materialize
 
 
-def _recordings(responses: DataFrame, most_tries: int) -> DataFrame:
+def page_recordings(responses: DataFrame, most_tries: int) -> DataFrame:
     """Per page, its first distinct responses in order: as many as a client could ever ask for."""
     distinct = responses.select("response_id", *PAGE, "status", "body").dropDuplicates(["response_id"])
     # Spark applies a limit on row_number inside each task before it shuffles.
@@ -25,17 +26,29 @@ def _recordings(responses: DataFrame, most_tries: int) -> DataFrame:
     )
 
 
-def replay_fetches(responses: DataFrame, retry_waits: Sequence[float]) -> PageLog:
-    """Fetch again, with the n-th request for a page answered by its n-th recorded response."""
+def list_recordings(responses: DataFrame) -> DataFrame:
+    """Per run, tenant and entity, the first response to each attempt that a client can make."""
+    lists, attempt = ["run_id", "tenant_id", "entity"], F.col("attempt")
+    first = F.min_by(F.struct(attempt.alias("turn"), "status", "body"), "response_id")
+    attempts = responses.groupBy(*lists, F.when(attempt.between(1, MAX_ATTEMPTS), attempt)).agg(first.alias("first"))
+    return attempts.groupBy(*lists).agg(F.collect_list("first").alias("recorded"))
+
+
+def playback() -> Callable[[Request], tuple[int, str]]:
+    """A request function that answers each attempt from the column ``recorded``, or times out as it did then."""
 
     def play(request: Request) -> tuple[int, str]:
-        recorded = request.context["recorded"] or []
-        if request.attempt > len(recorded):
-            raise TimeoutError("no further response was recorded")
-        response = recorded[request.attempt - 1]
-        return response["status"], response["body"]
-
-    client = PageClient(play, credentials=lambda: "", waits=retry_waits)
-    recordings = materialize(_recordings(responses, client.most_tries), "recordings")
+        for response in request.context["recorded"] or []:
+            if response["turn"] == request.attempt and response["status"] != TIMEOUT_STATUS:
+                return response["status"], response["body"]
+        raise TimeoutError("no response was recorded")
+
+    return play
+
+
+def replay_fetches(responses: DataFrame, retry_waits: Sequence[float]) -> PageLog:
+    """Fetch again, with the n-th request for a page answered by its n-th recorded response."""
+    client = PageClient(playback(), credentials=lambda: "", waits=retry_waits)
+    recordings = materialize(page_recordings(responses, client.most_tries), "recordings")
     fetches = recordings.select(*FETCH).distinct()
     return fetch_all(fetches, lambda wanted: request_pages(attach(wanted, recordings, PAGE), client))

@@ -24,7 +24,7 @@ from bronzegate.runs import Run
 from bronzegate.sources import clients
 from bronzegate.sources.clients import EntityClient, PageClient
 from bronzegate.sources.pages import FETCH, PAGE, PageLog, describe_responses, find_fetch_ends, index_pages
-from bronzegate.storage.scratch import materialize, materialize_counting
+from bronzegate.storage.scratch import materialize, materialize_counting, small_frame
 
 # A client travels with its task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(clients)
@@ -38,7 +38,8 @@ COUNTED_GROWTH = 8
 _BATCH_CHARACTERS = 2**24
 
 _EXCHANGE_SCHEMA = (
-    "attempt int, status int, requested_at timestamp, received_at timestamp, body string, after_renewal boolean"
+    "attempt int, status int, requested_at timestamp, received_at timestamp, body string, after_renewal boolean, "
+    "cause string, error string"
 )
 
 
@@ -69,16 +70,15 @@ def _exchange(
 def fetch_entities(
     tenants: DataFrame, run: Run, entities: Sequence[Entity], client: EntityClient, connections: int | None = None
 ) -> DataFrame:
-    """Ask for each entity of each ``tenant_id``, and return the landed responses."""
-    lists = [
-        F.struct(
-            F.lit(entity.name).alias("entity"),
-            F.lit(entity.route or entity.name).alias("route"),
-            F.lit(list(entity.path)).alias("path"),
-        )
-        for entity in entities
-    ]
-    wanted = tenants.select("*", F.lit(run.run_id).cast("bigint").alias("run_id"), F.inline(F.array(*lists)))
+    """Ask for each entity of each ``tenant_id``, and return the landed responses.
+
+    If ``tenants`` has the column ``entity``, each row asks for that entity alone.
+    """
+    routes = [(entity.response_name, entity.route or entity.name, list(entity.path)) for entity in entities]
+    routes = small_frame(tenants.sparkSession, routes, "entity string, route string, path array<string>")
+    if "entity" not in tenants.columns:
+        tenants = tenants.withColumn("entity", F.explode(F.lit([entity.response_name for entity in entities])))
+    wanted = tenants.withColumn("run_id", F.lit(run.run_id).cast("bigint")).join(routes, "entity")
     responses = _exchange(wanted, ["run_id", "tenant_id", "entity"], client, connections)
     return materialize(responses.drop("after_renewal"), "responses")
 

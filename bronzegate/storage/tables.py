@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from decimal import ROUND_HALF_EVEN, Decimal
 from typing import Any
 from urllib.parse import unquote
@@ -21,13 +22,14 @@ from pyspark.sql import types as T
 
 from bronzegate.errors import IncompatibleChange, SchemaMismatch
 from bronzegate.functions.columns import quoted
-from bronzegate.storage.scratch import observed, scratch_path
+from bronzegate.storage.scratch import collect_small, observed, scratch_path
 
 # Partition values are collected, as the catalog itself does, so their number is checked.
 MAX_PARTITIONS = 1_000_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SPARE_SUFFIX = ".spare"
+_NOTED_VOLUME = "rows_and_bytes"
 
 Partition = tuple[str | None, ...]
 
@@ -137,7 +139,10 @@ class Table:
         return [field for field in schema if field.name not in types]
 
     def set_property(self, name: str, value: str) -> None:
+        known = self._layout
         self._alter(f"SET TBLPROPERTIES ({_literal(name)} = {_literal(value)})")
+        if known and name not in ("column_order", "required_columns"):
+            self._layout = replace(known, properties=known.properties | {name: value})
 
     def get_property(self, name: str) -> str | None:
         return self.layout.properties.get(name)
@@ -154,7 +159,8 @@ class Table:
 
     def partitions(self) -> list[Partition]:
         """The values of every partition, as text, from the catalog alone."""
-        paths = [row[0] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()]
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}")
+        paths = [row[0] for row in collect_small(listed, MAX_PARTITIONS, f"partitions of {self.name}")]
         return [_partition(unquote(part.split("=", 1)[1]) for part in path.split("/")) for path in paths]
 
     def within(self, partitions: Iterable[Sequence[Any]]) -> Column:
@@ -166,12 +172,42 @@ class Table:
         return F.expr(f"array({names}) IN ({wanted})" if wanted else "false")
 
     def volume(self) -> Volume:
-        """The number of rows, and the size of the live files that hold them."""
-        files = self.spark.table(self.identifier).groupBy("_metadata.file_path", "_metadata.file_size").count()
-        rows, size = files.agg(F.sum("count"), F.sum("file_size")).collect()[0]
-        return Volume(rows or 0, size or 0)
+        """The number of rows, and the size of the live files that hold them.
+
+        The result is noted on the table until a write makes it unknown, so asking again opens no file.
+        """
+        if noted := self.get_property(_NOTED_VOLUME):
+            return Volume(*json.loads(noted))
+        return self._note(self._measure(F.lit(True)))
+
+    @contextmanager
+    def keeping_volume(self, find_partitions: Callable[[], Iterable[Sequence[Any]]]) -> Iterator[None]:
+        """Around a write to some partitions only: carry a noted volume forward by measuring just them."""
+        if not self.get_property(_NOTED_VOLUME):
+            yield
+            return
+        touched = self.within(find_partitions())
+        whole, before = self.volume(), self._measure(touched)
+        yield
+        after = self._measure(touched)
+        self._note(Volume(whole.rows - before.rows + after.rows, whole.size_bytes - before.size_bytes + after.size_bytes))
+
+    def _measure(self, condition: Column) -> Volume:
+        rows = self.spark.table(self.identifier).where(condition)
+        files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+        count, size = files.agg(F.sum("count"), F.sum("file_size")).collect()[0]
+        return Volume(count or 0, size or 0)
+
+    def _note(self, volume: Volume) -> Volume:
+        self.set_property(_NOTED_VOLUME, json.dumps([volume.rows, volume.size_bytes]))
+        return volume
+
+    def _forget_volume(self) -> None:
+        if self.get_property(_NOTED_VOLUME):
+            self.set_property(_NOTED_VOLUME, "")
 
     def append(self, rows: DataFrame) -> None:
+        self._forget_volume()
         self._prepared(rows).write.insertInto(self.identifier)
         self._refresh()
 
@@ -184,6 +220,7 @@ class Table:
         if self.layout.partition_by:
             self.replace_partitions(rows, vacate=self.partitions())
             return
+        self._forget_volume()
         live = self.layout.location
         spare = live.removesuffix(_SPARE_SUFFIX) if live.endswith(_SPARE_SUFFIX) else live + _SPARE_SUFFIX
         self._prepared(rows).write.mode("overwrite").parquet(spare)
@@ -200,9 +237,10 @@ class Table:
         def overwrite(prepared: DataFrame) -> None:
             prepared.write.insertInto(self.identifier, overwrite=True)
 
+        self._forget_volume()
         vacate = set(map(_partition, vacate))
         if vacate:
-            filled = F.collect_set(F.struct(*map(quoted, self.layout.partition_by)))
+            filled = F.collect_set(F.when(self.within(vacate), F.struct(*map(quoted, self.layout.partition_by))))
             _, seen = observed(self._prepared(rows), overwrite, filled=filled)
             self.drop_partitions(vacate - set(map(_partition, seen["filled"])))
         else:
@@ -215,6 +253,7 @@ class Table:
             for values in map(_partition, partitions)
         ]
         if specs:
+            self._forget_volume()
             self._alter("DROP IF EXISTS " + ", ".join(f"PARTITION ({spec})" for spec in specs))
 
     def recreate(self, rows: DataFrame) -> None:
@@ -257,6 +296,7 @@ class Lakehouse:
         self.database = database
         self.location = location.rstrip("/")
         self._tables: dict[str, Table] = {}
+        self._schemas: dict[str, Lakehouse] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(self.location)}")
 
     @classmethod
@@ -268,6 +308,12 @@ class Lakehouse:
         """The same tables with nothing remembered about them, as a restarted job would find them."""
         return Lakehouse(self.spark, self.database, self.location)
 
+    def schema(self, name: str) -> Lakehouse:
+        """A group of tables with a database and a folder of their own, so that two groups can share a name."""
+        if name not in self._schemas:
+            self._schemas[name] = Lakehouse(self.spark, f"{self.database}_{name}", f"{self.location}/schemas.d/{name}")
+        return self._schemas[name]
+
     def table(self, name: str) -> Table:
         return self._tables.setdefault(name, Table(self.spark, self.database, name))
 

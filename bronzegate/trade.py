@@ -1,5 +1,7 @@
 """The trade lakehouse: seven tables fed by distributor reports, three CRM entities, five exports."""
 
+from dataclasses import replace
+
 from pyspark.sql import types as T
 
 from bronzegate.declarations import Declaration, Entity, optional, required
@@ -193,6 +195,13 @@ SALES_PLAN = Entity(
 
 ENTITIES = (TERRITORY, CONTACT, SALES_PLAN)
 
+# The same lists, grouped by the team that owns them.
+ENTITIES_BY_SCHEMA = (
+    replace(TERRITORY, schema_name="field", name="zones", landed_as=TERRITORY.name),
+    replace(CONTACT, schema_name="field", name="records", landed_as=CONTACT.name),
+    replace(SALES_PLAN, schema_name="planning", name="records", landed_as=SALES_PLAN.name),
+)
+
 # The entities that are exported as CSV for validation, with their key columns.
 EXPORT_KEYS = {
     "buyers": BUYERS.key,

@@ -51,4 +51,8 @@ def odd(request, tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(request):
     """The realistic sample tables."""
-    return Tables(request.config.getoption("--tables") or Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if folder := request.config.getoption("--tables"):
+        return Tables(folder)
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the sample tables")
+    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

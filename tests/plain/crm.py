@@ -97,6 +97,39 @@ def sync_crm_entities(tables):
     return [outcome for entity in ENTITIES for outcome in synced(tables, entity)[0]]
 
 
+def table_rows(tables, entity):
+    """Each outcome with its tenant's current and history rows afterwards."""
+    sizes = {}
+    for outcome in synced(tables, entity)[0]:
+        current, history = sizes.get(outcome["tenant_id"], (0, 0))
+        if outcome["status"] == "synced":
+            current, history = outcome["records"], history + outcome["updated"] + outcome["deleted"]
+        sizes[outcome["tenant_id"]] = current, history
+        yield outcome | dict(current_rows=current, history_rows=history)
+
+
+def fetch_and_sync_crm(tables):
+    for entity in ENTITIES:
+        own = [row for row in tables["crm_responses"] if row["entity"] == entity.name]
+        served, causes = [], {}
+        for key, rows in group(own, "run_id", "tenant_id").items():
+            causes[key], answer = [], rows[0] | dict(body="")
+            for attempt in (1, 2, 3):
+                row = min((r for r in rows if r["attempt"] == attempt), key=lambda r: r["response_id"], default=None)
+                if row is None or row["status"] == 0:
+                    causes[key].append("raised")
+                elif _array_in(row["body"], entity) is None:
+                    causes[key].append("not_json" if parse(row["body"]) is NOT_JSON else "no_array")
+                else:
+                    answer = row
+                    break
+            served.append(answer)
+        for outcome in table_rows(tables.replacing("crm_responses", served), entity):
+            failed = causes[outcome["run_id"], outcome["tenant_id"]]
+            status = outcome["status"] if outcome["status"] in ("fetch_failed", "synced") else "invalid"
+            yield outcome | dict(status=status, requests=min(len(failed) + 1, 3), causes=",".join(failed))
+
+
 def sync_crm_contacts(tables):
     return synced(tables, CONTACT)[1]
 

@@ -205,6 +205,38 @@ def load_report_routes(tables):
                 )
 
 
+def _tries(responses):
+    """The responses that a client gets for one page, up to the first good one."""
+    tries = responses + [{"status": 0, "body": ""}] * 6
+    tries = tries[: 6 if tries[2]["status"] in (401, 403) else 3]
+    return tries[: next((number for number, response in enumerate(tries, 1) if _succeeds(response)), 6)]
+
+
+def fetch_and_load_reports(tables):
+    served, requests, failed = [], Counter(), Counter()
+    for fetch in fetches(tables, paging="counted"):
+        recorded, delivery = group(fetch.responses, "page"), (fetch.identity["run_id"], fetch.identity["route"])
+        served.append(fetch.responses[0] | dict(response_id=-len(served) - 1, status=500))
+        for page in count(1):
+            tries = _tries(recorded.get(page, []))
+            requests[delivery] += len(tries)
+            failed[delivery] += len(tries) - _succeeds(tries[-1])
+            if not _succeeds(tries[-1]):
+                break
+            served.append(tries[-1])
+            answer = read_answer(tries[-1]["body"], "counted")
+            if answer is None or answer[1]:
+                break
+    for step in load_report_routes(tables.replacing("report_pages", served)):
+        asked, delivery = step["status"] != "skipped", (step["run_id"], step["route"])
+        yield step | dict(
+            status=step["status"] if step["status"] in ("loaded", "skipped") else "failed",
+            requests=requests[delivery] * asked,
+            failed_requests=failed[delivery] * asked,
+            written=step["written"] or 0,
+        )
+
+
 def upsert_docs_by_key(tables):
     rows = tables["stored_docs"]
     for delivery in sound(tables, DOCS).values():

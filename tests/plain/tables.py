@@ -25,6 +25,12 @@ class Tables:
         self.folder = str(folder)
         self._rows = {}
 
+    def replacing(self, name, rows):
+        """The same tables with other rows in one of them."""
+        other = Tables(self.folder)
+        other._rows[name] = rows
+        return other
+
     def __getitem__(self, name):
         if name not in self._rows:
             self._rows[name] = pq.read_table(f"{self.folder}/{name}.parquet").to_pylist()

@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import types as T
 
-from bronzegate.declarations import Entity, optional, required
+from bronzegate.declarations import Entity, entities_from_config, optional, required
 from bronzegate.errors import IncompatibleChange, RunFailed
 from bronzegate.plans.entity_sync import EntitySync
-from tests.helpers import bag, frame, night, records
+from tests.helpers import bag, files_of, frame, night, records
 from tests.landed import MOMENT
 
 CONFIG = {
@@ -76,3 +76,20 @@ def test_an_error_in_one_entity_is_raised_after_the_others_are_synced(spark, lak
     with pytest.raises(IncompatibleChange):
         EntitySync(lake, landed, [PRICE, REGION]).run(night(1))
     assert bag(lake.table("region").read(), "id") == Counter([("north",)])
+
+
+def test_a_repeat_keeps_its_counts_and_other_tenants_keep_their_files(spark, lake):
+    first = [(1, tenant, "Region", {"value": [{"Id": "north"}]}) for tenant in range(20)]
+    landed = responses(spark, *first, (2, 3, "Region", {"value": [{"Id": "south"}]}))
+    EntitySync(lake, landed, [REGION]).run(night(1))
+    written = files_of(lake.table("region"))
+    for _ in range(2):
+        sync = EntitySync(lake.reopened(), landed, [REGION])
+        sync.run(night(2))
+    assert bag(sync.outcomes().where("run_id = 2"), "tenant_id", "inserted", "deleted") == {(3, 1, 1): 1}
+    assert len(written) > 4 and len(written - files_of(sync.feeds[0].tables.current)) == 1
+
+
+def test_a_configuration_can_be_nested_by_schema():
+    entities = entities_from_config({"Price": CONFIG, "shop": {"Price": CONFIG}, "depot": {"Price": CONFIG}})
+    assert [entity.full_name for entity in entities] == ["Price", "shop.Price", "depot.Price"]

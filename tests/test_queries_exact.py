@@ -1,10 +1,17 @@
 """Every query with an exact result, against its SQL or its plain-Python twin."""
 
+import json
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 
 from bronzegate.queries.catalogue import all_queries, sql_of
-from tests.helpers import assert_same_rows
+from bronzegate.streaming import replay
+from bronzegate.trade import ENTITIES, ENTITIES_BY_SCHEMA
+from tests.helpers import assert_same_rows, records
 from tests.plain import crm, exports, reports, snapshots
+from tests.plain.tables import Tables, group
 
 QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
@@ -27,3 +34,45 @@ def test_query_equals_its_sql(spark, odd, name):
 @pytest.mark.parametrize("name", PLAIN)
 def test_query_equals_plain_python(spark, odd, name):
     assert_same_rows(QUERIES[name](spark, odd.folder), list(PLAIN[name](odd)))
+
+
+@pytest.mark.parametrize(
+    "name", ["restore_outlets_as_of", "outlet_version_intervals", "sync_outlets_restart", "backfill_outlet_history"]
+)
+def test_runs_that_share_their_lineage_are_told_apart(spark, odd, tmp_path, name):
+    shutil.copy(f"{odd.folder}/outlet_snapshots.parquet", tmp_path)
+    runs = pq.read_table(f"{odd.folder}/load_runs.parquet")
+    shared = {"executor_run_id": "one", "business_datetime": "2025-04-01"}
+    pq.write_table(runs.from_pylist([run | shared for run in runs.to_pylist()], runs.schema), tmp_path / "load_runs.parquet")
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), list(PLAIN[name](Tables(tmp_path))))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_stream_gives_the_same_in_many_small_batches(spark, odd, monkeypatch, name):
+    monkeypatch.setattr(replay, "BATCH_BYTES", 1)
+    catch_up = replay._catch_up
+    monkeypatch.setattr(
+        replay,
+        "_catch_up",
+        lambda lake, start, arrivals: catch_up(lake, start, {key: rows.repartition(3) for key, rows in arrivals.items()}),
+    )
+    expected = odd.sql(sql_of(name))[1] if name in WITH_SQL else list(PLAIN[name](odd))
+    assert_same_rows(QUERIES[name](spark, odd.folder), expected)
+
+
+def test_schemas_keep_namesakes_apart_and_nest_their_statistics(spark, odd):
+    expected = []
+    for source, entity in zip(ENTITIES, ENTITIES_BY_SCHEMA):
+        latest = {}
+        for run_id, outcomes in sorted(group(crm.table_rows(odd, source), "run_id").items()):
+            latest |= {outcome["tenant_id"]: outcome for outcome in outcomes}
+            if sizes := [outcome["records"] for outcome in outcomes if outcome["status"] == "synced"]:
+                rows = {name: sum(one[name] for one in latest.values()) for name in ("current_rows", "history_rows")}
+                names = {"run_id": run_id, "schema_name": entity.schema_name, "entity_name": entity.name}
+                expected.append(names | rows | {"records_count": sum(sizes)})
+    found = QUERIES["sync_crm_schemas"](spark, odd.folder)
+    assert_same_rows(found.drop("stats"), expected)
+    for row in records(found):
+        (system,) = json.loads(row["stats"])[0]["bySystem"]
+        listed = [(s["schemaName"], e["entityName"], e["recordsCount"]) for s in system["bySchema"] for e in s["byEntity"]]
+        assert listed == [(e["schema_name"], e["entity_name"], e["records_count"]) for e in expected if e["run_id"] == row["run_id"]]

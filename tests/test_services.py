@@ -48,6 +48,14 @@ def test_a_page_gets_three_tries_two_and_four_seconds_apart(waits):
     assert waits == [2, 4]
 
 
+def test_any_error_is_retried_and_kept_with_its_cause(waits):
+    service, tokens = Service(KeyError("data"), 200), iter([None, "made-up token"])
+    service.client.credentials = lambda: next(tokens).strip()
+    exchanges = list(service.client.exchanges(WANTED))
+    assert [(exchange.attempt, exchange.cause) for exchange in exchanges] == [(1, "raised"), (2, "raised"), (3, None)]
+    assert exchanges[0].error.startswith("AttributeError: ") and exchanges[1].error == "KeyError: 'data'"
+
+
 def test_a_refused_third_try_renews_the_token_once(waits):
     service = Service(401, 500, 403, 401, 401, 401, 200)
     assert [exchange.after_renewal for exchange in service.client.exchanges(WANTED)] == [False] * 3 + [True] * 3
