@@ -51,7 +51,9 @@ def _prefixes(spellings: DataFrame, threshold: float) -> DataFrame:
     held = spellings.select("spelling", "block", F.explode("tokens").alias("token"))
     held = held.select("spelling", F.xxhash64("block", "token").alias("token"))
     counted = attach_measured(held, held.groupBy("token").agg(F.count("*").alias("holders")), ["token"], "inner")
-    ordered = counted.groupBy("spelling").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens"))
+    ordered = counted.groupBy("spelling").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("tokens")
+    )
 
     def outline(word: int) -> Column:
         flip = f"IF(shiftright(token, 6) & {len(_OUTLINE) - 1} = {word}, shiftleft(1L, CAST(token & 63 AS INT)), 0L)"
@@ -59,7 +61,9 @@ def _prefixes(spellings: DataFrame, threshold: float) -> DataFrame:
 
     length = F.size("tokens")
     prefix = F.slice("tokens", 1, (length - F.ceil(length * threshold - _SLACK) + 1).cast("int"))
-    described = ordered.select("spelling", length.alias("length"), *map(outline, range(len(_OUTLINE))), prefix.alias("rare"))
+    described = ordered.select(
+        "spelling", length.alias("length"), *map(outline, range(len(_OUTLINE))), prefix.alias("rare")
+    )
     entries = materialize(described, "prefixes").select("*", F.posexplode("rare").alias("place", "entry"))
     return entries.where(F.col("entry.holders") > 1).select("spelling", "length", "place", *_OUTLINE, "entry.token")
 
@@ -69,8 +73,9 @@ def _propose(spellings: DataFrame, threshold: float) -> DataFrame:
     entries = _prefixes(spellings, threshold)
     shared = entries.groupBy("token").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     members = attach(entries, shared, ["token"], "inner")
+    own = ("length", "place", *_OUTLINE)
     left, right = (
-        members.withColumnsRenamed({"spelling": side} | {name: f"{side}_{name}" for name in ("length", "place", *_OUTLINE)})
+        members.withColumnsRenamed({"spelling": side} | {name: f"{side}_{name}" for name in own})
         for side in ("left", "right")
     )
     pairs = tiled_join(left, right, ["token"], "size", F.col("left")).where(_may_reach(threshold))

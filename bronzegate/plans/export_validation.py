@@ -148,7 +148,9 @@ class ExportComparison:
 
     def require_keys(self) -> None:
         """Raise ``SchemaMismatch`` if some file's header lacks a key column."""
-        lacking = self.headers.select("entity", F.explode(F.array_except(_per_entity(self.keys), "header")).alias("name"))
+        lacking = self.headers.select(
+            "entity", F.explode(F.array_except(_per_entity(self.keys), "header")).alias("name")
+        )
         if found := collect_small(lacking.distinct(), MAX_COLUMNS, "columns"):
             raise SchemaMismatch(f"the key of {found[0].entity}", [], [row.name for row in found])
 
@@ -203,7 +205,9 @@ def _publish(lake: Lakehouse, comparison: ExportComparison) -> DataFrame:
         earlier = [part for part in table.partitions() if part[0] in comparison.keys] if table.exists() else []
         table.replace_partitions(widened_to(table, rows, ["entity"]), vacate=earlier)
 
-    concurrently(lake.spark, [partial(write, lake.table(f"validation_{name}"), rows) for name, rows in findings.items()])
+    concurrently(
+        lake.spark, [partial(write, lake.table(f"validation_{name}"), rows) for name, rows in findings.items()]
+    )
     return lake.table("validation_verdicts").read().where(F.col("entity").isin(*comparison.keys))
 
 

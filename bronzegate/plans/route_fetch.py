@@ -76,7 +76,8 @@ def fetch_and_load(
     landed = lake.table("report_responses")
 
     def request(wanted: DataFrame) -> DataFrame:
-        return request_pages(wanted if page_context is None else attach(wanted, page_context, PAGE), client, connections)
+        asked = wanted if page_context is None else attach(wanted, page_context, PAGE)
+        return request_pages(asked, client, connections)
 
     outcomes, deliveries = [], []
     for declaration, target in zip(declarations, provision(lake, declarations)):

@@ -124,7 +124,8 @@ def backfill_outlet_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current and the history table of the outlets, built from the whole backlog of snapshots in one pass."""
     sync = _backfilled_outlets(Inputs(spark, data_dir), Lakehouse.scratch(spark))
     current = sync.current.read().withColumn("location", F.lit("current"))
-    history = sync.read_history().withColumnRenamed("run_id", "archived_run_id").withColumn("location", F.lit("history"))
+    history = sync.read_history().withColumnRenamed("run_id", "archived_run_id")
+    history = history.withColumn("location", F.lit("history"))
     return current.unionByName(history, allowMissingColumns=True).select(
         "location", WRITER, "archived_run_id", *LINEAGE, "techoperationtype", *ORIGINAL_LINEAGE, *OUTLETS.columns
     )

@@ -190,7 +190,9 @@ class Table:
         whole, before = self.volume(), self._measure(touched)
         yield
         after = self._measure(touched)
-        self._note(Volume(whole.rows - before.rows + after.rows, whole.size_bytes - before.size_bytes + after.size_bytes))
+        self._note(
+            Volume(whole.rows - before.rows + after.rows, whole.size_bytes - before.size_bytes + after.size_bytes)
+        )
 
     def _measure(self, condition: Column) -> Volume:
         rows = self.spark.table(self.identifier).where(condition)

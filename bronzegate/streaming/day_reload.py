@@ -68,13 +68,15 @@ class DayReload(StreamJob):
         of_touched_runs = F.col("run_id").isin([run_id for (run_id,) in touched])
         seen = self.pages.read().where(of_touched_runs & (F.col("batch_id") < batch_id))
         new = batch.where(F.col("answer").isNotNull()).join(seen, "response_id", "anti")
-        typed = type_records(PageLog(batch).records(new, self.declaration.columns, ["response_id", *PAGE]), self.declaration)
+        raw = PageLog(batch).records(new, self.declaration.columns, ["response_id", *PAGE])
+        typed = type_records(raw, self.declaration)
         self.parsed.replace_partitions(widened_to(self.parsed, with_batch_id(typed, batch_id), ["run_id", "batch_id"]))
         self.pages.replace_partitions(summaries)
 
         logged = self.pages.read().where(of_touched_runs)
         sound = PageLog(logged, index_pages(logged)).sound_pages([self.declaration])
-        chosen = self.parsed.read().where(of_touched_runs).join(sound, "response_id", "semi").drop("response_id", "batch_id")
+        chosen = self.parsed.read().where(of_touched_runs).join(sound, "response_id", "semi")
+        chosen = chosen.drop("response_id", "batch_id")
         self.records.recreate(check_against_runs(chosen, self.declaration, self.runs()))
         records = self.records.read()
         rejected = widened_to(self.quarantine, records.where(~is_loadable()), ["run_id"])

@@ -154,7 +154,9 @@ def test_planted_errors_are_flagged_and_ordinary_lines_are_not(spark):
 def test_a_rare_product_of_a_rare_category_is_checked_too(spark):
     ordinary = [(product, 1, Decimal(10 + line % 3)) for product in (1, 2, 3) for line in range(9)]
     sales = frame(spark, [*ordinary, (4, 1, Decimal(11_000))], "productid bigint, qty int, sum decimal(38,3)")
-    products = frame(spark, [(1, "drinks"), (2, "drinks"), (3, "drinks"), (4, "rare")], "productid bigint, category string")
+    products = frame(
+        spark, [(1, "drinks"), (2, "drinks"), (3, "drinks"), (4, "rare")], "productid bigint, category string"
+    )
     assert bag(unusual_lines(sales, products), "productid", "reason") == {(4, "decimal_shift"): 1}
 
 
@@ -164,7 +166,9 @@ def test_the_thousandfold_amounts_of_the_sample_are_flagged_and_little_else(spar
     wild = set()
     for lines in group(priced, "productid").values():
         usual = median(abs(row["sum"] / row["qty"]) for row in lines)
-        wild |= {(row["docref"], row["productid"], row["sum"]) for row in lines if abs(row["sum"] / row["qty"]) > 300 * usual}
+        wild |= {
+            (row["docref"], row["productid"], row["sum"]) for row in lines if abs(row["sum"] / row["qty"]) > 300 * usual
+        }
     assert wild and len(wild & flagged.keys()) >= 0.95 * len(wild)
     assert len(flagged) < 0.01 * len(sample["stored_sales"])
 
@@ -180,6 +184,8 @@ def test_shops_with_one_spelling_are_told_apart_and_a_blank_city_is_linked(spark
     ]
     schema = "outletref string, shop string, outletname string, city string, clientname string, edrpou string"
     outlets = frame(spark, listings, schema).withColumn("outletaddress", F.lit("Main street 1"))
-    known_apart = outlets.union(outlets.where("shop IS NOT NULL").withColumn("outletref", F.concat("outletref", F.lit("b"))))
+    known_apart = outlets.union(
+        outlets.where("shop IS NOT NULL").withColumn("outletref", F.concat("outletref", F.lit("b")))
+    )
     for table in (outlets, known_apart):
         assert bag(propose_shops(table), "outletref", "proposed") == Counter([("3", "A"), ("4", "B"), ("6", "C")])

@@ -43,7 +43,9 @@ def test_runs_that_share_their_lineage_are_told_apart(spark, odd, tmp_path, name
     shutil.copy(f"{odd.folder}/outlet_snapshots.parquet", tmp_path)
     runs = pq.read_table(f"{odd.folder}/load_runs.parquet")
     shared = {"executor_run_id": "one", "business_datetime": "2025-04-01"}
-    pq.write_table(runs.from_pylist([run | shared for run in runs.to_pylist()], runs.schema), tmp_path / "load_runs.parquet")
+    pq.write_table(
+        runs.from_pylist([run | shared for run in runs.to_pylist()], runs.schema), tmp_path / "load_runs.parquet"
+    )
     assert_same_rows(QUERIES[name](spark, str(tmp_path)), list(PLAIN[name](Tables(tmp_path))))
 
 
@@ -54,7 +56,9 @@ def test_a_stream_gives_the_same_in_many_small_batches(spark, odd, monkeypatch,
     monkeypatch.setattr(
         replay,
         "_catch_up",
-        lambda lake, start, arrivals: catch_up(lake, start, {key: rows.repartition(3) for key, rows in arrivals.items()}),
+        lambda lake, start, arrivals: catch_up(
+            lake, start, {key: rows.repartition(3) for key, rows in arrivals.items()}
+        ),
     )
     expected = odd.sql(sql_of(name))[1] if name in WITH_SQL else list(PLAIN[name](odd))
     assert_same_rows(QUERIES[name](spark, odd.folder), expected)
@@ -74,5 +78,9 @@ def test_schemas_keep_namesakes_apart_and_nest_their_statistics(spark, odd):
     assert_same_rows(found.drop("stats"), expected)
     for row in records(found):
         (system,) = json.loads(row["stats"])[0]["bySystem"]
-        listed = [(s["schemaName"], e["entityName"], e["recordsCount"]) for s in system["bySchema"] for e in s["byEntity"]]
-        assert listed == [(e["schema_name"], e["entity_name"], e["records_count"]) for e in expected if e["run_id"] == row["run_id"]]
+        listed = [
+            (s["schemaName"], e["entityName"], e["recordsCount"]) for s in system["bySchema"] for e in s["byEntity"]
+        ]
+        assert listed == [
+            (e["schema_name"], e["entity_name"], e["records_count"]) for e in expected if e["run_id"] == row["run_id"]
+        ]

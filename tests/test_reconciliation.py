@@ -76,16 +76,20 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 def test_real_files_are_read_across_splits_and_entities_are_validated_in_turn(spark, lake, tmp_path):
     rows = [(number, f'street\n\n"{number}",\r\nfloor' if number % 3 else "plain") for number in range(300)]
-    for name, encoding, end, columns in (("source", "utf-8-sig", "\r\n", slice(None)), ("target", "utf-8", "\n", slice(None, None, -1))):
+    for name, encoding, end, step in (("source", "utf-8-sig", "\r\n", 1), ("target", "utf-8", "\n", -1)):
         with open(tmp_path / f"{name}.csv", "w", encoding=encoding, newline="") as file:
-            csv.writer(file, lineterminator=end).writerows([[], *[row[columns] for row in [("id", "address"), *rows]], []])
+            csv.writer(file, lineterminator=end).writerows(
+                [[], *[row[::step] for row in [("id", "address"), *rows]], []]
+            )
     (tmp_path / "other.csv").write_text("id,address\n0,elsewhere\n0,plain\n1,plain\n", "utf-8")
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", "700")
     lake = Lakehouse(splitting, lake.database, lake.location)
 
     def validate(entity, source, target, key="id"):
-        (verdict,) = records(validate_files(lake, f"{tmp_path}/{source}.csv", f"{tmp_path}/{target}.csv", entity, [key], ",,"))
+        (verdict,) = records(
+            validate_files(lake, f"{tmp_path}/{source}.csv", f"{tmp_path}/{target}.csv", entity, [key], ",,")
+        )
         return verdict["matches"], verdict["source_rows"], verdict["target_rows"]
 
     assert validate("shops", "source", "other") == (False, 300, 3)
@@ -102,7 +106,9 @@ def test_real_files_are_read_across_splits_and_entities_are_validated_in_turn(sp
 
 def test_a_schema_can_be_applied_to_files_with_crlf(spark, tmp_path):
     (tmp_path / "rows.csv").write_bytes(b"name,id\r\na,1\r\n")
-    assert records(read_csv(spark, str(tmp_path), schema=StructType.fromDDL("name string, id int"))) == [{"name": "a", "id": 1}]
+    assert records(
+        read_csv(spark, str(tmp_path), schema=StructType.fromDDL("name string, id int"))
+    ) == [{"name": "a", "id": 1}]
 
 
 def test_an_export_that_loses_rows_is_an_error(spark):

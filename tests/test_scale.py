@@ -126,6 +126,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
 
 def test_thousands_of_windows_make_a_shallow_plan(spark):
     first = date(2000, 1, 1)
-    windows = [DateWindow(first + timedelta(3 * night), first + timedelta(3 * night + night % 3)) for night in range(2_000)]
+    windows = [
+        DateWindow(first + timedelta(3 * night), first + timedelta(3 * night + night % 3)) for night in range(2_000)
+    ]
     days = spark.range(6_100).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
     assert read_windows(days, "day", windows).count() == sum(1 + night % 3 for night in range(2_000))
