@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents.parquet``. Each result is stored under ``spark.checkpoint.dir`` and read again."""
+    """Apply all stages to the documents. Each result is stored under ``spark.checkpoint.dir`` and read again."""
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
