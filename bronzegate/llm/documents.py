@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import total
@@ -30,7 +31,8 @@ def lines(text: Column) -> Column:
 
 
 def has_word(text: Column) -> Column:
-    return text.rlike(f"[^{SPACE}]")
+    """The first character usually tells, which spares decoding the text for the regular expression."""
+    return (F.ascii(text) > ord(" ")) | text.rlike(f"[^{SPACE}]")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -79,3 +81,15 @@ def lookup(rows: DataFrame, purpose: str, variable_bytes: Column | None = None)
         size += F.coalesce(variable_bytes, F.lit(0))
     stored, seen = observed(rows, lambda watched: materialize(watched, purpose), size=total(size))
     return F.broadcast(stored) if seen["size"] <= BROADCAST_BYTES else stored
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each job's shuffle files when it ends. Steps that store their results never need them again."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -15,6 +15,7 @@ from bronzegate.llm.documents import (
     lines,
     lookup,
     packed,
+    releasing_shuffles,
     unpacked,
     whole_text,
     without_lines,
@@ -33,9 +34,9 @@ _CONTENDERS_PER_BIN = 3
 class LineMatching:
     """Lines match if ``percent`` of their sets of ``shingle_chars`` consecutive characters are common to both.
 
-    Case and surrounding white space don't count, and a shorter line is its own only shingle. A pair with similarity
-    s shares one of the bands with a probability near ``1 - (1 - s ** band_hashes) ** bands``: with the defaults
-    99.7% at 0.8. Equal lines always match.
+    Case and surrounding white space don't count, an emoji counts as two characters, and a shorter line is its own
+    only shingle. A pair with similarity s shares one of the bands with a probability near
+    ``1 - (1 - s ** band_hashes) ** bands``: with the defaults 99.7% at 0.8. Equal lines always match.
     """
 
     percent: int = 80
@@ -43,29 +44,33 @@ class LineMatching:
     bands: int = 8
     band_hashes: int = 3
 
-    def _offsets(self, characters: Column) -> Column:
-        """Where each shingle of a line in UTF-32 starts. With four bytes to a character, cutting one out is direct."""
-        return F.sequence(F.lit(0), F.greatest(F.shiftright(F.length(characters), 2) - self.shingle_chars, F.lit(0)))
+    def _starts(self, characters: Column) -> Column:
+        """Where each shingle of a line in UTF-16 starts. With two bytes to a character, cutting one out is direct."""
+        return F.sequence(F.lit(1), F.greatest(F.length(characters) - 2 * self.shingle_chars + 1, F.lit(1)), F.lit(2))
 
-    def _hash_at(self, characters: Column, offset: Column) -> Column:
-        return F.xxhash64(F.substring(characters, offset * 4 + 1, 4 * self.shingle_chars))
+    def _hash_at(self, characters: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(characters, start, 2 * self.shingle_chars))
 
     def shingles(self, line: Column) -> Column:
         """The set of a line's shingles, as 64-bit hashes."""
 
         def hashes(characters: Column) -> Column:
-            return F.transform(self._offsets(characters), lambda offset: self._hash_at(characters, offset))
+            return F.transform(self._starts(characters), lambda start: self._hash_at(characters, start))
 
-        return F.array_distinct(let(F.encode(_folded(line), "UTF-32"), hashes))
+        return F.array_distinct(let(F.encode(_folded(line), "UTF-16BE"), hashes))
 
     def _contending_share(self, line: Column) -> Column:
         """The share of a line's hashes that can win a bin. A line that repeats itself has few, and keeps them all."""
-        length = F.length(line)
-        places = [F.floor(length * fifth / 5).cast("int") for fifth in range(1, 5)]
-        probes = [F.position(F.substring(line, place, self.shingle_chars), line) < place for place in places]
+        raw, length = line.cast("binary"), F.length(line)
+
+        def seen_before(fifth: int) -> Column:
+            place = F.floor(F.octet_length(line) * (fifth / 5)).cast("int")
+            earlier = F.substring(raw, 1, place + self.shingle_chars - 2)
+            return F.contains(earlier, F.substring(raw, place, self.shingle_chars))
+
         contenders = _CONTENDERS_PER_BIN * self.bands * self.band_hashes
-        keeps_all = (length <= contenders) | probes[0] | probes[1] | probes[2] | probes[3]
-        return F.when(keeps_all, 1.0).otherwise(contenders / length)
+        repeats = seen_before(1) | seen_before(2) | seen_before(3) | seen_before(4)
+        return F.when(repeats, 1.0).otherwise(F.least(contenders / length, F.lit(1.0)))
 
     def signatures(self, docs: DataFrame) -> DataFrame:
         """Each distinct line's hash as ``item``, with its ``buckets``.
@@ -81,16 +86,16 @@ class LineMatching:
                 _folded(line),
                 lambda folded: F.struct(
                     F.xxhash64(line).alias("item"),
-                    F.encode(folded, "UTF-32").alias("characters"),
+                    F.encode(folded, "UTF-16BE").alias("characters"),
                     F.ceil(self._contending_share(folded) * width).cast("int").alias("ceiling"),
                 ),
             )
 
         characters = F.col("characters")
-        hashed = F.shiftrightunsigned(self._hash_at(characters, F.col("offset")), 64 - _HASH_BITS).cast("int")
+        hashed = F.shiftrightunsigned(self._hash_at(characters, F.col("start")), 64 - _HASH_BITS).cast("int")
         contenders = (
             docs.select(F.inline(F.transform(F.filter(lines(whole_text()), has_word), prepare)))
-            .withColumn("offset", F.explode(self._offsets(characters)))
+            .withColumn("start", F.explode(self._starts(characters)))
             .select("item", "ceiling", hashed.alias("hash"))
             .where(F.col("hash") % width < F.col("ceiling"))
         )
@@ -101,15 +106,12 @@ class LineMatching:
 
 
 def _folded(line: Column) -> Column:
-    return F.lower(F.btrim(line, F.lit(" \t\v\f\r")))
+    is_padded = (F.ascii(line) <= ord(" ")) | (F.substring(line.cast("binary"), -1, 1) <= F.lit(b" "))
+    return F.lower(F.when(is_padded, F.btrim(line, F.lit(" \t\v\f\r"))).otherwise(line))
 
 
-def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The lines to remove: the document's key, the ``line_no`` from 0, and the line that stays in its place.
-
-    Lines that match, directly or through others, form a group. The line with the least ``doc_id`` and then the least
-    number stays; it is named by ``kept_doc_id`` and ``kept_line_no``. Lines without a word are never removed.
-    """
+def _grouped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """The place of every line that matches another, with the ``root`` of its group."""
     numbered = docs.select(*key_columns(), F.posexplode(lines(whole_text())).alias("line_no", "line"))
     places = materialize(
         numbered.where(has_word(F.col("line"))).select(*KEY, "line_no", F.xxhash64("line").alias("item")), "lines"
@@ -127,9 +129,19 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
         return texts.join(items, "item").distinct()
 
     roots = group_similar(members, fetch, Similarity(matching.percent, matching.shingles))
-    alone = [repeated.select("item"), roots.select(F.col("root").alias("item"))]
-    groups = roots.unionByName(alone[0].union(alone[1]).withColumn("root", F.col("item")))
-    contested = places.join(lookup(groups.groupBy("item").agg(F.min("root").alias("root")), "line-groups"), "item")
+    first_items = repeated.select("item").union(roots.select("root")).withColumn("root", F.col("item"))
+    groups = roots.unionByName(first_items).groupBy("item").agg(F.min("root").alias("root"))
+    return places.join(lookup(groups, "line-groups"), "item")
+
+
+def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
+    """The lines to remove: the document's key, the ``line_no`` from 0, and the line that stays in its place.
+
+    Lines that match, directly or through others, form a group. The line with the least ``doc_id`` and then the least
+    number stays; it is named by ``kept_doc_id`` and ``kept_line_no``. Lines without a word are never removed.
+    """
+    with releasing_shuffles(docs.sparkSession):
+        contested = _grouped_lines(docs, matching)
     place = F.struct(*KEY, "line_no")
     keepers = contested.groupBy("root").agg(F.min(place).alias("keeper"))
     return (

@@ -19,7 +19,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bronzegate.llm.documents import let, lookup
+from bronzegate.llm.documents import lookup
 from bronzegate.operators.graphs import connected_components
 from bronzegate.operators.joins import attach, tiled_join
 from bronzegate.storage.scratch import materialize, materialize_counting
@@ -43,12 +43,6 @@ class Similarity:
         """Whether ``common`` shared shingles are enough for two sets whose sizes add up to ``sizes``."""
         return common.cast("bigint") * (100 + self.percent) >= sizes.cast("bigint") * self.percent
 
-    def holds(self, one: Column, other: Column) -> Column:
-        def compare(sets: Column) -> Column:
-            return self.allows(F.size(F.array_intersect(sets[0], sets[1])), F.size(sets[0]) + F.size(sets[1]))
-
-        return let(F.array(self.shingles(one), self.shingles(other)), compare)
-
 
 def group_similar(
     members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
@@ -88,14 +82,17 @@ def _follow_leaders(crowds: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``item`` and ``other`` that are similar."""
     others = contents.select(F.col("item").alias("other"), F.col("content").alias("other_content"))
-    both = pairs.join(contents, "item").join(others, "other")
-    return both.where(similarity.holds(F.col("content"), F.col("other_content"))).select(*pairs.columns)
+    sets = {name: similarity.shingles(F.col(name)) for name in ("content", "other_content")}
+    both = pairs.join(contents, "item").join(others, "other").withColumns(sets)
+    similar = similarity.allows(F.size(F.array_intersect(*sets)), F.size("content") + F.size("other_content"))
+    # As a generator's output the verdict stays above the sets. As a filter it would compute each of them twice.
+    return both.select(*pairs.columns, F.explode(F.array(similar)).alias("similar")).where("similar").drop("similar")
 
 
 def _unsettled(followers: DataFrame, links: DataFrame) -> DataFrame:
     """The items of buckets that may hide more links. Items with the same ``label`` are known to be connected."""
     labels = links.groupBy("item").agg(F.max("rank")["item"].alias("label"))
-    labelled = followers.join(labels, "item", "left").select("bucket", "item", F.coalesce("label", "item").alias("label"))
+    labelled = followers.join(labels, "item", "left").withColumn("label", F.coalesce("label", "item"))
     mixed = labelled.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
     return attach(labelled, mixed, ["bucket"], "inner").select("item", "label").distinct()
 
@@ -106,24 +103,29 @@ def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles that no other label has are ``private``. They are the rarest of all and can't be matched, so an item with
     many of them gets no row at all.
     """
-    sets = items.select("item", "label", similarity.shingles(F.col("content")).alias("set"))
-    held = sets.select("item", "label", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
+    held = items.select("item", "label", F.explode(similarity.shingles(F.col("content"))).alias("shingle"))
     held = materialize(held, "shingles")
-    shared = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("label") != F.max("label")).alias("met"))
-    bit = F.expr("shiftleft(1L, CAST(shingle & 63 AS INT))")
-    word = F.pmod(F.shiftright("shingle", 6), F.lit(len(_OUTLINE)))
-    ordered = (
-        attach(held, shared.where("met"), ["shingle"], "inner")
-        .groupBy("item", "label", "size")
-        .agg(
-            F.collect_list(F.struct("holders", "shingle")).alias("shared"),
-            *[F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_OUTLINE)],
-        )
-        .withColumn("private", F.col("size") - F.size("shared"))
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"), (F.min("label") != F.max("label")).alias("met")
+    )
+    # One number sorts a shingle by rarity and stands for it. If two get the same, that only lets more pairs through.
+    rarity = F.shiftleft(F.least("holders", F.lit(2**15 - 1)), 48) + F.shiftrightunsigned("shingle", 16)
+    rarities = holders.where("met").select("shingle", rarity.alias("token")).hint("shuffle_hash")
+    shared = attach(held, rarities, ["shingle"], "inner").select("item", "token").repartition("item")
+
+    bit = F.expr("shiftleft(1L, CAST(token & 63 AS INT))")
+    word = F.shiftright("token", 6).bitwiseAND(len(_OUTLINE) - 1)
+    flips = [F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_OUTLINE)]
+    described = (
+        shared.groupBy("item")
+        .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+        .join(shared.groupBy("item").agg(*flips), "item")
+        .join(held.groupBy("item", "label").agg(F.count("*").alias("size")), "item")
     )
-    length = F.size("shared") - F.ceil(F.col("size").cast("bigint") * similarity.percent / 100) + 1
-    prefix = F.slice(F.sort_array("shared")["shingle"], 1, F.greatest(length, F.lit(0)).cast("int"))
-    entries = ordered.select("item", "label", "size", "private", *_OUTLINE, F.posexplode(prefix).alias("at", "shingle"))
+    length = F.size("tokens") - F.ceil(F.col("size") * similarity.percent / 100) + 1
+    prefix = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
+    private = (F.col("size") - F.size("tokens")).alias("private")
+    entries = described.select("item", "label", "size", private, *_OUTLINE, F.posexplode(prefix).alias("at", "shingle"))
     return materialize(entries, "prefixes")
 
 
