@@ -1,4 +1,4 @@
-"""Similarity digests made of a text's improbable features, after Roussev, "Data Fingerprinting with Similarity Digests".
+"""Similarity digests made of a text's improbable features, after Roussev (2010).
 
 Every window of bytes is ranked by how unusual its entropy is for prose. A window that is the most unusual in enough
 of the neighbourhoods around it is a feature, so equal passages yield equal features wherever they stand. Features go

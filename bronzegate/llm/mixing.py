@@ -60,7 +60,7 @@ class Mix:
         self._blocks = self._apportion()
 
     def _share_out(self, weights: DataFrame) -> DataFrame:
-        """Each source's ``target``: the words per unit of weight rise until the sources below their cap fill the mix."""
+        """Each source's ``target``: the words per unit of weight rise until uncapped sources fill the mix."""
         weights = weights.groupBy("source").agg(F.greatest(F.sum("weight"), F.lit(0.0)).alias("weight"))
         sources = self._sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
         sources = materialize(attach(sources, weights, ["source"]).fillna(0.0, ["weight"]), "sources")
@@ -86,11 +86,12 @@ class Mix:
         within_reach = F.floor(F.col("target") * ((seats + sources) / (claimed or 1))) + 1
         available = F.ceil(F.col("source_size") * rules.max_epochs / rules.block_words)
         last = F.col("last")
+        in_task = F.sequence("first", F.least(last, F.col("first") + _QUOTIENTS_PER_TASK - 1))
         quotients = (
             claimants.select("source", "target", (F.least(within_reach, available) - 1).alias("last"))
             .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_QUOTIENTS_PER_TASK))))
             .repartition("source", "first")
-            .withColumn("block", F.explode(F.sequence("first", F.least(last, F.col("first") + _QUOTIENTS_PER_TASK - 1))))
+            .withColumn("block", F.explode(in_task))
             .select("source", "block", (-F.col("target") / (2 * F.col("block") + 1)).alias("order"))
         )
         won = number_rows(quotients, [], ["order", "source"]).where(F.col("position") <= seats)
@@ -154,7 +155,8 @@ class Mix:
     def documents(self) -> DataFrame:
         """Each document once for every time it is taken. The one at which a source's last block ends is cut there."""
         taken = self._taken().where(F.col("taken") > 0).select(*_PLACE, "size", "taken")
-        rows = attach(packed(self.docs, F.col("source")), lookup(taken, "taken", F.octet_length("source")), _PLACE, "inner")
+        taken = lookup(taken, "taken", F.octet_length("source"))
+        rows = attach(packed(self.docs, F.col("source")), taken, _PLACE, "inner")
         rows = rows.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
         first_words = F.concat(F.lit(f"^(?:[{SPACE}]*+[^{SPACE}]++){{"), F.col("left"), F.lit("}+"))
         text = F.col("row.text")

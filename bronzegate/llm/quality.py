@@ -58,7 +58,8 @@ def _repeated_words(all_words: Column) -> Column:
 
     def starts(ordered: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (one["hash"] == F.get(ordered, place - 1)["hash"]) | (one["hash"] == F.get(ordered, place + 1)["hash"])
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (one["hash"] == before["hash"]) | (one["hash"] == after["hash"])
 
         return F.filter(ordered, has_twin)["at"]
 
@@ -141,5 +142,6 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     changed = _verdicts(docs, rules).where(~F.col("kept") | (F.size("removed_lines") > 0))
     changed = changed.select(*_PLACE, "kept", "removed_lines").distinct()
     size = 32 + 4 * F.size("removed_lines") + F.coalesce(F.octet_length("host"), F.lit(0))
-    rows = attach(packed(docs, F.col(rules.host).cast("string").alias("host")), lookup(changed, "changed", size), _PLACE)
-    return unpacked(rows.where(F.coalesce("kept", F.lit(True))), without_lines(F.col("row.text"), F.col("removed_lines")))
+    rows = packed(docs, F.col(rules.host).cast("string").alias("host"))
+    rows = attach(rows, lookup(changed, "changed", size), _PLACE).where(F.coalesce("kept", F.lit(True)))
+    return unpacked(rows, without_lines(F.col("row.text"), F.col("removed_lines")))

@@ -1,4 +1,4 @@
-"""Ready-made runs of the operators. Each takes a session and the folder of ``documents.parquet`` or ``pages.parquet``."""
+"""Ready-made runs of the operators. Each takes a session and the folder of the ``documents`` and ``pages`` tables."""
 
 from __future__ import annotations
 

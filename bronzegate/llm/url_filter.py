@@ -27,7 +27,8 @@ _SUBDOMAINS = r"(?:[^/?#]*\.)?"
 
 def _literal_tokens(pattern: str) -> list[str]:
     """The runs of letters and digits that no wildcard can lengthen."""
-    return re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", pattern, re.ASCII | re.IGNORECASE)
+    runs = re.findall(r"(?<![a-z0-9*])[a-z0-9]+(?![a-z0-9*])", pattern, re.ASCII | re.IGNORECASE)
+    return [run.lower() for run in runs]
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -99,15 +100,14 @@ UNWANTED = tuple(
 
 
 def _located(pages: DataFrame) -> DataFrame:
-    """Each row in the struct ``row``, with its ``host``, ``path`` and ``address``, which is all that follows ``://``."""
+    """Each row in the struct ``row``, with its ``host``, ``path`` and ``address``: all that follows ``://``."""
 
     def part(group: int) -> Column:
         return F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)://([^/?#]*)([^?#]*)(.*)", group)
 
-    host = _ascii_lower(part(1))
-    return pages.select(
-        F.struct("*").alias("row"), host.alias("host"), part(2).alias("path"), F.concat(host, part(2), part(3)).alias("address")
-    )
+    host, path = _ascii_lower(part(1)), part(2)
+    address = F.concat(host, path, part(3))
+    return pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"), address.alias("address"))
 
 
 def _index(rules: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def _judged(pages: DataFrame, rules: Sequence[SiteRule | PatternRule], default:
     if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
         raise ValueError(f"unknown verdicts: {sorted(unknown)}")
     ranked = [
-        (rank, rule.name, isinstance(rule, SiteRule), rule.verdict, rule.regex(), [t.lower() for t in rule.tokens()] or [_ANY])
+        (rank, rule.name, isinstance(rule, SiteRule), rule.verdict, rule.regex(), rule.tokens() or [_ANY])
         for rank, rule in enumerate(sorted(rules, key=lambda rule: (rule.precedence(), rule.name)))
     ]
     schema = "rank int, name string, is_site boolean, verdict string, regex string, tokens array<string>"

@@ -24,7 +24,9 @@ def prose(seed, count, per_line=None):
 
 def documents(spark, rows):
     """Documents from tuples of id, text and perhaps source."""
-    full = [(doc_id, text, None, (*source, "web")[0], None if text is None else len(text)) for doc_id, text, *source in rows]
+    full = [
+        (doc_id, text, None, (*source, "web")[0], None if text is None else len(text)) for doc_id, text, *source in rows
+    ]
     return frame(spark, full, COLUMNS)
 
 

@@ -13,14 +13,14 @@ from tests.llm.corpus import odd_rows
 
 RANKS = read_ranks(tokenizer_file(RANKS_FILE))
 CODEC = TreeCodec(RANKS)
-library_encode = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={}).encode_ordinary
+LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 
 
 @settings(max_examples=400, deadline=None)
 @given(st.text("aeht é中😀'sl1 \n\t\r\x1c\x85\xa0.-=", max_size=120) | st.text(st.characters(max_codepoint=0x52F)))
 def test_any_text_encodes_like_the_library_and_decodes_again(text):
     ids = CODEC.encode(text)
-    assert ids.tolist() == library_encode(text)
+    assert ids.tolist() == LIBRARY.encode_ordinary(text)
     assert CODEC.decode(ids) == text.encode()
 
 
@@ -36,12 +36,12 @@ def test_joining_is_a_monoid_for_any_ranks(tokens, parts):
 
 @pytest.mark.parametrize("text", [" " + "a" * 20_001, "=" * 9_999, "中文" * 3_000, "ab" * 5_000 + " " * 3_000])
 def test_one_very_long_piece(text):
-    assert CODEC.encode(text).tolist() == library_encode(text)
+    assert CODEC.encode(text).tolist() == LIBRARY.encode_ordinary(text)
 
 
 def test_the_sample(spark, sample_dir, sample_docs):
     def expected(row):
-        ids = library_encode(row["text"] or "")
+        ids = LIBRARY.encode_ordinary(row["text"] or "")
         digests = [sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"] or "")]
         return dict(zip(["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"], [row["doc_id"], len(ids), *digests]))
 

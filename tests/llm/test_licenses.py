@@ -13,7 +13,8 @@ INDEX = LicenseIndex(TEMPLATES, 0.8)
 
 
 def scan(text):
-    return [(match["license"], text[match["start"] : match["end"]], match["coverage"]) for match in INDEX.scan(text.encode())]
+    matches = INDEX.scan(text.encode())
+    return [(match["license"], text[match["start"] : match["end"]], match["coverage"]) for match in matches]
 
 
 def test_every_template_is_found_as_itself():
@@ -50,7 +51,8 @@ def test_an_edited_grant_is_found_with_less_coverage():
 
 
 def test_notices_are_told_apart_and_each_repeat_counts():
-    text = "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY 9.9. " + "All rights reserved. " * 3
+    text = "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY 9.9. "
+    text += "All rights reserved. " * 3
     assert [found[0] for found in scan(text)] == ["CC-BY-NC-4.0", "CC-BY-4.0"] + ["LicenseRef-All-Rights-Reserved"] * 3
 
 

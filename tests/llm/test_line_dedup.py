@@ -28,7 +28,9 @@ def test_pairs_near_the_threshold_are_found_and_those_below_are_not(spark):
     pairs = [(line := prose(seed, 45 + seed % 100), edited(line, 2 + seed % 4, seed)) for seed in range(900)]
     matching = {number for number, pair in enumerate(pairs) if similar(*map(shingles, pair), 80)}
     close = {number for number in matching if not similar(*map(shingles, pairs[number]), 85)}
-    report = records(report_line_dedup(documents(spark, [(number, "\n".join(pair)) for number, pair in enumerate(pairs)])))
+    report = records(
+        report_line_dedup(documents(spark, [(number, "\n".join(pair)) for number, pair in enumerate(pairs)]))
+    )
     found = {row["doc_id"] for row in report if row["n_removed"]}
     assert len(close) > 150 and len(matching) < 700
     assert found <= matching and len(found & close) >= 0.98 * len(close)

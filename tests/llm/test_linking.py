@@ -24,7 +24,9 @@ def test_one_crowded_bucket_is_grouped_exactly(spark, monkeypatch, broadcast_byt
     roots = records(group_similar(members, lambda items: contents.join(items, "item"), Similarity(80)))
     expected = groups_of(len(sets), lambda one, other: similar(sets[one], sets[other], 80))
     assert 10 < len(set(expected)) < 120
-    assert {row["item"]: row["root"] for row in roots} == {item: root for item, root in enumerate(expected) if item != root}
+    assert {row["item"]: row["root"] for row in roots} == {
+        item: root for item, root in enumerate(expected) if item != root
+    }
 
 
 def test_a_similarity_is_a_percentage():

@@ -46,8 +46,9 @@ def test_targets_are_capped_and_met(mix):
 def test_each_shard_has_the_quotas_of_the_highest_quotients(mix):
     targets = {row["source"]: row["target"] for row in records(mix.report()) if row["target"]}
     sizes, won, expected = totals(records(mix.report()), "size"), Counter(), Counter()
+    in_order = sorted(targets, key=lambda source: (source is not None, source))
     for seat in range(round(sum(targets.values()) / 8)):
-        able = [source for source in sorted(targets, key=lambda s: (s is not None, s)) if 8 * won[source] < 3 * sizes[source]]
+        able = [source for source in in_order if 8 * won[source] < 3 * sizes[source]]
         winner = max(able, key=lambda source: targets[source] / (2 * won[source] + 1))
         won[winner] += 1
         expected[seat // 50, winner] += 1
@@ -73,7 +74,9 @@ def test_the_seed_alone_decides_the_selection(mix):
 
 def test_the_sample_meets_its_targets(spark, sample_dir, sample_docs):
     report = records(mix_sources(spark, sample_dir))
-    assert {row["doc_id"]: row["size"] for row in report} == {r["doc_id"]: len(words_of(r["text"])) for r in sample_docs}
+    assert {row["doc_id"]: row["size"] for row in report} == {
+        r["doc_id"]: len(words_of(r["text"])) for r in sample_docs
+    }
     targets = targets_of(totals(report, "size"))
     assert all(abs(taken - targets[source]) <= 128 for source, taken in totals(report, "taken").items())
 

@@ -32,7 +32,9 @@ def plain_spans(text):
 
 def spans_of(data, learned):
     return {
-        row["doc_id"]: [(span["kind"], span["start"], span["end"]) for span in row["spans"] if span["learned"] == learned]
+        row["doc_id"]: [
+            (span["kind"], span["start"], span["end"]) for span in row["spans"] if span["learned"] == learned
+        ]
         for row in records(data.spans())
     }
 
@@ -59,9 +61,12 @@ def test_contexts_of_seeds_find_unseen_identifiers_round_after_round(spark):
     texts = [sentence(n, "please ring", f"+49 30 5550 9{n:03d}") for n in range(20)]
     texts += [sentence(20 + n, "please ring", number) for n, number in enumerate(national)]
     texts += [sentence(40 + n, "or fax", number) for n, number in enumerate(national)]
-    texts += [sentence(60, "or fax", "5550-7777"), sentence(61, "order number", "5550-8888"), sentence(62, "please ring", "us")]
+    texts += [sentence(60, "or fax", "5550-7777"), sentence(61, "order number", "5550-8888")]
+    texts += [sentence(62, "please ring", "us")]
     data = PersonalData(documents(spark, list(enumerate(texts))))
-    learned = {(kind, texts[n][start:end]) for n, spans in spans_of(data, learned=True).items() for kind, start, end in spans}
+    learned = {
+        (kind, texts[n][start:end]) for n, spans in spans_of(data, learned=True).items() for kind, start, end in spans
+    }
     assert learned == {("phone", number) for number in [*national, "5550-7777"]}
     assert {("please ring _", "phone"), ("or fax _", "phone")} <= bag(data.patterns(), "pattern", "kind").keys()
 

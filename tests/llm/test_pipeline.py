@@ -3,7 +3,7 @@ from hashlib import sha256
 import corpus_pipeline
 from bronzegate.storage.scratch import materialize
 from tests.helpers import records
-from tests.llm.corpus import documents, edited, prose
+from tests.llm.corpus import documents, prose
 
 
 def outputs(spark, docs):
@@ -16,7 +16,8 @@ def outputs(spark, docs):
 def test_each_stage_takes_effect(spark):
     shared, original = prose("shared", 20), prose("original", 400, 4)
     rows = [(n, prose(n, 200, 20), "ab"[n % 2]) for n in range(20)]
-    rows += [(20, "too short", "a"), (21, f"{prose(21, 80)}\n{shared}", "a"), (22, f"{edited(shared, 0, 0)}\n{prose(22, 80)}", "b")]
+    rows += [(20, "too short", "a"), (21, f"{prose(21, 80)}\n{shared}", "a")]
+    rows += [(22, f"{shared}\n{prose(22, 80)}", "b")]
     # The same words with other line breaks: no line repeats, but the document does.
     rows += [(23, original, "a"), (24, prose("original", 400, 7), "b")]
     stages = {name: records(result) for name, result in outputs(spark, documents(spark, rows)).items()}

@@ -20,7 +20,9 @@ def measures(doc_id, text):
 
 
 def test_measures_of_odd_rows(spark):
-    texts = ["a a a", "a a a a", "a b c x a b c\n\n \na b c x a b c", "#*$ %&|<>\nx\r\nx\nx", "ab c d a bc d", "w " * 40_000]
+    texts = [
+        "a a a", "a a a a", "a b c x a b c\n\n \na b c x a b c", "#*$ %&|<>\nx\r\nx\nx", "ab c d a bc d", "w " * 40_000
+    ]
     rows = [*odd_rows(), *enumerate(texts, 10)]
     assert_same_rows(judge_documents(documents(spark, rows)).select(MEASURES), [measures(*row[:2]) for row in rows])
 

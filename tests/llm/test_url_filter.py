@@ -10,8 +10,12 @@ from tests.helpers import assert_same_rows, bag, frame
 from tests.llm.corpus import with_clashing_columns
 
 # The addresses are made up.
-HOSTS = ["net", "a.net", "cabinet", "a.net:80", "EXAMPLE.net", "x.example.net", "myexample.net", "example.com", "É.org", ""]
-PATHS = ["", "/", "/en", "/en/", "/EN/x", "/en/x?y", "/de/1#top", "/fr/", "?q=/en/", "#/x", "/go?to=http://a.net/", "/\n"]
+HOSTS = [
+    "net", "a.net", "cabinet", "a.net:80", "EXAMPLE.net", "x.example.net", "myexample.net", "example.com", "É.org", ""
+]
+PATHS = [
+    "", "/", "/en", "/en/", "/EN/x", "/en/x?y", "/de/1#top", "/fr/", "?q=/en/", "#/x", "/go?to=http://a.net/", "/\n"
+]
 
 
 def pages(spark, urls):
@@ -19,7 +23,8 @@ def pages(spark, urls):
 
 
 def test_site_rules_equal_trying_every_rule(spark):
-    urls = [f"https://{host}{path}" for host, path in itertools.product(HOSTS, PATHS)] + [None, "", "a.net/", "://a.net/"]
+    urls = [f"https://{host}{path}" for host, path in itertools.product(HOSTS, PATHS)]
+    urls += [None, "", "a.net/", "://a.net/"]
     expected = []
     for page_id, url in enumerate(urls):
         host, path = re.match("([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
@@ -53,7 +58,9 @@ def test_the_index_loses_no_rule_that_fits(spark):
     parts = ["ab", "b", "^", "*", "/", ".c"]
     patterns = [f"{start}{''.join(body)}" for start in ("", "||") for body in itertools.product(parts, repeat=2)]
     urls = ["http://" + "".join(body) for body in itertools.product(["ab", "b", "/", ".c"], repeat=3)]
-    rules = sorted((PatternRule(BLOCK, name) for name in patterns if name.strip("|*^")), key=lambda r: (len(r.name), r.name))
+    rules = sorted(
+        (PatternRule(BLOCK, name) for name in patterns if name.strip("|*^")), key=lambda r: (len(r.name), r.name)
+    )
     table = pages(spark, urls)
     first_fit = F.coalesce(*[F.when(F.substring("url", 8, 99).rlike(r.regex()), r.name) for r in reversed(rules)])
     expected = bag(table.withColumn("pattern", first_fit), "page_id", "pattern")
@@ -63,7 +70,9 @@ def test_the_index_loses_no_rule_that_fits(spark):
 def test_odd_rows_and_no_rows(spark):
     rows = [(None, "http://a.org/"), (1, None), (2, "http://a.net/"), (3, "http://a.org/"), (3, "http://a.org/")]
     table = with_clashing_columns(frame(spark, rows, "page_id bigint, url string"))
-    assert bag(drop_blocked(table, SITE_RULES), "page_id", "host") == {(None, "extra"): 1, (1, "extra"): 1, (3, "extra"): 2}
+    assert bag(drop_blocked(table, SITE_RULES), "page_id", "host") == {
+        (None, "extra"): 1, (1, "extra"): 1, (3, "extra"): 2
+    }
     assert drop_blocked(table, [], default=BLOCK).isEmpty()
     assert judge_urls(pages(spark, []), SITE_RULES).isEmpty()
 
