@@ -94,7 +94,8 @@ class ChangeSet:
     """The ``keys`` of ``compare_snapshot`` and its two sides, read as rows to keep, archive, write and set aside.
 
     Unchanged keys may be left out. Given ``changed_bytes`` as measured by the aggregate of that name,
-    a small change is broadcast, and then neither side is shuffled.
+    a small change is broadcast, and then neither side is shuffled. Only if the snapshot has ``repeats``
+    of a row that is written do the written rows need one.
     """
 
     keys: DataFrame
@@ -102,6 +103,7 @@ class ChangeSet:
     current: DataFrame
     snapshot: DataFrame
     changed_bytes: int | None = None
+    repeats: bool = True
 
     def _rows_of(self, rows: DataFrame, changes: Sequence[str], how: str) -> DataFrame:
         lookup = self.keys.where(F.col("change").isin(*changes)).select(*map(quoted, self.key), "change")
@@ -114,7 +116,8 @@ class ChangeSet:
 
     def written(self) -> DataFrame:
         """The snapshot rows that are inserted or replace stored ones."""
-        return self._rows_of(self.snapshot, [INSERT, UPDATE], "semi").distinct()
+        rows = self._rows_of(self.snapshot, [INSERT, UPDATE], "semi")
+        return rows.distinct() if self.repeats else rows
 
     def merged(self) -> DataFrame:
         """The table afterwards. Rows that aren't written keep their old lineage."""

@@ -8,7 +8,7 @@ split into buckets of tenants, and a bucket without a change keeps its files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property, partial
@@ -87,16 +87,16 @@ class EntityFeed:
     def tenants_by_status(self, run: Run) -> dict[str, int]:
         return {row.status: row["count"] for row in self._tenants_by_status if row.run_id == run.run_id}
 
-    def sync(self, run: Run) -> SyncCounts:
-        """Sync the run's valid snapshots; other tenants keep their rows."""
+    def sync(self, run: Run, meanwhile: Sequence[Callable[[], object]] = ()) -> SyncCounts:
+        """Sync the run's valid snapshots; other tenants keep their rows. ``meanwhile`` runs beside the archiving."""
         of_run = F.col("run_id") == run.run_id
         tenants = self.verdicts.where(of_run & (F.col("status") == "valid")).select("tenant_id")
         records = attach(self._elements.where(of_run & F.col("is_element")), tenants, ["tenant_id"], "semi")
         snapshot = records.select("tenant_id", *map(quoted, self.entity.columns), self._bucket().alias(BUCKET))
-        pending = self.tables.prepare(run, snapshot, scope=tenants)
+        pending = self.tables.prepare(run, snapshot, scope=tenants, check_scope=False)
         # After the merge a retry would find nothing left to count, so the outcomes are written before it.
-        steps = [self.tables.set_aside, self.tables.archive]
-        concurrently(tenants.sparkSession, [*(partial(step, pending) for step in steps), partial(self._log, run)])
+        steps = [partial(step, pending) for step in (self.tables.set_aside, self.tables.archive)]
+        concurrently(tenants.sparkSession, [*steps, partial(self._log, run), *meanwhile])
         self.tables.merge(pending)
         return pending.counts
 
@@ -180,7 +180,7 @@ class EntitySync:
         volumes: dict[EntityFeed, Decimal] = {}
 
         def sync(feed: EntityFeed) -> None:
-            feed.sync(run)
+            feed.sync(run, meanwhile=[feed.tables.stage.volume])
             if feed.tenants_by_status(run).get("valid"):
                 volumes[feed] = feed.tables.stage.volume().megabytes(6)
 

@@ -73,6 +73,8 @@ class PendingSync:
     out_of_scope: DataFrame
     widens: bool
     counts: SyncCounts
+    # The partitions with a change, where the keys alone tell them.
+    touched: list[tuple] | None
 
 
 def _split(rows: DataFrame, scope: Scope | None) -> tuple[DataFrame, DataFrame]:
@@ -91,6 +93,7 @@ def _key_counts(key: Sequence[str]) -> dict[str, Column]:
         **{name: F.count_if(change == kind) for name, kind in COUNTED_CHANGES.items()},
         "stored_keys": F.count_if((F.col("stored_rows") > 0) & (change != NULL_KEY)),
         "changed_bytes": changed_bytes(key),
+        "repeated_keys": F.count_if(change.isin(INSERT, UPDATE) & (F.col("snapshot_rows") > 1)),
     }
 
 
@@ -138,8 +141,13 @@ class SnapshotSync:
         noted = self.current.get_property(_LAST_RUN) if self.current.exists() else None
         return None if noted is None else int(noted)
 
-    def prepare(self, run: Run, snapshot: DataFrame, scope: Scope | None = None) -> PendingSync:
-        """Stage the snapshot, compare it with the current table, and decide whether to go on."""
+    def prepare(
+        self, run: Run, snapshot: DataFrame, scope: Scope | None = None, check_scope: bool = True
+    ) -> PendingSync:
+        """Stage the snapshot, compare it with the current table, and decide whether to go on.
+
+        A caller that has cut the snapshot to its scope itself can spare the check of that.
+        """
         if self.last_run_id is not None and run.run_id < self.last_run_id:
             raise self._refused(f"is older than that of run {self.last_run_id}, which it would undo")
         staged_rows = replace_stage(self.stage, snapshot, run)
@@ -147,7 +155,7 @@ class SnapshotSync:
         staged = self.stage.read().select(*LINEAGE, *map(quoted, strip_lineage(snapshot).columns))
         if not staged_rows and not self.allow_empty:
             raise self._refused("is empty")
-        if scope is not None and not _split(staged, scope)[1].isEmpty():
+        if scope is not None and check_scope and not _split(staged, scope)[1].isEmpty():
             raise self._refused("has rows outside its scope")
 
         staged = staged.withColumn(WRITER, F.lit(run.run_id).cast("bigint"))
@@ -159,16 +167,25 @@ class SnapshotSync:
         staged = pad_columns(staged, stored.schema)
         inside, outside = _split(stored, scope)
         keys = compare_snapshot(inside, staged, self.key, self.tracking, ~written_by(run) if widens else None)
-        _, seen = observed(
-            keys, lambda rows: self.changes.recreate(rows.where(F.col("change") != UNCHANGED)), **_key_counts(self.key)
-        )
+        metrics = _key_counts(self.key)
+        split_by = self.current.layout.partition_by if self.current.exists() else self.partition_by
+        if split_by and set(split_by) <= set(self.key):
+            is_written = F.col("change").isin(INSERT, UPDATE, DELETE)
+            metrics["touched"] = F.collect_set(F.when(is_written, F.struct(*map(quoted, split_by))))
+        is_change = F.col("change") != UNCHANGED
+        _, seen = observed(keys, lambda rows: self.changes.recreate(rows.where(is_change)), **metrics)
 
         counts = SyncCounts(staged_rows, seen["null_key_rows"], **{name: seen[name] for name in COUNTED_CHANGES})
         keyed_rows, stored_keys = staged_rows - counts.null_key_rows, seen["stored_keys"]
         if self.guard and not self.guard.accepts(keyed_rows, counts.deleted, stored_keys):
             raise self._refused(f"lacks {counts.deleted} of {stored_keys} keys")
-        changes = ChangeSet(self.changes.read(), self.key, inside, staged, seen["changed_bytes"])
-        return PendingSync(run, staged, changes, outside, widens, counts)
+        if isinstance(scope, DataFrame) and set(scope.columns) <= set(self.key):
+            # No row outside such a scope has a changed key, so the merge needn't set those rows apart.
+            inside, outside = _split(stored, None)
+        changes = ChangeSet(
+            self.changes.read(), self.key, inside, staged, seen["changed_bytes"], repeats=seen["repeated_keys"] > 0
+        )
+        return PendingSync(run, staged, changes, outside, widens, counts, seen.get("touched"))
 
     def _refused(self, reason: str) -> SnapshotRefused:
         return SnapshotRefused(f"{self.current.name}: the snapshot {reason}")
@@ -196,20 +213,18 @@ class SnapshotSync:
             self.current.set_property(_WIDENING_RUN, str(pending.run.run_id))
         self.current.declare(nullable(pending.snapshot.schema), self.partition_by)
         if pending.counts.inserted + pending.counts.updated + pending.counts.deleted:
-            self._write(pending.changes, pending.out_of_scope)
+            self._write(pending)
         self.current.set_property(_LAST_RUN, str(pending.run.run_id))
 
-    def _write(self, changes: ChangeSet, out_of_scope: DataFrame) -> None:
-        merged = changes.merged().unionByName(out_of_scope)
-        if partition_by := self.current.layout.partition_by:
-            if set(partition_by) <= set(self.key):
-                changed = changes.keys.where(F.col("change").isin(INSERT, UPDATE, DELETE))
-            else:
-                changed = changes.written().unionByName(changes.replaced().drop("change"))
-            touched = partitions_of(self.current, changed)
-            self.current.replace_partitions(merged.where(self.current.within(touched)), vacate=touched)
-        else:
+    def _write(self, pending: PendingSync) -> None:
+        changes, touched = pending.changes, pending.touched
+        merged = changes.merged().unionByName(pending.out_of_scope)
+        if not self.current.layout.partition_by:
             self.current.replace(merged)
+            return
+        if touched is None:
+            touched = partitions_of(self.current, changes.written().unionByName(changes.replaced().drop("change")))
+        self.current.replace_partitions(merged.where(self.current.within(touched)), vacate=touched)
 
     def backfill(self, snapshots: DataFrame, runs: Sequence[Run]) -> None:
         """Build new current and history tables from a backlog of snapshots, told apart by ``run_id``.
