@@ -125,8 +125,10 @@ def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
     length = F.size("tokens") - F.ceil(F.col("size") * similarity.percent / 100) + 1
     prefix = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
     private = (F.col("size") - F.size("tokens")).alias("private")
-    entries = described.select("item", "label", "size", private, *_OUTLINE, F.posexplode(prefix).alias("at", "shingle"))
-    return materialize(entries, "prefixes")
+    previous = F.concat(F.array(F.lit(None).cast("bigint")), prefix)
+    steps = F.posexplode(F.arrays_zip(prefix.alias("shingle"), previous.alias("previous"))).alias("at", "step")
+    entries = described.select("item", "label", "size", private, *_OUTLINE, steps).select("*", "step.*").drop("step")
+    return materialize(entries.dropna(subset="shingle"), "prefixes")
 
 
 def _promising_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,6 +158,8 @@ def _promising_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
         tiled_join(everyone, outsiders, ["shingle"], "holders", F.col("item"))
         .where(F.col("label") != F.col("other_label"))
         .where((F.col("label") == F.col("main")) | (F.col("item") < F.col("other_item")))
+        # A pair that also has the shingle before in common has met there already.
+        .where(F.coalesce(F.col("previous") != F.col("other_previous"), F.lit(True)))
         .where(similarity.allows(at_most, both("size")))
         .select("item", F.col("other_item").alias("other"))
         .distinct()
