@@ -34,6 +34,8 @@ from bronzegate.operators.joins import attach
 
 _MAGIC = b"S8B1"
 _ARRAYS = 8
+# A worker remembers this many words, in about 100 MB.
+_KNOWN_WORDS = 600_000
 _SEGMENTS = "part int, offset bigint, length bigint, n_documents bigint, n_ids bigint, ids_before bigint"
 
 
@@ -48,7 +50,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
         self._by_word = by_word
-        self._known = Memo(lambda word: self._encode([word])[0], 600_000)
+        self._known = Memo(lambda word: self._encode([word])[0], _KNOWN_WORDS)
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
@@ -67,7 +69,8 @@ class _Encoder:
 
 def encode_segment(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
     """The segment for documents with these ids and numbers of tokens."""
-    arrays = [doc_ids.fill_null(0).to_numpy(), np.asarray(doc_ids.is_valid()), lengths, *vars(PackedIds.of(ids)).values()]
+    documents = [doc_ids.fill_null(0).to_numpy(), np.asarray(doc_ids.is_valid()), lengths]
+    arrays = [*documents, *vars(PackedIds.of(ids)).values()]
     body = b"".join(np.asarray(part).astype("<u8").tobytes() for part in [[len(part) for part in arrays], *arrays])
     return _MAGIC + zlib.crc32(body).to_bytes(4, "little") + body
 
@@ -127,8 +130,8 @@ def write_token_files(
             yield pa.record_batch(columns, [field.split()[0] for field in _SEGMENTS.split(",")])
 
     order = [F.col("doc_id"), F.xxhash64("text")]
-    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, _SEGMENTS).write.parquet(f"{folder}/segments")
+    ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order)
+    ordered.sortWithinPartitions(*order).mapInArrow(write, _SEGMENTS).write.parquet(f"{folder}/segments")
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
