@@ -22,6 +22,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,6 +37,8 @@ _MAGIC = b"S8B1"
 _ARRAYS = 8
 # A worker remembers this many words, in about 100 MB.
 _KNOWN_WORDS = 600_000
+_WORDS_PER_CALL = 128
+_SEPARATOR = b" ^ "
 _SEGMENTS = "part int, offset bigint, length bigint, n_documents bigint, n_ids bigint, ids_before bigint"
 
 
@@ -51,20 +54,39 @@ class _Encoder:
         self._tokenizer.encode_special_tokens = True
         self._by_word = by_word
         self._known = Memo(lambda word: self._encode([word])[0], _KNOWN_WORDS)
+        self._separator = self._encode([_SEPARATOR])[0]
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Words are encoded as one text and cut at a separator, since the library's cost is mostly per text.
+
+        If a word has the separator's ids itself, there are too many pieces, and the words are encoded singly.
+        """
+        pieces = self._encode([_SEPARATOR.join(words)])[0].split(self._separator) if self._separator else []
+        is_whole = len(pieces) == len(words) and not any(len(piece) % 4 for piece in pieces)
+        return pieces if is_whole else self._encode(words)
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
-            return self._encode(texts)
-        known, split = self._known, [text.split() for text in texts]
+            return self._encode(utf8(texts))
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        known, distinct = self._known, utf8(words.dictionary)
         if len(known) > known.limit:
             known.make_room()
-        new = [word for word in set().union(*split) if word not in known and len(word) <= known.LONGEST_KEY]
-        known.update(zip(new, self._encode(new)))
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        ids = list(map(known.get, distinct))
+        new = [place for place, found in enumerate(ids) if found is None]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            places = new[start : start + _WORDS_PER_CALL]
+            for place, found in zip(places, self._encode_words([distinct[place] for place in places])):
+                ids[place] = found
+                if len(distinct[place]) <= known.LONGEST_KEY:
+                    known[distinct[place]] = found
+        by_text = pa.LargeListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(words.indices))
+        return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
 
 def encode_segment(doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -113,7 +135,7 @@ def write_token_files(
         unfinished = f"{path}.attempt-{task.taskAttemptId()}"
         listing, offset, ids_before, sink = [], 0, 0, None
         for batch in slices(batches, segment_bytes):
-            encoded = encoder()(utf8(batch["text"]))
+            encoded = encoder()(batch["text"])
             ids = np.frombuffer(end.join([*encoded, b""]), np.uint32)
             segment = encode_segment(batch["doc_id"], np.array([len(one) // 4 + 1 for one in encoded]), ids)
             if sink is None:

@@ -31,7 +31,7 @@ def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], dict[str, p
 
 def utf8(texts: pa.Array) -> list[bytes]:
     """The bytes of each text; none for null."""
-    return texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 def list_array(values: np.ndarray, lengths: Iterable[int]) -> pa.Array:

@@ -13,7 +13,7 @@ from bronzegate.llm.queries import WORD_TOKENIZER_FILE, pack_token_ids, tokenize
 from bronzegate.llm.simple8b import COUNTS, FIRST_ESCAPED, PackedIds, pack
 from bronzegate.llm.token_files import read_token_files, write_token_files
 from tests.helpers import assert_same_rows, records
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import documents, odd_rows
 
 TOKENIZER = tokenizer_file(WORD_TOKENIZER_FILE)
 LIBRARY = Tokenizer.from_file(TOKENIZER)
@@ -63,6 +63,16 @@ def test_odd_rows_are_all_written_in_order(spark, odd_docs, tmp_path, by_word):
     assert Counter((r["doc_id"], *r["ids"]) for r in found) == Counter((r[0], *ids_of(r[1])) for r in odd_rows())
 
 
+def test_words_with_marks_and_odd_spaces_get_the_ids_of_the_whole_text(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    parts = ["a", "Ж", "'s", "^", "!", "7", "\u0301", "Σ", "😀", "\u00a0", "\u2028", "\x1c", "\0", " ", " ", "\n"]
+    texts = ["".join(parts[at] for at in draw.integers(0, len(parts), size)) for size in range(200)]
+    texts += [text.replace("^", "") for text in texts] + ["long" * 500]
+    write_token_files(documents(spark, list(enumerate(texts))), str(tmp_path), TOKENIZER, 2, True, segment_bytes=500)
+    found = {row["doc_id"]: row["ids"] for row in records(read_token_files(spark, str(tmp_path)))}
+    assert found == dict(enumerate(map(ids_of, texts)))
+
+
 def test_a_folder_is_not_overwritten_and_damage_is_noticed(spark, odd_docs, tmp_path):
     write_token_files(odd_docs, str(tmp_path), TOKENIZER, 2)
     with pytest.raises(AnalysisException, match="already exists"):
