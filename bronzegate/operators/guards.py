@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from fractions import Fraction
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null
 from bronzegate.operators.snapshots import SnapshotSeries
-from bronzegate.storage.scratch import materialize
+from bronzegate.runs import MAX_RUNS
+from bronzegate.storage.scratch import collect_small, materialize
 
 
 class Assessment(NamedTuple):
@@ -33,22 +35,32 @@ class DeleteGuard:
         return key_count > 0 and absent_keys <= self.max_share * known_keys
 
     def assess(self, series: SnapshotSeries, run_ids: Sequence[int]) -> Iterator[Assessment]:
-        """Assess the runs in order, each against the last accepted one, from their keys alone."""
+        """Assess the runs in order, each against the last accepted one, from their keys alone.
+
+        One job compares every run with the one before. Only a run that follows a refused one needs a job of its own.
+        """
         keys = series.rows.where(~has_null(series.key)).select("run_id", *series.key).distinct()
-        # Stored in run order, so that each assessment reads the keys of its two runs and skips the rest.
+        # Stored in run order, so that a comparison of two runs reads their keys and skips the rest.
         keys = materialize(keys.sortWithinPartitions("run_id"), "snapshot-keys")
+        overlaps = {row["run_id"]: row for row in collect_small(_overlaps(keys, series.key), MAX_RUNS, "runs")}
         baseline_run_id, known_keys = None, 0
         for run_id in run_ids:
-            is_new = F.col("run_id") == run_id
-            presence = (
-                keys.where(F.col("run_id").isin(run_id, baseline_run_id))
-                .groupBy(*series.key)
-                .agg(F.bool_or(is_new).alias("in_new"), F.bool_or(~is_new).alias("in_baseline"))
-            )
-            key_count, absent, new = presence.agg(
-                F.count_if("in_new"), F.count_if(~F.col("in_new")), F.count_if(~F.col("in_baseline"))
-            ).collect()[0]
+            _, key_count, previous_run_id, common = overlaps.get(run_id, (run_id, 0, None, 0))
+            if baseline_run_id is None:
+                common = 0
+            elif key_count and previous_run_id != baseline_run_id:
+                both = keys.where(F.col("run_id").isin(run_id, baseline_run_id))
+                common = both.groupBy(*series.key).agg(F.count("*").alias("_runs")).where("_runs = 2").count()
+            absent = known_keys - common
             accepted = self.accepts(key_count, absent, known_keys)
-            yield Assessment(run_id, baseline_run_id, key_count, absent, new, accepted)
+            yield Assessment(run_id, baseline_run_id, key_count, absent, key_count - common, accepted)
             if accepted:
                 baseline_run_id, known_keys = run_id, key_count
+
+
+def _overlaps(keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each run's number of keys, the latest earlier run that has any of them, and how many that one has."""
+    previous = F.lag("run_id").over(Window.partitionBy(*key).orderBy("run_id"))
+    steps = keys.select("run_id", previous.alias("previous")).groupBy("run_id", "previous").count()
+    common = F.coalesce(F.max_by("count", "previous"), F.lit(0))
+    return steps.groupBy("run_id").agg(F.sum("count"), F.max("previous"), common)
