@@ -36,17 +36,16 @@ class QualityRules:
 
     It needs ``min_words``, of which at most ``max_repeat_percent`` lie in three-word windows that it repeats.
 
-    A line is boilerplate if more than ``max_line_documents`` of its host's documents have it, and also more than
-    ``max_line_share`` of them. Case, spacing and the value of numbers don't count, and equal texts count as one
-    document, so that mere copies don't condemn their original. A document that would lose more than
-    ``max_lost_percent`` of its words with those lines is depleted. The null host is a host like any other.
+    A line is boilerplate if more than ``max_line_documents`` of its host's documents have it, however large the host
+    is. Case, spacing and the value of numbers don't count, and equal texts count as one document, so that mere copies
+    don't condemn their original. A document that would lose more than ``max_lost_percent`` of its words with those
+    lines is depleted. The null host is a host like any other.
     """
 
     host: str = "source"
     min_words: int = 50
     max_repeat_percent: int = 50
     max_line_documents: int = 5
-    max_line_share: float = 0.001
     max_lost_percent: int = 50
 
 
@@ -99,11 +98,8 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
     profiles = _profiles(docs, rules)
     each_line = profiles.select(*_PLACE, F.inline("lines"))
-    hosts = profiles.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
     frequent = each_line.groupBy("host", "line").agg(F.count_distinct("text_hash").alias("documents"))
-    boilerplate = attach(frequent.where(F.col("documents") > rules.max_line_documents), hosts, ["host"]).where(
-        F.col("documents") > rules.max_line_share * F.col("host_documents")
-    )
+    boilerplate = frequent.where(F.col("documents") > rules.max_line_documents)
     boilerplate = lookup(boilerplate.select("host", "line"), "boilerplate", F.octet_length("host"))
     losses = attach(each_line, boilerplate, ["host", "line"], "inner").groupBy(*_PLACE)
     losses = losses.agg(F.collect_set(F.struct("line_no", "weight")).alias("lost"))

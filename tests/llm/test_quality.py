@@ -53,3 +53,14 @@ def test_short_odd_rows_go_and_the_rest_are_untouched(odd_docs):
 
 def test_no_documents(no_docs):
     assert apply_quality_rules(no_docs).isEmpty()
+
+
+def test_unrelated_documents_on_the_host_change_no_verdict(spark):
+    template = prose("template", 80, 20)
+    pages = [(n, f"{template}\n{prose(n, 20)}") for n in range(6)]
+    unrelated = [(n, prose(n, 8)) for n in range(10, 6_510)]
+    alone, among_others = (
+        bag(judge_documents(documents(spark, rows)).where("doc_id < 6"), "doc_id", "kept", "n_removed_words")
+        for rows in (pages, pages + unrelated)
+    )
+    assert alone == among_others == {(n, False, 80): 1 for n in range(6)}
