@@ -36,12 +36,12 @@ class LineMatching:
 
     Case and surrounding white space don't count, an emoji counts as two characters, and a shorter line is its own
     only shingle. A pair with similarity s shares one of the bands with a probability near
-    ``1 - (1 - s ** band_hashes) ** bands``: with the defaults 99.7% at 0.8, and 97.5% if the lines have only 30
-    characters. Equal lines always match.
+    ``1 - (1 - s ** band_hashes) ** bands``: with the defaults 99.7% at 0.8, and 97.5% if the lines have only 19
+    shingles. Equal lines always match.
     """
 
     percent: int = 80
-    shingle_chars: int = 12
+    shingle_chars: int = 5
     bands: int = 8
     band_hashes: int = 3
 

@@ -1,11 +1,13 @@
-from bronzegate.llm.line_dedup import find_repeated_lines, remove_repeated_lines, report_line_dedup
+import pytest
+
+from bronzegate.llm.line_dedup import LineMatching, find_repeated_lines, remove_repeated_lines, report_line_dedup
 from tests.helpers import bag, records
 from tests.llm.corpus import documents, edited, groups_of, prose, similar, words_of
 
 
-def shingles(line):
+def shingles(line, width=5):
     line = line.strip(" \t\v\f\r").lower()
-    return {line[at : at + 12] for at in range(max(len(line) - 11, 1))}
+    return {line[at : at + width] for at in range(max(len(line) - width + 1, 1))}
 
 
 def test_removed_lines_are_those_of_all_pairs(spark):
@@ -24,13 +26,14 @@ def test_removed_lines_are_those_of_all_pairs(spark):
     assert bag(found, "doc_id", "line_no", "kept_doc_id", "kept_line_no") == dict.fromkeys(expected, 1)
 
 
-def test_pairs_near_the_threshold_are_found_and_those_below_are_not(spark):
-    pairs = [(line := prose(seed, 45 + seed % 100), edited(line, 2 + seed % 4, seed)) for seed in range(900)]
-    matching = {number for number, pair in enumerate(pairs) if similar(*map(shingles, pair), 80)}
-    close = {number for number in matching if not similar(*map(shingles, pairs[number]), 85)}
-    report = records(
-        report_line_dedup(documents(spark, [(number, "\n".join(pair)) for number, pair in enumerate(pairs)]))
-    )
+@pytest.mark.parametrize("width, edits", [(5, 5), (12, 2)])
+def test_pairs_near_the_threshold_are_found_and_those_below_are_not(spark, width, edits):
+    pairs = [(line := prose(seed, 45 + seed % 100), edited(line, edits + seed % 4, seed)) for seed in range(900)]
+    sets = [[shingles(line, width) for line in pair] for pair in pairs]
+    matching = {number for number, pair in enumerate(sets) if similar(*pair, 80)}
+    close = {number for number in matching if not similar(*sets[number], 85)}
+    docs = documents(spark, [(number, "\n".join(pair)) for number, pair in enumerate(pairs)])
+    report = records(report_line_dedup(docs, LineMatching(shingle_chars=width)))
     found = {row["doc_id"] for row in report if row["n_removed"]}
     assert len(close) > 150 and len(matching) < 700
     assert found <= matching and len(found & close) >= 0.98 * len(close)
@@ -48,3 +51,15 @@ def test_emptied_documents_go_and_odd_rows_stay(spark, odd_docs):
 
 def test_no_documents(no_docs):
     assert report_line_dedup(no_docs).isEmpty()
+
+
+def test_short_lines_that_differ_in_one_word_are_removed(spark):
+    def pair(length):
+        line = prose(length, 60)[:length]
+        # A counter of one digit in the shortest lines, and a longer word in the others.
+        size = 1 if length < 100 else 4
+        return [f"{line[: length // 2]} {digit * size} {line[length // 2 + size + 2 :]}" for digit in "12"]
+
+    pairs = {length: pair(length) for length in range(60, 181, 4)}
+    docs = documents(spark, [(length, "\n".join(lines)) for length, lines in pairs.items()])
+    assert bag(report_line_dedup(docs), "doc_id", "text") == {(length, lines[0]): 1 for length, lines in pairs.items()}
