@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import total
-from bronzegate.llm.documents import KEY, SPACE, key_columns, lookup, packed, unpacked, whole_text, words
+from bronzegate.llm.documents import KEY, key_columns, lookup, packed, unpacked, whole_text, words
 from bronzegate.operators.joins import attach
 from bronzegate.operators.ranking import number_rows
 from bronzegate.storage.scratch import materialize
@@ -153,14 +153,16 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """Each document once for every time it is taken. The one at which a source's last block ends is cut there."""
-        taken = self._taken().where(F.col("taken") > 0).select(*_PLACE, "size", "taken")
-        taken = lookup(taken, "taken", F.octet_length("source"))
+        """Each document, whole, once for every time it is taken.
+
+        The one in which a source's last block ends is taken if at least half of it lies within the block quota, and
+        left out otherwise. So a source is within half a document of the words that ``report`` gives it.
+        """
+        copies = F.call_function("div", 2 * F.col("taken") + F.col("size"), 2 * F.col("size"))
+        taken = self._taken().where(F.col("taken") > 0).select(*_PLACE, copies.alias("copies"))
+        taken = lookup(taken.where(F.col("copies") > 0), "taken", F.octet_length("source"))
         rows = attach(packed(self.docs, F.col("source")), taken, _PLACE, "inner")
-        rows = rows.withColumn("left", F.explode(F.sequence("taken", F.lit(1), -F.col("size"))))
-        first_words = F.concat(F.lit(f"^(?:[{SPACE}]*+[^{SPACE}]++){{"), F.col("left"), F.lit("}+"))
-        text = F.col("row.text")
-        return unpacked(rows, F.when(F.col("left") < F.col("size"), F.regexp_substr(text, first_words)).otherwise(text))
+        return unpacked(rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 
 
 def _div(number: Column, divisor: int) -> Column:

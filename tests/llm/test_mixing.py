@@ -55,13 +55,23 @@ def test_each_shard_has_the_quotas_of_the_highest_quotients(mix):
     assert {(row["shard"], row["source"]): row["blocks"] for row in records(mix.quotas())} == expected
 
 
-def test_the_documents_hold_the_words_taken(mix):
+def test_the_documents_are_whole_and_nearest_to_the_words_taken(mix):
     originals = {row["doc_id"]: row["text"] for row in records(mix.docs)}
     written = Counter()
     for row in records(mix.documents()):
-        assert originals[row["doc_id"]].startswith(row["text"]) and row["n_chars"] == len(row["text"])
+        assert originals[row["doc_id"]] == row["text"] and row["n_chars"] == len(row["text"])
         written[row["doc_id"]] += len(words_of(row["text"]))
-    assert written == {row["doc_id"]: row["taken"] for row in records(mix.report()) if row["taken"]}
+    taken = [row for row in records(mix.report()) if row["taken"]]
+    nearest = {row["doc_id"]: int(row["taken"] / row["size"] + 0.5) * row["size"] for row in taken}
+    assert written == Counter(nearest)
+
+
+@pytest.mark.parametrize("quota, copies", [(40, 0), (50, 1), (140, 1), (160, 2)])
+def test_the_last_document_is_taken_or_left_whole(spark, quota, copies):
+    text = prose("only", 100)
+    docs = documents(spark, [(1, text)])
+    mixed = Mix(docs, cycle_weights(docs, (1,)), MixRules(share=quota / 100, block_words=10)).documents()
+    assert [row["text"] for row in records(mixed)] == [text] * copies
 
 
 def test_the_seed_alone_decides_the_selection(mix):
