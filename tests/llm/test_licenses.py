@@ -50,6 +50,26 @@ def test_an_edited_grant_is_found_with_less_coverage():
     assert scan(grant[: len(grant) // 2]) == []
 
 
+@pytest.mark.parametrize(
+    "license, ending",
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_span_and_coverage_of_a_full_text_include_its_disclaimer(license, ending):
+    full = " ".join(max((text for name, text in TEMPLATES if name == license), key=len).split()).rstrip("/.")
+    assert full.endswith(ending)
+    assert scan(f"{prose(1, 90)} {full}. {prose(2, 90)}") == [(license, full, 1.0)]
+    # This change of the wording is made up for the test.
+    altered = full.replace("IN NO EVENT", "AT ALL TIMES")
+    [(found, span, coverage)] = scan(altered)
+    assert (found, span) == (license, altered) and 0.95 < coverage < 1
+
+
 def test_notices_are_told_apart_and_each_repeat_counts():
     text = "Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY 9.9. "
     text += "All rights reserved. " * 3
