@@ -71,6 +71,16 @@ def test_contexts_of_seeds_find_unseen_identifiers_round_after_round(spark):
     assert {("please ring _", "phone"), ("or fax _", "phone")} <= bag(data.patterns(), "pattern", "kind").keys()
 
 
+def test_learning_follows_a_long_chain_of_patterns_to_its_end(spark):
+    leads = ["badge", "staff", "member", "holder", "worker"]
+    steps = [[f"EMP-{step}{n:04d}" for n in range(1_000 >> step)] for step in range(len(leads) + 1)]
+    texts = [f"{lead} {value}" for step, lead in enumerate(leads) for value in steps[step] + steps[step + 1]]
+    seeds = frame(spark, [("staff", value) for value in steps[0]], "kind string, value string")
+    data = PersonalData(documents(spark, list(enumerate(texts))), seeds)
+    learned = spans_of(data, learned=True)
+    assert {texts[n][start:end] for n, spans in learned.items() for _, start, end in spans} == set().union(*steps)
+
+
 def test_given_seeds_teach_a_new_kind_but_repeats_and_mixed_contexts_teach_nothing(spark):
     texts = [f"badge EMP-{n:05d}" for n in range(9)] + ["mail a@b.example"] * 30 + ["mail ABC-12345"]
     texts += [f"see u{n}@b.example, see 10.0.0.{n}" for n in range(20)] + ["see XYZ-12345"]
