@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,11 @@ def has_word(text: Column) -> Column:
     return (F.ascii(text) > ord(" ")) | text.rlike(f"[^{SPACE}]")
 
 
+def has_words(text: Column, count: int) -> Column:
+    """Whether the text has at least so many words. The search ends at the last of them."""
+    return text.rlike(rf"\A(?:[{SPACE}]*+{WORD}+){{{count}}}+")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda it would be computed again for every element."""
     return F.transform(F.array(value), body)[0]
@@ -84,12 +89,13 @@ def lookup(rows: DataFrame, purpose: str, variable_bytes: Column | None = None)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each job's shuffle files when it ends. Steps that store their results never need them again."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings to the jobs that run inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)

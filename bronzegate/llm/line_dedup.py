@@ -2,137 +2,58 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.llm.documents import (
     KEY,
+    configured,
     has_word,
+    has_words,
     key_columns,
-    let,
     lines,
     lookup,
     packed,
-    releasing_shuffles,
     unpacked,
     whole_text,
     without_lines,
 )
+from bronzegate.llm.line_hashing import LineMatching, bucket_members
 from bronzegate.llm.linking import Similarity, group_similar
 from bronzegate.operators.joins import attach
 from bronzegate.storage.scratch import materialize
 
-_HASH_BITS = 30
-# A hash can only be the least of its bin if it is small. Those that the line's length makes unlikely winners are
-# skipped, so that a bin is left with about this many; one left with none takes the next bin's least.
-_CONTENDERS_PER_BIN = 3
+_SETTINGS = {
+    # Every step stores its result, so its shuffle files can go when it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM only interprets longer methods. Spark then generates code operator by operator instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
-@dataclass(frozen=True)
-class LineMatching:
-    """Lines match if ``percent`` of their sets of ``shingle_chars`` consecutive characters are common to both.
+def _grouped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
+    """The place of every line that matches another, with the ``root`` of its group.
 
-    Case and surrounding white space don't count, an emoji counts as two characters, and a shorter line is its own
-    only shingle. A pair with similarity s shares one of the bands with a probability near
-    ``1 - (1 - s ** band_hashes) ** bands``: with the defaults 99.7% at 0.8, and 97.5% if the lines have only 19
-    shingles. Equal lines always match.
+    The texts are read twice: for the signatures, and for the places and texts of the lines that those single out.
     """
+    numbered = docs.select(*key_columns(), F.posexplode_outer(lines(whole_text())).alias("line_no", "line"))
+    numbered = numbered.where(has_word(F.col("line"))).withColumn("item", F.xxhash64("line"))
+    signatures = materialize(matching.signatures(numbered), "signatures")
+    members = bucket_members(signatures, matching)
+    repeated = signatures.where(F.col("copies") > 1).select("item")
 
-    percent: int = 80
-    shingle_chars: int = 5
-    bands: int = 8
-    band_hashes: int = 3
-
-    def _starts(self, characters: Column) -> Column:
-        """Where each shingle of a line in UTF-16 starts. With two bytes to a character, cutting one out is direct."""
-        return F.sequence(F.lit(1), F.greatest(F.length(characters) - 2 * self.shingle_chars + 1, F.lit(1)), F.lit(2))
-
-    def _hash_at(self, characters: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(characters, start, 2 * self.shingle_chars))
-
-    def shingles(self, line: Column) -> Column:
-        """The set of a line's shingles, as 64-bit hashes."""
-
-        def hashes(characters: Column) -> Column:
-            return F.transform(self._starts(characters), lambda start: self._hash_at(characters, start))
-
-        return F.array_distinct(let(F.encode(_folded(line), "UTF-16BE"), hashes))
-
-    def _contending_share(self, line: Column) -> Column:
-        """The share of a line's hashes that can win a bin. A line that repeats itself has few, and keeps them all."""
-        raw, length = line.cast("binary"), F.length(line)
-
-        def seen_before(fifth: int) -> Column:
-            place = F.floor(F.octet_length(line) * (fifth / 5)).cast("int")
-            earlier = F.substring(raw, 1, place + self.shingle_chars - 2)
-            return F.contains(earlier, F.substring(raw, place, self.shingle_chars))
-
-        contenders = _CONTENDERS_PER_BIN * self.bands * self.band_hashes
-        repeats = seen_before(1) | seen_before(2) | seen_before(3) | seen_before(4)
-        return F.when(repeats, 1.0).otherwise(F.least(contenders / length, F.lit(1.0)))
-
-    def signatures(self, docs: DataFrame) -> DataFrame:
-        """Each distinct line's hash as ``item``, with its ``buckets``.
-
-        This is one-permutation MinHash: the range of one hash function is cut into bins, and the signature holds the
-        least hash at or after the start of each.
-        """
-        bins = self.bands * self.band_hashes
-        width = (1 << _HASH_BITS) // bins
-
-        def prepare(line: Column) -> Column:
-            return let(
-                _folded(line),
-                lambda folded: F.struct(
-                    F.xxhash64(line).alias("item"),
-                    F.encode(folded, "UTF-16BE").alias("characters"),
-                    F.ceil(self._contending_share(folded) * width).cast("int").alias("ceiling"),
-                ),
-            )
-
-        characters = F.col("characters")
-        hashed = F.shiftrightunsigned(self._hash_at(characters, F.col("start")), 64 - _HASH_BITS).cast("int")
-        contenders = (
-            docs.select(F.inline(F.transform(F.filter(lines(whole_text()), has_word), prepare)))
-            .withColumn("start", F.explode(self._starts(characters)))
-            .select("item", "ceiling", hashed.alias("hash"))
-            .where(F.col("hash") % width < F.col("ceiling"))
-        )
-        least = [F.min((F.col("hash") - place * width).bitwiseAND((1 << _HASH_BITS) - 1)) for place in range(bins)]
-        # A band's bins lie far apart, so that a short line doesn't fill them all with one shingle.
-        buckets = [F.xxhash64(F.lit(band), *least[band :: self.bands]) for band in range(self.bands)]
-        return contenders.groupBy("item").agg(F.array(*buckets).alias("buckets"))
-
-
-def _folded(line: Column) -> Column:
-    is_padded = (F.ascii(line) <= ord(" ")) | (F.substring(line.cast("binary"), -1, 1) <= F.lit(b" "))
-    return F.lower(F.when(is_padded, F.btrim(line, F.lit(" \t\v\f\r"))).otherwise(line))
-
-
-def _grouped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """The place of every line that matches another, with the ``root`` of its group."""
-    numbered = docs.select(*key_columns(), F.posexplode(lines(whole_text())).alias("line_no", "line"))
-    places = materialize(
-        numbered.where(has_word(F.col("line"))).select(*KEY, "line_no", F.xxhash64("line").alias("item")), "lines"
-    )
-    repeated = places.groupBy("item").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    repeated = lookup(repeated, "repeated-lines")
-    members = (
-        materialize(matching.signatures(docs), "signatures")
-        .join(repeated, "item", "left")
-        .select("item", F.coalesce("copies", F.lit(1)).alias("copies"), F.explode_outer("buckets").alias("bucket"))
-    )
+    wanted = members.unionByName(repeated, allowMissingColumns=True).groupBy("item")
+    wanted = lookup(wanted.agg((F.count("bucket") > 0).alias("compared")), "wanted-lines")
+    places = numbered.join(wanted, "item").withColumn("line", F.when(F.col("compared"), F.col("line")))
+    places = materialize(places, "lines")
 
     def fetch(items: DataFrame) -> DataFrame:
-        texts = docs.select(F.explode(lines(whole_text())).alias("content")).withColumn("item", F.xxhash64("content"))
-        return texts.join(items, "item").distinct()
+        return matching.shingle_sets(places.join(items, "item"))
 
-    roots = group_similar(members, fetch, Similarity(matching.percent, matching.shingles))
-    first_items = repeated.select("item").union(roots.select("root")).withColumn("root", F.col("item"))
+    roots = group_similar(members, fetch, Similarity(matching.percent))
+    first_items = repeated.union(roots.select("root")).withColumn("root", F.col("item"))
     groups = roots.unionByName(first_items).groupBy("item").agg(F.min("root").alias("root"))
-    return places.join(lookup(groups, "line-groups"), "item")
+    return places.select(*KEY, "line_no", "item").join(lookup(groups, "line-groups"), "item")
 
 
 def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
@@ -141,7 +62,7 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     Lines that match, directly or through others, form a group. The line with the least ``doc_id`` and then the least
     number stays; it is named by ``kept_doc_id`` and ``kept_line_no``. Lines without a word are never removed.
     """
-    with releasing_shuffles(docs.sparkSession):
+    with configured(docs.sparkSession, _SETTINGS):
         contested = _grouped_lines(docs, matching)
     place = F.struct(*KEY, "line_no")
     keepers = contested.groupBy("root").agg(F.min(place).alias("keeper"))
@@ -170,7 +91,12 @@ def report_line_dedup(docs: DataFrame, matching: LineMatching = LineMatching())
     )
 
 
-def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The documents without their repeated lines. One that loses all its words goes; one that had none stays."""
+def remove_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching(), min_words: int = 0) -> DataFrame:
+    """The documents without their repeated lines, if they have ``min_words`` left.
+
+    One that loses all its words always goes; by default one that had none stays.
+    """
+    text = F.col("text")
     rows = _with_removals(docs, matching).withColumn("text", without_lines(F.col("row.text"), F.col("removed")))
-    return unpacked(rows.where(F.col("removed").isNull() | has_word(F.col("text"))), F.col("text"))
+    stays = has_words(text, min_words) if min_words else F.col("removed").isNull() | has_word(text)
+    return unpacked(rows.where(stays), text)

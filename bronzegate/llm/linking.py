@@ -2,8 +2,9 @@
 
 1. Each bucket elects its most central item as leader, and every other item is checked against the leader alone. That
    settles pairs and crowds of true copies at linear cost.
-2. Buckets whose other items still follow different leaders are left to an exact join on the rarest shingles, with
-   bounds that discard hopeless pairs before they are emitted.
+2. A bucket whose other items still follow different leaders may hide more links. If only a few of them stand apart,
+   their outlines are held against the rest of the bucket. The others go to a join on their rarest shingles. Both ways
+   discard hopeless pairs by exact bounds, before they are emitted.
 3. Union-find joins the links into groups.
 
 So any two items that share a bucket and are similar end in one group, and every link is confirmed on the full sets.
@@ -11,7 +12,7 @@ So any two items that share a bucket and are similar end in one group, and every
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -21,19 +22,25 @@ from pyspark.sql import functions as F
 
 from bronzegate.llm.documents import lookup
 from bronzegate.operators.graphs import connected_components
-from bronzegate.operators.joins import attach, tiled_join
-from bronzegate.storage.scratch import materialize, materialize_counting
+from bronzegate.operators.joins import attach, tiled_join, union_all
+from bronzegate.storage.scratch import materialize, observed
 
-# An item's outline is a bitmap in these 64-bit words, in which each of its shingles flips one bit.
-_OUTLINE = [f"outline{word}" for word in range(8)]
+# An item's outline is a bitmap in these 64-bit words, in which each of its shingles flips one bit. Two sets differ in
+# at least as many shingles as their outlines do in bits. Where it is copied for each of many shingles, half is enough.
+_OUTLINE = [f"outline{word}" for word in range(16)]
+_SHORT_OUTLINE = _OUTLINE[:8]
+
+# How many items may stand apart from a bucket's main group and still be held against all of it: many if the sets are
+# no larger than their outlines, which then tell most pairs apart, and else few.
+MANY_OUTSIDERS = 256
+FEW_OUTSIDERS = 8
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two items are similar if ``percent`` of the union of their ``shingles(content)`` is common to both."""
+    """Two items are similar if ``percent`` of the union of their sets of shingles is common to both."""
 
     percent: int
-    shingles: Callable[[Column], Column] = lambda content: content
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -50,24 +57,34 @@ def group_similar(
     """Each linked ``item`` with the least item of its group as ``root``. Roots and unlinked items get no row.
 
     ``members`` has a row for each ``item`` and ``bucket``, both 64-bit numbers, with the item's number of ``copies``.
-    It is read twice. ``fetch`` turns a table of items into one row of ``item`` and ``content`` for each; it is asked
-    only for those that share a bucket.
+    It is read twice. ``fetch`` turns a table of items into one row of ``item`` and ``content``, the array of its
+    distinct shingles, for each; it is asked only for those that share a bucket.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     crowds = materialize(members.join(lookup(sizes, "buckets"), "bucket"), "crowds")
     candidates = crowds.groupBy("item").agg(F.sum("size").alias("reach"))
     candidates = lookup(candidates, "candidates")
-    contents = materialize(fetch(candidates.select("item")), "contents")
+    contents = materialize(fetch(candidates.select("item")).withColumn("size", F.size("content")), "contents")
 
     followers = materialize(_follow_leaders(crowds.join(candidates, "item")), "followers")
     pairs = followers.select("item", F.col("rank.item").alias("other"), "rank").distinct()
     links = materialize(_confirmed(pairs, contents, similarity), "links")
 
     edges = links.select("item", "other")
-    unsettled, count = materialize_counting(_unsettled(followers, links), "unsettled")
-    if count:
-        pairs = _promising_pairs(unsettled.join(contents, "item"), similarity)
-        edges = edges.unionByName(_confirmed(pairs, contents, similarity))
+    unsettled, seen = observed(
+        _unsettled(followers, links, contents),
+        lambda rows: materialize(rows, "unsettled"),
+        crowded=F.count_if("crowded"),
+        sparse=F.count_if(~F.col("crowded")),
+    )
+    searches = []
+    if seen["sparse"]:
+        searches.append(_outsider_pairs(unsettled.where(~F.col("crowded")), contents, similarity))
+    if seen["crowded"]:
+        crowded = lookup(unsettled.where("crowded").select("item", "label").distinct(), "crowded")
+        searches.append(_promising_pairs(contents.join(crowded, "item"), similarity))
+    if searches:
+        edges = edges.unionByName(_confirmed(union_all(searches).distinct(), contents, similarity))
     return connected_components(edges.toDF("left", "right")).select(F.col("node").alias("item"), "root")
 
 
@@ -80,21 +97,73 @@ def _follow_leaders(crowds: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``item`` and ``other`` that are similar."""
-    others = contents.select(F.col("item").alias("other"), F.col("content").alias("other_content"))
-    sets = {name: similarity.shingles(F.col(name)) for name in ("content", "other_content")}
-    both = pairs.join(contents, "item").join(others, "other").withColumns(sets)
-    similar = similarity.allows(F.size(F.array_intersect(*sets)), F.size("content") + F.size("other_content"))
-    # As a generator's output the verdict stays above the sets. As a filter it would compute each of them twice.
-    return both.select(*pairs.columns, F.explode(F.array(similar)).alias("similar")).where("similar").drop("similar")
+    """The pairs of ``item`` and ``other`` that are similar. Only the sets that some pair needs are shuffled."""
+    pairs = lookup(pairs, "pairs")
+    others = contents.toDF("other", "other_content", "other_size").join(pairs, "other", "semi")
+    common = F.col("size") - F.size(F.array_except("content", "other_content"))
+    both = contents.join(pairs, "item").join(others, "other")
+    return both.where(similarity.allows(common, _both("size"))).select(*pairs.columns)
+
 
+def _unsettled(followers: DataFrame, links: DataFrame, contents: DataFrame) -> DataFrame:
+    """The followers in buckets that may hide more links. Items with the same ``label`` are known to be connected.
 
-def _unsettled(followers: DataFrame, links: DataFrame) -> DataFrame:
-    """The items of buckets that may hide more links. Items with the same ``label`` are known to be connected."""
+    A bucket's most frequent label is its ``main`` one, and it is ``crowded`` if too many items have another.
+    """
     labels = links.groupBy("item").agg(F.max("rank")["item"].alias("label"))
-    labelled = followers.join(labels, "item", "left").withColumn("label", F.coalesce("label", "item"))
-    mixed = labelled.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-    return attach(labelled, mixed, ["bucket"], "inner").select("item", "label").distinct()
+    items = contents.join(labels, "item", "left").select("item", "size", F.coalesce("label", "item").alias("label"))
+    labelled = followers.drop("rank").join(lookup(items, "labels"), "item")
+    buckets = (
+        labelled.groupBy("bucket", "label")
+        .agg(F.count("*").alias("count"), F.max("size").alias("size"))
+        .groupBy("bucket")
+        .agg(
+            F.max_by("label", F.struct("count", "label")).alias("main"),
+            (F.sum("count") - F.max("count")).alias("outsiders"),
+            F.when(F.max("size") <= 64 * len(_OUTLINE), MANY_OUTSIDERS).otherwise(FEW_OUTSIDERS).alias("limit"),
+        )
+    )
+    outsiders = F.col("outsiders")
+    mixed = buckets.where(outsiders > 0).select("bucket", "main", (outsiders > F.col("limit")).alias("crowded"))
+    return attach(labelled, mixed, ["bucket"], "inner")
+
+
+def _both(name: str) -> Column:
+    return F.col(name) + F.col(f"other_{name}")
+
+
+def _flips(token: str, outline: Sequence[str]) -> list[Column]:
+    """Aggregates for the words of an outline."""
+    bit = F.expr(f"shiftleft(1L, CAST({token} & 63 AS INT))")
+    word = F.shiftright(token, 6).bitwiseAND(len(outline) - 1)
+    return [F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(outline)]
+
+
+def _flipped(outline: Sequence[str]) -> Column:
+    return reduce(add, [F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in outline])
+
+
+def _is_open_pair() -> Column:
+    """Of any item and an outsider: whether they aren't known to be connected, and for two outsiders only once."""
+    is_first = (F.col("label") == F.col("main")) | (F.col("item") < F.col("other_item"))
+    return (F.col("label") != F.col("other_label")) & is_first
+
+
+def _outsider_pairs(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of ``item`` and ``other`` that include all similar ones with one bucket and different labels."""
+    needed = lookup(members.select("item").distinct(), "outlined")
+    held = contents.join(needed, "item").select("item", F.explode_outer("content").alias("shingle"))
+    held = held.withColumn("token", F.xxhash64("shingle"))
+    everyone = members.join(materialize(held.groupBy("item").agg(*_flips("token", _OUTLINE)), "outlines"), "item")
+    outsiders = everyone.where(F.col("label") != F.col("main")).select(
+        "bucket", *[F.col(name).alias(f"other_{name}") for name in ("item", "label", "size", *_OUTLINE)]
+    )
+    at_most = F.least("size", "other_size", F.floor((_both("size") - _flipped(_OUTLINE)) / 2))
+    return (
+        everyone.join(outsiders, "bucket")
+        .where(_is_open_pair() & similarity.allows(at_most, _both("size")))
+        .select(F.least("item", "other_item").alias("item"), F.greatest("item", "other_item").alias("other"))
+    )
 
 
 def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -103,8 +172,8 @@ def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
     Shingles that no other label has are ``private``. They are the rarest of all and can't be matched, so an item with
     many of them gets no row at all.
     """
-    held = items.select("item", "label", F.explode(similarity.shingles(F.col("content"))).alias("shingle"))
-    held = materialize(held, "shingles")
+    items = materialize(items, "crowded-sets")
+    held = items.select("item", "label", F.explode("content").alias("shingle"))
     holders = held.groupBy("shingle").agg(
         F.count("*").alias("holders"), (F.min("label") != F.max("label")).alias("met")
     )
@@ -112,23 +181,19 @@ def _prefixes(items: DataFrame, similarity: Similarity) -> DataFrame:
     rarity = F.shiftleft(F.least("holders", F.lit(2**15 - 1)), 48) + F.shiftrightunsigned("shingle", 16)
     rarities = holders.where("met").select("shingle", rarity.alias("token")).hint("shuffle_hash")
     shared = attach(held, rarities, ["shingle"], "inner").select("item", "token").repartition("item")
-
-    bit = F.expr("shiftleft(1L, CAST(token & 63 AS INT))")
-    word = F.shiftright("token", 6).bitwiseAND(len(_OUTLINE) - 1)
-    flips = [F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_OUTLINE)]
     described = (
         shared.groupBy("item")
         .agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-        .join(shared.groupBy("item").agg(*flips), "item")
-        .join(held.groupBy("item", "label").agg(F.count("*").alias("size")), "item")
+        .join(shared.groupBy("item").agg(*_flips("token", _SHORT_OUTLINE)), "item")
+        .join(items.drop("content"), "item")
     )
     length = F.size("tokens") - F.ceil(F.col("size") * similarity.percent / 100) + 1
     prefix = F.slice("tokens", 1, F.greatest(length, F.lit(0)).cast("int"))
     private = (F.col("size") - F.size("tokens")).alias("private")
     previous = F.concat(F.array(F.lit(None).cast("bigint")), prefix)
     steps = F.posexplode(F.arrays_zip(prefix.alias("shingle"), previous.alias("previous"))).alias("at", "step")
-    entries = described.select("item", "label", "size", private, *_OUTLINE, steps).select("*", "step.*").drop("step")
-    return materialize(entries.dropna(subset="shingle"), "prefixes")
+    entries = described.select("item", "label", "size", private, *_SHORT_OUTLINE, steps)
+    return materialize(entries.select("*", "step.*").drop("step").dropna(subset="shingle"), "prefixes")
 
 
 def _promising_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -146,21 +211,15 @@ def _promising_pairs(items: DataFrame, similarity: Similarity) -> DataFrame:
         "shingle", "holders", *[F.col(name).alias(f"other_{name}") for name in entries.columns if name != "shingle"]
     )
 
-    def both(name: str) -> Column:
-        return F.col(name) + F.col(f"other_{name}")
-
     def left_after(side: str) -> Column:
         return F.col(f"{side}size") - F.col(f"{side}private") - F.col(f"{side}at")
 
-    flipped = reduce(add, [F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _OUTLINE])
-    at_most = F.least(left_after(""), left_after("other_"), F.floor((both("size") - both("private") - flipped) / 2))
+    unflipped = F.floor((_both("size") - _both("private") - _flipped(_SHORT_OUTLINE)) / 2)
     return (
         tiled_join(everyone, outsiders, ["shingle"], "holders", F.col("item"))
-        .where(F.col("label") != F.col("other_label"))
-        .where((F.col("label") == F.col("main")) | (F.col("item") < F.col("other_item")))
+        .where(_is_open_pair())
         # A pair that also has the shingle before in common has met there already.
         .where(F.coalesce(F.col("previous") != F.col("other_previous"), F.lit(True)))
-        .where(similarity.allows(at_most, both("size")))
-        .select("item", F.col("other_item").alias("other"))
-        .distinct()
+        .where(similarity.allows(F.least(left_after(""), left_after("other_"), unflipped), _both("size")))
+        .select(F.least("item", "other_item").alias("item"), F.greatest("item", "other_item").alias("other"))
     )

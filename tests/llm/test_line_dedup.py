@@ -1,7 +1,13 @@
+from collections import defaultdict
+
+import numpy as np
 import pytest
 
+from bronzegate.llm import line_hashing
 from bronzegate.llm.line_dedup import LineMatching, find_repeated_lines, remove_repeated_lines, report_line_dedup
-from tests.helpers import bag, records
+from bronzegate.llm.queries import read_documents
+from bronzegate.storage.scratch import materialize
+from tests.helpers import bag, frame, records
 from tests.llm.corpus import documents, edited, groups_of, prose, similar, words_of
 
 
@@ -40,6 +46,46 @@ def test_pairs_near_the_threshold_are_found_and_those_below_are_not(spark, width
     assert all(row["text"] == "\n".join(pairs[row["doc_id"]][: 2 - row["n_removed"]]) for row in report)
 
 
+def test_the_sample_loses_the_lines_that_all_pairs_would_remove(spark, sample_dir, sample_docs):
+    lines = {
+        (row["doc_id"], number): shingles(line)
+        for row in sample_docs
+        for number, line in enumerate((row["text"] or "").split("\n"))
+        if words_of(line)
+    }
+    sizes, holders, least = np.array(list(map(len, lines.values()))), defaultdict(list), np.arange(len(lines))
+    for number, own in enumerate(lines.values()):
+        for shingle in own:
+            holders[shingle].append(number)
+    holders = {shingle: np.array(numbers) for shingle, numbers in holders.items()}
+    for own in lines.values():
+        common = np.bincount(np.concatenate([holders[shingle] for shingle in own]), minlength=len(lines))
+        joined = least[100 * common >= 80 * (sizes + len(own) - common)]
+        least[np.isin(least, joined)] = joined.min()
+    expected = {place for number, place in enumerate(lines) if least[number] != number}
+    found = bag(find_repeated_lines(read_documents(spark, sample_dir)), "doc_id", "line_no").keys()
+    assert found <= expected and len(found) >= 0.998 * len(expected) > 0
+
+
+def test_large_buckets_are_split_unless_they_hold_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(line_hashing, "SCANNED_BUCKET", 10)
+    # With bands of one value, lines that only share an opening crowd the buckets, as all lines do in a large corpus.
+    matching, opening, original = LineMatching(bands=60, band_hashes=1), prose("opening", 12), prose("original", 80)
+    loose = [f"{opening} {prose(seed, 50)}" for seed in range(150)]
+    texts = loose + [edited(line, 2, 0) for line in loose[:20]] + [edited(original, 1, seed) for seed in range(40)]
+    texts += ["ha " * 30, "ha " * 3_000]
+    signatures = matching.signatures(frame(spark, list(enumerate(texts)), "item bigint, line string"))
+    signatures, buckets = materialize(signatures, "signatures"), defaultdict(set)
+    for row in records(line_hashing.bucket_members(signatures, matching)):
+        buckets[row["item"]].add(row["bucket"])
+    sizes = bag(signatures.selectExpr("explode(buckets) AS bucket").where("item BETWEEN 20 AND 149"), "bucket")
+    in_large = sum(size for size in sizes.values() if size > 10)
+    assert sum(len(buckets[number]) for number in range(20, 150)) < in_large / 10
+    assert all(buckets[number] & buckets[150 + number] for number in range(20))
+    assert set.intersection(*[buckets[number] for number in range(170, 210)])
+    assert buckets[210] == buckets[211] and len(buckets[210]) == 60
+
+
 def test_emptied_documents_go_and_odd_rows_stay(spark, odd_docs):
     more = documents(spark, [(8, prose("one text", 60)), (9, f"{prose('one text', 60)}\n\nnew")])
     kept = remove_repeated_lines(odd_docs.unionByName(more, allowMissingColumns=True))

@@ -2,14 +2,15 @@ import random
 
 import pytest
 
-from bronzegate.llm import documents
+from bronzegate.llm import documents, linking
 from bronzegate.llm.linking import Similarity, group_similar
 from tests.helpers import frame, records
 from tests.llm.corpus import groups_of, similar
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, documents.BROADCAST_BYTES])
-def test_one_crowded_bucket_is_grouped_exactly(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, outsiders", [(0, 8), (documents.BROADCAST_BYTES, 8), (0, 256)])
+def test_one_crowded_bucket_is_grouped_exactly(spark, monkeypatch, broadcast_bytes, outsiders):
+    monkeypatch.setattr(linking, "MANY_OUTSIDERS", outsiders)
     monkeypatch.setattr(documents, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     cores = [set(draw.sample(range(10**6), size)) for size in (5, 12, 40, 40, 90)]
