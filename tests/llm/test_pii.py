@@ -1,10 +1,13 @@
-"""All addresses and numbers here are made up."""
+"""All addresses, numbers and keys here are made up."""
 
 import random
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
 
-from bronzegate.llm.pii import PersonalData
+import pytest
+
+from bronzegate.llm.pii import HARMLESS, Bootstrapping, PersonalData
 from bronzegate.llm.queries import find_personal_data
 from tests.helpers import bag, frame, records
 from tests.llm.corpus import documents, prose
@@ -76,7 +79,7 @@ def test_learning_follows_a_long_chain_of_patterns_to_its_end(spark):
     steps = [[f"EMP-{step}{n:04d}" for n in range(1_000 >> step)] for step in range(len(leads) + 1)]
     texts = [f"{lead} {value}" for step, lead in enumerate(leads) for value in steps[step] + steps[step + 1]]
     seeds = frame(spark, [("staff", value) for value in steps[0]], "kind string, value string")
-    data = PersonalData(documents(spark, list(enumerate(texts))), seeds)
+    data = PersonalData(documents(spark, list(enumerate(texts))), seeds, Bootstrapping(shapes=False))
     learned = spans_of(data, learned=True)
     assert {texts[n][start:end] for n, spans in learned.items() for _, start, end in spans} == set().union(*steps)
 
@@ -89,6 +92,53 @@ def test_given_seeds_teach_a_new_kind_but_repeats_and_mixed_contexts_teach_nothi
     assert {n: spans for n, spans in learned.items() if spans} == {n: [("staff", 6, 15)] for n in range(9)}
 
 
+def test_a_key_is_a_secret_only_in_a_telling_context_however_many_unseen_ones_stand_there(spark):
+    def key(seed):
+        return sha256(str(seed).encode()).hexdigest()
+
+    texts = [f'password = "{key(n)}"' for n in range(8)] + [f'password = "pw-{n}-Xyz"' for n in range(2_000)]
+    telling = len(texts)
+    # Half of all ordinary words follow "the" as well, and "on" stands before dates as often as before keys.
+    texts += [f"{prose(n, 2)} the {key(-n)}" for n in range(1, 30)]
+    texts += [" the ".join(prose(n, 12).split()) for n in range(200)]
+    texts += [f"on {value}" for n in range(10, 20) for value in (key(f"on {n}"), f"2025-03-{n}")] + ["on ref-12345"]
+    learned = spans_of(PersonalData(documents(spark, list(enumerate(texts)))), learned=True)
+    assert {n: spans for n, spans in learned.items() if spans} == {
+        n: [("secret", 12, len(texts[n]) - 1)] for n in range(telling)
+    }
+
+
+def plain_bootstrap(edges, seeds, min_confidence):
+    known = {value: (1.0, kind) for kind, value in seeds}
+    while True:
+        former = dict(known)
+        for values in edges.values():
+            held, support = [former[value] for value in values if value in former], Counter()
+            for confidence, kind in held:
+                support[kind] += confidence
+            claim = max([(total / (len(held) + 1), kind) for kind, total in support.items()], default=(0, None))
+            if claim[0] >= min_confidence and claim[1] != HARMLESS:
+                known |= {value: max(known.get(value, claim), claim) for value in values}
+        if all(value in former and known[value][0] - former[value][0] <= 0.01 for value in known):
+            return {value: claim for value, claim in known.items() if claim[1] != HARMLESS}
+
+
+def test_learning_agrees_with_a_plain_bootstrap_and_ties_go_to_the_later_kind(spark):
+    draw, edges = random.Random(3), defaultdict(set)
+    pools = {kind: [f"ID-{n}{number:04d}" for number in range(60)] for n, kind in enumerate(["a", "b", HARMLESS])}
+    for lead in prose("leads", 24).split():
+        own = draw.choice(list(pools.values()))
+        edges[lead] |= {*draw.sample(own, 14), *draw.sample(pools["b"], draw.randrange(3))}
+    seeds = [(kind, value) for kind, values in pools.items() for value in values[:15]]
+    edges |= {"first": {*pools["a"][:9], "ID-TIED1"}, "second": {*pools["b"][:9], "ID-TIED1"}}
+    docs = documents(spark, list(enumerate(f"{lead} {value}" for lead, values in edges.items() for value in values)))
+    data = PersonalData(docs, frame(spark, seeds, "kind string, value string"), Bootstrapping(0.71, False, 0.01))
+    found, expected = records(data.identifiers()), plain_bootstrap(edges, seeds, 0.71)
+    assert {row["value"]: row["kind"] for row in found} == {value: kind for value, (_, kind) in expected.items()}
+    assert all(row["confidence"] == pytest.approx(expected[row["value"]][0]) for row in found)
+    assert expected["ID-TIED1"] == (0.9, "b") and len(expected) > 70
+
+
 def test_the_sample(spark, sample_dir, sample_docs):
     found = {row["doc_id"]: row for row in records(find_personal_data(spark, sample_dir))}
     for row in sample_docs:
@@ -97,7 +147,14 @@ def test_the_sample(spark, sample_dir, sample_docs):
         assert result["base_sha256"] == sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(result["spans"].split(","))
         assert all(result[f"n_{kind}"] == sum(s[0] == kind for s in spans) for kind in ("email", "ip", "card", "phone"))
-    assert sum(row["n_learned"] for row in found.values()) <= len(found) / 100
+        assert not result["n_spans"] or re.search("[0-9]", row["text"])
+    assert sum(row["n_learned"] - row["spans"].count("secret") for row in found.values()) <= len(found) / 100
+    secrets = [
+        f"secret:{match.start(1)}:{match.end(1)}" in found[row["doc_id"]]["spans"].split(",")
+        for row in sample_docs
+        for match in re.finditer('(?i)token = "([0-9a-f]+)"', row["text"] or "")
+    ]
+    assert sum(secrets) >= 0.9 * len(secrets) > 0
 
 
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
