@@ -1,4 +1,4 @@
-"""Ready-made runs of the operators. Each takes a session and the folder of the ``documents`` and ``pages`` tables."""
+"""Ready-made runs of the operators. Each takes a session and the folder of the input tables."""
 
 from __future__ import annotations
 
@@ -12,11 +12,15 @@ from bronzegate.llm.licenses import scan_licenses
 from bronzegate.llm.line_dedup import report_line_dedup
 from bronzegate.llm.mixing import Mix, cycle_weights
 from bronzegate.llm.near_dedup import DocumentMatching, find_near_duplicates
+from bronzegate.llm.piece_model import PieceModel
+from bronzegate.llm.pieces import encode_pieces
 from bronzegate.llm.pii import RULES, PersonalData
 from bronzegate.llm.quality import judge_documents
+from bronzegate.llm.search import LexicalIndex
 from bronzegate.llm.token_files import read_token_files, write_token_files
 from bronzegate.llm.url_filter import ALLOW, BLOCK, UNWANTED, SiteRule, judge_urls
-from bronzegate.storage.scratch import scratch_path
+from bronzegate.llm.whitening import MAX_DIMENSIONS, Whitening
+from bronzegate.storage.scratch import collect_small, materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SITE_RULES = (
@@ -27,8 +31,42 @@ SITE_RULES = (
 )
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
+# Embeddings are put on a grid of positive whole numbers, on which sums are exact and near copies fall together.
+GRID_STEPS = 64
+GRID_OFFSET = 1_000_000
+WHITENED_COMPONENTS = 16
+
+# ``rank_documents`` for DuckDB, by scoring every document.
+RANK_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_query, doc_id AS id, text FROM documents
+    UNION ALL SELECT true, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_query, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), counts AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_query GROUP BY ALL
+), measured AS (
+    SELECT *, count(*) OVER (PARTITION BY term) AS holders, sum(tf) OVER (PARTITION BY doc_id) AS length,
+        (SELECT count(DISTINCT doc_id) FROM counts) AS documents, (SELECT sum(tf) FROM counts) AS occurrences
+    FROM counts
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2)::DOUBLE / (2 * holders + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 20 * (50 + (50 * length * documents) // occurrences))))::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_query) JOIN measured USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 50
+"""
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """A vocabulary in the folder, or else in the one that ``TOKENIZER_DIR`` names."""
@@ -71,13 +109,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, with checksums of the ids and the bytes."""
-    encoded = encode_documents(read_documents(spark, data_dir), read_ranks(tokenizer_file(RANKS_FILE)), decoded=True)
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    ranks = read_ranks(tokenizer_file(RANKS_FILE))
+    return _checksums(encode_documents(read_documents(spark, data_dir), ranks, decoded=True))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +130,7 @@ def find_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each document's e-mail and IP addresses, card and phone numbers, and list them with those learned."""
+    """Count each document's e-mail and IP addresses, card and phone numbers, and list them with all that is learned."""
     by_rule = F.filter("spans", lambda span: ~span["learned"])
 
     def count(kind: str) -> Column:
@@ -111,10 +144,65 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
             *map(count, RULES),
             F.sha2(_listed(by_rule, "kind"), 256).alias("base_sha256"),
             _listed(F.col("spans"), "kind").alias("spans"),
+            F.size("spans").cast("bigint").alias("n_spans"),
             (F.size("spans") - F.size(by_rule)).cast("bigint").alias("n_learned"),
         )
     )
 
 
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus and list the 50 best documents for each benchmark item, to see where a test set has leaked."""
+    index = LexicalIndex.build(read_documents(spark, data_dir), scratch_path(spark, "index"))
+    return index.search(spark.read.parquet(f"{data_dir}/benchmark.parquet"), top=50)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's first 16 whitened components, fitted to distinct grid points so that copies count once.
+
+    ``deviation`` is the exact squared distance from the mean, times ``n`` squared; it is null if 64 bits can't hold it.
+    A row is left out if its vector is null, is of another length than most, or has an entry with no place on the grid.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        steps = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**53, F.floor(steps) + GRID_OFFSET)
+
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    points = embeddings.select("vec_id", F.transform("embedding", on_grid).alias("x")).where(~F.exists("x", F.isnull))
+    distinct = materialize(points.select("x").distinct(), "grid-points")
+    model = Whitening.fit(distinct, "x", WHITENED_COMPONENTS)
+
+    entries = distinct.where(F.size("x") == len(model.origin)).select(F.posexplode("x"))
+    sums = collect_small(entries.groupBy("pos").agg(F.try_sum("col")), MAX_DIMENSIONS, "dimensions")
+    sums, count = F.lit([total for _, total in sorted(sums)]).cast("array<bigint>"), F.lit(model.count).cast("bigint")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    deviation = F.aggregate(F.transform(gaps, lambda gap: F.try_multiply(gap, gap)), F.lit(0).cast("bigint"), F.try_add)
+    whitened = model.apply(points, "x").select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "value")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(model.identity_error(distinct, "x")).alias("identity_error"),
+    )
+
+
+def round_trip_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each document with a SentencePiece model and decode it again, with checksums of the ids and the text."""
+    model = PieceModel.read(tokenizer_file(PIECE_MODEL_FILE))
+    return _checksums(encode_pieces(read_documents(spark, data_dir), model, decoded=True))
+
+
+def _checksums(encoded: DataFrame) -> DataFrame:
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _listed(spans: Column, label: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span[label], span["start"], span["end"])), ",")

@@ -1,8 +1,12 @@
 """Small corpora for the tests. All their words, names and numbers are made up."""
 
+import os
 import random
 import re
 
+import pytest
+
+from bronzegate.llm.queries import tokenizer_file
 from tests.helpers import frame
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -10,6 +14,13 @@ COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigin
 CLASHING = ["row", "text_hash", "host", "size", "item", "kept", "removed", "count", "taken", "left", "_lookup_0", "a.b"]
 
 
+def vocabulary(name):
+    """The path of a vocabulary file. Without their folder, the tests of the module that asks are skipped."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR doesn't name the vocabularies", allow_module_level=True)
+    return tokenizer_file(name)
+
+
 def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -6,12 +6,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bronzegate.llm.bpe import SPLIT_PATTERN, TreeCodec, decode_documents, encode_documents, read_ranks
-from bronzegate.llm.queries import RANKS_FILE, round_trip_bpe, tokenizer_file
+from bronzegate.llm.queries import RANKS_FILE, round_trip_bpe
 from bronzegate.llm.workers import Memo
 from tests.helpers import assert_same_rows, bag, frame, records
-from tests.llm.corpus import odd_rows
+from tests.llm.corpus import odd_rows, vocabulary
 
-RANKS = read_ranks(tokenizer_file(RANKS_FILE))
+RANKS = read_ranks(vocabulary(RANKS_FILE))
 CODEC = TreeCodec(RANKS)
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
 
