@@ -1,7 +1,8 @@
 """Writing a corpus as token ids in Simple-8b files, and reading it back.
 
-A folder holds ``part-<n>.s8b``, whose documents ascend by ``doc_id`` within and across files, and the Parquet table
-``segments`` that lists their contents. A file is a row of segments of whole documents. A segment is little-endian:
+A folder holds ``part-<n>.s8b``, whose documents ascend by ``doc_id`` within and across files, and two Parquet tables:
+``about`` names the tokenizer, and ``segments`` lists the contents. A file is a row of segments of whole documents. A
+segment is little-endian:
 
 - ``S8B1``, and the CRC-32 of all that follows;
 - the lengths of eight arrays, and then the arrays, all of 64-bit numbers: the documents' ids, whether each has one,
@@ -23,7 +24,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tokenizers import Tokenizer
 from bronzegate.llm.simple8b import PackedIds
 from bronzegate.llm.workers import Memo, list_array, per_worker, slices, utf8
 from bronzegate.operators.joins import attach
+from bronzegate.storage.scratch import small_frame
 
 _MAGIC = b"S8B1"
 _ARRAYS = 8
@@ -107,11 +109,20 @@ def decode_segment(segment: bytes) -> tuple[pa.Array, np.ndarray, PackedIds]:
     return pa.array(doc_ids.view(np.int64), mask=has_id == 0), lengths.view(np.int64), PackedIds(*packed)
 
 
-def _locate(folder: str, part: int) -> tuple[FileSystem, str]:
-    uri = f"{folder.rstrip('/')}/part-{part:06d}.s8b"
-    if re.match(r"[a-z][a-z0-9]*:/", uri):
-        return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-    return LocalFileSystem(), uri
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The folder as a URI, resolved as Spark does, so that the tasks' own files lie beside those that Spark writes."""
+    uri = spark.read.parquet(f"{folder}/about").inputFiles()[0].rpartition("/about/")[0]
+    if uri.startswith("file:") and not folder.startswith("file:") and not _runs_locally(spark):
+        raise ValueError(f"{folder} is on each machine's own disk; if all of them mount it, write it as {uri}")
+    return uri
+
+
+def _runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def _locate(folder_uri: str, part: int) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", f"{folder_uri}/part-{part:06d}.s8b"))
 
 
 def write_token_files(
@@ -125,13 +136,16 @@ def write_token_files(
     ``by_word`` is for tokenizers that drop white space and never look across it. Each distinct word is then tokenized
     once per worker, which gives the same ids several times faster.
     """
-    model = (Path(tokenizer_file).read_text("utf-8"), by_word)
-    encoder = per_worker(docs.sparkSession, lambda model: _Encoder(*model), model)
+    spark, model = docs.sparkSession, (Path(tokenizer_file).read_text("utf-8"), by_word)
+    about = small_frame(spark, [(Path(tokenizer_file).name, end_id)], "tokenizer string, end_id bigint")
+    about.write.parquet(f"{folder}/about")
+    uri = _qualified(spark, folder)
+    encoder = per_worker(spark, lambda model: _Encoder(*model), model)
     end = array("I", [end_id]).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        files, path = _locate(folder, task.partitionId())
+        files, path = _locate(uri, task.partitionId())
         unfinished = f"{path}.attempt-{task.taskAttemptId()}"
         listing, offset, ids_before, sink = [], 0, 0, None
         for batch in slices(batches, segment_bytes):
@@ -161,7 +175,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     With ``as_bytes`` the ids are little-endian unsigned 32-bit numbers in one binary value, as a trainer maps them.
     """
-    segments = spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
+    uri, segments = _qualified(spark, folder), spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("size"))
     parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
     placed = attach(segments, parts, ["part"]).select(
@@ -170,7 +184,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in (row for batch in batches for row in batch.to_pylist()):
-            files, path = _locate(folder, place["part"])
+            files, path = _locate(uri, place["part"])
             with files.open_input_file(path) as source:
                 doc_ids, lengths, packed = decode_segment(source.read_at(place["length"], place["offset"]))
             ends = np.cumsum(lengths)

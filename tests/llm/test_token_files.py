@@ -9,13 +9,14 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from bronzegate.llm.queries import WORD_TOKENIZER_FILE, pack_token_ids, tokenizer_file
+from bronzegate.llm import token_files
+from bronzegate.llm.queries import WORD_TOKENIZER_FILE, pack_token_ids
 from bronzegate.llm.simple8b import COUNTS, FIRST_ESCAPED, PackedIds, pack
 from bronzegate.llm.token_files import read_token_files, write_token_files
 from tests.helpers import assert_same_rows, records
-from tests.llm.corpus import documents, odd_rows
+from tests.llm.corpus import documents, odd_rows, vocabulary
 
-TOKENIZER = tokenizer_file(WORD_TOKENIZER_FILE)
+TOKENIZER = vocabulary(WORD_TOKENIZER_FILE)
 LIBRARY = Tokenizer.from_file(TOKENIZER)
 
 
@@ -84,6 +85,16 @@ def test_a_folder_is_not_overwritten_and_damage_is_noticed(spark, odd_docs, tmp_
         records(read_token_files(spark, str(tmp_path)))
 
 
+def test_on_a_cluster_a_local_folder_must_be_named_as_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "_runs_locally", lambda spark: False)
+    docs = documents(spark, [(1, "one word")])
+    with pytest.raises(ValueError, match="own disk"):
+        write_token_files(docs, f"{tmp_path}/bare", TOKENIZER, 2)
+    write_token_files(docs, folder := f"file://{tmp_path}/a mount", TOKENIZER, 2)
+    assert [row["ids"] for row in records(read_token_files(spark, folder))] == [ids_of("one word")]
+    assert len(list((tmp_path / "a mount").glob("*.s8b"))) == 1
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     write_token_files(no_docs, str(tmp_path), TOKENIZER, 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
