@@ -120,7 +120,8 @@ def digests(texts: Sequence[bytes]) -> list[bytes]:
 def likeness(one: bytes, other: bytes) -> float:
     """From 0 to 1, the share of both digests' bits that the other has too, beyond what chance gives.
 
-    Each filter is held against its best match in the other chain. Two empty digests are alike.
+    Each filter is held against its best match in the other chain, so the time grows with the product of the lengths:
+    about a tenth of a second for two texts of 4 MB. Two empty digests are alike.
     """
     if one == other or not one or not other:
         return float(one == other)

@@ -29,7 +29,6 @@ GUARANTEED = GRAM + WINNOW - 1
 
 # A template is aligned where this share of its fingerprints is found in about the right places.
 MIN_VOTES = 0.4
-# In a template shorter than this, one word tells a license from the next, so none may be missing.
 NOTICE_WORDS = 20
 
 _WORD = re.compile("[A-Za-z0-9]+")
@@ -91,8 +90,9 @@ class LicenseIndex:
 
     _SIEVE = 1 << 20
 
-    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float):
+    def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float, notice_words: int = NOTICE_WORDS):
         self.min_coverage = min_coverage
+        self.notice_words = notice_words
         self._templates = []
         self._postings = defaultdict(list)
         for number, (license, text) in enumerate(templates):
@@ -135,7 +135,7 @@ class LicenseIndex:
             diagonal = bisect_right(starts, place) - bisect_right(template.word_starts, own_place)
             # The band is narrower than the template, so that it can't reach a repeat next door.
             alignment = align(template.words, words, diagonal, band=min(max(3, size // 4), size - 1))
-            if alignment.matched >= size * (1 if size < NOTICE_WORDS else self.min_coverage):
+            if alignment.matched >= size * (1 if size < self.notice_words else self.min_coverage):
                 accepted.append((-alignment.score, -alignment.matched / size, template.license, alignment))
         taken, matches = np.zeros(len(words), bool), []
         for _, coverage, license, (_, _, first, last) in sorted(accepted):
@@ -158,16 +158,22 @@ def _clusters(hits: list[tuple[int, int]], slack: int) -> Iterator[list[tuple[in
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, min_coverage: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] | None = None,
+    min_coverage: float = 0.8,
+    notice_words: int = NOTICE_WORDS,
 ) -> DataFrame:
     """For every row its ``doc_id`` and ``matches``: the ``license``, its ``start`` and ``end``, and the ``coverage``.
 
     Coverage is the share of the template's words that were found. Places count code points, and the end is exclusive.
     Case, punctuation and line breaks play no part. An empty or null text has no matches. The index of the templates
     is broadcast, and nothing is shuffled.
+
+    A match needs ``min_coverage``, but a template of fewer than ``notice_words`` needs all its words: in a notice, one
+    word tells a license from the next. With ``notice_words=0`` all templates are treated alike.
     """
     templates = common_templates() if templates is None else list(templates)
-    index = per_worker(docs.sparkSession, lambda model: LicenseIndex(*model), (templates, min_coverage))
+    index = per_worker(docs.sparkSession, lambda model: LicenseIndex(*model), (templates, min_coverage, notice_words))
 
     def scan(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"doc_id": batch["doc_id"], "matches": pa.array(map(index().scan, utf8(batch["text"])), _MATCHES)}

@@ -48,7 +48,7 @@ class Mix:
     """The plan of one mix. ``weights`` has a ``source`` and its ``weight``; a source without one gets nothing.
 
     The null source is a source like any other, and a document without words is never taken. Rows that repeat a
-    document within a source are planned as one.
+    document within a source are planned as one. Equal quotients win in the order of their sources, with null first.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()):

@@ -143,7 +143,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[SiteRule | PatternRule], defaul
     """For every row of ``page_id`` and ``url``: ``host``, ``path``, the ``verdict``, and what decided it.
 
     That is a site ``rule``, or else a ``pattern``; with neither, the default holds. The host follows the first ``://``,
-    with A to Z in lower case. A null URL, or one without ``://``, has an empty host and path and fits no rule.
+    with A to Z in lower case. A null URL, or one without ``://``, has an empty host and path and fits no rule. Of
+    fitting rules with equal ``precedence``, the last by name decides.
     """
     name = F.col("name")
     return _judged(pages.select("page_id", "url"), rules, default).select(

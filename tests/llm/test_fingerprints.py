@@ -1,12 +1,17 @@
 from collections import Counter
-from math import log2
+from math import log2, sqrt
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from bronzegate.llm.fingerprints import (
+    BITS_PER_FEATURE,
+    FILTER_BITS,
+    FILTER_FEATURES,
     MIN_ENTROPY,
+    MIN_POPULARITY,
     USUAL_ENTROPY,
     WINDOW,
     compare_fingerprints,
@@ -15,6 +20,7 @@ from bronzegate.llm.fingerprints import (
     likeness,
     window_ranks,
 )
+from bronzegate.llm.workers import scramble
 from tests.helpers import bag, records
 from tests.llm.corpus import prose
 
@@ -29,6 +35,44 @@ def test_windows_rank_by_how_unusual_their_entropy_is():
     assert np.diff(unusual).max() < 0.01 and ranks[~usable].min() > ranks[usable].max()
 
 
+def plain_chain(text):
+    """The set bits of each filter, from one neighbourhood and one window at a time."""
+    ranks, padding = window_ranks(np.frombuffer(text, np.uint8)), window_ranks(np.zeros(WINDOW, np.uint8))[0]
+    neighbourhoods = (range(max(at, 0), min(at + WINDOW, len(ranks))) for at in range(1 - WINDOW, len(ranks)))
+    wins = Counter(min(starts, key=ranks.__getitem__) for starts in neighbourhoods)
+    popular = [at for at in sorted(wins) if wins[at] >= MIN_POPULARITY and ranks[at] != padding]
+    chain = []
+    for number, feature in enumerate(dict.fromkeys(text[at : at + WINDOW] for at in popular)):
+        hashed = np.zeros(1, np.uint64)
+        for word in np.frombuffer(feature, "<u8"):
+            hashed = scramble(hashed ^ word)
+        chain += [set()] * (number % FILTER_FEATURES == 0)
+        chain[-1] |= {int(hashed[0]) // FILTER_BITS**place % FILTER_BITS for place in range(BITS_PER_FEATURE)}
+    return chain
+
+
+def plain_likeness(one, other):
+    def beyond_chance(bits, other_bits):
+        expected, possible = len(bits) * len(other_bits) / FILTER_BITS, min(len(bits), len(other_bits))
+        chance = min(expected + 2 * sqrt(expected), possible - 1)
+        return max(possible * (len(bits & other_bits) - chance) / (possible - chance), 0)
+
+    best = [max(beyond_chance(bits, theirs) for theirs in b) for a, b in ((one, other), (other, one)) for bits in a]
+    return sum(best) / sum(map(len, one + other))
+
+
+def test_digests_and_likeness_equal_a_plain_version():
+    text = prose("first", 1_500)
+    texts = [one.encode() for one in (text + "-" * 99 + text[:500], text[4_000:] + prose("second", 900), prose(3, 20))]
+    chains, found = list(map(plain_chain, texts)), digests(texts)
+    for chain, digest in zip(chains, found):
+        filters = np.unpackbits(np.frombuffer(digest, np.uint8)).reshape(-1, FILTER_BITS)
+        assert [set(np.flatnonzero(bits)) for bits in filters] == chain
+    assert len(chains[0]) > 1
+    for other in (1, 2):
+        assert likeness(found[0], found[other]) == pytest.approx(plain_likeness(chains[0], chains[other]))
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.binary(max_size=150) | st.text("ab c", max_size=150).map(str.encode), min_size=1, max_size=6))
 def test_a_digest_does_not_depend_on_its_neighbours(texts):

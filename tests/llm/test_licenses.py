@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -6,7 +7,7 @@ from bronzegate.llm.license_texts import common_templates
 from bronzegate.llm.licenses import GUARANTEED, LicenseIndex, align, scan_licenses, winnow
 from bronzegate.llm.queries import find_licenses
 from tests.helpers import bag, records
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import documents, edited, prose
 
 TEMPLATES = common_templates()
 INDEX = LicenseIndex(TEMPLATES, 0.8)
@@ -76,6 +77,34 @@ def test_notices_are_told_apart_and_each_repeat_counts():
     assert [found[0] for found in scan(text)] == ["CC-BY-NC-4.0", "CC-BY-4.0"] + ["LicenseRef-All-Rights-Reserved"] * 3
 
 
+def test_the_index_misses_nothing_that_aligning_every_template_everywhere_finds():
+    def words(text):
+        return re.findall("[a-z0-9]+", text.lower())
+
+    templates = [(license, words(text)) for license, text in TEMPLATES if len(words(text)) < 110]
+    found = 0
+    for number, (_, template) in enumerate(templates):
+        text = f"{prose(number, 6)} {edited(' '.join(template), len(template) // 20 * (number % 4), number)} end"
+        stated = {
+            license
+            for license, own in templates
+            if len(set(own) & set(words(text))) >= len(set(own)) / 2
+            and align(own, words(text), 0, 10_000).matched >= len(own) * (1 if len(own) < 20 else 0.8)
+        }
+        reported = {license for license, _, _ in scan(text)}
+        assert reported <= stated and bool(reported) == bool(stated)
+        found += bool(stated)
+    assert found > len(templates) * 0.9
+
+
+def test_a_notice_needs_all_its_words_unless_that_is_turned_off(spark):
+    notice = [("Shop", "This catalogue may be copied by registered distributors for their own use only")]
+    docs = documents(spark, [(1, notice[0][1].replace("registered", "approved"))])
+    for options, coverages in (({}, []), ({"notice_words": 0}, [12 / 13])):
+        (row,) = records(scan_licenses(docs, notice, **options))
+        assert [match["coverage"] for match in row["matches"]] == coverages
+
+
 def test_the_sample_has_licenses_just_where_it_states_them(spark, sample_dir, sample_docs):
     signs = {"MIT License": "MIT", "Apache License": "Apache-2.0", "GNU General": "GPL-3.0", "CC BY-NC": "CC-BY-NC-4.0"}
     found = {row["doc_id"]: row["licenses"].split(",") for row in records(find_licenses(spark, sample_dir))}

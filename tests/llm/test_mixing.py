@@ -100,4 +100,11 @@ def test_odd_rows_and_a_source_without_weight(spark, odd_docs):
 
 
 def test_no_documents(no_docs):
-    assert Mix(no_docs, cycle_weights(no_docs, (1,))).documents().isEmpty()
+    mix = Mix(no_docs, cycle_weights(no_docs, (1,)))
+    assert mix.documents().isEmpty() and mix.report().isEmpty()
+
+
+def test_sources_with_equal_claims_take_turns_by_name(spark):
+    docs = documents(spark, [(number, prose(number, 8), source) for number, source in enumerate(["b", None, "a"])])
+    mix = Mix(docs, cycle_weights(docs, (1,)), MixRules(block_words=8, shard_blocks=1))
+    assert bag(mix.quotas(), "shard", "source") == {(0, None): 1, (1, "a"): 1, (2, "b"): 1}

@@ -1,9 +1,12 @@
 from hashlib import sha256
 
 import corpus_pipeline
+from bronzegate.llm.queries import RANKS_FILE
 from bronzegate.storage.scratch import materialize
 from tests.helpers import records
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose, vocabulary, words_of
+
+vocabulary(RANKS_FILE)
 
 
 def outputs(spark, docs):
@@ -20,9 +23,12 @@ def test_each_stage_takes_effect(spark):
     rows += [(22, f"{shared}\n{prose(22, 80)}", "b")]
     # The same words with other line breaks: no line repeats, but the document does.
     rows += [(23, original, "a"), (24, prose("original", 400, 7), "b")]
+    # A near copy, of which the line stage leaves too little.
+    rows += [(25, edited(prose(0, 200, 20), 1, 0) + " and a few more words of its own at the very end", "a")]
     stages = {name: records(result) for name, result in outputs(spark, documents(spark, rows)).items()}
     ids = {name: {row["doc_id"] for row in result} for name, result in stages.items()}
-    assert ids["quality_rules"] == ids["line_dedup"] == set(range(25)) - {20}
+    assert ids["quality_rules"] == set(range(26)) - {20} and ids["line_dedup"] == ids["quality_rules"] - {25}
+    assert min(len(words_of(row["text"])) for row in stages["near_dedup"]) >= 50
     assert [row["doc_id"] for row in stages["line_dedup"] if shared in row["text"]] == [21]
     assert ids["near_dedup"] == ids["line_dedup"] - {24}
     words = {source: sum(len(r["text"].split()) for r in stages["mixing"] if r["source"] == source) for source in "ab"}

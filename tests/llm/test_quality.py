@@ -1,4 +1,6 @@
-from collections import Counter
+import random
+import re
+from collections import Counter, defaultdict
 
 from bronzegate.llm.quality import apply_quality_rules, judge_documents
 from bronzegate.llm.queries import judge_quality
@@ -46,6 +48,31 @@ def test_boilerplate_is_counted_per_host_and_text(spark):
     assert kept[0]["n_chars"] == len(prose(0, 60))
 
 
+def test_verdicts_equal_those_of_plain_counting(spark):
+    draw = random.Random(0)
+    shared = [prose(f"shared {number}", draw.randint(5, 45)) + " no. {}" for number in range(25)]
+
+    def page(seed):
+        lines = [line.format(draw.randrange(99)) for line in draw.sample(shared, draw.randint(0, 4))]
+        return "\n".join([prose(seed, 60), *[draw.choice([line, line.upper(), f" {line}\t"]) for line in lines]])
+
+    def normal(text):
+        return [tuple(words_of(re.sub("[0-9]+", "0", line.lower()))) for line in text.split("\n")]
+
+    pages = [(page(seed), draw.choice(["a", "b", None])) for seed in range(200)]
+    rows, holders = [(number, *one) for number, one in enumerate(pages + pages[:30])], defaultdict(set)
+    for _, text, host in rows:
+        for line in normal(text):
+            holders[host, line].add(text)
+    expected = {}
+    for doc_id, text, host in rows:
+        removed = {number: len(line) for number, line in enumerate(normal(text)) if len(holders[host, line]) > 5}
+        expected[doc_id] = list(removed), 2 * sum(removed.values()) <= len(words_of(text))
+    found = records(judge_documents(documents(spark, rows)))
+    assert {row["doc_id"]: (row["removed_lines"], row["kept"]) for row in found} == expected
+    assert 10 < sum(not kept for _, kept in expected.values()) < 100
+
+
 def test_short_odd_rows_go_and_the_rest_are_untouched(odd_docs):
     kept = apply_quality_rules(odd_docs)
     assert bag(kept, *odd_docs.columns) == bag(odd_docs.where("length(text) > 200"), *odd_docs.columns)

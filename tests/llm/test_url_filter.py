@@ -82,3 +82,9 @@ def test_bad_rules_are_refused(spark):
         SiteRule(BLOCK, "a.net/x")
     with pytest.raises(ValueError):
         judge_urls(pages(spark, []), [PatternRule("maybe", "x")])
+
+
+def test_of_equal_patterns_the_last_by_name_decides(spark):
+    pages = frame(spark, [(1, "https://one.example/two")], "page_id bigint, url string")
+    rules = [PatternRule(BLOCK, "^two^"), PatternRule(BLOCK, "^one^")]
+    assert bag(judge_urls(pages, rules), "pattern") == {("^two^",): 1}
