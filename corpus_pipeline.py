@@ -13,28 +13,37 @@ from bronzegate.llm.bpe import encode_documents, read_ranks
 from bronzegate.llm.line_dedup import remove_repeated_lines
 from bronzegate.llm.mixing import Mix, cycle_weights
 from bronzegate.llm.near_dedup import drop_near_duplicates
-from bronzegate.llm.quality import apply_quality_rules
+from bronzegate.llm.quality import QualityRules, apply_quality_rules
 from bronzegate.llm.queries import RANKS_FILE, SOURCE_WEIGHTS, read_documents, tokenizer_file
 from bronzegate.storage.scratch import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines. Short, repetitive and depleted documents go, null and empty ones too."""
+    """Strip each source's boilerplate lines. Short, repetitive and depleted documents go, null and empty ones too.
+
+    A line or a document that is exactly at a limit stays.
+    """
     return apply_quality_rules(docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all lines that resemble each other. A document that loses all its words goes."""
-    return remove_repeated_lines(docs)
+    """Keep the first of all lines that resemble each other. A document that is too short after both stages goes."""
+    return remove_repeated_lines(docs, min_words=QualityRules().min_words)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the least id. Texts without words are in no group."""
+    """Keep one row of each group of near copies: that with the least id. Texts without words are in no group.
+
+    Copies with the same lines have lost them in the stage before. This one finds those whose lines break elsewhere.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until the sources have their weights. A repeat keeps its id; empty texts go."""
+    """Leave out or repeat documents until the sources have their weights. A repeat keeps its id; empty texts go.
+
+    Sources with equal claims to a block get it in the order of their names, with null first.
+    """
     return Mix(docs, cycle_weights(docs, SOURCE_WEIGHTS)).documents()
 
 
