@@ -24,8 +24,9 @@ from bronzegate.operators.joins import attach
 from bronzegate.storage.scratch import materialize
 
 _SETTINGS = {
-    # Every step stores its result, so its shuffle files can go when it ends.
+    # Every step stores its result, well compressed, so its shuffle files can go when it ends.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
     # The JVM only interprets longer methods. Spark then generates code operator by operator instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
