@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from pathlib import Path
 from typing import Any
 
+import yaml
 from pyspark.sql import types as T
 
 LINEAGE_FIELDS = (
@@ -52,6 +55,8 @@ class Declaration:
     ``day_column`` is text whose first ten characters are the row's date. A table with one is
     fetched by date window and reloaded day by day. Any table may be ``split_by`` other columns
     instead, and then has the delivered partitions replaced; one with neither is replaced as a whole.
+    A table with a ``schema_name`` lies under that schema. One that is ``searched_by_key`` is created with Bloom
+    filters on its key, which spare a merge by key the scan for keys that moved.
     """
 
     name: str
@@ -59,6 +64,8 @@ class Declaration:
     key: tuple[str, ...]
     day_column: str | None = None
     split_by: tuple[str, ...] = ()
+    schema_name: str | None = None
+    searched_by_key: bool = False
 
     def __post_init__(self) -> None:
         if self.day_column and self.split_by and self.day_column not in self.split_by:
@@ -79,7 +86,7 @@ class Declaration:
 
     @classmethod
     def from_config(cls, config: Mapping[str, Any]) -> Declaration:
-        """Build a declaration from its JSON configuration; the README shows the format.
+        """Build a declaration from its configuration; the README shows the format.
 
         Types are written as in SQL, so this needs an active session. Lineage columns may be listed.
         """
@@ -91,7 +98,8 @@ class Declaration:
         )
         split_by = tuple(config.get("partition_by") or ())
         day_column = config.get("day_column", "day" if "day" in split_by else None)
-        return cls(config["name"], fields, tuple(config.get("key", ())), day_column, split_by)
+        key, searched = tuple(config.get("key", ())), config.get("searched_by_key", False)
+        return cls(config["name"], fields, key, day_column, split_by, config.get("schema_name"), searched)
 
 
 @dataclass(frozen=True)
@@ -101,6 +109,10 @@ class Entity:
     ``fields``, ``key`` and ``tracking`` use the CRM's spelling; tables store the names in lower case.
     ``route`` is what the client asks for, and ``landed_as`` what its responses have as ``entity``, where
     those aren't the name. An entity with a ``schema_name`` keeps its tables under that schema.
+
+    ``scope`` is the template of a ``TemplateScope``, and limits the runs that bring values for it. With
+    ``tenant_buckets`` the table is partitioned into so many groups of tenants, and a group without a change keeps its
+    files. That pays if there are far more groups than tenants that change in a night.
     """
 
     name: str
@@ -112,6 +124,8 @@ class Entity:
     load_type: str = "full"
     schema_name: str | None = None
     landed_as: str | None = None
+    scope: str | None = None
+    tenant_buckets: int | None = None
 
     def __post_init__(self) -> None:
         if self.load_type != "full":
@@ -138,7 +152,7 @@ class Entity:
 
     @classmethod
     def from_config(cls, name: str, config: Mapping[str, Any], schema_name: str | None = None) -> Entity:
-        """Build an entity from its JSON configuration; the README shows the format."""
+        """Build an entity from its configuration; the README shows the format."""
         fields = []
         for field_name, spec in config["spark_schema"].items():
             if spec["data_type"] not in CONFIGURABLE_TYPES:
@@ -155,9 +169,22 @@ class Entity:
             load_type=config["load_type"],
             schema_name=schema_name,
             landed_as=config.get("landed_as"),
+            scope=config.get("filter_pattern"),
+            tenant_buckets=config.get("tenant_buckets"),
         )
 
 
+def read_config(path: str | Path) -> Any:
+    """The content of a configuration file, which is JSON if its name says so and YAML otherwise."""
+    text = Path(path).read_text("utf-8")
+    return json.loads(text) if Path(path).suffix.lower() == ".json" else yaml.safe_load(text)
+
+
+def read_declarations(path: str | Path) -> list[Declaration]:
+    """The ``tables`` that a configuration file lists."""
+    return [Declaration.from_config(table) for table in read_config(path)["tables"]]
+
+
 def entities_from_config(config: Mapping[str, Any]) -> list[Entity]:
     """The entities of a configuration, in order. Each member is an entity, or a schema that holds entities."""
     entities = []

@@ -13,6 +13,13 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_literal(value: object) -> str:
+    """A value as a text literal in SQL, whatever characters it has."""
+    if value is None:
+        return "NULL"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
+
+
 def has_null(key: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
     return F.expr(" OR ".join(f"{quoted(name)} IS NULL" for name in key))

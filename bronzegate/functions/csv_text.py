@@ -5,10 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_QUOTED = '"((?:[^"]++|"")*+)'
+
 
 def _unquote(field: Column) -> Column:
-    unescaped = F.regexp_replace(F.substr(field, F.lit(2)), '"("?)', "$1")
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+    """Whatever follows the closing quote is text."""
+    inside, after = (F.regexp_extract(field, f'(?s){_QUOTED}"(.*)', group) for group in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
+
+
+def ends_in_quotes(line: Column, separator: str) -> Column:
+    """Whether a line that starts a record ends inside a quoted field."""
+    literal = rf"\x{{{ord(separator):x}}}"
+    return line.rlike(rf'\A(?:(?:{_QUOTED}"|(?!"))[^{literal}]*+{literal})*+{_QUOTED}\z')
 
 
 def split_fields(line: Column, separator: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from zlib import crc32
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import types as T
 
 from bronzegate.functions.columns import quoted
 
+# The columns in which a bucketed table keeps each row's ``digest_halves``.
+DIGEST = ["_digest0", "_digest1"]
+
 
 def joined_text(values: Sequence[Column]) -> Column:
     """The values as one text, with no separator and with nulls skipped."""
@@ -25,18 +29,54 @@ def concat_hash(columns: Sequence[str]) -> Column:
     return F.sha2(joined_text([F.col(quoted(name)) for name in columns]), 256)
 
 
-def safe_hash(fields: Iterable[T.StructField]) -> Column:
-    """SHA-256 of an unambiguous encoding: ``length:text`` per column in name order, ``N`` for null."""
+def _by_name(fields: Iterable[T.StructField]) -> list[T.StructField]:
+    return sorted(fields, key=lambda field: field.name)
+
+
+def _or_null_mark(value: Column, data_type: T.DataType) -> Column:
+    return F.coalesce(canonical_text(value, data_type), F.lit("N"))
 
-    def encoded(field: T.StructField) -> Column:
-        if not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"{field.name} is nested, and has no unambiguous text")
-        value = F.col(quoted(field.name))
-        # As text, a timestamp would depend on the session's time zone.
-        text = (F.unix_micros(value) if field.dataType == T.TimestampType() else value).cast("string")
-        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N"))
 
-    return F.sha2(F.concat(*map(encoded, sorted(fields, key=lambda field: field.name))), 256)
+def _named(value: Column, field: T.StructField) -> Column:
+    return F.concat(F.lit(f"{len(field.name)}:{field.name}"), canonical_text(value, field.dataType))
+
+
+def canonical_text(value: Column, data_type: T.DataType) -> Column:
+    """One text for each value of a type, and another for every other value; null for null.
+
+    A single value is ``length:text``, with timestamps to the microsecond. An array lists its elements, with ``N`` for
+    null. A map lists its entries in sorted order. A struct lists its fields by name and leaves out the null ones, so
+    neither reordering its fields nor adding one changes the text.
+    """
+    match data_type:
+        case T.StructType():
+            members = [_named(value[field.name], field) for field in _by_name(data_type)]
+            return F.when(value.isNotNull(), F.concat_ws("", F.lit("{"), *members, F.lit("}")))
+        case T.ArrayType():
+            elements = F.transform(value, lambda element: _or_null_mark(element, data_type.elementType))
+            return F.concat(F.lit("["), F.array_join(elements, ""), F.lit("]"))
+        case T.MapType():
+
+            def entry(key: Column, member: Column) -> Column:
+                return F.concat(canonical_text(key, data_type.keyType), _or_null_mark(member, data_type.valueType))
+
+            entries = F.sort_array(F.map_values(F.transform_values(value, entry)))
+            return F.concat(F.lit("<"), F.array_join(entries, ""), F.lit(">"))
+        case T.TimestampType():
+            # As text, a timestamp would depend on the session's time zone.
+            value = F.unix_micros(value)
+        case T.BinaryType():
+            value = F.hex(value)
+        case T.VariantType():
+            value = F.to_json(value)
+    text = value.cast("string")
+    return F.concat(F.length(text).cast("string"), F.lit(":"), text)
+
+
+def safe_hash(fields: Iterable[T.StructField]) -> Column:
+    """SHA-256 of an unambiguous encoding: the ``canonical_text`` of each column in name order, ``N`` for null."""
+    texts = [_or_null_mark(F.col(quoted(field.name)), field.dataType) for field in _by_name(fields)]
+    return F.sha2(F.concat(*texts), 256)
 
 
 def key_hash(columns: Sequence[str]) -> Column:
@@ -46,12 +86,16 @@ def key_hash(columns: Sequence[str]) -> Column:
 
 
 def digest_halves(fields: Iterable[T.StructField]) -> list[Column]:
-    """128 bits that stand for the fields' values. As two numbers they can be aggregated without sorting."""
+    """128 bits that stand for the fields' values. As two numbers they can be aggregated without sorting.
 
-    def value(field: T.StructField) -> str:
+    Each value is hashed after its name, and a null one not at all. So a stored digest stays right when the table
+    gains a column.
+    """
+    flat, nested = "", []
+    for field in _by_name(fields):
         name = quoted(field.name)
-        # Hashing skips the nulls inside an array or struct, and JSON doesn't.
-        return name if isinstance(field.dataType, T.AtomicType) else f"to_json({name})"
-
-    values = "".join(f", {value(field)}, isnull({quoted(field.name)})" for field in fields)
-    return [F.expr(f"xxhash64({seed}{values})") for seed in (1, 2)]
+        if isinstance(field.dataType, (T.StructType, T.ArrayType, T.MapType, T.VariantType)):
+            nested.append(_named(F.col(name), field))
+        else:
+            flat += f", if({name} IS NULL, NULL, {crc32(field.name.encode())}L), {name}"
+    return [F.xxhash64(F.expr(f"xxhash64({seed}{flat})"), *nested) for seed in (1, 2)]

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 # Spark accepts single quotes and NaN by default; JSON doesn't.
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_SCALAR = r"true|false|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
 _CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 
@@ -44,10 +45,26 @@ def is_json(text: Column | str) -> Column:
     return in_object["parsed"].isNotNull() & elements.eqNullSafe(1)
 
 
+def parse_whole(text: Column | str) -> Column:
+    """The text as a variant, or null unless it is one JSON value with nothing after it and of at most 128 MB.
+
+    One pass does both. The text is parsed in an array before its own hash, which it can't contain, so the hash comes
+    second only if the text was one whole value. An object may repeat a name if the session has ``REPEATED_NAMES``.
+    """
+
+    def checked(whole: Column) -> Column:
+        seal = F.xxhash64(whole)
+        parsed = F.array(F.try_parse_json(F.concat(F.lit("["), whole, F.lit(","), seal.cast("string"), F.lit("]"))))
+        is_sealed = F.filter(parsed, lambda both: F.try_variant_get(both, "$[1]", "bigint") == seal)
+        return F.try_variant_get(F.get(is_sealed, 0), "$[0]", "variant")
+
+    return F.transform(F.array(text), checked)[0]
+
+
 def tag_scalars(json: Column | str) -> Column:
-    """Valid JSON text with its numbers, booleans and look-alike strings replaced by tagged strings."""
+    """The text with its numbers, booleans and look-alike strings replaced by tagged strings. It stays valid or not."""
     # A leading escape could stand for any character, so it counts as a look-alike too.
-    next_scalar = _skip_to(r"|{\[\\") + rf'(?:"({_CONTENT})"|([-+.\w]++))'
+    next_scalar = _skip_to(r"|{\[\\") + rf'(?:"({_CONTENT})"|({_SCALAR})(?=\s*+(?:[,\]}}]|\z)))'
     return F.regexp_replace(json, next_scalar, '$1"|$3|$2"')
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,9 @@ from pyspark.sql import types as T
 
 from bronzegate.errors import SchemaMismatch
 from bronzegate.functions.columns import quoted
+from bronzegate.functions.nested import conform, field_paths, same_type, widened_type
+
+_HIDDEN = "_business_"
 
 
 def check_columns(subject: str, source: Iterable[str], target: Iterable[str]) -> None:
@@ -21,29 +24,64 @@ def check_columns(subject: str, source: Iterable[str], target: Iterable[str]) ->
 
 
 def align_schema(rows: DataFrame, schema: T.StructType, on_error: Literal["fail", "null"] = "fail") -> DataFrame:
-    """Cast and reorder typed rows to a schema with the same column names.
+    """Cast and reorder typed rows to a schema with the same names, matching the fields of structs by name too.
 
     A value that can't be cast fails the job or becomes null, whatever the session's ANSI setting.
     """
-    check_columns("rows", rows.columns, schema.names)
+    check_columns("rows", field_paths(rows.schema), field_paths(schema))
+
+    def cast(value: Column, data_type: T.DataType, path: str) -> Column:
+        if on_error == "null":
+            return value.try_cast(data_type)
+        problem = F.concat(F.lit(f"{path} is {data_type.simpleString()}, not "), value.cast("string"))
+        return F.when(value.isNotNull(), F.coalesce(value.try_cast(data_type), F.raise_error(problem)))
 
     def aligned(field: T.StructField) -> Column:
-        value = F.col(quoted(field.name))
-        if rows.schema[field.name].dataType == field.dataType:
+        value, given = F.col(quoted(field.name)), rows.schema[field.name].dataType
+        if same_type(given, field.dataType):
             return value
-        cast = value.try_cast(field.dataType)
-        if on_error == "fail":
-            problem = F.concat(F.lit(f"{field.name} is {field.dataType.simpleString()}, not "), value.cast("string"))
-            cast = F.when(value.isNotNull(), F.coalesce(cast, F.raise_error(problem)))
-        return cast.alias(field.name)
+        return conform(value, given, field.dataType, field.name, cast).alias(field.name)
 
     return rows.select(*map(aligned, schema))
 
 
 def pad_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the fields of the schema that the rows lack, as nulls."""
-    absent = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in rows.columns}
-    return rows.withColumns(absent) if absent else rows
+    """Add the fields of the schema that the rows lack, as nulls, at any depth."""
+    given, changed = {field.name: field.dataType for field in rows.schema}, {}
+    for field in schema:
+        if field.name not in given:
+            changed[field.name] = F.lit(None).cast(field.dataType)
+        elif any(field_paths(field.dataType)) and not same_type(given[field.name], field.dataType):
+            wider = widened_type(given[field.name], field.dataType, field.name)
+            changed[field.name] = conform(F.col(quoted(field.name)), given[field.name], wider)
+    return rows.withColumns(changed) if changed else rows
+
+
+def narrow_columns(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Only the fields of the schema, at any depth."""
+
+    def narrowed(field: T.StructField) -> Column | str:
+        name, given = quoted(field.name), rows.schema[field.name].dataType
+        if same_type(given, field.dataType):
+            return name
+        return conform(F.col(name), given, field.dataType).alias(field.name)
+
+    return rows.select(*map(narrowed, schema))
+
+
+def hidden_name(name: str, working: Collection[str]) -> str:
+    """What a business column is called while there are ``working`` columns, one of which may have its name."""
+    return _HIDDEN + name if name.lower() in working else name
+
+
+def own_name(name: str) -> str:
+    return name.removeprefix(_HIDDEN)
+
+
+def with_own_names(rows: DataFrame) -> DataFrame:
+    """Give hidden columns their names back. A column that has such a name makes way, and gets a leading underscore."""
+    taken = {own_name(name).lower() for name in rows.columns if name != own_name(name)}
+    return rows.toDF(*[f"_{name}" if name in taken else own_name(name) for name in rows.columns]) if taken else rows
 
 
 def nullable(schema: T.StructType) -> T.StructType:

@@ -16,9 +16,24 @@ from bronzegate.session import concurrently
 from bronzegate.storage.tables import Lakehouse, Table
 
 
+def table_of(lake: Lakehouse, declaration: Declaration, suffix: str = "") -> Table:
+    """The declared table, or one that lies beside it under a longer name."""
+    return lake.schema(declaration.schema_name).table(declaration.name + suffix)
+
+
 def provision(lake: Lakehouse, declarations: Iterable[Declaration]) -> list[Table]:
-    """Create the tables that are missing and add missing columns to the others. This can be repeated."""
-    return [lake.table(table.name).declare(table.schema, table.partition_by) for table in declarations]
+    """Create the tables that are missing and add missing fields to the others, at any depth. This can be repeated.
+
+    If any table would change a type, all are left as they were.
+    """
+    tables = [(table_of(lake, declaration), declaration) for declaration in declarations]
+    for table, declaration in tables:
+        if table.exists():
+            table.missing_fields(declaration.schema)
+    return [
+        table.declare(one.schema, one.partition_by, searched_by=one.key if one.searched_by_key else ())
+        for table, one in tables
+    ]
 
 
 def import_rows(lake: Lakehouse, contents: Mapping[Declaration, DataFrame]) -> list[Table]:

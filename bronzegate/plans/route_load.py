@@ -25,7 +25,7 @@ from bronzegate.operators.lineage import LINEAGE, WRITER, stamp_lineage
 from bronzegate.operators.records import flag_outside_window, is_loadable
 from bronzegate.operators.schemas import align_schema
 from bronzegate.operators.statistics import load_records, stats_documents
-from bronzegate.plans.provisioning import provision
+from bronzegate.plans.provisioning import provision, table_of
 from bronzegate.plans.statistics_log import publish_or_warn
 from bronzegate.plans.table_writes import partitions_of, replace_run_rows, upsert_into
 from bronzegate.runs import MAX_RUNS, DateWindow, Run
@@ -150,7 +150,7 @@ class RouteLoader:
         outcomes = [self.publish(staged) for staged in stages]
         if stopped := routes[len(accepted) :]:
             outcomes += [self._refusal(run, stopped[0]), *(RouteOutcome(route, SKIPPED) for route in stopped[1:])]
-        volumes = concurrently(self.lake.spark, [self.lake.table(route).volume for route in routes])
+        volumes = concurrently(self.lake.spark, [self._table(route).volume for route in routes])
         report = LoadReport(run, [replace(outcome, volume=volume) for outcome, volume in zip(outcomes, volumes)])
         if accepted and not stopped:
             report_statistics(self.lake, report, self.assessed, self.schema_name)
@@ -164,8 +164,11 @@ class RouteLoader:
         delivery = self.deliveries.get((run.run_id, route))
         return delivery is not None and delivery.status == "sound"
 
+    def _table(self, route: str, suffix: str = "") -> Table:
+        return table_of(self.lake, self.declarations[route], suffix)
+
     def _later_run(self, run: Run, route: str) -> str | None:
-        last = self.lake.table(route).get_property(_LAST_RUN)
+        last = self._table(route).get_property(_LAST_RUN)
         return last if last and int(last) > run.run_id else None
 
     def _accepts(self, run: Run, route: str) -> bool:
@@ -177,9 +180,9 @@ class RouteLoader:
         pages = self.log.complete_pages().where((F.col("run_id") == run.run_id) & (F.col("paging") == "counted"))
         typed = self.log.typed_records(pages, declaration)
         if day := declaration.day_column:
-            window = choose_window(self.lake.table(route), run)
+            window = choose_window(self._table(route), run)
             typed = flag_outside_window(typed, day, window.contains(day_date(day)))
-        stage = self.lake.table(f"{route}_stage")
+        stage = self._table(route, "_stage")
         rows = stamp_lineage(typed.select(*declaration.columns, *_PLACE, "problems"), run)
         _, seen = observed(rows, stage.recreate, records=F.count("*"), loadable=F.count_if(is_loadable()))
         return Staged(run, declaration, stage.read(), seen["records"], seen["loadable"])
@@ -187,7 +190,7 @@ class RouteLoader:
     def publish(self, staged: Staged) -> RouteOutcome:
         """Write the loadable records to the target and the others to the quarantine."""
         declaration = staged.declaration
-        target = self.lake.table(declaration.name)
+        target = self._table(declaration.name)
         loadable = staged.rows.where(is_loadable())
         if self.merge_by_key:
             loadable = latest_per_key(loadable, declaration.key, _PLACE)
@@ -208,7 +211,7 @@ class RouteLoader:
 
         quarantine = partial(
             replace_run_rows,
-            self.lake.table(f"{declaration.name}_quarantine"),
+            self._table(declaration.name, "_quarantine"),
             staged.rows.where(~is_loadable()),
             staged.run,
             known_empty=staged.loadable == staged.records,

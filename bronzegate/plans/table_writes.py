@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import quoted
 from bronzegate.operators.changes import upsert
-from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage
 from bronzegate.operators.schemas import nullable, pad_columns
 from bronzegate.runs import Run
+from bronzegate.storage.key_search import find_rows
 from bronzegate.storage.scratch import collect_small, observed
 from bronzegate.storage.tables import MAX_PARTITIONS, Table
 
@@ -49,13 +49,13 @@ def upsert_into(table: Table, rows: DataFrame, key: Sequence[str], keys_move: bo
     """Replace the stored rows with the keys of ``rows``, rewriting only the partitions concerned.
 
     ``rows`` is read several times. Pass ``keys_move=False`` if a key determines its partition; that
-    saves the search of the whole table for keys that now belong elsewhere.
+    saves the search for keys that now belong elsewhere.
     """
     current = table.read()
     if not table.layout.partition_by:
         table.replace(upsert(current, rows, key))
         return
-    moved = attach(current, rows.select(*map(quoted, key)), key, "semi") if keys_move else rows.limit(0)
+    moved = find_rows(table, rows, key) if keys_move else rows.limit(0)
     if touched := partitions_of(table, rows.unionByName(moved)):
         merged = upsert(current.where(table.within(touched)), rows, key)
         table.replace_partitions(merged, vacate=touched if keys_move else ())

@@ -11,7 +11,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Of a name that a JSON object repeats, the last value counts. Otherwise a variant takes the object for invalid.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+# Sources written in Python are told a query's filters.
+PUSHED_FILTERS = "spark.sql.python.filterPushdown.enabled"
+
 SETTINGS = {
+    REPEATED_NAMES: "true",
+    PUSHED_FILTERS: "true",
     "spark.sql.session.timeZone": "UTC",
     # Joins against a hot key rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
@@ -33,6 +40,12 @@ def session_builder(app_name: str = "bronzegate") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def require(spark: SparkSession, setting: str) -> SparkSession:
+    """Give a session that was built elsewhere one of the ``SETTINGS``, without which a result would be wrong."""
+    spark.conf.set(setting, SETTINGS[setting])
+    return spark
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together and return their results in order.
 

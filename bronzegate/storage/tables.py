@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from decimal import ROUND_HALF_EVEN, Decimal
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzegate.errors import IncompatibleChange, SchemaMismatch
-from bronzegate.functions.columns import quoted
+from bronzegate.functions.columns import quoted, sql_literal
+from bronzegate.functions.fingerprints import DIGEST, digest_halves
+from bronzegate.functions.nested import conform, field_paths, same_type, widened_type
 from bronzegate.storage.scratch import collect_small, observed, scratch_path
 
 # Partition values are collected, as the catalog itself does, so their number is checked.
@@ -34,12 +36,6 @@ _NOTED_VOLUME = "rows_and_bytes"
 Partition = tuple[str | None, ...]
 
 
-def _literal(value: Any) -> str:
-    if value is None:
-        return "NULL"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
-
 def _definitions(fields: Iterable[T.StructField]) -> str:
     return T.StructType([T.StructField(field.name, field.dataType) for field in fields]).toDDL()
 
@@ -49,6 +45,31 @@ def _partition(values: Iterable[Any]) -> Partition:
     return tuple(None if value in (None, "", _NULL_PARTITION) else str(value) for value in values)
 
 
+def _bloom_filters(columns: Sequence[str]) -> dict[str, str]:
+    """Writer options for filters that fit their row group, and seldom err even when probed with thousands of keys."""
+    options = {"adaptive.enabled": "true", "max.bytes": str(16 << 20)} if columns else {}
+    for name in columns:
+        options |= {f"enabled#{name}": "true", f"fpp#{name}": "1e-7", f"candidates.number#{name}": "15"}
+    return {f"parquet.bloom.filter.{name}": value for name, value in options.items()}
+
+
+def _assignments(values: Mapping[str, str]) -> str:
+    return ", ".join(f"{sql_literal(name)} = {sql_literal(value)}" for name, value in values.items())
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Rows dealt into ``count`` sorted buckets by their ``key``, each with a digest of its other columns.
+
+    A join or an aggregate on the key then needs no shuffle of the table, and a comparison reads only keys and digests.
+    The digest leaves out the ``undigested`` ones. A task reads a whole bucket, so allow a gigabyte each.
+    """
+
+    key: tuple[str, ...]
+    count: int
+    undigested: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Layout:
     """What the catalog knows about a table. ``schema`` has the declared order and nullability."""
@@ -58,6 +79,7 @@ class Layout:
     partition_by: tuple[str, ...]
     location: str
     properties: dict[str, str]
+    buckets: Buckets | None
 
 
 @dataclass(frozen=True)
@@ -99,55 +121,106 @@ class Table:
         declared = json.loads(properties.get("column_order", "[]"))
         required = json.loads(properties.get("required_columns", "[]"))
         order = [name for name in dict.fromkeys([*declared, *stored.names]) if name in stored.names]
-        schema = T.StructType([T.StructField(name, stored[name].dataType, name not in required) for name in order])
-        return Layout(
-            schema, stored.names, tuple(details.get("partition_columns", ())), details["location"], properties
-        )
-
-    def declare(self, schema: T.StructType, partition_by: Sequence[str] | None = None) -> Table:
-        """Create the table, or add the columns that it lacks; stored rows show null in those.
-
-        Columns that the schema omits stay. A change of type or partitioning is refused before
-        anything is altered, and ``partition_by=None`` accepts whatever partitioning there is.
+        fields = [T.StructField(name, stored[name].dataType, name not in required) for name in order]
+        buckets = None
+        if "undigested" in properties:
+            undigested = tuple(json.loads(properties["undigested"]))
+            buckets = Buckets(tuple(details["bucket_columns"]), details["num_buckets"], undigested)
+            fields = [field for field in fields if field.name not in DIGEST]
+        partition_by = tuple(details.get("partition_columns", ()))
+        return Layout(T.StructType(fields), stored.names, partition_by, details["location"], properties, buckets)
+
+    def declare(
+        self,
+        schema: T.StructType,
+        partition_by: Sequence[str] | None = None,
+        buckets: Buckets | None = None,
+        searched_by: Sequence[str] = (),
+    ) -> Table:
+        """Create the table, or add the fields that it lacks, at any depth; stored rows show null in those.
+
+        No file is rewritten, and fields that the schema omits stay. A change of type, partitioning or buckets is
+        refused before anything is altered; None accepts whatever partitioning or buckets there are. A new table keeps
+        Bloom filters for the columns that it is ``searched_by``.
         """
         if not self.exists():
-            partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_definitions(schema)}) USING parquet "
-                f"OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} TBLPROPERTIES ("
-                f"column_order = {_literal(json.dumps(schema.names))}, "
-                f"required_columns = {_literal(json.dumps([field.name for field in schema if not field.nullable]))})"
-            )
+            self._create(schema, partition_by, buckets, searched_by)
             return self
-        added = self.missing_fields(schema)
-        if partition_by is not None and tuple(partition_by) != self.layout.partition_by:
-            raise IncompatibleChange(f"{self.name} is partitioned by {list(self.layout.partition_by)}")
-        if added:
-            known = self.layout.schema.names
-            order = schema.names if set(known) <= set(schema.names) else [*known, *(field.name for field in added)]
-            self.set_property("column_order", json.dumps(order))
+        known = self.layout
+        wider = widened_type(known.schema, schema, self.name)
+        if partition_by is not None and tuple(partition_by) != known.partition_by:
+            raise IncompatibleChange(f"{self.name} is partitioned by {list(known.partition_by)}")
+        if buckets not in (None, known.buckets):
+            raise IncompatibleChange(f"{self.name} has {known.buckets or 'no buckets'}")
+        grown = {
+            field.name: wider[field.name]
+            for field in known.schema
+            if set(field_paths(field.dataType)) != set(field_paths(wider[field.name].dataType))
+        }
+        if grown:
+            self._retype(T.StructType([grown.get(one.name, one) for one in self.spark.table(self.identifier).schema]))
+        if added := [field for field in wider if field.name not in known.schema.names]:
+            self.set_property("column_order", json.dumps(wider.names))
             self._alter(f"ADD COLUMNS ({_definitions(added)})")
         return self
 
-    def missing_fields(self, schema: T.StructType) -> list[T.StructField]:
-        """The fields that the table lacks; raises if one that it has would change its type."""
-        types = {field.name: field.dataType.simpleString() for field in self.layout.schema}
-        for field in schema:
-            wanted = field.dataType.simpleString()
-            if types.get(field.name, wanted) != wanted:
-                raise IncompatibleChange(f"{self.name}.{field.name} is {types[field.name]}, not {wanted}")
-        return [field for field in schema if field.name not in types]
+    def _create(
+        self,
+        schema: T.StructType,
+        partition_by: Sequence[str] | None,
+        buckets: Buckets | None,
+        searched_by: Sequence[str],
+    ) -> None:
+        fields, clauses = list(schema), []
+        noted = {"column_order": schema.names, "required_columns": [one.name for one in schema if not one.nullable]}
+        if partition_by:
+            clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
+        if buckets:
+            key = ", ".join(map(quoted, buckets.key))
+            clauses.append(f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets.count} BUCKETS")
+            fields += [T.StructField(name, T.LongType()) for name in DIGEST]
+            noted["undigested"] = buckets.undigested
+        if searched_by:
+            noted["searched_by"] = list(searched_by)
+        options = {"partitionOverwriteMode": "dynamic"} | _bloom_filters(searched_by)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({_definitions(fields)}) USING parquet "
+            f"OPTIONS ({_assignments(options)}) {' '.join(clauses)} "
+            f"TBLPROPERTIES ({_assignments({name: json.dumps(value) for name, value in noted.items()})})"
+        )
+
+    def _retype(self, stored: T.StructType) -> None:
+        """Give the catalog a schema with more inner fields, in one step.
+
+        Parquet reads old files by name under such a schema. But SQL has no statement to set it, and dropping the table
+        to create it again would put its files at risk. So this calls what ``ADD COLUMNS`` itself calls.
+        """
+        state = self.spark._jsparkSession.sessionState()
+        table = state.sqlParser().parseTableIdentifier(self.identifier)
+        state.catalog().alterTableSchema(table, self.spark._jsparkSession.parseDataType(stored.json()))
+        self._layout = None
+        self._refresh()
+
+    def missing_fields(self, schema: T.StructType) -> set[str]:
+        """The dotted names of the fields that the table lacks; raises if one that it has would change its type."""
+        known = self.layout.schema
+        return set(field_paths(widened_type(known, schema, self.name))) - set(field_paths(known))
 
     def set_property(self, name: str, value: str) -> None:
+        self.set_properties({name: value})
+
+    def set_properties(self, values: Mapping[str, str]) -> None:
         known = self._layout
-        self._alter(f"SET TBLPROPERTIES ({_literal(name)} = {_literal(value)})")
-        if known and name not in ("column_order", "required_columns"):
-            self._layout = replace(known, properties=known.properties | {name: value})
+        self._alter(f"SET TBLPROPERTIES ({_assignments(values)})")
+        if known and not values.keys() & {"column_order", "required_columns"}:
+            self._layout = replace(known, properties={**known.properties, **values})
 
     def get_property(self, name: str) -> str | None:
         return self.layout.properties.get(name)
 
-    def read(self) -> DataFrame:
+    def read(self, digest: bool = False) -> DataFrame:
+        """The rows in declared order. Those of a bucketed table can be followed by their ``DIGEST``."""
+
         def restored(field: T.StructField) -> str:
             name = quoted(field.name)
             # Empty text is stored in the null partition. A required column can only have meant the former.
@@ -155,7 +228,8 @@ class Table:
                 return f"coalesce({name}, '') AS {name}"
             return name
 
-        return self.spark.table(self.identifier).selectExpr(*map(restored, self.layout.schema))
+        more = DIGEST if digest and self.layout.buckets else []
+        return self.spark.table(self.identifier).selectExpr(*map(restored, self.layout.schema), *more)
 
     def partitions(self) -> list[Partition]:
         """The values of every partition, as text, from the catalog alone."""
@@ -167,7 +241,7 @@ class Table:
         """A filter for the rows of these partitions, which Spark applies without opening other files."""
         names = ", ".join(f"coalesce(cast({quoted(name)} AS string), '')" for name in self.layout.partition_by)
         wanted = ", ".join(
-            f"array({', '.join(_literal(value or '') for value in _partition(values))})" for values in partitions
+            f"array({', '.join(sql_literal(value or '') for value in _partition(values))})" for values in partitions
         )
         return F.expr(f"array({names}) IN ({wanted})" if wanted else "false")
 
@@ -213,22 +287,34 @@ class Table:
         self._prepared(rows).write.insertInto(self.identifier)
         self._refresh()
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, in_buckets: bool = False) -> None:
         """Replace every row. The rows may be computed from the table itself.
 
-        An unpartitioned table alternates between two folders, so readers and a failed write see
-        the old rows until the catalog points at the new ones.
+        An unpartitioned table alternates between two folders, so readers and a failed write see the old rows until the
+        catalog points at the new ones. Rows that already lie ``in_buckets``, one to a task, aren't dealt out again.
         """
         if self.layout.partition_by:
-            self.replace_partitions(rows, vacate=self.partitions())
+            self.replace_partitions(rows, self.partitions(), in_buckets)
             return
         self._forget_volume()
-        live = self.layout.location
+        layout, live = self.layout, self.layout.location
         spare = live.removesuffix(_SPARE_SUFFIX) if live.endswith(_SPARE_SUFFIX) else live + _SPARE_SUFFIX
-        self._prepared(rows).write.mode("overwrite").parquet(spare)
-        self._alter(f"SET LOCATION {_literal(spare)}")
+        filters = _bloom_filters(json.loads(layout.properties.get("searched_by", "[]")))
+        writer = self._prepared(rows, in_buckets).write.mode("overwrite").format("parquet").options(**filters)
+        if layout.buckets:
+            # Spark writes buckets only for a table. This one is external, so dropping it leaves the files.
+            successor = f"{self.identifier[:-1]}__successor`"
+            writer = writer.bucketBy(layout.buckets.count, *layout.buckets.key).sortBy(*layout.buckets.key)
+            writer.saveAsTable(successor, path=spare)
+            self.spark.sql(f"DROP TABLE {successor}")
+        else:
+            writer.save(spare)
+        self._alter(f"SET LOCATION {sql_literal(spare)}")
+        self._layout = replace(layout, location=spare)
 
-    def replace_partitions(self, rows: DataFrame, vacate: Iterable[Sequence[Any]] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, vacate: Iterable[Sequence[Any]] = (), in_buckets: bool = False
+    ) -> None:
         """Replace the partitions that the rows fall in, and leave the files of all others alone.
 
         Partitions named in ``vacate`` are dropped unless the rows fill them.
@@ -243,15 +329,15 @@ class Table:
         vacate = set(map(_partition, vacate))
         if vacate:
             filled = F.collect_set(F.when(self.within(vacate), F.struct(*map(quoted, self.layout.partition_by))))
-            _, seen = observed(self._prepared(rows), overwrite, filled=filled)
+            _, seen = observed(self._prepared(rows, in_buckets), overwrite, filled=filled)
             self.drop_partitions(vacate - set(map(_partition, seen["filled"])))
         else:
-            overwrite(self._prepared(rows))
+            overwrite(self._prepared(rows, in_buckets))
         self._refresh()
 
     def drop_partitions(self, partitions: Iterable[Sequence[Any]]) -> None:
         specs = [
-            ", ".join(f"{quoted(name)} = {_literal(value)}" for name, value in zip(self.layout.partition_by, values))
+            ", ".join(f"{quoted(name)} = {sql_literal(value)}" for name, value in zip(self.layout.partition_by, values))
             for values in map(_partition, partitions)
         ]
         if specs:
@@ -264,21 +350,29 @@ class Table:
         self._layout = None
         self._refresh()
 
-    def _prepared(self, rows: DataFrame) -> DataFrame:
-        """The rows in stored column order, checked, and grouped so that partitions get few files."""
+    def _prepared(self, rows: DataFrame, in_buckets: bool = False) -> DataFrame:
+        """The rows in stored order at every depth, checked, and grouped so that few files are written."""
         layout = self.layout
-        given, wanted = set(rows.columns), set(layout.stored_order)
+        given, wanted = set(field_paths(rows.schema)), set(field_paths(layout.schema))
         if given != wanted:
             raise SchemaMismatch(self.name, given - wanted, wanted - given)
         self.missing_fields(rows.schema)
+        for field in layout.schema:
+            if not same_type(own := rows.schema[field.name].dataType, field.dataType):
+                rows = rows.withColumn(field.name, conform(F.col(quoted(field.name)), own, field.dataType))
+        if buckets := layout.buckets:
+            digested = [field for field in layout.schema if field.name not in (*buckets.key, *buckets.undigested)]
+            rows = rows.withColumns(dict(zip(DIGEST, digest_halves(digested))))
 
         def checked(name: str) -> str:
-            if layout.schema[name].nullable:
+            if name not in layout.schema.names or layout.schema[name].nullable:
                 return quoted(name)
-            refusal = _literal(f"{self.name}.{name} is required, but a row has null in it")
+            refusal = sql_literal(f"{self.name}.{name} is required, but a row has null in it")
             return f"coalesce({quoted(name)}, raise_error({refusal})) AS {quoted(name)}"
 
         rows = rows.selectExpr(*map(checked, layout.stored_order))
+        if buckets:
+            return rows if in_buckets else rows.repartition(buckets.count, *map(quoted, buckets.key))
         # Unlike repartition, a rebalance splits a partition that holds much of the data over many tasks.
         return rows.hint("rebalance", *layout.partition_by) if layout.partition_by else rows
 
@@ -299,7 +393,7 @@ class Lakehouse:
         self.location = location.rstrip("/")
         self._tables: dict[str, Table] = {}
         self._schemas: dict[str, Lakehouse] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_literal(self.location)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -310,8 +404,10 @@ class Lakehouse:
         """The same tables with nothing remembered about them, as a restarted job would find them."""
         return Lakehouse(self.spark, self.database, self.location)
 
-    def schema(self, name: str) -> Lakehouse:
+    def schema(self, name: str | None) -> Lakehouse:
         """A group of tables with a database and a folder of their own, so that two groups can share a name."""
+        if name is None:
+            return self
         if name not in self._schemas:
             self._schemas[name] = Lakehouse(self.spark, f"{self.database}_{name}", f"{self.location}/schemas.d/{name}")
         return self._schemas[name]
