@@ -2,7 +2,10 @@
 
 Both sides are narrowed to keys and digests, united and aggregated by key. That takes one shuffle, and
 a key with a third of the rows, such as the null key of a broken extract, is collapsed before it.
-Whole rows are then fetched only for the keys that changed.
+Whole rows are then fetched only for the keys that changed. A bucketed table isn't shuffled at all:
+the snapshot's keys are brought to its buckets, and its digests are read rather than computed.
+
+Working columns start with an underscore, so business columns may have any other name.
 """
 
 from __future__ import annotations
@@ -14,13 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null, quoted, total
-from bronzegate.functions.fingerprints import digest_halves, joined_text
+from bronzegate.functions.fingerprints import DIGEST, digest_halves, joined_text
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, WRITER, lineage_values, strip_lineage
 from bronzegate.runs import Run
 
 INSERT, UPDATE, DELETE, UNCHANGED = "Insert", "Update", "Delete", "Unchanged"
 
+# The columns that hold a key's change, and why a row was set aside.
+CHANGE, REASON = "_change", "_reason"
+
 # Keys that can't be merged: their snapshot rows are set aside and their stored rows stay.
 NULL_KEY, CONFLICT = "NullKey", "Conflict"
 
@@ -45,48 +51,56 @@ def compare_snapshot(
     key: Sequence[str],
     tracking: str | None = None,
     rewrite: Column | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
-    """One row per key of either side, with its ``change``, ``stored_rows`` and ``snapshot_rows``.
+    """One row per key of either side, with its ``CHANGE``, ``_stored_rows`` and ``_snapshot_rows``.
 
     Both frames have lineage and the same business columns. Identical snapshot rows count once. A
     stored key is updated if any business column differs, with null equal only to null, or, given a
     ``tracking`` column, only if that one differs. It is also updated if it is stored more than
-    once, or if its stored row meets ``rewrite``.
+    once, or if its stored row meets ``rewrite``. Given its number of ``buckets``, the current table
+    must come with its digest.
     """
     keys = [quoted(name) for name in key]
-    values = [field for field in strip_lineage(current).schema if field.name not in key]
-    whole = digest_halves(values)
-    compared = digest_halves([current.schema[tracking]]) if tracking else whole
+    whole = digest_halves(field for field in strip_lineage(snapshot).schema if field.name not in key)
+    new = digest_halves([snapshot.schema[tracking]]) if tracking else whole
+    old = list(map(F.col, DIGEST)) if buckets and not tracking else new
     forced = F.lit(False) if rewrite is None else rewrite
 
     def named(prefix: str, halves: Sequence[Column]) -> list[Column]:
         return [half.alias(f"{prefix}{number}") for number, half in enumerate(halves)]
 
-    stored = current.select(*keys, *named("_old", compared), forced.alias("forced"))
-    arrived = snapshot.select(*keys, *named("_new", compared), *(named("_row", whole) if tracking else []))
+    stored = current.select(*keys, *named("_old", old), forced.alias("_forced"))
+    arrived = snapshot.select(*keys, *named("_new", new), *(named("_row", whole) if tracking else []))
     row = "_row" if tracking else "_new"
-    per_key = stored.unionByName(arrived, allowMissingColumns=True).groupBy(*keys).agg(
-        F.count("_old0").alias("stored_rows"),
-        F.count("_new0").alias("snapshot_rows"),
-        F.expr("max(_old0) = max(_new0) AND max(_old1) = max(_new1)").alias("same"),
-        F.expr(f"min({row}0) != max({row}0) OR min({row}1) != max({row}1)").alias("conflict"),
-        F.bool_or("forced").alias("forced"),
-    )
+    of_stored = ["count(_old0) _stored_rows", "struct(max(_old0) a, max(_old1) b) _old", "any(_forced) _rewritten"]
+    of_arrived = ["count(_new0) _snapshot_rows", "struct(max(_new0) a, max(_new1) b) _new"]
+    of_arrived.append(f"min({row}0) != max({row}0) OR min({row}1) != max({row}1) _conflict")
+
+    def by_key(rows: DataFrame, aggregates: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+
+    if buckets:
+        # Both sides have one row per key by now, so the join has no hot one.
+        dealt = by_key(arrived, of_arrived).repartition(buckets, *keys)
+        per_key = by_key(stored, of_stored).join(dealt, list(key), "full").fillna(0, ["_stored_rows", "_snapshot_rows"])
+    else:
+        per_key = by_key(stored.unionByName(arrived, allowMissingColumns=True), of_stored + of_arrived)
     change = (
         F.when(has_null(key), NULL_KEY)
-        .when(F.col("conflict"), CONFLICT)
-        .when(F.col("stored_rows") == 0, INSERT)
-        .when(F.col("snapshot_rows") == 0, DELETE)
-        .when(F.col("forced") | (F.col("stored_rows") > 1) | ~F.col("same"), UPDATE)
+        .when(F.col("_conflict"), CONFLICT)
+        .when(F.col("_stored_rows") == 0, INSERT)
+        .when(F.col("_snapshot_rows") == 0, DELETE)
+        .when(F.expr("_rewritten OR _stored_rows > 1 OR _old != _new"), UPDATE)
         .otherwise(UNCHANGED)
     )
-    return per_key.select(*keys, change.alias("change"), "stored_rows", "snapshot_rows")
+    return per_key.select(*keys, change.alias(CHANGE), "_stored_rows", "_snapshot_rows")
 
 
 def changed_bytes(key: Sequence[str]) -> Column:
     """An aggregate over ``compare_snapshot``: the size of the keys that ``ChangeSet`` joins back."""
     size = F.octet_length(joined_text([F.col(quoted(name)) for name in key])) + _BYTES_PER_FIELD * (len(key) + 1)
-    return total(F.when(F.col("change") != UNCHANGED, size))
+    return total(F.when(F.col(CHANGE) != UNCHANGED, size))
 
 
 @dataclass(frozen=True)
@@ -95,7 +109,8 @@ class ChangeSet:
 
     Unchanged keys may be left out. Given ``changed_bytes`` as measured by the aggregate of that name,
     a small change is broadcast, and then neither side is shuffled. Only if the snapshot has ``repeats``
-    of a row that is written do the written rows need one.
+    of a row that is written do the written rows need one. Of a table with ``buckets`` the stored rows stay
+    where they are however large the change is, and the merged rows come bucket by bucket.
     """
 
     keys: DataFrame
@@ -104,28 +119,46 @@ class ChangeSet:
     snapshot: DataFrame
     changed_bytes: int | None = None
     repeats: bool = True
+    buckets: int | None = None
+
+    @property
+    def _is_small(self) -> bool:
+        return self.changed_bytes is not None and self.changed_bytes <= MAX_BROADCAST_BYTES
+
+    def _keys_with(self, changes: Sequence[str]) -> DataFrame:
+        return self.keys.where(F.col(CHANGE).isin(*changes)).select(*map(quoted, self.key), CHANGE)
 
     def _rows_of(self, rows: DataFrame, changes: Sequence[str], how: str) -> DataFrame:
-        lookup = self.keys.where(F.col("change").isin(*changes)).select(*map(quoted, self.key), "change")
-        is_small = self.changed_bytes is not None and self.changed_bytes <= MAX_BROADCAST_BYTES
-        return attach(rows, F.broadcast(lookup) if is_small else lookup, self.key, how)
+        lookup = self._keys_with(changes)
+        return attach(rows, F.broadcast(lookup) if self._is_small else lookup, self.key, how)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, *map(quoted, self.key))
+
+    def _by_bucket(self, how: str) -> DataFrame:
+        # These keys are never null, and only a plain equality matches the buckets.
+        return self.current.join(self._dealt(self._keys_with([UPDATE, DELETE])).hint("merge"), list(self.key), how)
 
     def replaced(self) -> DataFrame:
-        """The stored rows that are updated or deleted, with their ``change``."""
+        """The stored rows that are updated or deleted, with their ``CHANGE``."""
+        if self.buckets and not self._is_small:
+            return self._by_bucket("inner")
         return self._rows_of(self.current, [UPDATE, DELETE], "inner")
 
     def written(self) -> DataFrame:
         """The snapshot rows that are inserted or replace stored ones."""
         rows = self._rows_of(self.snapshot, [INSERT, UPDATE], "semi")
-        return rows.distinct() if self.repeats else rows
+        return rows.dropDuplicates(list(self.key)) if self.repeats else rows
 
     def merged(self) -> DataFrame:
         """The table afterwards. Rows that aren't written keep their old lineage."""
+        if self.buckets:
+            return self._by_bucket("anti").unionByName(self._dealt(self.written()))
         return self._rows_of(self.current, [UPDATE, DELETE], "anti").unionByName(self.written())
 
     def rejected(self) -> DataFrame:
-        """The snapshot rows that can't be merged, with the ``reason``."""
-        return self._rows_of(self.snapshot, [NULL_KEY, CONFLICT], "inner").withColumnRenamed("change", "reason")
+        """The snapshot rows that can't be merged, with the ``REASON``."""
+        return self._rows_of(self.snapshot, [NULL_KEY, CONFLICT], "inner").withColumnRenamed(CHANGE, REASON)
 
 
 def _as_history(
@@ -143,7 +176,7 @@ def _as_history(
 
 def history_rows(replaced: DataFrame, run: Run, columns: Sequence[str]) -> DataFrame:
     """Replaced rows as history: the archiving run's lineage, the operation, then the row as it was."""
-    return _as_history(replaced, F.lit(run.run_id), lineage_values(run), F.col("change"), columns)
+    return _as_history(replaced, F.lit(run.run_id), lineage_values(run), F.col(CHANGE), columns)
 
 
 def empty_history(current: DataFrame) -> DataFrame:

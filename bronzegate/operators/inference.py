@@ -66,17 +66,24 @@ def infer_text_types(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """The names, with a numbered suffix on each that an earlier one equals in any case."""
+    taken, distinct = set(), []
+    for name in names:
+        choices = chain([name], (f"{name}_{number}" for number in count(2)))
+        distinct.append(next(choice for choice in choices if choice.lower() not in taken))
+        taken.add(distinct[-1].lower())
+    return distinct
+
+
 def read_inferred(records: DataFrame, *columns: str) -> DataFrame:
     """Tagged ``record`` maps as a table: the given columns, then every field by name, in its inferred type.
 
     The records are read twice. A field whose name is taken, even in another case, gets a numbered suffix.
     """
     found = sorted(collect_small(infer_json_types(records, []), MAX_FIELDS, "fields"), key=lambda row: row.field)
-    taken, values = {name.lower() for name in columns}, []
-    for row in found:
-        names = chain([row.field], (f"{row.field}_{number}" for number in count(2)))
-        name = next(name for name in names if name.lower() not in taken)
-        taken.add(name.lower())
+    names, values = distinct_names([*columns, *(row.field for row in found)])[len(columns) :], []
+    for row, name in zip(found, names):
         text = raw_text(F.col("record")[row.field])
         values.append(text.cast("string" if row.inferred_type == "void" else row.inferred_type).alias(name))
     return records.select(*columns, *values)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null
 from bronzegate.functions.fingerprints import safe_hash
-from bronzegate.operators.changes import CONFLICT, DELETE, INSERT, NULL_KEY, UPDATE
+from bronzegate.operators.changes import CONFLICT, DELETE, INSERT, NULL_KEY, REASON, UPDATE
 from bronzegate.operators.joins import attach_measured
 from bronzegate.runs import MAX_RUNS
 from bronzegate.storage.scratch import collect_small, small_frame
@@ -47,13 +47,13 @@ class SnapshotSeries:
         return bounds.where(F.col("least") == F.col("greatest")).select("least.*")
 
     def rejected(self) -> DataFrame:
-        """The rows that a sync can't merge, with the ``reason``: a null key, or a key with differing rows."""
+        """The rows that a sync can't merge, with the ``REASON``: a null key, or a key with differing rows."""
         place = ["run_id", *self.key]
         differs = F.min(self.fingerprint()) != F.max(self.fingerprint())
         reasons = self.rows.groupBy(*place).agg(
-            F.when(has_null(self.key), NULL_KEY).when(differs, CONFLICT).alias("reason")
+            F.when(has_null(self.key), NULL_KEY).when(differs, CONFLICT).alias(REASON)
         )
-        return attach_measured(self.rows, reasons.dropna(subset="reason"), place, "inner")
+        return attach_measured(self.rows, reasons.dropna(subset=REASON), place, "inner")
 
     def fingerprint(self) -> Column:
         """32 bytes that stand for a whole row, so that comparisons shuffle only keys and these."""

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from bronzegate.declarations import Entity
-from bronzegate.plans.entity_sync import EntitySync, SyncReport
+from bronzegate.plans.entity_sync import EntitySync, ScopeParameters, SyncReport
 from bronzegate.plans.table_writes import replace_run_rows
 from bronzegate.runs import Run
 from bronzegate.sources.clients import EntityClient
@@ -24,6 +24,7 @@ def fetch_and_sync(
     client: EntityClient,
     tenants: DataFrame,
     connections: int | None = None,
+    scope_parameters: ScopeParameters | None = None,
 ) -> SyncReport:
     """Fetch and sync the entities of all ``tenants``, which has ``tenant_id`` and whatever a request needs.
 
@@ -32,4 +33,4 @@ def fetch_and_sync(
     """
     responses = fetch_entities(tenants, run, entities, client, connections)
     replace_run_rows(lake.table(RESPONSES), responses, run)
-    return EntitySync(lake, responses, entities).run(run)
+    return EntitySync(lake, responses, entities).run(run, scope_parameters)

@@ -2,16 +2,16 @@
 
 All tenants of an entity share one table, keyed by ``tenant_id`` and the entity's key. A run syncs
 the tenants with a valid snapshot in one scoped merge, so its number of Spark jobs doesn't grow with
-the tenants, and one tenant's bad list leaves that tenant as it was and stops nobody else. The table is
-split into buckets of tenants, and a bucket without a change keeps its files.
+the tenants, and one tenant's bad list leaves that tenant as it was and stops nobody else.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,14 +20,15 @@ from pyspark.sql import types as T
 from bronzegate.declarations import Entity
 from bronzegate.errors import RunFailed
 from bronzegate.functions.columns import quoted
-from bronzegate.operators.changes import COUNTED_CHANGES, upsert
-from bronzegate.operators.joins import attach, union_all
+from bronzegate.operators.changes import CHANGE, COUNTED_CHANGES, upsert
+from bronzegate.operators.joins import union_all
+from bronzegate.operators.scopes import TemplateScope
 from bronzegate.operators.statistics import load_records, stats_documents
 from bronzegate.plans.snapshot_sync import SnapshotSync, SyncCounts
 from bronzegate.plans.statistics_log import publish_statistics
 from bronzegate.runs import MAX_RUNS, Run
 from bronzegate.session import concurrently
-from bronzegate.sources.entity_responses import SNAPSHOT, STATUSES, assess_snapshots, read_elements
+from bronzegate.sources.entity_responses import SNAPSHOT, STATUSES, assess_snapshots, read_elements, snapshot_elements
 from bronzegate.storage.scratch import collect_small, materialize
 from bronzegate.storage.tables import Lakehouse
 
@@ -36,6 +37,9 @@ STEP = "bronzeStg"
 
 BUCKET = "tenant_bucket"
 
+# For each entity by its full name, the values that one run gives to the placeholders of its scope.
+ScopeParameters = Mapping[str, Mapping[str, Any]]
+
 _BUCKETS = "tenant_buckets"
 _OUTCOMES = (
     "run_id bigint, tenant_id bigint, entity string, status string, "
@@ -56,15 +60,14 @@ def entity_loads(responses: DataFrame, verdicts: DataFrame, entity: Entity) -> D
 class EntityFeed:
     """One entity's responses, validated in full before anything is written, and its tables."""
 
-    def __init__(self, lake: Lakehouse, responses: DataFrame, entity: Entity, buckets: int = 8):
+    def __init__(self, lake: Lakehouse, responses: DataFrame, entity: Entity):
         self.entity = entity
         self.responses = responses
-        self.buckets = buckets
-        home = lake.schema(entity.schema_name) if entity.schema_name else lake
-        key = [BUCKET, "tenant_id", *(name.lower() for name in entity.key)]
+        home, split_by = lake.schema(entity.schema_name), [BUCKET] if entity.tenant_buckets else []
+        key = [*split_by, "tenant_id", *(name.lower() for name in entity.key)]
         tracking = entity.tracking and entity.tracking.lower()
         self.tables = SnapshotSync(
-            home, entity.table_name, key, tracking=tracking, allow_empty=True, partition_by=[BUCKET]
+            home, entity.table_name, key, tracking=tracking, allow_empty=True, partition_by=split_by
         )
         self.outcomes = home.table(f"{entity.table_name}_outcomes")
 
@@ -87,13 +90,24 @@ class EntityFeed:
     def tenants_by_status(self, run: Run) -> dict[str, int]:
         return {row.status: row["count"] for row in self._tenants_by_status if row.run_id == run.run_id}
 
-    def sync(self, run: Run, meanwhile: Sequence[Callable[[], object]] = ()) -> SyncCounts:
-        """Sync the run's valid snapshots; other tenants keep their rows. ``meanwhile`` runs beside the archiving."""
+    def sync(
+        self, run: Run, parameters: Mapping[str, Any] | None = None, meanwhile: Sequence[Callable[[], object]] = ()
+    ) -> SyncCounts:
+        """Sync the run's valid snapshots; other tenants keep their rows. ``meanwhile`` runs beside the archiving.
+
+        The entity's scope applies only if there are ``parameters`` for it. A snapshot is judged whole; its records
+        outside the scope are then quarantined, and the stored rows outside it stay as they are.
+        """
+        if not self.outcomes.exists():
+            self.outcomes.declare(T.StructType.fromDDL(_OUTCOMES), ["run_id"])
         of_run = F.col("run_id") == run.run_id
-        tenants = self.verdicts.where(of_run & (F.col("status") == "valid")).select("tenant_id")
-        records = attach(self._elements.where(of_run & F.col("is_element")), tenants, ["tenant_id"], "semi")
-        snapshot = records.select("tenant_id", *map(quoted, self.entity.columns), self._bucket().alias(BUCKET))
-        pending = self.tables.prepare(run, snapshot, scope=tenants, check_scope=False)
+        valid = self.verdicts.where(of_run & (F.col("status") == "valid"))
+        tenants, records = valid.select("tenant_id"), snapshot_elements(self._elements.where(of_run), valid)
+        snapshot = records.select("tenant_id", *map(quoted, self.entity.columns))
+        if self.entity.tenant_buckets:
+            snapshot = snapshot.withColumn(BUCKET, self._bucket())
+        limits = [TemplateScope(self.entity.scope, parameters)] if self.entity.scope and parameters else []
+        pending = self.tables.prepare(run, snapshot, scope=[*limits, tenants], check_scope=False)
         # After the merge a retry would find nothing left to count, so the outcomes are written before it.
         steps = [partial(step, pending) for step in (self.tables.set_aside, self.tables.archive)]
         concurrently(tenants.sparkSession, [*steps, partial(self._log, run), *meanwhile])
@@ -103,10 +117,8 @@ class EntityFeed:
     def _bucket(self) -> Column:
         """A tenant's bucket. Their number is fixed by the table's first run, since tenants must not move."""
         table = self.outcomes
-        if not table.exists():
-            table.declare(T.StructType.fromDDL(_OUTCOMES), ["run_id"])
         if not table.get_property(_BUCKETS):
-            table.set_property(_BUCKETS, str(self.buckets))
+            table.set_property(_BUCKETS, str(self.entity.tenant_buckets))
         return F.pmod(F.xxhash64("tenant_id"), F.lit(int(table.get_property(_BUCKETS)))).cast("int")
 
     def tenant_rows(self) -> DataFrame:
@@ -123,7 +135,7 @@ class EntityFeed:
         """
         counted = ("inserted", "updated", "deleted")
         changes = self.tables.changes.read().groupBy("tenant_id").agg(
-            *[F.count_if(F.col("change") == COUNTED_CHANGES[name]).alias(name) for name in counted]
+            *[F.count_if(F.col(CHANGE) == COUNTED_CHANGES[name]).alias(name) for name in counted]
         )
         valid = F.col("status") == "valid"
         outcomes = self.verdicts.where(F.col("run_id") == run.run_id).join(changes, "tenant_id", "left").select(
@@ -171,16 +183,19 @@ class EntitySync:
         self.feeds = [EntityFeed(lake, responses, entity) for entity in entities]
         self.statistics = lake.table("sync_statistics")
 
-    def run(self, run: Run) -> SyncReport:
+    def run(self, run: Run, scope_parameters: ScopeParameters | None = None) -> SyncReport:
         """Sync all entities side by side, and add one statistics row for those that were synced.
 
         Refused snapshots are listed in the report. Errors don't stop the other entities either,
         and are raised together once those are done.
         """
         volumes: dict[EntityFeed, Decimal] = {}
+        scope_parameters = scope_parameters or {}
+        if unknown := scope_parameters.keys() - {feed.entity.full_name for feed in self.feeds}:
+            raise ValueError(f"there are scope parameters for {sorted(unknown)}, but no such entities")
 
         def sync(feed: EntityFeed) -> None:
-            feed.sync(run, meanwhile=[feed.tables.stage.volume])
+            feed.sync(run, scope_parameters.get(feed.entity.full_name), meanwhile=[feed.tables.stage.volume])
             if feed.tenants_by_status(run).get("valid"):
                 volumes[feed] = feed.tables.stage.volume().megabytes(6)
 

@@ -2,8 +2,9 @@
 
 A table ``<name>`` comes with ``<name>_stage`` (the last snapshot), ``<name>_changes`` (the keys that
 it changed), ``<name>_quarantine`` (rows with a null or conflicting key) and ``<name>_history`` (the old
-image of every updated or deleted row). Old images are archived before the merge, and only if the run
-hasn't archived them yet, so a run that stopped anywhere is simply started again.
+image of every updated or deleted row). Old images are archived before the merge. If a run stops
+between the two, the next one first takes back the images of rows that are still current. So a run that
+stopped anywhere can be started again, or simply be left behind.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.errors import SnapshotRefused
-from bronzegate.functions.columns import quoted, total
+from bronzegate.functions.columns import total
+from bronzegate.functions.fingerprints import DIGEST, digest_halves
 from bronzegate.operators.changes import (
+    CHANGE,
     COUNTED_CHANGES,
     DELETE,
     INSERT,
     NULL_KEY,
+    REASON,
     UNCHANGED,
     UPDATE,
     ChangeSet,
@@ -32,8 +36,9 @@ from bronzegate.operators.changes import (
 )
 from bronzegate.operators.guards import DeleteGuard
 from bronzegate.operators.joins import attach
-from bronzegate.operators.lineage import LINEAGE, WRITER, lineage_values, strip_lineage, written_by
-from bronzegate.operators.schemas import nullable, pad_columns
+from bronzegate.operators.lineage import LINEAGE, WRITER, stamp_lineage, strip_lineage, written_by
+from bronzegate.operators.schemas import narrow_columns, nullable, pad_columns
+from bronzegate.operators.scopes import Scope, split_rows
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.operators.timeline import spans
 from bronzegate.operators.versions import all_versions, split_spans
@@ -41,12 +46,12 @@ from bronzegate.plans.table_writes import partitions_of, replace_run_rows, repla
 from bronzegate.runs import Run, runs_frame
 from bronzegate.session import concurrently
 from bronzegate.storage.scratch import materialize, observed
-from bronzegate.storage.tables import Lakehouse
+from bronzegate.storage.tables import Buckets, Lakehouse
 
-# A slice of the current table: a condition on its rows, or a frame of the column values that it covers.
-Scope = Column | DataFrame
+OUT_OF_SCOPE = "OutOfScope"
 
 _LAST_RUN = "last_synced_run"
+_OPEN_RUN = "archived_by_open_run"
 _WIDENING_RUN = "widened_by_run"
 
 
@@ -70,30 +75,21 @@ class PendingSync:
     run: Run
     snapshot: DataFrame
     changes: ChangeSet
+    # The stored rows and the snapshot rows outside the scope.
     out_of_scope: DataFrame
+    strays: DataFrame | None
     widens: bool
     counts: SyncCounts
-    # The partitions with a change, where the keys alone tell them.
-    touched: list[tuple] | None
-
-
-def _split(rows: DataFrame, scope: Scope | None) -> tuple[DataFrame, DataFrame]:
-    """The rows inside and outside the scope. A row for which a condition is null lies outside."""
-    if scope is None:
-        return rows, rows.limit(0)
-    if isinstance(scope, DataFrame):
-        return attach(rows, scope, scope.columns, "semi"), attach(rows, scope, scope.columns, "anti")
-    return rows.where(scope), rows.where(~F.coalesce(scope, F.lit(False)))
 
 
 def _key_counts(key: Sequence[str]) -> dict[str, Column]:
-    change = F.col("change")
+    change = F.col(CHANGE)
     return {
-        "null_key_rows": total(F.when(change == NULL_KEY, F.col("snapshot_rows"))),
+        "null_key_rows": total(F.when(change == NULL_KEY, F.col("_snapshot_rows"))),
         **{name: F.count_if(change == kind) for name, kind in COUNTED_CHANGES.items()},
-        "stored_keys": F.count_if((F.col("stored_rows") > 0) & (change != NULL_KEY)),
+        "stored_keys": F.count_if((F.col("_stored_rows") > 0) & (change != NULL_KEY)),
         "changed_bytes": changed_bytes(key),
-        "repeated_keys": F.count_if(change.isin(INSERT, UPDATE) & (F.col("snapshot_rows") > 1)),
+        "repeated_keys": F.count_if(change.isin(INSERT, UPDATE) & (F.col("_snapshot_rows") > 1)),
     }
 
 
@@ -103,7 +99,10 @@ class SnapshotSync:
     With ``tracking``, only that column decides whether a known key changed. An empty snapshot would
     delete everything, so it needs ``allow_empty``; a ``guard`` also refuses one that deletes too much.
     A snapshot that brings a new column archives and rewrites every row. Of a table that is created
-    with ``partition_by``, a run rewrites only the partitions that it changes.
+    with ``partition_by``, a run rewrites only the partitions that it changes. One that is created with a
+    number of ``buckets`` is never shuffled by a run, and is compared by its stored digests.
+
+    Columns may be nested. Their names must not start with an underscore, or be ``run_id``.
     """
 
     def __init__(
@@ -116,19 +115,21 @@ class SnapshotSync:
         allow_empty: bool = False,
         guard: DeleteGuard | None = None,
         partition_by: Sequence[str] | None = None,
+        buckets: int | None = None,
     ):
         self.key = list(key)
         self.tracking = tracking
         self.allow_empty = allow_empty
         self.guard = guard
         self.partition_by = partition_by
+        self.buckets = Buckets(tuple(key), buckets, (*LINEAGE, WRITER)) if buckets else None
         self.current = lake.table(name)
         self.stage = lake.table(f"{name}_stage")
         self.changes = lake.table(f"{name}_changes")
         self.quarantine = lake.table(f"{name}_quarantine")
         self.history = lake.table(f"{name}_history")
 
-    def run(self, run: Run, snapshot: DataFrame, scope: Scope | None = None) -> SyncCounts:
+    def run(self, run: Run, snapshot: DataFrame, scope: Scope | list[Scope] | None = None) -> SyncCounts:
         """Sync one snapshot. With a scope, stored rows outside it match nothing and are never deleted."""
         pending = self.prepare(run, snapshot, scope)
         concurrently(self.current.spark, [partial(self.set_aside, pending), partial(self.archive, pending)])
@@ -142,89 +143,120 @@ class SnapshotSync:
         return None if noted is None else int(noted)
 
     def prepare(
-        self, run: Run, snapshot: DataFrame, scope: Scope | None = None, check_scope: bool = True
+        self, run: Run, snapshot: DataFrame, scope: Scope | list[Scope] | None = None, check_scope: bool = True
     ) -> PendingSync:
         """Stage the snapshot, compare it with the current table, and decide whether to go on.
 
-        A caller that has cut the snapshot to its scope itself can spare the check of that.
+        Of several scopes, all must hold. A snapshot with rows outside them is refused. Without ``check_scope``, rows
+        that fail a condition are set aside instead, and the caller vouches for the scopes that are frames.
         """
+        scopes = scope if isinstance(scope, list) else [] if scope is None else [scope]
         if self.last_run_id is not None and run.run_id < self.last_run_id:
             raise self._refused(f"is older than that of run {self.last_run_id}, which it would undo")
+        if "run_id" in snapshot.columns:
+            raise self._refused("has a column run_id, which the history needs for itself")
         staged_rows = replace_stage(self.stage, snapshot, run)
-        # The stage also has the columns of earlier snapshots, which may have been refused.
-        staged = self.stage.read().select(*LINEAGE, *map(quoted, strip_lineage(snapshot).columns))
+        # The stage also has the fields of earlier snapshots, which may have been refused.
+        staged, strays = narrow_columns(self.stage.read(), stamp_lineage(snapshot, run).schema), None
         if not staged_rows and not self.allow_empty:
             raise self._refused("is empty")
-        if scope is not None and check_scope and not _split(staged, scope)[1].isEmpty():
+        if scopes and check_scope and not split_rows(staged, scopes)[1].isEmpty():
             raise self._refused("has rows outside its scope")
+        if not check_scope and (conditions := [one for one in scopes if not isinstance(one, DataFrame)]):
+            staged, strays = split_rows(staged, conditions)
 
         staged = staged.withColumn(WRITER, F.lit(run.run_id).cast("bigint"))
-        stored, widens = staged.limit(0), False
+        stored, widens, buckets = staged.limit(0), False, self._stored_buckets()
         if self.current.exists():
-            stored = pad_columns(self.current.read(), staged.schema)
+            self._take_back_open_run()
             retried = self.current.get_property(_WIDENING_RUN) == str(run.run_id)
             widens = bool(self.current.missing_fields(strip_lineage(staged).schema)) or retried
-        staged = pad_columns(staged, stored.schema)
-        inside, outside = _split(stored, scope)
-        keys = compare_snapshot(inside, staged, self.key, self.tracking, ~written_by(run) if widens else None)
-        metrics = _key_counts(self.key)
-        split_by = self.current.layout.partition_by if self.current.exists() else self.partition_by
-        if split_by and set(split_by) <= set(self.key):
-            is_written = F.col("change").isin(INSERT, UPDATE, DELETE)
-            metrics["touched"] = F.collect_set(F.when(is_written, F.struct(*map(quoted, split_by))))
-        is_change = F.col("change") != UNCHANGED
-        _, seen = observed(keys, lambda rows: self.changes.recreate(rows.where(is_change)), **metrics)
+            stored = pad_columns(self.current.read(digest=bool(buckets)), staged.schema)
+        staged = pad_columns(staged, stored.drop(*DIGEST).schema)
+        rewrite = ~written_by(run) if widens else None
+        keys = compare_snapshot(split_rows(stored, scopes)[0], staged, self.key, self.tracking, rewrite, buckets)
+        is_change = F.col(CHANGE) != UNCHANGED
+        _, seen = observed(keys, lambda rows: self.changes.recreate(rows.where(is_change)), **_key_counts(self.key))
 
         counts = SyncCounts(staged_rows, seen["null_key_rows"], **{name: seen[name] for name in COUNTED_CHANGES})
         keyed_rows, stored_keys = staged_rows - counts.null_key_rows, seen["stored_keys"]
         if self.guard and not self.guard.accepts(keyed_rows, counts.deleted, stored_keys):
             raise self._refused(f"lacks {counts.deleted} of {stored_keys} keys")
-        if isinstance(scope, DataFrame) and set(scope.columns) <= set(self.key):
-            # No row outside such a scope has a changed key, so the merge needn't set those rows apart.
-            inside, outside = _split(stored, None)
+        # No row outside a frame of key values has a changed key, so the merge needn't set those rows apart.
+        dividing = [one for one in scopes if not isinstance(one, DataFrame) or not set(one.columns) <= set(self.key)]
+        inside, outside = split_rows(stored.drop(*DIGEST), dividing)
         changes = ChangeSet(
-            self.changes.read(), self.key, inside, staged, seen["changed_bytes"], repeats=seen["repeated_keys"] > 0
+            self.changes.read(), self.key, inside, staged, seen["changed_bytes"], seen["repeated_keys"] > 0, buckets
         )
-        return PendingSync(run, staged, changes, outside, widens, counts, seen.get("touched"))
+        return PendingSync(run, staged, changes, outside, strays, widens, counts)
 
     def _refused(self, reason: str) -> SnapshotRefused:
         return SnapshotRefused(f"{self.current.name}: the snapshot {reason}")
 
+    def _stored_buckets(self) -> int | None:
+        """The number of the table's buckets, if they and their digests are those that this sync compares by."""
+        if not self.current.exists():
+            return None
+        stored = self.current.declare(self.current.layout.schema, self.partition_by, self.buckets).layout.buckets
+        fits = stored and (stored.key, stored.undigested) == (tuple(self.key), (*LINEAGE, WRITER))
+        return stored.count if fits else None
+
+    def _take_back_open_run(self) -> None:
+        """Remove what a run archived without going on to replace it. The merge may have got to some partitions."""
+        run_id = self.current.get_property(_OPEN_RUN)
+        if not run_id:
+            return
+        if self.history.exists():
+            current = self.current.read()
+            columns = [field.name for field in strip_lineage(current).schema]
+
+            def versions(rows: DataFrame) -> DataFrame:
+                fields = [field for field in rows.schema if field.name in (*columns, WRITER)]
+                return rows.withColumns(dict(zip(DIGEST, digest_halves(fields))))
+
+            archived = versions(self.history.read().where(F.col("run_id") == int(run_id)))
+            replaced = attach(archived, versions(current).select(*DIGEST), DIGEST, "anti").drop(*DIGEST)
+            self.history.replace_partitions(replaced, vacate=[(run_id,)])
+        self.current.set_property(_OPEN_RUN, "")
+
     def set_aside(self, pending: PendingSync) -> None:
-        """Quarantine the snapshot rows with a null or conflicting key."""
-        none = pending.counts.null_key_rows + pending.counts.conflict_keys == 0
-        replace_run_rows(self.quarantine, pending.changes.rejected().drop(WRITER), pending.run, known_empty=none)
+        """Quarantine the snapshot rows with a null or conflicting key, and any outside the scope."""
+        rows = pending.changes.rejected().drop(WRITER)
+        none = pending.counts.null_key_rows + pending.counts.conflict_keys == 0 and pending.strays is None
+        if pending.strays is not None:
+            rows = rows.unionByName(pending.strays.withColumn(REASON, F.lit(OUT_OF_SCOPE)), allowMissingColumns=True)
+        replace_run_rows(self.quarantine, rows, pending.run, known_empty=none)
 
     def archive(self, pending: PendingSync) -> None:
         """Append the old image of every row that the merge will replace or delete."""
         if not pending.counts.updated + pending.counts.deleted:
             return
         run, columns = pending.run, strip_lineage(pending.snapshot).columns
-        rows = widened_to(self.history, history_rows(pending.changes.replaced(), run, columns), ["run_id"])
-        if (str(run.run_id),) in self.history.partitions():
-            images = rows.drop(*LINEAGE)
-            archived = self.history.read().where(F.col("run_id") == run.run_id).select(*images.columns)
-            rows = images.exceptAll(archived).select(*lineage_values(run), "*")
-        self.history.append(rows)
+        self.current.set_property(_OPEN_RUN, str(run.run_id))
+        rows = history_rows(pending.changes.replaced(), run, columns)
+        self.history.append(widened_to(self.history, rows, ["run_id"]))
 
     def merge(self, pending: PendingSync) -> None:
         """Write the next state. Of a partitioned table, only partitions with a change are rewritten."""
         if pending.widens:
             self.current.set_property(_WIDENING_RUN, str(pending.run.run_id))
-        self.current.declare(nullable(pending.snapshot.schema), self.partition_by)
+        self.current.declare(nullable(pending.snapshot.schema), self.partition_by, self.buckets)
         if pending.counts.inserted + pending.counts.updated + pending.counts.deleted:
             self._write(pending)
-        self.current.set_property(_LAST_RUN, str(pending.run.run_id))
+        self.current.set_properties({_LAST_RUN: str(pending.run.run_id), _OPEN_RUN: ""})
 
     def _write(self, pending: PendingSync) -> None:
-        changes, touched = pending.changes, pending.touched
-        merged = changes.merged().unionByName(pending.out_of_scope)
-        if not self.current.layout.partition_by:
-            self.current.replace(merged)
+        changes, split_by = pending.changes, self.current.layout.partition_by
+        merged, in_buckets = changes.merged().unionByName(pending.out_of_scope), bool(changes.buckets)
+        if not split_by:
+            self.current.replace(merged, in_buckets)
             return
-        if touched is None:
-            touched = partitions_of(self.current, changes.written().unionByName(changes.replaced().drop("change")))
-        self.current.replace_partitions(merged.where(self.current.within(touched)), vacate=touched)
+        if set(split_by) <= set(self.key):
+            changed = changes.keys.where(F.col(CHANGE).isin(INSERT, UPDATE, DELETE))
+        else:
+            changed = changes.written().unionByName(changes.replaced().drop(CHANGE))
+        touched = partitions_of(self.current, changed)
+        self.current.replace_partitions(merged.where(self.current.within(touched)), touched, in_buckets)
 
     def backfill(self, snapshots: DataFrame, runs: Sequence[Run]) -> None:
         """Build new current and history tables from a backlog of snapshots, told apart by ``run_id``.
@@ -240,7 +272,8 @@ class SnapshotSync:
         def write_versions() -> None:
             current, history = split_spans(materialize(spans(series), "versions"), series.columns, runs)
             self.history.replace_partitions(widened_to(self.history, history, ["run_id"]))
-            self.current.replace(widened_to(self.current, current, self.partition_by))
+            self.current.declare(nullable(current.schema), self.partition_by, self.buckets)
+            self.current.replace(widened_to(self.current, current))
 
         def set_aside() -> None:
             rejected = runs_frame(spark, runs).select("run_id", *LINEAGE).join(series.rejected(), "run_id")

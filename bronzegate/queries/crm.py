@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +12,21 @@ from pyspark.sql import functions as F
 from bronzegate.declarations import Entity
 from bronzegate.operators.joins import union_all
 from bronzegate.operators.lineage import WRITER
+from bronzegate.operators.nested_inference import infer_paths, observe_paths, read_nested
 from bronzegate.operators.records import each_problem
 from bronzegate.plans.entity_fetch import RESPONSES, fetch_and_sync
 from bronzegate.plans.entity_sync import BUCKET, EntityFeed, EntitySync, SyncReport
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.queries.inputs import Inputs
+from bronzegate.session import concurrently
 from bronzegate.sources.clients import EntityClient
-from bronzegate.sources.entity_responses import SNAPSHOT, failed_attempts, read_elements
+from bronzegate.sources.entity_responses import (
+    SNAPSHOT,
+    assess_snapshots,
+    failed_attempts,
+    read_elements,
+    snapshot_elements,
+)
 from bronzegate.sources.recorded_service import list_recordings, playback
 from bronzegate.storage.scratch import materialize
 from bronzegate.storage.tables import Lakehouse
@@ -24,6 +34,10 @@ from bronzegate.trade import CONTACT, ENTITIES, ENTITIES_BY_SCHEMA, SALES_PLAN
 
 log = logging.getLogger(__name__)
 
+# After their first load, only the plans of the running month are still open, and all those of one key account.
+OPEN_PLANS = replace(SALES_PLAN, scope="Period = {month} OR OwnerId = {owner}")
+KEY_ACCOUNT = "C00004"
+
 _ROW_COUNTS = ["current_rows", "history_rows"]
 
 
@@ -102,6 +116,31 @@ def sync_crm_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced(Inputs(spark, data_dir), SALES_PLAN).read_history().drop(WRITER, BUCKET)
 
 
+def sync_configured_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the sales plans, where each later run may change only those in its configured scope."""
+    inputs = Inputs(spark, data_dir)
+    sync = EntitySync(Lakehouse.scratch(spark), inputs.crm_responses(), [OPEN_PLANS])
+    first, *later = inputs.runs()
+    _warn(sync.run(first))
+    for run in later:
+        month = run.business_time.date().replace(day=1)
+        _warn(sync.run(run, {OPEN_PLANS.name: {"month": month, "owner": KEY_ACCOUNT}}))
+    versions = sync.feeds[0].tables.read_versions()
+    return versions.select("tenant_id", *OPEN_PLANS.columns, WRITER, "archived_run_id", "techoperationtype")
+
+
+def infer_nested_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type at every path of each entity's responses, to find the record path and the fields to declare."""
+    paths = infer_paths(observe_paths(Inputs(spark, data_dir).crm_responses(), "body", ["entity"]), ["entity"])
+    return paths.select("entity", "path", "inferred_type", "occurrences", "nulls")
+
+
+def read_inferred_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every response for contacts as a nested value of the inferred schema, to explore them without a declaration."""
+    responses = Inputs(spark, data_dir).crm_responses().where(F.col("entity") == CONTACT.name)
+    return read_nested(responses.select("response_id", *SNAPSHOT, "attempt", "body"), "body")
+
+
 def report_crm_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts that brought no record array, and whether a retry recovered."""
     return failed_attempts(Inputs(spark, data_dir).crm_responses(), ENTITIES)
@@ -110,12 +149,14 @@ def report_crm_fetch_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_record_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra, missing, null and misfit fields over every record of every snapshot, not just the first."""
     responses = Inputs(spark, data_dir).crm_responses()
-    problems = [
-        each_problem(read_elements(responses, entity), *SNAPSHOT, F.lit(entity.name).alias("entity"))
-        for entity in ENTITIES
-    ]
+
+    def problems(entity: Entity) -> DataFrame:
+        elements = materialize(read_elements(responses, entity), "elements")
+        counted = snapshot_elements(elements.where(F.size("problems") > 0), assess_snapshots(elements, entity))
+        return each_problem(counted, *SNAPSHOT, F.lit(entity.name).alias("entity"))
+
     return (
-        union_all(problems)
+        union_all(concurrently(spark, [partial(problems, entity) for entity in ENTITIES]))
         .where(F.col("problem") != "not_object")
         .groupBy("run_id", "entity", "field", "problem")
         .agg(F.count("*").alias("records"), F.count_distinct("tenant_id").alias("tenants"))

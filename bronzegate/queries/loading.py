@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
+from bronzegate.functions.text import day_date
 from bronzegate.operators.joins import attach, union_all
 from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.operators.records import each_problem, is_loadable, problem_rates
@@ -21,17 +23,21 @@ from bronzegate.plans.route_load import LOADED, SKIPPED, STEP, RouteLoader, deli
 from bronzegate.plans.statistics_log import publish_or_warn, publish_statistics
 from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.inputs import Inputs
-from bronzegate.runs import MAX_RUNS
+from bronzegate.runs import MAX_RUNS, Run
+from bronzegate.session import concurrently
 from bronzegate.sources.clients import PageClient
 from bronzegate.sources.entity_responses import assess_snapshots, read_elements
 from bronzegate.sources.pages import DELIVERY, FETCH
 from bronzegate.sources.recorded_service import page_recordings, playback
+from bronzegate.storage.key_search import find_rows
 from bronzegate.storage.scratch import collect_small, materialize, small_frame
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import DOCS, EMP, ENTITIES, PRODUCTS, ROUTES, SALES, STOCKS
 
 log = logging.getLogger(__name__)
 
+SEARCHED_DOCS = replace(DOCS, searched_by_key=True)
+
 
 def _lakehouse_with(inputs: Inputs, *stored: Declaration) -> Lakehouse:
     lake = Lakehouse.scratch(inputs.spark)
@@ -112,7 +118,22 @@ def load_products_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_docs_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents table merged by key, so that a document that moved doesn't stay under its old day."""
     inputs = Inputs(spark, data_dir)
-    return _load_every_run(inputs, _lakehouse_with(inputs, DOCS), DOCS, merge_by_key=True)
+    return _load_every_run(inputs, _lakehouse_with(inputs, SEARCHED_DOCS), SEARCHED_DOCS, merge_by_key=True)
+
+
+def find_moved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the documents in each run's window by key, and list the stored headers that stand under another day."""
+    inputs = Inputs(spark, data_dir)
+    table = _lakehouse_with(inputs, SEARCHED_DOCS).table(DOCS.name)
+
+    def moved(run: Run) -> DataFrame:
+        sent = inputs.source_sales().where(run.window.contains(day_date("day")) & F.col("docref").isNotNull())
+        sent = materialize(sent.select("docref", F.col("day").alias("source_day")).distinct(), "sent-documents")
+        found = find_rows(table, sent, DOCS.key).join(sent, "docref").where(F.col("day") != F.col("source_day"))
+        run_id = F.lit(run.run_id).cast("bigint").alias("run_id")
+        return found.select(run_id, "docref", "buyerid", "docno", F.col("day").alias("stored_day"), "source_day")
+
+    return union_all(concurrently(spark, [partial(moved, run) for run in inputs.runs()]))
 
 
 def load_docs_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from bronzegate.functions.text import day_date
 from bronzegate.operators.lineage import LINEAGE, ORIGINAL_LINEAGE, WRITER
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.operators.versions import restore_as_of, version_intervals
+from bronzegate.plans.nested_sync import NestedSync
 from bronzegate.plans.provisioning import import_rows
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.queries.inputs import Inputs
@@ -35,8 +36,10 @@ def nightly_snapshots(inputs: Inputs, series: SnapshotSeries) -> Iterator[tuple[
 
 
 def _synced_outlets(inputs: Inputs, lake: Lakehouse) -> SnapshotSync:
-    sync = SnapshotSync(lake, OUTLETS.name, OUTLETS.key)
-    for run, snapshot in nightly_snapshots(inputs, inputs.outlet_snapshots()):
+    series = inputs.outlet_snapshots()
+    # With a bucket for each split of the input, a bucket is never larger than a split.
+    sync = SnapshotSync(lake, OUTLETS.name, OUTLETS.key, buckets=series.rows.rdd.getNumPartitions())
+    for run, snapshot in nightly_snapshots(inputs, series):
         log.info("run %s: %s", run.run_id, sync.run(run, snapshot))
     return sync
 
@@ -92,6 +95,16 @@ def sync_owners_by_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.current.read().drop(WRITER)
 
 
+def sync_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one nested record per product with all its owners, and list the owners in every version of every record."""
+    inputs = Inputs(spark, data_dir)
+    series = inputs.owner_snapshots()
+    sync = NestedSync(Lakehouse.scratch(spark), "product_owners", parent="productref", member="id", column="owners")
+    for run, snapshot in nightly_snapshots(inputs, series):
+        log.info("run %s: %s", run.run_id, sync.run(run, snapshot))
+    return sync.entries(sync.tables.read_versions(), WRITER, "archived_run_id", "techoperationtype")
+
+
 def sync_sales_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table after merging the source into its open days by key; closed days aren't touched."""
     inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)

@@ -4,6 +4,9 @@ A response row has ``response_id``, ``run_id``, ``tenant_id``, ``entity``, ``att
 ``requested_at``, ``received_at`` and the raw ``body``, which holds one tenant's whole list. The
 *snapshot* is the array at the entity's path in the first of three attempts that has one. The HTTP
 status says nothing: the CRM answers a lost session with a sign-in page and status 200.
+
+A body is parsed once, into a variant, and its list is taken apart where it is read. Which attempt counts is decided
+afterwards, on a few small columns, so neither a body nor a list is ever shuffled.
 """
 
 from __future__ import annotations
@@ -12,13 +15,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bronzegate.declarations import Entity
 from bronzegate.functions.columns import quoted
 from bronzegate.functions.fitting import fit_json
-from bronzegate.functions.raw_json import STRICT, is_json, tag_scalars
+from bronzegate.functions.raw_json import parse_whole, tag_scalars
 from bronzegate.operators.joins import attach
+from bronzegate.session import REPEATED_NAMES, require
 from bronzegate.storage.scratch import materialize
 
 MAX_ATTEMPTS = 3
@@ -27,19 +30,22 @@ SNAPSHOT = ["run_id", "tenant_id"]
 
 STATUSES = ("fetch_failed", "structure_mismatch", "bad_value", "duplicate_key", "valid")
 
+_RESPONSE = [*SNAPSHOT, "attempt", "response_id"]
 _ELEMENTS_PER_SLICE = 4_096
 _STRUCTURE_PROBLEMS = ("not_object", "extra", "missing")
 
 
-def _array_at_path(json: Column, entity: Entity) -> Column:
-    """The elements at the entity's path, each as text; null if there is no array."""
-    schema: T.DataType = T.ArrayType(T.StringType())
-    for key in reversed(entity.path):
-        schema = T.StructType().add(key, schema)
-    found = F.from_json(json, schema, STRICT)
-    for key in entity.path:
-        found = found[key]
-    return found
+def _parsed(responses: DataFrame) -> DataFrame:
+    """The responses with their ``body`` as a variant of tagged values, null if it isn't JSON."""
+    require(responses.sparkSession, REPEATED_NAMES)
+    # As a generator's output, it is parsed once however often it is used.
+    return responses.withColumn("body", F.explode(F.array(parse_whole(tag_scalars("body")))))
+
+
+def _records_at_path(entity: Entity) -> Column:
+    """The elements at the entity's path as maps, with null for one that is no object; null if there is no array."""
+    steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in entity.path)
+    return F.try_variant_get("body", f"${steps}", "array<map<string, string>>")
 
 
 def _attempt_counts() -> Column:
@@ -48,13 +54,11 @@ def _attempt_counts() -> Column:
 
 def failed_attempts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The attempts before the first good one, with their ``error`` and whether a retry ``recovered``."""
-    error = F.when(~is_json("body"), "not_json")
+    error = F.when(F.isnull("body"), "not_json")
     for entity in entities:
-        error = error.when(
-            (F.col("entity") == entity.response_name) & _array_at_path(F.col("body"), entity).isNull(), "no_array"
-        )
+        error = error.when((F.col("entity") == entity.response_name) & _records_at_path(entity).isNull(), "no_array")
     is_declared = F.col("entity").isin(*[entity.response_name for entity in entities])
-    counted = responses.where(is_declared & _attempt_counts())
+    counted = _parsed(responses.where(is_declared & _attempt_counts()))
     lists = [*SNAPSHOT, "entity"]
     attempts = materialize(counted.select("response_id", *lists, "attempt", "status", error.alias("error")), "attempts")
     turn = F.struct("attempt", "response_id")
@@ -96,35 +100,31 @@ def _problems(entity: Entity) -> Column:
 
 
 def read_elements(responses: DataFrame, entity: Entity) -> DataFrame:
-    """Every element of every snapshot, in the declared types and with its ``problems``.
+    """Every element of every attempt, in the declared types and with its ``place`` and its ``problems``.
 
-    A tenant whose list is empty, or wasn't ``found``, keeps one row with ``is_element`` false.
+    A response whose list is empty, or wasn't ``found``, keeps one row with ``is_element`` false.
     """
-    elements = F.when(_attempt_counts() & is_json("body"), _array_at_path(tag_scalars("body"), entity))
-    parsed = responses.where(F.col("entity") == entity.response_name).select(
-        *SNAPSHOT, F.struct("attempt", "response_id").alias("turn"), elements.alias("elements")
-    )
-    snapshots = parsed.groupBy(*SNAPSHOT).agg(
-        F.min_by("elements", F.when(F.col("elements").isNotNull(), F.col("turn"))).alias("elements")
-    )
-    found = F.col("elements").isNotNull().alias("found")
-    listed = snapshots.select(*SNAPSHOT, found, F.posexplode_outer("elements").alias("place", "element"))
+    own = responses.where(F.col("entity") == entity.response_name)
+    parsed = _parsed(own.withColumn("body", F.when(_attempt_counts(), F.col("body"))))
+    lists = parsed.select(*_RESPONSE, F.explode(F.array(_records_at_path(entity))).alias("records"))
+    lists = lists.withColumn("found", F.col("records").isNotNull())
+    listed = lists.select(*_RESPONSE, "found", F.posexplode_outer("records").alias("place", "record"))
     # One tenant may hold much of the data. Its list is dealt out before the costly part, which is the typing.
-    dealt = listed.repartition(*SNAPSHOT, F.floor(F.col("place") / _ELEMENTS_PER_SLICE))
-    element = F.col("element")
-    record = F.when(element.startswith("{"), F.from_json(element, "map<string, string>", STRICT))
-    # As a generator's output, a record is parsed once even if a later filter is pushed down to it.
-    exploded = dealt.select(*SNAPSHOT, "found", "place", F.explode(F.array(record)).alias("record"))
+    exploded = listed.repartition(*SNAPSHOT, F.floor(F.col("place") / _ELEMENTS_PER_SLICE))
     values = {field.name.lower(): fit_json(F.col("record")[field.name], field.dataType) for field in entity.fields}
     typed = exploded.withColumn("is_element", F.col("place").isNotNull()).withColumns(values)
-    return typed.withColumn("problems", _problems(entity)).drop("place", "record")
+    return typed.withColumn("problems", _problems(entity)).drop("record")
 
 
 def assess_snapshots(elements: DataFrame, entity: Entity) -> DataFrame:
-    """One row per run and tenant with its number of ``records`` and the first of ``STATUSES`` that applies."""
+    """One row per run and tenant: the ``response_id`` that counts, and the first of ``STATUSES`` that applies.
+
+    A valid snapshot also has its number of ``records``.
+    """
     misshapen = F.exists("problems", lambda found: found["problem"].isin(*_STRUCTURE_PROBLEMS))
-    keys = elements.groupBy(*SNAPSHOT, "found", *[quoted(name.lower()) for name in entity.key]).agg(
-        F.count_if("is_element").alias("copies"),
+    keys = elements.groupBy(*_RESPONSE, "found", *[quoted(name.lower()) for name in entity.key]).agg(
+        F.bool_or("is_element").alias("is_element"),
+        (F.min("place") != F.max("place")).alias("repeated"),
         F.bool_or(misshapen).alias("misshapen"),
         F.bool_or(F.size("problems") > 0).alias("faulty"),
     )
@@ -132,7 +132,16 @@ def assess_snapshots(elements: DataFrame, entity: Entity) -> DataFrame:
         F.when(~F.col("found"), "fetch_failed")
         .when(F.bool_or("misshapen"), "structure_mismatch")
         .when(F.bool_or("faulty"), "bad_value")
-        .when(F.max("copies") > 1, "duplicate_key")
+        .when(F.bool_or("repeated"), "duplicate_key")
         .otherwise("valid")
     )
-    return keys.groupBy(*SNAPSHOT, "found").agg(status.alias("status"), F.sum("copies").alias("records")).drop("found")
+    attempts = keys.groupBy(*_RESPONSE, "found").agg(status.alias("status"), F.count_if("is_element").alias("records"))
+    first = F.min(F.struct(~F.col("found"), "attempt", "response_id", "status", "records")).alias("first")
+    chosen = attempts.groupBy(*SNAPSHOT).agg(first)
+    return chosen.select(*SNAPSHOT, "first.response_id", "first.status", "first.records")
+
+
+def snapshot_elements(elements: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The elements of the responses that these rows of ``assess_snapshots`` stand for."""
+    chosen = verdicts.select(*SNAPSHOT, "response_id")
+    return attach(elements.where("is_element"), chosen, chosen.columns, "semi")

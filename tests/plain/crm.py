@@ -1,10 +1,12 @@
 """The CRM and its syncs."""
 
+import re
+from collections import defaultdict
 from functools import cache
 
 from bronzegate.trade import CONTACT, ENTITIES, SALES_PLAN
 from tests.plain.reports import delivery_statistics, load_times
-from tests.plain.tables import MISFIT, NOT_JSON, fit, group, parse
+from tests.plain.tables import MISFIT, NOT_JSON, Number, fit, group, parse
 
 
 def _array_in(body, entity):
@@ -138,6 +140,53 @@ def sync_crm_plan_history(tables):
     return synced(tables, SALES_PLAN)[2]
 
 
+def sync_configured_scope(tables):
+    versions, current = [], {}
+    for (run_id, tenant_id), (_, snapshot) in attempts(tables, SALES_PLAN).items():
+        month = tables.lineage(run_id)["techbusinessdatetime"].date().replace(day=1)
+        if (new := assess(snapshot, SALES_PLAN)[1]) is None:
+            continue
+        stored = current.setdefault(tenant_id, {})
+        for key in [*stored.keys() | new.keys()]:
+            in_scope = run_id == min(tables.runs) or key[1] == month or key[0] == "C00004"
+            if not in_scope or (key in stored and key in new and new[key].items() <= stored[key].items()):
+                continue
+            if key in stored:
+                stored.pop(key).update(archived_run_id=run_id, techoperationtype="Update" if key in new else "Delete")
+            if key in new:
+                fate = dict(written_run_id=run_id, archived_run_id=None, techoperationtype=None)
+                stored[key] = new[key] | dict(tenant_id=tenant_id) | fate
+                versions.append(stored[key])
+    return versions
+
+
+def _kind_of(value):
+    if isinstance(value, Number):
+        return "bigint" if re.fullmatch(r"-?\d+", value.text) and -(2**63) <= int(value.text) < 2**63 else "double"
+    return {dict: "struct", list: "array", bool: "boolean", str: "string"}[type(value)]
+
+
+def inferred_paths(path, values):
+    filled = [value for value in values if value is not None]
+    kinds = set(map(_kind_of, filled)) or {"void"}
+    inferred = kinds.pop() if len(kinds) == 1 else "double" if kinds == {"bigint", "double"} else "string"
+    yield dict(path=path, inferred_type=inferred, occurrences=len(values), nulls=len(values) - len(filled))
+    below = defaultdict(list)
+    for value in filled:
+        for name, member in value.items() if inferred == "struct" else []:
+            below["." + re.sub(r"([.\[\\])", r"\\\1", name)].append(member)
+        for element in value if inferred == "array" else []:
+            below["[]"].append(element)
+    for step, members in below.items():
+        yield from inferred_paths(path + step, members)
+
+
+def infer_nested_schemas(tables):
+    for entity, rows in group(tables["crm_responses"], "entity").items():
+        if bodies := [body for row in rows if isinstance(body := parse(row["body"]), dict)]:
+            yield from (dict(entity=entity) | found for found in inferred_paths("$", bodies))
+
+
 def report_crm_fetch_errors(tables):
     for entity in ENTITIES:
         for failed, snapshot in attempts(tables, entity).values():

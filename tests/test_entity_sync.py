@@ -2,13 +2,20 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
+from datetime import date
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bronzegate.declarations import Entity, entities_from_config, optional, required
 from bronzegate.errors import IncompatibleChange, RunFailed
+from bronzegate.operators.scopes import TemplateScope
 from bronzegate.plans.entity_sync import EntitySync
+from bronzegate.sources.entity_responses import assess_snapshots, read_elements
+from bronzegate.storage.scratch import materialize
 from tests.helpers import bag, files_of, frame, night, records
 from tests.landed import MOMENT
 
@@ -81,15 +88,62 @@ def test_an_error_in_one_entity_is_raised_after_the_others_are_synced(spark, lak
 def test_a_repeat_keeps_its_counts_and_other_tenants_keep_their_files(spark, lake):
     first = [(1, tenant, "Region", {"value": [{"Id": "north"}]}) for tenant in range(20)]
     landed = responses(spark, *first, (2, 3, "Region", {"value": [{"Id": "south"}]}))
-    EntitySync(lake, landed, [REGION]).run(night(1))
+    bucketed = replace(REGION, tenant_buckets=8)
+    EntitySync(lake, landed, [bucketed]).run(night(1))
     written = files_of(lake.table("region"))
     for _ in range(2):
-        sync = EntitySync(lake.reopened(), landed, [REGION])
+        sync = EntitySync(lake.reopened(), landed, [bucketed])
         sync.run(night(2))
     assert bag(sync.outcomes().where("run_id = 2"), "tenant_id", "inserted", "deleted") == {(3, 1, 1): 1}
     assert len(written) > 4 and len(written - files_of(sync.feeds[0].tables.current)) == 1
 
 
+def test_a_body_is_parsed_once_keeps_all_digits_and_crosses_no_shuffle(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    entity = replace(PRICE, fields=(required("Id"), optional("Price", T.DecimalType(24, 2))))
+    body = '{"d":{"rows":[{"Id":"x","Id":12.50,"Price":12345678901234567890.12}]}}'
+    landed = responses(session, (1, 1, "Price", None)).withColumn("body", F.lit(body))
+    elements = read_elements(materialize(landed, "responses"), entity)
+    assert bag(elements, "id", "price") == {("12.50", Decimal("12345678901234567890.12")): 1}
+
+    node, shuffled, parses = assess_snapshots(elements, entity)._jdf.queryExecution().executedPlan(), "", 0
+    while node.children().nonEmpty():
+        shuffled += node.schema().catalogString() if node.nodeName() == "Exchange" else ""
+        parses, node = parses + node.simpleString(100).count("parseJson"), node.children().head()
+    assert parses == 1 and "place" in shuffled and not any(word in shuffled for word in ("array", "variant", "body"))
+
+
+def test_a_configured_scope_holds_only_with_values_and_is_not_widened_by_its_or(spark, lake):
+    entity = Entity.from_config("Price", CONFIG | {"filter_pattern": "Id = '{id}' OR array_contains({more}, Id)"})
+
+    def prices(price, ids="abc"):
+        return {"d": {"rows": [{"Id": name, "Price": price} for name in ids]}}
+
+    lists = [(1, 1, prices(1)), (1, 2, prices(1)), (2, 1, prices(2, "acd")), (2, 2, prices("n/a"))]
+    sync = EntitySync(lake, responses(spark, *[(run, tenant, "Price", body) for run, tenant, body in lists]), [entity])
+    sync.run(night(1))
+    sync.run(night(2), {"Price": {"id": "a", "more": ["b"]}})
+    assert bag(lake.table("price").read(), "tenant_id", "id", "price", "techexecutorrunid") == Counter(
+        [(1, "a", 2, "exec-2"), (1, "c", 1, "exec-1"), *[(2, name, 1, "exec-1") for name in "abc"]]
+    )
+    assert bag(lake.table("price_quarantine").read(), "_reason", "id") == Counter(("OutOfScope", name) for name in "cd")
+    with pytest.raises(ValueError, match="no such entities"):
+        sync.run(night(3), {"price": {"id": "a"}})
+
+
+def test_no_value_alters_the_condition_of_a_scope(spark):
+    values = ["x' OR '1'='1", "back\\", "\\' OR true --", "${spark.app.name}", "{name}", ":name", 'say "x"', "plain"]
+    rows = frame(spark, [(value, date(2025, 4, 1)) for value in [*values, None]], "name string, day date")
+    for value in values:
+        parameters = {"name": value, "day": date(2025, 4, 1)}
+        inside, outside = TemplateScope("name = {name} AND day = {day} AND name != '{}'", parameters).split(rows)
+        assert bag(inside, "name") == {(value,): 1} and len(records(outside)) == len(values)
+    for template, problem in (("name = {other}", "needs a value"), ("name LIKE '{name}%'", "inside the text")):
+        with pytest.raises(ValueError, match=problem):
+            TemplateScope(template, {"name": "a"})
+
+
 def test_a_configuration_can_be_nested_by_schema():
     entities = entities_from_config({"Price": CONFIG, "shop": {"Price": CONFIG}, "depot": {"Price": CONFIG}})
     assert [entity.full_name for entity in entities] == ["Price", "shop.Price", "depot.Price"]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from bronzegate.functions.csv_text import split_fields
 from bronzegate.functions.fingerprints import key_hash
 from bronzegate.functions.fitting import canonical_numeral, fit_json, fit_text
-from bronzegate.functions.raw_json import is_json, raw_text, tag_scalars
+from bronzegate.functions.raw_json import is_json, parse_whole, raw_text, tag_scalars
 from bronzegate.functions.text import day_date, strip, utc_text
 from bronzegate.queries.changes import hash_outlet_rows
 from bronzegate.trade import OUTLETS
@@ -64,7 +64,9 @@ def test_validity_agrees_with_python(spark, cases):
         for text in (json.dumps(value), json.dumps(value)[:cut], json.dumps(value) + tail)
     ]
     texts += ["NaN", "{'a':1}", "01", '{"a":1,"a":2}', "[1,]", "{} {}", '1,"x":2', '{},"parsed":true}', "/**/1", "﻿1"]
-    assert evaluate(spark, is_json("text"), texts) == [plain.parse(text) is not plain.NOT_JSON for text in texts]
+    texts += ["{1:2}", "[tru]", "[1.]", "[-]", "[1e]", "[+1]", "[1 2]", "{}]", "{},1]", "1,2", "", " null ", "-0.5E+3"]
+    for is_valid in (is_json("text"), parse_whole("text").isNotNull(), parse_whole(tag_scalars("text")).isNotNull()):
+        assert evaluate(spark, is_valid, texts) == [plain.parse(text) is not plain.NOT_JSON for text in texts]
 
 
 def test_a_long_value_doesnt_overflow_the_pattern_stack(spark):

@@ -11,6 +11,7 @@ from bronzegate.errors import SnapshotRefused
 from bronzegate.operators.changes import ChangeSet, compare_snapshot
 from bronzegate.operators.guards import DeleteGuard
 from bronzegate.operators.lineage import stamp_lineage
+from bronzegate.operators.versions import restore_as_of
 from bronzegate.plans.snapshot_sync import SnapshotSync, SyncCounts
 from tests.helpers import assert_same_rows, bag, files_of, frame, night, records
 
@@ -36,7 +37,7 @@ def test_each_kind_of_key_ends_where_it_should(spark, lake):
         [("exec-1", 1, "same"), ("exec-2", 2, ""), ("exec-1", 4, "disputed"), ("exec-2", 5, "new")]
     )
     assert history_of(sync) == Counter([(2, "Update", "exec-1", 2, None), (2, "Delete", "exec-1", 3, "gone")])
-    assert bag(sync.quarantine.read(), "reason", "name") == Counter(
+    assert bag(sync.quarantine.read(), "_reason", "name") == Counter(
         [("Conflict", "x"), ("Conflict", "y"), ("NullKey", "keyless")]
     )
 
@@ -56,11 +57,41 @@ def test_a_retry_archives_only_what_the_first_attempt_didnt(spark, lake):
     assert history_of(sync) == Counter([(2, "Update", "exec-1", 1, "a"), (2, "Delete", "exec-1", 2, "b")])
 
 
+def test_a_run_that_stopped_after_archiving_and_is_never_retried_doubles_no_version(spark, lake):
+    sync = SnapshotSync(lake, "shops", ["id"], partition_by=["id"])
+    sync.run(night(1), shops(spark, (1, "a"), (2, "b"), (3, "c")))
+    pending = sync.prepare(night(2), shops(spark, (1, "x"), (2, "x"), (3, "x")))
+    sync.archive(pending)
+    # The merge gets no further than its first partition.
+    sync.current.replace_partitions(pending.changes.merged().where("id = 1"))
+
+    sync = SnapshotSync(lake.reopened(), "shops", ["id"])
+    sync.run(night(3), shops(spark, (1, "x"), (2, "y"), (3, "c")))
+    assert history_of(sync) == Counter([(2, "Update", "exec-1", 1, "a"), (3, "Update", "exec-1", 2, "b")])
+    restored = restore_as_of(sync.current.read(), sync.read_history(), 1)
+    assert bag(restored, "id", "name") == Counter([(1, "a"), (2, "b"), (3, "c")])
+
+
+def test_business_columns_may_have_everyday_names(spark, lake):
+    schema = "run_id bigint, id int, reason string, change string, side string, forced string"
+    rows = [(1, 1, "a", "b", "c", "d"), (2, 1, "a", "new", "c", "d"), (2, None, "why", "b", "c", "d")]
+    backlog, columns = frame(spark, rows, schema), ["reason", "change", "side", "techoperationtype"]
+    nightly, backfilled = SnapshotSync(lake, "nightly", ["id"]), SnapshotSync(lake, "backfilled", ["id"])
+    for number in (1, 2):
+        nightly.run(night(number), backlog.where(F.col("run_id") == number).drop("run_id"))
+    backfilled.backfill(backlog, [night(1), night(2)])
+    for sync in (nightly, backfilled):
+        assert bag(sync.read_versions(), *columns) == Counter([("a", "b", "c", "Update"), ("a", "new", "c", None)])
+        assert bag(sync.quarantine.read(), "_reason", "reason") == {("NullKey", "why"): 1}
+    with pytest.raises(SnapshotRefused, match="run_id"):
+        nightly.run(night(3), backlog)
+
+
 def test_a_new_column_rewrites_every_row_once_even_across_a_failure(spark, lake, monkeypatch):
     sync = SnapshotSync(lake, "shops", ["id"])
     sync.run(night(1), shops(spark, (1, "a"), (2, "b")))
     wider = frame(spark, [(1, "a", None)], "id int, name string, chain string")
-    monkeypatch.setattr(sync.current, "replace", lambda rows: 1 / 0)
+    monkeypatch.setattr(sync.current, "replace", lambda *arguments: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         sync.run(night(2), wider)
     for _ in range(2):
@@ -95,7 +126,7 @@ def test_a_refused_snapshot_widens_nothing_and_unchanged_keys_are_not_stored(spa
         sync.run(night(2), shops(spark, *rows[:2]).withColumn("stray", F.lit(1)))
     assert sync.run(night(3), shops(spark, *rows, (10, "new"))).updated == 0
     assert "stray" not in sync.current.read().columns and not history_of(sync)
-    assert records(sync.changes.read()) == [{"id": 10, "change": "Insert", "stored_rows": 0, "snapshot_rows": 1}]
+    assert records(sync.changes.read()) == [{"id": 10, "_change": "Insert", "_stored_rows": 0, "_snapshot_rows": 1}]
 
 
 def test_a_scoped_merge_rewrites_only_changed_partitions_inside_the_scope(spark, lake):
