@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from bronzegate.functions.text import strip
 from bronzegate.operators.joins import attach, attach_measured
 from bronzegate.operators.lineage import strip_lineage
 from bronzegate.operators.ranking import number_rows
-from bronzegate.operators.schemas import check_columns
+from bronzegate.operators.schemas import check_columns, hidden_name, own_name, with_own_names
 from bronzegate.operators.sides import (
     SOURCE_ONLY,
     TARGET_ONLY,
@@ -30,6 +30,21 @@ from bronzegate.operators.sides import (
 )
 from bronzegate.storage.scratch import materialize, small_frame
 
+# The names that the comparisons give to columns of their own.
+_WORKING = frozenset(
+    "cause cells column_name comparable diagnosis differing_columns doubled finding group_size is_single is_source "
+    "lacking_rows mismatches position row same side source source_copies source_rows source_value status surplus_rows "
+    "target target_copies target_rows target_value".split()
+)
+
+
+def _hidden(name: str) -> str:
+    return hidden_name(name, _WORKING)
+
+
+def _reported(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    return wraps(method)(lambda *arguments, **named: with_own_names(method(*arguments, **named)))
+
 
 def _comparable_types(one: T.DataType, other: T.DataType) -> bool:
     return one == other or (isinstance(one, T.NumericType) and isinstance(other, T.NumericType))
@@ -40,24 +55,35 @@ class Reconciliation:
 
     Keys compare exactly, with null equal to null. Cells are compared only for keys with one row on
     each side: text after stripping white space, numbers by value, other mixed types as text.
+
+    Business columns may have any name. Where one is called like a column of a report, such as ``side``, it keeps its
+    name, and the report's column becomes ``_side``.
     """
 
     def __init__(self, source: DataFrame, target: DataFrame, key: Sequence[str]):
-        self.source, self.target = (strip_lineage(side).drop(EXPORT_MARKER) for side in (source, target))
-        self.key = list(key)
+        business = (strip_lineage(side).drop(EXPORT_MARKER) for side in (source, target))
+        self.source, self.target = (side.toDF(*map(_hidden, side.columns)) for side in business)
+        self.key = list(map(_hidden, key))
         self.shared = [name for name in self.source.columns if name in self.target.columns]
         self.compared = [name for name in self.shared if name not in self.key]
-        check_columns("key", self.key, set(self.key) & set(self.shared))
+        check_columns("key", key, set(key) & set(map(own_name, self.shared)))
         self._key = [quoted(name) for name in self.key]
 
     @cached_property
-    def sides(self) -> DataFrame:
+    def _whole_sides(self) -> DataFrame:
+        """The rows of both sides with the columns of both, null in those that their own side lacks."""
+
         def common(name: str) -> str:
-            same_kind = _comparable_types(self.source.schema[name].dataType, self.target.schema[name].dataType)
+            types = [side.schema[name].dataType for side in (self.source, self.target) if name in side.columns]
+            same_kind = _comparable_types(types[0], types[-1])
             return quoted(name) if same_kind else f"cast({quoted(name)} AS string) AS {quoted(name)}"
 
-        columns = [common(name) for name in self.shared]
-        return tag_sides(self.source.selectExpr(*columns), self.target.selectExpr(*columns))
+        source, target = (side.selectExpr(*map(common, side.columns)) for side in (self.source, self.target))
+        return tag_sides(source, target)
+
+    @cached_property
+    def sides(self) -> DataFrame:
+        return self._whole_sides.selectExpr(*map(quoted, self.shared), "is_source")
 
     def _stripped(self, columns: Sequence[str]) -> Column:
         texts = {field.name for field in self.sides.schema if field.dataType == T.StringType()}
@@ -76,7 +102,7 @@ class Reconciliation:
         for name in self.compared:
             source, target = F.col(f"source.{quoted(name)}"), F.col(f"target.{quoted(name)}")
             cell = F.struct(
-                F.lit(name).alias("column_name"),
+                F.lit(own_name(name)).alias("column_name"),
                 source.cast("string").alias("source_value"),
                 target.cast("string").alias("target_value"),
             )
@@ -86,27 +112,36 @@ class Reconciliation:
         return F.when(differs, F.array_compact(F.array(*cells))).otherwise(none) if cells else none
 
     def require_same_columns(self) -> Reconciliation:
-        check_columns("reconciliation", self.source.columns, self.target.columns)
+        check_columns("reconciliation", map(own_name, self.source.columns), map(own_name, self.target.columns))
         return self
 
     def column_differences(self) -> DataFrame:
         """The column names that only one side has."""
         sides = {SOURCE_ONLY: self.source.columns, TARGET_ONLY: self.target.columns}
-        lone = [(name, side) for side, names in sides.items() for name in names if name not in self.shared]
+        lone = [(own_name(name), side) for side, names in sides.items() for name in names if name not in self.shared]
         return small_frame(self.source.sparkSession, lone, "column_name string, side string")
 
+    @_reported
     def orphan_keys(self) -> DataFrame:
         """The distinct keys that only one ``side`` has."""
         return self.paired.select(lone_side().alias("side"), *self._key).where(F.col("side").isNotNull())
 
+    @_reported
     def orphan_rows(self) -> DataFrame:
-        """Every row behind those keys.
-
-        A key with one row brings it along from the aggregate. Only the few keys with more are joined
-        back to the sides.
-        """
-        columns = [quoted(name) for name in self.shared]
-        paired = pair_sides(self.sides, self.key, F.struct(*map(quoted, self.compared)))
+        """Every row behind those keys, after its ``side``, with all columns that either side has."""
+        return self._orphans(self._whole_sides)
+
+    @_reported
+    def matched_rows(self) -> DataFrame:
+        """The other rows of the source, with the same business columns."""
+        rows, keys = self._whole_sides.where(from_source()), self._whole_sides.where(~from_source()).select(*self._key)
+        return attach(rows.drop("is_source"), keys.distinct(), self.key, "semi")
+
+    def _orphans(self, sides: DataFrame) -> DataFrame:
+        """A key with one row brings it along from the aggregate. Only the few keys with more are joined back."""
+        columns = [quoted(name) for name in sides.columns if name != "is_source"]
+        values = [name for name in columns if name not in self._key]
+        paired = pair_sides(sides, self.key, F.struct(*values or ["is_source"]))
         lone = paired.where(lone_side().isNotNull()).select(
             lone_side().alias("side"),
             *self._key,
@@ -114,26 +149,31 @@ class Reconciliation:
             F.coalesce("source", "target").alias("row"),
         )
         lone = materialize(lone, "orphans")
-        singles = lone.where("is_single").select("side", *self._key, "row.*")
+        singles = lone.where("is_single").select("side", *self._key, "row.*").drop("is_source")
         repeated = lone.where(~F.col("is_single")).select("side", *self._key)
-        return attach_measured(self.sides, repeated, self.key, "inner").select("side", *columns).unionByName(singles)
+        return attach_measured(sides, repeated, self.key, "inner").select("side", *columns).unionByName(singles)
 
+    @_reported
     def common_keys(self) -> DataFrame:
         """The keys on both sides, with their row counts and whether their cells are ``comparable``."""
         return self.paired.where(lone_side().isNull()).select(
             *self._key, "source_rows", "target_rows", is_comparable().alias("comparable")
         )
 
+    @_reported
     def cells(self) -> DataFrame:
         """One row per differing cell, with both values as text."""
         return self.paired.select(*self._key, F.inline(self._differing_cells()))
 
+    @_reported
     def keys_by_column(self) -> DataFrame:
         """For each column, all keys that differ in it, numbered in key order."""
-        cells = materialize(self.cells().select("column_name", *self._key), "differing-cells")
+        cells = self.paired.select(F.explode(self._differing_cells()["column_name"]).alias("column_name"), *self._key)
+        cells = materialize(cells, "differing-cells")
         numbered = number_rows(cells, ["column_name"], self._key)
         return numbered.select("column_name", "position", F.col("group_size").alias("mismatches"), *self._key)
 
+    @_reported
     def findings(self) -> DataFrame:
         """One row per key that is one-sided, ``duplicate`` or ``differs``, with the differing columns."""
         names = F.array_join(self._differing_cells()["column_name"], ",")
@@ -167,6 +207,7 @@ class Reconciliation:
         """Every distinct row, compared exactly, with its number of copies on each side."""
         return self.sides.groupBy(*map(quoted, self.shared)).agg(*side_counts())
 
+    @_reported
     def bag_differences(self) -> DataFrame:
         """The whole rows that one side holds more often than the other, whatever the key."""
         return (
@@ -175,16 +216,17 @@ class Reconciliation:
             .withColumnsRenamed({"source_rows": "source_copies", "target_rows": "target_copies"})
         )
 
+    @_reported
     def partition_totals(self, partition: str, measures: dict[str, str] | None = None) -> DataFrame:
         """Per partition value: ``match`` if both sides hold the same bag of rows, with control totals.
 
         ``measures`` maps the name of a total to the column that it adds up.
         """
-        totals = []
+        partition, totals = _hidden(partition), []
         for name, column in (measures or {}).items():
             for side in ("source", "target"):
                 copies = F.col(f"{side}_rows")
-                totals.append(F.sum(F.when(copies > 0, F.col(column) * copies)).alias(f"{side}_{name}"))
+                totals.append(F.sum(F.when(copies > 0, F.col(_hidden(column)) * copies)).alias(f"{side}_{name}"))
         per_partition = self.row_copies().groupBy(partition).agg(
             F.bool_and(F.col("source_rows") == F.col("target_rows")).alias("same"),
             F.sum("source_rows").alias("source_rows"),
@@ -194,6 +236,7 @@ class Reconciliation:
         status = F.coalesce(lone_side(), F.when(F.col("same"), "match").otherwise("differs"))
         return per_partition.select(partition, status.alias("status"), *per_partition.columns[2:])
 
+    @_reported
     def partition_diagnoses(self, partition: str) -> DataFrame:
         """Per partition value: what kind of load would explain the difference between its two bags of rows.
 
@@ -201,7 +244,7 @@ class Reconciliation:
         least twice as often as it was sent, a ``partial`` one only lacks rows, a ``surplus`` one only
         has too many, and a ``restated`` one has both.
         """
-        source, target = F.col("source_rows"), F.col("target_rows")
+        partition, source, target = _hidden(partition), F.col("source_rows"), F.col("target_rows")
         per_partition = self.row_copies().groupBy(partition).agg(
             F.sum(source).alias("source_rows"),
             F.sum(target).alias("target_rows"),
@@ -222,6 +265,7 @@ class Reconciliation:
         counts = ["source_rows", "target_rows", "lacking_rows", "surplus_rows"]
         return per_partition.select(partition, diagnosis.alias("diagnosis"), *counts)
 
+    @_reported
     def orphan_causes(self, wholes: dict[str, str], other_cause: str) -> DataFrame:
         """``orphan_rows`` with a likely ``cause`` each.
 
@@ -229,11 +273,11 @@ class Reconciliation:
         first of ``wholes`` whose column has a value that the other side lacks altogether.
         """
         sides = self.sides.withColumn("_stripped", self._stripped(self.key))
-        orphans = self.orphan_rows().withColumn("_stripped", self._stripped(self.key))
+        orphans = self._orphans(self.sides).withColumn("_stripped", self._stripped(self.key))
         on_both_sides = F.bool_or(from_source()) & F.bool_or(~from_source())
         for cause, column in {"padded_key": "_stripped", **wholes}.items():
-            presence = sides.groupBy(column).agg(on_both_sides.alias(f"_{cause}"))
-            orphans = attach(orphans, presence, [column], "inner")
+            presence = sides.groupBy(_hidden(column)).agg(on_both_sides.alias(f"_{cause}"))
+            orphans = attach(orphans, presence, [_hidden(column)], "inner")
         cause = F.when(F.col("_padded_key"), "padded_key")
         for name in wholes:
             cause = cause.when(~F.col(f"_{name}"), name)

@@ -21,8 +21,9 @@ def from_source() -> Column:
 
 
 def tag_sides(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Both sides in one frame, told apart by ``is_source``."""
-    return source.withColumn("is_source", F.lit(True)).unionByName(target.withColumn("is_source", F.lit(False)))
+    """Both sides in one frame, told apart by ``is_source``. A column that a side lacks is null there."""
+    source, target = source.withColumn("is_source", F.lit(True)), target.withColumn("is_source", F.lit(False))
+    return source.unionByName(target, allowMissingColumns=True)
 
 
 def side_counts() -> list[Column]:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from bronzegate.declarations import EXPORT_MARKER
 from bronzegate.functions.csv_text import split_fields
 from bronzegate.functions.fitting import fit_text
 from bronzegate.functions.text import strip
-from bronzegate.operators.joins import attach_measured
+from bronzegate.sources.csv_records import read_records
 from bronzegate.storage.scratch import materialize
 
 # Lineage as lakehouse exports spell it, and the record marker of CRM exports.
@@ -32,56 +32,14 @@ TECHNICAL_COLUMNS = [
 
 
 def read_export_lines(spark: SparkSession, path: str, entity: str, side: str, separator: str) -> DataFrame:
-    """The records of the CSV files at or below a path, however the files are split among tasks.
-
-    Records end at LF or CRLF outside quotes; byte-order marks and empty lines are dropped. A line is
-    inside quotes if an odd number of lines before it have an odd number of quotes. Each split counts
-    its own, and only those counts are added up per file. A quote that is never closed breaks its line alone.
-    """
-    line, odd, is_blank = F.col("line"), F.col("odd"), F.col("line").isin("", "\r")
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.xxhash64(F.lit(entity), F.lit(side), "_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("turn"),
-        F.col("value").alias("line"),
-        ((F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2).alias("odd"),
-    )
-    text = materialize(text, "csv-lines")
-    splits = text.groupBy("file_id", "split").agg(
-        F.count("*").alias("lines"),
-        F.sum(odd).alias("odd"),
-        F.min("turn").alias("first_turn"),
-        F.min(F.when(~is_blank, F.col("turn"))).alias("first_filled"),
-    )
-    file = Window.partitionBy("file_id")
-    shift = F.sum("lines").over(file.orderBy("split")) - F.col("lines") - F.col("first_turn") + 1
-    splits = splits.withColumn("shift", shift).select(
-        "file_id",
-        "split",
-        "shift",
-        (F.sum(odd).over(file.orderBy("split")) - odd).alias("odd_before"),
-        F.sum(odd).over(file).alias("odd_in_file"),
-        F.min(F.col("first_filled") + F.col("shift")).over(file).alias("header_no"),
-    )
-    before = F.col("odd_before") + F.sum(odd).over(Window.partitionBy("file_id", "split").orderBy("turn")) - odd
-    in_quotes = ((before % 2 == 1) | (odd == 1)) & (before - before % 2 + 2 <= F.col("odd_in_file"))
-    placed = attach_measured(text, splits, ["file_id", "split"], "inner").select(
-        "file_id",
-        "header_no",
-        "line",
-        (F.col("turn") + F.col("shift")).alias("line_no"),
-        F.when(in_quotes, F.shiftright(before, 1)).alias("record"),
-    )
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    several = placed.where(F.col("record").isNotNull()).groupBy("file_id", "header_no", "record")
-    several = several.agg(F.min("line_no").alias("line_no"), joined.alias("line"))
-    return placed.where(F.col("record").isNull() & ~is_blank).unionByName(several).select(
-        "file_id",
-        F.when(F.col("line_no") == F.col("header_no"), 1).otherwise(F.col("line_no")).alias("line_no"),
+    """The line rows of the CSV files at or below a path, as ``read_records`` finds them."""
+    return read_records(spark, path, separator).select(
+        F.xxhash64(F.lit(entity), F.lit(side), "file").alias("file_id"),
+        "line_no",
         F.lit(entity).alias("entity"),
         F.lit(side).alias("side"),
         F.lit(separator).alias("sep"),
-        F.regexp_replace(line, r"\r\z", "").alias("line"),
+        "line",
     )
 
 
