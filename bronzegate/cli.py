@@ -11,19 +11,24 @@ import uuid
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
+from pkgutil import resolve_name
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from bronzegate import trade
-from bronzegate.declarations import Declaration, entities_from_config
-from bronzegate.errors import RunFailed, SchemaMismatch
+from bronzegate.declarations import Declaration, entities_from_config, read_config, read_declarations
+from bronzegate.errors import IncompatibleChange, RunFailed, SchemaMismatch
+from bronzegate.plans.entity_fetch import fetch_and_sync
 from bronzegate.plans.entity_sync import EntitySync
 from bronzegate.plans.export_validation import validate_files
+from bronzegate.plans.file_check import FileCheck
 from bronzegate.plans.provisioning import provision
+from bronzegate.plans.route_fetch import fetch_and_load, fetch_routes
 from bronzegate.plans.route_load import RouteLoader
 from bronzegate.queries.catalogue import all_queries
 from bronzegate.runs import DateWindow, Run
 from bronzegate.session import session_builder
+from bronzegate.sources.clients import Client, EntityClient, PageClient
 from bronzegate.storage.tables import Lakehouse
 
 
@@ -45,9 +50,20 @@ def _run(options: argparse.Namespace) -> Run:
 
 
 def _declarations(options: argparse.Namespace, built_in: Sequence[Declaration]) -> Sequence[Declaration]:
-    if not options.config:
-        return built_in
-    return [Declaration.from_config(table) for table in json.loads(options.config.read_text("utf-8"))["tables"]]
+    return read_declarations(options.config) if options.config else built_in
+
+
+def _client(options: argparse.Namespace, kind: type[Client]) -> Client:
+    waits = {} if options.waits is None else {"waits": options.waits}
+    return kind(options.request, options.credentials, **waits)
+
+
+def _accounts(options: argparse.Namespace, lake: Lakehouse) -> DataFrame | None:
+    return lake.spark.read.parquet(options.accounts) if options.accounts else None
+
+
+def _landed(options: argparse.Namespace, lake: Lakehouse) -> DataFrame:
+    return lake.spark.read.parquet(options.responses).where(f"run_id = {options.run_id}")
 
 
 def _provision(options: argparse.Namespace) -> int:
@@ -57,10 +73,26 @@ def _provision(options: argparse.Namespace) -> int:
     return 0
 
 
+def _fetch_routes(options: argparse.Namespace) -> int:
+    lake, client = _lakehouse(options), _client(options, PageClient)
+    accounts, connections = _accounts(options, lake), options.connections
+    report = fetch_routes(lake, _run(options), options.routes, client, accounts, connections, afresh=options.afresh)
+    print(f"start {report.journal.start_no}: the responses are in {report.journal.folder}")
+    report.raise_for_failures()
+    return 0
+
+
 def _load_routes(options: argparse.Namespace) -> int:
     lake, run = _lakehouse(options), _run(options)
-    responses = lake.spark.read.parquet(options.responses).where(f"run_id = {run.run_id}")
-    report = RouteLoader(lake, responses, _declarations(options, trade.ROUTES)).load(run, options.routes)
+    declared = {table.name: table for table in _declarations(options, trade.ROUTES)}
+    if unknown := [route for route in options.routes or () if route not in declared]:
+        raise RunFailed(run.run_id, [f"{route}: no table is declared" for route in unknown])
+    if options.request:
+        routes, client = [declared[route] for route in options.routes or declared], _client(options, PageClient)
+        accounts = _accounts(options, lake)
+        report = fetch_and_load(lake, run, routes, client, accounts, options.connections, afresh=options.afresh)
+    else:
+        report = RouteLoader(lake, _landed(options, lake), list(declared.values())).load(run, options.routes)
     for step in report.routes:
         print(f"{step.route}: {step.status}, {step.written or 0} rows written, {step.volume.rows} in the table")
     report.raise_for_failures()
@@ -68,12 +100,14 @@ def _load_routes(options: argparse.Namespace) -> int:
 
 
 def _sync_entities(options: argparse.Namespace) -> int:
-    entities = trade.ENTITIES
-    if options.config:
-        entities = entities_from_config(json.loads(options.config.read_text("utf-8")))
+    entities = entities_from_config(read_config(options.config)) if options.config else trade.ENTITIES
     lake, run = _lakehouse(options), _run(options)
-    responses = lake.spark.read.parquet(options.responses).where(f"run_id = {run.run_id}")
-    report = EntitySync(lake, responses, entities).run(run)
+    if options.request:
+        client, tenants = _client(options, EntityClient), _accounts(options, lake)
+        tenants = tenants or lake.spark.range(1, 2, numPartitions=1).toDF("tenant_id")
+        report = fetch_and_sync(lake, run, entities, client, tenants, options.connections, options.scope_parameters)
+    else:
+        report = EntitySync(lake, _landed(options, lake), entities).run(run, options.scope_parameters)
     for entity, tenants in report.tenants.items():
         print(f"{entity}: {tenants.get('valid', 0)} of {sum(tenants.values())} tenants synced")
     report.raise_for_failures()
@@ -91,6 +125,16 @@ def _validate(options: argparse.Namespace) -> int:
     return 0 if verdict.matches else 1
 
 
+def _check_file(options: argparse.Namespace) -> int:
+    lake = _lakehouse(options)
+    target = lake.table(options.table).read()
+    check = FileCheck(lake, options.table, options.file, target, options.key, options.separator).run()
+    verdict = check.comparison.verdict().first().asDict() | {"broken_records": check.broken_records.read().count()}
+    verdict["matches"] &= not verdict["broken_records"]
+    print(json.dumps(verdict))
+    return 0 if verdict["matches"] else 1
+
+
 def _list_queries(options: argparse.Namespace) -> int:
     for name, query in all_queries().items():
         print(f"{name}: {inspect.getdoc(query)}")
@@ -106,37 +150,66 @@ def _query(options: argparse.Namespace) -> int:
     return 0
 
 
+def _add_service(command: argparse.ArgumentParser, or_landed: bool = True) -> None:
+    """The options that say where the responses come from."""
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--request", type=resolve_name, help="module:function that asks the service, on the executors")
+    if or_landed:
+        source.add_argument("--responses", help="a Parquet table of landed responses")
+    command.add_argument("--credentials", type=resolve_name, default=str, help="module:function that gives a token")
+    command.add_argument("--accounts", help="a Parquet table of each fetch_id or tenant_id to ask for; by default one")
+    command.add_argument("--connections", type=int, help="the most requests at a time; by default one per core")
+    command.add_argument("--waits", type=float, nargs=2, help="the seconds before the second and the third try")
+
+
 def _parser() -> argparse.ArgumentParser:
     lakehouse = argparse.ArgumentParser(add_help=False)
     lakehouse.add_argument("--database", default="bronze")
     lakehouse.add_argument("--location", required=True, help="the folder of the database, on shared storage")
 
     run = argparse.ArgumentParser(add_help=False, parents=[lakehouse])
-    run.add_argument("--responses", required=True, help="a Parquet table of landed responses")
     run.add_argument("--run-id", type=int, required=True, help="pass the same again to retry a run")
     run.add_argument("--executor-run-id", help="the scheduler's id of the run; by default the run id")
     run.add_argument("--business-time", type=datetime.fromisoformat, required=True)
     run.add_argument("--started-at", type=datetime.fromisoformat, default=datetime.now(UTC))
     run.set_defaults(first_day=None, last_day=None)
 
+    paged = argparse.ArgumentParser(add_help=False, parents=[run])
+    paged.add_argument("--first-day", type=date.fromisoformat)
+    paged.add_argument("--last-day", type=date.fromisoformat)
+    paged.add_argument("--afresh", action="store_true", help="ask again for the pages that the run has answers to")
+
     parser = argparse.ArgumentParser(prog="bronzegate")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     command = commands.add_parser("provision", parents=[lakehouse], help="create or widen the declared tables")
-    command.add_argument("--config", type=Path, help="a JSON file of tables, in place of the built-in ones")
+    command.add_argument("--config", type=Path, help="a YAML or JSON file of tables, in place of the built-in ones")
     command.set_defaults(action=_provision)
 
-    command = commands.add_parser("load-routes", parents=[run], help="load one run's report pages")
-    command.add_argument("--config", type=Path, help="a JSON file of tables, in place of the built-in ones")
-    command.add_argument("--routes", nargs="+", help="by default, all that the run fetched")
-    command.add_argument("--first-day", type=date.fromisoformat)
-    command.add_argument("--last-day", type=date.fromisoformat)
+    command = commands.add_parser("fetch-routes", parents=[paged], help="fetch one run's report pages, or resume that")
+    _add_service(command, or_landed=False)
+    command.add_argument("--routes", nargs="+", default=[route.name for route in trade.ROUTES])
+    command.set_defaults(action=_fetch_routes)
+
+    command = commands.add_parser("load-routes", parents=[paged], help="load one run's report pages")
+    _add_service(command)
+    command.add_argument("--config", type=Path, help="a YAML or JSON file of tables, in place of the built-in ones")
+    command.add_argument("--routes", nargs="+", help="by default, all that are declared and, if landed, were fetched")
     command.set_defaults(action=_load_routes)
 
-    command = commands.add_parser("sync-entities", parents=[run], help="sync one run's CRM responses")
-    command.add_argument("--config", type=Path, help="a JSON file of entities, in place of the built-in ones")
+    command = commands.add_parser("sync-entities", parents=[run], help="sync one run's CRM lists")
+    _add_service(command)
+    command.add_argument("--config", type=Path, help="a YAML or JSON file of entities, in place of the built-in ones")
+    command.add_argument("--scope-parameters", type=json.loads, help="JSON: for each entity, the values of its scope")
     command.set_defaults(action=_sync_entities)
 
+    command = commands.add_parser("check-file", parents=[lakehouse], help="compare a CSV file with a table")
+    command.add_argument("--file", required=True, help="a CSV file or a folder of them")
+    command.add_argument("--separator", default=",")
+    command.add_argument("--table", required=True)
+    command.add_argument("--key", nargs="+", required=True)
+    command.set_defaults(action=_check_file)
+
     command = commands.add_parser("validate", parents=[lakehouse], help="compare two CSV exports")
     command.add_argument("--entity", required=True)
     command.add_argument("--key", nargs="+", required=True)
@@ -162,6 +235,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     try:
         return options.action(options)
-    except (RunFailed, SchemaMismatch) as failure:
+    except (IncompatibleChange, RunFailed, SchemaMismatch) as failure:
         print(failure, file=sys.stderr)
         return 1

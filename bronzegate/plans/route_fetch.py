@@ -1,15 +1,19 @@
-"""A whole nightly run against the live report service: route by route, fetch the pages and load them."""
+"""A nightly run against the live report service: fetch the pages of all routes, or fetch and load route by route.
+
+Every response is kept under its run. Starting the run again asks for no page that was answered for the same dates.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Declaration
+from bronzegate.errors import RunFailed
 from bronzegate.operators.joins import attach, union_all
 from bronzegate.plans.provisioning import provision
 from bronzegate.plans.route_load import (
@@ -25,20 +29,27 @@ from bronzegate.plans.table_writes import widened_to
 from bronzegate.runs import DateWindow, Run
 from bronzegate.session import concurrently
 from bronzegate.sources.clients import PageClient
+from bronzegate.sources.journal import FetchJournal
 from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
 from bronzegate.sources.services import fetch_all, request_pages
 from bronzegate.storage.tables import Lakehouse
 
 
-def plan_fetches(lake: Lakehouse, run: Run, declaration: Declaration, accounts: DataFrame) -> DataFrame:
-    """One counted fetch of the route per account. A fact table gets its window; a dimension is asked for whole."""
-    window = choose_window(lake.table(declaration.name), run) if declaration.day_column else DateWindow()
+def run_journal(lake: Lakehouse, run: Run, afresh: bool = False) -> FetchJournal:
+    """The next start of the run's fetches. An answer stands even if it is malformed, until a start is ``afresh``."""
+    return FetchJournal.start(lake.spark, lake.folder(f"fetches/run-{run.run_id}"), afresh)
+
+
+def plan_fetches(lake: Lakehouse, run: Run, route: str, window: DateWindow, accounts: DataFrame | None) -> DataFrame:
+    """One counted fetch of the route per account, or a single one if there are no accounts."""
+    if accounts is None:
+        accounts = lake.spark.range(1, 2, numPartitions=1).toDF("fetch_id")
     if "route" in accounts.columns:
-        accounts = accounts.where(F.col("route") == declaration.name)
+        accounts = accounts.where(F.col("route") == route)
     return accounts.withColumns(
         {
             "run_id": F.lit(run.run_id).cast("bigint"),
-            "route": F.lit(declaration.name),
+            "route": F.lit(route),
             "paging": F.lit("counted"),
             "dt_start": F.lit(window.start).cast("date"),
             "dt_end": F.lit(window.end).cast("date"),
@@ -46,6 +57,72 @@ def plan_fetches(lake: Lakehouse, run: Run, declaration: Declaration, accounts:
     )
 
 
+def _requester(
+    client: PageClient, connections: int | None, page_context: DataFrame | None
+) -> Callable[[DataFrame], DataFrame]:
+    def request(wanted: DataFrame) -> DataFrame:
+        asked = wanted if page_context is None else attach(wanted, page_context, PAGE)
+        return request_pages(asked, client, connections)
+
+    return request
+
+
+@dataclass(frozen=True)
+class FetchReport:
+    """Where a run's fetches stand after a start. ``log`` has the pages, as read back from the ``journal``."""
+
+    run: Run
+    journal: FetchJournal
+    log: PageLog
+
+    def pages(self) -> DataFrame:
+        """Each well-formed page up to its fetch's end or failure, with its ``body`` and its number of ``records``.
+
+        ``start_no`` is the start that got it, ``requests`` counts those for it in that start and any later one, and
+        ``complete`` tells whether its fetch has reached its end.
+        """
+        read = self.log.pages.where("was_read").select(
+            "response_id", F.col("records").cast("bigint"), (F.col("outcome") == "complete").alias("complete")
+        )
+        starts = self.journal.read().groupBy(*PAGE).agg(F.collect_list("start_no").alias("starts"))
+        requests = F.size(F.filter("starts", lambda start: start >= F.col("start_no"))).cast("bigint").alias("requests")
+        answers = self.log.responses.join(read, "response_id").join(starts, PAGE)
+        return answers.select(*PAGE, "start_no", requests, "records", "body", "complete").drop("paging")
+
+    def unfinished(self) -> DataFrame:
+        """The fetches that haven't reached their end, with the ``end_page`` at which they stopped and why."""
+        return self.log.fetches().where(F.col("outcome") != "complete")
+
+    @property
+    def failures(self) -> list[str]:
+        # A route has at most two rows here.
+        counts = self.unfinished().groupBy("route", "outcome").count().collect()
+        return [f"{route}: {count} fetches {outcome}" for route, outcome, count in sorted(counts)]
+
+    def raise_for_failures(self) -> None:
+        if failures := self.failures:
+            raise RunFailed(self.run.run_id, failures)
+
+
+def fetch_routes(
+    lake: Lakehouse,
+    run: Run,
+    routes: Sequence[str],
+    client: PageClient,
+    accounts: DataFrame | None = None,
+    connections: int | None = None,
+    page_context: DataFrame | None = None,
+    afresh: bool = False,
+) -> FetchReport:
+    """Fetch all routes side by side for the run's window, each fetch to its end or its first failure.
+
+    Nothing is loaded. The other arguments are those of ``fetch_and_load``.
+    """
+    journal = run_journal(lake, run, afresh).of_routes(routes)
+    fetches = union_all([plan_fetches(lake, run, route, run.window, accounts) for route in routes])
+    return FetchReport(run, journal, fetch_all(fetches, _requester(client, connections, page_context), journal))
+
+
 def _count_requests(log: PageLog) -> dict[str, int]:
     """The requests up to each fetch's end or failure, and those of them that brought no answer."""
     ends = log.pages.select(*FETCH, "end_page").distinct()
@@ -62,28 +139,26 @@ def fetch_and_load(
     connections: int | None = None,
     page_context: DataFrame | None = None,
     schema_name: str = "trade",
+    afresh: bool = False,
 ) -> LoadReport:
     """Fetch each route and load it before asking for the next. After a refusal nothing more is requested.
 
-    Every request is kept in ``report_responses``, a failed one with its ``cause`` and ``error``.
+    A fact table is asked for its window, and a dimension whole. The answers, and this start's failures with their
+    ``cause`` and ``error``, are kept in ``report_responses``.
 
     ``accounts`` has a ``fetch_id`` for each account or slice to read, any columns that the client's
     request function needs, and perhaps the ``route`` that it applies to. Without it, each route is
     read in one fetch. ``page_context`` adds columns to the requests for single pages.
     """
-    if accounts is None:
-        accounts = lake.spark.range(1, 2, numPartitions=1).toDF("fetch_id")
-    landed = lake.table("report_responses")
-
-    def request(wanted: DataFrame) -> DataFrame:
-        asked = wanted if page_context is None else attach(wanted, page_context, PAGE)
-        return request_pages(asked, client, connections)
-
+    landed, journal = lake.table("report_responses"), run_journal(lake, run, afresh)
+    request = _requester(client, connections, page_context)
     outcomes, deliveries = [], []
     for declaration, target in zip(declarations, provision(lake, declarations)):
         outcome = RouteOutcome(declaration.name, SKIPPED)
         if all(earlier.status == LOADED for earlier in outcomes):
-            log = fetch_all(plan_fetches(lake, run, declaration, accounts), request)
+            window = choose_window(target, run) if declaration.day_column else DateWindow()
+            fetches = plan_fetches(lake, run, declaration.name, window, accounts)
+            log = fetch_all(fetches, request, journal.of_routes([declaration.name]))
             loader = RouteLoader(lake, log, [declaration])
             deliveries.append(loader.assessed)
             steps = [

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.functions.text import day_date
 from bronzegate.operators.inference import infer_json_types, read_inferred
+from bronzegate.operators.joins import attach, union_all
 from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.plans.check_extract import archive_answers, export_route, extract_routes
+from bronzegate.plans.route_fetch import fetch_routes
 from bronzegate.queries.inputs import Inputs
-from bronzegate.runs import DateWindow
+from bronzegate.runs import DateWindow, Run
+from bronzegate.session import concurrently
+from bronzegate.sources.clients import PageClient
 from bronzegate.sources.page_audit import account_requests, audit_pages, find_overlaps
-from bronzegate.sources.pages import DELIVERY, PAGE
-from bronzegate.sources.recorded_service import replay_fetches
-from bronzegate.storage.scratch import materialize
+from bronzegate.sources.pages import DELIVERY, FETCH, PAGE
+from bronzegate.sources.recorded_service import answer_files, page_recordings, playback, playback_files, replay_fetches
+from bronzegate.sources.service_table import MAX_FETCHES, ReportService
+from bronzegate.storage.scratch import collect_small, materialize
 from bronzegate.storage.tables import Lakehouse
 from bronzegate.trade import DOCS, ROUTES, SALES, STOCKS
 
+log = logging.getLogger(__name__)
+
 # The month that the check extract of documents covers.
 CHECKED_MONTH = DateWindow(date(2025, 3, 1), date(2025, 3, 31))
 
@@ -30,6 +39,56 @@ def read_paged_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return account_requests(replay_fetches(counted, retry_waits=(0, 0))).drop("paging")
 
 
+def resume_report_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: the service fails halfway through every fetch, and each run's second start gets the rest."""
+    inputs, lake = Inputs(spark, data_dir), Lakehouse.scratch(spark)
+    client = PageClient(playback(), credentials=lambda: "", waits=(0, 0))
+    counted = inputs.report_pages().where(F.col("paging") == "counted")
+    recordings = materialize(page_recordings(counted, client.most_tries), "recordings")
+    fetches = materialize(recordings.groupBy(*FETCH).agg(F.ceil(F.max("page") / 2).alias("halfway")), "fetches")
+    before_outage = attach(recordings, fetches, FETCH).where(F.col("page") <= F.col("halfway")).drop("halfway")
+    recorded = collect_small(fetches.select("route").distinct(), MAX_FETCHES, "routes")
+    routes = sorted({row.route for row in recorded} | {route.name for route in ROUTES})
+
+    def started_twice(run: Run) -> DataFrame:
+        of_run = F.col("run_id") == run.run_id
+        for served in (before_outage, recordings):
+            report = fetch_routes(lake, run, routes, client, fetches.where(of_run), page_context=served.where(of_run))
+            if failures := report.failures:
+                log.warning("run %s after start %s: %s", run.run_id, report.journal.start_no, "; ".join(failures))
+        return report.pages().withColumn("body", F.sha2("body", 256)).withColumnRenamed("body", "body_hash")
+
+    return union_all(concurrently(spark, [partial(started_twice, run) for run in inputs.runs()]))
+
+
+def query_report_service(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's sales and stocks, selected from the service as from a table, with the dates that the filter sent."""
+    inputs = Inputs(spark, data_dir)
+    client = PageClient(playback_files(), credentials=lambda: "", waits=(0, 0))
+    fetches = materialize(answer_files(inputs.page_log("counted")), "fetches")
+    services = {
+        run: ReportService(client, fetches.where(F.col("run_id") == run.run_id), ROUTES) for run in inputs.runs()
+    }
+
+    def of_run(rows: DataFrame, run: Run) -> DataFrame:
+        return rows.select(F.lit(run.run_id).cast("bigint").alias("run_id"), "*")
+
+    columns = ["route", "fetch_id", "page", "day", "buyerid", "productid", "qty", "sum", "sent_start", "sent_end"]
+    is_wanted = F.col("route").isin(SALES.name, STOCKS.name)
+    selected = [
+        of_run(service.table().where(is_wanted & run.window.contains(F.col("date"))).select(*columns), run)
+        for run, service in services.items()
+    ]
+    records = materialize(union_all(selected), "service-records")
+
+    incomplete = Lakehouse.scratch(spark).table("incomplete_fetches")
+    outcomes = union_all([of_run(service.outcomes(), run) for run, service in services.items()])
+    incomplete.recreate(outcomes.where(F.col("outcome") != "complete"))
+    if count := incomplete.read().count():
+        log.warning("%s fetches weren't complete; %s lists them", count, incomplete.identifier)
+    return records
+
+
 def read_routes_until_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract all open routes, each into its own table, and show what an early empty page cut off."""
     return extract_routes(Lakehouse.scratch(spark), Inputs(spark, data_dir).page_log("open"), ROUTES)

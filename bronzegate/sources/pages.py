@@ -108,18 +108,19 @@ def index_pages(described: DataFrame) -> DataFrame:
     """One row per page with its answer's ``response_id``, ``total_pages``, ``records`` and ``fields``.
 
     ``state`` is ``more``, ``last``, ``malformed`` or ``missing``. Page 1 and the page after every
-    requested one get a row too, so the first gap of a fetch always shows up as ``missing``.
+    requested one get a row too, so the first gap of a fetch always shows up as ``missing``. Whether
+    such a page was requested at all is told by ``asked``.
     """
     page = F.col("page").cast("bigint")
     slots = described.withColumn("slot", F.explode(F.array(page, page + 1, F.lit(1))))
     pages = slots.groupBy(*FETCH, "slot").agg(
         F.min(F.when(F.col("slot") == page, F.col("answer"))).alias("answer"),
+        F.bool_or(F.col("slot") == page).alias("asked"),
         F.min("requested_at").alias("requested_at"),
         F.max("received_at").alias("received_at"),
     )
-    return pages.select(*FETCH, F.col("slot").alias("page"), "answer.*", "requested_at", "received_at").fillna(
-        {"state": "missing"}
-    )
+    pages = pages.select(*FETCH, F.col("slot").alias("page"), "answer.*", "asked", "requested_at", "received_at")
+    return pages.fillna({"state": "missing"})
 
 
 def find_fetch_ends(index: DataFrame) -> DataFrame:
@@ -229,7 +230,7 @@ class PageLog:
         # The id alone would do. With run and route in the key, a filter on either reaches the scan.
         identity = ["response_id", *DELIVERY]
         answered = self.responses.where(F.col("status") == 200).select("response_id", *PAGE, "body")
-        return answered.dropDuplicates(identity).join(pages.select(*identity), identity, "semi")
+        return answered.join(pages.select(*identity), identity, "semi").dropDuplicates(identity)
 
     def records(self, pages: DataFrame, fields: Sequence[str] | None = None, place: Sequence[str] = PAGE) -> DataFrame:
         """One row per record of these pages, with its ``position`` in the page, from 1.

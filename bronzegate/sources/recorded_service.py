@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,26 @@ def playback() -> Callable[[Request], tuple[int, str]]:
     return play
 
 
+def answer_files(log: PageLog) -> DataFrame:
+    """Store every page's answer, and give each fetch with the file that is its ``recording``."""
+    answers = log.answers(log.pages.dropna(subset="response_id")).repartition(*FETCH).sortWithinPartitions(*PAGE)
+    return materialize(answers, "answers").select(*FETCH, F.col("_metadata.file_path").alias("recording")).distinct()
+
+
+def playback_files() -> Callable[[Request], tuple[int, str]]:
+    """A request function for the fetches of ``answer_files``. It holds the answers of one fetch at a time."""
+    held = {}
+
+    def play(request: Request) -> tuple[int, str]:
+        fetch = [(name, "=", request.context[name]) for name in FETCH]
+        if held.get("fetch") != fetch:
+            answers = pq.read_table(request.context["recording"], columns=["page", "body"], filters=fetch)
+            held.update(fetch=fetch, bodies=dict(zip(*answers.to_pydict().values())))
+        return 200, held["bodies"][request.parameters["page"]]
+
+    return play
+
+
 def replay_fetches(responses: DataFrame, retry_waits: Sequence[float]) -> PageLog:
     """Fetch again, with the n-th request for a page answered by its n-th recorded response."""
     client = PageClient(playback(), credentials=lambda: "", waits=retry_waits)

@@ -4,7 +4,8 @@ What is landed has the shape that ``sources.pages`` and ``sources.entity_respons
 service is asked once and all later work can be repeated from storage.
 
 Only page 1 tells how many pages there are, so paged fetches advance in waves: each wave requests
-its pages in parallel, and the answers decide the next wave.
+its pages in parallel, and the answers decide the next wave. Responses go to a journal, and a later
+start asks only for the pages that have no answer there.
 """
 
 from __future__ import annotations
@@ -19,12 +20,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bronzegate.declarations import Entity
-from bronzegate.operators.joins import attach, union_all
+from bronzegate.operators.joins import attach
 from bronzegate.runs import Run
 from bronzegate.sources import clients
 from bronzegate.sources.clients import EntityClient, PageClient
-from bronzegate.sources.pages import FETCH, PAGE, PageLog, describe_responses, find_fetch_ends, index_pages
-from bronzegate.storage.scratch import materialize, materialize_counting, small_frame
+from bronzegate.sources.journal import WINDOW, FetchJournal
+from bronzegate.sources.pages import FETCH, PAGE, PageLog, index_pages
+from bronzegate.storage.scratch import materialize, materialize_counting, scratch_path, small_frame
 
 # A client travels with its task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(clients)
@@ -85,7 +87,7 @@ def fetch_entities(
 
 def request_pages(wanted: DataFrame, client: PageClient, connections: int | None = None) -> DataFrame:
     """The responses to the wanted pages. Computing them asks the service, so do that once."""
-    return _exchange(wanted, PAGE, client, connections)
+    return _exchange(wanted, [*PAGE, *(name for name in WINDOW if name in wanted.columns)], client, connections)
 
 
 def _pages_between(spans: DataFrame) -> DataFrame:
@@ -99,29 +101,34 @@ def _pages_between(spans: DataFrame) -> DataFrame:
 def _next_spans(index: DataFrame) -> DataFrame:
     """The pages to request next, for fetches that stopped only because nobody has asked for more yet."""
     latest_total = F.max_by("total_pages", F.when(F.col("response_id").isNotNull(), F.col("page")))
-    frontiers = index.groupBy(*FETCH).agg(F.max("page").alias("first"), latest_total.alias("total"))
+    stop = F.min(F.when(F.col("state") != "more", F.struct("page", "asked")))
+    frontiers = index.groupBy(*FETCH).agg(stop.alias("stop"), latest_total.alias("total"))
     first, total = F.col("first"), F.col("total")
-    unfinished = find_fetch_ends(index).join(frontiers, FETCH).where(F.col("end_page") == first)
+    unfinished = frontiers.where(~F.col("stop.asked")).withColumn("first", F.col("stop.page"))
     reach = F.greatest(first * COUNTED_GROWTH, F.lit(COUNTED_FIRST_REACH))
     last = F.when(total >= first, F.least(total, reach)).otherwise(2 * (first - 1))
     return unfinished.select(*FETCH, "first", last.alias("last"))
 
 
-def fetch_all(fetches: DataFrame, request: Callable[[DataFrame], DataFrame]) -> PageLog:
+def fetch_all(
+    fetches: DataFrame, request: Callable[[DataFrame], DataFrame], journal: FetchJournal | None = None
+) -> PageLog:
     """Read every fetch to its end or its first failure, and return the landed responses.
 
     ``fetches`` has one row per ``run_id``, ``route``, ``paging`` and ``fetch_id``, with ``dt_start``,
     ``dt_end`` and whatever else a request needs. ``request`` turns wanted pages into responses,
     normally through ``request_pages``. Pages requested beyond a fetch's end are landed too, and
-    ignored by every reader.
+    ignored by every reader. Without a ``journal``, the responses lie in scratch space.
     """
-    waves = []
+    journal = journal or FetchJournal(fetches.sparkSession, scratch_path(fetches.sparkSession, "responses"))
     wanted = fetches.withColumn("page", F.lit(1))
     while True:
-        # Each response is stored with its summary, so later waves don't parse it again.
-        waves.append(materialize(describe_responses(request(wanted)), "responses"))
-        index = materialize(index_pages(union_all(waves)), "page-index")
+        if journal.resumes:
+            wanted = attach(wanted, journal.standing(fetches).select(*PAGE), PAGE, "anti")
+        journal.add(request(wanted))
+        landed = journal.standing(fetches)
+        index = materialize(index_pages(landed), "page-index")
         spans, unfinished = materialize_counting(_next_spans(index), "page-spans")
         if not unfinished:
-            return PageLog(union_all(waves).drop("answer"), index)
+            return PageLog(landed.drop("answer", "counts_from"), index)
         wanted = _pages_between(attach(fetches, spans, FETCH, "inner"))

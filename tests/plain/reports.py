@@ -393,6 +393,30 @@ def read_paged_source(tables):
         yield fetch.identity | result
 
 
+def resume_report_fetch(tables):
+    for fetch, read in zip(fetches(tables, paging="counted"), read_paged_source(tables)):
+        recorded = group(fetch.responses, "page")
+        for page in range(1, read["pages"] + 1):
+            yield fetch.identity | dict(
+                page=page,
+                start_no=1 if 2 * page <= max(recorded) + 1 else 2,
+                requests=recorded[page].index(fetch.answers[page]) + 1,
+                records=len(fetch.read[page]),
+                body_hash=hashlib.sha256(fetch.answers[page]["body"].encode()).hexdigest(),
+                complete=read["outcome"] == "complete",
+            )
+
+
+def query_report_service(tables):
+    for table in (SALES, STOCKS):
+        for item in records_of(fetches(tables, "complete", paging="counted", route=table.name)):
+            values = {column.name: fit(item["record"].get(column.name), column.dataType) for column in table.fields}
+            values = {name: None if value is MISFIT else value for name, value in values.items()}
+            window = own_window(tables, item["run_id"])
+            if in_window(values["day"], *window):
+                yield item | values | dict(zip(["sent_start", "sent_end"], window if all(window) else [None, None]))
+
+
 def read_routes_until_empty(tables):
     for run_id, route in {
         (fetch.identity["run_id"], fetch.identity["route"]) for fetch in fetches(tables, paging="open")

@@ -4,6 +4,8 @@ import json
 
 from bronzegate.cli import main
 from bronzegate.queries.catalogue import all_queries
+from bronzegate.trade import EMP
+from tests.helpers import bag
 from tests.landed import VISITS, landed, page
 
 
@@ -22,6 +24,36 @@ def test_a_run_exits_with_1_if_a_route_is_refused(spark, lake, tmp_path, capsys)
     assert "emp: loaded, 1 rows written, 1 in the table" in printed.out and "emp: schema_mismatch" in printed.err
 
 
+def service():
+    """A request function for both services. Defined in here, it travels to the tasks whole."""
+
+    def request(asked):
+        person = dict.fromkeys(EMP.columns) | {"empref": "007", "buyerid": 1, "salerepname": asked.token}
+        return 200, json.dumps({"data": [person], "currentPage": 1, "totalPages": 1, "ids": [{"Id": 1}, {"Id": 2}]})
+
+    return request, lambda: "made-up token"
+
+
+REQUEST, LOG_IN = service()
+
+
+def test_named_functions_let_a_run_fetch_and_a_file_is_checked_against_its_table(lake, tmp_path, capsys):
+    run = ["--run-id", 1, "--business-time", "2025-04-01", "--request", f"{__name__}:REQUEST", "--waits", 0, 0]
+    assert in_lakehouse(lake, "fetch-routes", *run, "--credentials", f"{__name__}:LOG_IN", "--routes", "emp") == 0
+    # The load has no credentials, so the token can only come from the stored answer.
+    assert in_lakehouse(lake, "load-routes", *run, "--routes", "emp") == 0
+    (tmp_path / "emp.csv").write_text("buyerid,empref,salerepname,supervisorname,salereptype\n1,007,made-up token,,\n")
+    assert in_lakehouse(lake, "check-file", "--file", tmp_path / "emp.csv", "--table", "emp", "--key", "empref") == 0
+
+    (tmp_path / "entities.yaml").write_text(
+        "Item: {load_type: full, api_response_path: ids, primary_key: [Id], filter_pattern: 'Id > {least}',\n"
+        "  spark_schema: {Id: {data_type: IntegerType, nullable: false}}}"
+    )
+    scoped = ["--config", tmp_path / "entities.yaml", "--scope-parameters", '{"Item": {"least": 1}}']
+    assert in_lakehouse(lake, "sync-entities", *run, *scoped) == 0
+    assert bag(lake.table("item").read(), "id") == {(2,): 1}
+
+
 def test_validation_prints_the_verdict(lake, tmp_path, capsys):
     (tmp_path / "source.csv").write_text("id,price\n1,12.50\n")
     (tmp_path / "target.csv").write_text("price\tid\n12.5\t1\n")
