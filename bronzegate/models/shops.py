@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bronzegate.functions.text import letters_and_digits, unless_blank
@@ -35,17 +35,21 @@ def near_duplicates(outlets: DataFrame, threshold: float = DUPLICATE_SIMILARITY)
 
 
 def _ties() -> Column:
-    """The ways in which a listing can be tied to others of a spelling: by nothing more, by client, by firm, by both."""
-    client, firm = (F.col("traits")[_COMPARED.index(name)] for name in ("clientname", "edrpou"))
+    """The ways in which a listing can be tied to others of a spelling: by nothing more, by client, by firm, by both.
+
+    Different texts can have the same trigrams, so each way counts once more together with the exact name and address.
+    """
+    name, address, client, firm = (F.col("traits")[place] for place in range(len(_COMPARED)))
     ties = [F.lit(""), F.concat(client, F.lit("|")), F.concat(F.lit("|"), firm), F.concat(client, F.lit("|"), firm)]
-    return F.explode(F.array_compact(F.array(*ties)))
+    text = F.array_join(F.array(name, address, F.lit("")), "/", "")
+    return F.explode(F.array_compact(F.array(*ties, *[F.concat(text, tie) for tie in ties])))
 
 
 def _candidates(spelled: DataFrame) -> DataFrame:
     """Each listing against ``known`` listings of its own spelling and of each similar spelling.
 
     For each tie, one listing stands for the most frequent shop. So a shop that shares its spelling with
-    others is found by its client or firm, and copies of a text never meet pairwise.
+    others is found by its exact text, client or firm, and copies of a text never meet pairwise.
     """
     tied = spelled.select("id", "spelling", "shop", "traits", _ties().alias("tie"))
     shops = tied.where(F.col("shop").isNotNull()).groupBy("spelling", "tie", "shop").agg(

@@ -189,3 +189,11 @@ def test_shops_with_one_spelling_are_told_apart_and_a_blank_city_is_linked(spark
     )
     for table in (outlets, known_apart):
         assert bag(propose_shops(table), "outletref", "proposed") == Counter([("3", "A"), ("4", "B"), ("6", "C")])
+
+
+def test_an_exact_twin_beats_a_larger_shop_with_the_same_trigrams(spark):
+    listings = [("1", "A", "Main 1111"), ("2", "B", "Main 111"), ("3", "B", "Main 111"), ("4", None, "Main 1111")]
+    outlets = frame(spark, listings, "outletref string, shop string, outletaddress string").withColumns(
+        {"outletname": F.lit("Corner shop"), "city": F.lit("Kyiv"), "clientname": F.lit("Anna"), "edrpou": F.lit("1")}
+    )
+    assert bag(propose_shops(outlets), "outletref", "proposed") == {("4", "A"): 1}
