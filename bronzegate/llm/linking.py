@@ -110,8 +110,11 @@ def _unsettled(followers: DataFrame, links: DataFrame, contents: DataFrame) -> D
 
     A bucket's most frequent label is its ``main`` one, and it is ``crowded`` if too many items have another.
     """
-    labels = links.groupBy("item").agg(F.max("rank")["item"].alias("label"))
-    items = contents.join(labels, "item", "left").select("item", "size", F.coalesce("label", "item").alias("label"))
+    leaders = links.groupBy("item").agg(F.max("rank")["item"].alias("leader"))
+    # An edit of an edit follows its leader's leader, or it would be held against every other copy of the original.
+    labels = attach(leaders, leaders.toDF("leader", "head"), ["leader"])
+    label = F.coalesce("head", "leader", "item").alias("label")
+    items = contents.join(labels, "item", "left").select("item", "size", label)
     labelled = followers.drop("rank").join(lookup(items, "labels"), "item")
     buckets = (
         labelled.groupBy("bucket", "label")
