@@ -51,7 +51,7 @@ def _grouped_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     def fetch(items: DataFrame) -> DataFrame:
         return matching.shingle_sets(places.join(items, "item"))
 
-    roots = group_similar(members, fetch, Similarity(matching.percent))
+    roots = group_similar(members, fetch, Similarity(matching.percent), max_outsiders=1_024)
     first_items = repeated.union(roots.select("root")).withColumn("root", F.col("item"))
     groups = roots.unionByName(first_items).groupBy("item").agg(F.min("root").alias("root"))
     return places.select(*KEY, "line_no", "item").join(lookup(groups, "line-groups"), "item")

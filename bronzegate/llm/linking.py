@@ -30,10 +30,9 @@ from bronzegate.storage.scratch import materialize, observed
 _OUTLINE = [f"outline{word}" for word in range(16)]
 _SHORT_OUTLINE = _OUTLINE[:8]
 
-# How many items may stand apart from a bucket's main group and still be held against all of it: many if the sets are
-# no larger than their outlines, which then tell most pairs apart, and else few.
-MANY_OUTSIDERS = 256
-FEW_OUTSIDERS = 8
+# A set with more shingles than its outline has bits is hardly told from any other. Only so many of a bucket's outsiders
+# may be that large.
+_LARGE_OUTSIDERS = 8
 
 
 @dataclass(frozen=True)
@@ -52,13 +51,16 @@ class Similarity:
 
 
 def group_similar(
-    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity, max_outsiders: int = 256
 ) -> DataFrame:
     """Each linked ``item`` with the least item of its group as ``root``. Roots and unlinked items get no row.
 
     ``members`` has a row for each ``item`` and ``bucket``, both 64-bit numbers, with the item's number of ``copies``.
     It is read twice. ``fetch`` turns a table of items into one row of ``item`` and ``content``, the array of its
     distinct shingles, for each; it is asked only for those that share a bucket.
+
+    A bucket is settled by outlines if at most ``max_outsiders`` stand apart from its main group. That choice changes
+    only the cost: an item is compared once in each of its buckets, so the fewer it has, the more is affordable.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     crowds = materialize(members.join(lookup(sizes, "buckets"), "bucket"), "crowds")
@@ -72,7 +74,7 @@ def group_similar(
 
     edges = links.select("item", "other")
     unsettled, seen = observed(
-        _unsettled(followers, links, contents),
+        _unsettled(followers, links, contents, max_outsiders),
         lambda rows: materialize(rows, "unsettled"),
         crowded=F.count_if("crowded"),
         sparse=F.count_if(~F.col("crowded")),
@@ -105,7 +107,7 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     return both.where(similarity.allows(common, _both("size"))).select(*pairs.columns)
 
 
-def _unsettled(followers: DataFrame, links: DataFrame, contents: DataFrame) -> DataFrame:
+def _unsettled(followers: DataFrame, links: DataFrame, contents: DataFrame, max_outsiders: int) -> DataFrame:
     """The followers in buckets that may hide more links. Items with the same ``label`` are known to be connected.
 
     A bucket's most frequent label is its ``main`` one, and it is ``crowded`` if too many items have another.
@@ -118,16 +120,13 @@ def _unsettled(followers: DataFrame, links: DataFrame, contents: DataFrame) -> D
     labelled = followers.drop("rank").join(lookup(items, "labels"), "item")
     buckets = (
         labelled.groupBy("bucket", "label")
-        .agg(F.count("*").alias("count"), F.max("size").alias("size"))
+        .agg(F.count("*").alias("count"), F.count_if(F.col("size") > 64 * len(_OUTLINE)).alias("large"))
         .groupBy("bucket")
-        .agg(
-            F.max_by("label", F.struct("count", "label")).alias("main"),
-            (F.sum("count") - F.max("count")).alias("outsiders"),
-            F.when(F.max("size") <= 64 * len(_OUTLINE), MANY_OUTSIDERS).otherwise(FEW_OUTSIDERS).alias("limit"),
-        )
+        .agg(F.max(F.struct("count", "label", "large")).alias("main"), *[F.sum(n).alias(n) for n in ("count", "large")])
     )
-    outsiders = F.col("outsiders")
-    mixed = buckets.where(outsiders > 0).select("bucket", "main", (outsiders > F.col("limit")).alias("crowded"))
+    outsiders, large = (F.col(name) - F.col(f"main.{name}") for name in ("count", "large"))
+    crowded = ((outsiders > max_outsiders) | (large > _LARGE_OUTSIDERS)).alias("crowded")
+    mixed = buckets.where(outsiders > 0).select("bucket", F.col("main.label").alias("main"), crowded)
     return attach(labelled, mixed, ["bucket"], "inner")
 
 

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from bronzegate.llm import documents, linking
+from bronzegate.llm import documents
 from bronzegate.llm.linking import Similarity, group_similar
 from tests.helpers import frame, records
 from tests.llm.corpus import groups_of, similar
@@ -10,7 +10,6 @@ from tests.llm.corpus import groups_of, similar
 
 @pytest.mark.parametrize("broadcast_bytes, outsiders", [(0, 8), (documents.BROADCAST_BYTES, 8), (0, 256)])
 def test_one_crowded_bucket_is_grouped_exactly(spark, monkeypatch, broadcast_bytes, outsiders):
-    monkeypatch.setattr(linking, "MANY_OUTSIDERS", outsiders)
     monkeypatch.setattr(documents, "BROADCAST_BYTES", broadcast_bytes)
     draw = random.Random(1)
     cores = [set(draw.sample(range(10**6), size)) for size in (5, 12, 40, 40, 90)]
@@ -22,7 +21,7 @@ def test_one_crowded_bucket_is_grouped_exactly(spark, monkeypatch, broadcast_byt
     ]
     contents = frame(spark, [(item, list(one)) for item, one in enumerate(sets)], "item bigint, content array<bigint>")
     members = contents.selectExpr("item", "1L AS copies", "7L AS bucket")
-    roots = records(group_similar(members, lambda items: contents.join(items, "item"), Similarity(80)))
+    roots = records(group_similar(members, lambda items: contents.join(items, "item"), Similarity(80), outsiders))
     expected = groups_of(len(sets), lambda one, other: similar(sets[one], sets[other], 80))
     assert 10 < len(set(expected)) < 120
     assert {row["item"]: row["root"] for row in roots} == {
