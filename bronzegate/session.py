@@ -29,6 +29,10 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A nightly run compiles several hundred classes. The next needs the same again, and the default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The jobs add no jars to a session, and with isolation the compiler asks the driver for every class it can't find.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -270,9 +270,9 @@ class Table:
 
     def _measure(self, condition: Column) -> Volume:
         rows = self.spark.table(self.identifier).where(condition)
-        files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
-        count, size = files.agg(F.sum("count"), F.sum("file_size")).collect()[0]
-        return Volume(count or 0, size or 0)
+        once_per_file = "sum(if(_metadata.row_index = 0, _metadata.file_size, 0))"
+        count, size = rows.selectExpr("count(*)", once_per_file).collect()[0]
+        return Volume(count, size or 0)
 
     def _note(self, volume: Volume) -> Volume:
         self.set_property(_NOTED_VOLUME, json.dumps([volume.rows, volume.size_bytes]))
