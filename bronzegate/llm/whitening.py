@@ -171,17 +171,20 @@ class Whitening:
         """Each component's share of the whole variance."""
         return self.variances / self.total_variance
 
-    def project(self, matrix: np.ndarray) -> np.ndarray:
-        return (matrix - self.origin - self.offset) @ self.components / np.sqrt(self.variances)
+    def projection(self) -> Callable[[np.ndarray], np.ndarray]:
+        """The function that whitens the rows of a matrix. It holds only arrays, so it can travel to any executor."""
+        origin, offset, weights = self.origin, self.offset, self.components / np.sqrt(self.variances)
+        return lambda matrix: (matrix - origin - offset) @ weights
 
     def apply(self, rows: DataFrame, column: str = "embedding", result: str = "whitened") -> DataFrame:
         """The rows with their whitened vector as ``result``, null for one that isn't usable. Nothing is shuffled."""
+        project, (dimensions, width) = self.projection(), self.components.shape
 
         @F.arrow_udf("array<double>")
         def whitened(vectors: pa.Array) -> pa.Array:
-            is_usable, matrix = _usable(vectors, len(self.origin))
-            offsets = (np.cumsum([0, *is_usable]) * len(self.variances)).astype(np.int32)
-            return pa.ListArray.from_arrays(offsets, self.project(matrix).ravel(), mask=pa.array(~is_usable))
+            is_usable, matrix = _usable(vectors, dimensions)
+            offsets = (np.cumsum([0, *is_usable]) * width).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, project(matrix).ravel(), mask=pa.array(~is_usable))
 
         # So marked, it isn't computed a second time for a filter on its result.
         return rows.withColumn(result, whitened.asNondeterministic()(_doubles(column)))
@@ -191,5 +194,5 @@ class Whitening:
 
         On the fitted rows this is rounding. On later ones it tells how far the embeddings have drifted.
         """
-        _, scatter, count = _scatter(rows.select(_doubles(column)), len(self.origin), self.project)
+        _, scatter, count = _scatter(rows.select(_doubles(column)), len(self.origin), self.projection())
         return float(np.abs(scatter / max(count, 1) - np.eye(len(scatter))).max(initial=0))
