@@ -51,7 +51,7 @@ class Similarity:
 
 
 def group_similar(
-    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity, max_outsiders: int = 256
+    members: DataFrame, fetch: Callable[[DataFrame], DataFrame], similarity: Similarity, max_outsiders: int = 1_024
 ) -> DataFrame:
     """Each linked ``item`` with the least item of its group as ``root``. Roots and unlinked items get no row.
 
@@ -60,7 +60,7 @@ def group_similar(
     distinct shingles, for each; it is asked only for those that share a bucket.
 
     A bucket is settled by outlines if at most ``max_outsiders`` stand apart from its main group. That choice changes
-    only the cost: an item is compared once in each of its buckets, so the fewer it has, the more is affordable.
+    only the cost: a thousand comparisons of outlines take less time than joining one item's shingles.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     crowds = materialize(members.join(lookup(sizes, "buckets"), "bucket"), "crowds")
