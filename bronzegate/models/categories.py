@@ -4,42 +4,77 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import total
-from bronzegate.operators.joins import attach
-from bronzegate.storage.scratch import materialize
+from bronzegate.operators.joins import attach, union_all
+from bronzegate.storage.scratch import materialize, materialize_counting
 
 # Every word counts as seen once more with every label, out of a vocabulary of this size.
 SMOOTHED_VOCABULARY = 2**16
 
+# A bag of words is first scored against this many labels for each word: those that have the word most often.
+LEADING_LABELS = 64
+
 
 def _words(name: str) -> Column:
     words = F.regexp_extract_all(F.lower(F.coalesce(F.col(name).cast("string"), F.lit(""))), F.lit(r"([\p{L}\p{Nd}]+)"))
     return F.transform(words, lambda word: F.concat(F.lit(f"{name}:"), word))
 
 
+def _best_labels(matches: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each bag's ``best`` score and label, from a row for each word that it shares with a label."""
+    # Decimals add up to the same sum in any order.
+    evidence = F.sum(F.log1p("count").cast("decimal(18,9)")).alias("evidence")
+    scores = attach(matches.groupBy("_words", "label").agg(evidence), labels, ["label"])
+    score = F.log("rows") + F.col("evidence") - F.size("_words") * F.log(F.col("volume") + SMOOTHED_VOCABULARY)
+    return scores.groupBy("_words").agg(F.max(F.struct(score.alias("score"), "label")).alias("best"))
+
+
+def _each_word(bags: DataFrame) -> DataFrame:
+    return bags.withColumn("word", F.explode(F.array_append("_words", "")))
+
+
+def _settled_by_leaders(bags: DataFrame, counts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``_best_labels`` of the bags whose best leading label beats the most that any other could score.
+
+    A label that leads for none of a bag's words has each at most as often as that word's first runner-up. The labels
+    with the most rows lead for the empty word.
+    """
+    listed = counts.where(F.col("word") != "").union(labels.select(F.lit(""), "label", "rows"))
+    place = F.row_number().over(Window.partitionBy("word").orderBy(F.desc("count"), F.desc("label")))
+    ranked = materialize(listed.withColumn("place", place).where(F.col("place") <= LEADING_LABELS + 1), "leaders")
+    met, leads = attach(_each_word(bags), ranked, ["word"], "inner"), F.col("place") <= LEADING_LABELS
+    candidates = _each_word(met.where(leads).select("_words", "label").distinct())
+    best = _best_labels(attach(candidates, counts, ["word", "label"], "inner"), labels)
+    bound = F.sum(F.log1p("count")) - F.size("_words") * F.log(F.lit(SMOOTHED_VOCABULARY))
+    bounds = met.where(~leads).groupBy("_words").agg(bound.alias("bound"))
+    return best.join(bounds, "_words").where(F.col("best.score") > F.col("bound") + 1e-6).drop("bound")
+
+
 def predict_category(labelled: DataFrame, unlabelled: DataFrame, label: str, features: Sequence[str]) -> DataFrame:
     """Add ``predicted`` to the unlabelled rows: a label from training, or null if there is no training row.
 
     The model is naive Bayes, and its counts stay in tables, so the labels may be any free text. Each
     distinct bag of words is scored against the labels that share a word with it, and against the
     most frequent label, which a row without any known word gets. The same rows give the same predictions.
+    Where there are many labels, an exact bound spares most bags all but a few of them.
     """
     words = F.sort_array(F.array_distinct(F.concat(*map(_words, features))))
     training = materialize(labelled.select(F.col(label).alias("label"), words.alias("words")), "training")
     labels = training.groupBy("label").agg(F.count("*").alias("rows"), total(F.size("words")).alias("volume"))
+    labels, label_count = materialize_counting(labels, "labels")
     counts = training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
     # The most frequent label is filed under the empty word, which every bag has and which adds nothing.
     commonest = labels.agg(F.max_by("label", F.struct("rows", "label")).alias("label")).dropna()
     counts = counts.unionByName(commonest.withColumns({"word": F.lit(""), "count": F.lit(0)}))
 
     rows = unlabelled.withColumn("_words", words)
-    bags = rows.select("_words").distinct().withColumn("word", F.explode(F.array_append("_words", "")))
-    # Decimals add up to the same sum in any order.
-    evidence = F.sum(F.log1p("count").cast("decimal(18,9)")).alias("evidence")
-    scores = attach(attach(bags, counts, ["word"], "inner").groupBy("_words", "label").agg(evidence), labels, ["label"])
-    score = F.log("rows") + F.col("evidence") - F.size("_words") * F.log(F.col("volume") + SMOOTHED_VOCABULARY)
-    best = scores.groupBy("_words").agg(F.max_by("label", F.struct(score.alias("score"), "label")).alias("predicted"))
-    return attach(rows, best, ["_words"]).drop("_words")
+    bags, settled = rows.select("_words").distinct(), []
+    if label_count > LEADING_LABELS:
+        counts = materialize(counts, "word-counts")
+        settled = [materialize(_settled_by_leaders(bags, counts, labels), "settled")]
+        bags = bags.join(settled[0], "_words", "anti")
+    best = union_all([*settled, _best_labels(attach(_each_word(bags), counts, ["word"], "inner"), labels)])
+    return attach(rows, best.select("_words", F.col("best.label").alias("predicted")), ["_words"]).drop("_words")

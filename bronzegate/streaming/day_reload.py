@@ -11,17 +11,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bronzegate.declarations import Declaration
+from bronzegate.functions.fingerprints import digest_halves
 from bronzegate.operators.records import is_loadable, type_records
 from bronzegate.operators.schemas import pad_columns
-from bronzegate.plans.table_writes import partitions_of, widened_to
+from bronzegate.plans.table_writes import widened_to
 from bronzegate.runs import MAX_RUNS, Run
 from bronzegate.session import concurrently
 from bronzegate.sources.pages import PAGE, PageLog, check_against_runs, describe_responses, index_pages
-from bronzegate.storage.scratch import collect_small
-from bronzegate.storage.tables import Lakehouse
+from bronzegate.storage.scratch import collect_small, small_frame
+from bronzegate.storage.tables import MAX_PARTITIONS, Lakehouse
 from bronzegate.streaming.jobs import StreamJob, with_batch_id
 
 _SEEDED = "seeded"
+_PUBLISHED = "run_id bigint, day string, digest decimal(38,0)"
 
 
 class DayReload(StreamJob):
@@ -33,7 +35,8 @@ class DayReload(StreamJob):
     ``runs`` is called for every batch and returns the runs known by then.
 
     A page is parsed once, when it arrives. Later batches choose among the stored records by the pages'
-    summaries, and never see its body again.
+    summaries, and never see its body again. ``<name>_published`` has a digest of each run's days, so that
+    a batch rewrites only those that it changes.
     """
 
     def __init__(
@@ -50,6 +53,7 @@ class DayReload(StreamJob):
         self.baseline = pad_columns(baseline, schema)
         self.table = lake.table(self.name).declare(schema, declaration.partition_by)
         self.delivered = lake.table(f"{self.name}_delivered").declare(schema, ["run_id", *declaration.partition_by])
+        self.published = lake.table(f"{self.name}_published").declare(T.StructType.fromDDL(_PUBLISHED), ["run_id"])
         self.pages = lake.table(f"{self.name}_pages")
         self.parsed = lake.table(f"{self.name}_parsed")
         self.records = lake.table(f"{self.name}_records")
@@ -90,21 +94,31 @@ class DayReload(StreamJob):
         )
 
     def _publish(self, loadable: DataFrame, touched_runs: set[int]) -> None:
-        """Rewrite every day that a touched run delivers now or did before.
+        """Rewrite every day that a touched run now delivers differently, or no longer.
 
         Withdrawn days are forgotten last, so a repeated batch still finds the days to put right.
         """
         known = {(int(run_id), day) for run_id, day in self.delivered.partitions()}
         before = {(run_id, day) for run_id, day in known if run_id in touched_runs}
-        now = set(partitions_of(self.delivered, loadable))
-        days = {day for _, day in before | now}
+        digest = F.sum(digest_halves(loadable.schema)[0].cast("decimal(28,0)"))
+        digests, published = (
+            set(map(tuple, collect_small(rows, MAX_PARTITIONS, "days")))
+            for rows in (
+                loadable.groupBy(*self.delivered.layout.partition_by).agg(digest),
+                self.published.read().where(F.col("run_id").isin(list(touched_runs))),
+            )
+        )
+        now, changed = ({(run_id, day) for run_id, day, _ in some} for some in (digests, digests - published))
+        days = {day for _, day in changed | (before - now)}
         if not days:
             return
-        self.delivered.replace_partitions(loadable)
+        self.delivered.replace_partitions(loadable.where(self.delivered.within(changed)))
         winners = _newest_per_day(part for part in (known - before) | now if part[1] in days)
         from_runs = self.delivered.read().where(self.delivered.within((run_id, day) for day, run_id in winners.items()))
         from_baseline = self.baseline.where(self.table.within((day,) for day in days - winners.keys()))
         self.table.replace_partitions(from_runs.unionByName(from_baseline), vacate=[(day,) for day in days])
+        vacated = [(run_id,) for run_id in touched_runs]
+        self.published.replace_partitions(small_frame(self.lake.spark, sorted(digests), _PUBLISHED), vacated)
         self.delivered.drop_partitions(before - now)
 
     def read(self) -> DataFrame:

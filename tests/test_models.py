@@ -9,6 +9,7 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from bronzegate.models import categories
 from bronzegate.models.anomalies import unusual_lines
 from bronzegate.models.categories import predict_category
 from bronzegate.models.shops import near_duplicates, propose_shops
@@ -197,3 +198,19 @@ def test_an_exact_twin_beats_a_larger_shop_with_the_same_trigrams(spark):
         {"outletname": F.lit("Corner shop"), "city": F.lit("Kyiv"), "clientname": F.lit("Anna"), "edrpou": F.lit("1")}
     )
     assert bag(propose_shops(outlets), "outletref", "proposed") == {("4", "A"): 1}
+
+
+def test_pruning_many_labels_changes_no_prediction(spark, monkeypatch):
+    rows = spark.range(1_500).selectExpr(
+        "id",
+        "string(int(sqrt(id * 7 % 1500))) AS kind",
+        "concat('shop w', int(sqrt(id * 7 % 1500)) + id % 2, ' x', hash(id) % 9) AS name",
+    )
+    labelled, unlabelled = rows.where("id % 5 > 0"), rows.where("id % 5 = 0").drop("kind")
+    unlabelled = unlabelled.union(frame(spark, [(-1, "shop x1"), (-2, "unheard")], "id bigint, name string"))
+    expected = bag(categories.predict_category(labelled, unlabelled, "kind", ["name"]), "id", "predicted")
+    settle, settled = categories._settled_by_leaders, []
+    monkeypatch.setattr(categories, "LEADING_LABELS", 3)
+    monkeypatch.setattr(categories, "_settled_by_leaders", lambda *given: settled.append(settle(*given)) or settled[0])
+    assert bag(categories.predict_category(labelled, unlabelled, "kind", ["name"]), "id", "predicted") == expected
+    assert settled[0].count() > 100
