@@ -6,10 +6,11 @@ becomes one row for every ``_LANES`` shingles, with a column for each, and all w
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
-from math import floor, isqrt, sqrt
+from math import floor, sqrt
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from bronzegate.storage.scratch import materialize, materialize_counting
 
 _LANES = 16
 _BIN_BITS = 24
+# An empty bin asks this many others for their value, and then as many again for the one that they ended with.
+_LENDERS = 7
 # The code of a line has four bits of each value of its signature, sixteen to a 64-bit word.
 _VALUES_PER_WORD = 16
 # In a bucket up to this size, a line's code is held against the others until one is close.
@@ -35,8 +38,8 @@ class LineMatching:
 
     Case and surrounding white space don't count, an emoji counts as two characters, and a shorter line is its own
     only shingle. A pair with similarity s shares one of the bands with a probability near
-    ``1 - (1 - s ** band_hashes) ** bands``: with the defaults 99.1% at 0.8 and 99.9% at 0.85. For lines of only 20
-    shingles that is 95% and 99%. The signature depends on the set alone, so equal sets always match.
+    ``1 - (1 - s ** band_hashes) ** bands``: with the defaults 99.1% at 0.8 and 99.9% at 0.85. For lines of only five
+    shingles it is 96% at 0.8. The signature depends on the set alone, so equal sets always match.
     """
 
     percent: int = 80
@@ -79,7 +82,8 @@ class LineMatching:
         """Each ``item`` with its number of ``copies``, its ``buckets``, and the words of its ``code``.
 
         This is one-permutation MinHash: the range of one hash function is cut into bins, and the signature holds the
-        least hash of each. An empty bin takes the value of the next that isn't.
+        least hash of each. An empty bin borrows from others, in a fixed but random order of its own. If each
+        borrowed from its neighbour, all the bands of a short line would be alike, and would fail together.
         """
         bins, empty = range(self.hashes), 1 << _BIN_BITS
         blocks, hashes = self._blocks(lines)
@@ -96,16 +100,16 @@ class LineMatching:
             .agg(F.count_if(F.col("first") == 1).alias("copies"), *map(least, bins))
             .selectExpr("item", "copies", *[f"if(v{place} < {empty}, v{place}, NULL) v{place}" for place in bins])
         )
-        # Short steps and then long ones reach every bin.
-        reach = isqrt(self.hashes - 1) + 1
-        for stride in (1, reach):
-            onward = [", ".join(f"v{(place + step * stride) % self.hashes}" for step in range(reach)) for place in bins]
-            values = values.selectExpr("item", "copies", *[f"coalesce({onward[place]}) v{place}" for place in bins])
+        values = values.withColumn("lowest", F.expr(f"least(NULL, {', '.join(f'v{place}' for place in bins)})"))
+        draw = random.Random(0)
+        for last_resort in ("NULL", "lowest"):
+            lenders = [", ".join(f"v{one}" for one in [place, *draw.choices(bins, k=_LENDERS)]) for place in bins]
+            filled = [f"coalesce({lenders[place]}, {last_resort}) v{place}" for place in bins]
+            values = values.selectExpr("item", "copies", "lowest", *filled)
 
         def word(places: range) -> str:
             return " | ".join(f"bigint(v{place} & 15) << {4 * (place % _VALUES_PER_WORD)}" for place in places)
 
-        # A band's bins lie far apart, so that a short line doesn't fill them all with one shingle.
         bands = [", ".join(f"v{place}" for place in bins[band :: self.bands]) for band in range(self.bands)]
         buckets = ", ".join(f"xxhash64({band}, {members})" for band, members in enumerate(bands))
         words = [word(bins[first : first + _VALUES_PER_WORD]) for first in bins[::_VALUES_PER_WORD]]

@@ -109,3 +109,9 @@ def test_short_lines_that_differ_in_one_word_are_removed(spark):
     pairs = {length: pair(length) for length in range(60, 181, 4)}
     docs = documents(spark, [(length, "\n".join(lines)) for length, lines in pairs.items()])
     assert bag(report_line_dedup(docs), "doc_id", "text") == {(length, lines[0]): 1 for length, lines in pairs.items()}
+
+
+def test_very_short_lines_at_the_threshold_are_found_too(spark):
+    pairs = [(line := prose(seed, 20).replace(" ", "")[:24], line[:20]) for seed in range(1_000)]
+    docs = documents(spark, [(number, "\n".join(pair)) for number, pair in enumerate(pairs)])
+    assert bag(report_line_dedup(docs), "n_removed")[(1,)] >= 970
