@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Callable
 from itertools import groupby
 from math import inf
 
@@ -17,7 +18,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
@@ -168,18 +169,22 @@ def _spelled(table: pa.Array, numbers: pa.Array | np.ndarray) -> tuple[pa.Buffer
     return data, np.frombuffer(offsets, np.int64, len(numbers) + 1)
 
 
+def _per_worker(spark: SparkSession, kind: type, model: PieceModel) -> Callable[[], PieceEncoder | PieceDecoder]:
+    """The model is broadcast as plain values, since an executor may not have its class."""
+    return per_worker(spark, lambda fields: kind(PieceModel(**fields)), vars(model))
+
+
 def encode_pieces(docs: DataFrame, model: PieceModel, decoded: bool = False) -> DataFrame:
     """For every row its ``doc_id`` and the ``ids`` of its whole text, and if asked the text ``decoded`` from them.
 
     The ids are those of the SentencePiece library, without begin or end ids. An empty or null text has none. Every row
     is encoded on its own, whatever its id, and nothing is shuffled.
     """
-    codec = per_worker(docs.sparkSession, lambda model: (PieceEncoder(model), PieceDecoder(model)), model)
+    encoder, decoder = (_per_worker(docs.sparkSession, kind, model) for kind in (PieceEncoder, PieceDecoder))
 
     def encode(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        encoder, decoder = codec()
-        ids = encoder.encode(batch["text"])
-        return {"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": decoder.decode(ids)} if decoded else {})
+        ids = encoder().encode(batch["text"])
+        return {"doc_id": batch["doc_id"], "ids": ids} | ({"decoded": decoder().decode(ids)} if decoded else {})
 
     schema = "doc_id bigint, ids array<int>" + ", decoded string" * decoded
     return map_slices(docs.select(F.col("doc_id").cast("bigint"), "text"), encode, schema)
@@ -187,7 +192,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, decoded: bool = False) ->
 
 def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """For every row its ``doc_id`` and the text ``decoded`` from its ``ids``; null if any has no piece."""
-    decoder = per_worker(encoded.sparkSession, PieceDecoder, model)
+    decoder = _per_worker(encoded.sparkSession, PieceDecoder, model)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.record_batch({"doc_id": batch["doc_id"], "decoded": decoder().decode(batch["ids"])})
