@@ -20,6 +20,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -41,9 +42,28 @@ _ARRAYS = 8
 _KNOWN_WORDS = 600_000
 _WORDS_PER_CALL = 128
 _SEPARATOR = b" ^ "
+_MARKS = ".,;:!?"
 _SEGMENTS = "part int, offset bigint, length bigint, n_documents bigint, n_ids bigint, ids_before bigint"
 
 
+def _plain_spelling(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case and a space between a letter and a mark, so that ``Word,`` is a known word.
+
+    A capital before a character beyond ASCII stays, since only one of its two cases may combine with an accent.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    octets, offsets = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+    is_letter = ((octets | 0x20) - ord("a")) < 26
+    is_mark = np.logical_or.reduce([octets == ord(mark) for mark in _MARKS])
+    marks = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+    is_letter[:-1] &= octets[1:] < 0x80
+    spelled = np.insert(octets | is_letter.view(np.uint8) * 0x20, marks, ord(" "))
+    offsets = offsets + np.searchsorted(marks, offsets)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spelled))
+
+
 class _Encoder:
     """Texts to ids as unsigned 32-bit numbers. The names of special tokens in a text are ordinary text."""
 
@@ -57,6 +77,8 @@ class _Encoder:
         self._by_word = by_word
         self._known = Memo(lambda word: self._encode([word])[0], _KNOWN_WORDS)
         self._separator = self._encode([_SEPARATOR])[0]
+        probes = pa.array([f"{letter}a{letter}{mark}" for letter in ascii_letters for mark in _MARKS])
+        self._ignores_spelling = self._encode(utf8(probes)) == self._encode(utf8(_plain_spelling(probes)))
 
     def _encode(self, texts: list[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
@@ -74,7 +96,8 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return self._encode(utf8(texts))
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        texts = texts.fill_null("")
+        split = pc.ascii_split_whitespace(_plain_spelling(texts) if self._ignores_spelling else texts)
         words = split.flatten().dictionary_encode()
         known, distinct = self._known, utf8(words.dictionary)
         if len(known) > known.limit:
@@ -134,7 +157,8 @@ def write_token_files(
     texts' hashes. A segment holds about ``segment_bytes`` of text, which bounds the memory of writer and reader.
 
     ``by_word`` is for tokenizers that drop white space and never look across it. Each distinct word is then tokenized
-    once per worker, which gives the same ids several times faster.
+    once per worker, which gives the same ids several times faster. If the tokenizer also ignores the case of A-Z and
+    ends a word at a punctuation mark, as tried for each letter and mark, a word's spellings count as one.
     """
     spark, model = docs.sparkSession, (Path(tokenizer_file).read_text("utf-8"), by_word)
     about = small_frame(spark, [(Path(tokenizer_file).name, end_id)], "tokenizer string, end_id bigint")

@@ -3,11 +3,12 @@ from array import array
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from bronzegate.llm import token_files
 from bronzegate.llm.queries import WORD_TOKENIZER_FILE, pack_token_ids
@@ -74,6 +75,34 @@ def test_words_with_marks_and_odd_spaces_get_the_ids_of_the_whole_text(spark, tm
     assert found == dict(enumerate(map(ids_of, texts)))
 
 
+@pytest.fixture(scope="module")
+def word_encoder():
+    return token_files._Encoder(LIBRARY.to_str(), by_word=True)
+
+
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.none() | st.text("aZJIT@[`{.,;:!?'s7 éΣ\u030c\u0307\u0308", max_size=12), min_size=2, max_size=6))
+def test_capitals_and_marks_get_the_ids_of_the_whole_text(word_encoder, texts):
+    found = word_encoder(pa.array(texts, pa.string()).slice(1))
+    assert [[*array("I", ids), 2] for ids in found] == [ids_of(text) for text in texts[1:]]
+
+
+def test_the_spellings_of_a_word_are_tokenized_once():
+    encoder = token_files._Encoder(LIBRARY.to_str(), by_word=True)
+    encoder(pa.array(["Word word, WORD. word"]))
+    assert set(encoder._known) == {b"word", b",", b"."}
+
+
+@pytest.mark.parametrize(
+    ("step", "other"), [("normalizer", normalizers.NFC()), ("pre_tokenizer", pre_tokenizers.WhitespaceSplit())]
+)
+def test_spellings_stay_apart_for_a_tokenizer_that_tells_them_apart(step, other):
+    tokenizer, text = Tokenizer.from_file(TOKENIZER), "Word word, WORD. word"
+    setattr(tokenizer, step, other)
+    (found,) = token_files._Encoder(tokenizer.to_str(), by_word=True)(pa.array([text]))
+    assert list(array("I", found)) == tokenizer.encode(text, add_special_tokens=False).ids != ids_of(text)[:-1]
+
+
 def test_a_folder_is_not_overwritten_and_damage_is_noticed(spark, odd_docs, tmp_path):
     write_token_files(odd_docs, str(tmp_path), TOKENIZER, 2)
     with pytest.raises(AnalysisException, match="already exists"):
