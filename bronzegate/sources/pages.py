@@ -43,17 +43,14 @@ RESPONSE_SCHEMA = (
 )
 
 _ANY_RECORD = T.MapType(T.StringType(), T.StringType())
-_COUNTERS = ", currentPage bigint, totalPages bigint"
+_OPEN_PAGE = "data array<map<string, string>>"
+_COUNTED_PAGE = f"{_OPEN_PAGE}, currentPage bigint, totalPages bigint"
 
 
 def _is_counted() -> Column:
     return F.col("paging") == "counted"
 
 
-def _is_answer() -> Column:
-    return (F.col("status") == 200) & is_json("body")
-
-
 def _enveloped_body() -> Column:
     """The body, with the other forms of an open page rewritten as ``{"data": [...]}``."""
     body = F.col("body")
@@ -65,16 +62,15 @@ def _enveloped_body() -> Column:
     )
 
 
-def _summarise_body(counters: str, describe: Callable[[Column], Column]) -> Column:
-    schema = f"data array<map<string, string>>{counters}, _misshapen string"
-    envelope = F.from_json(_enveloped_body(), schema, {**STRICT, "columnNameOfCorruptRecord": "_misshapen"})
-    # Passing the envelope as a lambda argument makes Spark parse it once, however often it is used.
-    return F.transform(F.array(envelope), describe)[0]
+def _summarise(text: Column, fields: str, describe: Callable[[Column], Column]) -> Column:
+    parsed = F.from_json(text, f"{fields}, _misshapen string", {**STRICT, "columnNameOfCorruptRecord": "_misshapen"})
+    # Passing the value as a lambda argument makes Spark parse it once, however often it is used.
+    return F.transform(F.array(parsed), describe)[0]
 
 
-def _answer(envelope: Column, lacks_part: Column, is_last: Column, total_pages: Column) -> Column:
-    records = F.coalesce(envelope["data"], F.array())
-    well_formed = envelope["_misshapen"].isNull() & ~lacks_part & ~F.exists(records, F.isnull)
+def _answer(data: Column, has_shape: Column, is_last: Column, total_pages: Column) -> Column:
+    records = F.coalesce(data, F.array())
+    well_formed = has_shape & ~F.exists(records, F.isnull)
     return F.struct(
         F.col("response_id"),
         F.when(~well_formed, "malformed").when(is_last, "last").otherwise("more").alias("state"),
@@ -86,22 +82,39 @@ def _answer(envelope: Column, lacks_part: Column, is_last: Column, total_pages:
     )
 
 
-def _counted_answer(envelope: Column) -> Column:
-    current, pages = envelope["currentPage"], envelope["totalPages"]
-    return _answer(envelope, current.isNull() | pages.isNull(), current >= pages, pages)
+def _counted_answer(seal: Column) -> Column:
+    """One parse both reads a sound page and proves that it is JSON; only a faulty one is looked at again.
+
+    The body is parsed between two pages numbered with ``seal``, its own hash, which it can't contain. They come first
+    and third only if the body is one whole value.
+    """
+
+    def describe(parsed: Column) -> Column:
+        before, page, after = (F.get(parsed["pages"], place) for place in range(3))
+        is_sealed = before["currentPage"].eqNullSafe(seal) & after["currentPage"].eqNullSafe(seal)
+        is_whole = parsed["_misshapen"].isNull() & is_sealed
+        current, pages = page["currentPage"], page["totalPages"]
+        answer = _answer(page["data"], is_whole & current.isNotNull() & pages.isNotNull(), current >= pages, pages)
+        return F.when(is_whole | is_json("body"), answer)
+
+    neighbour = F.concat(F.lit('{"currentPage":'), seal.cast("string"), F.lit("}"))
+    text = F.concat(F.lit('{"pages":['), neighbour, F.lit(","), "body", F.lit(","), neighbour, F.lit("]}"))
+    return _summarise(text, f"pages array<struct<{_COUNTED_PAGE}>>", describe)
 
 
-def _open_answer(envelope: Column) -> Column:
-    data = envelope["data"]
-    return _answer(envelope, data.isNull(), F.size(data) == 0, F.lit(None).cast("bigint"))
+def _open_answer() -> Column:
+    def describe(page: Column) -> Column:
+        data, no_total = page["data"], F.lit(None).cast("bigint")
+        return _answer(data, page["_misshapen"].isNull() & data.isNotNull(), F.size(data) == 0, no_total)
+
+    return F.when(is_json("body"), _summarise(_enveloped_body(), _OPEN_PAGE, describe))
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Add ``answer`` to each response: a summary of its body, or null if the request failed."""
-    answer = F.when(_is_counted(), _summarise_body(_COUNTERS, _counted_answer)).otherwise(
-        _summarise_body("", _open_answer)
-    )
-    return responses.withColumn("answer", F.when(_is_answer(), answer))
+    counted = F.transform(F.array(F.xxhash64("body")), _counted_answer)[0]
+    answer = F.when(_is_counted(), counted).otherwise(_open_answer())
+    return responses.withColumn("answer", F.when(F.col("status") == 200, answer))
 
 
 def index_pages(described: DataFrame) -> DataFrame:
