@@ -17,13 +17,13 @@ from pyspark.sql import types as T
 from bronzegate.functions.raw_json import parse_whole
 from bronzegate.operators.inference import MAX_FIELDS, distinct_names
 from bronzegate.operators.joins import attach, union_all
-from bronzegate.session import REPEATED_NAMES, require
+from bronzegate.session import REPEATED_NAMES, SHREDDED_VARIANTS, require
 from bronzegate.storage.scratch import collect_small, materialize, materialize_counting
 
 # Each kind's bit, under the name with which Spark's description of a variant value starts.
 _KINDS = {"BIGINT": 1, "DECIMAL": 2, "DOUBLE": 2, "BOOLEAN": 4, "STRING": 8, "OBJECT": 16, "ARRAY": 32}
 # The type of each set of kinds. Any other mix is a string.
-_TYPES = {0: "void", 1: "bigint", 2: "double", 3: "double", 4: "boolean", 16: "struct", 32: "array"}
+_TYPES = {0: "void", 1: "bigint", 2: "double", 3: "double", 4: "boolean", 8: "string", 16: "struct", 32: "array"}
 
 
 def _kind(value: Column) -> Column:
@@ -37,7 +37,7 @@ def observe_paths(rows: DataFrame, column: str, group: Sequence[str] = ()) -> Da
     A path is a list of ``steps``, each a field's name, or null for an array's elements. Of a name that an object
     repeats, the last value counts. The texts are parsed once, and then opened one level for each pass.
     """
-    spark, value, kinds = require(rows.sparkSession, REPEATED_NAMES), F.col("value"), F.col("kinds")
+    spark, value, kinds = require(rows.sparkSession, REPEATED_NAMES, SHREDDED_VARIANTS), F.col("value"), F.col("kinds")
     # As a generator's output, the text is parsed once however often the value is used.
     roots = rows.select(*group, F.explode(F.array(parse_whole(column))).alias("value"))
     level = roots.select(*group, F.array().cast("array<string>").alias("steps"), value, _kind(value).alias("kinds"))
@@ -64,22 +64,35 @@ def merge_paths(observed: Sequence[DataFrame], group: Sequence[str] = ()) -> Dat
     )
 
 
-def infer_paths(observed: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """The observed paths with their ``inferred_type``, less those below a mix, which can only be kept as text.
+def spelled_path() -> Column:
+    """The ``steps`` as in ``$.rows[].Id``, with a backslash before each ``.``, ``[`` or backslash of a name."""
 
-    ``path`` spells the steps as in ``$.rows[].Id``, with a backslash before each ``.``, ``[`` or backslash of a name.
-    """
+    def spelled(step: Column) -> Column:
+        return F.coalesce(F.concat(F.lit("."), F.regexp_replace(step, r"[.\[\\]", r"\\$0")), F.lit("[]"))
+
+    return F.concat_ws("", F.lit("$"), F.transform("steps", spelled))
+
+
+def spelled_kinds(kinds: Column) -> Column:
+    """The type of each kind in a set, joined by commas."""
+    bits = sorted(set(_KINDS.values()))
+    return F.concat_ws(",", *[F.when(kinds.bitwiseAND(bit) != 0, _TYPES[bit]) for bit in bits])
+
+
+def holds_kinds(known: Column, kinds: Column) -> Column:
+    """Whether a reader of the known kinds can read all of these. One that reads doubles reads integers too."""
+    readable = known.bitwiseOR(F.when(known.bitwiseAND(_KINDS["DOUBLE"]) != 0, _KINDS["BIGINT"]).otherwise(0))
+    return readable.bitwiseOR(kinds) == readable
+
+
+def infer_paths(observed: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Each observed ``path`` with its ``inferred_type``, less those below a mix, which can only be kept as text."""
     types = F.map_from_arrays(F.lit(list(_TYPES)), F.lit(list(_TYPES.values())))
     typed = observed.withColumn("inferred_type", F.coalesce(types[F.col("kinds")], F.lit("string"))).drop("kinds")
     texts = typed.where(F.col("inferred_type") == "string").select(*group, F.col("steps").alias("above"))
     each_above = F.explode(F.transform("steps", lambda _, depth: F.slice("steps", 1, depth))).alias("above")
     hidden = attach(typed.select(*group, "steps", each_above), texts, [*group, "above"], "semi")
-
-    def spelled(step: Column) -> Column:
-        return F.coalesce(F.concat(F.lit("."), F.regexp_replace(step, r"[.\[\\]", r"\\$0")), F.lit("[]"))
-
-    path = F.concat_ws("", F.lit("$"), F.transform("steps", spelled))
-    return attach(typed, hidden.drop("above"), [*group, "steps"], "anti").withColumn("path", path)
+    return attach(typed, hidden.drop("above"), [*group, "steps"], "anti").withColumn("path", spelled_path())
 
 
 def nested_schema(paths: DataFrame) -> T.StructType:

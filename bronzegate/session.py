@@ -13,11 +13,14 @@ Result = TypeVar("Result")
 
 # Of a name that a JSON object repeats, the last value counts. Otherwise a variant takes the object for invalid.
 REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+# Variants are stored whole. Cut into typed columns, an integer would come back as a decimal if another row has one.
+SHREDDED_VARIANTS = "spark.sql.variant.inferShreddingSchema"
 # Sources written in Python are told a query's filters.
 PUSHED_FILTERS = "spark.sql.python.filterPushdown.enabled"
 
 SETTINGS = {
     REPEATED_NAMES: "true",
+    SHREDDED_VARIANTS: "false",
     PUSHED_FILTERS: "true",
     "spark.sql.session.timeZone": "UTC",
     # Joins against a hot key rely on adaptive execution to split the oversized partition.
@@ -44,9 +47,10 @@ def session_builder(app_name: str = "bronzegate") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
-def require(spark: SparkSession, setting: str) -> SparkSession:
-    """Give a session that was built elsewhere one of the ``SETTINGS``, without which a result would be wrong."""
-    spark.conf.set(setting, SETTINGS[setting])
+def require(spark: SparkSession, *settings: str) -> SparkSession:
+    """Give a session that was built elsewhere some of the ``SETTINGS``, without which a result would be wrong."""
+    for setting in settings:
+        spark.conf.set(setting, SETTINGS[setting])
     return spark
 
 

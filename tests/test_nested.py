@@ -41,6 +41,12 @@ def test_paths_of_any_documents_merge_to_what_a_recursion_over_all_of_them_finds
     assert_same_rows(infer_paths(merge_paths(halves)).drop("steps"), list(inferred_paths("$", objects)))
 
 
+def test_an_integer_stays_one_beside_the_fractions_of_another_group(spark):
+    rows = frame(spark, [("counts", '{"n":7}'), ("prices", '{"n":7.25}')], "entity string, body string").coalesce(1)
+    paths = infer_paths(observe_paths(rows, "body", ["entity"]), ["entity"]).where("path = '$.n'")
+    assert bag(paths, "entity", "inferred_type") == Counter([("counts", "bigint"), ("prices", "double")])
+
+
 def test_documents_are_read_in_their_inferred_schema(spark):
     bodies = ['{"id":1,"ID":"x","tags":[{"n":1},null],"any":{"k":1}}', '{"id":2.5,"any":"v","none":null}', "<html>"]
     found = read_nested(frame(spark, [(body,) for body in bodies], "body string"), "body")
