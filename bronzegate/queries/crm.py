@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.declarations import Entity
+from bronzegate.operators.drift import find_drift
 from bronzegate.operators.joins import union_all
 from bronzegate.operators.lineage import WRITER
 from bronzegate.operators.nested_inference import infer_paths, observe_paths, read_nested
@@ -135,6 +136,12 @@ def infer_nested_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.select("entity", "path", "inferred_type", "occurrences", "nulls")
 
 
+def find_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The paths that are new, gone, back, retyped or first null in what a tenant sent, to trace a refused snapshot."""
+    feed = ["tenant_id", "entity"]
+    return find_drift(observe_paths(Inputs(spark, data_dir).crm_responses(), "body", [*feed, "run_id"]), feed)
+
+
 def read_inferred_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every response for contacts as a nested value of the inferred schema, to explore them without a declaration."""
     responses = Inputs(spark, data_dir).crm_responses().where(F.col("entity") == CONTACT.name)

@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 from functools import cache
+from itertools import pairwise
 
 from bronzegate.trade import CONTACT, ENTITIES, SALES_PLAN
 from tests.plain.reports import delivery_statistics, load_times
@@ -187,6 +188,48 @@ def infer_nested_schemas(tables):
             yield from (dict(entity=entity) | found for found in inferred_paths("$", bodies))
 
 
+def _values_by_path(path, value):
+    yield path, value
+    for name, member in value.items() if isinstance(value, dict) else []:
+        yield from _values_by_path(path + "." + re.sub(r"([.\[\\])", r"\\\1", name), member)
+    for element in value if isinstance(value, list) else []:
+        yield from _values_by_path(path + "[]", element)
+
+
+def _drifts(earlier, now, was_in_run_before):
+    if not now:
+        return ["gone"] if was_in_run_before else []
+    if not earlier:
+        return ["new"]
+    readable = {None, *earlier, *(["bigint"] if "double" in earlier else [])}
+    found = {
+        "returned": not was_in_run_before,
+        "retyped": not readable.issuperset(now),
+        "first_null": None in now and None not in earlier,
+    }
+    return [drift for drift, met in found.items() if met]
+
+
+def find_schema_drift(tables):
+    def types(kinds):
+        return ",".join(one for one in ("bigint", "double", "boolean", "string", "struct", "array") if one in kinds)
+
+    feeds = defaultdict(lambda: defaultdict(lambda: defaultdict(list)))
+    for row in tables["crm_responses"]:
+        for path, value in _values_by_path("$", body) if isinstance(body := parse(row["body"]), dict) else []:
+            kind = None if value is None else _kind_of(value)
+            feeds[row["tenant_id"], row["entity"]][row["run_id"]][path].append(kind)
+    for (tenant_id, entity), runs in feeds.items():
+        for before, run_id in pairwise(sorted(runs)):
+            for path in set().union(*runs.values()):
+                seen = [other for other in runs if other < run_id and path in runs[other]]
+                earlier, now = [kind for other in seen for kind in runs[other][path]], runs[run_id].get(path, [])
+                place = dict(tenant_id=tenant_id, entity=entity, run_id=run_id, path=path)
+                past = dict(earlier_types=types(earlier) or None, last_seen_run_id=max(seen, default=None))
+                present = dict(types=types(now) or None, occurrences=len(now), nulls=now.count(None))
+                yield from (place | past | present | dict(drift=one) for one in _drifts(earlier, now, before in seen))
+
+
 def report_crm_fetch_errors(tables):
     for entity in ENTITIES:
         for failed, snapshot in attempts(tables, entity).values():
