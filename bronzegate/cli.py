@@ -29,6 +29,7 @@ from bronzegate.queries.catalogue import all_queries
 from bronzegate.runs import DateWindow, Run
 from bronzegate.session import session_builder
 from bronzegate.sources.clients import Client, EntityClient, PageClient
+from bronzegate.sources.pages import with_landing_ids
 from bronzegate.storage.tables import Lakehouse
 
 
@@ -92,7 +93,8 @@ def _load_routes(options: argparse.Namespace) -> int:
         accounts = _accounts(options, lake)
         report = fetch_and_load(lake, run, routes, client, accounts, options.connections, afresh=options.afresh)
     else:
-        report = RouteLoader(lake, _landed(options, lake), list(declared.values())).load(run, options.routes)
+        responses = with_landing_ids(_landed(options, lake))
+        report = RouteLoader(lake, responses, list(declared.values())).load(run, options.routes)
     for step in report.routes:
         print(f"{step.route}: {step.status}, {step.written or 0} rows written, {step.volume.rows} in the table")
     report.raise_for_failures()

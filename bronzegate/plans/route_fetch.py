@@ -30,7 +30,7 @@ from bronzegate.runs import DateWindow, Run
 from bronzegate.session import concurrently
 from bronzegate.sources.clients import PageClient
 from bronzegate.sources.journal import FetchJournal
-from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
+from bronzegate.sources.pages import DELIVERY, FETCH, LANDING, PAGE, PageLog
 from bronzegate.sources.services import fetch_all, request_pages
 from bronzegate.storage.tables import Lakehouse
 
@@ -164,7 +164,7 @@ def fetch_and_load(
             steps = [
                 partial(loader.load_route, run, declaration.name),
                 partial(_count_requests, log),
-                partial(landed.replace_partitions, widened_to(landed, log.responses, DELIVERY)),
+                partial(landed.replace_partitions, widened_to(landed, log.responses.drop(LANDING), DELIVERY)),
             ]
             outcome, counts, _ = concurrently(lake.spark, steps)
             outcome = replace(outcome, **counts)

@@ -42,6 +42,9 @@ STEP = "bronze"
 
 LOADED, SKIPPED = "loaded", "skipped"
 
+# The ids of so many pages take about 100 MB and are broadcast to the bodies. Of a larger delivery, those are shuffled.
+MAX_BROADCAST_PAGES = 1_000_000
+
 _PLACE = ["fetch_id", "page", "position"]
 _BACKFILL_RUN = "backfilled_by_run"
 _LAST_RUN = "last_loaded_run"
@@ -129,7 +132,7 @@ class RouteLoader:
 
     @cached_property
     def deliveries(self) -> dict[tuple[int, str], Row]:
-        verdicts = self.assessed.select("run_id", "route", "status", "extra_columns", "missing_columns")
+        verdicts = self.assessed.drop("first_requested_at", "last_received_at")
         rows = collect_small(verdicts, MAX_RUNS * len(self.declarations), "deliveries")
         return {(row.run_id, row.route): row for row in rows}
 
@@ -174,17 +177,27 @@ class RouteLoader:
     def _accepts(self, run: Run, route: str) -> bool:
         return self.is_sound(run, route) and not self._later_run(run, route)
 
-    def stage(self, run: Run, route: str) -> Staged:
-        """Replace the route's stage table, rows and schema, by the run's typed and checked records."""
-        declaration = self.declarations[route]
+    def delivered(self, run: Run, route: str) -> DataFrame:
+        """The typed records of a delivery, parsed by the tasks that read their bodies."""
         pages = self.log.complete_pages().where((F.col("run_id") == run.run_id) & (F.col("paging") == "counted"))
-        typed = self.log.typed_records(pages, declaration)
+        if self.deliveries[run.run_id, route].pages <= MAX_BROADCAST_PAGES:
+            pages = F.broadcast(pages)
+        return self.log.typed_records(pages, self.declarations[route])
+
+    def stage(self, run: Run, route: str) -> Staged:
+        """Replace the route's stage table, rows and schema, by the run's typed and checked records.
+
+        If they aren't as many as the pages held when they were assessed, the run fails before anything is published.
+        """
+        declaration, typed = self.declarations[route], self.delivered(run, route)
         if day := declaration.day_column:
             window = choose_window(self._table(route), run)
             typed = flag_outside_window(typed, day, window.contains(day_date(day)))
         stage = self._table(route, "_stage")
         rows = stamp_lineage(typed.select(*declaration.columns, *_PLACE, "problems"), run)
         _, seen = observed(rows, stage.recreate, records=F.count("*"), loadable=F.count_if(is_loadable()))
+        if seen["records"] != (assessed := self.deliveries[run.run_id, route].records):
+            raise RunFailed(run.run_id, [f"{route}: {seen['records']} records were staged, but {assessed} delivered"])
         return Staged(run, declaration, stage.read(), seen["records"], seen["loadable"])
 
     def publish(self, staged: Staged) -> RouteOutcome:

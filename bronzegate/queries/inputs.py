@@ -9,7 +9,7 @@ from bronzegate.declarations import Declaration
 from bronzegate.operators.reconcile import Reconciliation
 from bronzegate.operators.snapshots import SnapshotSeries
 from bronzegate.runs import Run, read_runs
-from bronzegate.sources.pages import PageLog
+from bronzegate.sources.pages import PageLog, with_landing_ids
 from bronzegate.trade import BUYERS, DOCS, EMP, OUTLETS, PRODUCTS, SALES
 
 # The declared tables that have rows from before the runs.
@@ -51,7 +51,7 @@ class Inputs:
         return self._for_parsing("report_pages", "response_id")
 
     def page_log(self, paging: str | None = None, route: str | None = None) -> PageLog:
-        responses = self.report_pages()
+        responses = with_landing_ids(self.report_pages())
         for name, value in (("paging", paging), ("route", route)):
             if value is not None:
                 responses = responses.where(F.col(name) == value)

@@ -46,7 +46,7 @@ def _lakehouse_with(inputs: Inputs, *stored: Declaration) -> Lakehouse:
 
 
 def _load_every_run(inputs: Inputs, lake: Lakehouse, table: Declaration, merge_by_key: bool = False) -> DataFrame:
-    loader = RouteLoader(lake, inputs.report_pages(), [table], merge_by_key=merge_by_key)
+    loader = RouteLoader(lake, inputs.page_log("counted", table.name), [table], merge_by_key=merge_by_key)
     for run in inputs.runs():
         log.info("run %s: %s", run.run_id, loader.load_route(run, table.name))
     return lake.table(table.name).read()
@@ -59,7 +59,7 @@ def _loadable(inputs: Inputs, table: Declaration) -> DataFrame:
 def load_report_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every route of every nightly run, and report each step. A run stops at its first refusal."""
     inputs = Inputs(spark, data_dir)
-    loader = RouteLoader(_lakehouse_with(inputs, SALES, DOCS, EMP, PRODUCTS), inputs.report_pages(), ROUTES)
+    loader = RouteLoader(_lakehouse_with(inputs, SALES, DOCS, EMP, PRODUCTS), inputs.page_log("counted"), ROUTES)
     steps = []
     for run in inputs.runs():
         report = loader.load(run)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from bronzegate.operators.joins import attach
 from bronzegate.operators.schemas import pad_columns
-from bronzegate.sources.pages import FETCH, RESPONSE_SCHEMA, describe_responses
+from bronzegate.sources.pages import FETCH, RESPONSE_SCHEMA, describe_responses, with_landing_ids
 from bronzegate.storage.scratch import small_frame
 
 # The dates that a fetch asks for.
@@ -71,7 +71,7 @@ class FetchJournal:
 
     def standing(self, fetches: DataFrame) -> DataFrame:
         """This start's responses, and earlier answers to the same fetches and dates. Earlier failures lapse."""
-        stored, is_own = self.read(), F.col("start_no") == self.start_no
+        stored, is_own = with_landing_ids(self.read()), F.col("start_no") == self.start_no
         if not self.resumes:
             return stored.where(is_own)
         counted = stored.where(is_own | ((F.col("start_no") >= self.counts_from) & F.col("answer.state").isNotNull()))

@@ -10,9 +10,10 @@ land twice and in any order, and a page may be requested many times.
 * A *delivery* is all counted fetches of one run and route. It is *sound* if they are complete and
   their records have exactly the declared fields.
 
-Bodies are read twice and shuffled once. The first pass reduces each response to a few numbers, and
-every decision is made on those, with aggregates rather than windows so that one huge fetch is no
-slower than many small ones. The second pass parses only the bodies that were chosen.
+Bodies are read twice. The first pass reduces each response to a few numbers, and every decision is
+made on those, with aggregates rather than windows so that one huge fetch is no slower than many
+small ones. The second pass parses only the bodies that were chosen. Of rows ``with_landing_ids``,
+the first pass also chooses among the copies of a response, so no body is shuffled to drop a repeat.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ from bronzegate.storage.scratch import materialize
 DELIVERY = ["run_id", "route"]
 FETCH = [*DELIVERY, "paging", "fetch_id"]
 PAGE = [*FETCH, "page"]
+LANDING = "landing_id"
 
 RESPONSE_SCHEMA = (
     "response_id bigint, run_id bigint, route string, paging string, fetch_id bigint, page int, attempt int, "
@@ -47,6 +49,11 @@ _OPEN_PAGE = "data array<map<string, string>>"
 _COUNTED_PAGE = f"{_OPEN_PAGE}, currentPage bigint, totalPages bigint"
 
 
+def with_landing_ids(stored: DataFrame) -> DataFrame:
+    """Tell the copies of a response apart by their place in the Parquet files that these rows are read from."""
+    return stored.withColumn(LANDING, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def _is_counted() -> Column:
     return F.col("paging") == "counted"
 
@@ -122,12 +129,14 @@ def index_pages(described: DataFrame) -> DataFrame:
 
     ``state`` is ``more``, ``last``, ``malformed`` or ``missing``. Page 1 and the page after every
     requested one get a row too, so the first gap of a fetch always shows up as ``missing``. Whether
-    such a page was requested at all is told by ``asked``.
+    such a page was requested at all is told by ``asked``. Of an answer's landing ids, the least is kept.
     """
-    page = F.col("page").cast("bigint")
+    page, answer = F.col("page").cast("bigint"), F.col("answer")
+    if LANDING in described.columns:
+        answer = answer.withField(LANDING, F.col(LANDING))
     slots = described.withColumn("slot", F.explode(F.array(page, page + 1, F.lit(1))))
     pages = slots.groupBy(*FETCH, "slot").agg(
-        F.min(F.when(F.col("slot") == page, F.col("answer"))).alias("answer"),
+        F.min(F.when(F.col("slot") == page, answer)).alias("answer"),
         F.bool_or(F.col("slot") == page).alias("asked"),
         F.min("requested_at").alias("requested_at"),
         F.max("received_at").alias("received_at"),
@@ -241,9 +250,11 @@ class PageLog:
     def answers(self, pages: DataFrame) -> DataFrame:
         """The one answering response of each of these pages, with its body."""
         # The id alone would do. With run and route in the key, a filter on either reaches the scan.
-        identity = ["response_id", *DELIVERY]
-        answered = self.responses.where(F.col("status") == 200).select("response_id", *PAGE, "body")
-        return answered.join(pages.select(*identity), identity, "semi").dropDuplicates(identity)
+        names_copy = LANDING in pages.columns
+        identity = ["response_id", *DELIVERY] + [LANDING] * names_copy
+        answered = self.responses.where(F.col("status") == 200)
+        chosen = answered.join(pages.select(*identity), identity, "semi").select("response_id", *PAGE, "body")
+        return chosen if names_copy else chosen.dropDuplicates(identity)
 
     def records(self, pages: DataFrame, fields: Sequence[str] | None = None, place: Sequence[str] = PAGE) -> DataFrame:
         """One row per record of these pages, with its ``position`` in the page, from 1.

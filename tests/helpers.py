@@ -40,3 +40,15 @@ def night(number, first_day=None, last_day=None):
 
 def files_of(table):
     return set(table.read().inputFiles())
+
+
+def shuffles_of(rows):
+    """The columns of each shuffle in a plan that isn't adaptive, with the number of rows written to it so far."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield list(node.schema().names()), node.metrics().apply("shuffleRecordsWritten").value()
+        for number in range(node.children().size()):
+            yield from walk(node.children().apply(number))
+
+    return list(walk(rows._jdf.queryExecution().executedPlan()))
