@@ -3,51 +3,63 @@
 The keys become a filter that reaches the Parquet reader, which then passes over every row group whose statistics,
 dictionary or Bloom filter rule them out. A table declared with ``searched_by`` has such Bloom filters, so the search
 is selective even where keys are spread evenly over all its partitions.
+
+Keys too many to list give the reader their range, and a sieve drops nearly all other rows as they are read. Either way,
+what is shuffled of the table grows with the keys sought rather than with the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import types as T
 
 from bronzegate.functions.columns import quoted, sql_literal
 from bronzegate.operators.joins import attach
+from bronzegate.operators.sieves import sift
 from bronzegate.storage.tables import Table
 
-# Up to this many keys are collected and probed one by one. Of more, only the range is used.
+# Up to this many keys are collected and probed one by one.
 MAX_PROBED_KEYS = 10_000
 
 _EXACT_AS_TEXT = (T.StringType, T.IntegralType, T.DateType)
 
 
-def key_filter(keys: DataFrame) -> Column:
-    """A condition that every row with one of these keys meets, and that Spark can push down to the files."""
-    fields = [field for field in keys.schema if isinstance(field.dataType, _EXACT_AS_TEXT)]
-    if not fields:
-        return F.lit(True)
+def _typed(field: T.StructField, value: object) -> str:
+    return f"CAST({sql_literal(value)} AS {field.dataType.simpleString()})"
+
+
+def _condition(field: T.StructField, test: str, or_null: bool) -> str:
+    name = quoted(field.name)
+    return f"({name} {test} OR {name} IS NULL)" if or_null else f"({name} {test})"
+
+
+def _listings(fields: Sequence[T.StructField], keys: Sequence[Row]) -> Iterator[str]:
+    for field, values in zip(fields, map(set, zip(*keys))):
+        listed = ", ".join(_typed(field, value) for value in sorted(values - {None}) or [None])
+        yield _condition(field, f"IN ({listed})", None in values)
+
+
+def _ranges(fields: Sequence[T.StructField], keys: DataFrame) -> Iterator[str]:
     names = [quoted(field.name) for field in fields]
-    probed = keys.select(*names).distinct().limit(MAX_PROBED_KEYS + 1).collect()
+    ranges = keys.selectExpr(*[f"struct(min({name}), max({name}), any({name} IS NULL))" for name in names]).first()
+    for field, (least, greatest, has_null) in zip(fields, ranges):
+        yield _condition(field, f"BETWEEN {_typed(field, least)} AND {_typed(field, greatest)}", has_null)
 
-    def typed(field: T.StructField, value: object) -> str:
-        return f"CAST({sql_literal(value)} AS {field.dataType.simpleString()})"
 
-    tests = []
+def candidates(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Every stored row with one of these keys, and few others. They are found without a shuffle."""
+    fields = [field for field in keys.schema if isinstance(field.dataType, _EXACT_AS_TEXT)]
+    if not fields:
+        return sift(stored, keys)
+    probed = keys.select(*[quoted(field.name) for field in fields]).distinct().limit(MAX_PROBED_KEYS + 1).collect()
     if len(probed) > MAX_PROBED_KEYS:
-        ranges = keys.selectExpr(*[f"struct(min({name}), max({name}), any({name} IS NULL))" for name in names]).first()
-        for field, (least, greatest, has_null) in zip(fields, ranges):
-            tests.append((f"BETWEEN {typed(field, least)} AND {typed(field, greatest)}", has_null))
-    else:
-        for field, values in zip(fields, map(set, zip(*probed))):
-            listed = ", ".join(typed(field, value) for value in sorted(values - {None}) or [None])
-            tests.append((f"IN ({listed})", None in values))
-    conditions = [f"({name} {test}{f' OR {name} IS NULL' * has_null})" for name, (test, has_null) in zip(names, tests)]
-    return F.expr(" AND ".join(conditions) or "false")
+        return sift(stored.where(" AND ".join(_ranges(fields, keys))), keys)
+    return stored.where(" AND ".join(_listings(fields, probed)) or "false")
 
 
 def find_rows(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All stored rows whose key some of ``rows`` has, with null equal to null. ``rows`` is read several times."""
     keys = rows.select(*map(quoted, key))
-    return attach(table.read().where(key_filter(keys)), keys, key, "semi")
+    return attach(candidates(table.read(), keys), keys, key, "semi")

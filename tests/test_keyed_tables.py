@@ -10,21 +10,12 @@ from pyspark.sql import functions as F
 
 from bronzegate.errors import IncompatibleChange
 from bronzegate.operators.changes import compare_snapshot
+from bronzegate.operators.sieves import sift
 from bronzegate.plans.snapshot_sync import SnapshotSync
 from bronzegate.plans.table_writes import upsert_into
 from bronzegate.storage import key_search
 from bronzegate.storage.key_search import find_rows
-from bronzegate.storage.tables import Lakehouse
-from tests.helpers import assert_same_rows, bag, files_of, frame, night, records
-
-
-@pytest.fixture
-def fixed_plans(spark, lake):
-    """The lakehouse in a session whose plans are final, and that broadcasts only when told to."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    return Lakehouse(session, lake.database, lake.location)
+from tests.helpers import assert_same_rows, bag, files_of, frame, night, records, shuffles_of
 
 
 def scans_of(rows, table):
@@ -94,6 +85,32 @@ def test_a_small_delivery_reads_a_small_part_of_the_table_and_finds_every_moved_
     assert table.read().count() == 102_997 and len(written - files_of(table)) == 3
 
 
+def test_a_large_delivery_shuffles_little_more_of_the_table_than_the_rows_it_finds(fixed_plans):
+    rows = fixed_plans.spark.range(200_000).selectExpr("id", "md5(string(id)) AS ref")
+    delivery = fixed_plans.spark.range(-30_000, 500).selectExpr("md5(string(id)) AS ref")
+    table = fixed_plans.table("sifted").declare(rows.schema)
+    table.append(rows)
+    found = find_rows(table, delivery, ["ref"])
+    assert sorted(row.id for row in found.collect()) == list(range(500))
+    [shuffled] = [count for columns, count in shuffles_of(found) if "id" in columns]
+    assert 500 <= shuffled < 520
+
+
+@pytest.mark.parametrize("words, most_strangers", [(1, 90_000), (2_048, 1_000), (1 << 21, 0)])
+def test_a_sieve_of_any_size_loses_no_key(spark, words, most_strangers):
+    rows = spark.range(100_000).selectExpr("id", "nullif(id % 7, 0) AS `a.b`", "nullif(string(id), '0') AS code")
+    keys = rows.where("id < 10000").drop("id")
+    passed = bag(sift(rows, keys.union(keys), words).selectExpr("id < 10000 AS wanted"), "wanted")
+    assert passed[(True,)] == 10_000 and passed[(False,)] <= most_strangers
+
+
+def test_a_sieve_keeps_equal_values_however_they_are_held(spark):
+    rows = frame(spark, [(1, 0.0), (2, float("nan")), (3, None), (4, 7.0)], "n int, x double")
+    keys = frame(spark, [(1, -0.0), (2, float("nan")), (3, None)], "n bigint, x double")
+    assert set(bag(sift(rows, keys), "n")) == {(1,), (2,), (3,)}
+    assert sift(rows, keys.select("n")).count() == 4 and sift(rows, keys.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("probed", [0, 100])
 def test_odd_keys_are_found_by_probes_and_by_range(spark, lake, monkeypatch, probed):
     monkeypatch.setattr(key_search, "MAX_PROBED_KEYS", probed)
