@@ -155,9 +155,12 @@ class Entity:
         """Build an entity from its configuration; the README shows the format."""
         fields = []
         for field_name, spec in config["spark_schema"].items():
-            if spec["data_type"] not in CONFIGURABLE_TYPES:
+            if "type" in spec:
+                data_type = T.DataType.fromDDL(spec["type"])
+            elif spec["data_type"] in CONFIGURABLE_TYPES:
+                data_type = CONFIGURABLE_TYPES[spec["data_type"]](**spec.get("data_type_config", {}))
+            else:
                 raise ValueError(f"{name}.{field_name}: unsupported type {spec['data_type']!r}")
-            data_type = CONFIGURABLE_TYPES[spec["data_type"]](**spec.get("data_type_config", {}))
             fields.append(T.StructField(field_name, data_type, spec["nullable"]))
         return cls(
             name,

@@ -11,22 +11,27 @@ from pyspark.sql import functions as F
 from bronzegate.declarations import Declaration
 from bronzegate.functions.columns import quoted
 from bronzegate.functions.fitting import fit_json
+from bronzegate.functions.nested_fitting import fit_field, is_nested, problem
 from bronzegate.functions.raw_json import raw_text
+from bronzegate.session import REPEATED_NAMES, require
 
-# Why a record can be kept out of its table.
+# Why a flat record can be kept out of its table.
 REASONS = ("misfit", "required_null", "outside_window")
 
 
-def _problem(column_name: Column, reason: Column, raw_value: Column) -> Column:
-    return F.struct(column_name.alias("column_name"), reason.alias("reason"), raw_value.alias("raw_value"))
+def _raw(name: str) -> Column:
+    return F.col(f"record.{quoted(name)}")
 
 
 @cache
 def _typing(declaration: Declaration) -> tuple[dict[str, Column], Column]:
-    """The expressions behind ``type_records``. They are wide, so they are built once per table."""
+    """The values and problems of a table's flat columns. They are wide, so they are built once."""
+    flat = [field for field in declaration.fields if not is_nested(field.dataType)]
+    if not flat:
+        return {}, F.array()
     values, faults, checks = {}, [], []
-    for field in declaration.fields:
-        raw = F.col(f"record.{quoted(field.name)}")
+    for field in flat:
+        raw = _raw(field.name)
         values[field.name] = fit_json(raw, field.dataType)
         lost = F.col(quoted(field.name)).isNull()
         faults.append(lost & raw.isNotNull() if field.nullable else lost)
@@ -34,7 +39,7 @@ def _typing(declaration: Declaration) -> tuple[dict[str, Column], Column]:
 
     def described(fault: Column) -> Column:
         reason = F.when(fault["raw"].isNull(), "required_null").otherwise("misfit")
-        return _problem(fault["name"], reason, raw_text(fault["raw"]))
+        return problem(fault["name"], reason, raw_text(fault["raw"]))
 
     problems = F.transform(F.array_compact(F.array(*checks)), described)
     return values, F.when(F.array_contains(F.array(*faults), True), problems).otherwise(F.array())
@@ -44,19 +49,27 @@ def type_records(records: DataFrame, declaration: Declaration) -> DataFrame:
     """Replace the tagged JSON values in ``record`` by typed columns and a list of ``problems``.
 
     A value that doesn't fit its type becomes null and is listed as ``misfit`` with its raw text; a
-    null in a required column is listed as ``required_null``.
+    null in a required column is listed as ``required_null``. Those of nested columns follow, each under
+    its path, as ``functions.nested_fitting`` finds them.
     """
     values, problems = _typing(declaration)
-    return records.withColumns(values).withColumn("problems", problems).drop("record")
+    nested = {one.name: fit_field(_raw(one.name), one) for one in declaration.fields if is_nested(one.dataType)}
+    if not nested:
+        return records.withColumns(values).withColumn("problems", problems).drop("record")
+    require(records.sparkSession, REPEATED_NAMES)
+    unpacked = {name: F.col(quoted(name))["value"] for name in nested}
+    unpacked["problems"] = F.concat(problems, *[F.col(quoted(name))["problems"] for name in nested])
+    fitted = {name: (values | nested)[name] for name in declaration.columns}
+    return records.withColumns(fitted).withColumns(unpacked).drop("record")
 
 
 def flag_outside_window(typed: DataFrame, day_column: str, in_window: Column) -> DataFrame:
     """Add the problem ``outside_window`` to records that have a day text, but none in the window."""
     day = F.col(day_column)
-    problem = _problem(F.lit(day_column), F.lit("outside_window"), day)
+    stray = problem(F.lit(day_column), F.lit("outside_window"), day)
     outside = day.isNotNull() & ~in_window
     return typed.withColumn(
-        "problems", F.when(outside, F.array_append("problems", problem)).otherwise(F.col("problems"))
+        "problems", F.when(outside, F.array_append("problems", stray)).otherwise(F.col("problems"))
     )
 
 

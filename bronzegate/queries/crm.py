@@ -25,6 +25,7 @@ from bronzegate.sources.entity_responses import (
     SNAPSHOT,
     assess_snapshots,
     failed_attempts,
+    locate_faults,
     read_elements,
     snapshot_elements,
 )
@@ -168,3 +169,9 @@ def check_record_contract(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("run_id", "entity", "field", "problem")
         .agg(F.count("*").alias("records"), F.count_distinct("tenant_id").alias("tenants"))
     )
+
+
+def locate_crm_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON path and raw text of every value that its declaration can't hold, to tell a tenant what to correct."""
+    responses = Inputs(spark, data_dir).crm_responses()
+    return union_all([locate_faults(responses, one).select(F.lit(one.name).alias("entity"), "*") for one in ENTITIES])

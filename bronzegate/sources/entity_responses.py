@@ -15,12 +15,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bronzegate.declarations import Entity
 from bronzegate.functions.columns import quoted
-from bronzegate.functions.fitting import fit_json
+from bronzegate.functions.nested_fitting import fit_variant, fit_whole
 from bronzegate.functions.raw_json import parse_whole, tag_scalars
 from bronzegate.operators.joins import attach
+from bronzegate.operators.records import each_problem
 from bronzegate.session import REPEATED_NAMES, require
 from bronzegate.storage.scratch import materialize
 
@@ -42,10 +44,15 @@ def _parsed(responses: DataFrame) -> DataFrame:
     return responses.withColumn("body", F.explode(F.array(parse_whole(tag_scalars("body")))))
 
 
-def _records_at_path(entity: Entity) -> Column:
-    """The elements at the entity's path as maps, with null for one that is no object; null if there is no array."""
+def _records_at_path(entity: Entity, element_type: str = "map<string, string>") -> Column:
+    """The elements at the entity's path, with null for one of another type; null if there is no array."""
     steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in entity.path)
-    return F.try_variant_get("body", f"${steps}", "array<map<string, string>>")
+    return F.try_variant_get("body", f"${steps}", f"array<{element_type}>")
+
+
+def _dealt_out(listed: DataFrame) -> DataFrame:
+    """One tenant may hold much of the data. Its list is dealt out before the costly part, which is the typing."""
+    return listed.repartition(*SNAPSHOT, F.floor(F.col("place") / _ELEMENTS_PER_SLICE))
 
 
 def _attempt_counts() -> Column:
@@ -109,13 +116,25 @@ def read_elements(responses: DataFrame, entity: Entity) -> DataFrame:
     lists = parsed.select(*_RESPONSE, F.explode(F.array(_records_at_path(entity))).alias("records"))
     lists = lists.withColumn("found", F.col("records").isNotNull())
     listed = lists.select(*_RESPONSE, "found", F.posexplode_outer("records").alias("place", "record"))
-    # One tenant may hold much of the data. Its list is dealt out before the costly part, which is the typing.
-    exploded = listed.repartition(*SNAPSHOT, F.floor(F.col("place") / _ELEMENTS_PER_SLICE))
-    values = {field.name.lower(): fit_json(F.col("record")[field.name], field.dataType) for field in entity.fields}
-    typed = exploded.withColumn("is_element", F.col("place").isNotNull()).withColumns(values)
+    values = {field.name.lower(): fit_whole(F.col("record")[field.name], field) for field in entity.fields}
+    typed = _dealt_out(listed).withColumn("is_element", F.col("place").isNotNull()).withColumns(values)
     return typed.withColumn("problems", _problems(entity)).drop("record")
 
 
+def locate_faults(responses: DataFrame, entity: Entity) -> DataFrame:
+    """Each value that the entity's declaration can't hold, in any attempt, with its JSON ``path`` in the body.
+
+    The ``reason`` is one of ``functions.nested_fitting``, and ``raw_value`` is what stood there.
+    """
+    parsed = _parsed(responses.where(F.col("entity") == entity.response_name))
+    lists = parsed.select(*_RESPONSE, F.explode(F.array(_records_at_path(entity, "variant"))).alias("records"))
+    listed = _dealt_out(lists.select(*_RESPONSE, F.posexplode("records").alias("place", "record")))
+    path = F.concat(F.lit(".".join(["$", *entity.path]) + "["), F.col("place").cast("string"), F.lit("]"))
+    fitted = fit_variant(F.col("record"), T.StructType(list(entity.fields)), path, nullable=False)
+    faults = each_problem(listed.withColumn("problems", fitted["problems"]), *_RESPONSE)
+    return faults.withColumnRenamed("column_name", "path")
+
+
 def assess_snapshots(elements: DataFrame, entity: Entity) -> DataFrame:
     """One row per run and tenant: the ``response_id`` that counts, and the first of ``STATUSES`` that applies.
 

@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource
 
 from bronzegate.declarations import Declaration
-from bronzegate.functions.fitting import fit_json
 from bronzegate.functions.nested import widened_type
+from bronzegate.functions.nested_fitting import fit_whole
 from bronzegate.session import PUSHED_FILTERS, require
 from bronzegate.sources import clients, service_reader
 from bronzegate.sources.clients import PageClient
@@ -72,7 +72,7 @@ class ReportService:
         # Spark plans a source anew only if it is filtered; otherwise it would go on with the last query's reader.
         rows = self.spark.read.format(self._format).load().where(F.col("route").isNotNull())
         record = F.from_json("_record", "map<string, string>")
-        values = {field.name: fit_json(F.col("_record")[field.name], field.dataType) for field in self._fields}
+        values = {field.name: fit_whole(F.col("_record")[field.name], field) for field in self._fields}
         return rows.withColumn("_record", record).withColumns(values).drop("_record")
 
     def outcomes(self) -> DataFrame:

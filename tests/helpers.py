@@ -4,7 +4,7 @@ from datetime import UTC, date, datetime
 from bronzegate.runs import DateWindow, Run
 from bronzegate.storage.scratch import small_frame as frame
 
-__all__ = ["assert_same_rows", "bag", "files_of", "frame", "night", "records"]
+__all__ = ["assert_same_rows", "bag", "files_of", "frame", "night", "records", "shuffles_of"]
 
 
 def records(rows):

@@ -26,3 +26,15 @@ def page(response_id, run_id, route, records, number=1, of=1, fetch_id=1):
 
 def landed(spark, *pages):
     return frame(spark, pages, RESPONSE_SCHEMA)
+
+
+def responses(spark, *answers):
+    """CRM responses, each from its run, tenant, entity and body."""
+    rows = [
+        (number, *answer[:3], 1, 200, MOMENT, MOMENT, json.dumps(answer[3])) for number, answer in enumerate(answers)
+    ]
+    schema = (
+        "response_id bigint, run_id bigint, tenant_id bigint, entity string, attempt int, status int, "
+        "requested_at timestamp, received_at timestamp, body string"
+    )
+    return frame(spark, rows, schema)

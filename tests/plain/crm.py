@@ -5,7 +5,10 @@ from collections import defaultdict
 from functools import cache
 from itertools import pairwise
 
+from pyspark.sql import types as T
+
 from bronzegate.trade import CONTACT, ENTITIES, SALES_PLAN
+from tests.plain.nested import fit_nested
 from tests.plain.reports import delivery_statistics, load_times
 from tests.plain.tables import MISFIT, NOT_JSON, Number, fit, group, parse
 
@@ -259,3 +262,15 @@ def entity_load_stats(tables):
     for (run_id, entity), outcomes in group(valid, "run_id", "entity").items():
         counts = dict(records_count=sum(outcome["records"] for outcome in outcomes), pages_count=None)
         yield dict(run_id=run_id, source_system="crm", entity=entity) | counts | load_times(responses[run_id, entity])
+
+
+def locate_crm_faults(tables):
+    for entity in ENTITIES:
+        listed = T.ArrayType(T.StructType(list(entity.fields)), containsNull=False)
+        for response in group(tables["crm_responses"], "entity").get(entity.name, []):
+            found, problems = parse(response["body"]), []
+            for key in entity.path:
+                found = found.get(key) if isinstance(found, dict) else None
+            if isinstance(found, list):
+                fit_nested(found, listed, ".".join(["$", *entity.path]), False, problems)
+            yield from (response | dict(zip(("path", "reason", "raw_value"), problem)) for problem in problems)

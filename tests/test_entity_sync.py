@@ -17,7 +17,7 @@ from bronzegate.plans.entity_sync import EntitySync
 from bronzegate.sources.entity_responses import assess_snapshots, read_elements
 from bronzegate.storage.scratch import materialize
 from tests.helpers import bag, files_of, frame, night, records
-from tests.landed import MOMENT
+from tests.landed import responses
 
 CONFIG = {
     "load_type": "full",
@@ -32,17 +32,6 @@ PRICE = Entity.from_config("Price", CONFIG)
 REGION = Entity("Region", ("value",), (required("Id"),), ("Id",))
 
 
-def responses(spark, *answers):
-    rows = [
-        (number, *answer[:3], 1, 200, MOMENT, MOMENT, json.dumps(answer[3])) for number, answer in enumerate(answers)
-    ]
-    schema = (
-        "response_id bigint, run_id bigint, tenant_id bigint, entity string, attempt int, status int, "
-        "requested_at timestamp, received_at timestamp, body string"
-    )
-    return frame(spark, rows, schema)
-
-
 def test_an_entity_is_read_from_its_configuration():
     assert PRICE == Entity("Price", ("d", "rows"), (required("Id"), optional("Price", T.DecimalType(9, 2))), ("Id",))
 
