@@ -24,7 +24,7 @@ from bronzegate.functions.columns import total
 from bronzegate.llm.best_position import ImpactLists
 from bronzegate.llm.documents import lookup
 from bronzegate.llm.workers import slices, utf8
-from bronzegate.operators.joins import attach
+from bronzegate.operators.joins import attach, union_all
 from bronzegate.storage.scratch import materialize, observed, scratch_path
 
 # A term is a run of ASCII letters and digits and of characters beyond ASCII. A to Z count as lower case.
@@ -162,10 +162,17 @@ def _search_block(ranking: _Ranking, lists: DataFrame, terms: DataFrame) -> Data
 
 
 class LexicalIndex:
-    """An inverted index in a Parquet folder. It holds counts, not scores, so any ``Bm25`` can search it."""
+    """An inverted index in Parquet folders. It holds counts, not scores, so any ``Bm25`` can search it.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._lists = spark.read.schema(_LISTS).parquet(folder)
+    For the same reason a corpus grows without being indexed again: build a folder for each new crawl, and open them
+    together. They rank exactly like one index of all their documents.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *more_folders: str):
+        parts = [spark.read.schema(_LISTS).parquet(path) for path in dict.fromkeys([folder, *more_folders])]
+        self._lists = union_all(
+            [part.withColumn("shard", F.col("shard") * len(parts) + number) for number, part in enumerate(parts)]
+        )
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str, shard_bytes: int = 16 << 20) -> LexicalIndex:

@@ -89,6 +89,16 @@ def test_many_shards_and_blocks_of_queries_rank_like_a_plain_search(spark, tmp_p
     assert hits(found) == plain_search(docs, queries, 7, 12, 75)
 
 
+def test_crawls_that_were_indexed_apart_rank_like_one_corpus(spark, tmp_path):
+    draw, words = random.Random(1), prose("words", 30).split()
+    docs = [(number, " ".join(draw.choices(words[: 5 + number // 10], k=draw.randint(0, 9)))) for number in range(250)]
+    crawls = {f"{tmp_path}/first": docs[:200], f"{tmp_path}/empty": [], f"{tmp_path}/second": docs[200:]}
+    for folder, crawl in crawls.items():
+        LexicalIndex.build(documents(spark, crawl), folder, shard_bytes=3_000)
+    queries = [(number, " ".join(draw.sample(words, 4))) for number in range(10)]
+    assert hits(LexicalIndex(spark, *crawls).search(items(spark, queries), top=5)) == plain_search(docs, queries, 5)
+
+
 def test_odd_documents_and_odd_queries(spark, odd_docs, tmp_path):
     queries = [(None, prose("repeated", 70)), (1, None), (2, ""), (3, "?!"), (4, "unheard"), (7, "中文 😀")]
     queries += [(5, "TEXT'S Ünïcode ünïcode"), (6, prose("long", 30_000)), *[(7, prose("no id", 9))] * 2]
