@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import quoted
@@ -166,6 +166,21 @@ class Whitening:
         axes *= np.where(axes.max(axis=0, initial=0) >= -axes.min(axis=0, initial=0), 1, -1)
         return cls(int(count), origin, offset, axes, norms[order] ** 2 / count, np.trace(scatter) / max(count, 1))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new Parquet folder, so that later jobs whiten other vectors into the same space."""
+        fields = {name: np.ravel(value).astype(float) for name, value in vars(self).items()}
+        row = pa.table({name: list_array(values, [len(values)]) for name, values in fields.items()})
+        spark.createDataFrame(row).write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """A saved model, equal to the bit."""
+        row = spark.read.parquet(folder).toArrow()
+        fields = {name: row[name][0].values.to_numpy() for name in row.column_names}
+        components = fields.pop("components").reshape(len(fields["origin"]), len(fields["variances"]))
+        count, total_variance = (fields.pop(name).item() for name in ("count", "total_variance"))
+        return cls(count=int(count), components=components, total_variance=total_variance, **fields)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the whole variance."""

@@ -50,6 +50,14 @@ def test_odd_vectors_are_not_fitted_and_get_null(spark):
     assert {row["vec_id"] for row in records(whitened) if row["whitened"] is None} == set(range(len(odd)))
 
 
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_model_is_loaded_to_the_bit(spark, tmp_path, count):
+    model = Whitening.fit(embeddings(spark, np.random.default_rng(0).normal(size=(count, 5)).tolist()), components=3)
+    model.save(spark, f"{tmp_path}/model")
+    loaded = Whitening.load(spark, f"{tmp_path}/model")
+    assert all(np.array_equal(getattr(loaded, name), value) for name, value in vars(model).items())
+
+
 @pytest.mark.parametrize("vectors", [[], [None], [[0.1, 0.7]] * 3])
 def test_without_variance_there_are_no_components(spark, tmp_path, vectors):
     embeddings(spark, vectors, "float").coalesce(1).write.parquet(f"{tmp_path}/embeddings.parquet")
