@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bronzegate.functions.columns import total
+from bronzegate.functions.columns import let, total
 from bronzegate.storage.scratch import materialize, observed
 
 SPACE = r"\x20\x09-\x0D"
@@ -40,11 +40,6 @@ def has_words(text: Column, count: int) -> Column:
     return text.rlike(rf"\A(?:[{SPACE}]*+{WORD}+){{{count}}}+")
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once. Inside a lambda it would be computed again for every element."""
-    return F.transform(F.array(value), body)[0]
-
-
 def without_lines(text: Column, numbers: Column) -> Column:
     """The text less the lines with these numbers, counted from 0. Null numbers leave it as it is."""
 
