@@ -7,7 +7,7 @@ import pickle
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
-from itertools import count
+from itertools import count, islice, product
 from tempfile import SpooledTemporaryFile
 from typing import Any
 
@@ -20,6 +20,9 @@ SCHEMA = (
     "route string, fetch_id bigint, page int, position int, date date, sent_start date, sent_end date, _record string"
 )
 
+# A source plans its fetches on the driver, so their number is checked.
+MAX_FETCHES = 100_000
+
 # A fetch's records wait for its last page. Beyond this size they wait on the task's own disk, like a spill.
 _HELD_BYTES = 64 << 20
 
@@ -27,7 +30,7 @@ _ISO_DATE = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
 class Outcomes(AccumulatorParam):
-    """The latest outcome of each fetch. A retried task only repeats its entries."""
+    """The latest outcome of each fetch and slice. A retried task only repeats its entries."""
 
     def zero(self, value: dict) -> dict:
         return {}
@@ -83,6 +86,14 @@ def _test_of(condition: D.Filter) -> Callable[[Mapping[str, Any]], bool] | None:
     return None
 
 
+def _slices(start: date, end: date, length: int, listed: Sequence[date] | None) -> list[tuple[date, date]]:
+    """A window cut into slices of so many days. If days are ``listed``, only the slices that have one."""
+    last = (end - start).days
+    offsets = range(0, last + 1, length) if listed is None else [(day - start).days for day in listed]
+    firsts = sorted({offset - offset % length for offset in offsets if 0 <= offset <= last})
+    return [(start + timedelta(first), start + timedelta(min(first + length - 1, last))) for first in firsts]
+
+
 class ServiceReader(D.DataSourceReader):
     """Reads ``fetches``, each a ``route``, a ``fetch_id`` and whatever a request needs, in ``connections`` tasks."""
 
@@ -93,17 +104,19 @@ class ServiceReader(D.DataSourceReader):
         day_columns: Mapping[str, str | None],
         connections: int,
         outcomes: Accumulator,
+        slice_days: int | None = None,
     ):
         self.client = client
         self.fetches = fetches
         self.day_columns = day_columns
         self.connections = connections
         self.outcomes = outcomes
-        self.window: tuple[date | None, date | None] = (None, None)
+        self.slice_days = slice_days
+        self.windows: list[tuple[date | None, date | None]] = [(None, None)]
 
     def pushFilters(self, filters: list[D.Filter]) -> list[D.Filter]:
         """Narrow the requests. Spark still applies every filter, since a service may send more than was asked."""
-        starts, ends, one_day = [], [], timedelta(1)
+        starts, ends, listed, one_day = [], [], None, timedelta(1)
         for condition in filters:
             if test := _test_of(condition):
                 self.fetches = list(filter(test, self.fetches))
@@ -112,8 +125,9 @@ class ServiceReader(D.DataSourceReader):
                     starts.append(day)
                     ends.append(day)
                 case D.In(("date",), days) if any(days):
-                    starts.append(min(filter(None, days)))
-                    ends.append(max(filter(None, days)))
+                    listed = list(filter(None, days))
+                    starts.append(min(listed))
+                    ends.append(max(listed))
                 case D.GreaterThanOrEqual(("date",), date() as day):
                     starts.append(day)
                 case D.GreaterThan(("date",), date() as day) if day < date.max:
@@ -125,24 +139,33 @@ class ServiceReader(D.DataSourceReader):
         if starts or ends or D.IsNotNull(("date",)) in filters:
             self.fetches = [fetch for fetch in self.fetches if self.day_columns[fetch["route"]]]
         if starts and ends:
-            self.window = max(starts), min(ends)
+            window = max(starts), min(ends)
+            self.windows = _slices(*window, self.slice_days, listed) if self.slice_days else [window]
         return filters
 
     def partitions(self) -> list[D.InputPartition]:
-        return list(map(D.InputPartition, range(max(min(self.connections, len(self.fetches)), 1))))
+        if (walks := len(self.fetches) * len(self.windows)) > MAX_FETCHES:
+            raise ValueError(f"more than {MAX_FETCHES} slices of fetches")
+        return list(map(D.InputPartition, range(max(min(self.connections, walks), 1))))
 
     def read(self, partition: D.InputPartition) -> Iterator[tuple]:
-        for fetch in self.fetches[partition.value :: self.connections]:
+        for fetch, (start, end) in islice(product(self.fetches, self.windows), partition.value, None, self.connections):
+            slice_start = start if self.slice_days else None
             with SpooledTemporaryFile(_HELD_BYTES) as held:
-                outcome, pages = self._walk(fetch, lambda rows: pickle.dump(rows, held))
-                self.outcomes.add({(fetch["route"], fetch["fetch_id"]): (outcome, pages)})
+                outcome, pages = self._walk(fetch, start, end, lambda rows: pickle.dump(rows, held))
+                self.outcomes.add({(fetch["route"], fetch["fetch_id"], slice_start): (outcome, pages)})
                 held.seek(0)
                 for _ in range(pages if outcome == "complete" else 0):
                     yield from pickle.load(held)
 
-    def _walk(self, fetch: dict[str, Any], hold: Callable[[list[tuple]], None]) -> tuple[str, int]:
-        """Hand on the rows of page after page, and tell why and at which page the fetch ended."""
-        day_column, (start, end) = self.day_columns[fetch["route"]], self.window
+    def _walk(
+        self, fetch: dict[str, Any], start: date | None, end: date | None, hold: Callable[[list[tuple]], None]
+    ) -> tuple[str, int]:
+        """Hand on the rows of page after page, and tell why and at which page the fetch ended.
+
+        A slice keeps only the records of its own dates, so that none comes twice if the service sends more.
+        """
+        day_column, is_slice = self.day_columns[fetch["route"]], self.slice_days and start
         for page in count(1):
             *_, answer = self.client.exchanges(fetch | {"page": page, "dt_start": start, "dt_end": end})
             if answer.cause:
@@ -151,10 +174,12 @@ class ServiceReader(D.DataSourceReader):
                 return "malformed", page
             records, is_last = content
             place = fetch["route"], fetch["fetch_id"], page
+            days = [_date_of(record.get(day_column)) for record in records]
             hold(
                 [
-                    (*place, position, _date_of(record.get(day_column)), start, end, json.dumps(_tagged(record)))
-                    for position, record in enumerate(records, 1)
+                    (*place, position, day, start, end, json.dumps(_tagged(record)))
+                    for position, (record, day) in enumerate(zip(records, days), 1)
+                    if not is_slice or (day and start <= day <= end)
                 ]
             )
             if is_last:

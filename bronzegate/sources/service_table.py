@@ -1,7 +1,7 @@
 """The report service as a table, on which a ``where`` decides what is requested.
 
-This is for looking at a slice of the service. Every action asks it anew, and the pages of one fetch are read in turn.
-A nightly load goes through ``sources.services``, which spreads a long fetch over many tasks and keeps every answer.
+This is for looking at a part of the service. Every action asks it anew, and the pages of one fetch are read in turn
+unless its dates are cut into slices. A nightly load goes through ``sources.services``, which keeps every answer.
 """
 
 from __future__ import annotations
@@ -21,23 +21,32 @@ from bronzegate.functions.nested_fitting import fit_whole
 from bronzegate.session import PUSHED_FILTERS, require
 from bronzegate.sources import clients, service_reader
 from bronzegate.sources.clients import PageClient
-from bronzegate.sources.service_reader import SCHEMA, Outcomes, ServiceReader
+from bronzegate.sources.service_reader import MAX_FETCHES, SCHEMA, Outcomes, ServiceReader
 from bronzegate.storage.scratch import collect_small, small_frame
 
 # The reader travels with its task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(clients)
 cloudpickle.register_pickle_by_value(service_reader)
 
-# A source plans its fetches on the driver, so their number is checked.
-MAX_FETCHES = 100_000
-
 
 class ReportService:
-    """The counted ``fetches`` of some routes, each with ``route``, ``fetch_id`` and whatever a request needs."""
+    """The counted ``fetches`` of some routes, each with ``route``, ``fetch_id`` and whatever a request needs.
+
+    With ``slice_days``, a query's dates are asked for so many at a time. That spreads a large account over many tasks,
+    and spares the dates between those that a query lists. Each slice is then complete or not on its own.
+    """
 
     def __init__(
-        self, client: PageClient, fetches: DataFrame, routes: Sequence[Declaration], connections: int | None = None
+        self,
+        client: PageClient,
+        fetches: DataFrame,
+        routes: Sequence[Declaration],
+        connections: int | None = None,
+        slice_days: int | None = None,
     ):
+        if slice_days is not None and slice_days < 1:
+            raise ValueError(f"a slice has at least one day, not {slice_days}")
+        self._is_sliced = slice_days is not None
         self.spark = require(fetches.sparkSession, PUSHED_FILTERS)
         self._outcomes = self.spark.sparkContext.accumulator({}, Outcomes())
         self._fields = T.StructType()
@@ -58,7 +67,7 @@ class ReportService:
                 return SCHEMA
 
             def reader(self, schema: T.StructType) -> ServiceReader:
-                return ServiceReader(*arguments)
+                return ServiceReader(*arguments, slice_days)
 
         self.spark.dataSource.register(Source)
 
@@ -76,6 +85,11 @@ class ReportService:
         return rows.withColumn("_record", record).withColumns(values).drop("_record")
 
     def outcomes(self) -> DataFrame:
-        """How each fetch that was read so far last ended: ``complete``, ``unanswered`` or ``malformed``, and where."""
+        """How each fetch that was read so far last ended: ``complete``, ``unanswered`` or ``malformed``, and where.
+
+        With ``slice_days`` there is a row for each ``slice_start``.
+        """
         rows = [(*fetch, *outcome) for fetch, outcome in self._outcomes.value.items()]
-        return small_frame(self.spark, rows, "route string, fetch_id bigint, outcome string, end_page int")
+        schema = "route string, fetch_id bigint, slice_start date, outcome string, end_page int"
+        outcomes = small_frame(self.spark, rows, schema)
+        return outcomes if self._is_sliced else outcomes.drop("slice_start")
