@@ -10,6 +10,9 @@ segment is little-endian:
 
 Each task writes under a name of its own and renames the file when it is whole. Spark commits ``segments`` last, so a
 retried task or a failed job leaves nothing half-written for a reader to find.
+
+Tasks open files themselves only on a mounted disk or in S3. Any other store is reached through Spark alone, and the
+same segments then lie in the column ``content`` of ``segments``.
 """
 
 from __future__ import annotations
@@ -34,7 +37,7 @@ from tokenizers import Tokenizer
 from bronzegate.llm.simple8b import PackedIds
 from bronzegate.llm.workers import Memo, list_array, per_worker, slices, utf8
 from bronzegate.operators.joins import attach
-from bronzegate.storage.scratch import small_frame
+from bronzegate.storage.scratch import is_scratch, small_frame
 
 _MAGIC = b"S8B1"
 _ARRAYS = 8
@@ -43,7 +46,12 @@ _KNOWN_WORDS = 600_000
 _WORDS_PER_CALL = 128
 _SEPARATOR = b" ^ "
 _MARKS = ".,;:!?"
-_SEGMENTS = "part int, offset bigint, length bigint, n_documents bigint, n_ids bigint, ids_before bigint"
+_SEGMENTS = (
+    "part int, offset bigint, length bigint, n_documents bigint, n_ids bigint, ids_before bigint, content binary"
+)
+_DIRECT_STORES = ("file:", "s3:", "s3a:", "s3n:")
+# A row with content takes about a megabyte, and Parquet holds a whole row group in memory.
+_LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def _plain_spelling(texts: pa.Array) -> pa.Array:
@@ -135,7 +143,8 @@ def decode_segment(segment: bytes) -> tuple[pa.Array, np.ndarray, PackedIds]:
 def _qualified(spark: SparkSession, folder: str) -> str:
     """The folder as a URI, resolved as Spark does, so that the tasks' own files lie beside those that Spark writes."""
     uri = spark.read.parquet(f"{folder}/about").inputFiles()[0].rpartition("/about/")[0]
-    if uri.startswith("file:") and not folder.startswith("file:") and not _runs_locally(spark):
+    is_shared = folder.startswith("file:") or is_scratch(spark, folder) or _runs_locally(spark)
+    if uri.startswith("file:") and not is_shared:
         raise ValueError(f"{folder} is on each machine's own disk; if all of them mount it, write it as {uri}")
     return uri
 
@@ -148,6 +157,12 @@ def _locate(folder_uri: str, part: int) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", f"{folder_uri}/part-{part:06d}.s8b"))
 
 
+def _listing(rows: list[tuple]) -> pa.RecordBatch:
+    names = [field.split()[0] for field in _SEGMENTS.split(",")]
+    types = [pa.int32(), *[pa.int64()] * 5, pa.binary()]
+    return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), types)], names)
+
+
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False, segment_bytes: int = 2 << 20
 ) -> None:
@@ -167,31 +182,39 @@ def write_token_files(
     encoder = per_worker(spark, lambda model: _Encoder(*model), model)
     end = array("I", [end_id]).tobytes()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get()
-        files, path = _locate(uri, task.partitionId())
-        unfinished = f"{path}.attempt-{task.taskAttemptId()}"
-        listing, offset, ids_before, sink = [], 0, 0, None
+    def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        part, offset, ids_before = TaskContext.get().partitionId(), 0, 0
         for batch in slices(batches, segment_bytes):
             encoded = encoder()(batch["text"])
             ids = np.frombuffer(end.join([*encoded, b""]), np.uint32)
             segment = encode_segment(batch["doc_id"], np.array([len(one) // 4 + 1 for one in encoded]), ids)
+            yield part, offset, len(segment), len(batch), len(ids), ids_before, segment
+            offset, ids_before = offset + len(segment), ids_before + len(ids)
+
+    def into_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        files, path = _locate(uri, task.partitionId())
+        unfinished = f"{path}.attempt-{task.taskAttemptId()}"
+        listing, sink = [], None
+        for *entry, segment in segments(batches):
             if sink is None:
                 files.create_dir(path.rpartition("/")[0])
                 sink = files.open_output_stream(unfinished)
             sink.write(segment)
-            listing.append((task.partitionId(), offset, len(segment), len(batch), len(ids), ids_before))
-            offset, ids_before = offset + len(segment), ids_before + len(ids)
+            listing.append((*entry, None))
         if sink is not None:
             sink.close()
             files.move(unfinished, path)
-            parts, *numbers = zip(*listing)
-            columns = [pa.array(parts, pa.int32()), *[pa.array(column, pa.int64()) for column in numbers]]
-            yield pa.record_batch(columns, [field.split()[0] for field in _SEGMENTS.split(",")])
+            yield _listing(listing)
+
+    def into_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_listing([row]) for row in segments(batches))
 
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("bigint"), "text").repartitionByRange(*order)
-    ordered.sortWithinPartitions(*order).mapInArrow(write, _SEGMENTS).write.parquet(f"{folder}/segments")
+    write = into_file if uri.startswith(_DIRECT_STORES) else into_table
+    listed = ordered.sortWithinPartitions(*order).mapInArrow(write, _SEGMENTS)
+    listed.write.options(**_LARGE_ROWS).parquet(f"{folder}/segments")
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
@@ -202,15 +225,20 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     uri, segments = _qualified(spark, folder), spark.read.schema(_SEGMENTS).parquet(f"{folder}/segments")
     parts = segments.groupBy("part").agg(F.sum("n_ids").alias("size"))
     parts = parts.select("part", (F.sum("size").over(Window.orderBy("part")) - F.col("size")).alias("part_start"))
-    placed = attach(segments, parts, ["part"]).select(
-        "part", "offset", "length", (F.col("part_start") + F.col("ids_before")).alias("start")
+    placed = attach(segments, F.broadcast(parts), ["part"]).select(
+        "part", "offset", "length", (F.col("part_start") + F.col("ids_before")).alias("start"), "content"
     )
 
+    def content(place: dict) -> bytes:
+        if place["content"] is not None:
+            return place["content"]
+        files, path = _locate(uri, place["part"])
+        with files.open_input_file(path) as source:
+            return source.read_at(place["length"], place["offset"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for place in (row for batch in batches for row in batch.to_pylist()):
-            files, path = _locate(uri, place["part"])
-            with files.open_input_file(path) as source:
-                doc_ids, lengths, packed = decode_segment(source.read_at(place["length"], place["offset"]))
+            doc_ids, lengths, packed = decode_segment(content(place))
             ends = np.cumsum(lengths)
             ids = packed.read(0, int(ends[-1])).astype("<u4")
             if as_bytes:
@@ -220,7 +248,9 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
             starts = place["start"] + ends - lengths
             yield pa.record_batch({"doc_id": doc_ids, "start": starts, "n_tokens": lengths, "ids": column})
 
-    # A row here stands for megabytes. Left to itself, Spark would give them all to one task.
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    if uri.startswith(_DIRECT_STORES):
+        # A row here stands for megabytes. Left to itself, Spark would give them all to one task.
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        placed = placed.repartition(tasks, "part", "offset")
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if as_bytes else 'array<bigint>'}"
-    return placed.repartition(tasks, "part", "offset").mapInArrow(read, schema)
+    return placed.mapInArrow(read, schema)

@@ -14,6 +14,7 @@ from bronzegate.llm import token_files
 from bronzegate.llm.queries import WORD_TOKENIZER_FILE, pack_token_ids
 from bronzegate.llm.simple8b import COUNTS, FIRST_ESCAPED, PackedIds, pack
 from bronzegate.llm.token_files import read_token_files, write_token_files
+from bronzegate.storage.scratch import scratch_path
 from tests.helpers import assert_same_rows, records
 from tests.llm.corpus import documents, odd_rows, vocabulary
 
@@ -124,6 +125,22 @@ def test_on_a_cluster_a_local_folder_must_be_named_as_one(spark, tmp_path, monke
     assert len(list((tmp_path / "a mount").glob("*.s8b"))) == 1
 
 
+def test_on_a_cluster_the_checkpoint_folder_counts_as_shared(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "_runs_locally", lambda spark: False)
+    write_token_files(documents(spark, [(1, "one word")]), folder := scratch_path(spark, "tokens"), TOKENIZER, 2)
+    assert [row["ids"] for row in records(read_token_files(spark, folder))] == [ids_of("one word")]
+
+
+def test_a_store_that_only_spark_reaches_gives_the_same_rows(spark, odd_docs, tmp_path):
+    (tmp_path / "store").mkdir()
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./data", f"file://{tmp_path}/store")
+    found = []
+    for folder in (f"{tmp_path}/near", "viewfs://far/data/tokens"):
+        write_token_files(odd_docs, folder, TOKENIZER, 2, segment_bytes=500)
+        found.append(sorted(records(read_token_files(spark, folder)), key=lambda row: row["start"]))
+    assert found[0] == found[1] and len(found[1]) == len(odd_rows())
+
+
 def test_no_documents(spark, no_docs, tmp_path):
     write_token_files(no_docs, str(tmp_path), TOKENIZER, 2)
     assert read_token_files(spark, str(tmp_path)).isEmpty()
