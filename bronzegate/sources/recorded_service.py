@@ -13,7 +13,10 @@ from bronzegate.sources.clients import TIMEOUT_STATUS, PageClient, Request
 from bronzegate.sources.entity_responses import MAX_ATTEMPTS
 from bronzegate.sources.pages import FETCH, PAGE, PageLog
 from bronzegate.sources.services import fetch_all, request_pages
-from bronzegate.storage.scratch import materialize
+from bronzegate.storage.scratch import materialize, scratch_path
+
+# With small row groups in the order of the fetches, reading one fetch skips nearly all of its file.
+_ANSWER_FILES = {"parquet.block.size": 1 << 20, "parquet.column.statistics.enabled#body": False}
 
 
 def page_recordings(responses: DataFrame, most_tries: int) -> DataFrame:
@@ -50,7 +53,10 @@ def playback() -> Callable[[Request], tuple[int, str]]:
 def answer_files(log: PageLog) -> DataFrame:
     """Store every page's answer, and give each fetch with the file that is its ``recording``."""
     answers = log.answers(log.pages.dropna(subset="response_id")).repartition(*FETCH).sortWithinPartitions(*PAGE)
-    return materialize(answers, "answers").select(*FETCH, F.col("_metadata.file_path").alias("recording")).distinct()
+    path = scratch_path(answers.sparkSession, "answers")
+    answers.write.options(**_ANSWER_FILES).parquet(path)
+    stored = answers.sparkSession.read.schema(answers.schema).parquet(path)
+    return stored.select(*FETCH, F.col("_metadata.file_path").alias("recording")).distinct()
 
 
 def playback_files() -> Callable[[Request], tuple[int, str]]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import json
 import pickle
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import count, islice, product
 from tempfile import SpooledTemporaryFile
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Accumulator, AccumulatorParam
 from pyspark.sql import datasource as D
 
@@ -19,6 +20,10 @@ from bronzegate.sources.clients import PageClient
 SCHEMA = (
     "route string, fetch_id bigint, page int, position int, date date, sent_start date, sent_end date, _record string"
 )
+_ARROW_SCHEMA = pa.schema(
+    {"route": pa.string(), "fetch_id": pa.int64(), "page": pa.int32(), "position": pa.int32()}
+    | {"date": pa.date32(), "sent_start": pa.date32(), "sent_end": pa.date32(), "_record": pa.string()}
+)
 
 # A source plans its fetches on the driver, so their number is checked.
 MAX_FETCHES = 100_000
@@ -26,6 +31,9 @@ MAX_FETCHES = 100_000
 # A fetch's records wait for its last page. Beyond this size they wait on the task's own disk, like a spill.
 _HELD_BYTES = 64 << 20
 
+# Pages are handed to Spark in batches, once their records reach this many characters.
+_BATCH_CHARACTERS = 1 << 20
+
 _ISO_DATE = re.compile("[0-9]{4}-[0-9]{2}-[0-9]{2}")
 
 
@@ -94,6 +102,19 @@ def _slices(start: date, end: date, length: int, listed: Sequence[date] | None)
     return [(start + timedelta(first), start + timedelta(min(first + length - 1, last))) for first in firsts]
 
 
+def _batches(pages: Iterable[list[tuple]]) -> Iterator[pa.RecordBatch]:
+    """The pages' rows as columns, which Spark takes as they are instead of converting value by value."""
+    rows, characters = [], 0
+    for page in pages:
+        rows += page
+        characters += sum(len(row[-1]) for row in page)
+        if characters >= _BATCH_CHARACTERS:
+            yield pa.record_batch(list(zip(*rows)), schema=_ARROW_SCHEMA)
+            rows, characters = [], 0
+    if rows:
+        yield pa.record_batch(list(zip(*rows)), schema=_ARROW_SCHEMA)
+
+
 class ServiceReader(D.DataSourceReader):
     """Reads ``fetches``, each a ``route``, a ``fetch_id`` and whatever a request needs, in ``connections`` tasks."""
 
@@ -148,7 +169,10 @@ class ServiceReader(D.DataSourceReader):
             raise ValueError(f"more than {MAX_FETCHES} slices of fetches")
         return list(map(D.InputPartition, range(max(min(self.connections, walks), 1))))
 
-    def read(self, partition: D.InputPartition) -> Iterator[tuple]:
+    def read(self, partition: D.InputPartition) -> Iterator[pa.RecordBatch]:
+        return _batches(self._pages(partition))
+
+    def _pages(self, partition: D.InputPartition) -> Iterator[list[tuple]]:
         for fetch, (start, end) in islice(product(self.fetches, self.windows), partition.value, None, self.connections):
             slice_start = start if self.slice_days else None
             with SpooledTemporaryFile(_HELD_BYTES) as held:
@@ -156,7 +180,7 @@ class ServiceReader(D.DataSourceReader):
                 self.outcomes.add({(fetch["route"], fetch["fetch_id"], slice_start): (outcome, pages)})
                 held.seek(0)
                 for _ in range(pages if outcome == "complete" else 0):
-                    yield from pickle.load(held)
+                    yield pickle.load(held)
 
     def _walk(
         self, fetch: dict[str, Any], start: date | None, end: date | None, hold: Callable[[list[tuple]], None]

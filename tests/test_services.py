@@ -3,8 +3,10 @@
 import json
 from collections import Counter
 from datetime import date
+from hashlib import shake_128
 from itertools import count
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,10 +14,12 @@ from bronzegate.plans.entity_sync import EntitySync
 from bronzegate.plans.route_fetch import fetch_and_load
 from bronzegate.sources import clients, services
 from bronzegate.sources.clients import EntityClient, PageClient
+from bronzegate.sources.pages import PageLog
+from bronzegate.sources.recorded_service import answer_files
 from bronzegate.sources.services import fetch_all, fetch_entities, request_pages
 from bronzegate.trade import TERRITORY
-from tests.helpers import bag, frame, night
-from tests.landed import STAFF, VISITS
+from tests.helpers import bag, frame, night, records
+from tests.landed import STAFF, VISITS, landed, page
 
 WANTED = {"route": "sales", "page": 4}
 
@@ -140,3 +144,13 @@ def test_fetched_entities_can_be_synced(spark, lake):
     assert bag(responses, "tenant_id") == {(1,): 1, (3,): 3, (4,): 3}
     report = EntitySync(lake, responses, [TERRITORY]).run(night(1))
     assert report.tenants == {"Territory": {"valid": 2, "fetch_failed": 1}}
+
+
+def test_one_recorded_fetch_is_read_without_the_rest_of_its_file(spark):
+    # Made-up records that don't compress.
+    notes = [{"note": shake_128(bytes(number)).hexdigest(4_000)} for number in range(4_000)]
+    pages = [page(number, 1, "visits", [note], fetch_id=number) for number, note in enumerate(notes)]
+    fetch = records(answer_files(PageLog(landed(spark, *pages))))[0]
+    (file,) = ds.dataset(fetch["recording"]).get_fragments()
+    read = file.subset(ds.field("fetch_id") == fetch["fetch_id"])
+    assert sum(group.num_rows for group in read.row_groups) < file.count_rows() / 2
