@@ -34,15 +34,29 @@ def near_duplicates(outlets: DataFrame, threshold: float = DUPLICATE_SIMILARITY)
     return pairs.withColumnsRenamed({"left_id": "left_ref", "right_id": "right_ref"})
 
 
-def _ties() -> Column:
-    """The ways in which a listing can be tied to others of a spelling: by nothing more, by client, by firm, by both.
+def _traits() -> Column:
+    """The compared columns as hashes of their letters and digits, null for none. They are only ever tested as equal."""
+    texts = [letters_and_digits(name) for name in _COMPARED]
+    return F.array(*[F.when(text != "", F.xxhash64(text)) for text in texts])
 
-    Different texts can have the same trigrams, so each way counts once more together with the exact name and address.
+
+def _tied(listings: DataFrame, holders: DataFrame) -> DataFrame:
+    """A row for each way to ``tie`` a listing to the known ones of the ``other`` spelling, if that has any.
+
+    The ways are: by nothing more, by client, by firm, by both. Different texts can have the same trigrams, so each way
+    counts once more together with the exact name and address. A single known listing is found by the first way alone.
     """
     name, address, client, firm = (F.col("traits")[place] for place in range(len(_COMPARED)))
-    ties = [F.lit(""), F.concat(client, F.lit("|")), F.concat(F.lit("|"), firm), F.concat(client, F.lit("|"), firm)]
-    text = F.array_join(F.array(name, address, F.lit("")), "/", "")
-    return F.explode(F.array_compact(F.array(*ties, *[F.concat(text, tie) for tie in ties])))
+    ties = [
+        F.lit(0).cast("bigint"),
+        F.when(client.isNotNull(), F.xxhash64(F.lit(1), client)),
+        F.when(firm.isNotNull(), F.xxhash64(F.lit(2), firm)),
+        F.when(client.isNotNull() & firm.isNotNull(), F.xxhash64(F.lit(3), client, firm)),
+    ]
+    text = F.xxhash64(name.isNull(), name, address)
+    ties += [F.when(tie.isNotNull(), F.xxhash64(text, tie)) for tie in ties]
+    ways = F.when(F.col("holders") > 1, F.array(*ties)).otherwise(F.array(ties[0]))
+    return attach(listings, holders, ["other"], "inner").withColumn("tie", F.explode(ways)).dropna(subset="tie")
 
 
 def _candidates(spelled: DataFrame) -> DataFrame:
@@ -51,19 +65,23 @@ def _candidates(spelled: DataFrame) -> DataFrame:
     For each tie, one listing stands for the most frequent shop. So a shop that shares its spelling with
     others is found by its exact text, client or firm, and copies of a text never meet pairwise.
     """
-    tied = spelled.select("id", "spelling", "shop", "traits", _ties().alias("tie"))
-    shops = tied.where(F.col("shop").isNotNull()).groupBy("spelling", "tie", "shop").agg(
+    listings = spelled.select("id", "spelling", "shop", "traits")
+    own = listings.withColumnRenamed("spelling", "other")
+    with_shop = own.where(F.col("shop").isNotNull())
+    holders = materialize(with_shop.groupBy("other").agg(F.count("*").alias("holders")), "shop-holders")
+    shops = _tied(with_shop, holders).groupBy("other", "tie", "shop").agg(
         F.count("*").alias("listings"), F.min(F.struct("id", "shop", "traits")).alias("known")
     )
-    known = shops.groupBy(F.col("spelling").alias("other"), "tie").agg(
+    known = shops.groupBy("other", "tie").agg(
         F.max_by("known", F.struct("listings", "shop")).alias("known"), (F.count("*") > 2).alias("crowded")
     )
     both_ways = F.expr(
         "inline(array(struct(left AS spelling, right AS other), struct(right AS spelling, left AS other)))"
     )
     similar = similar_spellings(spelled, CANDIDATE_SIMILARITY).select(both_ways, "similarity")
-    own = tied.withColumns({"other": F.col("spelling"), "similarity": F.lit(1.0)})
-    pairs = attach(attach(tied, similar, ["spelling"], "inner").unionByName(own), known, ["other", "tie"], "inner")
+    near = attach(listings, similar, ["spelling"], "inner").drop("spelling")
+    tied = _tied(near.unionByName(own.withColumn("similarity", F.lit(1.0))), holders)
+    pairs = attach(tied, known, ["other", "tie"], "inner")
     pairs = pairs.where(F.col("id") != F.col("known.id"))
     return pairs.groupBy("id", "shop", "traits", "known", "similarity").agg(F.bool_and("crowded").alias("crowded"))
 
@@ -75,8 +93,7 @@ def propose_shops(outlets: DataFrame) -> DataFrame:
     and firm agree, and whether many shops share the spelling. Pairs in which both shops are known
     give each pattern its match rate.
     """
-    traits = F.array(*[F.nullif(letters_and_digits(name), F.lit("")) for name in _COMPARED])
-    spelled = group_spellings(_listings(outlets).select("id", "block", "tokens", "shop", traits.alias("traits")))
+    spelled = group_spellings(_listings(outlets).select("id", "block", "tokens", "shop", _traits().alias("traits")))
     agreement = F.zip_with("traits", "known.traits", lambda ours, theirs: ours == theirs)
     pattern = F.struct(F.floor(F.col("similarity") * 10).alias("tenths"), agreement.alias("agreement"), "crowded")
     described = _candidates(spelled).select(

@@ -85,6 +85,7 @@ def _propose(spellings: DataFrame, threshold: float) -> DataFrame:
 def similar_spellings(spelled: DataFrame, threshold: float) -> DataFrame:
     """Pairs of different spellings in one block whose Jaccard ``similarity`` reaches the threshold."""
     spellings = spelled.select("spelling", "block", "tokens").dropDuplicates(["spelling"])
+    spellings = materialize(spellings, "distinct-spellings")
     pairs = _propose(spellings, threshold)
     for side in ("left", "right"):
         tokens = spellings.select(F.col("spelling").alias(side), F.struct("block", "tokens").alias(f"{side}_text"))

@@ -9,13 +9,13 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
-from bronzegate.models import categories
+from bronzegate.models import categories, shops
 from bronzegate.models.anomalies import unusual_lines
 from bronzegate.models.categories import predict_category
 from bronzegate.models.shops import near_duplicates, propose_shops
 from bronzegate.operators import joins
 from bronzegate.queries import learning
-from tests.helpers import bag, frame, records
+from tests.helpers import bag, frame, records, shuffles_of
 from tests.plain.snapshots import clean_last_outlets
 from tests.plain.tables import date_of, group, is_blank
 
@@ -214,3 +214,20 @@ def test_pruning_many_labels_changes_no_prediction(spark, monkeypatch):
     monkeypatch.setattr(categories, "_settled_by_leaders", lambda *given: settled.append(settle(*given)) or settled[0])
     assert bag(categories.predict_category(labelled, unlabelled, "kind", ["name"]), "id", "predicted") == expected
     assert settled[0].count() > 100
+
+
+def test_listings_with_a_spelling_of_their_own_are_not_multiplied_for_the_shuffle(fixed_plans, monkeypatch):
+    shuffles, store = [], shops.materialize
+
+    def watched(rows, purpose):
+        rows.collect()
+        shuffles.extend(shuffles_of(rows))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(shops, "materialize", watched)
+    known = [(f"k{n}", f"shop {n}", "Corner", "Main Street", "Ann", "123", f"town {n}") for n in range(200)]
+    names = ["outletref", "shop", "outletname", "outletaddress", "clientname", "edrpou", "city"]
+    rows = [*known, ("new", None, *known[7][2:])]
+    outlets = frame(fixed_plans.spark, rows, ", ".join(f"{name} string" for name in names))
+    assert bag(propose_shops(outlets), "outletref", "proposed") == {("new", "shop 7"): 1}
+    assert max(count for columns, count in shuffles if "tie" in columns) == len(rows)
