@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bronzegate.functions.columns import has_null, total
@@ -16,6 +16,10 @@ from bronzegate.functions.text import PLACEHOLDER, day_date, in_utc, strip
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import strip_lineage
 from bronzegate.operators.sides import side_counts, tag_sides
+from bronzegate.storage.scratch import materialize, observed
+
+# A task that counts distinct documents tells about this many pairs of a document and a total apart.
+PAIRS_PER_TASK = 1_000_000
 
 
 def key_health(table: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -160,19 +164,35 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: str, attribute: str) ->
     return attach(facts, one_per_key, [key])
 
 
+def _in_every_total(rows: DataFrame, dimensions: Sequence[str], *carried: str) -> DataFrame:
+    """Each row once per combination of the dimensions. Unlike a cube, this keeps the rows' partitioning."""
+
+    def combination(rolled_up: int) -> Column:
+        is_kept = [not rolled_up >> bit & 1 for bit in reversed(range(len(dimensions)))]
+        values = [F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(dimensions, is_kept)]
+        return F.struct(F.lit(rolled_up).alias("rolled_up"), *values)
+
+    return rows.select(F.inline(F.array(*map(combination, range(1 << len(dimensions))))), *carried)
+
+
 def control_totals(facts: DataFrame, dimensions: Sequence[str], document: str, measures: dict[str, str]) -> DataFrame:
     """Rows, distinct documents and sums for every combination of the dimensions.
 
-    ``rolled_up`` has one bit per dimension that is left out, the first dimension highest. Facts are
-    reduced to one row per document and cell before the cube multiplies them.
+    ``rolled_up`` has one bit per dimension that is left out, the first dimension highest. Rows and sums are
+    rolled up from the finest cells. Documents are dealt to as many tasks as the facts need, and each task
+    counts its own in all totals, so neither a task's memory nor a shuffle holds every combination of them all.
     """
-    cells = facts.groupBy(*dimensions, document).agg(
+    cells = facts.groupBy(*dimensions).agg(
         F.count("*").alias("row_count"), *[F.sum(column).alias(name) for name, column in measures.items()]
     )
-    cube = cells.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    cells, seen = observed(cells, lambda watched: materialize(watched, "control-cells"), rows=total("row_count"))
+    tasks = max((seen["rows"] << len(dimensions)) // PAIRS_PER_TASK, facts.sparkSession.sparkContext.defaultParallelism)
+    placed = facts.select(*dimensions, F.col(document).alias("_document")).where(F.col("_document").isNotNull())
+    pairs = _in_every_total(placed.distinct().repartition(tasks, "_document"), dimensions, "_document").distinct()
+    documents = pairs.groupBy("rolled_up", *dimensions).agg(F.count("*").alias("documents"))
+    both = _in_every_total(cells, dimensions, "row_count", *measures).unionByName(documents, allowMissingColumns=True)
+    return both.groupBy("rolled_up", *dimensions).agg(
         F.sum("row_count").alias("row_count"),
-        F.count_distinct(document).alias("documents"),
+        total("documents").alias("documents"),
         *[F.sum(name).alias(name) for name in measures],
     )
-    return cube.select("rolled_up", *dimensions, "row_count", "documents", *measures)

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from bronzegate.operators import graphs
+from bronzegate.operators import graphs, quality
 from bronzegate.operators.changes import MAX_BROADCAST_BYTES, ChangeSet, changed_bytes, compare_snapshot
 from bronzegate.operators.joins import attach
 from bronzegate.operators.lineage import stamp_lineage
@@ -17,7 +17,7 @@ from bronzegate.operators.windows import read_windows
 from bronzegate.plans.table_writes import widened_to
 from bronzegate.queries.catalogue import all_queries
 from bronzegate.runs import DateWindow
-from tests.helpers import bag, frame, night, records
+from tests.helpers import bag, frame, night, records, shuffles_of
 
 
 def plan_of(rows, capsys):
@@ -131,3 +131,14 @@ def test_thousands_of_windows_make_a_shallow_plan(spark):
     ]
     days = spark.range(6_100).select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"))
     assert read_windows(days, "day", windows).count() == sum(1 + night % 3 for night in range(2_000))
+
+
+def test_control_totals_deal_documents_to_enough_tasks_and_shuffle_no_combinations(fixed_plans, monkeypatch, capsys):
+    facts = fixed_plans.spark.range(5_000).selectExpr("id % 2 a", "id % 3 b", "id % 5 c", "id div 2 doc", "id")
+    expected = facts.cube("a", "b", "c").agg(F.count_distinct("doc").alias("documents"), F.sum("id").alias("amount"))
+    monkeypatch.setattr(quality, "PAIRS_PER_TASK", 500, raising=False)
+    totals = quality.control_totals(facts, ["a", "b", "c"], "doc", {"amount": "id"})
+    found = {tuple(row[name] for name in expected.columns) for row in totals.collect()}
+    assert found == set(map(tuple, expected.collect()))
+    assert max(count for columns, count in shuffles_of(totals) if {"doc", "_document"} & set(columns)) <= 5_000
+    assert ", 80), REPARTITION_BY_NUM" in plan_of(totals, capsys)
