@@ -3,7 +3,8 @@
 The seeds are what the rules find, and what looks like a secret. The words around each seed make lexical patterns, such
 as ``call me at _``, and so does its shape. Patterns and identifiers form a graph, whose two sides score each other in
 turn: a pattern is as good as the identifiers it finds, and an identifier as good as its best pattern. Harmless numbers
-and ordinary words are the negative seeds. It runs on Spark's own functions alone, and the texts are read once.
+and ordinary words are the negative seeds. It runs on Spark's own functions alone, and the texts are read twice: for the
+identifiers, and to count how often their patterns surround ordinary words.
 """
 
 from __future__ import annotations
@@ -14,14 +15,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzegate.functions.columns import let
+from bronzegate.functions.columns import let, total
 from bronzegate.llm.documents import whole_text
 from bronzegate.operators.joins import attach
-from bronzegate.storage.scratch import materialize, materialize_counting
+from bronzegate.operators.sieves import sift
+from bronzegate.storage.scratch import materialize, materialize_counting, observed, small_frame
 
 # Contexts are the whole words within this many characters.
 _CONTEXT_CHARS = 64
 _SIDES = ("before", "after")
+_SLOT = "_"
+# The words that make patterns, by their distance from the slot.
+_NEIGHBOURS = {"far_left": -2, "left": -1, "right": 1, "far_right": 2}
 
 
 def _digits(value: Column) -> Column:
@@ -146,12 +151,24 @@ def _mentions(found: DataFrame) -> DataFrame:
     )
 
 
-def _ordinary_word(text: Column) -> Column:
-    """What stands ``before`` and ``after`` a word in the middle of the text, if there are plain words all around."""
-    word = r"\p{L}++[^\p{L}0-9@]++"
-    middle = F.substring(text, F.shiftright(F.length(text), 1), 4 * _CONTEXT_CHARS)
-    stretch = rf"[^\p{{L}}]((?:{word}){{2}}){word}((?:{word}){{2}})"
-    return F.struct(*[F.regexp_extract(middle, stretch, group).alias(side) for group, side in enumerate(_SIDES, 1)])
+def _ordinary_words(docs: DataFrame) -> DataFrame:
+    """The ``_NEIGHBOURS`` of every word that has plain words all around. Copies of a text count once."""
+    stretches = docs.select("text").distinct().select(F.explode(F.split(F.lower("text"), "[0-9@]+")).alias("stretch"))
+    words = stretches.select(F.regexp_extract_all("stretch", F.lit(r"\p{L}+"), 0).alias("words"))
+    surrounded = F.greatest(F.size("words") - len(_NEIGHBOURS), F.lit(0))
+    shifted = [F.slice("words", 3 + distance, surrounded) for distance in _NEIGHBOURS.values()]
+    return words.select(F.inline(F.arrays_zip(*shifted))).toDF(*_NEIGHBOURS)
+
+
+def _around(far_left: Column, left: Column, right: Column, far_right: Column) -> list[Column]:
+    """The lexical patterns that these words make; null where one of a pattern's words is."""
+    slot, space = F.lit(_SLOT), F.lit(" ")
+    return [
+        F.concat(left, space, slot),
+        F.concat(far_left, space, left, space, slot),
+        F.concat(left, space, slot, space, right),
+        F.concat(slot, space, right, space, far_right),
+    ]
 
 
 def _patterns() -> Column:
@@ -164,15 +181,7 @@ def _patterns() -> Column:
     before, after = map(whole_words, _SIDES, (r"\A\p{L}+", r"\p{L}+\z"))
     left, far_left = (F.try_element_at(before, F.lit(place)) for place in (-1, -2))
     right, far_right = (F.get(after, place) for place in (0, 1))
-    slot, space = F.lit("_"), F.lit(" ")
-    return F.array_compact(
-        F.array(
-            F.concat(left, space, slot),
-            F.concat(far_left, space, left, space, slot),
-            F.concat(left, space, slot, space, right),
-            F.concat(slot, space, right, space, far_right),
-        )
-    )
+    return F.array_compact(F.array(*_around(far_left, left, right, far_right)))
 
 
 def _hinted_kind() -> Column:
@@ -184,12 +193,20 @@ def _exact_confidence() -> Column:
     return F.col("confidence").cast("decimal(12,9)")
 
 
-def _background(found: DataFrame) -> DataFrame:
-    """The ``rate`` at which each pattern surrounds an ordinary word."""
-    words = found.select("ordinary.*").where(F.col("before") != "").distinct()
-    words, count = materialize_counting(words, "ordinary-words")
-    counts = words.select(F.explode(_patterns()).alias("pattern")).groupBy("pattern")
-    return materialize(counts.agg((F.count("*") / max(count, 1)).alias("rate")), "background")
+def _background(docs: DataFrame, graph: DataFrame, min_confidence: float) -> DataFrame:
+    """The ``rate`` at which a pattern surrounds an ordinary word, over all such words of all texts.
+
+    Patterns with too few identifiers ever to be trusted need no rate, and are sifted out before the shuffle.
+    """
+    count = F.col("count")
+    wanted = graph.groupBy("pattern").count().where(count / (count + 1) >= min_confidence).select("pattern")
+    # The bare slot fits every word, and so counts them.
+    wanted = wanted.union(small_frame(docs.sparkSession, [(_SLOT,)], "pattern string"))
+    patterns = F.array(F.lit(_SLOT), *_around(*map(F.col, _NEIGHBOURS)))
+    counts = sift(_ordinary_words(docs).select(F.explode(patterns).alias("pattern")), wanted).groupBy("pattern").count()
+    words = total(F.when(F.col("pattern") == _SLOT, count))
+    counts, seen = observed(counts, lambda watched: materialize(watched, "background"), words=words)
+    return counts.select("pattern", (count / max(seen["words"], 1)).alias("rate"))
 
 
 def _trusted_patterns(graph: DataFrame, known: DataFrame, background: DataFrame, min_confidence: float) -> DataFrame:
@@ -232,7 +249,6 @@ class PersonalData:
             "doc_id",
             F.monotonically_increasing_id().alias("row"),
             F.concat(*[_matches(whole_text(), *search) for search in searches]).alias("matches"),
-            _ordinary_word(whole_text()).alias("ordinary"),
         )
         self._found = materialize(found, "matches")
         self._mentions = materialize(_mentions(self._found), "mentions")
@@ -240,7 +256,7 @@ class PersonalData:
         patterns = F.array_append(_patterns(), shape) if settings.shapes else _patterns()
         edges = self._mentions.select("value", F.explode(patterns).alias("pattern"))
         self._graph = materialize(edges.distinct(), "graph")
-        self._background = _background(self._found)
+        self._background = _background(docs, self._graph, settings.min_confidence)
         self._settings = settings
 
         self._proven = self._mentions.select("kind", "value").dropna()

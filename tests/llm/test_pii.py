@@ -108,6 +108,16 @@ def test_a_key_is_a_secret_only_in_a_telling_context_however_many_unseen_ones_st
     }
 
 
+def test_chance_is_judged_by_every_ordinary_word_wherever_it_stands(spark):
+    texts = [f"see u{n}@b.example" for n in range(20)] + ["see ABC-12345"]
+    # Of the 60 words in these texts that have two neighbours on either side, "see" precedes one each, at the head.
+    plain = [f"oh see {prose(n, 62)}" for n in range(5)]
+    data = PersonalData(documents(spark, list(enumerate(texts + plain + plain[:1] + [prose("other", 104)]))))
+    confidences = {row["pattern"]: row["confidence"] for row in records(data.patterns())}
+    known = [row["confidence"] for row in records(data.identifiers())]
+    assert confidences["see _"] == pytest.approx(sum(known) * (1 - 5 / (5 * 60 + 100)) / (len(known) + 1))
+
+
 def plain_bootstrap(edges, seeds, min_confidence):
     known = {value: (1.0, kind) for kind, value in seeds}
     while True:
