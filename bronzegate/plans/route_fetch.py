@@ -5,7 +5,7 @@ Every response is kept under its run. Starting the run again asks for no page th
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -57,14 +57,10 @@ def plan_fetches(lake: Lakehouse, run: Run, route: str, window: DateWindow, acco
     )
 
 
-def _requester(
-    client: PageClient, connections: int | None, page_context: DataFrame | None
-) -> Callable[[DataFrame], DataFrame]:
-    def request(wanted: DataFrame) -> DataFrame:
-        asked = wanted if page_context is None else attach(wanted, page_context, PAGE)
-        return request_pages(asked, client, connections)
-
-    return request
+def _context_of(page_context: DataFrame | None, run: Run, routes: Sequence[str]) -> DataFrame | None:
+    if page_context is None:
+        return None
+    return page_context.where((F.col("run_id") == run.run_id) & F.col("route").isin(list(routes)))
 
 
 @dataclass(frozen=True)
@@ -120,7 +116,8 @@ def fetch_routes(
     """
     journal = run_journal(lake, run, afresh).of_routes(routes)
     fetches = union_all([plan_fetches(lake, run, route, run.window, accounts) for route in routes])
-    return FetchReport(run, journal, fetch_all(fetches, _requester(client, connections, page_context), journal))
+    request = partial(request_pages, client=client, connections=connections)
+    return FetchReport(run, journal, fetch_all(fetches, request, journal, _context_of(page_context, run, routes)))
 
 
 def _count_requests(log: PageLog) -> dict[str, int]:
@@ -151,14 +148,15 @@ def fetch_and_load(
     read in one fetch. ``page_context`` adds columns to the requests for single pages.
     """
     landed, journal = lake.table("report_responses"), run_journal(lake, run, afresh)
-    request = _requester(client, connections, page_context)
+    request = partial(request_pages, client=client, connections=connections)
     outcomes, deliveries = [], []
     for declaration, target in zip(declarations, provision(lake, declarations)):
         outcome = RouteOutcome(declaration.name, SKIPPED)
         if all(earlier.status == LOADED for earlier in outcomes):
             window = choose_window(target, run) if declaration.day_column else DateWindow()
             fetches = plan_fetches(lake, run, declaration.name, window, accounts)
-            log = fetch_all(fetches, request, journal.of_routes([declaration.name]))
+            route = [declaration.name]
+            log = fetch_all(fetches, request, journal.of_routes(route), _context_of(page_context, run, route))
             loader = RouteLoader(lake, log, [declaration])
             deliveries.append(loader.assessed)
             steps = [

@@ -178,7 +178,7 @@ class RouteLoader:
         return self.is_sound(run, route) and not self._later_run(run, route)
 
     def delivered(self, run: Run, route: str) -> DataFrame:
-        """The typed records of a delivery, parsed by the tasks that read their bodies."""
+        """The typed records of a delivery. Its bodies are chosen by the tasks that read them."""
         pages = self.log.complete_pages().where((F.col("run_id") == run.run_id) & (F.col("paging") == "counted"))
         if self.deliveries[run.run_id, route].pages <= MAX_BROADCAST_PAGES:
             pages = F.broadcast(pages)

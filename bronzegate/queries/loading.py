@@ -28,7 +28,7 @@ from bronzegate.session import concurrently
 from bronzegate.sources.clients import PageClient
 from bronzegate.sources.entity_responses import assess_snapshots, read_elements
 from bronzegate.sources.pages import DELIVERY, FETCH
-from bronzegate.sources.recorded_service import page_recordings, playback
+from bronzegate.sources.recorded_service import delivery_recordings, playback
 from bronzegate.storage.key_search import find_rows
 from bronzegate.storage.scratch import collect_small, materialize, small_frame
 from bronzegate.storage.tables import Lakehouse
@@ -76,17 +76,17 @@ def load_report_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_and_load_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every night from request to table against the recorded service, and report each route with its requests."""
     inputs = Inputs(spark, data_dir)
-    lake = _lakehouse_with(inputs, SALES, DOCS, EMP, PRODUCTS)
     client = PageClient(playback(), credentials=lambda: "", waits=(0, 0))
     counted = inputs.report_pages().where(F.col("paging") == "counted")
     counted = counted.where(F.col("route").isin(*[route.name for route in ROUTES]))
-    recordings = materialize(page_recordings(counted, client.most_tries), "recordings")
+    stock_lake = partial(_lakehouse_with, inputs, SALES, DOCS, EMP, PRODUCTS)
+    lake, recordings = concurrently(spark, [stock_lake, partial(delivery_recordings, counted, client.most_tries)])
     fetches = materialize(recordings.select(*FETCH).distinct(), "fetches")
     fetched = set(map(tuple, collect_small(fetches.select(*DELIVERY).distinct(), MAX_RUNS * len(ROUTES), "deliveries")))
     steps = []
     for run in inputs.runs():
         of_run, routes = F.col("run_id") == run.run_id, [one for one in ROUTES if (run.run_id, one.name) in fetched]
-        report = fetch_and_load(lake, run, routes, client, fetches.where(of_run), page_context=recordings.where(of_run))
+        report = fetch_and_load(lake, run, routes, client, fetches.where(of_run), page_context=recordings)
         for failure in report.failures:
             log.warning("run %s stopped at %s", run.run_id, failure)
         steps += [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ _STORED = (
     "answer struct<response_id bigint, state string, total_pages bigint, records int, fields array<string>>"
 )
 
+# How the names of files begin that may hold any route.
+_MIXED_FILES = "part"
+
+
+def _files_of(route: str) -> str:
+    """How the names of files begin that hold this route alone, so that readers of other routes don't open them."""
+    return f"route{crc32(route.encode()):08x}"
+
 
 @dataclass(frozen=True)
 class FetchJournal:
@@ -62,12 +71,18 @@ class FetchJournal:
         labels["response_id"] = F.xxhash64("response_id", labels["start_no"])
         typed = pad_columns(responses, schema).select(*[F.col(field.name).cast(field.dataType) for field in schema])
         writer = describe_responses(typed.withColumns(labels)).write.mode("append")
+        if self.routes is not None and len(self.routes) == 1:
+            writer = writer.option("mapreduce.output.basename", _files_of(*self.routes))
         writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(self.folder)
 
     def read(self) -> DataFrame:
         """Every request of every start so far, with its ``start_no``."""
-        stored = self.spark.read.schema(_STORED).parquet(self.folder)
-        return stored if self.routes is None else stored.where(F.col("route").isin(list(self.routes)))
+        reader = self.spark.read.schema(_STORED)
+        if self.routes is None:
+            return reader.parquet(self.folder)
+        names = ",".join([_MIXED_FILES, *map(_files_of, self.routes)])
+        stored = reader.parquet(self.folder, pathGlobFilter=f"{{{names}}}-*")
+        return stored.where(F.col("route").isin(list(self.routes)))
 
     def standing(self, fetches: DataFrame) -> DataFrame:
         """This start's responses, and earlier answers to the same fetches and dates. Earlier failures lapse."""

@@ -222,10 +222,14 @@ def check_against_runs(typed: DataFrame, declaration: Declaration, runs: Sequenc
 class PageLog:
     """Landed responses, indexed once and then read as fetches, deliveries or records."""
 
-    def __init__(self, responses: DataFrame, index: DataFrame | None = None):
-        """``index`` is the responses' ``index_pages``, for a caller that has it already."""
+    def __init__(self, responses: DataFrame, index: DataFrame | None = None, parsing_tasks: int | None = None):
+        """``index`` is the responses' ``index_pages``, for a caller that has it already.
+
+        Records are parsed where their bodies are read, unless those are dealt out to ``parsing_tasks`` first.
+        """
         self.responses = responses
         self._index = index
+        self._parsing_tasks = parsing_tasks
 
     @cached_property
     def pages(self) -> DataFrame:
@@ -263,7 +267,10 @@ class PageLog:
         """
         record = T.StructType([T.StructField(name, T.StringType()) for name in fields]) if fields else _ANY_RECORD
         envelope = F.from_json(tag_scalars(_enveloped_body()), T.StructType().add("data", T.ArrayType(record)), STRICT)
-        exploded = self.answers(pages).select(*place, F.posexplode(envelope["data"]).alias("position", "record"))
+        answers = self.answers(pages)
+        if self._parsing_tasks:
+            answers = answers.repartition(self._parsing_tasks, "response_id")
+        exploded = answers.select(*place, F.posexplode(envelope["data"]).alias("position", "record"))
         return exploded.withColumn("position", F.col("position") + 1)
 
     def typed_records(self, pages: DataFrame, declaration: Declaration) -> DataFrame:

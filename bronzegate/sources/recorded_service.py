@@ -8,15 +8,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bronzegate.operators.joins import attach
 from bronzegate.sources.clients import TIMEOUT_STATUS, PageClient, Request
 from bronzegate.sources.entity_responses import MAX_ATTEMPTS
-from bronzegate.sources.pages import FETCH, PAGE, PageLog
+from bronzegate.sources.pages import DELIVERY, FETCH, PAGE, PageLog
 from bronzegate.sources.services import fetch_all, request_pages
 from bronzegate.storage.scratch import materialize, scratch_path
 
 # With small row groups in the order of the fetches, reading one fetch skips nearly all of its file.
 _ANSWER_FILES = {"parquet.block.size": 1 << 20, "parquet.column.statistics.enabled#body": False}
+# Likewise for one wave, in the order of the pages. No two bodies are alike, so a dictionary of them would be wasted.
+_RECORDING_FILES = {"parquet.block.size": 1 << 20, "parquet.enable.dictionary": False}
 
 
 def page_recordings(responses: DataFrame, most_tries: int) -> DataFrame:
@@ -30,6 +31,14 @@ def page_recordings(responses: DataFrame, most_tries: int) -> DataFrame:
     )
 
 
+def delivery_recordings(responses: DataFrame, most_tries: int) -> DataFrame:
+    """``page_recordings``, stored so that a wave of requests reads only its own delivery, and little of other pages."""
+    recordings = page_recordings(responses, most_tries).sortWithinPartitions(*DELIVERY, "page")
+    path = scratch_path(responses.sparkSession, "recordings")
+    recordings.write.options(**_RECORDING_FILES).partitionBy(*DELIVERY).parquet(path)
+    return responses.sparkSession.read.schema(recordings.schema).parquet(path)
+
+
 def list_recordings(responses: DataFrame) -> DataFrame:
     """Per run, tenant and entity, the first response to each attempt that a client can make."""
     lists, attempt = ["run_id", "tenant_id", "entity"], F.col("attempt")
@@ -78,4 +87,4 @@ def replay_fetches(responses: DataFrame, retry_waits: Sequence[float]) -> PageLo
     client = PageClient(playback(), credentials=lambda: "", waits=retry_waits)
     recordings = materialize(page_recordings(responses, client.most_tries), "recordings")
     fetches = recordings.select(*FETCH).distinct()
-    return fetch_all(fetches, lambda wanted: request_pages(attach(wanted, recordings, PAGE), client))
+    return fetch_all(fetches, lambda wanted: request_pages(wanted, client), page_context=recordings)

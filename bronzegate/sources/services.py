@@ -11,6 +11,7 @@ start asks only for the pages that have no answer there.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,7 +27,7 @@ from bronzegate.sources import clients
 from bronzegate.sources.clients import EntityClient, PageClient
 from bronzegate.sources.journal import WINDOW, FetchJournal
 from bronzegate.sources.pages import FETCH, PAGE, PageLog, index_pages
-from bronzegate.storage.scratch import materialize, materialize_counting, scratch_path, small_frame
+from bronzegate.storage.scratch import materialize, observed, scratch_path, small_frame
 
 # A client travels with its task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(clients)
@@ -110,8 +111,17 @@ def _next_spans(index: DataFrame) -> DataFrame:
     return unfinished.select(*FETCH, "first", last.alias("last"))
 
 
+def _within(rows: DataFrame, spans: DataFrame) -> DataFrame:
+    """The rows about pages that lie in their fetch's span."""
+    spanned = attach(rows, spans.select(*FETCH, F.struct("first", "last").alias("_span")), FETCH, "inner")
+    return spanned.where(F.col("page").between(F.col("_span.first"), F.col("_span.last"))).drop("_span")
+
+
 def fetch_all(
-    fetches: DataFrame, request: Callable[[DataFrame], DataFrame], journal: FetchJournal | None = None
+    fetches: DataFrame,
+    request: Callable[[DataFrame], DataFrame],
+    journal: FetchJournal | None = None,
+    page_context: DataFrame | None = None,
 ) -> PageLog:
     """Read every fetch to its end or its first failure, and return the landed responses.
 
@@ -119,16 +129,25 @@ def fetch_all(
     ``dt_end`` and whatever else a request needs. ``request`` turns wanted pages into responses,
     normally through ``request_pages``. Pages requested beyond a fetch's end are landed too, and
     ignored by every reader. Without a ``journal``, the responses lie in scratch space.
+
+    ``page_context`` adds columns to the requests for single pages. A wave shuffles only the rows of its own pages.
     """
     journal = journal or FetchJournal(fetches.sparkSession, scratch_path(fetches.sparkSession, "responses"))
-    wanted = fetches.withColumn("page", F.lit(1))
+    wanted, spans, reach = fetches.withColumn("page", F.lit(1)), None, {"first": 1, "last": 1}
     while True:
         if journal.resumes:
             wanted = attach(wanted, journal.standing(fetches).select(*PAGE), PAGE, "anti")
+        if page_context is not None:
+            context = page_context.where(F.col("page").between(reach["first"], reach["last"]))
+            # The narrow side is hashed, so the context, which may be wide, is neither sorted nor broadcast.
+            wanted = attach(wanted.hint("shuffle_hash"), context if spans is None else _within(context, spans), PAGE)
         journal.add(request(wanted))
         landed = journal.standing(fetches)
         index = materialize(index_pages(landed), "page-index")
-        spans, unfinished = materialize_counting(_next_spans(index), "page-spans")
-        if not unfinished:
-            return PageLog(landed.drop("answer", "counts_from"), index)
+        store = partial(materialize, purpose="page-spans")
+        spans, reach = observed(_next_spans(index), store, first=F.min("first"), last=F.max("last"))
+        if reach["first"] is None:
+            # The journal has a file per connection and wave, which says nothing about the cores there are to parse it.
+            cores = fetches.sparkSession.sparkContext.defaultParallelism
+            return PageLog(landed.drop("answer", "counts_from"), index, parsing_tasks=cores)
         wanted = _pages_between(attach(fetches, spans, FETCH, "inner"))
