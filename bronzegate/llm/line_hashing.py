@@ -88,14 +88,17 @@ class LineMatching:
         bins, empty = range(self.hashes), 1 << _BIN_BITS
         blocks, hashes = self._blocks(lines)
         binned = [f"int(({one} >>> 32) * {self.hashes} >> {32 - _BIN_BITS}) h{lane}" for lane, one in enumerate(hashes)]
+        # A block reaches at most a quarter of the usual bins. It marks them in one word, and the others pass it by.
+        reached = " | ".join(f"(1L << (h{lane} >> {_BIN_BITS}))" for lane in range(_LANES))
 
         def least(place: int) -> Column:
             # Flipping the bin's number away leaves only its own hashes below ``empty``.
             own = ", ".join(f"h{lane} ^ {place * empty}" for lane in range(_LANES))
-            return F.expr(f"min(least({empty}, {own})) v{place}")
+            return F.expr(f"min(least({empty}, {own})) FILTER (WHERE (reached >> {place % 64} & 1) = 1) v{place}")
 
         values = (
             blocks.selectExpr("item", "first", *binned)
+            .selectExpr("*", f"{reached} reached")
             .groupBy("item")
             .agg(F.count_if(F.col("first") == 1).alias("copies"), *map(least, bins))
             .selectExpr("item", "copies", *[f"if(v{place} < {empty}, v{place}, NULL) v{place}" for place in bins])

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bronzegate.llm import line_hashing
 from bronzegate.llm.line_dedup import LineMatching, find_repeated_lines, remove_repeated_lines, report_line_dedup
@@ -86,6 +87,20 @@ def test_large_buckets_are_split_unless_they_hold_near_copies(spark, monkeypatch
     assert buckets[210] == buckets[211] and len(buckets[210]) == 60
 
 
+@pytest.mark.parametrize("bins", [60, 70])
+def test_a_bin_looks_only_at_the_blocks_that_reach_it_and_still_finds_its_least_hash(spark, bins):
+    matching = LineMatching(bands=bins, band_hashes=1)
+    lines = frame(spark, [(words, prose(words, words)) for words in (1, 4, 20, 300)], "item bigint, line string")
+    signatures = matching.signatures(lines)
+    assert signatures._jdf.queryExecution().optimizedPlan().toJSON().count('"filter":[') >= bins
+    hashes = matching.shingle_sets(lines).selectExpr("item", "explode(content) AS hash")
+    binned = hashes.selectExpr("item", f"int((hash >>> 32) * {bins} >> 8) AS value")
+    least = binned.groupBy("item", F.expr("value >> 24 AS bin")).agg(F.expr("min(value & 16777215) AS value"))
+    expected = bag(least.selectExpr("item", "bin", "xxhash64(bin, value) AS bucket"), "item", "bin", "bucket")
+    found = bag(signatures.selectExpr("item", "posexplode(buckets) AS (bin, bucket)"), "item", "bin", "bucket")
+    assert len(expected) > bins and expected <= found
+
+
 def test_emptied_documents_go_and_odd_rows_stay(spark, odd_docs):
     more = documents(spark, [(8, prose("one text", 60)), (9, f"{prose('one text', 60)}\n\nnew")])
     kept = remove_repeated_lines(odd_docs.unionByName(more, allowMissingColumns=True))
