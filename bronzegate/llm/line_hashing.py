@@ -69,7 +69,8 @@ class LineMatching:
             .withColumn("last", F.greatest(F.length("characters") - width + 1, F.lit(1)))
             .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * _LANES))))
         )
-        starts = [f"least(first + {2 * lane}, last)" for lane in range(_LANES)]
+        # A block starts one past a multiple of its length, so setting bits adds, and without a check for overflow.
+        starts = [f"least(first | {2 * lane}, last)" for lane in range(_LANES)]
         return blocks, [f"xxhash64(substring(characters, {start}, {width}))" for start in starts]
 
     def shingle_sets(self, lines: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ class LineMatching:
         """
         bins, empty = range(self.hashes), 1 << _BIN_BITS
         blocks, hashes = self._blocks(lines)
-        binned = [f"int(({one} >>> 32) * {self.hashes} >> {32 - _BIN_BITS}) h{lane}" for lane, one in enumerate(hashes)]
+        # The product is exact in a double, which Spark multiplies without a check for overflow.
+        scale = self.hashes / (1 << (32 - _BIN_BITS))
+        binned = [f"int(({one} >>> 32) * {scale}D) h{lane}" for lane, one in enumerate(hashes)]
         # A block reaches at most a quarter of the usual bins. It marks them in one word, and the others pass it by.
         reached = " | ".join(f"(1L << (h{lane} >> {_BIN_BITS}))" for lane in range(_LANES))
 
@@ -103,12 +106,12 @@ class LineMatching:
             .agg(F.count_if(F.col("first") == 1).alias("copies"), *map(least, bins))
             .selectExpr("item", "copies", *[f"if(v{place} < {empty}, v{place}, NULL) v{place}" for place in bins])
         )
-        values = values.withColumn("lowest", F.expr(f"least(NULL, {', '.join(f'v{place}' for place in bins)})"))
+        lowest = f"least(NULL, {', '.join(f'v{place}' for place in bins)}) lowest"
         draw = random.Random(0)
-        for last_resort in ("NULL", "lowest"):
+        for last_resort, more in (("NULL", [lowest]), ("lowest", [])):
             lenders = [", ".join(f"v{one}" for one in [place, *draw.choices(bins, k=_LENDERS)]) for place in bins]
             filled = [f"coalesce({lenders[place]}, {last_resort}) v{place}" for place in bins]
-            values = values.selectExpr("item", "copies", "lowest", *filled)
+            values = values.selectExpr("item", "copies", *more, *filled)
 
         def word(places: range) -> str:
             return " | ".join(f"bigint(v{place} & 15) << {4 * (place % _VALUES_PER_WORD)}" for place in places)
